@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 EPOCH = date(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MAX_EPOCH_SECONDS = 2**63 // MICROS_PER_SECOND
 
 # "Last month" reaches back four weeks, to line up with the weekly commit statistics.
 MONTH_LOOKBACK_DAYS = 28
@@ -19,9 +21,17 @@ def today() -> date:
     return datetime.now(timezone.utc).date()
 
 
+def days_before(day: date, days: int) -> date:
+    return day - timedelta(days=days)
+
+
+def day_after(day: date) -> date:
+    return day + timedelta(days=1)
+
+
 def month_before(day: date) -> date:
     """The first day of the "last month" window that ends on `day`."""
-    return day - timedelta(days=MONTH_LOOKBACK_DAYS)
+    return days_before(day, MONTH_LOOKBACK_DAYS)
 
 
 def year_before(day: date) -> date:
@@ -30,15 +40,33 @@ def year_before(day: date) -> date:
     return day.replace(year=day.year - 1, day=28 if leap_day else day.day)
 
 
-def shift_month(day: date, months: int) -> date:
-    """The first day of the month that lies `months` after the month of `day`."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+def month_start(day: date, shift: int = 0) -> date:
+    """The first day of the month that lies `shift` months after the month of `day`."""
+    year, month = divmod(day.year * 12 + day.month - 1 + shift, 12)
     return date(year, month + 1, 1)
 
 
+def month_end(day: date, shift: int = 0) -> date:
+    """The last day of the month that lies `shift` months after the month of `day`."""
+    return days_before(month_start(day, shift + 1), 1)
+
+
+def month_ends(first: date, last: date) -> list[date]:
+    """The last days of the months from that of `first` to that of `last`."""
+    months = (last.year - first.year) * 12 + last.month - first.month + 1
+    if months < 1:
+        raise ValueError(f"{last} lies before {first}")
+    return [month_end(first, shift) for shift in range(months)]
+
+
+def epoch_day(day: date) -> int:
+    """The number of days since 1970."""
+    return (day - EPOCH).days
+
+
 def day_of_epoch_seconds(seconds: Column) -> Column:
-    """The UTC date of a count of seconds since 1970."""
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    """The UTC date of a count of seconds since 1970; null beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -58,7 +86,7 @@ def month_number(day: Column | str) -> Column:
 
 def midnight(day: date) -> Column:
     """The instant at which a UTC date begins."""
-    return F.timestamp_seconds(F.lit((day - EPOCH).days * SECONDS_PER_DAY))
+    return F.timestamp_seconds(F.lit(epoch_day(day) * SECONDS_PER_DAY))
 
 
 def before_day(instant: str, day: date) -> Column:
@@ -66,14 +94,26 @@ def before_day(instant: str, day: date) -> Column:
     return F.col(instant) < midnight(day)
 
 
+def from_day(instant: str, day: date) -> Column:
+    """Whether a timestamp column lies on or after a UTC date."""
+    return F.col(instant) >= midnight(day)
+
+
 def through_day(instant: str, day: date) -> Column:
     """Whether a timestamp column lies on or before a UTC date."""
-    return before_day(instant, day + timedelta(days=1))
+    return before_day(instant, day_after(day))
 
 
 def on_days(instant: str, first: date, last: date) -> Column:
-    """Whether a timestamp column lies on the UTC dates `first` through `last`, as a pushable range."""
-    return ~before_day(instant, first) & through_day(instant, last)
+    """Whether a timestamp column lies on the UTC dates `first` through `last`, as a range that scans can use."""
+    return from_day(instant, first) & through_day(instant, last)
+
+
+def on_epoch_days(instant: str, first: int, last: int) -> Column:
+    """Like `on_days` for days since 1970, which unlike Python's dates can stand for any date in the data."""
+    seconds = [min(max(day * SECONDS_PER_DAY, -MAX_EPOCH_SECONDS), MAX_EPOCH_SECONDS) for day in (first, last + 1)]
+    start, end = (F.timestamp_seconds(F.lit(bound)) for bound in seconds)
+    return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

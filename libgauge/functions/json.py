@@ -4,6 +4,8 @@
 the type that was written, so every value can be checked before it is used.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,16 @@ from pyspark.sql import functions as F
 INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 WITHOUT_SECONDS_PATTERN = r"(T\d\d:\d\d)(?=[Z+-])"
 
+# Spark's names for the types inside a variant; every other name is some kind of fractional or huge number.
+JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column behind a generator, so that the optimizer cannot copy it into later filters."""
@@ -50,9 +62,10 @@ def entries(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def elements(value: Column | str, *keys: str) -> Column:
-    """An array as one `members` struct per element; null for a non-array."""
-    return F.try_variant_get(value, "$", f"array<{_struct_of_variants(keys)}>")
+def elements(value: Column | str, *keys: str, **nested: Sequence[str]) -> Column:
+    """An array as variants or, given keys, as one `members` struct per element; null for a non-array."""
+    element_type = _struct_of_variants(keys, **nested) if keys else "variant"
+    return F.try_variant_get(value, "$", f"array<{element_type}>")
 
 
 def is_given(value: Column) -> Column:
@@ -80,17 +93,10 @@ def as_instant(value: Column) -> Column:
 def type_name(value: Column) -> Column:
     """The JSON type of a variant: null, boolean, integer, float, string, array or object."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {
-        "VOID": "null",
-        "BOOLEAN": "boolean",
-        "BIGINT": "integer",
-        "STRING": "string",
-        "ARRAY": "array",
-        "OBJECT": "object",
-    }
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    lookup = F.create_map(*(F.lit(text) for pair in JSON_TYPES.items() for text in pair))
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("float"))
 
 
-def _struct_of_variants(keys: tuple[str, ...]) -> str:
-    return "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"
+def _struct_of_variants(keys: Sequence[str], **nested: Sequence[str]) -> str:
+    types = dict.fromkeys(keys, "variant") | {key: _struct_of_variants(inner) for key, inner in nested.items()}
+    return "struct<" + ", ".join(f"`{key}`: {data_type}" for key, data_type in types.items()) + ">"

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from libgauge.operators.skew import attach
+
 
 def max_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The greatest value of `column` per key."""
@@ -17,7 +19,8 @@ def rows_at_max(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     The maxima are combined before the shuffle, and the join is on key and value together, so the history of a
     hot key is spread over many tasks, where a window would send it to one.
     """
-    return rows.join(max_per_key(rows, keys, column), [*keys, column], "left_semi").select(*rows.columns)
+    known = without_nulls(rows, *keys, column)
+    return attach(known, max_per_key(known, keys, column), [*keys, column], "left_semi")
 
 
 def greatest_of(columns: Sequence[str], where: Column | None = None) -> Column:
@@ -32,7 +35,7 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     Null keys and null values are skipped. Every task passes on at most one row per key.
     """
     others = [name for name in rows.columns if name not in (*keys, column)]
-    winners = rows.dropna(subset=[*keys, column]).groupBy(*keys).agg(greatest_of([column, *others]).alias("_row"))
+    winners = without_nulls(rows, *keys, column).groupBy(*keys).agg(greatest_of([column, *others]).alias("_row"))
     return winners.select(*keys, "_row.*").select(*rows.columns)
 
 
@@ -48,3 +51,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], s
 def top(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
     """The first `size` rows of all, numbered in `place`. Only they are brought together for numbering."""
     return rows.orderBy(*order).limit(size).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a value in all these columns. Unlike `dropna`, this reaches the scan as a filter."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))

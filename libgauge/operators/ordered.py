@@ -1,10 +1,10 @@
-"""Neighbours, running sums and stretches along each key's order, without sending a key to one task.
+"""Neighbours, running totals and stretches along each key's order, without sending a key to one task.
 
 A plain window holds all rows of a key in one task. These operators cut the order into slices. They work inside
 each slice first, and then let only the rows at the edges of a key's slices meet, two per slice at most.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 SECONDS_PER_SLICE = 600
 SLICES_PER_LOG_UNIT = 256
 
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -60,13 +64,16 @@ def with_neighbours(rows: DataFrame, ordering: Ordering, columns: Sequence[str])
     )
 
 
-def with_running_sum(rows: DataFrame, ordering: Ordering, column: str) -> DataFrame:
+def with_running_sum(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add `<column>_before`, the sum over the key's earlier rows, and `<column>_overall`, that over all."""
+    zero = F.lit(0)
+    return _accumulate(rows, ordering, columns, F.sum, lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero))
 
-    def add(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier, F.lit(0)) + F.coalesce(later, F.lit(0))
 
-    return _accumulate(rows, ordering, [column], F.sum, add)
+def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
+    """Number the rows of each key from 1."""
+    counted = with_running_sum(rows.withColumn("_one", F.lit(1)), ordering, ["_one"])
+    return counted.select(*rows.columns, (F.col("_one_before") + 1).alias(name))
 
 
 def with_last_known(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
@@ -82,21 +89,44 @@ def with_last_known(rows: DataFrame, ordering: Ordering, columns: Sequence[str])
 def stretches(rows: DataFrame, ordering: Ordering, by: Sequence[str], describe: Sequence[str] = ()) -> DataFrame:
     """Condense each longest run of consecutive rows that agree in `by` (null equals null) into one row.
 
-    The result has the keys, the `by` columns, `stretch_no` from 1, `length`, and three structs of the order and
-    `describe` columns: the `first` and `last` row, and the row `following` the stretch, null if there is none.
+    The result has the keys, the `by` columns, the `length`, and the stretch's `first` and `last` row as structs
+    of the order and `describe` columns.
     """
-    shown = [*ordering.order, *describe]
-    linked = with_neighbours(rows.withColumn("_state", F.struct(*by)), ordering, [*shown, "_state"])
-    opens = ~F.col("_state").eqNullSafe(F.col("previous._state"))
-    closes = ~F.col("_state").eqNullSafe(F.col("following._state"))
-    flagged = linked.withColumns({"_opens": opens.cast("bigint"), "_closes": closes}).drop("previous", "_state")
-    numbered = with_running_sum(flagged, ordering, "_opens")
-    stretch_no = (F.col("_opens_before") + F.col("_opens")).alias("stretch_no")
-    return numbered.groupBy(*ordering.keys, *by, stretch_no).agg(
-        F.count(F.lit(1)).alias("length"),
-        F.min(F.struct(*shown)).alias("first"),
-        F.max(F.struct(*shown)).alias("last"),
-        F.max(F.when(F.col("_closes"), F.col("following").dropFields("_state"))).alias("following"),
+    keys = ordering.keys
+    row = F.struct(*ordering.order, *describe)
+    single_rows = rows.select(
+        *keys,
+        F.struct(*by).alias("_state"),
+        ordering.slice.alias("_slice"),
+        row.alias("first"),
+        row.alias("last"),
+        F.lit(1).alias("length"),
+    )
+
+    inside = Window.partitionBy(*keys, "_slice").orderBy("first")
+    at_edge = F.lag("_slice").over(inside).isNull() | F.lead("_slice").over(inside).isNull()
+    flagged = single_rows.withColumns({"_opens": _state_changes(inside), "_at_edge": at_edge})
+    pieces = _merge_pieces(flagged, [*keys, "_slice"], F.max("_at_edge").alias("_at_edge"))
+
+    # Two pieces of one slice are never one stretch, even if the pieces between them have stayed behind.
+    across = Window.partitionBy(*keys, "_stays_in").orderBy("first")
+    opens = _state_changes(across) | (F.col("_slice") == F.lag("_slice").over(across))
+    placed = pieces.withColumn("_stays_in", F.when(~F.col("_at_edge"), F.col("_slice")))
+    merged = _merge_pieces(placed.withColumn("_opens", opens), [*keys, "_stays_in"])
+    return merged.select(*keys, "_state.*", "length", "first", "last")
+
+
+def _state_changes(window: WindowSpec) -> Column:
+    return ~F.col("_state").eqNullSafe(F.lag("_state").over(window))
+
+
+def _merge_pieces(pieces: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Merge every piece that does not open a stretch into the piece before it."""
+    opened_so_far = F.count_if("_opens").over(Window.partitionBy(*group).orderBy("first").rowsBetween(*ROWS_SO_FAR))
+    return (
+        pieces.withColumn("_stretch", opened_so_far)
+        .groupBy(*group, "_stretch", "_state")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("length").alias("length"), *aggregates)
     )
 
 
@@ -112,23 +142,16 @@ def _accumulate(
     is_last = F.col("_is_last")
     across = ordering.across_slices(is_last)
     whole_slice = Window.partitionBy(*ordering.keys, "_slice")
-    earlier, everything = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, Window.unboundedFollowing)
 
-    local: dict[str, Column] = {"_is_last": F.lead(F.lit(True)).over(inside).isNull()}
-    carried: dict[str, Column] = {}
-    results: dict[str, Column] = {}
+    local = {"_is_last": F.lead("_slice").over(inside).isNull()}
+    carried, results = {}, {}
     for column in columns:
         in_slice, carry, overall = f"_{column}_in_slice", f"_{column}_carry", f"_{column}_all"
-        local[in_slice] = aggregate(F.col(column)).over(inside.rowsBetween(*earlier))
+        local[in_slice] = aggregate(F.col(column)).over(inside.rowsBetween(*EARLIER_ROWS))
         slice_totals = aggregate(combine(F.col(in_slice), F.col(column)))
-        carried[carry] = F.when(is_last, slice_totals.over(across.rowsBetween(*earlier)))
-        carried[overall] = F.when(is_last, slice_totals.over(across.rowsBetween(*everything)))
+        carried[carry] = F.when(is_last, slice_totals.over(across.rowsBetween(*EARLIER_ROWS)))
+        carried[overall] = F.when(is_last, slice_totals.over(across.rowsBetween(*ALL_ROWS)))
         results[f"{column}_before"] = combine(F.max(carry).over(whole_slice), F.col(in_slice))
         results[f"{column}_overall"] = F.max(overall).over(whole_slice)
-    return _add_in_turn(rows, {"_slice": ordering.slice}, local, carried, results).drop("_slice", *local, *carried)
-
-
-def _add_in_turn(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
-    for step in steps:
-        rows = rows.withColumns(dict(step))
-    return rows
+    sliced = rows.withColumn("_slice", ordering.slice)
+    return sliced.withColumns(local).withColumns(carried).withColumns(results).drop("_slice", *local, *carried)

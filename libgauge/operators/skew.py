@@ -1,8 +1,6 @@
 """Joins and repeated rows where one key may hold a large share of the data."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +11,13 @@ COPIES_PER_BLOCK = 10_000
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join one row per key onto many rows, so that a hot key is split over tasks. Null equals null.
 
-    Adaptive execution broadcasts `per_key` if its measured size is small. Otherwise it splits the oversized
-    partitions of `rows`, but only if both sides come straight from a shuffle, which a plain join to an
-    aggregate on the same keys does not. Comparing null-safely makes Spark shuffle both sides for the join.
+    Spark broadcasts `per_key` if its measured size is small. Otherwise adaptive execution splits the oversized
+    partitions of `rows`, but only if both sides come straight from a shuffle and no later step counts on the
+    join's partitioning. A plain join to an aggregate meets neither condition; a null-safe join meets both.
     """
     aliases = {key: f"_key_{key}" for key in keys}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(per_key.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -30,10 +28,10 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """Each distinct row once, with the number of times it occurs. Null equals null."""
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(name))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def restore_copies(rows: DataFrame, order: Sequence[str], name: str = "copies") -> DataFrame:
+def sorted_copies(rows: DataFrame, order: Sequence[str], name: str = "copies") -> DataFrame:
     """Undo `count_copies`, and sort the result.
 
     The copies of a row are cut into blocks before the sort and written out after it, so the sort moves few

@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs, the two staging tables and the mart. No schema is ever inferred."""
+"""Declared schemas of the inputs and of the tables that jobs change. No schema is ever inferred."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 COUNT = LongType()
 INSTANT = TimestampType()
+DAY = DateType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -22,6 +23,11 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def types_of(schema: StructType, *names: str) -> dict[str, DataType]:
+    """The types of the named columns, by default of all, for building one schema from another."""
+    return {name: schema[name].dataType for name in names or schema.names}
+
+
 def columns_of_type(schema: StructType, data_type: DataType) -> list[str]:
     """The names of the schema's columns that have this type."""
     return [field.name for field in schema if field.dataType == data_type]
@@ -48,7 +54,7 @@ API_RESPONSES = record(
     status_code=IntegerType(),
     body=TEXT,
     collected_at=INSTANT,
-    run_date=DateType(),
+    run_date=DAY,
 )
 ENDPOINTS = ("repo", "contributors", "commit_activity")
 
@@ -110,3 +116,45 @@ MART = record(
     commits_last_month=COUNT,
     downloads_last_month=COUNT,
 )
+
+MERGED_REGISTRY = record(**types_of(REGISTRY), change_type=TEXT, source_file_id=LongType())
+LIBRARY_IDS = record(name=TEXT, library_id=LongType(), load_no=IntegerType())
+
+QUARANTINED_RESPONSES = record(
+    **types_of(API_RESPONSES, "request_id", "endpoint", "library_name", "collected_at"),
+    reason=TEXT,
+    body=TEXT,
+    run_date=DAY,
+)
+REQUEST_SNAPSHOTS = record(request_id=TEXT, **types_of(REPO_SNAPSHOTS))
+FAILURE_ALERTS = record(
+    **types_of(API_RESPONSES, "owner", "repo", "endpoint"),
+    first_request_id=TEXT,
+    started_at=INSTANT,
+    last_failed_at=INSTANT,
+    last_status=IntegerType(),
+    failures=COUNT,
+    recovered_at=INSTANT,
+)
+WEEKLY_COMMITS = record(
+    name=TEXT,
+    week_start=DAY,
+    commits=COUNT,
+    reported_at=INSTANT,
+    reports=COUNT,
+    least_commits=COUNT,
+    most_commits=COUNT,
+)
+
+DAILY_DOWNLOADS = record(pypi_name=TEXT, download_day=DAY, downloads=COUNT)
+DATED_DOWNLOAD_SNAPSHOTS = record(as_of=DAY, **types_of(DOWNLOAD_SNAPSHOTS))
+DOWNLOAD_WINDOWS = record(pypi_name=TEXT, window_start=DAY, downloads=COUNT, late_downloads=COUNT)
+LATE_DOWNLOADS = record(pypi_name=TEXT, timestamp=INSTANT, loaded_at=INSTANT)
+BUILD_BURSTS = record(pypi_name=TEXT, country_code=TEXT, started_at=INSTANT, ended_at=INSTANT, downloads=COUNT)
+BUILD_SPELLS = record(**types_of(BUILD_BURSTS), may_be_burst=BooleanType())
+
+LIVE_MART = record(
+    **types_of(REPO_SNAPSHOTS, "name", "collected_at", "github_owner", "github_repository_name", "language"),
+    **types_of(MART, "stars", "forks", "open_issues", "commits_last_year", "downloads_last_year"),
+    snapshots_seen=COUNT,
+)

@@ -1,12 +1,14 @@
 """The Spark session, and intermediate results that outlive a lost executor."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="libgauge-"))
         shared = context.getCheckpointDir()
@@ -50,11 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count in the same pass the rows, or those that meet a condition."""
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and compute some aggregates over all rows in the same pass."""
     observation = Observation()
-    counted = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-    return materialize(rows.observe(observation, counted.alias("rows"))), observation.get["rows"]
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed), observation.get
 
 
 @contextmanager
@@ -65,3 +67,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame. Unlike `createDataFrame`, this starts no Python worker to read them."""
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))

@@ -6,17 +6,13 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and reads or publishes the small text files that describe tables."""
+    """Lists folders, and reads or publishes the small text files that describe tables."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
-    def _open(self, location: str):
-        path = self._path_class(location)
-        return path.getFileSystem(self._configuration), path
-
     def is_file(self, location: str) -> bool:
         system, path = self._open(location)
         return system.isFile(path)
@@ -26,10 +22,6 @@ class Files:
         system, path = self._open(location)
         return system.makeQualified(path).toString()
 
-    def _matches(self, pattern: str):
-        system, path = self._open(pattern)
-        return system.globStatus(path) or []
-
     def exists(self, pattern: str) -> bool:
         """Whether a path, or anything that matches a glob pattern, exists."""
         return len(self._matches(pattern)) > 0
@@ -47,7 +39,7 @@ class Files:
         system, path = self._open(location)
         stream = system.open(path)
         try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 
@@ -62,3 +54,11 @@ class Files:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
+
+    def _open(self, location: str):
+        path = self._path_class(location)
+        return path.getFileSystem(self._configuration), path
+
+    def _matches(self, pattern: str):
+        system, path = self._open(pattern)
+        return system.globStatus(path) or []

@@ -8,6 +8,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from libgauge import schemas
@@ -47,6 +48,23 @@ def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return reader.load(where).select(*schema.names)
 
 
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Registry documents as submissions: from a table of them, or from `documents::<path>`, one per JSON file.
+
+    A file counts as submitted when it was last changed, and its id is the hash of its path.
+    """
+    source_format, where = split_location(location)
+    if source_format != "documents":
+        return read_input(spark, location, schemas.REGISTRY_SUBMISSIONS)
+    require_path(spark, where)
+    files = spark.read.text(where, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").alias("submitted_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def stream_input(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

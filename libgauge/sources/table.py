@@ -17,15 +17,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from libgauge.operators.skew import attach
 from libgauge.session import cached
 from libgauge.sources.files import Files
 
 Marks = Mapping[str, int]
+Tally = Mapping[str, Column]
 PartitionFilter = Callable[[str], bool]
 
 UNPARTITIONED = ""
 UNDATED = "undated"
-DEFAULT_BUCKETS = 8
+
+
+def every_partition(_: str) -> bool:
+    return True
+
+
+def no_partition(_: str) -> bool:
+    return False
 
 
 class CommitConflict(RuntimeError):
@@ -36,26 +45,18 @@ class CommitConflict(RuntimeError):
 class Layout:
     """How a table is split into partitions, the unit that can be read or replaced on its own."""
 
-    name: str
     partition: Column
     sort_by: Sequence[str] = ()
 
 
-def by_month(day: str, *sort_by: str) -> Layout:
-    """One partition per calendar month of a date column, named like 2025-06."""
-    month = F.coalesce(F.substring(F.col(day).cast("string"), 1, 7), F.lit(UNDATED))
-    return Layout(f"month({day})", month, (day, *sort_by))
+def by_month(day: Column, *sort_by: str) -> Layout:
+    """One partition per calendar month of a date, named like 2025-06."""
+    return Layout(F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit(UNDATED)), sort_by)
 
 
-def by_day(day: str, *sort_by: str) -> Layout:
-    """One partition per value of a date column, named like 2025-06-30."""
-    return Layout(f"day({day})", F.coalesce(F.col(day).cast("string"), F.lit(UNDATED)), sort_by)
-
-
-def by_hash(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
-    """A fixed number of partitions, chosen by the hash of the keys."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string")
-    return Layout(f"hash({', '.join(keys)}; {buckets})", bucket, keys)
+def by_day(day: Column, *sort_by: str) -> Layout:
+    """One partition per date, named like 2025-06-30."""
+    return Layout(F.coalesce(day.cast("string"), F.lit(UNDATED)), sort_by)
 
 
 @dataclass(frozen=True)
@@ -64,9 +65,7 @@ class Commit:
 
     version: int = 0
     schema: dict | None = None
-    layout: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
-    added: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
     def has_reached(self, marks: Marks | None) -> bool:
@@ -75,17 +74,17 @@ class Commit:
 
 @dataclass(frozen=True)
 class Written:
-    """What a write did. `version` is None if it committed nothing."""
+    """What one write stored: the number of rows, their folder per partition, and the counts of its tally."""
 
-    version: int | None = None
     rows: int = 0
+    folders: Mapping[str, str] = field(default_factory=dict)
     tally: Mapping[str, int] = field(default_factory=dict)
 
 
 class Table:
     """A table at one location, with one writer at a time and any number of readers.
 
-    Every write takes optional `marks`, such as `{"run 2025-06-30": 1}` or `{"stream": batch_id}`. They are
+    Every write takes optional `marks`, such as `{"run 2025-06-30": 1}` or `{"batch": batch_id}`. They are
     stored in the same commit as the rows, and a write whose marks the table has reached is skipped, which
     makes repeated and restarted jobs harmless. A `tally` names conditions to count during the write.
     """
@@ -104,57 +103,45 @@ class Table:
         if version is None:
             newest = self._files.last_name(f"{self.location}/_commits/*.json")
             version = int(newest.removesuffix(".json")) if newest else 0
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(self._files.read_text(self._commit_file(version))))
+        if version:
+            return Commit(**json.loads(self._files.read_text(self._commit_file(version))))
+        if self._files.exists(f"{self.location}/*.parquet"):
+            raise ValueError(f"{self.location} holds plain Parquet files; adopt them into a table at a new location")
+        return Commit()
 
-    def read(self, partitions: PartitionFilter | None = None, version: int | None = None) -> DataFrame:
-        """The rows of one version, by default the newest, optionally only those of some partitions."""
-        commit = self.commit(version)
-        wanted = [name for name in commit.folders if partitions is None or partitions(name)]
-        return self._scan(commit, [folder for name in wanted for folder in commit.folders[name]])
+    def read(self, partitions: PartitionFilter = every_partition, commit: Commit | None = None) -> DataFrame:
+        """The rows of one commit, by default the newest, optionally only those of some partitions."""
+        commit = commit or self.commit()
+        return self._scan(commit, [path for name in commit.folders if partitions(name) for path in commit.folders[name]])
 
     def read_written(self, written: Written) -> DataFrame:
         """Only the rows that one write stored."""
-        commit = self.commit(written.version)
-        return self._scan(commit, commit.added if written.version else [])
+        return self._scan(self.commit(), list(written.folders.values()))
 
-    def adopt(self, location: str) -> "Table":
-        """Start this table as a writable copy of existing Parquet data, sharing its files read-only."""
-        if self.schema is None or self.layout is not None:
-            raise ValueError("Only a table with a declared schema and no partitions can adopt files")
+    def adopt(self, location: str) -> None:
+        """Start an unpartitioned table as a writable copy of existing Parquet data, sharing its files read-only."""
         if not self._files.exists(location):
             raise FileNotFoundError(f"Nothing to adopt at {location}")
-        folders = {UNPARTITIONED: [self._files.qualified(location)]}
-        self._publish(Commit(1, self.schema.jsonValue(), None, folders))
-        return self
+        self._publish(Commit(1, self.schema.jsonValue(), {UNPARTITIONED: [self._files.qualified(location)]}))
 
-    def append(
-        self, rows: DataFrame, marks: Marks | None = None, tally: Mapping[str, Column] | None = None
-    ) -> Written:
-        """Add rows. Without rows or marks nothing is committed."""
-        return self._write(self.commit(), rows, lambda _: False, marks, tally)
+    def append(self, rows: DataFrame, marks: Marks | None = None, tally: Tally | None = None) -> Written:
+        """Add rows. Without rows and marks nothing is committed."""
+        return self._write(self.commit(), rows, no_partition, marks, tally)
 
     def replace(
         self,
         rows: DataFrame,
-        partitions: PartitionFilter | None = None,
+        partitions: PartitionFilter = every_partition,
         marks: Marks | None = None,
-        tally: Mapping[str, Column] | None = None,
+        tally: Tally | None = None,
     ) -> Written:
         """Replace the whole table, or the chosen partitions, with rows."""
-        return self._write(self.commit(), rows, partitions or (lambda _: True), marks, tally)
+        return self._write(self.commit(), rows, partitions, marks, tally)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: PartitionFilter | None = None,
-        marks: Marks | None = None,
-    ) -> Written:
-        """Replace the whole table, or the chosen partitions, with a function of their present rows."""
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> Written:
+        """Replace the table with a function of its present rows."""
         base = self.commit()
-        rows = change(self.read(partitions, base.version))
-        return self._write(base, rows, partitions or (lambda _: True), marks, None)
+        return self._write(base, change(self.read(commit=base)), every_partition, marks)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], marks: Marks | None = None
@@ -165,20 +152,32 @@ class Table:
         """
         base = self.commit()
         if base.has_reached(marks) or not base.folders:
-            return self._write(base, rows, lambda _: False, marks, None)
+            return self._write(base, rows, no_partition, marks)
+        partition = self.layout.partition if self.layout else F.lit(UNPARTITIONED)
         with cached(rows):
-            partition = self.layout.partition if self.layout else F.lit(UNPARTITIONED)
-            touched = {name for (name,) in rows.select(partition).distinct().collect()}
-            return self.rewrite(lambda stored: combine(stored, rows), touched.__contains__, marks)
+            touched = {name for (name,) in rows.select(partition).distinct().collect()}.__contains__
+            return self._write(base, combine(self.read(touched, base), rows), touched, marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> Written:
-        """Replace the stored rows that have the keys of `rows`, and add the others. Null equals null."""
+        """Replace the stored rows that have the keys of `rows`, and add the others. A key keeps its partition."""
+        return self.merge(
+            rows, lambda stored, new: attach(stored, new.select(*keys), keys, "left_anti").unionByName(new), marks
+        )
 
-        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = F.struct(*(stored[key] for key in keys)) == F.struct(*(new[key] for key in keys))
-            return stored.join(new, same_key, "left_anti").unionByName(new)
-
-        return self.merge(rows, overlay, marks)
+    def write_files(self, rows: DataFrame, tally: Tally | None = None) -> Written:
+        """The first half of every write: store rows in a new folder, which no reader sees before a commit."""
+        folder = f"data/{uuid.uuid4().hex}"
+        observation = Observation()
+        counts = [F.count("*").alias("_rows"), *(F.count_if(test).alias(name) for name, test in (tally or {}).items())]
+        if self.layout:
+            spread = rows.withColumn("part", self.layout.partition).hint("rebalance", "part")
+            ordered = spread.observe(observation, *counts).sortWithinPartitions("part", *self.layout.sort_by)
+            ordered.write.partitionBy("part").parquet(f"{self.location}/{folder}")
+        else:
+            rows.observe(observation, *counts).write.parquet(f"{self.location}/{folder}")
+        observed = dict(observation.get)
+        row_count = observed.pop("_rows")
+        return Written(row_count, self._partitions_in(folder) if row_count else {}, observed)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the newest versions reads: superseded rows and writes that never committed.
@@ -188,77 +187,46 @@ class Table:
         newest = self.commit().version
         kept = [self.commit(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1)]
         used = {folder for commit in kept for folders in commit.folders.values() for folder in folders}
-        stored = []
-        for write_id in self._files.names(f"{self.location}/data/*"):
-            stored += self._folders_of(f"data/{write_id}", partitioned=True).values() or [f"data/{write_id}"]
+        writes = [f"data/{write_id}" for write_id in self._files.names(f"{self.location}/data/*")]
+        stored = [folder for write in writes for folder in self._partitions_in(write).values()]
         return [f"{self.location}/{folder}" for folder in stored if folder not in used]
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.location}/_commits/{version:012d}.json"
-
-    def _schema_at(self, commit: Commit) -> StructType | None:
-        return self.schema or (StructType.fromJson(commit.schema) if commit.schema else None)
-
-    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
-        schema = self._schema_at(commit)
-        if schema is None:
-            raise FileNotFoundError(f"No table has been committed at {self.location}")
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        paths = [f"{self.location}/{folder}" if folder.startswith("data/") else folder for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _folders_of(self, folder: str, partitioned: bool) -> dict[str, str]:
-        if not partitioned:
-            return {UNPARTITIONED: folder}
-        names = self._files.names(f"{self.location}/{folder}/part=*")
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
-
-    def _store(self, rows: DataFrame, tally: Mapping[str, Column]) -> tuple[dict[str, str], int, dict[str, int]]:
-        """Write rows to a new folder. Returns their folder per partition, their number and the tally."""
-        folder = f"data/{uuid.uuid4().hex}"
-        observation = Observation()
-        counts = [F.count(F.lit(1)).alias("_rows"), *(F.count_if(tally[name]).alias(name) for name in tally)]
-        if self.layout is None:
-            writer = rows.observe(observation, *counts).write
-        else:
-            spread = rows.withColumn("part", self.layout.partition).hint("rebalance", "part")
-            ordered = spread.observe(observation, *counts).sortWithinPartitions("part", *self.layout.sort_by)
-            writer = ordered.write.partitionBy("part")
-        writer.parquet(f"{self.location}/{folder}")
-        observed = dict(observation.get)
-        row_count = observed.pop("_rows")
-        return self._folders_of(folder, self.layout is not None) if row_count else {}, row_count, observed
-
     def _write(
-        self,
-        base: Commit,
-        rows: DataFrame,
-        replaced: PartitionFilter,
-        marks: Marks | None,
-        tally: Mapping[str, Column] | None,
+        self, base: Commit, rows: DataFrame, replaced: PartitionFilter, marks: Marks | None, tally: Tally | None = None
     ) -> Written:
         if base.has_reached(marks):
             return Written()
-        layout = self.layout.name if self.layout else None
-        if base.version and base.layout != layout:
-            raise ValueError(f"{self.location} is partitioned by {base.layout}, not by {layout}")
         schema = self._schema_at(base) or rows.schema.toNullable()
-        added, row_count, counts = self._store(rows.select(*schema.names).to(schema), tally or {})
-
+        written = self.write_files(rows.select(*schema.names).to(schema), tally)
         folders = {name: paths for name, paths in base.folders.items() if not replaced(name)}
-        for name, folder in added.items():
+        for name, folder in written.folders.items():
             folders[name] = [*folders.get(name, []), folder]
-        schema_is_known = base.version or self.schema
-        if folders == base.folders and not marks and schema_is_known and not replaced(UNPARTITIONED):
-            return Written(tally=counts)
-        version = base.version + 1
-        reached = {**base.marks, **(marks or {})}
-        self._publish(Commit(version, schema.jsonValue(), layout, folders, list(added.values()), reached))
-        return Written(version, row_count, counts)
+        if written.rows or marks or replaced is not no_partition:
+            self._publish(Commit(base.version + 1, schema.jsonValue(), folders, {**base.marks, **(marks or {})}))
+        return written
 
     def _publish(self, commit: Commit) -> None:
         try:
             self._files.publish_text(self._commit_file(commit.version), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise CommitConflict(f"{self.location} already has a version {commit.version}") from error
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.location}/_commits/{version:012d}.json"
+
+    def _schema_at(self, commit: Commit) -> StructType | None:
+        return self.schema or (StructType.fromJson(commit.schema) if commit.schema else None)
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        names = self._files.names(f"{self.location}/{folder}/part=*")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names} or {UNPARTITIONED: folder}
+
+    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
+        schema = self._schema_at(commit)
+        if schema is None:
+            raise FileNotFoundError(f"No table has been committed at {self.location}")
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        paths = [f"{self.location}/{folder}" if folder.startswith("data/") else folder for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
