@@ -1 +1 @@
-"""Batch jobs: they apply the plans and commit the results to tables."""
+"""Batch jobs: they read locations, apply the plans and commit the results to tables."""
