@@ -1,13 +1,14 @@
-"""Strict, typed access to JSON text through Spark's VARIANT type.
+"""Strict, typed access to JSON text.
 
-`from_json` cannot tell an absent key from a null one and coerces "7" or 1.5 into integers. A variant keeps
-the type that was written, so every value can be checked before it is used.
+Spark's readers ignore whatever follows the first value, cannot tell an absent key from a null one, and cast "7"
+or 1.5 to integers. Here a text is JSON only as a whole, and a value only has the type that it was written with.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 # An ISO 8601 date and time with `Z` or an offset; text without either names no instant.
 INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
@@ -23,30 +24,52 @@ JSON_TYPES = {
     "OBJECT": "object",
 }
 
-
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that the optimizer cannot copy it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_document(rows: DataFrame, text: Column, name: str = "document") -> DataFrame:
-    """Add `text` as a variant column; it is null unless the whole text is one valid JSON value.
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `text` as the variant `document`; it is null unless the whole text is one valid JSON value.
 
-    Spark's parser stops after the first value and ignores whatever follows. The text is therefore parsed as
-    the first element of an array whose second element is its own hash: only a text that is exactly one value
-    leaves the hash in second place. Of a repeated key the last value counts, as in most JSON readers.
+    The text is parsed as the first element of an array whose second element is its own hash: only a text that
+    is exactly one value leaves this seal in second place. Of a repeated key the last value counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed_text = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (
-        computed_once(rows, "_sealed", F.try_parse_json(sealed_text))
-        .withColumn(name, F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant")))
+        _computed_once(rows, "_sealed", F.try_parse_json(sealed_text))
+        .withColumn("document", F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant")))
         .drop("_sealed")
     )
 
 
+def with_fitting_array(rows: DataFrame, text: Column, element: StructType) -> DataFrame:
+    """Add `fitting`: the text as an array of `element`, if it is valid JSON and nothing in it has another type.
+
+    This reads only the wanted keys and is more than twice as fast as building a variant, so it goes first and
+    leaves `with_document` the few irregular texts. The element's first field, an integer, carries the seal.
+    """
+    seal, seal_key = F.xxhash64(text), element.names[0]
+    parts = ['{"sealed text":[', text, f',[{{"{seal_key}":', seal.cast("string"), "}]]}"]
+    schema = StructType().add("sealed text", ArrayType(ArrayType(element))).add("_corrupt_record", StringType())
+    options = {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "_corrupt_record"}
+    arrays = F.col("_read")["sealed text"]
+    fits = F.isnull("_read._corrupt_record") & (F.get(F.get(arrays, 1), 0)[seal_key] == seal)
+    return (
+        _computed_once(rows, "_read", F.from_json(F.concat(*map(F.lit, parts)), schema, options))
+        .withColumn("fitting", F.when(fits, F.get(arrays, 0)))
+        .drop("_read")
+    )
+
+
+def with_array(rows: DataFrame, text: Column, element: StructType) -> DataFrame:
+    """Add `items`: the text as an array of `element`, with null for whatever has another type; null if no array."""
+    irregular = with_document(with_fitting_array(rows, text, element), F.when(F.isnull("fitting"), text))
+    converted = F.transform(elements("document"), lambda item: _converted(item, element))
+    return irregular.withColumn("items", F.coalesce("fitting", converted)).drop("fitting", "document")
+
+
 def member(value: Column | str, path: str) -> Column:
     """The variant at a dotted path of keys; null if it is absent."""
     return F.try_variant_get(value, f"$.{path}", "variant")
@@ -62,10 +85,9 @@ def entries(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def elements(value: Column | str, *keys: str, **nested: Sequence[str]) -> Column:
+def elements(value: Column | str, *keys: str) -> Column:
     """An array as variants or, given keys, as one `members` struct per element; null for a non-array."""
-    element_type = _struct_of_variants(keys, **nested) if keys else "variant"
-    return F.try_variant_get(value, "$", f"array<{element_type}>")
+    return F.try_variant_get(value, "$", f"array<{_struct_of_variants(keys) if keys else 'variant'}>")
 
 
 def is_given(value: Column) -> Column:
@@ -85,7 +107,7 @@ def as_text(value: Column) -> Column:
 
 def as_instant(value: Column) -> Column:
     """A JSON string that holds an ISO 8601 instant, as a timestamp; null for anything else."""
-    text = as_text(value)
+    text = value.try_cast("string")
     with_seconds = F.regexp_replace(text, WITHOUT_SECONDS_PATTERN, "$1:00")
     return F.when(text.rlike(INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
 
@@ -97,6 +119,18 @@ def type_name(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("float"))
 
 
-def _struct_of_variants(keys: Sequence[str], **nested: Sequence[str]) -> str:
-    types = dict.fromkeys(keys, "variant") | {key: _struct_of_variants(inner) for key, inner in nested.items()}
-    return "struct<" + ", ".join(f"`{key}`: {data_type}" for key, data_type in types.items()) + ">"
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that the optimizer cannot copy it into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _converted(value: Column, data_type: DataType) -> Column:
+    """A variant as `from_json` would read it, but with null in place of a misfit."""
+    if isinstance(data_type, StructType):
+        fields = [_converted(member(value, field.name), field.dataType).alias(field.name) for field in data_type]
+        return F.when(entries(value).isNotNull(), F.struct(*fields))
+    return as_integer(value) if data_type == LongType() else value.try_cast(data_type)
+
+
+def _struct_of_variants(keys: Sequence[str]) -> str:
+    return "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"

@@ -1,9 +1,10 @@
 """Predicting which libraries will go quiet, by logistic regression on their own earlier history."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ MONTHS_AHEAD = 2
 TRAINING_MONTHS_BACK = (3, 4, 5)
 RECENT_DAYS = 61
 REGULARIZATION = 0.005
+TOLERANCE = 1e-4
 
 
 def predict_dormancy(repo_snapshots: DataFrame, cutoff: date) -> DataFrame:
@@ -32,15 +34,23 @@ def predict_dormancy(repo_snapshots: DataFrame, cutoff: date) -> DataFrame:
         idle=F.count_if(is_example & F.col("went_idle")),
         active=F.count_if(is_example & ~F.col("went_idle")),
     )
-    cases = cases.withColumn("features", array_to_vector(_features()))
-    current = cases.where(F.col("cutoff") == cutoff)
-    if not counted["idle"] or not counted["active"]:
-        base_rate = (counted["idle"] + 1) / (counted["idle"] + counted["active"] + 2)
-        return current.select("name", "went_idle", F.lit(base_rate).alias("probability"))
+    # With only one kind of outcome there is nothing to learn but the base rate.
+    log_odds = F.lit(math.log((counted["idle"] + 1) / (counted["active"] + 1)))
+    if counted["idle"] and counted["active"]:
+        log_odds = _fit_log_odds(cases.where(is_example))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return cases.where(F.col("cutoff") == cutoff).select("name", "went_idle", probability.alias("probability"))
 
-    examples = cases.where(is_example).withColumn("label", F.col("went_idle").cast("double"))
-    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples)
-    return model.transform(current).select("name", "went_idle", vector_to_array("probability")[1].alias("probability"))
+
+def _fit_log_odds(examples: DataFrame) -> Column:
+    """The trained model as a plain column expression, which scores in generated code."""
+    features = _features()
+    training = examples.select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("went_idle").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(training)
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _cases(repo_snapshots: DataFrame, cutoffs: list[date]) -> DataFrame:
@@ -71,12 +81,12 @@ def _cases(repo_snapshots: DataFrame, cutoffs: list[date]) -> DataFrame:
     )
 
 
-def _features() -> Column:
-    return F.array(
+def _features() -> list[Column]:
+    return [
         log_size("last_month"),
         log_size("last_year"),
         log_size("recent_mean"),
         F.coalesce("recent_idle_share", F.lit(0.0)),
         indicator(F.col("last_month") == 0),
         indicator(F.isnull("last_month")),
-    )
+    ]

@@ -82,11 +82,12 @@ def correlations(libraries: DataFrame) -> DataFrame:
     pairs = list(combinations(CORRELATED, 2))
 
     def observation(a: str, b: str) -> Column:
-        return F.struct(F.lit(a), F.lit(b), f"{a}.value", f"{b}.value", f"{a}.{b}", f"{b}.{a}")
+        values = {"x": f"{a}.value", "y": f"{b}.value", "x_rank": f"{a}.{b}", "y_rank": f"{b}.{a}"}
+        return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), *(F.col(path).alias(n) for n, path in values.items()))
 
     observations = (
         _ranks_among_partners(materialize(libraries.select("name", *CORRELATED)))
-        .select(F.inline(F.array(*(observation(a, b) for a, b in pairs)).cast("array<struct<a: string, b: string, x: bigint, y: bigint, x_rank: double, y_rank: double>>")))
+        .select(F.inline(F.array(*(observation(a, b) for a, b in pairs))))
         .where("x IS NOT NULL AND y IS NOT NULL")
     )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))

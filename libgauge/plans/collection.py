@@ -113,7 +113,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """Per run, how many repository payloads had each top-level key with each JSON type, and whether that is new."""
     shape = F.map_entries(F.transform_values(json.entries("document"), lambda _, value: json.type_name(value)))
     shapes = materialize(
-        payloads.documents(responses, "repo")
+        payloads.repo_documents(responses)
         .select("run_date", "request_id", shape.alias("shape"))
         .groupBy("run_date", "shape")
         .agg(F.count_distinct("request_id").alias("responses"))

@@ -3,31 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from libgauge.functions import dates, json
+from libgauge.functions import dates
 from libgauge.operators.extremes import greatest_of, without_nulls
 from libgauge.operators.skew import attach
 from libgauge.plans import payloads
 from libgauge.plans.download_counts import daily_counts
 from libgauge.plans.registry import of_registered, package_of_name
+from libgauge.schemas import COUNT, record
 from libgauge.session import materialize_measuring
 
 WEEK_KEY = ("name", "week_start")
+WEEK_ITEM = record(week=COUNT, total=COUNT)
 
 
 def reported_weeks(responses: DataFrame) -> DataFrame:
     """Every usable week of every activity response, in the form that `combine_weeks` adds up."""
 
-    def typed(item: Column) -> Column:
-        week_start = dates.day_of_epoch_seconds(json.as_integer(item["week"]))
-        return F.struct(week_start.alias("week_start"), json.as_integer(item["total"]).alias("commits"))
+    def dated(item: Column) -> Column:
+        return F.struct(dates.day_of_epoch_seconds(item["week"]).alias("week_start"), item["total"].alias("commits"))
 
-    weeks = F.transform(json.elements("document", "week", "total"), typed)
+    weeks = F.transform("items", dated)
     usable = F.filter(weeks, lambda week: week["week_start"].isNotNull() & week["commits"].isNotNull())
     # Repeated deliveries are dropped while a response is still one row, not fifty-two.
     reports = (
-        payloads.documents(without_nulls(responses, "library_name"), "commit_activity")
-        .select("request_id", "library_name", "collected_at", F.sort_array(usable).alias("weeks"))
-        .distinct()
+        payloads.statistics_arrays(without_nulls(responses, "library_name"), "commit_activity", WEEK_ITEM)
+        .groupBy("request_id", "library_name", "collected_at")
+        .agg(F.any_value(F.sort_array(usable)).alias("weeks"))
     )
     opens_week = ~F.col("week.week_start").eqNullSafe(F.get("weeks", F.col("position") - 1)["week_start"])
     return reports.select("*", F.posexplode("weeks").alias("position", "week")).select(

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from libgauge.functions import json
 from libgauge.operators.extremes import without_nulls
 from libgauge.operators.graph import sets_sharing_two
 from libgauge.operators.skew import attach, with_group_values
 from libgauge.plans import payloads
+from libgauge.schemas import COUNT, TEXT, record
 from libgauge.session import materialize, materialize_measuring
 
+CONTRIBUTOR_ITEM = record(total=COUNT, author=record(id=COUNT, type=TEXT))
 DAMPING = 0.85
 ITERATIONS_PER_CUT = 5
 
@@ -17,14 +18,14 @@ ITERATIONS_PER_CUT = 5
 def people_lists(responses: DataFrame) -> DataFrame:
     """The contributor responses with their `people` as `(person, commits)`; null if the body is no array."""
 
-    def typed(item: Column) -> Column:
-        is_bot = item["author"]["type"].try_cast("string").eqNullSafe("Bot")
-        person = F.when(~is_bot, json.as_integer(item["author"]["id"]))
-        return F.struct(person.alias("person"), json.as_integer(item["total"]).alias("commits"))
+    def is_person(item: Column) -> Column:
+        return item["author"]["id"].isNotNull() & ~item["author"]["type"].eqNullSafe("Bot")
 
-    everyone = F.transform(json.elements("document", "total", author=("id", "type")), typed)
-    people = F.filter(everyone, lambda entry: entry["person"].isNotNull())
-    return payloads.documents(responses, "contributors").withColumn("people", people)
+    def contribution(item: Column) -> Column:
+        return F.struct(item["author"]["id"].alias("person"), item["total"].alias("commits"))
+
+    lists = payloads.statistics_arrays(responses, "contributors", CONTRIBUTOR_ITEM)
+    return lists.withColumn("people", F.transform(F.filter("items", is_person), contribution))
 
 
 def memberships(responses: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def fork_families(responses: DataFrame) -> DataFrame:
     def integer_at(path: str) -> Column:
         return json.as_integer(json.member("document", path))
 
-    sightings = payloads.documents(responses, "repo").select(
+    sightings = payloads.repo_documents(responses).select(
         "collected_at",
         "request_id",
         integer_at("id").alias("repo_id"),

@@ -5,11 +5,13 @@ A body is parsed once, in the task that reads it, and reduced to a few numbers t
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from libgauge import schemas
 from libgauge.functions import json
 from libgauge.functions.arrays import array_sum, last_elements
 from libgauge.functions.text import is_blank
+from libgauge.schemas import ENDPOINTS
 
 # The snapshot's columns and the keys of the repository payload that fill them.
 COUNT_KEYS = {
@@ -23,6 +25,7 @@ TEXT_KEYS = {"language": "language"}
 INSTANT_KEYS = {"created_at": "created_at", "updated_at": "updated_at"}
 REPO_KEYS = COUNT_KEYS | TEXT_KEYS | INSTANT_KEYS
 
+COUNTED_ITEM = schemas.record(total=schemas.COUNT)
 WEEKS_IN_LAST_MONTH = 4
 REASONS = ("empty", "invalid_json", "wrong_shape", "wrong_type")
 RESPONSE_KEY = ("request_id", "endpoint")
@@ -33,9 +36,14 @@ def answered(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
 
 
-def documents(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The answered responses of one endpoint, each with its body parsed into `document`."""
-    return json.with_document(answered(responses, endpoint), F.col("body"))
+def repo_documents(responses: DataFrame) -> DataFrame:
+    """The answered repository calls, each with its body parsed into `document`."""
+    return json.with_document(answered(responses, "repo"), F.col("body"))
+
+
+def statistics_arrays(responses: DataFrame, endpoint: str, element: StructType) -> DataFrame:
+    """The answered calls of a statistics endpoint, each with its body read into `items`; null if it is no array."""
+    return json.with_array(answered(responses, endpoint), F.col("body"), element)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -44,19 +52,24 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A usable response fills the struct that is named after its endpoint. `reason` says why an answered response
     is malformed, and only then is its `body` kept. `is_fatal` marks what the strict job does not put up with.
     """
-    answers = F.coalesce((F.col("status_code") == 200) & F.col("endpoint").isin(*schemas.ENDPOINTS), F.lit(False))
-    is_repo = F.col("endpoint") == "repo"
-    decoded = (
-        json.with_document(responses.withColumn("answers", answers), F.when(F.col("answers"), F.col("body")))
+    answers, is_repo, body = F.col("answers"), F.col("endpoint") == "repo", F.col("body")
+    rows = responses.withColumn("answers", F.col("status_code").eqNullSafe(200) & F.col("endpoint").isin(*ENDPOINTS))
+
+    # Nearly all statistics are plain arrays of integer totals. Only the other bodies get a closer look.
+    rows = json.with_fitting_array(rows, F.when(answers & ~is_repo, body), COUNTED_ITEM)
+    rows = rows.withColumn("is_plain", F.forall("fitting.total", F.isnotnull).eqNullSafe(True))
+    is_inspected = answers & ~F.col("is_plain")
+    inspected = (
+        json.with_document(rows, F.when(is_inspected, body))
         .withColumns({"fields": F.when(is_repo, _repo_fields()), "items": F.when(~is_repo, _statistics_items())})
         .withColumns({"values": _repo_values(), "totals": _totals()})
-        .withColumn("uncounted", F.filter("items", lambda _, position: F.get("totals", position).isNull()))
-        .withColumn("reason", F.when(F.col("answers"), _reason()))
+        .withColumn("reason", F.when(is_inspected, _reason()))
     )
-    reason = F.col("reason")
-    has_null_total = F.exists("uncounted", lambda item: item["total"].isNotNull())
-    is_fatal = F.when(is_repo, F.col("fields").isNull()).otherwise(reason.isNotNull() | has_null_total)
-    return decoded.select(
+
+    is_malformed = F.isnotnull("reason")
+    has_null_total = F.exists("items", lambda item: F.is_variant_null(item["total"]))
+    is_fatal = F.when(is_repo, F.isnull("fields")).otherwise(is_malformed | has_null_total)
+    return inspected.select(
         *RESPONSE_KEY,
         "run_date",
         "library_name",
@@ -64,8 +77,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "answers",
         _fingerprint(schemas.API_RESPONSES.names).alias("fingerprint"),
         "reason",
-        F.when(reason.isNotNull(), F.col("body")).alias("body"),
-        (F.col("answers") & is_fatal).alias("is_fatal"),
+        F.when(is_malformed, body).alias("body"),
+        (is_inspected & is_fatal).alias("is_fatal"),
         *_snapshot_parts(),
     )
 
@@ -93,17 +106,17 @@ def _repo_values() -> Column:
 
 
 def _totals() -> Column:
-    return F.transform("items", lambda item: json.as_integer(item["total"]))
+    return F.coalesce("fitting.total", F.transform("items", lambda item: json.as_integer(item["total"])))
 
 
 def _reason() -> Column:
     fields, values = F.col("fields"), F.col("values")
     lost_values = [json.is_given(fields[key]) & values[column].isNull() for column, key in REPO_KEYS.items()]
-    lost_total = F.exists("uncounted", lambda item: json.is_given(item["total"]))
+    lost_total = F.exists("items.total", lambda total: json.is_given(total) & json.as_integer(total).isNull())
     return (
         F.when(is_blank("body"), "empty")
-        .when(F.col("document").isNull(), "invalid_json")
-        .when((fields.isNull() & F.col("items").isNull()) | F.exists("uncounted", F.isnull), "wrong_shape")
+        .when(F.isnull("document"), "invalid_json")
+        .when((fields.isNull() & F.isnull("items")) | F.exists("items", F.isnull), "wrong_shape")
         .when(F.greatest(lost_total, *lost_values), "wrong_type")
     )
 
@@ -151,25 +164,25 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 def usable_parts(parsed: DataFrame) -> DataFrame:
     """The deliveries that add something to a snapshot, reduced to that."""
-    has_part = " OR ".join(f"{endpoint} IS NOT NULL" for endpoint in schemas.ENDPOINTS)
-    return parsed.where(has_part).select("request_id", *schemas.ENDPOINTS)
+    has_part = " OR ".join(f"{endpoint} IS NOT NULL" for endpoint in ENDPOINTS)
+    return parsed.where(has_part).select("request_id", *ENDPOINTS)
 
 
 def requests(parts: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per request with its three parts. Repeats change nothing, and collapse before the shuffle."""
-    return parts.groupBy("request_id").agg(*(F.max(part).alias(part) for part in schemas.ENDPOINTS), *aggregates)
+    return parts.groupBy("request_id").agg(*(F.max(part).alias(part) for part in ENDPOINTS), *aggregates)
 
 
 def snapshots(by_request: DataFrame) -> DataFrame:
     """The snapshot of every request that has a usable repository part; missing statistics stay null."""
-    flat = by_request.where("repo IS NOT NULL").select("request_id", *(f"{part}.*" for part in schemas.ENDPOINTS))
+    flat = by_request.where("repo IS NOT NULL").select("request_id", *(f"{part}.*" for part in ENDPOINTS))
     return flat.select("request_id", *schemas.REPO_SNAPSHOTS.names)
 
 
 def live_requests(parsed: DataFrame) -> DataFrame:
     """The requests whose repository call was answered, with that call's run and their `fatal` endpoints."""
     run_date = F.max(F.when(F.col("endpoint") == "repo", F.col("run_date")))
-    fatal = [F.max(F.when(F.col("is_fatal") & (F.col("endpoint") == name), name)) for name in schemas.ENDPOINTS]
+    fatal = [F.max(F.when(F.col("is_fatal") & (F.col("endpoint") == name), name)) for name in ENDPOINTS]
     by_request = requests(parsed.where("answers"), run_date.alias("run_date"), F.array(*fatal).alias("fatal"))
     return by_request.where("run_date IS NOT NULL").withColumn("fatal", F.array_compact("fatal"))
 

@@ -163,7 +163,7 @@ MART_STALE_DOWNLOAD_AUDIT = """
 
 DOWNLOAD_STATS_RECONCILIATION = """
     SELECT
-        *, (SELECT count(*) FROM file_downloads WHERE file.project = pypi_name) AS recount,
+        *,
         CASE WHEN staged_alltime > recount THEN 'overstated' WHEN staged_alltime < recount THEN 'behind'
              WHEN staged_alltime = recount THEN 'equal' ELSE 'unknown' END AS verdict
     FROM (
@@ -172,7 +172,8 @@ DOWNLOAD_STATS_RECONCILIATION = """
             count(*) FILTER ((
                 downloads_last_month BETWEEN 0 AND downloads_last_year AND downloads_last_year <= total_downloads_alltime
             ) IS NOT TRUE) AS bad_snapshots,
-            max(total_downloads_alltime) AS staged_alltime
+            max(total_downloads_alltime) AS staged_alltime,
+            (SELECT count(*) FROM file_downloads WHERE file.project = pypi_name) AS recount
         FROM pypi_download_stats WHERE pypi_name IS NOT NULL GROUP BY pypi_name
     )
 """
@@ -202,8 +203,12 @@ DOWNLOAD_FEED_HEALTH = f"""
         FROM (SELECT DATE '2023-01-01' + n::INT AS day FROM range(-28, 912) AS days(n))
         LEFT JOIN ({common.DOWNLOADS}) USING (day) GROUP BY day
     )
-    SELECT *, (
-        SELECT median(downloads) FROM daily AS earlier WHERE daily.download_day - earlier.download_day IN (7, 14, 21, 28)
-    ) AS usual_downloads, downloads < usual_downloads / 2 AS low_volume
-    FROM daily WHERE download_day >= '2023-01-01'
+    SELECT *, downloads < usual_downloads / 2 AS low_volume
+    FROM (
+        SELECT *, (
+            SELECT median(downloads) FROM daily AS earlier
+            WHERE daily.download_day - earlier.download_day IN (7, 14, 21, 28)
+        ) AS usual_downloads
+        FROM daily WHERE download_day >= '2023-01-01'
+    )
 """
