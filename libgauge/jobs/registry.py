@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,28 +64,38 @@ def merge_registry_documents(spark: SparkSession, documents: str, registry: str,
     return written
 
 
-def id_table(spark: SparkSession, location: str) -> Table:
-    return Table(spark, location, schemas.LIBRARY_IDS)
-
-
-def assign_library_ids(names: DataFrame, ids: str) -> Written:
+def _assign_ids(table: Table, names: DataFrame) -> None:
     """Give the next load of ids to the names that have none. Ids are only ever added, so none changes."""
-    table = id_table(names.sparkSession, ids)
     base = table.commit()
     known, load_no = table.read(commit=base), base.marks.get("load", 0) + 1
-    last_id = (known.select(F.max("library_id")).first()[0] or 0) if base.folders else 0
+    last_id = known.select(F.max("library_id")).first()[0] if base.folders else 0
     new_ids = identity.new_library_ids(names, known, last_id).withColumn("load_no", F.lit(load_no))
     written = table.append(new_ids, marks={"load": load_no})
     log.info("Load %d gave ids to %d libraries", load_no, written.rows)
-    return written
 
 
-def rekey_staging(spark: SparkSession, staging: str, ids: str, output: str) -> list[Table]:
-    """Write both staging tables with `library_id` added, under their own names in the `output` folder."""
-    tables, known = Staging(spark, staging), id_table(spark, ids).read()
-    rekeyed = []
-    for source in (tables.repo_snapshots, tables.download_snapshots):
-        target = Table(spark, f"{output}/{source.location.rpartition('/')[2]}")
-        target.replace(identity.with_library_id(source.read(), known))
-        rekeyed.append(target)
-    return rekeyed
+@dataclass(frozen=True)
+class KeyedStaging:
+    ids: Table
+    repo_snapshots: Table
+    download_snapshots: Table
+
+
+def key_staging_by_id(spark: SparkSession, registry: str, staging: str, output: str) -> KeyedStaging:
+    """Give every library a stable id, and write both staging tables with it into the `output` folder.
+
+    Each call makes two loads of ids: for the staged names, then for those that are only registered so far.
+    """
+    tables = Staging(spark, staging)
+    repo_rows, download_rows = tables.repo_snapshots.read(), tables.download_snapshots.read()
+    keyed = KeyedStaging(
+        Table(spark, f"{output}/library_ids", schemas.LIBRARY_IDS),
+        Table(spark, f"{output}/github_repo_metrics"),
+        Table(spark, f"{output}/pypi_download_stats"),
+    )
+    _assign_ids(keyed.ids, repo_rows.select("name").union(download_rows.select("name")))
+    _assign_ids(keyed.ids, read_registry(spark, registry))
+    ids = keyed.ids.read()
+    keyed.repo_snapshots.replace(identity.with_library_id(repo_rows, ids))
+    keyed.download_snapshots.replace(identity.with_library_id(download_rows, ids))
+    return keyed

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libgauge.operators.extremes import greatest_row
@@ -22,17 +22,14 @@ def segment_libraries(repo_snapshots: DataFrame, segments: int) -> DataFrame:
     complete = " AND ".join(f"{metric} >= 0" for metric in METRICS)
     libraries, moments = materialize_measuring(
         greatest_row(repo_snapshots, ["name"], "collected_at").where(complete).select("name", *METRICS),
-        libraries=F.count("*"),
         **{f"mean_{metric}": F.avg(F.log1p(metric)) for metric in METRICS},
         **{f"spread_{metric}": F.stddev_pop(F.log1p(metric)) for metric in METRICS},
     )
-    if not moments["libraries"]:
+    varying = [metric for metric in METRICS if (moments[f"spread_{metric}"] or 0) > NO_SPREAD]
+    if not varying:
         return libraries.withColumn("segment", F.lit(0))
 
-    def standardised(metric: str) -> Column:
-        mean, spread = moments[f"mean_{metric}"], moments[f"spread_{metric}"]
-        return (F.log1p(metric) - mean) / spread if spread > NO_SPREAD else F.lit(0.0)
-
-    points = libraries.withColumn("features", array_to_vector(F.array(*map(standardised, METRICS))))
+    coordinates = [(F.log1p(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"] for name in varying]
+    points = libraries.withColumn("features", array_to_vector(F.array(*coordinates)))
     k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
     return k_means.fit(points).transform(points).drop("features")

@@ -22,28 +22,29 @@ PERCENTILES = {
 }
 CORRELATED = ("commits_last_year", "downloads_last_year", "forks", "open_issues", "stars", "total_contributors")
 
-# The levels of a cube over language and owner, in the order of Spark's grouping ids.
-GROUP_LEVELS = ["language_owner", "language", "owner", "all"]
+GROUP_LEVELS = {
+    "language_owner": ("language", "github_owner"),
+    "language": ("language",),
+    "owner": ("github_owner",),
+    "all": (),
+}
 
 
 def language_owner_rollup(libraries: DataFrame) -> DataFrame:
     """Totals and the median of stars by language, by owner, by both and overall."""
     group = ["group_level", "language", "github_owner"]
+    levels = [F.struct(F.lit(level).alias("group_level"), *_kept(used)) for level, used in GROUP_LEVELS.items()]
     by_stars = (
-        libraries.withColumn("star_value", F.col("stars"))
-        .groupingSets(
-            [["language", "github_owner", "star_value"], ["language", "star_value"], ["github_owner", "star_value"], ["star_value"]],
-            "star_value",
-            "language",
-            "github_owner",
-        )
+        libraries.select(F.inline(F.array(*levels)), F.col("stars").alias("star_value"), *SUMMED)
+        .groupBy(*group, "star_value")
         .agg(
-            F.get(F.lit(GROUP_LEVELS), F.grouping_id().cast("int")).alias("group_level"),
             F.count("*").alias("libraries"),
             F.count("stars").alias("starred"),
             *(F.sum(metric).alias(metric) for metric in SUMMED),
         )
     )
+    # The overall row is there even without any library.
+    nothing = literal_rows(libraries.sparkSession, [("all", 0)], "group_level string, libraries bigint")
 
     def stars_at(position: Column) -> Column:
         holds_it = (position > F.col("starred_before")) & (position <= F.col("starred_before") + F.col("starred"))
@@ -51,7 +52,7 @@ def language_owner_rollup(libraries: DataFrame) -> DataFrame:
 
     middle = (F.col("starred_overall") + 1) / 2
     return (
-        with_running_sum(by_stars, by_value(group, "star_value"), ["starred"])
+        with_running_sum(by_stars.unionByName(nothing, allowMissingColumns=True), by_value(group, "star_value"), ["starred"])
         .groupBy(*group)
         .agg(
             *(F.sum(column).alias(column) for column in ("libraries", *SUMMED)),
@@ -60,6 +61,10 @@ def language_owner_rollup(libraries: DataFrame) -> DataFrame:
     )
 
 
+def _kept(used: tuple[str, ...]) -> list[Column]:
+    return [F.when(F.lit(name in used), F.col(name)).alias(name) for name in GROUP_LEVELS["language_owner"]]
+
+
 def scorecard(libraries: DataFrame) -> DataFrame:
     """Each library's percentile in stars, contributors, commits and downloads, and their mean as a `score`."""
     metrics = materialize(libraries.select("name", *(F.col(metric).alias(pct) for pct, metric in PERCENTILES.items())))

@@ -25,13 +25,11 @@ def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def library_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """The ids after a first load from staging and a second from the registry, and the staged rows that carry each."""
-    data, work = Dataset(spark, folder), scratch_folder(spark, "ids")
-    ids = jobs.id_table(spark, f"{work}/ids")
-    jobs.assign_library_ids(data.repo_snapshots.select("name").union(data.download_snapshots.select("name")), ids.location)
-    after_first_load = ids.read()
-    jobs.assign_library_ids(data.registry, ids.location)
-    repo_rows, download_rows = jobs.rekey_staging(spark, staging_copy(spark, folder).folder, ids.location, work)
-    return identity.id_usage(ids.read(), after_first_load, repo_rows.read(), download_rows.read())
+    entries, staging = Dataset(spark, folder).location("library_registry"), staging_copy(spark, folder).folder
+    keyed = jobs.key_staging_by_id(spark, entries, staging, scratch_folder(spark, "keyed"))
+    after_first_load = keyed.ids.read(commit=keyed.ids.commit(version=1))
+    rekeyed = keyed.repo_snapshots.read(), keyed.download_snapshots.read()
+    return identity.id_usage(keyed.ids.read(), after_first_load, *rekeyed)
 
 
 def library_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,10 @@ from libgauge import schemas
 from libgauge.sources.files import Files
 from libgauge.sources.table import Table
 
-FILE_FORMATS = ("parquet", "orc", "json")
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
+# A damaged line fails the read instead of becoming a row of nulls.
+FILE_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "header": "true"}
 
 
 class MissingInput(FileNotFoundError):
@@ -35,7 +38,7 @@ def require_path(spark: SparkSession, path: str) -> None:
 
 
 def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The rows at a location. A damaged JSON line fails the read instead of becoming a row of nulls."""
+    """The rows at a location, with the columns of the schema."""
     source_format, where = split_location(location)
     if source_format == "table":
         return spark.table(where).select(*schema.names)
@@ -44,7 +47,7 @@ def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFr
     require_path(spark, where)
     if Files(spark).exists(f"{where}/_commits"):
         return Table(spark, where, schema).read()
-    reader = spark.read.format(source_format).schema(schema).options(mode="FAILFAST", timeZone="UTC")
+    reader = spark.read.format(source_format).schema(schema).options(**FILE_OPTIONS)
     return reader.load(where).select(*schema.names)
 
 
@@ -75,7 +78,7 @@ def stream_input(
         # The file source accepts a folder or a glob pattern, but not the plain name of one file.
         folder, name = posixpath.split(where)
         where = posixpath.join(folder, "{" + name + "}")
-    reader = spark.readStream.format(source_format).schema(schema).options(mode="FAILFAST", timeZone="UTC")
+    reader = spark.readStream.format(source_format).schema(schema).options(**FILE_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(where)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from libgauge.operators.skew import attach
 from libgauge.session import cached
 from libgauge.sources.files import Files
 
@@ -153,16 +152,20 @@ class Table:
         base = self.commit()
         if base.has_reached(marks) or not base.folders:
             return self._write(base, rows, no_partition, marks)
-        partition = self.layout.partition if self.layout else F.lit(UNPARTITIONED)
+        if not self.layout:
+            return self._write(base, combine(self.read(commit=base), rows), every_partition, marks)
         with cached(rows):
-            touched = {name for (name,) in rows.select(partition).distinct().collect()}.__contains__
+            touched = {name for (name,) in rows.select(self.layout.partition).distinct().collect()}.__contains__
             return self._write(base, combine(self.read(touched, base), rows), touched, marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> Written:
-        """Replace the stored rows that have the keys of `rows`, and add the others. A key keeps its partition."""
-        return self.merge(
-            rows, lambda stored, new: attach(stored, new.select(*keys), keys, "left_anti").unionByName(new), marks
-        )
+        """Keep one row per key, with `rows` replacing stored ones. A key must stay in its partition."""
+
+        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+            return both.groupBy(*keys).agg(F.max_by(F.struct(*stored.columns), "_is_new").alias("row")).select("row.*")
+
+        return self.merge(rows, overlay, marks)
 
     def write_files(self, rows: DataFrame, tally: Tally | None = None) -> Written:
         """The first half of every write: store rows in a new folder, which no reader sees before a commit."""

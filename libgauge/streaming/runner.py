@@ -13,8 +13,8 @@ from libgauge.sources.table import Marks
 class Pace:
     """How a stream takes in files. Without an `interval` it stops once it has caught up."""
 
-    files_per_batch: int | None = 1_000
     interval: str | None = None
+    files_per_batch: int = 1_000
 
 
 def start(
