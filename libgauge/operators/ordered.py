@@ -1,7 +1,8 @@
-"""Neighbours, running totals and stretches along each key's order, without sending a key to one task.
+"""Window functions along each key's order that never send a large key to one task.
 
-A plain window holds all rows of a key in one task. These operators cut the order into slices. They work inside
-each slice first, and then let only the rows at the edges of a key's slices meet, two per slice at most.
+The keys are counted first. Ordinary keys get a plain window. The rows of the hot ones are range-partitioned into
+slices of equal size, wherever in the order they crowd together. The function runs inside each slice and once more
+over one summary per slice, and the two results are combined.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,148 +11,154 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SECONDS_PER_SLICE = 600
-SLICES_PER_LOG_UNIT = 256
+from libgauge.operators.skew import attach
+from libgauge.session import materialize, materialize_measuring
+
+HOT_KEY_ROWS = 10_000
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
-ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
-class Ordering:
-    """An order within each key. `order` is unique within a key, and `slice` never falls along it."""
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    slice: Column
+class WindowFunction:
+    """A window function of `value` that can be computed slice by slice.
 
-    def inside_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+    `over` applies it to a window. `summarize(value, order)` is the aggregate that stands in for a whole slice.
+    `combine(inside, carried)` merges a row's result inside its slice with the result over the summaries.
+    """
 
-    def across_slices(self, meets: Column) -> WindowSpec:
-        """A window in which the chosen rows of a key come together, while the others stay in their slice."""
-        return Window.partitionBy(*self.keys, F.when(~meets, F.col("_slice"))).orderBy(*self.order)
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    summarize: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
 
 
-def by_time(keys: Sequence[str], instant: str, *tie_breaks: str) -> Ordering:
-    """Order by a non-null timestamp. A year has about 53,000 slices."""
-    return Ordering(keys, (instant, *tie_breaks), F.floor(F.unix_seconds(instant) / SECONDS_PER_SLICE))
+def previous_row(*columns: str) -> WindowFunction:
+    """The columns of the row before, as a struct; null in a key's first row."""
+    return WindowFunction(F.struct(*columns), lambda row, window: F.lag(row).over(window), F.max_by)
 
 
-def by_value(keys: Sequence[str], value: str) -> Ordering:
-    """Order by a number, nulls first. Slices are 0.4% wide, so all 64-bit integers fill about 22,000."""
-    number = F.col(value).cast("double")
-    position = F.floor(F.signum(number) * F.log1p(F.abs(number)) * SLICES_PER_LOG_UNIT)
-    return Ordering(keys, (value,), F.coalesce(position, F.lit(-(2**62))))
+def next_row(*columns: str) -> WindowFunction:
+    """The columns of the row after, as a struct; null in a key's last row."""
+    return WindowFunction(F.struct(*columns), lambda row, window: F.lead(row).over(window), F.min_by)
 
 
-def with_neighbours(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
-    """Add `previous` and `following`: structs of the columns in the adjacent rows, null at the key's ends."""
-    row = F.struct(*columns)
-    inside = ordering.inside_slices()
-    across = ordering.across_slices(F.col("previous").isNull() | F.col("following").isNull())
-    return (
-        rows.withColumn("_slice", ordering.slice)
-        .withColumns({"previous": F.lag(row).over(inside), "following": F.lead(row).over(inside)})
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(row).over(across)),
-                "following": F.coalesce("following", F.lead(row).over(across)),
-            }
-        )
-        .drop("_slice")
+def last_known(column: str) -> WindowFunction:
+    """The column's last non-null value in the earlier rows."""
+    return WindowFunction(
+        F.col(column),
+        over=lambda value, window: F.last(value, ignorenulls=True).over(window.rowsBetween(*EARLIER_ROWS)),
+        summarize=lambda value, order: F.max_by(value, F.when(value.isNotNull(), order)),
     )
 
 
-def with_running_sum(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_before`, the sum over the key's earlier rows, and `<column>_overall`, that over all."""
-    zero = F.lit(0)
-    return _accumulate(rows, ordering, columns, F.sum, lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero))
-
-
-def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Number the rows of each key from 1."""
-    counted = with_running_sum(rows.withColumn("_one", F.lit(1)), ordering, ["_one"])
-    return counted.select(*rows.columns, (F.col("_one_before") + 1).alias(name))
+def sum_before(column: str) -> WindowFunction:
+    """The column's sum over the earlier rows; 0 if they have no value."""
+    return WindowFunction(
+        F.col(column),
+        over=lambda value, window: F.coalesce(F.sum(value).over(window.rowsBetween(*EARLIER_ROWS)), F.lit(0)),
+        summarize=lambda value, _: F.sum(value),
+        combine=lambda inside, carried: inside + carried,
+    )
 
 
-def with_last_known(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
-    """Add `<column>_before` for each column: its last non-null value in the key's earlier rows."""
+def sum_overall(column: str) -> WindowFunction:
+    """The column's sum over all rows of the key."""
+    return WindowFunction(
+        F.col(column),
+        over=lambda value, window: F.sum(value).over(window.rowsBetween(*ALL_ROWS)),
+        summarize=lambda value, _: F.sum(value),
+        combine=lambda _, carried: carried,
+    )
 
-    def last_known(value: Column) -> Column:
-        return F.last(value, ignorenulls=True)
 
-    filled = _accumulate(rows, ordering, columns, last_known, lambda earlier, later: F.coalesce(later, earlier))
-    return filled.drop(*(f"{column}_overall" for column in columns))
+def position() -> WindowFunction:
+    """The row's number within its key, from 1."""
+    return WindowFunction(
+        F.lit(1),
+        over=lambda rows, window: F.coalesce(F.sum(rows).over(window.rowsBetween(*EARLIER_ROWS)), F.lit(0)) + 1,
+        summarize=lambda rows, _: F.sum(rows),
+        combine=lambda inside, carried: inside + carried - 1,
+    )
 
 
-def stretches(rows: DataFrame, ordering: Ordering, by: Sequence[str], describe: Sequence[str] = ()) -> DataFrame:
-    """Condense each longest run of consecutive rows that agree in `by` (null equals null) into one row.
+def with_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: WindowFunction) -> DataFrame:
+    """Add one column per function, computed within each key along `order`, which must be unique within a key.
 
-    The result has the keys, the `by` columns, the `length`, and the stretch's `first` and `last` row as structs
-    of the order and `describe` columns.
+    Null is a key like any other. The rows are read more than once, so materialize them if they are costly.
     """
-    keys = ordering.keys
-    row = F.struct(*ordering.order, *describe)
-    single_rows = rows.select(
-        *keys,
-        F.struct(*by).alias("_state"),
-        ordering.slice.alias("_slice"),
-        row.alias("first"),
-        row.alias("last"),
-        F.lit(1).alias("length"),
-    )
-
-    inside = Window.partitionBy(*keys, "_slice").orderBy("first")
-    at_edge = F.lag("_slice").over(inside).isNull() | F.lead("_slice").over(inside).isNull()
-    flagged = single_rows.withColumns({"_opens": _state_changes(inside), "_at_edge": at_edge})
-    pieces = _merge_pieces(flagged, [*keys, "_slice"], F.max("_at_edge").alias("_at_edge"))
+    return _by_size_of_key(rows, keys, lambda part, add_columns: add_columns(part, keys, order, **functions))
 
-    # Two pieces of one slice are never one stretch, even if the pieces between them have stayed behind.
-    across = Window.partitionBy(*keys, "_stays_in").orderBy("first")
-    opens = _state_changes(across) | (F.col("_slice") == F.lag("_slice").over(across))
-    placed = pieces.withColumn("_stays_in", F.when(~F.col("_at_edge"), F.col("_slice")))
-    merged = _merge_pieces(placed.withColumn("_opens", opens), [*keys, "_stays_in"])
-    return merged.select(*keys, "_state.*", "length", "first", "last")
 
+def stretches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, describe: Sequence[str] = ()
+) -> DataFrame:
+    """Condense each longest run of consecutive rows with the same `state` (null equals null) into one row.
 
-def _state_changes(window: WindowSpec) -> Column:
-    return ~F.col("_state").eqNullSafe(F.lag("_state").over(window))
-
+    The result has the keys, the stretch's `number` within its key and its `length`. Its `first` and `last` row,
+    and the `next` row after it, are structs of the order, state and `describe` columns.
+    """
+    columns = [*order, state, *describe]
+    row, previous, at = F.struct(*columns), F.col("_previous"), F.col("_position")
+
+    # A border lies before every row that changes the state, and after a key's last row.
+    is_opening = previous.isNull() | ~previous[state].eqNullSafe(F.col(state))
+    opening = F.when(is_opening, F.struct(at.alias("at"), previous.alias("before"), row.alias("after")))
+    closing = F.when(F.isnull("_next"), F.struct((at + 1).alias("at"), row.alias("before"), F.lit(None).alias("after")))
+
+    def condense(part: DataFrame, add_columns: Callable[..., DataFrame]) -> DataFrame:
+        neighbours = {"_previous": previous_row(*columns), "_next": next_row(*order), "_position": position()}
+        borders = (
+            add_columns(part, keys, order, **neighbours)
+            .select(*keys, F.inline(F.array(opening, closing)))
+            .where("at IS NOT NULL")
+        )
+        return add_columns(borders, keys, ["at"], number=position(), end=next_row("at", "before", "after"))
 
-def _merge_pieces(pieces: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Merge every piece that does not open a stretch into the piece before it."""
-    opened_so_far = F.count_if("_opens").over(Window.partitionBy(*group).orderBy("first").rowsBetween(*ROWS_SO_FAR))
     return (
-        pieces.withColumn("_stretch", opened_so_far)
-        .groupBy(*group, "_stretch", "_state")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("length").alias("length"), *aggregates)
+        _by_size_of_key(rows, keys, condense)
+        .where(F.isnotnull("end"))
+        .select(
+            *keys,
+            "number",
+            (F.col("end.at") - F.col("at")).alias("length"),
+            F.col("after").alias("first"),
+            F.col("end.before").alias("last"),
+            F.col("end.after").alias("next"),
+        )
     )
 
 
-def _accumulate(
-    rows: DataFrame,
-    ordering: Ordering,
-    columns: Sequence[str],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+def _by_size_of_key(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame]
 ) -> DataFrame:
-    """Run an associative aggregate inside the slices, carry it over their last rows, and hand the carry back."""
-    inside = ordering.inside_slices()
-    is_last = F.col("_is_last")
-    across = ordering.across_slices(is_last)
-    whole_slice = Window.partitionBy(*ordering.keys, "_slice")
-
-    local = {"_is_last": F.lead("_slice").over(inside).isNull()}
-    carried, results = {}, {}
-    for column in columns:
-        in_slice, carry, overall = f"_{column}_in_slice", f"_{column}_carry", f"_{column}_all"
-        local[in_slice] = aggregate(F.col(column)).over(inside.rowsBetween(*EARLIER_ROWS))
-        slice_totals = aggregate(combine(F.col(in_slice), F.col(column)))
-        carried[carry] = F.when(is_last, slice_totals.over(across.rowsBetween(*EARLIER_ROWS)))
-        carried[overall] = F.when(is_last, slice_totals.over(across.rowsBetween(*ALL_ROWS)))
-        results[f"{column}_before"] = combine(F.max(carry).over(whole_slice), F.col(in_slice))
-        results[f"{column}_overall"] = F.max(overall).over(whole_slice)
-    sliced = rows.withColumn("_slice", ordering.slice)
-    return sliced.withColumns(local).withColumns(carried).withColumns(results).drop("_slice", *local, *carried)
+    """Do the same `work` on the ordinary and on the hot keys, each with its own way of adding window columns."""
+    if not keys:
+        return work(rows, _in_slices)
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_KEY_ROWS)
+    hot_keys, counted = materialize_measuring(large.drop("_rows"), hot_keys=F.count("*"))
+    if not counted["hot_keys"]:
+        return work(rows, _in_one_task)
+    ordinary, hot = attach(rows, hot_keys, keys, "left_anti"), attach(rows, hot_keys, keys, "left_semi")
+    return work(ordinary, _in_one_task).unionByName(work(hot, _in_slices))
+
+
+def _in_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: WindowFunction) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: function.over(function.value, window) for name, function in functions.items()})
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: WindowFunction) -> DataFrame:
+    # The bounds of the ranges come from a sample, so the slices are written down once for both of their readers.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    slice_key = [*keys, "_slice"]
+    summaries = sliced.groupBy(*slice_key).agg(
+        *(function.summarize(function.value, F.struct(*order)).alias(name) for name, function in functions.items())
+    )
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = F.struct(*(function.over(F.col(name), across).alias(name) for name, function in functions.items()))
+    inside = _in_one_task(sliced, slice_key, order, **functions)
+    combined = {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in functions.items()}
+    with_carries = attach(inside, summaries.select(*slice_key, carried.alias("_carried")), slice_key)
+    return with_carries.withColumns(combined).drop("_slice", "_carried")

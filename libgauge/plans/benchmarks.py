@@ -4,12 +4,13 @@ Medians, percentiles and ranks are exact. They come from counting the libraries
 counts along the values, which keeps the work spread out even for the group of all libraries.
 """
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from libgauge.operators.ordered import by_value, with_running_sum
+from libgauge.operators.ordered import sum_before, sum_overall, with_windows
 from libgauge.operators.skew import attach
 from libgauge.session import literal_rows, materialize
 
@@ -45,14 +46,15 @@ def language_owner_rollup(libraries: DataFrame) -> DataFrame:
     )
     # The overall row is there even without any library.
     nothing = literal_rows(libraries.sparkSession, [("all", 0)], "group_level string, libraries bigint")
+    by_stars = materialize(by_stars.unionByName(nothing, allowMissingColumns=True))
 
     def stars_at(position: Column) -> Column:
-        holds_it = (position > F.col("starred_before")) & (position <= F.col("starred_before") + F.col("starred"))
+        holds_it = (position > F.col("below")) & (position <= F.col("below") + F.col("starred"))
         return F.max(F.when(holds_it, F.col("star_value").cast("double")))
 
-    middle = (F.col("starred_overall") + 1) / 2
+    middle = (F.col("overall") + 1) / 2
     return (
-        with_running_sum(by_stars.unionByName(nothing, allowMissingColumns=True), by_value(group, "star_value"), ["starred"])
+        with_windows(by_stars, group, ["star_value"], below=sum_before("starred"), overall=sum_overall("starred"))
         .groupBy(*group)
         .agg(
             *(F.sum(column).alias(column) for column in ("libraries", *SUMMED)),
@@ -62,22 +64,24 @@ def language_owner_rollup(libraries: DataFrame) -> DataFrame:
 
 
 def _kept(used: tuple[str, ...]) -> list[Column]:
+    """The grouping columns, with null in place of those that a level does not use."""
     return [F.when(F.lit(name in used), F.col(name)).alias(name) for name in GROUP_LEVELS["language_owner"]]
 
 
+def _one_column_per_metric(values: DataFrame, metrics: Iterable[str], column: str) -> DataFrame:
+    """Turn one row per library and metric back into one row per library."""
+    cells = [F.max(F.when(F.col("metric") == metric, F.col(column))).alias(metric) for metric in metrics]
+    return values.groupBy("name").agg(*cells)
+
+
 def scorecard(libraries: DataFrame) -> DataFrame:
     """Each library's percentile in stars, contributors, commits and downloads, and their mean as a `score`."""
     metrics = materialize(libraries.select("name", *(F.col(metric).alias(pct) for pct, metric in PERCENTILES.items())))
     values = metrics.unpivot("name", list(PERCENTILES), "metric", "value")
-    counts = values.where("value IS NOT NULL").groupBy("metric", "value").agg(F.count("*").alias("libraries"))
-    percentiles = with_running_sum(counts, by_value(["metric"], "value"), ["libraries"]).select(
-        "metric", "value", ((F.col("libraries_before") + F.col("libraries")) / F.col("libraries_overall")).alias("pct")
-    )
-    scored = (
-        attach(values, percentiles, ["metric", "value"], "left")
-        .groupBy("name")
-        .agg(*(F.max(F.when(F.col("metric") == pct, F.col("pct"))).alias(pct) for pct in PERCENTILES))
-    )
+    counts = values.where("value IS NOT NULL").groupBy("metric", "value").agg(F.count("*").alias("equal"))
+    placed = with_windows(counts, ["metric"], ["value"], below=sum_before("equal"), overall=sum_overall("equal"))
+    percentiles = placed.select("metric", "value", ((F.col("below") + F.col("equal")) / F.col("overall")).alias("pct"))
+    scored = _one_column_per_metric(attach(values, percentiles, ["metric", "value"], "left"), PERCENTILES, "pct")
     known = F.array_compact(F.array(*PERCENTILES))
     return scored.withColumn("score", F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.size(known)))
 
@@ -87,8 +91,9 @@ def correlations(libraries: DataFrame) -> DataFrame:
     pairs = list(combinations(CORRELATED, 2))
 
     def observation(a: str, b: str) -> Column:
-        values = {"x": f"{a}.value", "y": f"{b}.value", "x_rank": f"{a}.{b}", "y_rank": f"{b}.{a}"}
-        return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), *(F.col(path).alias(n) for n, path in values.items()))
+        paths = {"x": f"{a}.value", "y": f"{b}.value", "x_rank": f"{a}.{b}", "y_rank": f"{b}.{a}"}
+        numbers = [F.col(path).alias(name) for name, path in paths.items()]
+        return F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), *numbers)
 
     observations = (
         _ranks_among_partners(materialize(libraries.select("name", *CORRELATED)))
@@ -100,15 +105,13 @@ def correlations(libraries: DataFrame) -> DataFrame:
     def correlation(x: str, y: str) -> Column:
         return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
-    measured = observations.groupBy("a", "b").agg(
-        F.count("*").alias("libraries"), correlation("x", "y").alias("pearson"), correlation("x_rank", "y_rank").alias("spearman")
-    )
-    return (
-        literal_rows(libraries.sparkSession, pairs, "a string, b string")
-        .join(measured, ["a", "b"], "left")
-        .fillna(0, ["libraries"])
-        .withColumnsRenamed({"a": "metric_a", "b": "metric_b"})
+    measured = observations.groupBy("metric_a", "metric_b").agg(
+        F.count("*").alias("libraries"),
+        correlation("x", "y").alias("pearson"),
+        correlation("x_rank", "y_rank").alias("spearman"),
     )
+    every_pair = literal_rows(libraries.sparkSession, pairs, "metric_a string, metric_b string")
+    return every_pair.join(measured, ["metric_a", "metric_b"], "left").fillna(0, ["libraries"])
 
 
 def _ranks_among_partners(libraries: DataFrame) -> DataFrame:
@@ -117,9 +120,9 @@ def _ranks_among_partners(libraries: DataFrame) -> DataFrame:
     flagged = libraries.withColumns({flag: F.isnotnull(metric) for metric, flag in has.items()})
     values = flagged.unpivot(["name", *has.values()], list(CORRELATED), "metric", "value").where("value IS NOT NULL")
     counts = values.groupBy("metric", "value").agg(*(F.count_if(flag).alias(metric) for metric, flag in has.items()))
-    mean_ranks = [(F.col(f"{metric}_before") + (F.col(metric) + 1) / 2).alias(metric) for metric in CORRELATED]
-    ranks = with_running_sum(counts, by_value(["metric"], "value"), CORRELATED).select(
+    below = {f"{metric}_below": sum_before(metric) for metric in CORRELATED}
+    mean_ranks = [(F.col(f"{metric}_below") + (F.col(metric) + 1) / 2).alias(metric) for metric in CORRELATED]
+    ranks = with_windows(counts, ["metric"], ["value"], **below).select(
         "metric", "value", F.struct("value", *mean_ranks).alias("ranks")
     )
-    by_library = attach(values, ranks, ["metric", "value"]).groupBy("name")
-    return by_library.agg(*(F.max(F.when(F.col("metric") == metric, F.col("ranks"))).alias(metric) for metric in CORRELATED))
+    return _one_column_per_metric(attach(values, ranks, ["metric", "value"]), CORRELATED, "ranks")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from libgauge import schemas
 from libgauge.functions import json
 from libgauge.operators.extremes import greatest_of, without_nulls
-from libgauge.operators.ordered import by_time, stretches, with_neighbours
+from libgauge.operators.ordered import stretches
 from libgauge.operators.skew import attach
 from libgauge.plans import payloads
 from libgauge.session import materialize
@@ -92,19 +92,17 @@ def refetch_worklist(registry: DataFrame, responses: DataFrame) -> DataFrame:
 def failure_streaks(calls: DataFrame) -> DataFrame:
     """Every stretch of consecutive failed `attempts` that deserves an alert, with the success that ended it."""
     outcomes = calls.distinct().withColumn("failed", ~F.col("status_code").eqNullSafe(200))
-    runs = stretches(outcomes, by_time(CALL_KEY, *ATTEMPT_ORDER), ["failed"], describe=["status_code"])
-    started = runs.withColumns({"started_at": F.col("first.collected_at"), "first_request_id": F.col("first.request_id")})
     return (
-        with_neighbours(started, by_time(CALL_KEY, "started_at", "first_request_id"), ["started_at"])
-        .where(F.col("failed") & (F.col("length") >= FAILURES_TO_ALERT))
+        stretches(outcomes, CALL_KEY, ATTEMPT_ORDER, "failed", describe=["status_code"])
+        .where(F.col("first.failed") & (F.col("length") >= FAILURES_TO_ALERT))
         .select(
             *CALL_KEY,
-            "first_request_id",
-            "started_at",
+            F.col("first.request_id").alias("first_request_id"),
+            F.col("first.collected_at").alias("started_at"),
             F.col("last.collected_at").alias("last_failed_at"),
             F.col("last.status_code").alias("last_status"),
             F.col("length").alias("failures"),
-            F.col("following.started_at").alias("recovered_at"),
+            F.col("next.collected_at").alias("recovered_at"),
         )
     )
 

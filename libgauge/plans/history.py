@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.operators.extremes import greatest_of, rows_at_max, top_per_key, without_nulls
-from libgauge.operators.ordered import by_time, stretches, with_last_known, with_neighbours, with_position
+from libgauge.operators.ordered import last_known, previous_row, stretches, with_windows
 from libgauge.operators.skew import attach
 from libgauge.plans.download_counts import daily_counts, trailing_series
 from libgauge.plans.registry import of_registered, package_of_name
@@ -90,17 +90,13 @@ def month_end_history(
 def attribute_history(repo_snapshots: DataFrame) -> DataFrame:
     """The intervals during which a library kept one owner, repository and language."""
     observed = dated(repo_snapshots).groupBy(*SNAPSHOT_KEY).agg(greatest_of(ATTRIBUTES).alias("attributes"))
-    versions = stretches(observed, by_time(["name"], "collected_at"), ["attributes"]).select(
-        "name", "attributes", F.col("first.collected_at").alias("valid_from"), F.col("length").alias("snapshots")
-    )
-    in_order = by_time(["name"], "valid_from")
-    return with_position(with_neighbours(versions, in_order, ["valid_from"]), in_order, "version_no").select(
+    return stretches(observed, ["name"], ["collected_at"], "attributes").select(
         "name",
-        F.col("version_no").cast("int"),
-        "attributes.*",
-        "valid_from",
-        F.col("following.valid_from").alias("valid_to"),
-        "snapshots",
+        F.col("number").cast("int").alias("version_no"),
+        "first.attributes.*",
+        F.col("first.collected_at").alias("valid_from"),
+        F.col("next.collected_at").alias("valid_to"),
+        F.col("length").alias("snapshots"),
     )
 
 
@@ -119,11 +115,9 @@ def forward_filled(repo_snapshots: DataFrame) -> DataFrame:
     instants = rows.groupBy(*SNAPSHOT_KEY).agg(
         F.max(has_gap).alias("has_gap"), *(F.max(column).alias(column) for column in STATISTICS)
     )
-    fillings = (
-        with_last_known(instants, by_time(["name"], "collected_at"), STATISTICS)
-        .where("has_gap")
-        .drop("has_gap", *STATISTICS)
-    )
+    earlier = {f"{column}_before": last_known(column) for column in STATISTICS}
+    known = with_windows(instants, ["name"], ["collected_at"], **earlier)
+    fillings = known.where("has_gap").select(*SNAPSHOT_KEY, *earlier)
     filled = [F.isnull(column) & F.isnotnull(f"{column}_before") for column in STATISTICS]
     return attach(rows, fillings, SNAPSHOT_KEY, "left").select(
         *SNAPSHOT_KEY,
@@ -136,7 +130,8 @@ def deltas(repo_snapshots: DataFrame) -> DataFrame:
     """The change in stars, forks, issues and commits from each collection of a library to its next."""
     metrics = list(DELTAS.values())
     instants = dated(repo_snapshots).groupBy(*SNAPSHOT_KEY).agg(*(F.max(metric).alias(metric) for metric in metrics))
-    changes = with_neighbours(instants, by_time(["name"], "collected_at"), ["collected_at", *metrics]).select(
+    previous = previous_row("collected_at", *metrics)
+    changes = with_windows(instants, ["name"], ["collected_at"], previous=previous).select(
         *SNAPSHOT_KEY,
         F.col("previous.collected_at").alias("previous_at"),
         *((F.col(metric) - F.col(f"previous.{metric}")).alias(change) for change, metric in DELTAS.items()),

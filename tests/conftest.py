@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from libgauge.operators import ordered
 from libgauge.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import SOURCE_SCHEMAS, write_dataset
+from tests.support import SOURCE_SCHEMAS, session_settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +53,9 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(spark):
-    """Plan joins as they would be planned if every table were huge."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_huge(spark, monkeypatch):
+    """Run small tables as huge ones would run: nothing is broadcast, no partitions merge, and keys are hot."""
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

@@ -17,7 +17,7 @@ SERIES = "key string, at timestamp, state string, amount bigint"
 
 @pytest.fixture(scope="module")
 def series() -> dict[str | None, list[tuple]]:
-    """Per key, rows in time order. The hot key has many rows per slice, the others few."""
+    """Per key, rows in time order."""
     chance = random.Random(3)
     sizes = {"hot": (600, 20_000), "sparse": (40, 5_000_000), None: (30, 3_000), "single": (1, 10)}
     return {
@@ -35,43 +35,59 @@ def rows(spark, series):
     return frame(spark, SERIES, [row for of_key in series.values() for row in of_key]).repartition(3)
 
 
-def in_time():
-    return ordered.by_time(["key"], "at")
+@pytest.fixture(params=[10_000, 35, 0], ids=["no key is hot", "some keys are hot", "all keys are hot"])
+def any_split(request, as_if_huge, monkeypatch):
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", request.param)
 
 
-def test_neighbours(rows, series):
+def test_neighbours(rows, series, any_split):
     expected = Counter()
     for key, of_key in series.items():
         times = [row[1] for row in of_key]
         expected.update(zip([key] * len(times), times, [None, *times], [*times[1:], None]))
-    assert bag(ordered.with_neighbours(rows, in_time(), ["at"]), "key", "at", "previous.at", "following.at") == expected
+    neighbours = {"previous": ordered.previous_row("at"), "next": ordered.next_row("at")}
+    result = ordered.with_windows(rows, ["key"], ["at"], **neighbours)
+    assert bag(result, "key", "at", "previous.at", "next.at") == expected
 
 
-def test_running_sums_positions_and_last_known_values(rows, series):
+def test_running_sums_positions_and_last_known_values(rows, series, any_split):
     expected = Counter()
     for key, of_key in series.items():
+        amounts = [row[3] for row in of_key if row[3] is not None]
         for position, (_, at, _, _) in enumerate(of_key):
             earlier = [row[3] for row in of_key[:position] if row[3] is not None]
-            overall = sum(row[3] or 0 for row in of_key)
+            overall = sum(amounts) if amounts else None
             expected[key, at, position + 1, sum(earlier), overall, earlier[-1] if earlier else None] += 1
-    result = ordered.with_position(rows.withColumn("known", F.col("amount")), in_time(), "position")
-    result = ordered.with_last_known(ordered.with_running_sum(result, in_time(), ["amount"]), in_time(), ["known"])
-    assert bag(result, "key", "at", "position", "amount_before", "amount_overall", "known_before") == expected
+    functions = {
+        "position": ordered.position(),
+        "before": ordered.sum_before("amount"),
+        "overall": ordered.sum_overall("amount"),
+        "known": ordered.last_known("amount"),
+    }
+    assert bag(ordered.with_windows(rows, ["key"], ["at"], **functions), "key", "at", *functions) == expected
+
+
+def test_a_value_is_carried_through_slices_that_have_none(spark, any_split):
+    rows = frame(spark, "key string, n int, value int", [("a", n, 7 if n == 3 else None) for n in range(200)])
+    result = ordered.with_windows(rows, ["key"], ["n"], known=ordered.last_known("value"))
+    assert bag(result, "n", "known") == Counter((n, 7 if n > 3 else None) for n in range(200))
 
 
-def test_stretches(rows, series):
+def test_stretches(rows, series, any_split):
     expected = Counter()
     for key, of_key in series.items():
-        for state, members in groupby(of_key, lambda row: row[2]):
-            times = [row[1] for row in members]
-            expected[key, state, len(times), times[0], times[-1]] += 1
-    result = ordered.stretches(rows, in_time(), ["state"])
-    assert bag(result, "key", "state", "length", "first.at", "last.at") == expected
+        runs = [(state, [row[1] for row in members]) for state, members in groupby(of_key, lambda row: row[2])]
+        for number, (state, times) in enumerate(runs, 1):
+            next_time = runs[number][1][0] if number < len(runs) else None
+            expected[key, number, state, len(times), times[0], times[-1], next_time] += 1
+    result = ordered.stretches(rows, ["key"], ["at"], "state")
+    assert bag(result, "key", "number", "first.state", "length", "first.at", "last.at", "next.at") == expected
 
 
-def test_values_are_ordered_across_the_whole_range_of_integers(spark):
+def test_all_rows_are_ordered_without_a_key(spark, as_if_huge):
     values = [None, -(2**63), -1_001, -1_000, -1, 0, 1, 1_000, 1_001, 2**63 - 2, 2**63 - 1]
-    numbered = ordered.with_position(frame(spark, "v bigint", [(v,) for v in values]), ordered.by_value([], "v"), "n")
+    rows = frame(spark, "value bigint", [(value,) for value in values])
+    numbered = ordered.with_windows(rows, [], ["value"], place=ordered.position())
     assert bag(numbered) == Counter((value, place) for place, value in enumerate(values, 1))
 
 

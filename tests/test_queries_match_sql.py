@@ -27,7 +27,7 @@ def test_regular_tables(spark, regular, name):
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_odd_tables_planned_as_if_huge(spark, odd, without_broadcasts, name):
+def test_odd_tables_planned_as_if_huge(spark, odd, as_if_huge, name):
     assert_matches_sql(QUERIES[name](spark, odd), odd, DEFINITIONS[name])
 
 
