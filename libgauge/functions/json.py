@@ -27,18 +27,24 @@ JSON_TYPES = {
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that the optimizer cannot copy it into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Add `text` as the variant `document`; it is null unless the whole text is one valid JSON value.
 
     The text is parsed as the first element of an array whose second element is its own hash: only a text that
-    is exactly one value leaves this seal in second place. Of a repeated key the last value counts.
+    is exactly one value leaves this seal in second place. The standard allows a key to be repeated, which Spark
+    accepts only by a setting of the session, so this turns that on. The key's last value counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed_text = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (
-        _computed_once(rows, "_sealed", F.try_parse_json(sealed_text))
+        computed_once(rows, "_sealed", F.try_parse_json(sealed_text))
         .withColumn("document", F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant")))
         .drop("_sealed")
     )
@@ -47,7 +53,7 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
 def with_fitting_array(rows: DataFrame, text: Column, element: StructType) -> DataFrame:
     """Add `fitting`: the text as an array of `element`, if it is valid JSON and nothing in it has another type.
 
-    This reads only the wanted keys and is more than twice as fast as building a variant, so it goes first and
+    This reads only the wanted keys and is much faster than checking a variant value by value, so it goes first and
     leaves `with_document` the few irregular texts. The element's first field, an integer, carries the seal.
     """
     seal, seal_key = F.xxhash64(text), element.names[0]
@@ -57,7 +63,7 @@ def with_fitting_array(rows: DataFrame, text: Column, element: StructType) -> Da
     arrays = F.col("_read")["sealed text"]
     fits = F.isnull("_read._corrupt_record") & (F.get(F.get(arrays, 1), 0)[seal_key] == seal)
     return (
-        _computed_once(rows, "_read", F.from_json(F.concat(*map(F.lit, parts)), schema, options))
+        computed_once(rows, "_read", F.from_json(F.concat(*map(F.lit, parts)), schema, options))
         .withColumn("fitting", F.when(fits, F.get(arrays, 0)))
         .drop("_read")
     )
@@ -119,11 +125,6 @@ def type_name(value: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("float"))
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that the optimizer cannot copy it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _converted(value: Column, data_type: DataType) -> Column:
     """A variant as `from_json` would read it, but with null in place of a misfit."""
     if isinstance(data_type, StructType):

@@ -12,7 +12,7 @@ from libgauge.jobs.registry import read_registry
 from libgauge.jobs.staging import Staging, run_marks
 from libgauge.plans import download_counts as plans
 from libgauge.sources.inputs import read_input
-from libgauge.sources.table import Marks, Table, Written, by_day, by_month
+from libgauge.sources.table import UNDATED, Marks, Table, Written, by_day, by_month, months_between, only
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def rollup_table(spark: SparkSession, location: str) -> Table:
 
 def read_daily_counts(spark: SparkSession, rollup: str, first: date, last: date) -> DataFrame:
     """The stored daily counts from one date through another. Other months are not opened."""
-    months = rollup_table(spark, rollup).read(lambda month: f"{first:%Y-%m}" <= month <= f"{last:%Y-%m}")
+    months = rollup_table(spark, rollup).read(months_between(first, last))
     return months.where(F.col("download_day").between(first, last))
 
 
@@ -100,23 +100,33 @@ def dated_snapshot_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, schemas.DATED_DOWNLOAD_SNAPSHOTS, by_day(F.col("as_of"), "pypi_name"))
 
 
+def ledger_table(spark: SparkSession, location: str) -> Table:
+    """The counts that incremental snapshots are made from."""
+    return Table(spark, location, schemas.DAILY_DOWNLOADS, by_month(F.col("download_day")))
+
+
 def snapshot_incrementally(
     spark: SparkSession, registry: str, downloads: str, ledger: str, snapshots: str, as_of: date
 ) -> Written:
     """Append the dated snapshot of what is known on `as_of`, reading only the newly loaded downloads.
 
-    Their daily counts are appended to the `ledger`, which is far smaller than the events and never rewritten.
-    It covers all projects, so a package that is registered later has its history at once.
+    The `ledger` keeps daily counts by month, to which each run only appends, and one all-time total per project.
+    A snapshot needs the totals and thirteen months, so its cost does not grow with the history. The ledger covers
+    all projects, so a package that is registered later has its counts at once.
     """
-    counts, output = Table(spark, ledger, schemas.DAILY_DOWNLOADS), dated_snapshot_table(spark, snapshots)
+    counts, output = ledger_table(spark, ledger), dated_snapshot_table(spark, snapshots)
     if output.commit().has_reached(run_marks(str(as_of))):
         return Written()
     if counts.commit().has_reached({LOADED_THROUGH: _last_microsecond(as_of) + 1}):
         raise ValueError(f"{ledger} already holds loads from after {as_of}")
+
     new_rows, marks = _newly_loaded(read_downloads(spark, downloads), counts, as_of)
-    counts.append(plans.daily_counts(new_rows), marks)
-    totals = plans.package_counts_from_daily(counts.read(), as_of)
-    dated = plans.named(totals, read_registry(spark, registry), F.lit(as_of).alias("as_of"))
+    totals = only(UNDATED)
+    counts.replace(plans.ledger_entries(new_rows, counts.read(totals), as_of), totals, marks)
+
+    last_year = counts.read(months_between(dates.year_before(as_of), as_of))
+    by_package = plans.package_counts_from_ledger(counts.read(totals).unionByName(last_year), as_of)
+    dated = plans.named(by_package, read_registry(spark, registry), F.lit(as_of).alias("as_of"))
     written = output.append(dated, run_marks(str(as_of)))
     log.info("Wrote %d download snapshots as of %s", written.rows, as_of)
     return written
@@ -130,6 +140,6 @@ def backfill_snapshots(
     rows = plans.month_end_snapshots(
         read_downloads(spark, downloads), read_registry(spark, registry), month_ends[0], month_ends[-1]
     )
-    written = dated_snapshot_table(spark, snapshots).replace(rows, set(map(str, month_ends)).__contains__)
+    written = dated_snapshot_table(spark, snapshots).replace(rows, only(*month_ends))
     log.info("Backfilled %d download snapshots", written.rows)
     return written

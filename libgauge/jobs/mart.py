@@ -13,7 +13,7 @@ from libgauge.jobs.registry import read_registry
 from libgauge.jobs.staging import Staging
 from libgauge.plans import history
 from libgauge.plans import mart as plans
-from libgauge.sources.table import Table, Written, by_day
+from libgauge.sources.table import Table, Written, by_day, only
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def write_month_end_history(
         month_ends[0],
         month_ends[-1],
     )
-    return month_end_table(spark, output).replace(rows, set(map(str, month_ends)).__contains__)
+    return month_end_table(spark, output).replace(rows, only(*month_ends))
 
 
 def write_attribute_history(spark: SparkSession, staging: str, output: str) -> Written:

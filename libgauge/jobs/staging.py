@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.plans import history, staging_quality
-from libgauge.session import cached
 from libgauge.sources.table import Marks, Table, by_day
 
 log = logging.getLogger(__name__)
@@ -69,10 +68,9 @@ def thin_repo_snapshots(spark: SparkSession, staging: str, keep_from: date) -> T
 
 def validate_repo_snapshots(spark: SparkSession, staging: str, clean: str, quarantine: str) -> dict[str, int]:
     """Split repository staging into a clean and a quarantined table. Returns the rows that break each rule."""
-    with cached(staging_quality.validated(Staging(spark, staging).repo_snapshots.read())) as checked:
-        rejected = Table(spark, quarantine).replace(
-            checked.where("reasons IS NOT NULL"), tally=staging_quality.snapshot_rules()
-        )
-        accepted = Table(spark, clean).replace(checked.where("reasons IS NULL").drop("reasons"))
+    checked = staging_quality.validated(Staging(spark, staging).repo_snapshots.read())
+    rules = staging_quality.snapshot_rules()
+    rejected = Table(spark, quarantine).replace(checked.where("reasons IS NOT NULL"), tally=rules)
+    accepted = Table(spark, clean).replace(checked.where("reasons IS NULL").drop("reasons"))
     log.info("%d snapshots are clean, %d quarantined: %s", accepted.rows, rejected.rows, rejected.tally)
     return dict(rejected.tally)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from libgauge.functions import dates
+from libgauge.operators.extremes import without_nulls
+from libgauge.plans.download_counts import package
 from libgauge.plans.registry import of_registered
 
 WEEKS_PER_WINDOW = 4
@@ -17,6 +19,17 @@ BURST_PAUSE_SECONDS = 300
 BURST_MIN_DOWNLOADS = 20
 
 
+def dated_downloads(downloads: DataFrame) -> DataFrame:
+    """The downloads that have a project and a time, reduced to what `four_week_windows` needs."""
+    return without_nulls(downloads, "timestamp", "file.project").select(package(), "timestamp", "loaded_at")
+
+
+def automated_downloads(downloads: DataFrame) -> DataFrame:
+    """The downloads by automated builds that have a project and a time, reduced to what `spells` needs."""
+    builds = without_nulls(downloads, "timestamp", "file.project").where("details.ci")
+    return builds.select(package(), "country_code", "timestamp")
+
+
 def is_late() -> Column:
     """Whether a download was loaded more than a week after it happened."""
     return dates.micros_between("timestamp", "loaded_at") > LATE_AFTER_HOURS * dates.MICROS_PER_HOUR
@@ -33,6 +46,7 @@ def four_week_windows(events: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def add_windows(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Add up two sets of `four_week_windows`."""
     return _sum_windows(stored.unionByName(more))
 
 
@@ -54,6 +68,7 @@ def spells(events: DataFrame) -> DataFrame:
 
 
 def add_spells(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Combine two sets of `spells`. A new spell can lengthen a stored one, or join two."""
     return _monthly_spells(stored.unionByName(more))
 
 
@@ -70,7 +85,8 @@ def _monthly_spells(intervals: DataFrame) -> DataFrame:
         return F.trunc(dates.day_of_epoch_seconds(F.unix_seconds(instant) + shift), "month")
 
     touches_other_month = month_at("started_at", -BURST_PAUSE_SECONDS) != month_at("ended_at", BURST_PAUSE_SECONDS)
-    return joined.drop("month").withColumn("may_be_burst", (F.col("downloads") >= BURST_MIN_DOWNLOADS) | touches_other_month)
+    is_large = F.col("downloads") >= BURST_MIN_DOWNLOADS
+    return joined.drop("month").withColumn("may_be_burst", is_large | touches_other_month)
 
 
 def _join_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,6 +98,10 @@ def _join_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         intervals.withColumn("follows_pause", follows_pause)
         .withColumn("spell", F.count_if("follows_pause").over(in_order))
         .groupBy(*keys, "spell")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("downloads").alias("downloads"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("downloads").alias("downloads"),
+        )
         .drop("spell")
     )

@@ -56,19 +56,18 @@ def narrowed_to_registry(downloads: DataFrame, registry: DataFrame) -> DataFrame
     return downloads if len(listed) > MAX_PUSHED_PACKAGES else downloads.where(F.col("file.project").isin(listed))
 
 
-def registered_counts(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
-    """The three counts of every registered package that has any download."""
-    return of_registered(package_counts(narrowed_to_registry(downloads, registry), as_of), registry)
-
-
 def named(counts: DataFrame, registry: DataFrame, *leading: Column | str) -> DataFrame:
     """Counts per package as snapshot rows, with the display name. Unregistered packages drop out."""
     return counts.join(name_of_package(registry), "pypi_name").select(*leading, *schemas.DOWNLOAD_SNAPSHOTS.names)
 
 
 def download_snapshots(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
-    """The rows that one run adds to download staging."""
-    return named(registered_counts(downloads, registry, as_of), registry)
+    """The rows that one run adds to download staging: one per registered package that has any download.
+
+    Counting a download costs no more than looking its project up, so all projects are counted, and only their
+    counts meet the registry.
+    """
+    return named(package_counts(narrowed_to_registry(downloads, registry), as_of), registry)
 
 
 def counts_by_traffic(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
@@ -113,10 +112,21 @@ def downloads_on_days(first: date, last: date) -> Column:
     return F.sum(F.when(F.col("download_day").between(first, last), F.col("downloads")).otherwise(0))
 
 
-def package_counts_from_daily(daily: DataFrame, as_of: date) -> DataFrame:
-    """The same as `package_counts`, from daily counts."""
-    return daily.groupBy("pypi_name").agg(
-        F.sum("downloads").alias("total_downloads_alltime"),
+def ledger_entries(downloads: DataFrame, totals_before: DataFrame, as_of: date) -> DataFrame:
+    """What new downloads add to a ledger: their daily counts, and every project's new total as its null day.
+
+    Days that the year window of `as_of` has already left behind go into the total only.
+    """
+    within_reach = F.when(dates.from_day("timestamp", dates.year_before(as_of)), F.col("timestamp"))
+    daily = daily_counts(downloads.withColumn("timestamp", within_reach))
+    day_and_total = F.explode(F.array_distinct(F.array("download_day", F.lit(None))))
+    return add_daily_counts(totals_before, daily.withColumn("download_day", day_and_total))
+
+
+def package_counts_from_ledger(ledger: DataFrame, as_of: date) -> DataFrame:
+    """The same as `package_counts`, from `ledger_entries`."""
+    return ledger.groupBy("pypi_name").agg(
+        F.sum(F.when(F.isnull("download_day"), F.col("downloads"))).alias("total_downloads_alltime"),
         downloads_on_days(dates.month_before(as_of), as_of).alias("downloads_last_month"),
         downloads_on_days(dates.year_before(as_of), as_of).alias("downloads_last_year"),
     )
@@ -142,20 +152,26 @@ def trailing_series(daily: DataFrame, counts: Sequence[str], first: date, last:
     changes in order gives every window at once, at a cost that does not depend on the windows' lengths.
     """
     start, day = F.lit(first), F.col("download_day")
-    events = {"start": start, "enter": day} | {name: at for name, at in _first_days_outside(day).items() if name in counts}
+    leaves = {name: at for name, at in _first_days_outside(day).items() if name in counts}
+    events = {"start": start, "enter": day, **leaves}
 
     def step_of(at: Column) -> Column:
         return dates.month_number(at) - dates.month_number(start) if monthly else F.datediff(at, start)
 
+    def change_of(count: str) -> Column:
+        event, amount = F.col("event"), F.col("amount")
+        return F.sum(F.when(event == "enter", amount).when(event == count, -amount).otherwise(0)).alias(count)
+
     # Everything before the first step happens in it; so do undated downloads, which enter and leave at once.
-    steps = daily.select("pypi_name", F.col("downloads").alias("amount"), *(at.alias(name) for name, at in events.items()))
-    steps = steps.unpivot(["pypi_name", "amount"], list(events), "event", "at")
-    steps = steps.withColumn("step", F.greatest(step_of(F.col("at")), F.lit(0)))
-    event, amount, last_step = F.col("event"), F.col("amount"), step_of(F.lit(last))
+    last_step = step_of(F.lit(last))
     changes = (
-        steps.where(F.col("step") <= last_step)
+        daily.withColumnRenamed("downloads", "amount")
+        .withColumns(events)
+        .unpivot(["pypi_name", "amount"], list(events), "event", "at")
+        .withColumn("step", F.greatest(step_of(F.col("at")), F.lit(0)))
+        .where(F.col("step") <= last_step)
         .groupBy("pypi_name", "step")
-        .agg(*(F.sum(F.when(event == "enter", amount).when(event == name, -amount).otherwise(0)).alias(name) for name in counts))
+        .agg(*map(change_of, counts))
     )
 
     in_order = Window.partitionBy("pypi_name").orderBy("step")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from libgauge.functions import dates
 from libgauge.functions.text import canonical_package
 from libgauge.operators.extremes import without_nulls
+from libgauge.operators.skew import attach
 from libgauge.plans.download_counts import download_day, package
 from libgauge.plans.registry import packages
 
@@ -30,7 +31,8 @@ def feed_health(downloads: DataFrame, first: date, last: date) -> DataFrame:
     )
     days = downloads.sparkSession.range(dates.epoch_day(start), dates.epoch_day(last) + 1, numPartitions=1)
     calendar = days.select(F.date_from_unix_date(F.col("id").cast("int")).alias("download_day"))
-    earlier_weeks = Window.partitionBy(F.dayofweek("download_day")).orderBy("download_day").rowsBetween(-WEEKS_COMPARED, -1)
+    same_weekday = Window.partitionBy(F.dayofweek("download_day")).orderBy("download_day")
+    earlier_weeks = same_weekday.rowsBetween(-WEEKS_COMPARED, -1)
     return (
         calendar.join(counted, "download_day", "left")
         .fillna(0)
@@ -42,28 +44,23 @@ def feed_health(downloads: DataFrame, first: date, last: date) -> DataFrame:
 
 def spelling_losses(downloads: DataFrame, registry: DataFrame) -> DataFrame:
     """The downloads that a registered package misses because the feed also knows it under other spellings."""
-    counted = without_nulls(downloads, "file.project").groupBy(package()).agg(F.count("*").alias("downloads"))
-    registered = packages(registry).withColumn("is_registered", F.lit(True))
-    spellings = (
-        counted.unionByName(registered, allowMissingColumns=True)
-        .groupBy("pypi_name")
-        .agg(F.sum("downloads").alias("downloads"), F.max("is_registered").alias("is_registered"))
-        .withColumn("canonical_name", canonical_package("pypi_name"))
+    canonical_name = canonical_package("pypi_name").alias("canonical_name")
+    exact = without_nulls(downloads, "file.project").groupBy(package()).agg(F.count("*").alias("exact_downloads"))
+    canonical = exact.groupBy(canonical_name).agg(
+        F.sum("exact_downloads").alias("canonical_downloads"), F.count("*").alias("spellings")
     )
-    same_package = Window.partitionBy("canonical_name")
-    exact, canonical = F.coalesce("downloads", F.lit(0)), F.sum("downloads").over(same_package)
+    registered = packages(registry).distinct().join(exact, "pypi_name", "left").fillna(0, ["exact_downloads"])
     return (
-        spellings.select(
+        attach(registered.select("*", canonical_name), canonical, ["canonical_name"])
+        .select(
             F.col("pypi_name").alias("pypi_package"),
             "canonical_name",
-            exact.alias("exact_downloads"),
-            canonical.alias("canonical_downloads"),
-            (canonical - exact).alias("missed_downloads"),
-            F.count("downloads").over(same_package).alias("spellings"),
-            "is_registered",
+            "exact_downloads",
+            "canonical_downloads",
+            (F.col("canonical_downloads") - F.col("exact_downloads")).alias("missed_downloads"),
+            "spellings",
         )
-        .where("is_registered AND missed_downloads > 0")
-        .drop("is_registered")
+        .where("missed_downloads > 0")
     )
 
 

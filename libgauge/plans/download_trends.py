@@ -1,6 +1,7 @@
 """What the downloads say about packages: rankings, growth, releases, audiences and spikes.
 
-Windows here run over aggregated rows only: the days, months, releases or clients of one package.
+The events are counted before anything else happens. Windows run only over counts that the calendar bounds; a
+package's releases and clients can be any number, so their totals are aggregated and joined back instead.
 """
 
 from datetime import date
@@ -11,8 +12,15 @@ from pyspark.sql import functions as F
 from libgauge.functions import dates
 from libgauge.functions.text import minor_version
 from libgauge.operators.extremes import top, without_nulls
-from libgauge.operators.skew import attach
-from libgauge.plans.download_counts import DAY_KEY, download_day, in_last_month, in_last_year, package
+from libgauge.operators.skew import attach, with_group_values
+from libgauge.plans.download_counts import (
+    DAY_KEY,
+    download_day,
+    downloads_on_days,
+    in_last_month,
+    in_last_year,
+    package,
+)
 from libgauge.plans.registry import name_of_package, of_registered, packages
 from libgauge.session import materialize
 
@@ -32,7 +40,8 @@ def monthly_ranking(downloads: DataFrame, registry: DataFrame) -> DataFrame:
     Ranks come from the distinct counts of a month, not from its packages: N downloads allow no more than
     sqrt(2N) distinct counts, however many packages share them.
     """
-    by_month = without_nulls(downloads, "timestamp").groupBy(dates.utc_month("timestamp").alias("month_start"), package())
+    month_start = dates.utc_month("timestamp").alias("month_start")
+    by_month = without_nulls(downloads, "timestamp").groupBy(month_start, package())
     monthly = materialize(of_registered(by_month.agg(_downloads()), registry))
 
     month = Window.partitionBy("month_start")
@@ -90,30 +99,30 @@ def top_unregistered(downloads: DataFrame, registry: DataFrame, as_of: date, siz
 
 def version_adoption(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
     """For each release: when it appeared, how long it took to win a day's majority, and its present share."""
-    daily = (
-        without_nulls(downloads, "file.version", "timestamp")
-        .groupBy(package(), "file.version", download_day())
-        .agg(_downloads(), F.count_if(in_last_month(as_of)).alias("downloads_last_month"))
+    release = ["pypi_name", "version"]
+    usable = without_nulls(downloads, "file.project", "file.version", "timestamp")
+    daily = of_registered(usable.groupBy(package(), "file.version", download_day()).agg(_downloads()), registry)
+
+    majorities = (
+        daily.groupBy(*DAY_KEY)
+        .agg(F.when(2 * F.max("downloads") > F.sum("downloads"), F.max_by("version", "downloads")).alias("version"))
+        .groupBy(*release)
+        .agg(F.min("download_day").alias("majority_day"))
     )
-    has_majority = 2 * F.col("downloads") > F.sum("downloads").over(Window.partitionBy(*DAY_KEY))
-    releases = (
-        of_registered(daily, registry)
-        .withColumn("majority_day", F.when(has_majority, F.col("download_day")))
-        .groupBy("pypi_name", "version")
-        .agg(
-            F.min("download_day").alias("first_day"),
-            F.sum("downloads").alias("downloads"),
-            F.sum("downloads_last_month").alias("downloads_last_month"),
-            F.min("majority_day").alias("majority_day"),
+    releases = daily.groupBy(*release).agg(
+        F.min("download_day").alias("first_day"),
+        F.sum("downloads").alias("downloads"),
+        downloads_on_days(dates.month_before(as_of), as_of).alias("downloads_last_month"),
+    )
+    return (
+        with_group_values(releases, ["pypi_name"], all_releases=F.sum("downloads_last_month"))
+        .join(majorities, release, "left")
+        .select(
+            *releases.columns,
+            F.try_divide("downloads_last_month", "all_releases").alias("share_last_month"),
+            F.datediff("majority_day", "first_day").alias("days_to_majority"),
         )
     )
-    all_releases = F.sum("downloads_last_month").over(Window.partitionBy("pypi_name"))
-    return releases.withColumns(
-        {
-            "share_last_month": F.try_divide("downloads_last_month", all_releases),
-            "days_to_majority": F.datediff("majority_day", "first_day"),
-        }
-    ).drop("majority_day")
 
 
 def breakdown(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
@@ -140,8 +149,8 @@ def breakdown(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFra
         .groupBy(*key)
         .agg(F.sum("downloads").alias("downloads"))
     )
-    whole = F.sum("downloads").over(Window.partitionBy("pypi_name", "dimension"))
-    return counts.withColumn("download_share", F.col("downloads") / whole)
+    with_whole = with_group_values(counts, ["pypi_name", "dimension"], whole=F.sum("downloads"))
+    return with_whole.select(*counts.columns, (F.col("downloads") / F.col("whole")).alias("download_share"))
 
 
 def spikes(downloads: DataFrame, registry: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         json.with_document(rows, F.when(is_inspected, body))
         .withColumns({"fields": F.when(is_repo, _repo_fields()), "items": F.when(~is_repo, _statistics_items())})
         .withColumns({"values": _repo_values(), "totals": _totals()})
-        .withColumn("reason", F.when(is_inspected, _reason()))
+        .transform(json.computed_once, "reason", F.when(is_inspected, _reason()))
     )
 
     is_malformed = F.isnotnull("reason")

@@ -60,11 +60,9 @@ def star_growth_leaders(spark: SparkSession, folder: str, as_of: date = AS_OF) -
 
 
 def weekly_commit_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Each library's commits per week, after merging the newest run into the series of the earlier runs."""
-    data, series = Dataset(spark, folder), scratch_folder(spark, "weekly-commits")
-    runs = repo_snapshots.run_dates(data.responses)
-    for load in (runs[:-1], runs[-1:]):
-        repo_snapshots.merge_commit_weeks(spark, data.location("api_responses"), series, load)
+    """Each library's commits per week, after merging all landed runs into the stored series."""
+    series = scratch_folder(spark, "weekly-commits")
+    repo_snapshots.merge_commit_weeks(spark, Dataset(spark, folder).location("api_responses"), series)
     return commits.weekly_series(repo_snapshots.weekly_commits_table(spark, series).read())
 
 

@@ -63,7 +63,7 @@ def counted_downloads(spark: SparkSession, folder: str) -> DataFrame:
 def package_download_counts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The three counts of every registered package, before a display name is attached."""
     data = Dataset(spark, folder)
-    return download_counts.registered_counts(data.downloads, data.registry, as_of).orderBy("pypi_name")
+    return download_counts.download_snapshots(data.downloads, data.registry, as_of).drop("name").orderBy("pypi_name")
 
 
 def package_names(spark: SparkSession, folder: str) -> DataFrame:

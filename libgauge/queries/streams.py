@@ -10,6 +10,20 @@ from libgauge.sources.inputs import Dataset
 from libgauge.streaming.downloads import BurstStream, DownloadCountStream, FourWeekStream
 from libgauge.streaming.repositories import FailureAlertStream, MartStream, RepoSnapshotStream
 
+LIVE_MART_COLUMNS = (
+    "name",
+    "collected_at",
+    "github_owner",
+    "github_repository_name",
+    "language",
+    "stars",
+    "forks",
+    "open_issues",
+    "commits_last_year",
+    "downloads_last_year",
+    "snapshots_seen",
+)
+
 
 def stream_download_stats(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The three counts of every registered package."""
@@ -50,4 +64,4 @@ def stream_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The live mart with one row per library."""
     data, stream = Dataset(spark, folder), MartStream(spark, scratch_folder(spark, "stream"))
     stream.start(data.location("github_repo_metrics"), data.location("pypi_download_stats")).awaitTermination()
-    return stream.mart.read()
+    return stream.mart.read().select(*LIVE_MART_COLUMNS)

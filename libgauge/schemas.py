@@ -153,8 +153,4 @@ LATE_DOWNLOADS = record(pypi_name=TEXT, timestamp=INSTANT, loaded_at=INSTANT)
 BUILD_BURSTS = record(pypi_name=TEXT, country_code=TEXT, started_at=INSTANT, ended_at=INSTANT, downloads=COUNT)
 BUILD_SPELLS = record(**types_of(BUILD_BURSTS), may_be_burst=BooleanType())
 
-LIVE_MART = record(
-    **types_of(REPO_SNAPSHOTS, "name", "collected_at", "github_owner", "github_repository_name", "language"),
-    **types_of(MART, "stars", "forks", "open_issues", "commits_last_year", "downloads_last_year"),
-    snapshots_seen=COUNT,
-)
+LIVE_MART = record(**types_of(REPO_SNAPSHOTS), downloads_last_year=COUNT, snapshots_seen=COUNT)

@@ -1,7 +1,7 @@
 """Read inputs with their declared schemas, as batches or streams.
 
 A location is a Parquet path, the folder of a committed `Table`, or `<format>::<where>` for anything else that
-Spark can read: `json::/landing/responses`, `table::analytics.downloads`, or a warehouse connector's format.
+Spark can read: `json::/landing/responses`, `table::analytics.downloads`, or `jdbc::public.downloads`.
 """
 
 import posixpath
@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 
 from libgauge import schemas
 from libgauge.sources.files import Files
-from libgauge.sources.table import Table
+from libgauge.sources.table import COMMITS, Table
 
+CATALOG = "table"
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
+OPTION_SETTINGS = "spark.libgauge.option"
 
 # A damaged line fails the read instead of becoming a row of nulls.
 FILE_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "header": "true"}
@@ -37,18 +39,36 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise MissingInput(f"Input not found: {path}")
 
 
+def format_options(spark: SparkSession, source_format: str, where: str) -> dict[str, str]:
+    """The options of a reader or writer. The setting `spark.libgauge.option.<format>.<option>` adds one.
+
+    That is how a warehouse connector gets its address and credentials. Connectors take the name of their table
+    either as the path or as `dbtable`, so they are given both.
+    """
+    if source_format == "parquet":
+        return {}
+    prefix = f"{OPTION_SETTINGS}.{source_format}."
+    chosen = {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+    return (FILE_OPTIONS if source_format in FILE_FORMATS else {"dbtable": where}) | chosen
+
+
+def is_committed_table(spark: SparkSession, location: str) -> bool:
+    """Whether a location is the folder of a `Table` that has been written to."""
+    return split_location(location)[1] == location and Files(spark).exists(f"{location}/{COMMITS}")
+
+
 def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The rows at a location, with the columns of the schema."""
+    """The rows at a location, with the columns and types of the schema."""
+    if is_committed_table(spark, location):
+        return Table(spark, location, schema).read()
     source_format, where = split_location(location)
-    if source_format == "table":
-        return spark.table(where).select(*schema.names)
+    if source_format == CATALOG:
+        return spark.table(where).select(*schema.names).to(schema)
+    reader = spark.read.format(source_format).options(**format_options(spark, source_format, where))
     if source_format not in FILE_FORMATS:
-        return spark.read.format(source_format).load(where).select(*schema.names)
+        return reader.load(where).select(*schema.names).to(schema)
     require_path(spark, where)
-    if Files(spark).exists(f"{where}/_commits"):
-        return Table(spark, where, schema).read()
-    reader = spark.read.format(source_format).schema(schema).options(**FILE_OPTIONS)
-    return reader.load(where).select(*schema.names)
+    return reader.schema(schema).load(where).select(*schema.names)
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -68,20 +88,18 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def stream_input(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, location: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The files at a location as a stream, which also picks up the files that land there later."""
+    if is_committed_table(spark, location):
+        raise ValueError(f"{location} is a committed table, but this stream needs a folder in which files land")
     source_format, where = split_location(location)
     require_path(spark, where)
     if Files(spark).is_file(where):
         # The file source accepts a folder or a glob pattern, but not the plain name of one file.
         folder, name = posixpath.split(where)
         where = posixpath.join(folder, "{" + name + "}")
-    reader = spark.readStream.format(source_format).schema(schema).options(**FILE_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(where)
+    reader = spark.readStream.format(source_format).options(**format_options(spark, source_format, where))
+    return reader.schema(schema).load(where, maxFilesPerTrigger=files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,37 @@
 """Handing rows to systems outside the library's own tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from libgauge.sources.inputs import split_location
+from libgauge.sources.inputs import CATALOG, format_options, split_location
+from libgauge.sources.table import Table
 
 
-def export(rows: DataFrame, location: str, mode: str = "error", options: Mapping[str, str] | None = None) -> None:
+def export(rows: DataFrame, location: str, append: bool = False) -> None:
     """Write rows to a Parquet path, to `table::<catalog name>`, or to `<format>::<where>` through any connector.
 
-    By default an existing target is an error. Whether replacing it is atomic is up to the target.
+    An existing target is an error, unless the rows are to be appended to it. It is never overwritten.
     """
     target_format, where = split_location(location)
-    writer = rows.write.mode(mode).options(**(options or {}))
-    if target_format == "table":
+    writer = rows.write.mode("append" if append else "error")
+    if target_format == CATALOG:
         writer.saveAsTable(where)
     else:
-        writer.format(target_format).save(where or None)
+        writer.format(target_format).options(**format_options(rows.sparkSession, target_format, where)).save(where)
+
+
+def publish_view(table: Table, view: str) -> None:
+    """Point a view in Spark's catalog at the table's newest version, for analysts who read it with plain SQL.
+
+    No row is copied, and readers change over from one version to the next in a single step.
+    """
+    commit = table.commit()
+    schema = table.read(commit=commit).schema
+    typed_nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) {_quoted(field.name)}" for field in schema)
+    columns = ", ".join(map(_quoted, schema.names))
+    parts = [f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in table.paths(commit)]
+    body = " UNION ALL ".join(parts) or f"SELECT {typed_nulls} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, view.split('.')))} AS {body}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ Marks = Mapping[str, int]
 Tally = Mapping[str, Column]
 PartitionFilter = Callable[[str], bool]
 
+COMMITS = "_commits"
 UNPARTITIONED = ""
 UNDATED = "undated"
 
@@ -36,6 +38,17 @@ def no_partition(_: str) -> bool:
     return False
 
 
+def only(*partitions: str | date) -> PartitionFilter:
+    """Chooses the partitions with these names or dates."""
+    names = {str(partition) for partition in partitions}
+    return lambda name: name in names
+
+
+def months_between(first: date, last: date) -> PartitionFilter:
+    """Chooses the monthly partitions that hold the dates from `first` through `last`."""
+    return lambda month: f"{first:%Y-%m}" <= month <= f"{last:%Y-%m}"
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed to the table while this write was running."""
 
@@ -67,7 +80,12 @@ class Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def folders_of(self, partitions: PartitionFilter = every_partition) -> list[str]:
+        """The folders of all or of some partitions."""
+        return [folder for name, folders in self.folders.items() if partitions(name) for folder in folders]
+
     def has_reached(self, marks: Marks | None) -> bool:
+        """Whether the write that carries these marks is already part of this version."""
         return bool(marks) and all(name in self.marks and self.marks[name] >= marks[name] for name in marks)
 
 
@@ -100,7 +118,7 @@ class Table:
     def commit(self, version: int | None = None) -> Commit:
         """The given version, by default the newest. Version 0 is the empty table."""
         if version is None:
-            newest = self._files.last_name(f"{self.location}/_commits/*.json")
+            newest = self._files.last_name(f"{self.location}/{COMMITS}/*.json")
             version = int(newest.removesuffix(".json")) if newest else 0
         if version:
             return Commit(**json.loads(self._files.read_text(self._commit_file(version))))
@@ -111,12 +129,30 @@ class Table:
     def read(self, partitions: PartitionFilter = every_partition, commit: Commit | None = None) -> DataFrame:
         """The rows of one commit, by default the newest, optionally only those of some partitions."""
         commit = commit or self.commit()
-        return self._scan(commit, [path for name in commit.folders if partitions(name) for path in commit.folders[name]])
+        return self._scan(commit, commit.folders_of(partitions))
 
     def read_written(self, written: Written) -> DataFrame:
         """Only the rows that one write stored."""
         return self._scan(self.commit(), list(written.folders.values()))
 
+    def read_appended(self, versions: Sequence[int]) -> DataFrame:
+        """The rows that these versions appended. A version that rewrote earlier rows appended none."""
+        appended = []
+        for version in versions:
+            before, after = (set(self.commit(number).folders_of()) for number in (version - 1, version))
+            if before <= after:
+                appended += sorted(after - before)
+        return self._scan(self.commit(), appended)
+
+    def stream_versions(self, versions_per_batch: int) -> DataFrame:
+        """A stream with one row for every `version` that is committed."""
+        reader = self.spark.readStream.schema("version bigint").option("maxFilesPerTrigger", versions_per_batch)
+        return reader.json(f"{self.location}/{COMMITS}/*.json")
+
+    def paths(self, commit: Commit) -> list[str]:
+        """The absolute paths of the Parquet folders that make up one version."""
+        return [self._files.qualified(self._path(folder)) for folder in commit.folders_of()]
+
     def adopt(self, location: str) -> None:
         """Start an unpartitioned table as a writable copy of existing Parquet data, sharing its files read-only."""
         if not self._files.exists(location):
@@ -140,6 +176,8 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> Written:
         """Replace the table with a function of its present rows."""
         base = self.commit()
+        if base.has_reached(marks):
+            return Written()
         return self._write(base, change(self.read(commit=base)), every_partition, marks)
 
     def merge(
@@ -155,7 +193,7 @@ class Table:
         if not self.layout:
             return self._write(base, combine(self.read(commit=base), rows), every_partition, marks)
         with cached(rows):
-            touched = {name for (name,) in rows.select(self.layout.partition).distinct().collect()}.__contains__
+            touched = only(*(name for (name,) in rows.select(self.layout.partition).distinct().collect()))
             return self._write(base, combine(self.read(touched, base), rows), touched, marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> Written:
@@ -167,6 +205,13 @@ class Table:
 
         return self.merge(rows, overlay, marks)
 
+    def compact(self) -> None:
+        """Give every partition that several appends have fed one folder of large files. The rows stay the same."""
+        for name in [name for name, folders in self.commit().folders.items() if len(folders) > 1]:
+            table = Table(self.spark, self.location, layout=None if name == UNPARTITIONED else Layout(F.lit(name)))
+            base = table.commit()
+            table._write(base, table.read(only(name), base), only(name), marks=None)
+
     def write_files(self, rows: DataFrame, tally: Tally | None = None) -> Written:
         """The first half of every write: store rows in a new folder, which no reader sees before a commit."""
         folder = f"data/{uuid.uuid4().hex}"
@@ -189,7 +234,7 @@ class Table:
         """
         newest = self.commit().version
         kept = [self.commit(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1)]
-        used = {folder for commit in kept for folders in commit.folders.values() for folder in folders}
+        used = {folder for commit in kept for folder in commit.folders_of()}
         writes = [f"data/{write_id}" for write_id in self._files.names(f"{self.location}/data/*")]
         stored = [folder for write in writes for folder in self._partitions_in(write).values()]
         return [f"{self.location}/{folder}" for folder in stored if folder not in used]
@@ -215,7 +260,7 @@ class Table:
             raise CommitConflict(f"{self.location} already has a version {commit.version}") from error
 
     def _commit_file(self, version: int) -> str:
-        return f"{self.location}/_commits/{version:012d}.json"
+        return f"{self.location}/{COMMITS}/{version:012d}.json"
 
     def _schema_at(self, commit: Commit) -> StructType | None:
         return self.schema or (StructType.fromJson(commit.schema) if commit.schema else None)
@@ -231,5 +276,8 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        paths = [f"{self.location}/{folder}" if folder.startswith("data/") else folder for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders)).select(*schema.names)
+
+    def _path(self, folder: str) -> str:
+        """The table's own folders are listed relative to it, so that it can be moved; adopted ones are absolute."""
+        return f"{self.location}/{folder}" if folder.startswith("data/") else folder

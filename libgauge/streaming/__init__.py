@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while files land.
 
-No row is ever too late to count, so there are no watermarks. State that is bounded by the number of libraries
-lives in Spark's state store. State that grows with time lives in tables, of which a batch rewrites only the
-partitions that it touches. Either way a batch that is replayed after a crash changes nothing twice.
+No row is ever too late to count, so there are no watermarks. State that grows with time lives in tables, not in
+the executors' memory, and a batch rewrites only the partitions that it touches. Each table stores the number of
+the last batch in the same commit as its rows, so a batch that is replayed after a crash changes nothing twice.
 """

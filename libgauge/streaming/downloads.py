@@ -10,24 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.jobs.registry import read_registry
-from libgauge.operators.extremes import without_nulls
 from libgauge.plans import download_activity as activity
-from libgauge.plans.download_counts import named, package, package_counts
+from libgauge.plans.download_counts import named, package_counts
 from libgauge.plans.registry import of_registered
 from libgauge.sources.inputs import stream_input
 from libgauge.sources.table import Marks, Table, by_month
-from libgauge.streaming.runner import Pace, start
-
-
-def _events(spark: SparkSession, downloads: str, pace: Pace) -> DataFrame:
-    return stream_input(spark, downloads, schemas.FILE_DOWNLOADS, pace.files_per_batch)
+from libgauge.streaming.runner import CATCH_UP, Feed, Pace, start
 
 
 @dataclass(frozen=True)
 class DownloadCountStream:
-    """Keeps the three counts of every registered package current in `counts`.
+    """Keeps the three counts of every registered package current.
 
-    The windows are part of the state, so a stream belongs to one as-of date, and another date counts anew.
+    The counts live in Spark's state store, one row per project. The windows are part of that state, so a stream
+    belongs to one as-of date, and another date counts anew.
     """
 
     spark: SparkSession
@@ -35,47 +31,56 @@ class DownloadCountStream:
 
     @property
     def counts(self) -> Table:
+        """One row per registered package with a download, as in download staging."""
         return Table(self.spark, f"{self.folder}/counts", schemas.DOWNLOAD_SNAPSHOTS)
 
-    def start(self, downloads: str, registry: str, as_of: date, pace: Pace = Pace()) -> StreamingQuery:
-        changed = named(package_counts(_events(self.spark, downloads, pace), as_of), read_registry(self.spark, registry))
-        checkpoint = f"{self.folder}/checkpoint-{as_of}"
-        return start(changed, checkpoint, lambda batch, _: self.counts.upsert(batch, ["pypi_name"]), pace, "update")
+    def start(self, downloads: str, registry: str, as_of: date, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start counting the files in `downloads`, or go on where the last start stopped."""
+        events = stream_input(self.spark, downloads, schemas.FILE_DOWNLOADS, pace.files_per_batch)
+        changed = named(package_counts(events, as_of), read_registry(self.spark, registry))
+        return start(changed, self._store, f"{self.folder}/checkpoint-{as_of}", pace, mode="update")
+
+    def _store(self, changed: DataFrame, _: Marks) -> None:
+        """A batch holds whole counts, not increments, so storing it twice does no harm."""
+        self.counts.upsert(changed, ["pypi_name"])
 
 
 @dataclass(frozen=True)
 class FourWeekStream:
-    """Counts downloads in the sliding `windows` that match commit weeks, and keeps the `late_rows` apart."""
+    """Counts downloads in sliding windows that match the commit weeks, and keeps late rows apart."""
 
     spark: SparkSession
     folder: str
 
     @property
     def windows(self) -> Table:
+        """The timely and the late downloads per registered package and window."""
         layout = by_month(F.col("window_start"), "window_start", "pypi_name")
         return Table(self.spark, f"{self.folder}/windows", schemas.DOWNLOAD_WINDOWS, layout)
 
     @property
     def late_rows(self) -> Table:
+        """The downloads of registered packages that were loaded more than a week after they happened."""
         return Table(self.spark, f"{self.folder}/late_rows", schemas.LATE_DOWNLOADS)
 
-    def start(self, downloads: str, registry: str, pace: Pace = Pace()) -> StreamingQuery:
+    def start(self, downloads: str, registry: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start counting what arrives in `downloads`, or go on where the last start stopped."""
         entries = read_registry(self.spark, registry)
 
-        def apply_batch(batch: DataFrame, marks: Marks) -> None:
-            self.late_rows.append(of_registered(batch.where(activity.is_late()), entries), marks)
-            self.windows.merge(activity.four_week_windows(batch, entries), activity.add_windows, marks)
+        def apply_batch(events: DataFrame, marks: Marks) -> None:
+            self.late_rows.append(of_registered(events.where(activity.is_late()), entries), marks)
+            self.windows.merge(activity.four_week_windows(events, entries), activity.add_windows, marks)
 
-        events = without_nulls(_events(self.spark, downloads, pace), "timestamp", "file.project")
-        return start(events.select(package(), "timestamp", "loaded_at"), f"{self.folder}/checkpoint", apply_batch, pace)
+        feed = Feed(self.spark, downloads, schemas.FILE_DOWNLOADS, activity.dated_downloads)
+        return feed.start(apply_batch, f"{self.folder}/checkpoint", pace)
 
 
 @dataclass(frozen=True)
 class BurstStream:
-    """Keeps the `bursts` of automated downloads current.
+    """Keeps the bursts of automated downloads current.
 
-    A late row can make a burst out of activity that looked harmless, so all `spells` are kept, cut at the ends
-    of months. Those that may belong to a burst are stored together, and only they are read back.
+    A late row can make a burst out of activity that looked harmless, so all spells of activity are kept, cut at
+    the ends of months. Those that may belong to a burst are stored together, and only they are read back.
     """
 
     spark: SparkSession
@@ -83,17 +88,20 @@ class BurstStream:
 
     @property
     def spells(self) -> Table:
+        """Every stretch of automated downloads without a pause, however short."""
         layout = by_month(dates.utc_day("started_at"), "may_be_burst")
         return Table(self.spark, f"{self.folder}/spells", schemas.BUILD_SPELLS, layout)
 
     @property
     def bursts(self) -> Table:
+        """The spells that are large enough to report."""
         return Table(self.spark, f"{self.folder}/bursts", schemas.BUILD_BURSTS)
 
-    def start(self, downloads: str, pace: Pace = Pace()) -> StreamingQuery:
-        def apply_batch(batch: DataFrame, marks: Marks) -> None:
-            self.spells.merge(activity.spells(batch), activity.add_spells, marks)
-            self.bursts.replace(activity.bursts(self.spells.read()), marks=marks)
+    def start(self, downloads: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start watching what arrives in `downloads`, or go on where the last start stopped."""
+        feed = Feed(self.spark, downloads, schemas.FILE_DOWNLOADS, activity.automated_downloads)
+        return feed.start(self._apply_batch, f"{self.folder}/checkpoint", pace)
 
-        builds = without_nulls(_events(self.spark, downloads, pace), "timestamp", "file.project").where("details.ci")
-        return start(builds.select(package(), "country_code", "timestamp"), f"{self.folder}/checkpoint", apply_batch, pace)
+    def _apply_batch(self, events: DataFrame, marks: Marks) -> None:
+        self.spells.merge(activity.spells(events), activity.add_spells, marks)
+        self.bursts.replace(activity.bursts(self.spells.read()), marks=marks)

@@ -3,30 +3,25 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.jobs.staging import quarantine_table
-from libgauge.operators.extremes import max_per_key
 from libgauge.operators.skew import attach
-from libgauge.plans import collection, history, payloads
+from libgauge.plans import collection, live_mart, payloads
+from libgauge.plans.history import dated
 from libgauge.session import cached
-from libgauge.sources.inputs import read_input, stream_input
-from libgauge.sources.table import Marks, Table, by_month
-from libgauge.streaming.runner import Pace, start
-
-
-def _responses(spark: SparkSession, responses: str, pace: Pace) -> DataFrame:
-    return stream_input(spark, responses, schemas.API_RESPONSES, pace.files_per_batch)
+from libgauge.sources.inputs import read_input
+from libgauge.sources.table import Marks, Table, by_day
+from libgauge.streaming.runner import CATCH_UP, Feed, Pace
 
 
 @dataclass(frozen=True)
 class RepoSnapshotStream:
-    """Assembles `snapshots` from responses whose three parts arrive apart, late or twice.
+    """Assembles snapshots from responses whose three parts arrive apart, late or twice.
 
-    The parsed `parts` are logged, and every request that a batch touches is put together again from its log.
+    The parsed parts are logged, and every request that a batch touches is put together again from its log.
     """
 
     spark: SparkSession
@@ -34,21 +29,28 @@ class RepoSnapshotStream:
 
     @property
     def snapshots(self) -> Table:
-        layout = by_month(dates.utc_day("collected_at"), "request_id")
+        """One repository snapshot per answered request, with the statistics that have arrived so far."""
+        layout = by_day(dates.utc_day("collected_at"), "request_id")
         return Table(self.spark, f"{self.folder}/snapshots", schemas.REQUEST_SNAPSHOTS, layout)
 
     @property
     def quarantine(self) -> Table:
+        """The malformed responses, each with its reason."""
         return quarantine_table(self.spark, f"{self.folder}/quarantine")
 
-    def start(self, responses: str, pace: Pace = Pace()) -> StreamingQuery:
-        parsed = payloads.parse_responses(_responses(self.spark, responses, pace)).drop("fingerprint", "is_fatal")
-        return start(parsed, f"{self.folder}/checkpoint", self._apply_batch, pace)
+    def start(self, responses: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start assembling what arrives in `responses`, or go on where the last start stopped."""
+
+        def parse(rows: DataFrame) -> DataFrame:
+            return payloads.parse_responses(rows).drop("fingerprint", "is_fatal")
 
-    def _apply_batch(self, batch: DataFrame, marks: Marks) -> None:
-        with cached(batch):
-            self.quarantine.upsert(payloads.quarantined(batch), payloads.RESPONSE_KEY, marks)
-            arrived = payloads.usable_parts(batch)
+        feed = Feed(self.spark, responses, schemas.API_RESPONSES, parse)
+        return feed.start(self._apply_batch, f"{self.folder}/checkpoint", pace)
+
+    def _apply_batch(self, parsed: DataFrame, marks: Marks) -> None:
+        with cached(parsed):
+            self.quarantine.upsert(payloads.quarantined(parsed), payloads.RESPONSE_KEY, marks)
+            arrived = payloads.usable_parts(parsed)
             parts = Table(self.spark, f"{self.folder}/parts", arrived.schema.toNullable())
             earlier = parts.read().join(arrived.select("request_id").distinct(), "request_id", "left_semi")
             assembled = payloads.snapshots(payloads.requests(earlier.unionByName(arrived)))
@@ -58,10 +60,10 @@ class RepoSnapshotStream:
 
 @dataclass(frozen=True)
 class FailureAlertStream:
-    """Raises and closes `alerts` for endpoints of repositories whose calls keep failing.
+    """Raises and closes alerts for endpoints of repositories whose calls keep failing.
 
-    A late response can lengthen, split or cancel any streak, so the `attempts` are logged, and the alerts of
-    every repository and endpoint that a batch touches are derived again from its log.
+    A late response can lengthen, split or cancel any streak, so the attempts are logged without their bodies, and
+    the alerts of every repository and endpoint that a batch touches are derived again from its log.
     """
 
     spark: SparkSession
@@ -69,46 +71,45 @@ class FailureAlertStream:
 
     @property
     def alerts(self) -> Table:
+        """One row per streak of failures; `recovered_at` is null while it is open."""
         return Table(self.spark, f"{self.folder}/alerts", schemas.FAILURE_ALERTS)
 
-    def start(self, responses: str, pace: Pace = Pace()) -> StreamingQuery:
-        attempts = collection.attempts(_responses(self.spark, responses, pace))
-        return start(attempts, f"{self.folder}/checkpoint", self._apply_batch, pace)
+    def start(self, responses: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start watching what arrives in `responses`, or go on where the last start stopped."""
+        feed = Feed(self.spark, responses, schemas.API_RESPONSES, collection.attempts)
+        return feed.start(self._apply_batch, f"{self.folder}/checkpoint", pace)
 
-    def _apply_batch(self, batch: DataFrame, marks: Marks) -> None:
-        attempts = Table(self.spark, f"{self.folder}/attempts", batch.schema.toNullable())
-        touched = batch.select(*collection.CALL_KEY).distinct()
-        known = attach(attempts.read(), touched, collection.CALL_KEY, "left_semi").unionByName(batch)
+    def _apply_batch(self, arrived: DataFrame, marks: Marks) -> None:
+        attempts = Table(self.spark, f"{self.folder}/attempts", arrived.schema.toNullable())
+        touched = arrived.select(*collection.CALL_KEY).distinct()
+        known = attach(attempts.read(), touched, collection.CALL_KEY, "left_semi").unionByName(arrived)
 
         def renewed(alerts: DataFrame) -> DataFrame:
             others = attach(alerts, touched, collection.CALL_KEY, "left_anti")
             return others.unionByName(collection.failure_streaks(known))
 
         self.alerts.rewrite(renewed, marks)
-        attempts.append(batch, marks)
+        attempts.append(arrived, marks)
 
 
 @dataclass(frozen=True)
 class MartStream:
-    """Keeps a `mart` with one row per library current. An older snapshot that comes late never wins."""
+    """Keeps a mart with one row per library current. An older snapshot that comes late never wins."""
 
     spark: SparkSession
     folder: str
 
     @property
     def mart(self) -> Table:
+        """Every library's newest snapshot, its yearly downloads, and the number of its snapshots so far."""
         return Table(self.spark, f"{self.folder}/mart", schemas.LIVE_MART)
 
-    def start(self, repo_snapshots: str, download_snapshots: str, pace: Pace = Pace()) -> StreamingQuery:
-        snapshots = stream_input(self.spark, repo_snapshots, schemas.REPO_SNAPSHOTS, pace.files_per_batch)
-        download_rows = read_input(self.spark, download_snapshots, schemas.DOWNLOAD_SNAPSHOTS)
-        changed = (
-            history.dated(snapshots)
-            .groupBy("name")
-            .agg(history.latest_snapshot().alias("latest"), F.count("*").alias("snapshots_seen"))
-            .join(max_per_key(download_rows, ["name"], "downloads_last_year"), "name", "left")
-            .select("name", "latest.*", "downloads_last_year", "snapshots_seen")
-            .select(*schemas.LIVE_MART.names)
-        )
-        checkpoint = f"{self.folder}/checkpoint"
-        return start(changed, checkpoint, lambda batch, _: self.mart.upsert(batch, ["name"]), pace, "update")
+    def start(self, repo_snapshots: str, download_snapshots: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Start merging what arrives in `repo_snapshots`, or go on where the last start stopped."""
+
+        def apply_batch(snapshots: DataFrame, marks: Marks) -> None:
+            download_rows = read_input(self.spark, download_snapshots, schemas.DOWNLOAD_SNAPSHOTS)
+            self.mart.merge(live_mart.library_rows(snapshots, download_rows), live_mart.add_library_rows, marks)
+
+        feed = Feed(self.spark, repo_snapshots, schemas.REPO_SNAPSHOTS, dated)
+        return feed.start(apply_batch, f"{self.folder}/checkpoint", pace)

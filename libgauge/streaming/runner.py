@@ -1,12 +1,16 @@
-"""Starting a stream whose batches are committed to tables."""
+"""Starting streams whose batches are committed to tables."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from libgauge.sources.table import Marks
+from libgauge.sources.inputs import is_committed_table, stream_input
+from libgauge.sources.table import Marks, Table
+
+ApplyBatch = Callable[[DataFrame, Marks], object]
 
 
 @dataclass(frozen=True)
@@ -17,18 +21,43 @@ class Pace:
     files_per_batch: int = 1_000
 
 
-def start(
-    rows: DataFrame,
-    checkpoint: str,
-    apply_batch: Callable[[DataFrame, Marks], object],
-    pace: Pace,
-    output_mode: str = "append",
-) -> StreamingQuery:
+CATCH_UP = Pace()
+
+
+def start(rows: DataFrame, apply_batch: ApplyBatch, checkpoint: str, pace: Pace, mode: str = "append") -> StreamingQuery:
     """Start a stream. `apply_batch` gets each batch with marks that make the tables take it in only once."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, {"batch": batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).foreachBatch(on_batch).start()
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The rows that arrive at a location: files that land in a folder, or appends to a committed table.
+
+    `prepare` filters and projects them row by row. It is applied at the source, where it can prune the scan.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+    prepare: Callable[[DataFrame], DataFrame]
+
+    def start(self, apply_batch: ApplyBatch, checkpoint: str, pace: Pace) -> StreamingQuery:
+        """Hand every batch of prepared rows to `apply_batch`."""
+        if not is_committed_table(self.spark, self.location):
+            rows = stream_input(self.spark, self.location, self.schema, pace.files_per_batch)
+            return start(self.prepare(rows), apply_batch, checkpoint, pace)
+
+        # A table's folder also holds failed writes and rewritten rows, so the stream follows its commits instead.
+        table = Table(self.spark, self.location, self.schema)
+
+        def apply_commits(commits: DataFrame, marks: Marks) -> None:
+            versions = [commit.version for commit in commits.collect()]
+            apply_batch(self.prepare(table.read_appended(versions)), marks)
+
+        return start(table.stream_versions(pace.files_per_batch), apply_commits, checkpoint, pace)

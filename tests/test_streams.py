@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from libgauge.jobs.collection import landing_table
+from libgauge.jobs.staging import Staging
 from libgauge.queries import quality_sql, streams_sql
 from libgauge.queries.common import AS_OF
 from libgauge.queries.common_sql import REGISTERED_DOWNLOADS
+from libgauge.queries.streams import LIVE_MART_COLUMNS
+from libgauge.sources.inputs import Dataset
 from libgauge.sources.table import Table
 from libgauge.streaming.downloads import BurstStream, DownloadCountStream, FourWeekStream
 from libgauge.streaming.repositories import FailureAlertStream, MartStream, RepoSnapshotStream
@@ -87,4 +91,35 @@ def test_failure_alerts(spark, odd, feed, tmp_path):
 def test_live_mart(spark, odd, feed, tmp_path):
     stream, downloads = MartStream(spark, str(tmp_path)), f"{odd}/pypi_download_stats.parquet"
     feed("github_repo_metrics", lambda source: stream.start(source, downloads, ONE_FILE_AT_A_TIME), stream.mart)
-    assert_matches_sql(stream.mart.read(), odd, streams_sql.STREAM_MART_UPSERT)
+    assert_matches_sql(stream.mart.read().select(*LIVE_MART_COLUMNS), odd, streams_sql.STREAM_MART_UPSERT)
+
+
+def test_the_live_mart_follows_staging_but_not_its_failed_writes_or_rewrites(spark, odd, tmp_path):
+    staged, snapshots = Staging(spark, str(tmp_path / "staging")).repo_snapshots, Dataset(spark, odd).repo_snapshots
+    stream, downloads = MartStream(spark, str(tmp_path / "live")), f"{odd}/pypi_download_stats.parquet"
+    staged.append(snapshots.where("stars < 3"))
+    stream.start(staged.location, downloads).awaitTermination()
+    staged.write_files(snapshots)
+    staged.append(snapshots.where("stars IS NULL"))
+    staged.compact()
+    staged.append(snapshots.where("stars >= 3"))
+    stream.start(staged.location, downloads, ONE_FILE_AT_A_TIME).awaitTermination()
+    assert_matches_sql(stream.mart.read().select(*LIVE_MART_COLUMNS), odd, streams_sql.STREAM_MART_UPSERT)
+
+
+def test_snapshots_and_alerts_follow_the_landing_table(spark, odd, tmp_path):
+    landing, responses = landing_table(spark, str(tmp_path / "landing")), Dataset(spark, odd).responses
+    assembler, watcher = RepoSnapshotStream(spark, str(tmp_path / "a")), FailureAlertStream(spark, str(tmp_path / "w"))
+    for part in ("endpoint <> 'repo'", "endpoint = 'repo'"):
+        landing.append(responses.where(part))
+        assembler.start(landing.location).awaitTermination()
+        watcher.start(landing.location).awaitTermination()
+    assert_matches_sql(assembler.snapshots.read(), odd, streams_sql.STREAM_REPO_SNAPSHOTS)
+    assert_matches_sql(watcher.alerts.read(), odd, streams_sql.STREAM_FAILURE_STREAKS)
+
+
+def test_the_count_stream_refuses_a_committed_table(spark, odd, tmp_path):
+    events = Table(spark, str(tmp_path / "events"))
+    events.append(Dataset(spark, odd).downloads)
+    with pytest.raises(ValueError, match="committed table"):
+        DownloadCountStream(spark, str(tmp_path)).start(events.location, f"{odd}/library_registry.parquet", AS_OF)

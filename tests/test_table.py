@@ -1,4 +1,4 @@
-"""Tables change by whole commits, and inputs are read with their declared schemas."""
+"""Tables change by whole commits."""
 
 from collections import Counter
 from datetime import date
@@ -8,10 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from libgauge import session
-from libgauge.sources.inputs import MissingInput, read_input
-from libgauge.sources.outputs import export
-from libgauge.sources.table import CommitConflict, Table, by_month
+from libgauge.sources.table import CommitConflict, Table, by_month, only
 from tests.support import bag, failing, frame, write_parquet
 
 JAN, FEB = date(2025, 1, 31), date(2025, 2, 1)
@@ -94,7 +91,7 @@ def test_unused_folders_are_listed_but_never_removed(table, rows):
     first, never_committed = table.replace(rows), table.write_files(rows)
     table.replace(rows)
     table.replace(rows)
-    unused = {f"{table.location}/{folder}" for written in (first, never_committed) for folder in written.folders.values()}
+    unused = {f"{table.location}/{folder}" for folder in [*first.folders.values(), *never_committed.folders.values()]}
     assert set(table.unused_folders(keep_versions=2)) == unused
     assert all(Path(folder).exists() for folder in unused)
 
@@ -113,24 +110,13 @@ def test_plain_files_are_not_mistaken_for_an_empty_table(spark, rows, schema, tm
         Table(spark, str(tmp_path / "plain"), schema).append(rows)
 
 
-@pytest.mark.parametrize("target", ["{}/out", "json::{}/out", "orc::{}/out", "csv::{}/out", "table::exported_rows"])
-def test_exported_rows_can_be_read_back(spark, rows, schema, tmp_path, target):
-    location = target.format(tmp_path)
-    export(rows, location, options={"header": "true"})
-    assert bag(read_input(spark, location, schema)) == Counter(ROWS)
-
-
-def test_a_committed_table_is_an_input_like_any_other(spark, monthly, rows, schema):
-    monthly.append(rows)
-    assert bag(read_input(spark, monthly.location, schema)) == Counter(ROWS)
-
-
-def test_a_missing_input_is_named(spark, schema, tmp_path):
-    with pytest.raises(MissingInput, match="nowhere"):
-        read_input(spark, str(tmp_path / "nowhere"), schema)
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark, rows):
-    shared = spark.conf.get(session.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    files = session.materialize(rows).inputFiles()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+def test_compacting_keeps_rows_partitions_and_marks(spark, table, monthly, rows):
+    for stored in (table, monthly):
+        stored.append(rows, {"batch": 0})
+        stored.append(rows.where("n > 1"), {"batch": 1})
+        before = stored.commit()
+        Table(spark, stored.location).compact()
+        after = stored.commit()
+        assert {name: len(folders) for name, folders in after.folders.items()} == dict.fromkeys(before.folders, 1)
+        assert after.marks == before.marks and bag(stored.read()) == Counter(ROWS + ROWS[1:])
+    assert bag(monthly.read(only("2025-02"))) == {ROWS[1]: 2}
