@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import get_args
 
@@ -26,6 +27,48 @@ log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "GITHUB_TOKEN"
 
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "api_url": "base address of the repository API",
+    "append": "add to an existing target instead of refusing it",
+    "as_of": "last day of the download windows",
+    "before": "use only the repository snapshots from before this day",
+    "clean": "folder of the table of clean rows",
+    "collect": f"call the repository API first, with the token in {TOKEN_VARIABLE}",
+    "dataset": "folder that holds the six source tables as <table>.parquet",
+    "documents": "documents::<folder of JSON files>, or the location of a table of submissions",
+    "download_snapshots": "location of the download snapshots",
+    "downloads": "location of the download events",
+    "entries": "folder of the table of accepted entries",
+    "first": "a day in the first month",
+    "folder": "folder for the stream's tables and checkpoint",
+    "interval": "keep running and look for new input this often, such as '5 minutes'",
+    "keep_from": "first day whose snapshots all stay",
+    "keep_versions": "how many of the newest versions must stay readable",
+    "landing": "folder of the table of raw responses",
+    "last": "a day in the last month",
+    "ledger": "folder of the counts that are kept between runs",
+    "loaded_through": "take in only the loads through this day",
+    "mart": "folder of the mart",
+    "name": "name of the query, as list-queries prints it",
+    "one_row_per_library": "break ties, and show the newest download snapshot instead of the highest",
+    "output": "where to write the result",
+    "quarantine": "folder of the table of rejected rows",
+    "registry": "a .json document, or the location of a table of entries",
+    "repo_snapshots": "location of the repository snapshots",
+    "responses": "location of the raw API responses",
+    "rollup": "folder of the table of daily counts",
+    "run_date": "day of the collection run",
+    "run_id": "name of the run; what a run has written is not written again",
+    "series": "folder of the table of weekly commits",
+    "since": "first day of the snapshots to merge",
+    "snapshots": "folder of the table of dated download snapshots",
+    "staging": "folder of the staging tables",
+    "table": "folder of a table that a job has written",
+    "view": "name of a view in Spark's catalog that shows the table's newest version",
+    "worklist": "folder of the table of calls to make again",
+}
+
 
 def _api(base_url: str) -> RepositoryApi:
     if not os.environ.get(TOKEN_VARIABLE):
@@ -45,11 +88,22 @@ def run_refresh(
     run_id: str | None = None,
     collect: bool = False,
     api_url: str = PUBLIC_API,
+    view: str | None = None,
 ) -> None:
-    """Stage both sources and rebuild the mart. With --collect, call the repository API first."""
-    locations = registry, responses, downloads, staging, mart
-    api = _api(api_url) if collect else None
-    refresh.run_refresh(spark, refresh.RefreshSettings(*locations, as_of or dates.today(), run_date, run_id, api))
+    """Stage both sources and rebuild the mart, by default as of today. A failed phase stops no later one."""
+    settings = refresh.RefreshSettings(
+        registry=registry,
+        responses=responses,
+        downloads=downloads,
+        staging=staging,
+        mart=mart,
+        as_of=as_of or dates.today(),
+        run_date=run_date,
+        run_id=run_id,
+        api=_api(api_url) if collect else None,
+        view=view,
+    )
+    refresh.run_refresh(spark, settings)
 
 
 def collect(
@@ -66,11 +120,6 @@ def stage_strictly(spark: SparkSession, responses: str, staging: str) -> None:
         raise ValueError(f"These runs were not staged: {', '.join(failed)}")
 
 
-def merge_commit_weeks(spark: SparkSession, responses: str, series: str) -> None:
-    """Merge the landed runs that it lacks into the weekly commit table."""
-    repo_snapshots.merge_commit_weeks(spark, responses, series)
-
-
 def stream_counts(
     spark: SparkSession, downloads: str, registry: str, folder: str, as_of: date, interval: str | None = None
 ) -> None:
@@ -111,7 +160,7 @@ def query(spark: SparkSession, name: str, dataset: str, as_of: date | None = Non
     """Run a ready-made query on a dataset folder, and show its first rows or write all of them to --output."""
     queries = all_queries()
     if name not in queries:
-        raise ValueError(f"There is no query {name}. Choose from: {', '.join(sorted(queries))}")
+        raise ValueError(f"There is no query {name}; list-queries prints all of them")
     if as_of and "as_of" not in inspect.signature(queries[name]).parameters:
         raise ValueError(f"{name} does not depend on a date")
     rows = queries[name](spark, dataset, as_of) if as_of else queries[name](spark, dataset)
@@ -121,9 +170,25 @@ def query(spark: SparkSession, name: str, dataset: str, as_of: date | None = Non
         rows.show()
 
 
-def export(spark: SparkSession, table: str, output: str, mode: str = "error") -> None:
+def list_queries() -> None:
+    """Print the ready-made queries and what they return."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name:<32} {_first_line(function)}")
+
+
+def export(spark: SparkSession, table: str, output: str, append: bool = False) -> None:
     """Copy the newest version of a table to a path, a catalog table or a warehouse."""
-    outputs.export(Table(spark, table).read(), output, mode)
+    outputs.export(Table(spark, table).read(), output, append)
+
+
+def publish_view(spark: SparkSession, table: str, view: str) -> None:
+    """Point a view in Spark's catalog at the newest version of a table."""
+    outputs.publish_view(Table(spark, table), view)
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Merge the small files that many appends have left in a table."""
+    Table(spark, table).compact()
 
 
 def list_unused(spark: SparkSession, table: str, keep_versions: int = 2) -> None:
@@ -147,7 +212,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "validate-staging": staging_jobs.validate_repo_snapshots,
     "quarantine-responses": repo_snapshots.quarantine_responses,
     "refetch-worklist": collection.write_refetch_worklist,
-    "merge-commit-weeks": merge_commit_weeks,
+    "merge-commit-weeks": repo_snapshots.merge_commit_weeks,
     "load-registry": registry.load_registry_documents,
     "merge-registry": registry.merge_registry_documents,
     "assign-ids": registry.key_staging_by_id,
@@ -162,41 +227,69 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-alerts": stream_alerts,
     "stream-mart": stream_mart,
     "query": query,
+    "list-queries": list_queries,
     "export": export,
+    "publish-view": publish_view,
+    "compact": compact,
     "list-unused": list_unused,
 }
 
 
+def _first_line(function: Callable[..., object]) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag, meaning = "--" + parameter.name.replace("_", "-"), OPTION_HELP[parameter.name]
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is bool:
-        parser.add_argument(flag, action="store_true")
-    else:
-        convert = date.fromisoformat if kind is date else kind
-        parser.add_argument(flag, type=convert, required=parameter.default is parameter.empty, default=parameter.default)
+        parser.add_argument(flag, action="store_true", help=meaning)
+        return
+    reading = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"} if kind is date else {"type": kind}
+    is_required = parameter.default is parameter.empty
+    parser.add_argument(flag, required=is_required, default=parameter.default, help=meaning, **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("libgauge", description="Metrics about software libraries, on Apache Spark.")
+    parser.add_argument("--log-file", help="also append the log to this file")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        _spark, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            _add_option(command, parameter)
+        command = commands.add_parser(name, help=_first_line(job), description=inspect.getdoc(job))
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.annotation is not SparkSession:
+                _add_option(command, parameter)
     return parser
 
 
+@contextmanager
+def _logging(log_file: str | None) -> Iterator[None]:
+    """Send the library's log to the console, and to a file if one is named."""
+    library_log = logging.getLogger("libgauge")
+    library_log.setLevel(logging.INFO)
+    handlers = [logging.StreamHandler(), *([logging.FileHandler(log_file)] if log_file else [])]
+    for handler in handlers:
+        handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+        library_log.addHandler(handler)
+    try:
+        yield
+    finally:
+        for handler in handlers:
+            library_log.removeHandler(handler)
+            handler.close()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 0 only if all of it succeeded."""
     options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("libgauge").setLevel(logging.INFO)
-    try:
-        COMMANDS[options.pop("command")](SparkSession.getActiveSession() or build_session(), **options)
-    except (ValueError, FileNotFoundError, refresh.RefreshFailed) as error:
-        log.error("%s", error)
-        return 1
+    job = COMMANDS[options.pop("command")]
+    if "spark" in inspect.signature(job).parameters:
+        options["spark"] = SparkSession.getActiveSession() or build_session()
+    with _logging(options.pop("log_file")):
+        try:
+            job(**options)
+        except (ValueError, FileNotFoundError, refresh.RefreshFailed) as error:
+            log.error("%s", error)
+            return 1
     return 0

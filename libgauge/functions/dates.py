@@ -22,11 +22,13 @@ def today() -> date:
 
 
 def days_before(day: date, days: int) -> date:
+    """The date that lies so many days earlier."""
     return day - timedelta(days=days)
 
 
-def day_after(day: date) -> date:
-    return day + timedelta(days=1)
+def days_after(day: date, days: int) -> date:
+    """The date that lies so many days later."""
+    return day + timedelta(days=days)
 
 
 def month_before(day: date) -> date:
@@ -101,7 +103,7 @@ def from_day(instant: str, day: date) -> Column:
 
 def through_day(instant: str, day: date) -> Column:
     """Whether a timestamp column lies on or before a UTC date."""
-    return before_day(instant, day_after(day))
+    return before_day(instant, days_after(day, 1))
 
 
 def on_days(instant: str, first: date, last: date) -> Column:

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def landing_table(spark: SparkSession, location: str) -> Table:
+    """The raw responses, one partition per run."""
     return Table(spark, location, schemas.API_RESPONSES, by_day(F.col("run_date"), "endpoint"))
 
 

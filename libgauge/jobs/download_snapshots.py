@@ -21,6 +21,7 @@ LOADED_THROUGH = "loaded through"
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
+    """The download events at a location."""
     return read_input(spark, location, schemas.FILE_DOWNLOADS)
 
 
@@ -48,6 +49,7 @@ def stage_download_snapshots(
 
 
 def rollup_table(spark: SparkSession, location: str) -> Table:
+    """The downloads per project and day, one partition per month."""
     layout = by_month(F.col("download_day"), "download_day", "pypi_name")
     return Table(spark, location, schemas.DAILY_DOWNLOADS, layout)
 
@@ -97,6 +99,7 @@ def update_rollup(spark: SparkSession, downloads: str, rollup: str, loaded_throu
 
 
 def dated_snapshot_table(spark: SparkSession, location: str) -> Table:
+    """Download snapshots that carry their date, one partition per date."""
     return Table(spark, location, schemas.DATED_DOWNLOAD_SNAPSHOTS, by_day(F.col("as_of"), "pypi_name"))
 
 

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def mart_table(spark: SparkSession, location: str) -> Table:
+    """The wide table that analysts read."""
     return Table(spark, location, schemas.MART)
 
 
@@ -50,6 +51,7 @@ def rebuild_mart(
 
 
 def snapshots_since(spark: SparkSession, staging: str, since: date) -> DataFrame:
+    """The staged repository snapshots that were collected on or after a UTC date."""
     return Staging(spark, staging).repo_snapshots.read().where(dates.from_day("collected_at", since))
 
 
@@ -57,12 +59,14 @@ def merge_into_mart(spark: SparkSession, staging: str, mart: str, since: date) -
     """Rebuild only the mart rows of the libraries that have repository snapshots from `since` on."""
     new_snapshots = snapshots_since(spark, staging, since)
     download_rows = Staging(spark, staging).download_snapshots.read()
-    written = mart_table(spark, mart).rewrite(lambda rows: plans.with_names_replaced(rows, new_snapshots, download_rows))
+    table = mart_table(spark, mart)
+    written = table.rewrite(lambda rows: plans.with_names_replaced(rows, new_snapshots, download_rows))
     log.info("The mart now has %d rows", written.rows)
     return written
 
 
 def month_end_table(spark: SparkSession, location: str) -> Table:
+    """Each library's state at the ends of months, one partition per month."""
     return Table(spark, location, layout=by_day(F.col("month_end"), "name"))
 
 

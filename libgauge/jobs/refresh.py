@@ -16,9 +16,10 @@ from pyspark.sql import SparkSession
 from libgauge.functions import dates
 from libgauge.jobs.collection import collect_responses
 from libgauge.jobs.download_snapshots import stage_download_snapshots
-from libgauge.jobs.mart import rebuild_mart
+from libgauge.jobs.mart import mart_table, rebuild_mart
 from libgauge.jobs.repo_snapshots import stage_repo_snapshots
 from libgauge.sources.api import RepositoryApi
+from libgauge.sources.outputs import publish_view
 from libgauge.sources.table import Written
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,7 @@ class RefreshSettings:
 
     With an `api`, the run first lands its own responses in `responses` and stages those. Without one it stages
     what is there: the run of `run_date`, or everything. Runs are told apart by `run_id`, by default the date.
+    A `view` in Spark's catalog, if one is named, is pointed at every new mart.
     """
 
     registry: str
@@ -47,8 +49,10 @@ class RefreshSettings:
     run_date: date | None = None
     run_id: str | None = None
     api: RepositoryApi | None = None
+    view: str | None = None
 
     def check(self) -> None:
+        """Raise `InvalidSettings` for anything that would make the run fail or damage a table."""
         names = ("registry", "responses", "downloads", "staging", "mart")
         locations = {name: (getattr(self, name) or "").rstrip("/") for name in names}
         if missing := [name for name, location in locations.items() if not location]:
@@ -61,6 +65,8 @@ class RefreshSettings:
 
 @dataclass(frozen=True)
 class PhaseResult:
+    """What one phase did. `error` is set if it failed."""
+
     phase: str
     rows_written: int
     seconds: float
@@ -70,9 +76,15 @@ class PhaseResult:
     def status(self) -> str:
         return "FAILED" if self.error else "SUCCESS"
 
+    def __str__(self) -> str:
+        outcome = f"{self.phase:<8} {self.status:<8} {self.rows_written:>12,} rows {self.seconds:8.1f} s"
+        return f"{outcome}  {self.error}" if self.error else outcome
+
 
 @dataclass(frozen=True)
 class Summary:
+    """The results of all phases. As text it is a small table for the log."""
+
     phases: list[PhaseResult]
 
     @property
@@ -84,12 +96,8 @@ class Summary:
         return "SUCCESS" if self.succeeded else "PARTIAL/FAILED"
 
     def __str__(self) -> str:
-        lines = [
-            f"{phase.phase:<8} {phase.status:<8} {phase.rows_written:>12,} rows {phase.seconds:8.1f} s  {phase.error or ''}"
-            for phase in self.phases
-        ]
         overall = f"{self.status} after {sum(phase.seconds for phase in self.phases):.1f} s"
-        return "\n".join([*map(str.rstrip, lines), overall])
+        return "\n".join([*map(str, self.phases), overall])
 
 
 class RefreshFailed(RuntimeError):
@@ -125,12 +133,19 @@ def run_phases(spark: SparkSession, settings: RefreshSettings) -> Iterator[Phase
         inputs = (settings.registry, settings.downloads)
         return stage_download_snapshots(spark, *inputs, settings.staging, settings.as_of, run_id)
 
+    def mart() -> Written:
+        written = rebuild_mart(spark, settings.staging, settings.mart, run_id=run_id)
+        if settings.view:
+            publish_view(mart_table(spark, settings.mart), settings.view)
+        return written
+
     yield _attempt(REPOSITORIES, repositories)
     yield _attempt(DOWNLOADS, downloads)
-    yield _attempt(MART, lambda: rebuild_mart(spark, settings.staging, settings.mart, run_id=run_id))
+    yield _attempt(MART, mart)
 
 
 def _attempt(phase: str, work: Callable[[], Written]) -> PhaseResult:
+    log.info("Phase %s starts", phase)
     started = time.monotonic()
     try:
         return PhaseResult(phase, work().rows, time.monotonic() - started)

@@ -53,6 +53,7 @@ def load_registry_documents(spark: SparkSession, documents: str, entries: str, q
 
 
 def stored_registry(spark: SparkSession, location: str) -> Table:
+    """The registry that documents are merged into. Every job accepts its location as a registry."""
     return Table(spark, location, schemas.MERGED_REGISTRY)
 
 
@@ -76,6 +77,8 @@ def _assign_ids(table: Table, names: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class KeyedStaging:
+    """The table of library ids, and both staging tables with `library_id` added."""
+
     ids: Table
     repo_snapshots: Table
     download_snapshots: Table

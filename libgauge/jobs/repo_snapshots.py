@@ -113,16 +113,20 @@ def quarantine_responses(spark: SparkSession, responses: str, quarantine: str) -
 
 
 def weekly_commits_table(spark: SparkSession, location: str) -> Table:
+    """Each library's commits per week, one partition per month."""
     return Table(spark, location, schemas.WEEKLY_COMMITS, by_month(F.col("week_start"), *commits.WEEK_KEY))
 
 
-def merge_commit_weeks(spark: SparkSession, responses: str, series: str, runs: Sequence[date] | None = None) -> Written:
-    """Merge finished runs, by default all that have landed, into the weekly commit table. Each is taken in once."""
+def merge_commit_weeks(spark: SparkSession, responses: str, series: str) -> Written:
+    """Merge the landed runs that it lacks into the weekly commit table.
+
+    Each run is taken in once, so start this when no run is still landing.
+    """
     table, landed = weekly_commits_table(spark, series), read_responses(spark, responses)
-    new_runs = _not_yet_in(table, run_dates(landed) if runs is None else runs)
+    new_runs = _not_yet_in(table, run_dates(landed))
     if not new_runs:
         return Written()
     weeks = commits.combine_weeks(commits.reported_weeks(landed.where(F.col("run_date").isin(new_runs))))
-    written = table.merge(weeks, lambda stored, new: commits.combine_weeks(stored.unionByName(new)), _marks_of_runs(new_runs))
+    written = table.merge(weeks, commits.add_weeks, _marks_of_runs(new_runs))
     log.info("Merged %d runs into the weekly commits", len(new_runs))
     return written

@@ -20,6 +20,7 @@ def run_marks(run_id: str | None) -> Marks | None:
 
 
 def quarantine_table(spark: SparkSession, location: str) -> Table:
+    """Malformed responses with their original bodies, one partition per run."""
     return Table(spark, location, schemas.QUARANTINED_RESPONSES, by_day(F.col("run_date")))
 
 
@@ -32,14 +33,17 @@ class Staging:
 
     @property
     def repo_snapshots(self) -> Table:
+        """One row per library and collection, only ever appended to."""
         return Table(self.spark, f"{self.folder}/github_repo_metrics", schemas.REPO_SNAPSHOTS)
 
     @property
     def download_snapshots(self) -> Table:
+        """One row per package and run, only ever appended to. The rows carry no time."""
         return Table(self.spark, f"{self.folder}/pypi_download_stats", schemas.DOWNLOAD_SNAPSHOTS)
 
     @property
     def quarantine(self) -> Table:
+        """The responses that were set aside while staging."""
         return quarantine_table(self.spark, f"{self.folder}/quarantined_responses")
 
 
@@ -53,6 +57,8 @@ def adopt_staging(spark: SparkSession, repo_snapshots: str, download_snapshots:
 
 @dataclass(frozen=True)
 class Thinned:
+    """How many rows a thinning kept and removed."""
+
     kept: int
     removed: int
 

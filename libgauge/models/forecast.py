@@ -25,12 +25,14 @@ def forecast_downloads(downloads: DataFrame, registry: DataFrame, first_week: da
     days_ahead = F.datediff(dates.utc_day("timestamp"), F.lit(first_week))
     week = F.greatest(F.floor(days_ahead / 7), F.lit(-HISTORY_WEEKS - 1)).cast("int")
     weekly = (
-        downloads.where(dates.before_day("timestamp", dates.days_before(first_week, -7 * weeks)))
+        downloads.where(dates.before_day("timestamp", dates.days_after(first_week, 7 * weeks)))
         .groupBy(package(), week.alias("week"))
         .agg(F.count("*").alias("downloads"))
     )
     by_week = F.map_from_entries(F.collect_list(F.struct("week", "downloads")))
-    series = of_registered(weekly, registry).groupBy("pypi_name").agg(by_week.alias("by_week"), F.min("week").alias("since"))
+    series = (
+        of_registered(weekly, registry).groupBy("pypi_name").agg(by_week.alias("by_week"), F.min("week").alias("since"))
+    )
 
     def count_in(week: Column) -> Column:
         return F.coalesce(F.try_element_at("by_week", week), F.lit(0))

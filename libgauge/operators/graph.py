@@ -61,7 +61,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             break
         open_before = measured["open"]
     done = F.col("done")
-    return paths.select("node", F.when(done, F.col("reached")).alias("root"), F.when(done, F.col("depth")).alias("depth"))
+    root, depth = F.when(done, F.col("reached")), F.when(done, F.col("depth"))
+    return paths.select("node", root.alias("root"), depth.alias("depth"))
 
 
 def _double_paths(paths: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def refetch_worklist(registry: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(greatest_of([*ATTEMPT_ORDER, "status_code"]).alias("last"), F.count("*").alias("failures"))
     )
 
-    repositories = without_nulls(registry, "github_owner", "github_repo").select("github_owner", "github_repo").distinct()
+    named = ("github_owner", "github_repo")
+    repositories = without_nulls(registry, *named).select(*named).distinct()
     wanted = repositories.toDF("owner", "repo").withColumn("endpoint", F.explode(F.lit(list(schemas.ENDPOINTS))))
     next_action = (
         F.when(F.col("last").isNull(), "first_call")

@@ -55,6 +55,11 @@ def combine_weeks(weeks: DataFrame) -> DataFrame:
     )
 
 
+def add_weeks(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Combine the weeks of two different sets of runs."""
+    return combine_weeks(stored.unionByName(more))
+
+
 def weekly_series(combined: DataFrame) -> DataFrame:
     """Combined weeks for readers: `revised` tells whether the reports of a week disagreed."""
     revised = F.col("least_commits") != F.col("most_commits")

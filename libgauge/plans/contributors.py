@@ -15,12 +15,19 @@ DAMPING = 0.85
 ITERATIONS_PER_CUT = 5
 
 
+def is_bot(item: Column) -> Column:
+    """Whether an element of a contributor list is marked as a bot."""
+    return item["author"]["type"].eqNullSafe("Bot")
+
+
+def is_person(item: Column) -> Column:
+    """Whether an element of a contributor list has an author with an id who is no bot."""
+    return item["author"]["id"].isNotNull() & ~is_bot(item)
+
+
 def people_lists(responses: DataFrame) -> DataFrame:
     """The contributor responses with their `people` as `(person, commits)`; null if the body is no array."""
 
-    def is_person(item: Column) -> Column:
-        return item["author"]["id"].isNotNull() & ~item["author"]["type"].eqNullSafe("Bot")
-
     def contribution(item: Column) -> Column:
         return F.struct(item["author"]["id"].alias("person"), item["total"].alias("commits"))
 
@@ -33,15 +40,10 @@ def memberships(responses: DataFrame) -> DataFrame:
 
     The people of one library come from one response, so a window over a name is bounded by the size of a body.
     """
-    recency = F.when(F.col("people").isNotNull(), F.struct("collected_at", "request_id"))
-    latest = (
-        people_lists(without_nulls(responses, "library_name"))
-        .groupBy(F.col("library_name").alias("name"))
-        .agg(F.max_by("people", recency).alias("people"))
-        .where("people IS NOT NULL")
-    )
-    active = F.filter("people", lambda entry: entry["commits"] > 0)
-    return latest.select("name", F.inline_outer(active)).groupBy("name", "person").agg(F.sum("commits").alias("commits"))
+    latest = payloads.latest_per_library(people_lists(responses), F.col("people"))
+    active = F.filter("latest", lambda entry: entry["commits"] > 0)
+    contributions = latest.select("name", F.inline_outer(active))
+    return contributions.groupBy("name", "person").agg(F.sum("commits").alias("commits"))
 
 
 def concentration(members: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def concentration(members: DataFrame) -> DataFrame:
 
 def overlap(members: DataFrame) -> DataFrame:
     """The pairs of libraries that share at least two people, and the share of all their people that is."""
-    links = materialize(without_nulls(members, "person").select(F.col("name").alias("set"), F.col("person").alias("member")))
+    links = materialize(without_nulls(members, "person").select("name", "person").toDF("set", "member"))
     sizes = links.groupBy("set").count()
     pairs = sets_sharing_two(links).toDF("name_a", "name_b", "shared_people")
     for side in "ab":

@@ -19,10 +19,12 @@ DAY_KEY = ("pypi_name", "download_day")
 
 
 def package() -> Column:
+    """The project of a download, as `pypi_name`."""
     return F.col("file.project").alias("pypi_name")
 
 
 def download_day() -> Column:
+    """The UTC date of a download."""
     return dates.utc_day("timestamp").alias("download_day")
 
 
@@ -89,6 +91,7 @@ def daily_counts(downloads: DataFrame) -> DataFrame:
 
 
 def add_daily_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Add up two sets of `daily_counts`."""
     return stored.unionByName(more).groupBy(*DAY_KEY).agg(F.sum("downloads").alias("downloads"))
 
 

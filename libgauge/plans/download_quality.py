@@ -42,6 +42,19 @@ def feed_health(downloads: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def arrival_curve(downloads: DataFrame) -> DataFrame:
+    """For each month, the share of its downloads that had been loaded so many days after they happened."""
+    days_late = F.greatest(F.datediff(dates.utc_day("loaded_at"), dates.utc_day("timestamp")), F.lit(0))
+    delays = (
+        without_nulls(downloads, "timestamp")
+        .groupBy(dates.utc_month("timestamp").alias("month_start"), days_late.alias("days_late"))
+        .agg(F.count("*").alias("downloads"))
+    )
+    month = Window.partitionBy("month_start")
+    arrived = F.sum("downloads").over(month.orderBy("days_late"))
+    return delays.withColumn("share_arrived", arrived / F.sum("downloads").over(month))
+
+
 def spelling_losses(downloads: DataFrame, registry: DataFrame) -> DataFrame:
     """The downloads that a registered package misses because the feed also knows it under other spellings."""
     canonical_name = canonical_package("pypi_name").alias("canonical_name")

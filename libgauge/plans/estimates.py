@@ -43,7 +43,8 @@ def sampled_download_counts(downloads: DataFrame, registry: DataFrame, as_of: da
 
 def heavy_packages(downloads: DataFrame) -> DataFrame:
     """The projects with more than about 1% of a month's downloads, from a frequent-items sketch per month."""
-    frequent = F.call_function("approx_top_k", F.col("file.project"), F.lit(HEAVY_CANDIDATES), F.lit(HEAVY_ITEMS_TRACKED))
+    sizes = F.lit(HEAVY_CANDIDATES), F.lit(HEAVY_ITEMS_TRACKED)
+    frequent = F.call_function("approx_top_k", F.col("file.project"), *sizes)
     return (
         without_nulls(downloads, "timestamp", "file.project")
         .groupBy(dates.utc_month("timestamp").alias("month_start"))

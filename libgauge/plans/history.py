@@ -16,7 +16,12 @@ from libgauge.plans.registry import of_registered, package_of_name
 ATTRIBUTES = ("github_owner", "github_repository_name", "language")
 STATISTICS = ("total_contributors", "total_commits", "commits_last_year", "commits_last_month")
 SNAPSHOT_KEY = ("name", "collected_at")
-DELTAS = {"stars_change": "stars", "forks_change": "forks", "open_issues_change": "open_issues", "commits_change": "total_commits"}
+DELTAS = {
+    "stars_change": "stars",
+    "forks_change": "forks",
+    "open_issues_change": "open_issues",
+    "commits_change": "total_commits",
+}
 
 # Runs are weekly, so ten days without a snapshot mean that at least one was missed.
 GAP_HOURS = 240
@@ -82,9 +87,8 @@ def month_end_history(
     daily = daily_counts(downloads.where(dates.on_days("timestamp", dates.month_before(first), last)))
     counts = trailing_series(of_registered(daily, registry), ["downloads_last_month"], first, last, monthly=True)
     known_count = F.when(F.col("pypi_name").isNotNull(), F.coalesce("downloads_last_month", F.lit(0)))
-    return attach(states, counts.withColumnRenamed("as_of", "month_end"), ["pypi_name", "month_end"], "left").withColumn(
-        "downloads_last_month", known_count
-    )
+    with_counts = attach(states, counts.withColumnRenamed("as_of", "month_end"), ["pypi_name", "month_end"], "left")
+    return with_counts.withColumn("downloads_last_month", known_count)
 
 
 def attribute_history(repo_snapshots: DataFrame) -> DataFrame:
@@ -165,7 +169,8 @@ def star_growth_leaders(repo_snapshots: DataFrame, since: date, size: int) -> Da
         without_nulls(dated(repo_snapshots), "stars")
         .groupBy("name")
         .agg(latest_snapshot(is_earlier).alias("start"), latest_snapshot(~is_earlier).alias("end"))
-        .select("end.language", "name", F.col("start.stars").alias("stars_before"), F.col("end.stars").alias("stars_after"))
+        .withColumns({"stars_before": F.col("start.stars"), "stars_after": F.col("end.stars")})
+        .select("end.language", "name", "stars_before", "stars_after")
         .withColumn("stars_gained", F.col("stars_after") - F.col("stars_before"))
         .where("stars_gained IS NOT NULL")
     )

@@ -36,7 +36,7 @@ def identity_groups(registry: DataFrame, repo_snapshots: DataFrame, download_sna
     """Group the names that are chained together by having shared a repository or a package at any time."""
 
     def claims(rows: DataFrame, is_registered: bool, owner: Column, target: str) -> DataFrame:
-        return rows.select("name", owner.alias("owner"), F.col(target).alias("target"), F.lit(is_registered).alias("is_registered"))
+        return rows.select("name", owner, target, F.lit(is_registered)).toDF("name", "owner", "target", "is_registered")
 
     # A package is a target without an owner; the slash keeps an owner with an empty name apart from that.
     no_owner, owner = F.lit(""), F.concat("github_owner", F.lit("/"))
@@ -49,7 +49,8 @@ def identity_groups(registry: DataFrame, repo_snapshots: DataFrame, download_sna
     distinct_claims = materialize(without_nulls(all_claims, "name").distinct())
 
     # Linking every claimant to the least one connects them as well as linking all pairs would.
-    shared = with_group_values(without_nulls(distinct_claims, "owner", "target"), ["owner", "target"], low=F.min("name"))
+    claimed = ["owner", "target"]
+    shared = with_group_values(without_nulls(distinct_claims, *claimed), claimed, low=F.min("name"))
     groups = connected_components(shared.where("name > low").select(F.col("name").alias("high"), "low"))
     sizes = groups.groupBy(F.col("component").alias("group_name")).agg((F.count("*") + 1).alias("group_size"))
     grouped = (
@@ -76,7 +77,8 @@ def fork_families(responses: DataFrame) -> DataFrame:
         integer_at("parent.id").alias("parent_id"),
         F.coalesce(integer_at("stargazers_count"), F.lit(0)).alias("stars"),
     )
-    latest = sightings.groupBy("repo_id").agg(greatest_of(["collected_at", "request_id", "parent_id", "stars"]).alias("latest"))
+    last_sighting = greatest_of(["collected_at", "request_id", "parent_id", "stars"])
+    latest = sightings.groupBy("repo_id").agg(last_sighting.alias("latest"))
     repositories = materialize(without_nulls(latest, "repo_id").select("repo_id", "latest.parent_id", "latest.stars"))
 
     links = without_nulls(repositories, "parent_id").select("repo_id", "parent_id").toDF("node", "parent")

@@ -13,10 +13,12 @@ from libgauge.operators.skew import attach, count_copies, sorted_copies
 
 
 def newest_repo_rows(repo_snapshots: DataFrame) -> DataFrame:
+    """Each name's repository snapshots with its latest collection time, ties included."""
     return rows_at_max(repo_snapshots, ["name"], "collected_at")
 
 
 def highest_download_rows(download_snapshots: DataFrame) -> DataFrame:
+    """Each name's download snapshots with its highest yearly count, which need not be the newest; ties included."""
     return rows_at_max(download_snapshots, ["name"], "downloads_last_year")
 
 
@@ -48,7 +50,8 @@ def with_change_type(mart: DataFrame, mart_before: DataFrame, new_snapshots: Dat
     sightings = new_snapshots.select("name", F.lit(True).alias("is_touched")).unionByName(
         mart_before.select("name", F.lit(True).alias("was_present")), allowMissingColumns=True
     )
-    change_type = F.when(F.max("was_present").isNull(), "inserted").when(F.max("is_touched"), "updated").otherwise("kept")
+    was_present, is_touched = F.max("was_present"), F.max("is_touched")
+    change_type = F.when(was_present.isNull(), "inserted").when(is_touched, "updated").otherwise("kept")
     return attach(mart, sightings.groupBy("name").agg(change_type.alias("change_type")), ["name"])
 
 
@@ -56,7 +59,9 @@ def _recency() -> Column:
     """Orders download snapshots newest first. They carry no time, but the all-time count only ever grows."""
     tie_breaks = ("downloads_last_year", "downloads_last_month", "pypi_name")
     nulls_last = [part for name in tie_breaks for part in (F.isnull(name), F.col(name))]
-    return F.when(F.col("total_downloads_alltime").isNotNull(), F.struct(F.bitwise_not("total_downloads_alltime"), *nulls_last))
+    alltime = F.col("total_downloads_alltime")
+    # Flipping the bits reverses the order, and unlike negating it cannot overflow.
+    return F.when(alltime.isNotNull(), F.struct(F.bitwise_not(alltime), *nulls_last))
 
 
 def _newest_download_row() -> Column:

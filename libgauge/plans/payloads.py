@@ -11,6 +11,7 @@ from libgauge import schemas
 from libgauge.functions import json
 from libgauge.functions.arrays import array_sum, last_elements
 from libgauge.functions.text import is_blank
+from libgauge.operators.extremes import without_nulls
 from libgauge.schemas import ENDPOINTS
 
 # The snapshot's columns and the keys of the repository payload that fill them.
@@ -46,6 +47,13 @@ def statistics_arrays(responses: DataFrame, endpoint: str, element: StructType)
     return json.with_array(answered(responses, endpoint), F.col("body"), element)
 
 
+def latest_per_library(responses: DataFrame, value: Column) -> DataFrame:
+    """Per library `name`, the `latest` non-null value among its responses. Ties go to the greatest request id."""
+    values = json.computed_once(without_nulls(responses, "library_name"), "value", value).where("value IS NOT NULL")
+    latest = F.max_by("value", F.struct("collected_at", "request_id"))
+    return values.groupBy(F.col("library_name").alias("name")).agg(latest.alias("latest"))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One narrow row per delivery, holding what the snapshot, the quarantine and the checks need.
 

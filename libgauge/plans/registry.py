@@ -98,7 +98,10 @@ def package_of_name(registry: DataFrame) -> DataFrame:
 
 def conflicts(registry: DataFrame) -> DataFrame:
     """One row per entry and problem: a missing field, or a name, package or repository that another entry has."""
-    claimed = [F.struct(F.lit(problem).alias("problem"), F.array(*by).alias("value")) for problem, by in SHARED_VALUES.items()]
+    claimed = [
+        F.struct(F.lit(problem).alias("problem"), F.array(*fields).alias("value"))
+        for problem, fields in SHARED_VALUES.items()
+    ]
     claims = registry.select("entry_no", F.inline(F.array(*claimed))).where(_all_filled(F.col("value")))
     shared = with_group_values(claims, ["problem", "value"], group_size=F.count("*"), last_entry_no=F.max("entry_no"))
     incomplete = registry.where(~_all_filled(F.array(*REQUIRED_REGISTRY_FIELDS)))

@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libgauge import schemas
+from libgauge.functions import dates
 from libgauge.functions.text import is_blank
 from libgauge.operators.skew import count_copies
+from libgauge.plans.history import SNAPSHOT_KEY, dated
 from libgauge.session import literal_rows
 
+# Stray repeats stay near one row in a hundred, so five times that is a load that ran again.
+DOUBLE_LOAD_SHARE = 0.05
+
 
 def snapshot_rules() -> dict[str, Column]:
     """The rules for a repository snapshot, each as the condition that breaks it."""
@@ -24,7 +29,9 @@ def snapshot_rules() -> dict[str, Column]:
         "negative_count": F.least(*schemas.REPO_COUNTS) < 0,
         "time_order": F.col("updated_at") < F.col("created_at"),
         "month_over_year": F.col("commits_last_month") > F.col("commits_last_year"),
-        "half_pair": half_of("total_contributors", "total_commits") | half_of("commits_last_year", "commits_last_month"),
+        "half_pair": (
+            half_of("total_contributors", "total_commits") | half_of("commits_last_year", "commits_last_month")
+        ),
     }
 
 
@@ -34,6 +41,35 @@ def validated(repo_snapshots: DataFrame) -> DataFrame:
     return count_copies(repo_snapshots).withColumn("reasons", F.nullif(broken, F.lit("")))
 
 
+def run_audit(repo_snapshots: DataFrame) -> DataFrame:
+    """Per UTC week from Monday: the snapshots, their repeats and libraries, and a `verdict` on the week's run.
+
+    A week without any snapshot has a row if the week before it had some and a later week has some again.
+    """
+    monday = F.trunc(dates.utc_day("collected_at"), "week")
+    weeks = (
+        count_copies(dated(repo_snapshots).select(*SNAPSHOT_KEY))
+        .groupBy(monday.alias("week_start"))
+        .agg(
+            F.sum("copies").alias("snapshots"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.count_distinct("name").alias("libraries"),
+        )
+    )
+    week_before = weeks.select(F.date_add("week_start", 7), "libraries").toDF("week_start", "libraries_week_before")
+    verdict = (
+        F.when(2 * F.col("libraries") < F.col("libraries_week_before"), "missing")
+        .when(F.col("repeats") > DOUBLE_LOAD_SHARE * F.col("snapshots"), "loaded_twice")
+        .otherwise("ok")
+    )
+    return (
+        weeks.join(week_before, "week_start", "full")
+        .where(F.col("week_start") <= dated(repo_snapshots).select(F.max(monday)).scalar())
+        .fillna(0)
+        .withColumn("verdict", verdict)
+    )
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values, range and greatest length of every column of the named tables."""
     cells = _union([part for name, rows in tables.items() for part in _cells(name, rows)])
@@ -61,7 +97,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _cells(table_name: str, rows: DataFrame) -> list[DataFrame]:
     """One row per cell, as a `text` or a `number`. Each part reads only the columns of its own type."""
-    forms = [(schemas.TEXT, "text", F.col), (schemas.COUNT, "number", F.col), (schemas.INSTANT, "number", F.unix_micros)]
+    forms = [
+        (schemas.TEXT, "text", F.col),
+        (schemas.COUNT, "number", F.col),
+        (schemas.INSTANT, "number", F.unix_micros),
+    ]
     return [
         rows.select(*(convert(column).alias(column) for column in columns))
         .unpivot([], columns, "column_name", value)

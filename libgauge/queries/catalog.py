@@ -20,4 +20,5 @@ def queries_in(module: ModuleType) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """Every ready-made query, under the name of its function."""
     return {name: query for module in MODULES for name, query in queries_in(module).items()}

@@ -14,32 +14,39 @@ MART_COLUMNS = """
 
 
 def utc_day(instant: str) -> str:
+    """The UTC date of a timestamp."""
     return f"timezone('UTC', {instant})::DATE"
 
 
 def integer(value: str, path: str) -> str:
+    """The JSON value at a path if it is a 64-bit integer, else null."""
     is_integer = f"json_type({value}, '{path}') IN ('BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_integer} THEN TRY_CAST({value} ->> '{path}' AS BIGINT) END"
 
 
 def text(value: str, path: str) -> str:
+    """The JSON value at a path if it is a string, else null."""
     return f"CASE WHEN json_type({value}, '{path}') = 'VARCHAR' THEN {value} ->> '{path}' END"
 
 
 def instant(value: str, path: str) -> str:
+    """The JSON value at a path if it is an ISO 8601 instant, else null."""
     has_zone = rf"regexp_full_match({text(value, path)}, '\d+-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')"
     return f"CASE WHEN {has_zone} THEN TRY_CAST({value} ->> '{path}' AS TIMESTAMPTZ) END"
 
 
 def is_given(value: str, path: str) -> str:
+    """Whether the JSON value at a path is present and not null."""
     return f"coalesce(json_type({value}, '{path}') <> 'NULL', false)"
 
 
 def count_or_zero(key: str) -> str:
+    """An integer of the payload `doc`: 0 if the key is absent, null if it is null or mistyped."""
     return f"CASE WHEN json_type(doc, '$.{key}') IS NULL THEN 0 ELSE {integer('doc', f'$.{key}')} END"
 
 
 def three_counts(as_of: str = "DATE '2025-06-30'") -> str:
+    """The aggregates of a download snapshot."""
     return f"""
         count(*) AS total_downloads_alltime,
         count(*) FILTER (day BETWEEN {as_of} - 28 AND {as_of}) AS downloads_last_month,
@@ -48,6 +55,7 @@ def three_counts(as_of: str = "DATE '2025-06-30'") -> str:
 
 
 def at_max(table: str, column: str) -> str:
+    """Each name's rows with its greatest value of a column."""
     return f"""
         SELECT * FROM {table} WHERE name IS NOT NULL AND {column} IS NOT NULL
         QUALIFY rank() OVER (PARTITION BY name ORDER BY {column} DESC) = 1
@@ -55,13 +63,16 @@ def at_max(table: str, column: str) -> str:
 
 
 def mart_of(repo_table: str, download_table: str) -> str:
+    """The mart of two staging tables."""
     return f"""
         SELECT {MART_COLUMNS}
-        FROM ({at_max(repo_table, "collected_at")}) LEFT JOIN ({at_max(download_table, "downloads_last_year")}) USING (name)
+        FROM ({at_max(repo_table, "collected_at")})
+        LEFT JOIN ({at_max(download_table, "downloads_last_year")}) USING (name)
     """
 
 
 def latest_snapshots(condition: str = "true") -> str:
+    """Each name's one newest repository snapshot among those that meet a condition."""
     return f"""
         SELECT * FROM github_repo_metrics WHERE name IS NOT NULL AND collected_at IS NOT NULL AND {condition}
         QUALIFY row_number() OVER (PARTITION BY name ORDER BY {NEWEST_FIRST}) = 1
@@ -165,12 +176,14 @@ REQUEST_SNAPSHOTS = f"""
     LEFT JOIN ({COMMIT_ACTIVITY_TOTALS}) USING (request_id)
 """
 
+LATEST_CONTRIBUTOR_LISTS = f"""
+    SELECT library_name AS name, doc FROM ({ANSWERED})
+    WHERE endpoint = 'contributors' AND library_name IS NOT NULL AND json_type(doc) = 'ARRAY'
+    QUALIFY row_number() OVER (PARTITION BY library_name ORDER BY collected_at DESC, request_id DESC) = 1
+"""
+
 MEMBERSHIPS = f"""
-    WITH latest AS (
-        SELECT library_name AS name, doc FROM ({ANSWERED})
-        WHERE endpoint = 'contributors' AND library_name IS NOT NULL AND json_type(doc) = 'ARRAY'
-        QUALIFY row_number() OVER (PARTITION BY library_name ORDER BY collected_at DESC, request_id DESC) = 1
-    ), people AS (
+    WITH latest AS ({LATEST_CONTRIBUTOR_LISTS}), people AS (
         SELECT name, {integer("item", "$.author.id")} AS person, sum({integer("item", "$.total")})::BIGINT AS commits
         FROM (SELECT name, unnest(doc -> '$[*]') AS item FROM latest)
         WHERE {integer("item", "$.total")} > 0 AND {text("item", "$.author.type")} IS DISTINCT FROM 'Bot'

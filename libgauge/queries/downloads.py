@@ -17,14 +17,22 @@ TOP_PACKAGES = 100
 
 
 def daily_download_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table of every project's downloads per day."""
+    """The stored table of every project's downloads per day.
+
+    Far smaller than the events, and enough for any window of days. Unregistered projects are included, and
+    downloads without a time form a null day, so a project's rows add up to its all-time count.
+    """
     rollup = scratch_folder(spark, "rollup")
     jobs.rebuild_rollup(spark, Dataset(spark, folder).location("file_downloads"), rollup)
     return jobs.rollup_table(spark, rollup).read()
 
 
 def download_rollup_late_merge(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The daily counts that change when a rollup from a week before `as_of` takes in all later loads."""
+    """The daily counts that change when a rollup from a week before `as_of` takes in all later loads.
+
+    Downloads can arrive months late, so days that looked final still grow. One row per project and day that the
+    merge touched, with its count before and after.
+    """
     downloads = Dataset(spark, folder).location("file_downloads")
     table = jobs.rollup_table(spark, scratch_folder(spark, "rollup"))
     jobs.update_rollup(spark, downloads, table.location, loaded_through=dates.days_before(as_of, 7))
@@ -35,7 +43,11 @@ def download_rollup_late_merge(spark: SparkSession, folder: str, as_of: date = A
 
 
 def download_stats_incremental(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The snapshots of four weekly runs up to `as_of`, each of which reads only what was loaded since the last."""
+    """The snapshots of four weekly runs up to `as_of`, each of which reads only what was loaded since the last.
+
+    Each run counts what had been loaded by the end of its day. A late download therefore shows from the first run
+    that knows it, and earlier snapshots never change.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "incremental")
     inputs = data.location("library_registry"), data.location("file_downloads")
     for weeks_ago in reversed(range(WEEKLY_RUNS)):
@@ -45,7 +57,11 @@ def download_stats_incremental(spark: SparkSession, folder: str, as_of: date = A
 
 
 def download_stats_backfill(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Dated download snapshots for the last eighteen month ends."""
+    """Dated download snapshots for the last eighteen month ends.
+
+    Download staging has no dates, so it cannot say what a count was at a given time. These snapshots are recounted
+    from the events, and their all-time count ends at the month end too.
+    """
     data, snapshots = Dataset(spark, folder), scratch_folder(spark, "backfill")
     inputs = data.location("library_registry"), data.location("file_downloads")
     jobs.backfill_snapshots(spark, *inputs, snapshots, dates.month_start(as_of, 1 - BACKFILLED_MONTHS), as_of)
@@ -53,48 +69,78 @@ def download_stats_backfill(spark: SparkSession, folder: str, as_of: date = AS_O
 
 
 def download_stats_by_traffic(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each package's three counts, split into mirrors, automated builds, unknown clients and direct use."""
+    """Each package's three counts, split into mirrors, automated builds, unknown clients and direct use.
+
+    Mirrors and builds say little about how many people use a package. The parts add up to the staged counts.
+    """
     data = Dataset(spark, folder)
     return download_counts.counts_by_traffic(data.downloads, data.registry, as_of)
 
 
 def rolling_download_windows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each package's trailing week, month and year for every day of the year so far."""
+    """Each package's trailing week, month and year for every day of the year so far.
+
+    A series without gaps, ready for charts: a package that was ever downloaded has a row on each day, and its
+    windows reach back before the start of the year.
+    """
     data = Dataset(spark, folder)
     return download_counts.rolling_windows(data.downloads, data.registry, date(as_of.year, 1, 1), as_of)
 
 
 def monthly_download_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The packages of each month by downloads, with market share, previous rank and yearly growth."""
+    """The packages of each month by downloads, with market share, previous rank and yearly growth.
+
+    Only registered packages compete, and equal counts share a rank. The comparisons are with the calendar month
+    before and the same month a year earlier; they are null if the package had no download then.
+    """
     data = Dataset(spark, folder)
     return download_trends.monthly_ranking(data.downloads, data.registry)
 
 
 def trending_packages(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The hundred registered packages that grew most in the last four weeks."""
+    """The hundred registered packages that grew most in the last four weeks.
+
+    Growth is the ratio to the four weeks before. Ten downloads are added to both sides, so that a step from one
+    download to five does not top the list.
+    """
     data = Dataset(spark, folder)
     return download_trends.trending(data.downloads, data.registry, as_of, TOP_PACKAGES)
 
 
 def unregistered_top_packages(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The hundred most downloaded projects that the registry does not track yet."""
+    """The hundred most downloaded projects that the registry does not track yet.
+
+    Candidates for the registry, by their downloads of the last year.
+    """
     data = Dataset(spark, folder)
     return download_trends.top_unregistered(data.downloads, data.registry, as_of, TOP_PACKAGES)
 
 
 def version_adoption(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """How fast each release took over, and how much it is still used."""
+    """How fast each release took over, and how much it is still used.
+
+    Helps to decide which releases still need support. One row per registered package and version;
+    `days_to_majority` runs from its first download to the first day on which it had over half of all.
+    """
     data = Dataset(spark, folder)
     return download_trends.version_adoption(data.downloads, data.registry, as_of)
 
 
 def download_breakdown(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each package's yearly downloads by country, installer, operating system and interpreter version."""
+    """Each package's yearly downloads by country, installer, operating system and interpreter version.
+
+    Shows who a package's audience is. Every download counts once in each dimension, under null if its value is
+    unknown, so the shares of a dimension add up to one.
+    """
     data = Dataset(spark, folder)
     return download_trends.breakdown(data.downloads, data.registry, as_of)
 
 
 def download_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a package was downloaded far more than usual."""
+    """The days on which a package was downloaded far more than usual.
+
+    One such day distorts the trailing counts for up to a year. A spike has at least twenty downloads and over five
+    times the daily mean of the four weeks before; its automated downloads and top country hint at the cause.
+    """
     data = Dataset(spark, folder)
     return download_trends.spikes(data.downloads, data.registry)

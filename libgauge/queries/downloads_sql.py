@@ -99,7 +99,9 @@ UNREGISTERED_TOP_PACKAGES = f"""
 
 VERSION_ADOPTION = f"""
     WITH daily AS (
-        SELECT pypi_name, file.version AS version, day, count(*) AS n, sum(count(*)) OVER (PARTITION BY pypi_name, day) AS all_n
+        SELECT
+            pypi_name, file.version AS version, day, count(*) AS n,
+            sum(count(*)) OVER (PARTITION BY pypi_name, day) AS all_n
         FROM ({common.REGISTERED_DOWNLOADS}) WHERE file.version IS NOT NULL AND day IS NOT NULL
         GROUP BY pypi_name, file.version, day
     ), releases AS (
@@ -136,7 +138,8 @@ DOWNLOAD_BREAKDOWN = rf"""
 
 DOWNLOAD_SPIKES = f"""
     WITH events AS (FROM ({common.REGISTERED_DOWNLOADS}) WHERE day IS NOT NULL), daily AS (
-        SELECT pypi_name, day, count(*) AS downloads, count(*) FILTER (details.ci) AS ci_downloads FROM events GROUP BY ALL
+        SELECT pypi_name, day, count(*) AS downloads, count(*) FILTER (details.ci) AS ci_downloads
+        FROM events GROUP BY ALL
     ), compared AS (
         SELECT *, (
             SELECT coalesce(sum(downloads), 0) FROM daily AS prior
@@ -144,7 +147,8 @@ DOWNLOAD_SPIKES = f"""
         )::BIGINT AS prior_downloads
         FROM daily WHERE downloads >= 20
     ), countries AS (
-        SELECT pypi_name, day, country_code FROM events WHERE country_code IS NOT NULL GROUP BY pypi_name, day, country_code
+        SELECT pypi_name, day, country_code FROM events WHERE country_code IS NOT NULL
+        GROUP BY pypi_name, day, country_code
         QUALIFY row_number() OVER (PARTITION BY pypi_name, day ORDER BY count(*) DESC, country_code) = 1
     )
     SELECT pypi_name, day AS download_day, downloads, prior_downloads, ci_downloads, country_code AS top_country

@@ -19,47 +19,77 @@ SEGMENTS = 5
 
 
 def approx_download_stats(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The three counts of every registered package, estimated from one download in ten."""
+    """The three counts of every registered package, estimated from one download in ten.
+
+    Good enough for large packages: the standard error of a true count T is 3 * sqrt(T).
+    """
     data = Dataset(spark, folder)
     return estimates.sampled_download_counts(data.downloads, data.registry, as_of)
 
 
 def approx_heavy_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's dominant projects, registered or not."""
+    """Each month's dominant projects, registered or not.
+
+    A frequent-items sketch finds them without keeping a count for every project. All with more than 1% of a month's
+    downloads are reported, and none with less than 0.5%.
+    """
     return estimates.heavy_packages(Dataset(spark, folder).downloads)
 
 
 def approx_distinct_contributors(spark: SparkSession, folder: str) -> DataFrame:
-    """How many different people contribute, per owner and overall."""
+    """How many different people contribute, per owner and overall.
+
+    Adding up the libraries' contributors counts many people twice. These estimates have a standard error below 1%,
+    while `appearances` is the exact number of entries in all contributor lists.
+    """
     return estimates.distinct_contributors(Dataset(spark, folder).responses)
 
 
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly benchmarks of typical and exceptional metrics for each language."""
+    """Monthly benchmarks of typical and exceptional metrics for each language.
+
+    The median and the 90th and 99th percentile of stars, forks, open issues and yearly commits. A library counts
+    once a month, with its peak, and each quantile is a real value within 0.1% of the true rank.
+    """
     return estimates.metric_quantiles(Dataset(spark, folder).repo_snapshots)
 
 
 def download_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """A forecast of the four weeks before `as_of`, made without seeing them, next to what happened."""
+    """A forecast of the four weeks before `as_of`, made without seeing them, next to what happened.
+
+    One row per registered package and week. `baseline` repeats the last known week and is the mark to beat.
+    """
     data, first_week = Dataset(spark, folder), dates.days_before(as_of, 7 * FORECAST_WEEKS)
     return forecast_downloads(data.downloads, data.registry, first_week, FORECAST_WEEKS)
 
 
 def library_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Five segments of libraries with similar popularity and activity."""
+    """Five segments of libraries with similar popularity and activity.
+
+    Peer groups by k-means on stars, forks, contributors and yearly commits. A segment's number means nothing.
+    """
     return segment_libraries(Dataset(spark, folder).repo_snapshots, SEGMENTS)
 
 
 def library_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Ecosystems of libraries that share many contributors with each other and few with the rest."""
+    """Ecosystems of libraries that share many contributors with each other and few with the rest.
+
+    One row per library, with its community and how many of its shared people mostly work inside that.
+    """
     return find_communities(contributors.memberships(Dataset(spark, folder).responses))
 
 
 def dormancy_prediction(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The chance that each library had no commits last month, as predicted two months before it began."""
+    """The chance that each library had no commits last month, as predicted two months before it began.
+
+    An early warning for dependencies that are being abandoned. `went_idle` is what happened, for scoring.
+    """
     return predict_dormancy(Dataset(spark, folder).repo_snapshots, dates.month_start(as_of, -3))
 
 
 def missing_commits_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every library's yearly commits as its other metrics suggest them, for where the activity call failed."""
+    """Every library's yearly commits as its other metrics suggest them, for where the activity call failed.
+
+    No library's own commit activity enters its estimate, so the known values show how good the estimates are.
+    """
     return estimate_yearly_commits(Dataset(spark, folder).repo_snapshots)

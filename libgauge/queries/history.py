@@ -17,12 +17,20 @@ LEADERS_PER_LANGUAGE = 10
 
 
 def repo_change_feed(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The repository values that changed since the start of last month, column by column."""
+    """The repository values that changed since the start of last month, column by column.
+
+    Lets consumers of the mart react to changes without comparing whole tables. Values are given as text, and a
+    library that is new since then is marked as added.
+    """
     return history.change_feed(Dataset(spark, folder).repo_snapshots, dates.month_start(as_of, -1))
 
 
 def mart_month_end_history(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """What was true of each library at the last twelve month ends."""
+    """What was true of each library at the last twelve month ends.
+
+    The mart only knows the present. Each row here holds the library's last snapshot up to the month end, however
+    old, and its package's downloads of the four weeks before; nothing later enters it.
+    """
     data, output = Dataset(spark, folder), scratch_folder(spark, "month-ends")
     inputs = staging_copy(spark, folder).folder, data.location("library_registry"), data.location("file_downloads")
     mart.write_month_end_history(spark, *inputs, output, dates.month_start(as_of, -11), as_of)
@@ -30,44 +38,71 @@ def mart_month_end_history(spark: SparkSession, folder: str, as_of: date = AS_OF
 
 
 def repo_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The intervals in which each library kept its owner, repository and language."""
+    """The intervals in which each library kept its owner, repository and language.
+
+    A slowly changing dimension: the versions of a library follow each other without gap or overlap, and the present
+    one has no `valid_to`. Returning to earlier values starts a new version.
+    """
     output = scratch_folder(spark, "attributes")
     mart.write_attribute_history(spark, staging_copy(spark, folder).folder, output)
     return Table(spark, output).read()
 
 
 def snapshot_retention(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Repository staging without repeats, and thinned to monthly snapshots before the last three months."""
+    """Repository staging without repeats, and thinned to monthly snapshots before the last three months.
+
+    Keeps the append-only table from growing without bound. Every library's newest snapshot stays, and so do rows
+    without a name or time, which cannot be placed in a month.
+    """
     staging = staging_copy(spark, folder)
     thin_repo_snapshots(spark, staging.folder, dates.month_start(as_of, -2))
     return staging.repo_snapshots.read()
 
 
 def snapshot_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """The contributor and commit statistics, with those of failed calls filled from earlier snapshots."""
+    """The contributor and commit statistics, with those of failed calls filled from earlier snapshots.
+
+    A failed call should not look like a drop in activity. Each column takes its own last known value, and
+    `was_filled` marks the rows that borrowed any.
+    """
     return history.forward_filled(Dataset(spark, folder).repo_snapshots)
 
 
 def snapshot_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    """The change in stars, forks, issues and commits from each collection to the next."""
+    """The change in stars, forks, issues and commits from each collection to the next.
+
+    Snapshots hold running totals, while trends need their steps. A change is null if either side is unknown, and
+    `stars_per_day` makes steps of different lengths comparable.
+    """
     return history.deltas(Dataset(spark, folder).repo_snapshots)
 
 
 def star_growth_leaders(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Per language, the ten libraries that gained the most stars in the last four calendar months."""
+    """Per language, the ten libraries that gained the most stars in the last four calendar months.
+
+    A library needs a star count from before that period and one from within it. Equal gains are ordered by name.
+    """
     since = dates.month_start(as_of, -3)
     return history.star_growth_leaders(Dataset(spark, folder).repo_snapshots, since, LEADERS_PER_LANGUAGE)
 
 
 def weekly_commit_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Each library's commits per week, after merging all landed runs into the stored series."""
+    """Each library's commits per week, after merging all landed runs into the stored series.
+
+    Every run reports about a year of weeks and may revise them. The newest report of a week wins, and weeks that
+    have dropped out of the payloads stay, so the series grows longer than any one answer.
+    """
     series = scratch_folder(spark, "weekly-commits")
     repo_snapshots.merge_commit_weeks(spark, Dataset(spark, folder).location("api_responses"), series)
     return commits.weekly_series(repo_snapshots.weekly_commits_table(spark, series).read())
 
 
 def commits_and_downloads_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    """Each library's commits and downloads side by side, week by week."""
+    """Each library's commits and downloads side by side, week by week.
+
+    For comparing development with use. Downloads are counted over the same seven days as the commits; they are null
+    for a library that has no package in the registry.
+    """
     data = Dataset(spark, folder)
     weeks = commits.combine_weeks(commits.reported_weeks(data.responses))
     return commits.with_weekly_downloads(weeks, data.registry, data.downloads)

@@ -45,7 +45,10 @@ REPO_ATTRIBUTE_HISTORY = f"""
         ) = 1
     ), numbered AS (
         SELECT *, sum(opens::INT) OVER (PARTITION BY name ORDER BY collected_at)::INT AS version_no
-        FROM (SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY name ORDER BY collected_at) AS opens FROM observed)
+        FROM (
+            SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY name ORDER BY collected_at) AS opens
+            FROM observed
+        )
     )
     SELECT
         name, version_no, github_owner, github_repository_name, language, min(collected_at) AS valid_from,
@@ -68,10 +71,13 @@ SNAPSHOT_FORWARD_FILL = f"""
     SELECT
         name, collected_at,
         {", ".join(f"coalesce({column}, {column}_before) AS {column}" for column in _STATISTICS)},
-        {" OR ".join(f"(known.{column} IS NULL AND {column}_before IS NOT NULL)" for column in _STATISTICS)} AS was_filled
+        {" OR ".join(f"(known.{column} IS NULL AND {column}_before IS NOT NULL)" for column in _STATISTICS)}
+            AS was_filled
     FROM (
         SELECT *, {_EARLIER_VALUES} FROM ({common.DATED_SNAPSHOTS})
-        WINDOW earlier AS (PARTITION BY name ORDER BY epoch_us(collected_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        WINDOW earlier AS (
+            PARTITION BY name ORDER BY epoch_us(collected_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )
     ) AS known
 """
 
@@ -92,7 +98,8 @@ SNAPSHOT_DELTAS = f"""
 STAR_GROWTH_LEADERS = f"""
     SELECT
         after.language,
-        row_number() OVER (PARTITION BY after.language ORDER BY after.stars - before.stars DESC, after.name)::INT AS place,
+        row_number() OVER (PARTITION BY after.language ORDER BY after.stars - before.stars DESC, after.name)::INT
+            AS place,
         after.name, before.stars AS stars_before, after.stars AS stars_after, after.stars - before.stars AS stars_gained
     FROM ({common.latest_snapshots("stars IS NOT NULL AND collected_at < '2025-03-01 00:00:00+00'")}) AS before
     JOIN ({common.latest_snapshots("stars IS NOT NULL AND collected_at >= '2025-03-01 00:00:00+00'")}) AS after

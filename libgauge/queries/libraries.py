@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from libgauge.plans import benchmarks, contributors
+from libgauge.plans import benchmarks, contributors, payload_details
 from libgauge.plans.mart import current_libraries
 from libgauge.sources.inputs import Dataset
 
@@ -19,30 +19,72 @@ def _memberships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_owner_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Current metrics by language, by owner, by both and overall."""
+    """Current metrics by language, by owner, by both and overall.
+
+    Each library counts once, with its newest snapshot. `group_level` tells the four levels apart, and an unknown
+    language or owner is a group of its own. The median of stars is exact.
+    """
     return benchmarks.language_owner_rollup(_libraries(spark, folder))
 
 
 def library_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Each library's percentiles among all libraries, and one overall score."""
+    """Each library's percentiles among all libraries, and one overall score.
+
+    Puts stars, contributors, yearly commits and yearly downloads on one scale: the share of libraries that have no
+    more. The score is the mean of those percentiles that are known.
+    """
     return benchmarks.scorecard(_libraries(spark, folder))
 
 
 def metric_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """How popularity, development activity and downloads move together."""
+    """How popularity, development activity and downloads move together.
+
+    One row per pair of six metrics. A few giants dominate Pearson's coefficient, so Spearman's stands beside it.
+    """
     return benchmarks.correlations(_libraries(spark, folder))
 
 
 def contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each library depends on a few people."""
+    """How much each library depends on a few people.
+
+    From its latest contributor list, without bots: the share of its busiest person, and as `key_people` the fewest
+    who together made half of its commits.
+    """
     return contributors.concentration(_memberships(spark, folder))
 
 
 def contributor_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of libraries that are built by the same people."""
+    """The pairs of libraries that are built by the same people.
+
+    Such libraries share their risks. A pair needs two people in common, bots aside, and `overlap` is their share of
+    everyone who works on either.
+    """
     return contributors.overlap(_memberships(spark, folder))
 
 
 def library_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """How central each library is in the network of contributors."""
+    """How central each library is in the network of contributors.
+
+    PageRank over twenty iterations: a library is central if people of central libraries put their commits into it.
+    The scores add up to one.
+    """
     return contributors.influence_rank(_memberships(spark, folder), RANK_ITERATIONS)
+
+
+def bot_commit_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each library's commits was made by bots.
+
+    The mart's `total_commits` counts every author, so automatic updates can pass for development. This splits the
+    latest contributor list into people, bots and authors without an id.
+    """
+    return payload_details.commits_by_author_kind(Dataset(spark, folder).responses)
+
+
+def topic_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The libraries, stars and yearly downloads of each repository topic.
+
+    Compares fields of work where languages and owners cannot. A library counts in full under every topic of its
+    latest repository payload, so the topics do not add up to a total.
+    """
+    data = Dataset(spark, folder)
+    return payload_details.topic_rollup(data.responses, data.download_snapshots)

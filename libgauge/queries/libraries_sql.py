@@ -83,7 +83,8 @@ LIBRARY_INFLUENCE_RANK = f"""
         SELECT a.name AS giver, b.name AS taker, sum(b.commits / b.all_commits / a.people) AS share
         FROM links AS a JOIN links AS b USING (person) GROUP BY ALL
     ), scores AS (
-        SELECT 0 AS iteration, name, people, 1 / count(*) OVER () AS score FROM (SELECT DISTINCT name, people FROM links)
+        SELECT 0 AS iteration, name, people, 1 / count(*) OVER () AS score
+        FROM (SELECT DISTINCT name, people FROM links)
         UNION ALL
         SELECT
             iteration + 1, name, people,
@@ -96,3 +97,36 @@ LIBRARY_INFLUENCE_RANK = f"""
     )
     SELECT name, people, score FROM scores WHERE iteration = 20
 """
+
+BOT_COMMIT_SHARE = f"""
+    SELECT
+        name,
+        coalesce(sum(total), 0)::BIGINT AS total_commits,
+        coalesce(sum(total) FILTER (kind = 'person'), 0)::BIGINT AS people_commits,
+        coalesce(sum(total) FILTER (kind = 'bot'), 0)::BIGINT AS bot_commits,
+        coalesce(sum(total) FILTER (kind IS NULL), 0)::BIGINT AS unknown_commits,
+        bot_commits / nullif(total_commits, 0) AS bot_share
+    FROM ({common.LATEST_CONTRIBUTOR_LISTS}) LEFT JOIN (
+        SELECT name, {common.integer("item", "$.total")} AS total, CASE
+            WHEN {common.text("item", "$.author.type")} = 'Bot' THEN 'bot'
+            WHEN {common.integer("item", "$.author.id")} IS NOT NULL THEN 'person'
+        END AS kind
+        FROM (SELECT name, unnest(doc -> '$[*]') AS item FROM ({common.LATEST_CONTRIBUTOR_LISTS}))
+    ) USING (name)
+    GROUP BY name
+"""
+
+TOPIC_ROLLUP = f"""
+    WITH latest AS (
+        SELECT library_name AS name, doc FROM ({common.ANSWERED})
+        WHERE endpoint = 'repo' AND library_name IS NOT NULL AND json_type(doc) = 'OBJECT'
+        QUALIFY row_number() OVER (PARTITION BY library_name ORDER BY collected_at DESC, request_id DESC) = 1
+    ), tags AS (
+        SELECT DISTINCT name, {common.integer("doc", "$.stargazers_count")} AS stars, {common.text("tag", "$")} AS topic
+        FROM (SELECT *, unnest(doc -> '$.topics[*]') AS tag FROM latest)
+    )
+    SELECT topic, count(*) AS libraries, sum(stars)::BIGINT AS stars, sum(yearly)::BIGINT AS downloads_last_year
+    FROM tags
+    LEFT JOIN (SELECT name, max(downloads_last_year) AS yearly FROM pypi_download_stats GROUP BY name) USING (name)
+    WHERE topic IS NOT NULL GROUP BY topic
+"""

@@ -8,7 +8,7 @@ from libgauge.functions import dates
 from libgauge.jobs.collection import write_refetch_worklist
 from libgauge.jobs.repo_snapshots import quarantine_responses
 from libgauge.jobs.staging import quarantine_table, validate_repo_snapshots
-from libgauge.plans import collection, download_quality, history, mart, staging_quality
+from libgauge.plans import collection, download_quality, history, mart, payload_details, staging_quality
 from libgauge.queries.common import AS_OF, staging_copy
 from libgauge.session import scratch_folder
 from libgauge.sources.inputs import Dataset
@@ -18,31 +18,50 @@ FEED_HEALTH_MONTHS = 30
 
 
 def response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The answered responses whose payload is unusable or mistyped, each with its reason."""
+    """The answered responses whose payload is unusable or mistyped, each with its reason.
+
+    Status 200 does not promise a good body. The original text is kept, so that the fault can be looked into, with
+    the first reason that applies: empty, invalid_json, wrong_shape or wrong_type.
+    """
     quarantine = scratch_folder(spark, "quarantine")
     quarantine_responses(spark, Dataset(spark, folder).location("api_responses"), quarantine)
     return quarantine_table(spark, quarantine).read().drop("run_date")
 
 
 def api_status_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How each endpoint answered in each run."""
+    """How each endpoint answered in each run.
+
+    A used-up quota, statistics that were not ready and answers that came twice all show here. `deliveries` counts
+    every row, and `responses` each call once.
+    """
     return collection.status_report(Dataset(spark, folder).responses)
 
 
 def refetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """The calls that the collector must make again, and the registry entries that point nowhere."""
+    """The calls that the collector must make again, and the registry entries that point nowhere.
+
+    One row per registered repository and endpoint that was never called or failed last time. `next_action` is
+    first_call, retry, or check_registry if the repository has moved or is gone.
+    """
     data, worklist = Dataset(spark, folder), scratch_folder(spark, "worklist")
     write_refetch_worklist(spark, data.location("library_registry"), data.location("api_responses"), worklist)
     return Table(spark, worklist).read()
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys and value types of the repository payloads in each run, and which of them are new."""
+    """The keys and value types of the repository payloads in each run, and which of them are new.
+
+    An absent count is staged as 0, so a key that the API renames would go unnoticed without this report.
+    """
     return collection.schema_drift(Dataset(spark, folder).responses)
 
 
 def repo_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean and the quarantined repository snapshots together, the latter with the rules they break."""
+    """The clean and the quarantined repository snapshots together, the latter with the rules they break.
+
+    Equal rows are shown once, with their `copies`. The rules catch a missing name or time, negative counts, times
+    and counts that contradict each other, and statistics of which only half is there.
+    """
     work = scratch_folder(spark, "validation")
     clean, quarantine = Table(spark, f"{work}/clean"), Table(spark, f"{work}/quarantine")
     validate_repo_snapshots(spark, staging_copy(spark, folder).folder, clean.location, quarantine.location)
@@ -50,47 +69,104 @@ def repo_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches in which a library's weekly snapshots are missing."""
+    """The stretches in which a library's weekly snapshots are missing.
+
+    A gap is more than ten days without a snapshot. It has no end if the library has gone stale, measured against
+    the newest snapshot in the whole table.
+    """
     return history.gaps(Dataset(spark, folder).repo_snapshots)
 
 
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """A profile of every column of both staging tables."""
+    """A profile of every column of both staging tables.
+
+    A first look before the tables are handed on: nulls, exact distinct values, the range of counts and the greatest
+    length of texts.
+    """
     data = Dataset(spark, folder)
     tables = {"github_repo_metrics": data.repo_snapshots, "pypi_download_stats": data.download_snapshots}
     return staging_quality.column_profile(tables)
 
 
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Which libraries lack a source or are no longer registered."""
+    """Which libraries lack a source or are no longer registered.
+
+    One row per name in the registry or in staging, with its rows in each and whether it reaches the mart.
+    """
     data = Dataset(spark, folder)
     return staging_quality.source_coverage(data.registry, data.repo_snapshots, data.download_snapshots)
 
 
 def mart_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The libraries that appear in the mart more than once, and why."""
+    """The libraries that appear in the mart more than once, and why.
+
+    Ties multiply in the standard mart, so sums over it count these libraries several times. `cause` names the
+    staging table that has the ties, and `distinct_mart_rows` what dropping equal rows would leave.
+    """
     data = Dataset(spark, folder)
     return mart.fanout_audit(data.repo_snapshots, data.download_snapshots)
 
 
 def mart_stale_download_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The libraries for which the mart shows an old download peak."""
+    """The libraries for which the mart shows an old download peak.
+
+    The mart takes the highest yearly count, so a library in decline keeps its best figure. This compares it with
+    the newest snapshot, the one with the highest all-time count.
+    """
     return mart.stale_download_audit(Dataset(spark, folder).download_snapshots)
 
 
 def download_stats_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged download counts, checked against each other and against a recount."""
+    """The staged download counts, checked against each other and against a recount.
+
+    One row per staged package. A snapshot is bad unless month <= year <= all-time, with no count null or negative.
+    A count above the recount cannot be explained by later downloads, and is called overstated.
+    """
     data = Dataset(spark, folder)
     return download_quality.reconciliation(data.download_snapshots, data.downloads)
 
 
 def package_spelling_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads that exact matching misses because a package is spelled in several ways."""
+    """The downloads that exact matching misses because a package is spelled in several ways.
+
+    Spellings belong together if they differ only in padding, ASCII case, and the separators `-`, `_` and `.`.
+    """
     data = Dataset(spark, folder)
     return download_quality.spelling_losses(data.downloads, data.registry)
 
 
 def download_feed_health(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Outages, late rows and missing projects in the download feed, for each day of the last thirty months."""
+    """Outages, late rows and missing projects in the download feed, for each day of the last thirty months.
+
+    A lost day lowers every count without any error. A day has low volume if it has less than half the median of the
+    same weekday in the four weeks before; a row is late after 24 hours.
+    """
     first_day = dates.month_start(as_of, 1 - FEED_HEALTH_MONTHS)
     return download_quality.feed_health(Dataset(spark, folder).downloads, first_day, as_of)
+
+
+def download_arrival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each month's downloads were, by the days that had passed since they happened.
+
+    Tells how long to wait before a day's count is final enough to report, and whether the feed is getting slower.
+    """
+    return download_quality.arrival_curve(Dataset(spark, folder).downloads)
+
+
+def staging_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks of repository staging, and whether a week's run is missing or was loaded twice.
+
+    A run is missing if its week has fewer than half the libraries of the week before. It was loaded twice if over
+    5% of the week's rows repeat a name and time. Rows without either belong to no run.
+    """
+    return staging_quality.run_audit(Dataset(spark, folder).repo_snapshots)
+
+
+def commit_window_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The libraries whose commits of the last month or year do not cover the weeks that those names suggest.
+
+    Snapshots take the last four elements of an activity payload as the month, and all of them as the year. That
+    misleads if the payload is ordered newest first or holds more than 52 weeks. Each library is judged by its
+    latest payload in which every element has a week and a total.
+    """
+    return payload_details.commit_window_audit(Dataset(spark, folder).responses)

@@ -10,7 +10,8 @@ _TYPED_KEYS = {
     "updated_at": common.instant,
 }
 _REPO_IS_MISTYPED = " OR ".join(
-    f"({common.is_given('doc', f'$.{key}')} AND {typed('doc', f'$.{key}')} IS NULL)" for key, typed in _TYPED_KEYS.items()
+    f"({common.is_given('doc', f'$.{key}')} AND {typed('doc', f'$.{key}')} IS NULL)"
+    for key, typed in _TYPED_KEYS.items()
 )
 
 RESPONSE_QUARANTINE = f"""
@@ -37,10 +38,12 @@ API_STATUS_REPORT = """
 
 REFETCH_WORKLIST = """
     WITH calls AS (
-        SELECT *, row_number() OVER (PARTITION BY owner, repo, endpoint ORDER BY collected_at DESC, request_id DESC) AS age
+        SELECT
+            *, row_number() OVER (PARTITION BY owner, repo, endpoint ORDER BY collected_at DESC, request_id DESC) AS age
         FROM (SELECT DISTINCT * FROM api_responses)
     ), wanted AS (
-        SELECT DISTINCT github_owner AS owner, github_repo AS repo, unnest(['repo', 'contributors', 'commit_activity']) AS endpoint
+        SELECT DISTINCT
+            github_owner AS owner, github_repo AS repo, unnest(['repo', 'contributors', 'commit_activity']) AS endpoint
         FROM library_registry WHERE github_owner IS NOT NULL AND github_repo IS NOT NULL
     )
     SELECT
@@ -91,8 +94,10 @@ SNAPSHOT_GAPS = f"""
     SELECT name, gap_start, gap_end, length // 86400000000 AS gap_days
     FROM (
         SELECT
-            name, collected_at AS gap_start, lead(collected_at) OVER (PARTITION BY name ORDER BY collected_at) AS gap_end,
-            epoch_us(coalesce(gap_end, (SELECT max(collected_at) FROM github_repo_metrics))) - epoch_us(gap_start) AS length
+            name, collected_at AS gap_start,
+            lead(collected_at) OVER (PARTITION BY name ORDER BY collected_at) AS gap_end,
+            epoch_us(coalesce(gap_end, (SELECT max(collected_at) FROM github_repo_metrics))) - epoch_us(gap_start)
+                AS length
         FROM (SELECT DISTINCT name, collected_at FROM ({common.DATED_SNAPSHOTS}))
     )
     WHERE length > 240 * 3600000000
@@ -170,7 +175,8 @@ DOWNLOAD_STATS_RECONCILIATION = """
         SELECT
             pypi_name, count(*) AS snapshots,
             count(*) FILTER ((
-                downloads_last_month BETWEEN 0 AND downloads_last_year AND downloads_last_year <= total_downloads_alltime
+                downloads_last_month BETWEEN 0 AND downloads_last_year
+                AND downloads_last_year <= total_downloads_alltime
             ) IS NOT TRUE) AS bad_snapshots,
             max(total_downloads_alltime) AS staged_alltime,
             (SELECT count(*) FROM file_downloads WHERE file.project = pypi_name) AS recount
@@ -212,3 +218,63 @@ DOWNLOAD_FEED_HEALTH = f"""
         FROM daily WHERE download_day >= '2023-01-01'
     )
 """
+
+DOWNLOAD_ARRIVAL_CURVE = f"""
+    SELECT *, sum(downloads) OVER (month ORDER BY days_late) / sum(downloads) OVER month AS share_arrived
+    FROM (
+        SELECT
+            date_trunc('month', day)::DATE AS month_start,
+            greatest({common.utc_day("loaded_at")} - day, 0)::INT AS days_late, count(*) AS downloads
+        FROM ({common.DOWNLOADS}) WHERE day IS NOT NULL GROUP BY ALL
+    )
+    WINDOW month AS (PARTITION BY month_start)
+"""
+
+STAGING_RUN_AUDIT = f"""
+    WITH counted AS (
+        SELECT
+            date_trunc('week', {common.utc_day("collected_at")})::DATE AS week_start, count(*) AS all_rows,
+            count(DISTINCT (name, collected_at)) AS distinct_rows, count(DISTINCT name) AS names
+        FROM ({common.DATED_SNAPSHOTS}) GROUP BY ALL
+    ), calendar AS (
+        SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+        FROM counted
+    )
+    SELECT *, CASE
+        WHEN libraries < libraries_week_before / 2 THEN 'missing' WHEN 20 * repeats > snapshots THEN 'loaded_twice'
+        ELSE 'ok'
+    END AS verdict
+    FROM (
+        SELECT
+            week_start, coalesce(all_rows, 0) AS snapshots, coalesce(all_rows - distinct_rows, 0) AS repeats,
+            coalesce(names, 0) AS libraries, coalesce(lag(names) OVER (ORDER BY week_start), 0) AS libraries_week_before
+        FROM calendar LEFT JOIN counted USING (week_start)
+    )
+    WHERE libraries + libraries_week_before > 0
+"""
+
+COMMIT_WINDOW_AUDIT = f"""
+    WITH latest AS (
+        SELECT library_name AS name, doc -> '$[*]' AS items FROM ({common.ANSWERED})
+        WHERE endpoint = 'commit_activity' AND library_name IS NOT NULL AND json_type(doc) = 'ARRAY' AND len(
+            list_filter(
+                json_extract(doc, '$[*]'),
+                lambda item: {common.integer("item", "$.week")} IS NULL OR {common.integer("item", "$.total")} IS NULL
+            )
+        ) = 0
+        QUALIFY row_number() OVER (PARTITION BY library_name ORDER BY collected_at DESC, request_id DESC) = 1
+    ), weeks AS (
+        SELECT
+            name, {common.integer("item", "$.total")} AS total, len(items) - place + 1 AS from_end,
+            row_number() OVER (PARTITION BY name ORDER BY {common.integer("item", "$.week")} DESC, total DESC) AS age
+        FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM latest)
+    )
+    SELECT
+        name, count(*)::INT AS weeks,
+        (sum(total) FILTER (from_end <= 4))::BIGINT AS commits_last_month,
+        (sum(total) FILTER (age <= 4))::BIGINT AS commits_newest_4_weeks,
+        sum(total)::BIGINT AS commits_last_year,
+        (sum(total) FILTER (age <= 52))::BIGINT AS commits_newest_52_weeks
+    FROM weeks GROUP BY name
+    HAVING commits_last_month <> commits_newest_4_weeks OR commits_last_year <> commits_newest_52_weeks
+"""

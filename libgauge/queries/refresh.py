@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,23 @@ from libgauge.sources.table import Table
 
 
 def repo_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshots that staging all landed responses appends."""
-    staging = staging_copy(spark, folder)
-    written = repo_snapshots.stage_repo_snapshots(spark, Dataset(spark, folder).location("api_responses"), staging.folder)
+    """The snapshots that staging all landed responses appends.
+
+    Turns raw API answers into the typed rows that the mart is built from. A request gives one snapshot if its
+    repository call returned an object with status 200. A statistics call that failed or is malformed leaves only
+    its own two columns null, and malformed answers are quarantined.
+    """
+    responses, staging = Dataset(spark, folder).location("api_responses"), staging_copy(spark, folder)
+    written = repo_snapshots.stage_repo_snapshots(spark, responses, staging.folder)
     return staging.repo_snapshots.read_written(written)
 
 
 def repo_snapshot_strict_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What becomes of each collection run if one malformed payload is enough to fail it."""
+    """What becomes of each collection run if one malformed payload is enough to fail it.
+
+    For teams that prefer no numbers to doubtful ones. One row per run, with the requests whose repository call was
+    answered, their malformed responses, and the rows that the run added to staging.
+    """
     responses = Dataset(spark, folder).location("api_responses")
     outcomes = repo_snapshots.stage_runs_strictly(spark, responses, staging_copy(spark, folder).folder)
     return literal_rows(
@@ -36,7 +46,12 @@ def repo_snapshot_strict_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def download_snapshot_job(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The snapshots that counting all downloads appends."""
+    """The snapshots that counting all downloads appends.
+
+    One row per registered package that has any download: its downloads of all time, of the 29 UTC dates that end
+    with `as_of`, and of the year that ends with it. A download without a time, or after `as_of`, counts only
+    all-time. Of several entries for one package, the last gives the display name.
+    """
     data, staging = Dataset(spark, folder), staging_copy(spark, folder)
     inputs = data.location("library_registry"), data.location("file_downloads")
     written = download_snapshots.stage_download_snapshots(spark, *inputs, staging.folder, as_of)
@@ -44,21 +59,34 @@ def download_snapshot_job(spark: SparkSession, folder: str, as_of: date = AS_OF)
 
 
 def tech_metrics_mart_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart as it is published from the staged snapshots."""
+    """The mart as it is published from the staged snapshots.
+
+    Gives analysts both sources in one wide table. Each name's newest repository snapshots are paired with its
+    download snapshots of the highest yearly count. Ties stay on both sides and multiply, and a library without
+    download snapshots has nulls in their place.
+    """
     location = scratch_folder(spark, "mart")
     mart.rebuild_mart(spark, staging_copy(spark, folder).folder, location)
     return mart.mart_table(spark, location).read()
 
 
 def mart_one_row_per_library(spark: SparkSession, folder: str) -> DataFrame:
-    """The published mart without ties: one row per library, from its newest snapshot of each source."""
+    """The published mart without ties: one row per library, from its newest snapshot of each source.
+
+    Safe to sum and to join, which the standard mart is not. Download snapshots carry no time, so the one with the
+    highest all-time count is taken for the newest.
+    """
     location = scratch_folder(spark, "mart")
     mart.rebuild_mart(spark, staging_copy(spark, folder).folder, location, one_row_per_library=True)
     return mart.mart_table(spark, location).read()
 
 
 def mart_incremental_upsert(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """A mart that was built before last month, after merging the snapshots since, with what that changed."""
+    """A mart that was built before last month, after merging the snapshots since, with what that changed.
+
+    Spares reading the whole history when only some libraries have new snapshots. The rows equal those of a rebuild,
+    and `change_type` says whether the merge inserted, updated or kept each library.
+    """
     staging, location = staging_copy(spark, folder).folder, scratch_folder(spark, "mart")
     table, since = mart.mart_table(spark, location), dates.month_start(as_of, -1)
     mart.rebuild_mart(spark, staging, location, before=since)
@@ -98,20 +126,30 @@ def _summary_rows(spark: SparkSession, settings: refresh.RefreshSettings, summar
 
 
 def full_refresh_run(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The mart after a whole refresh."""
+    """The mart after a whole refresh.
+
+    The scheduled run from end to end: it stages the landed responses, stages the download counts as of the date,
+    and publishes the mart from the old and the new snapshots together.
+    """
     settings = _settings(spark, folder, as_of)
     refresh.run_refresh(spark, settings)
     return mart.mart_table(spark, settings.mart).read()
 
 
 def full_refresh_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The rows that each phase of a whole refresh writes, and the size of its table afterwards."""
+    """The rows that each phase of a whole refresh writes, and the size of its table afterwards.
+
+    This is what to alert on after a run. The written rows are counted during the write, not by a second pass.
+    """
     settings = _settings(spark, folder, as_of)
     return _summary_rows(spark, settings, refresh.run_refresh(spark, settings))
 
 
 def full_refresh_source_down(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The summary of a refresh that cannot read the responses, and still stages downloads and publishes the mart."""
+    """The summary of a refresh that cannot read the responses, and still stages downloads and publishes the mart.
+
+    Rehearses an outage of the repository source. One row per phase, with its status, its rows and its error.
+    """
     settings = replace(_settings(spark, folder, as_of), responses=scratch_folder(spark, "unreachable"))
     try:
         summary = refresh.run_refresh(spark, settings)
@@ -134,6 +172,6 @@ def full_refresh_resume(spark: SparkSession, folder: str, as_of: date = AS_OF) -
     refresh.run_refresh(spark, settings)
 
     columns = dict(zip(targets, ("repo_rows", "download_rows", "mart_rows")))
-    repos, downloads, marts = (table.read().select("name", F.lit(phase).alias("phase")) for phase, table in targets.items())
+    names = [table.read().select("name", F.lit(phase).alias("phase")) for phase, table in targets.items()]
     counts = [F.count_if(F.col("phase") == phase).alias(column) for phase, column in columns.items()]
-    return repos.union(downloads).union(marts).groupBy("name").agg(*counts)
+    return reduce(DataFrame.union, names).groupBy("name").agg(*counts)

@@ -77,6 +77,8 @@ FULL_REFRESH_RESUME = f"""
         count(*) FILTER (source = 1) AS repo_rows,
         count(*) FILTER (source = 2) AS download_rows,
         count(*) FILTER (source = 3) AS mart_rows
-    FROM (SELECT name, 1 AS source FROM repos UNION ALL SELECT name, 2 FROM downloads UNION ALL SELECT name, 3 FROM mart)
+    FROM (
+        SELECT name, 1 AS source FROM repos UNION ALL SELECT name, 2 FROM downloads UNION ALL SELECT name, 3 FROM mart
+    )
     GROUP BY name
 """

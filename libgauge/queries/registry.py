@@ -10,7 +10,11 @@ from libgauge.sources.inputs import Dataset
 
 
 def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry after merging the submitted documents, with what happened to each library."""
+    """The registry after merging the submitted documents, with what happened to each library.
+
+    Lets teams register and correct their own libraries. For each name the entry that was submitted last replaces
+    all fields, and nothing is deleted. Unusable documents and entries are quarantined.
+    """
     data, work = Dataset(spark, folder), scratch_folder(spark, "registry")
     stored = jobs.stored_registry(spark, f"{work}/registry")
     stored.adopt(data.location("library_registry"))
@@ -19,12 +23,19 @@ def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry entries that lack a field, or share a name, package or repository with another."""
+    """The registry entries that lack a field, or share a name, package or repository with another.
+
+    The registry is edited by hand, and a shared value means that one entry hides or doubles another. One row per
+    entry and problem, with the size of the group that shares the value and its last entry.
+    """
     return registry.conflicts(Dataset(spark, folder).registry)
 
 
 def library_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids after a first load from staging and a second from the registry, and the staged rows that carry each."""
+    """The ids after a first load from staging and a second from the registry, and the staged rows that carry each.
+
+    Display names make poor keys. An id is given once and is never changed or reused; ids are not consecutive.
+    """
     entries, staging = Dataset(spark, folder).location("library_registry"), staging_copy(spark, folder).folder
     keyed = jobs.key_staging_by_id(spark, entries, staging, scratch_folder(spark, "keyed"))
     after_first_load = keyed.ids.read(commit=keyed.ids.commit(version=1))
@@ -33,11 +44,19 @@ def library_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def library_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The display names that stand for one library, found through shared repositories and packages."""
+    """The display names that stand for one library, found through shared repositories and packages.
+
+    A renamed library starts a new history under its new name. Names are linked through any chain of shared
+    repositories or packages, in the registry or in staging, and each group is called by its least name.
+    """
     data = Dataset(spark, folder)
     return identity.identity_groups(data.registry, data.repo_snapshots, data.download_snapshots)
 
 
 def fork_families(spark: SparkSession, folder: str) -> DataFrame:
-    """Every repository's original, and the size and stars of its family of forks."""
+    """Every repository's original, and the size and stars of its family of forks.
+
+    Forks split a project's stars. Parents are followed to the first repository that has none or was not collected;
+    where they run in a circle there is no original, and the family's columns are null.
+    """
     return identity.fork_families(Dataset(spark, folder).responses)

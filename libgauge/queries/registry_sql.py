@@ -68,7 +68,8 @@ FORK_FAMILIES = f"""
         SELECT repo_id, coalesce(parent_id, repo_id) AS root_id, (parent_id IS NOT NULL)::INT AS depth
         FROM repositories WHERE parent_id IS NULL OR parent_id NOT IN (SELECT repo_id FROM repositories)
         UNION ALL
-        SELECT fork.repo_id, root_id, depth + 1 FROM descent JOIN repositories AS fork ON fork.parent_id = descent.repo_id
+        SELECT fork.repo_id, root_id, depth + 1
+        FROM descent JOIN repositories AS fork ON fork.parent_id = descent.repo_id
     )
     SELECT
         repo_id, parent_id, stars, root_id, depth,

@@ -26,42 +26,64 @@ LIVE_MART_COLUMNS = (
 
 
 def stream_download_stats(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The three counts of every registered package."""
+    """The three counts of every registered package.
+
+    They stay current between refreshes, and equal those of the batch job whatever order the events arrive in.
+    """
     data, stream = Dataset(spark, folder), DownloadCountStream(spark, scratch_folder(spark, "stream"))
     stream.start(data.location("file_downloads"), data.location("library_registry"), as_of).awaitTermination()
     return stream.counts.read()
 
 
 def stream_four_week_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Timely and late downloads per package in sliding four-week windows."""
+    """Timely and late downloads per package in sliding four-week windows.
+
+    Windows start every Sunday, as commit weeks do. A download that was loaded more than a week after it happened is
+    counted apart and kept in a side table, not dropped.
+    """
     data, stream = Dataset(spark, folder), FourWeekStream(spark, scratch_folder(spark, "stream"))
     stream.start(data.location("file_downloads"), data.location("library_registry")).awaitTermination()
     return stream.windows.read()
 
 
 def stream_download_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """The bursts of automated downloads that inflate a project's counts."""
+    """The bursts of automated downloads that inflate a project's counts.
+
+    A looping build shows as twenty or more downloads of a project from one country without a pause of five minutes.
+    A late row can still lengthen a burst or join two.
+    """
     stream = BurstStream(spark, scratch_folder(spark, "stream"))
     stream.start(Dataset(spark, folder).location("file_downloads")).awaitTermination()
     return stream.bursts.read()
 
 
 def stream_repo_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The repository snapshot of every request."""
+    """The repository snapshot of every request.
+
+    A snapshot is there as soon as its repository call has landed, and statistics complete it however late they
+    come. The values are those of the batch job.
+    """
     stream = RepoSnapshotStream(spark, scratch_folder(spark, "stream"))
     stream.start(Dataset(spark, folder).location("api_responses")).awaitTermination()
     return stream.snapshots.read()
 
 
 def stream_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """The open and closed alerts for repositories whose calls kept failing."""
+    """The open and closed alerts for repositories whose calls kept failing.
+
+    An alert opens with the second failure in a row of one endpoint, and the next success closes it. A late response
+    takes its place in time, so it can lengthen, split or withdraw an alert.
+    """
     stream = FailureAlertStream(spark, scratch_folder(spark, "stream"))
     stream.start(Dataset(spark, folder).location("api_responses")).awaitTermination()
     return stream.alerts.read()
 
 
 def stream_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The live mart with one row per library."""
+    """The live mart with one row per library.
+
+    Each batch is merged in whole or not at all, and the newest snapshot wins whenever it arrives.
+    """
     data, stream = Dataset(spark, folder), MartStream(spark, scratch_folder(spark, "stream"))
     stream.start(data.location("github_repo_metrics"), data.location("pypi_download_stats")).awaitTermination()
     return stream.mart.read().select(*LIVE_MART_COLUMNS)

@@ -9,7 +9,8 @@ STREAM_FOUR_WEEK_DOWNLOADS = f"""
         pypi_name, day - (dayofweek(day) + back)::INT AS window_start,
         count(*) FILTER (NOT is_late) AS downloads, count(*) FILTER (is_late) AS late_downloads
     FROM (
-        SELECT *, epoch_us(loaded_at) - epoch_us(timestamp) > 168 * 3600000000 AS is_late, unnest([0, 7, 14, 21]) AS back
+        SELECT
+            *, epoch_us(loaded_at) - epoch_us(timestamp) > 168 * 3600000000 AS is_late, unnest([0, 7, 14, 21]) AS back
         FROM ({common.REGISTERED_DOWNLOADS}) WHERE day IS NOT NULL
     )
     GROUP BY ALL
@@ -18,7 +19,8 @@ STREAM_FOUR_WEEK_DOWNLOADS = f"""
 STREAM_DOWNLOAD_BURSTS = f"""
     SELECT pypi_name, country_code, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS downloads
     FROM (
-        SELECT *, count(*) FILTER (pause >= 300000000) OVER (PARTITION BY pypi_name, country_code ORDER BY timestamp) AS burst
+        SELECT *, count(*) FILTER (pause >= 300000000)
+            OVER (PARTITION BY pypi_name, country_code ORDER BY timestamp) AS burst
         FROM (
             SELECT *, epoch_us(timestamp)
                 - lag(epoch_us(timestamp)) OVER (PARTITION BY pypi_name, country_code ORDER BY timestamp) AS pause

@@ -105,7 +105,8 @@ class RepositoryApi:
 
     def answers_for(self, repository: Mapping[str, str]) -> list[dict]:
         """Call the endpoints of one repository. The statistics are skipped if the repository call fails."""
-        url = "/".join([self.base_url, "repos", quote(repository["owner"], safe=""), quote(repository["repo"], safe="")])
+        owner, repo = (quote(repository[part], safe="") for part in ("owner", "repo"))
+        url = f"{self.base_url}/repos/{owner}/{repo}"
         rows = []
         for endpoint, path in ENDPOINT_PATHS.items():
             status, body, _ = self._get(url + path)

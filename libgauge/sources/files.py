@@ -14,6 +14,7 @@ class Files:
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
     def is_file(self, location: str) -> bool:
+        """Whether a path is one file, as opposed to a folder or nothing."""
         system, path = self._open(location)
         return system.isFile(path)
 
@@ -36,6 +37,7 @@ class Files:
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def read_text(self, location: str) -> str:
+        """The whole content of a small file."""
         system, path = self._open(location)
         stream = system.open(path)
         try:

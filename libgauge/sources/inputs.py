@@ -110,6 +110,7 @@ class Dataset:
     folder: str
 
     def location(self, table: str) -> str:
+        """Where one of the tables lies."""
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
@@ -117,24 +118,30 @@ class Dataset:
 
     @property
     def registry(self) -> DataFrame:
+        """The tracked libraries, each with its repository and package."""
         return self._read("library_registry", schemas.REGISTRY)
 
     @property
     def submissions(self) -> DataFrame:
+        """Registry documents that have been handed in but not merged."""
         return self._read("registry_files", schemas.REGISTRY_SUBMISSIONS)
 
     @property
     def responses(self) -> DataFrame:
+        """Raw answers of the repository API that are not staged yet."""
         return self._read("api_responses", schemas.API_RESPONSES)
 
     @property
     def downloads(self) -> DataFrame:
+        """One row per download of any project."""
         return self._read("file_downloads", schemas.FILE_DOWNLOADS)
 
     @property
     def repo_snapshots(self) -> DataFrame:
+        """The repository snapshots of earlier runs."""
         return self._read("github_repo_metrics", schemas.REPO_SNAPSHOTS)
 
     @property
     def download_snapshots(self) -> DataFrame:
+        """The download snapshots of earlier runs."""
         return self._read("pypi_download_stats", schemas.DOWNLOAD_SNAPSHOTS)

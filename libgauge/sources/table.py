@@ -31,10 +31,12 @@ UNDATED = "undated"
 
 
 def every_partition(_: str) -> bool:
+    """Chooses the whole table."""
     return True
 
 
 def no_partition(_: str) -> bool:
+    """Chooses nothing."""
     return False
 
 

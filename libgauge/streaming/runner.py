@@ -24,7 +24,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(rows: DataFrame, apply_batch: ApplyBatch, checkpoint: str, pace: Pace, mode: str = "append") -> StreamingQuery:
+def start(
+    rows: DataFrame, apply_batch: ApplyBatch, checkpoint: str, pace: Pace, mode: str = "append"
+) -> StreamingQuery:
     """Start a stream. `apply_batch` gets each batch with marks that make the tables take it in only once."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

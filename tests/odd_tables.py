@@ -4,6 +4,7 @@ import json
 import random
 from datetime import timedelta
 
+from libgauge.schemas import REPO_COUNTS
 from tests.support import response, utc
 
 NAMES = ["alpha", "Alpha", "alpha ", "", "o'brien", "café", "café", "\U0001f600", "Ａ", None]
@@ -16,13 +17,18 @@ CLEAN_RUN = RUNS[1]
 SUNDAY = int(utc("2025-06-01").timestamp())
 
 # Deliberately corrupted or misshapen bodies.
-BROKEN_BODIES = [None, "", " ", "<html>", "null", "7", '"text"', "{}", "[]", " { } ", '{"a":1} x', '[{"total":1}', "[],[]"]
+BROKEN_BODIES = [None, "", " ", "<html>", "null", "7", '"text"', "{}", "[]", " { } "]
+BROKEN_BODIES += ['{"a":1} x', '[{"total":1}', "[],[]"]
 BROKEN_BODIES += ['{"total":3}', "[1]", "[null]", "[[]]", '[{"total":1}]]', '[{"Total":5},{}]', "{'id':1}"]
 ODD_NUMBERS = [None, "7", 1.5, 2.0, True, [1], {"n": 1}, 2**63, -3, 0]
-ODD_INSTANTS = [None, 5, "unknown", "2024-02-30T00:00:00Z", "2024-01-01", "2024-01-01T10:00:00", "2024-03-01T01:00:00.5+05:30"]
+ODD_INSTANTS = [None, 5, "unknown", "2024-02-30T00:00:00Z", "2024-01-01", "2024-01-01T10:00:00"]
+ODD_INSTANTS += ["2024-03-01T01:00:00.5+05:30"]
+ODD_TOPICS = [["web", "db"], ["web", "Web", "web"], ["db", 5, None, ["web"], ""], [], "web", None, {"web": 1}]
 
-BOUNDARY_DAYS = "2022-12-04 2023-01-01 2023-02-28 2023-03-01 2024-01-31 2024-02-28 2024-02-29 2024-03-01 2024-06-30"
-BOUNDARY_DAYS += " 2025-01-01 2025-01-31 2025-03-01 2025-04-01 2025-05-01 2025-05-06 2025-06-02 2025-06-03 2025-06-24 2025-07-01"
+BOUNDARY_DAYS = """
+    2022-12-04 2023-01-01 2023-02-28 2023-03-01 2024-01-31 2024-02-28 2024-02-29 2024-03-01 2024-06-30 2025-01-01
+    2025-01-31 2025-03-01 2025-04-01 2025-05-01 2025-05-06 2025-06-02 2025-06-03 2025-06-24 2025-07-01
+""".split()
 
 
 def odd_tables(seed: int = 11) -> dict[str, list[dict]]:
@@ -38,7 +44,7 @@ def odd_tables(seed: int = 11) -> dict[str, list[dict]]:
 
 
 def near_boundary(chance: random.Random):
-    return utc(chance.choice(BOUNDARY_DAYS.split())) + timedelta(microseconds=chance.choice([-1, 0, 1, -86_400e6, 3_600e6]))
+    return utc(chance.choice(BOUNDARY_DAYS)) + timedelta(microseconds=chance.choice([-1, 0, 1, -86_400e6, 3_600e6]))
 
 
 def library(chance: random.Random) -> dict:
@@ -64,7 +70,8 @@ def submissions(chance: random.Random) -> list[dict]:
         return chance.choice([5, None, [], {}]) if chance.random() < 0.1 else library(chance) | spoiled
 
     bodies = [json.dumps({"libraries": [element() for _ in range(6)]}, indent=1) for _ in range(12)]
-    bodies += [bodies[0], bodies[1][:-9], '{"libraries":null}', '{"libraries":{}}', '{"libraries":[]}', '{"Libraries":[{}]}']
+    bodies += [bodies[0], bodies[1][:-9]]
+    bodies += ['{"libraries":null}', '{"libraries":{}}', '{"libraries":[]}', '{"Libraries":[{}]}']
     times = [utc("2025-06-01T10:00"), utc("2025-06-01T10:01"), utc("2025-06-20")]
     return [
         {"file_id": number, "submitted_at": chance.choice(times), "body": body}
@@ -81,12 +88,15 @@ def payload(chance: random.Random, endpoint: str, number: int, clean: bool):
     if endpoint == "repo":
         # A long chain of forks that ends outside the data, a cycle, a fork of the cycle, and a fork of itself.
         parent = {20: 21, 21: 20, 22: 21, 23: 23}.get(number, number - 1 if number < 18 else None)
-        keys = chance.sample(["stargazers_count", "forks_count", "watchers_count", "open_issues_count", "size", "Size"], 4)
+        counts = ["stargazers_count", "forks_count", "watchers_count", "open_issues_count", "size", "Size"]
+        keys = chance.sample(counts, 4)
         instants = {"created_at": "2020-01-01T00:00:00Z", "updated_at": chance.choice(ODD_INSTANTS)}
         language = chance.choice([*LANGUAGES, 5])
-        return {"id": number, "parent": {"id": parent}, "language": language, **instants, **{key: count() for key in keys}}
+        identity = {"id": number, "parent": {"id": parent}, "topics": ODD_TOPICS[number % len(ODD_TOPICS)]}
+        return {**identity, "language": language, **instants, **{key: count() for key in keys}}
     if endpoint == "contributors":
-        people = [{"id": chance.randrange(9), "type": chance.choice(["User", "User", "User", "Bot", 5])} for _ in range(5)]
+        kinds = ["User", "User", "User", "Bot", 5]
+        people = [{"id": chance.randrange(9), "type": chance.choice(kinds)} for _ in range(5)]
         authors = [{"id": 100}, *people, chance.choice([None, "ghost", {"id": "3"}])]
         return [{"total": count(), "author": author} for author in authors[: chance.randrange(8)]]
     weeks = [SUNDAY + 86_400 * chance.choice([-14, -7, 0, 7, 14, 3]) + chance.choice([0, 0, 60]) for _ in range(7)]
@@ -134,7 +144,8 @@ def downloads(chance: random.Random) -> list[dict]:
 
     rows = [event(chance.choice([*PACKAGES, "stray", *["hot"] * 9]), moment()) for _ in range(2_500)]
     # Looping builds: across a month's end, with pauses just below and exactly at five minutes, and too short.
-    for start, pauses in {"2025-01-31T23:30": [299] * 24, "2025-03-05": [1] * 21 + [300] + [0] * 20, "2025-04-09": [5] * 19}.items():
+    loops = {"2025-01-31T23:30": [299] * 24, "2025-03-05": [1] * 21 + [300] + [0] * 20, "2025-04-09": [5] * 19}
+    for start, pauses in loops.items():
         at = utc(start)
         for pause in pauses:
             at += timedelta(seconds=pause)
@@ -145,7 +156,6 @@ def downloads(chance: random.Random) -> list[dict]:
 
 def repo_snapshots(chance: random.Random) -> list[dict]:
     def row(name, at):
-        counts = "stars forks watchers open_issues size_kb total_contributors total_commits commits_last_year commits_last_month"
         number = NAMES.index(name) if name in NAMES else 99
         return {
             "name": name,
@@ -155,7 +165,7 @@ def repo_snapshots(chance: random.Random) -> list[dict]:
             "created_at": chance.choice([utc("2020-01-01"), utc("1500-01-01"), None]),
             "updated_at": chance.choice([utc("2025-01-01"), utc("1970-01-01"), None]),
             "collected_at": at,
-            **{count: chance.choice([None, 0, 1, 2, 3, 5, 8, 1_000, 1_001] * 3 + [-1]) for count in counts.split()},
+            **{count: chance.choice([None, 0, 1, 2, 3, 5, 8, 1_000, 1_001] * 3 + [-1]) for count in REPO_COUNTS},
         }
 
     weekly = [utc("2024-06-03T03:00") + timedelta(hours=240 * step) for step in range(38)]

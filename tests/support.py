@@ -48,7 +48,8 @@ def utc(text: str) -> datetime:
 
 
 def entry(entry_no: int, name: str | None, package: str | None, owner: str = "acme", repo: str | None = None) -> dict:
-    return {"entry_no": entry_no, "name": name, "github_owner": owner, "github_repo": repo or name, "pypi_package": package}
+    repository = {"github_owner": owner, "github_repo": repo or name}
+    return {"entry_no": entry_no, "name": name, **repository, "pypi_package": package}
 
 
 def download(project: str | None, at: str | None, loaded_at: str = "2025-07-01", **more) -> dict:

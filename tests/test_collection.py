@@ -49,7 +49,8 @@ def pauses(monkeypatch) -> list[float]:
 
 @pytest.fixture
 def registry(tmp_path) -> str:
-    entries = [entry(1, "lib", "p"), entry(2, "twin", "q", repo="lib"), entry(3, "gone", "r"), entry(4, "lost", "s", None)]
+    entries = [entry(1, "lib", "p"), entry(2, "twin", "q", repo="lib")]
+    entries += [entry(3, "gone", "r"), entry(4, "lost", "s", None)]
     return write_parquet(tmp_path / "registry.parquet", schemas.REGISTRY, entries)
 
 

@@ -28,7 +28,8 @@ def registry(tmp_path) -> str:
 @pytest.fixture
 def load(tmp_path):
     def write(downloads: list[dict]) -> str:
-        write_parquet(tmp_path / "feed" / f"{len(list(tmp_path.glob('feed/*')))}.parquet", schemas.FILE_DOWNLOADS, downloads)
+        number = len(list(tmp_path.glob("feed/*")))
+        write_parquet(tmp_path / "feed" / f"{number}.parquet", schemas.FILE_DOWNLOADS, downloads)
         return str(tmp_path / "feed")
 
     return write
@@ -53,7 +54,8 @@ def test_packages_match_exactly_whatever_the_size_of_the_registry(spark, monkeyp
 
 
 def test_the_job_appends_in_package_order_as_of_today(spark, registry, load, tmp_path):
-    staging, feed = Staging(spark, str(tmp_path / "staging")), load([download(p, str(dates.today())) for p in ("p", "it's")])
+    staging = Staging(spark, str(tmp_path / "staging"))
+    feed = load([download(project, str(dates.today())) for project in ("p", "it's")])
     jobs.stage_download_snapshots(spark, registry, feed, staging.folder, date(2020, 1, 1))
     written = jobs.stage_download_snapshots(spark, registry, feed, staging.folder)
     added = records(staging.download_snapshots.read_written(written))
@@ -62,7 +64,8 @@ def test_the_job_appends_in_package_order_as_of_today(spark, registry, load, tmp
 
 
 def test_rebuilding_the_rollup_replaces_it_and_a_range_opens_only_its_months(spark, load, tmp_path):
-    feed, rollup = load([download("p", at) for at in ("2025-01-05", "2025-02-05", "2025-02-20", None)]), str(tmp_path / "r")
+    rollup = str(tmp_path / "rollup")
+    feed = load([download("p", at) for at in ("2025-01-05", "2025-02-05", "2025-02-20", None)])
     assert [jobs.rebuild_rollup(spark, feed, rollup).rows for _ in range(2)] == [4, 4]
     february = jobs.read_daily_counts(spark, rollup, date(2025, 2, 1), date(2025, 2, 10))
     assert bag(february) == {("p", date(2025, 2, 5), 1): 1}
@@ -104,8 +107,9 @@ def test_incremental_runs_count_every_load_once(spark, registry, load, tmp_path)
 
 def test_a_backfill_replaces_only_its_own_dates(spark, registry, load, tmp_path):
     snapshots = str(tmp_path / "snapshots")
-    jobs.backfill_snapshots(spark, registry, load([download("p", "2024-02-28")]), snapshots, date(2025, 1, 1), date(2025, 3, 1))
-    jobs.backfill_snapshots(spark, registry, load([download("p", None)]), snapshots, date(2025, 3, 1), date(2025, 3, 1))
+    january, march = date(2025, 1, 1), date(2025, 3, 1)
+    jobs.backfill_snapshots(spark, registry, load([download("p", "2024-02-28")]), snapshots, january, march)
+    jobs.backfill_snapshots(spark, registry, load([download("p", None)]), snapshots, march, march)
     stored = jobs.dated_snapshot_table(spark, snapshots).read()
     assert bag(stored, "as_of", "total_downloads_alltime", "downloads_last_year") == Counter(
         [(date(2025, 1, 31), 1, 1), (date(2025, 2, 28), 1, 1), (date(2025, 3, 31), 2, 0)]

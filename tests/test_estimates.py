@@ -60,7 +60,9 @@ def test_distinct_contributors(spark, folder):
         SELECT ['owner', 'all'][grouping(owner) + 1], owner, count(*), count(DISTINCT person)
         FROM (
             SELECT owner, {common_sql.integer("item", "$.author.id")} AS person
-            FROM (SELECT owner, unnest(doc -> '$[*]') AS item FROM ({common_sql.ANSWERED}) WHERE endpoint = 'contributors')
+            FROM (
+                SELECT owner, unnest(doc -> '$[*]') AS item FROM ({common_sql.ANSWERED}) WHERE endpoint = 'contributors'
+            )
             WHERE {common_sql.text("item", "$.author.type")} IS DISTINCT FROM 'Bot'
         )
         WHERE person IS NOT NULL GROUP BY ROLLUP (owner)

@@ -7,7 +7,8 @@ from libgauge.schemas import COUNT, record
 from tests.support import frame, records, utc
 
 # Deliberately corrupted texts, including some that try to close the array or object that they are parsed in.
-INVALID = ["", " ", "{} x", "[1],[2]", "[]]", "[]]}", '[]],"x":[[]', "{'a':1}", '[{"a":1},]', '[{"a":NaN}]', '[{"a":01}]']
+INVALID = ["", " ", "{} x", "[1],[2]", "[]]", "[]]}", '[]],"x":[[]']
+INVALID += ["{'a':1}", '[{"a":1},]', '[{"a":NaN}]', '[{"a":01}]']
 INVALID += ['[{"a":1,"b":"\t"}]', '[{"a":1,"b":"\\q"}]', '[{"a":1}', "﻿[]", "[] // note", None]
 
 
@@ -35,12 +36,15 @@ def test_an_integer_has_no_fraction_or_exponent_and_fits_64_bits(spark):
 
 
 def test_text_is_decoded_but_never_converted(spark):
-    assert typed_member(spark, ['" \\u00e9\\n"', '""', "5", "null", "{}"], json.as_text) == [" é\n", "", None, None, None]
+    literals = ['" \\u00e9\\n"', '""', "5", "null", "{}"]
+    assert typed_member(spark, literals, json.as_text) == [" é\n", "", None, None, None]
 
 
 def test_an_instant_needs_a_real_date_a_time_and_a_zone(spark):
-    instants = ['"2024-02-29T23:30:00Z"', '"2024-03-01T05:00:00+05:30"', '"2024-02-29T23:30Z"', '"2024-02-29T18:30:00.0-0500"']
-    others = ['"2024-02-29T23:30:00"', '"2024-02-29"', '"2023-02-29T00:00:00Z"', '"2024-02-29T23:30:00Z\\n"', "1709249400"]
+    instants = ['"2024-02-29T23:30:00Z"', '"2024-03-01T05:00:00+05:30"']
+    instants += ['"2024-02-29T23:30Z"', '"2024-02-29T18:30:00.0-0500"']
+    others = ['"2024-02-29T23:30:00"', '"2024-02-29"', '"2023-02-29T00:00:00Z"']
+    others += ['"2024-02-29T23:30:00Z\\n"', "1709249400"]
     expected = [utc("2024-02-29T23:30")] * len(instants) + [None] * len(others)
     assert typed_member(spark, instants + others, json.as_instant) == expected
 
@@ -53,7 +57,8 @@ def test_type_names(spark):
 
 def test_keys_are_case_sensitive_and_the_last_of_a_repeated_key_counts(spark):
     value = json.as_integer(json.members("document", "a")["a"])
-    assert evaluate(spark, ['{"A":1}', '{"a":1,"a":2}'], json.with_document, value) == {'{"A":1}': None, '{"a":1,"a":2}': 2}
+    expected = {'{"A":1}': None, '{"a":1,"a":2}': 2}
+    assert evaluate(spark, expected, json.with_document, value) == expected
 
 
 def test_arrays_keep_their_usable_values_next_to_misfits(spark):

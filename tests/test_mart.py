@@ -20,8 +20,9 @@ SHOWN = ("name", "stars", "downloads_last_year")
 @pytest.fixture
 def staging(spark, tmp_path) -> Staging:
     tables = Staging(spark, str(tmp_path / "staging"))
-    repos = [snapshot("b", "2025-01-01", stars=1), snapshot("b", "2025-02-01", stars=2), snapshot("a", "2025-01-01", stars=3)]
-    downloads = [("b", "pb", 100, 9, 100), ("b", "pb", 100, 9, 100), ("b", "pb", 150, 5, 90), ("no repo", "pc", 1, 1, 1)]
+    repos = [snapshot("b", "2025-01-01", stars=1), snapshot("b", "2025-02-01", stars=2)]
+    repos += [snapshot("a", "2025-01-01", stars=3)]
+    downloads = [("b", "pb", 100, 9, 100)] * 2 + [("b", "pb", 150, 5, 90), ("no repo", "pc", 1, 1, 1)]
     tables.repo_snapshots.append(frame(spark, schemas.REPO_SNAPSHOTS, repos))
     tables.download_snapshots.append(frame(spark, schemas.DOWNLOAD_SNAPSHOTS, downloads))
     return tables
@@ -34,7 +35,8 @@ def mart(spark, tmp_path) -> Table:
 
 def test_the_highest_yearly_count_wins_and_ties_multiply(spark, staging, mart):
     assert jobs.rebuild_mart(spark, staging.folder, mart.location).rows == 3
-    assert [tuple(row.values()) for row in records(mart.read().select(*SHOWN))] == [("a", 3, None), *[("b", 2, 100)] * 2]
+    shown = [tuple(row.values()) for row in records(mart.read().select(*SHOWN))]
+    assert shown == [("a", 3, None), ("b", 2, 100), ("b", 2, 100)]
 
 
 def test_one_row_per_library_shows_the_newest_count_instead(spark, staging, mart):
@@ -72,7 +74,7 @@ def test_merging_equals_rebuilding_and_can_be_repeated(spark, odd, mart):
 
 
 def test_thinning_reports_its_rows_and_a_second_run_removes_nothing(spark, staging):
-    more = [snapshot("b", "2025-01-20"), snapshot("b", "2025-01-20"), snapshot("b", "2025-02-02"), snapshot(None, "2025-01-01")]
+    more = [snapshot("b", "2025-01-20")] * 2 + [snapshot("b", "2025-02-02"), snapshot(None, "2025-01-01")]
     staging.repo_snapshots.append(frame(spark, schemas.REPO_SNAPSHOTS, more))
     reports = [thin_repo_snapshots(spark, staging.folder, date(2025, 2, 1)) for _ in range(2)]
     assert reports == [Thinned(kept=5, removed=2), Thinned(kept=5, removed=0)]
@@ -91,5 +93,6 @@ def test_validation_splits_the_rows_and_counts_each_rule(spark, staging, tmp_pat
     clean, quarantine = Table(spark, str(tmp_path / "clean")), Table(spark, str(tmp_path / "quarantine"))
     broken = validate_repo_snapshots(spark, staging.folder, clean.location, quarantine.location)
     assert +Counter(broken) == {"no_name": 1, "no_time": 1, "negative_count": 2, "half_pair": 1}
-    assert bag(quarantine.read(), "reasons") == Counter([("no_name,no_time,negative_count",), ("negative_count,half_pair",)])
+    reasons = [("no_name,no_time,negative_count",), ("negative_count,half_pair",)]
+    assert bag(quarantine.read(), "reasons") == Counter(reasons)
     assert clean.read().count() == 3

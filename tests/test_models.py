@@ -31,12 +31,15 @@ def test_the_forecast_is_scored_against_true_counts_and_blind_to_them(spark, odd
     true_counts = f"""
         SELECT pypi_name, week_start, count(*) FILTER (day BETWEEN week_start AND week_start + 6) AS actual,
             count(*) FILTER (day BETWEEN '2025-05-26' AND '2025-06-01') AS baseline
-        FROM (SELECT *, DATE '2025-06-02' + unnest([0, 7, 14, 21]) AS week_start FROM ({common_sql.REGISTERED_DOWNLOADS}))
+        FROM (
+            SELECT *, DATE '2025-06-02' + unnest([0, 7, 14, 21]) AS week_start FROM ({common_sql.REGISTERED_DOWNLOADS})
+        )
         GROUP BY ALL HAVING min(day) <= '2025-06-01'
     """
     assert_matches_sql(forecast.drop("forecast"), odd, true_counts)
     first_week, shown = date(2025, 6, 2), ("pypi_name", "week_start", "forecast")
-    blind = forecast_downloads(data.downloads.where(dates.before_day("timestamp", first_week)), data.registry, first_week, 4)
+    known = data.downloads.where(dates.before_day("timestamp", first_week))
+    blind = forecast_downloads(known, data.registry, first_week, 4)
     assert bag(blind, *shown) == bag(forecast, *shown)
     assert all(0 <= value < float("inf") for (value,) in bag(forecast, "forecast"))
 
@@ -73,7 +76,8 @@ def test_estimated_commits_beat_the_median(spark, request, dataset):
 
 def test_a_library_never_sees_its_own_commits(spark, odd):
     snapshots = Dataset(spark, odd).repo_snapshots
-    own = {column: F.when(F.col("name") == "alpha", 10**9).otherwise(F.col(column)) for column in schemas.REPO_COUNTS[-2:]}
+    is_own = F.col("name") == "alpha"
+    own = {column: F.when(is_own, 10**9).otherwise(F.col(column)) for column in schemas.REPO_COUNTS[-2:]}
     honest, tampered = (
         dict(list(bag(estimate_yearly_commits(rows), "name", "commits_estimate")))
         for rows in (snapshots, snapshots.withColumns(own))

@@ -80,7 +80,8 @@ def test_the_summary_of_an_outage(spark, odd):
     downloads = f"(FROM pypi_download_stats UNION ALL {common_sql.DOWNLOAD_SNAPSHOTS})"
     tables = ["github_repo_metrics", f"({common_sql.DOWNLOAD_SNAPSHOTS})", downloads]
     tables.append(f"({common_sql.mart_of('github_repo_metrics', downloads)})")
-    repo_rows, added, download_rows, mart_rows = (sql_rows(odd, f"SELECT count(*) FROM {table}")[0][0] for table in tables)
+    sizes = [sql_rows(odd, f"SELECT count(*) FROM {table}")[0][0] for table in tables]
+    repo_rows, added, download_rows, mart_rows = sizes
     rows = [(*row.values(),) for row in records(full_refresh_source_down(spark, odd))]
     assert [row[:5] for row in rows] == [
         ("GITHUB", "FAILED", 0, repo_rows, "PARTIAL/FAILED"),

@@ -63,13 +63,15 @@ def test_one_document_can_be_the_registry_but_must_be_flawless(spark, tmp_path):
 
 def test_merged_entries_come_last_and_merging_again_changes_no_field(spark, tmp_path):
     stored = jobs.stored_registry(spark, str(tmp_path / "registry"))
-    stored.adopt(write_parquet(tmp_path / "given.parquet", schemas.REGISTRY, [entry(8, "moved", "old"), entry(9, "kept", "p")]))
+    given = [entry(8, "moved", "old"), entry(9, "kept", "p")]
+    stored.adopt(write_parquet(tmp_path / "given.parquet", schemas.REGISTRY, given))
     submissions = [(2, utc("2025-06-01"), document(library("new"))), (1, utc("2025-06-02"), document(library("moved")))]
     documents = write_parquet(tmp_path / "documents.parquet", schemas.REGISTRY_SUBMISSIONS, submissions)
 
     jobs.merge_registry_documents(spark, documents, stored.location, str(tmp_path / "quarantine"))
     merged = records(stored.read().orderBy("entry_no"))
-    assert [(row["name"], row["change_type"]) for row in merged] == [("kept", "unchanged"), ("new", "inserted"), ("moved", "updated")]
+    changes = [(row["name"], row["change_type"]) for row in merged]
+    assert changes == [("kept", "unchanged"), ("new", "inserted"), ("moved", "updated")]
     assert bag(name_of_package(jobs.read_registry(spark, stored.location))) == {("p", "moved"): 1}
 
     before = bag(stored.read(), "entry_no", *ENTRY_FIELDS)
@@ -82,7 +84,9 @@ def test_ids_cover_every_name_and_key_its_staged_rows(spark, odd):
     expected = sql_rows(
         odd,
         """
-        SELECT name, CASE WHEN min(source) < 3 THEN 1 ELSE 2 END, count(*) FILTER (source = 1), count(*) FILTER (source = 2)
+        SELECT
+            name, CASE WHEN min(source) < 3 THEN 1 ELSE 2 END,
+            count(*) FILTER (source = 1), count(*) FILTER (source = 2)
         FROM (
             SELECT name, 1 AS source FROM github_repo_metrics
             UNION ALL SELECT name, 2 FROM pypi_download_stats UNION ALL SELECT name, 3 FROM library_registry

@@ -27,7 +27,8 @@ def snapshots_of(spark, responses) -> dict[str, dict]:
 @pytest.fixture
 def land(tmp_path):
     def write(responses: list[dict]) -> str:
-        write_parquet(tmp_path / "landed" / f"{len(list(tmp_path.glob('landed/*')))}.parquet", schemas.API_RESPONSES, responses)
+        number = len(list(tmp_path.glob("landed/*")))
+        write_parquet(tmp_path / "landed" / f"{number}.parquet", schemas.API_RESPONSES, responses)
         return str(tmp_path / "landed")
 
     return write
@@ -47,7 +48,8 @@ def test_an_absent_count_is_zero_but_a_null_or_mistyped_one_is_null(spark):
 
 def test_only_an_answered_repository_object_gives_a_snapshot(spark):
     responses = [response(str(status), "repo", {}, status) for status in (200, 202, 404, None)]
-    responses += [response("array", "repo", []), response("cut", "repo", '{"size": 1'), response("404", "contributors", [])]
+    responses += [response("array", "repo", []), response("cut", "repo", '{"size": 1')]
+    responses += [response("404", "contributors", [])]
     assert list(snapshots_of(spark, responses)) == ["200"]
 
 
@@ -73,15 +75,18 @@ def test_statistics_of_regular_and_irregular_payloads(spark):
 
 
 def test_a_failed_statistics_call_leaves_only_its_own_pair_null(spark):
-    responses = [response("r", "repo", {}), response("r", "contributors", {}, 202), response("r", "commit_activity", totals(2))]
+    responses = [response("r", "repo", {}), response("r", "contributors", {}, 202)]
+    responses += [response("r", "commit_activity", totals(2))]
     assert [snapshots_of(spark, responses)["r"][column] for column in STATISTICS] == [None, None, 2, 2]
 
 
 def test_the_job_appends_reports_and_quarantines(spark, land, staging):
-    landed = land([response("a", "repo", {})] * 3 + [response("b", "repo", "<html>"), response("a", "contributors", [7])])
+    malformed = [response("b", "repo", "<html>"), response("a", "contributors", [7])]
+    landed = land([response("a", "repo", {})] * 3 + malformed)
     assert [jobs.stage_repo_snapshots(spark, landed, staging.folder).rows for _ in range(2)] == [1, 1]
     assert bag(staging.repo_snapshots.read(), "name") == {("a",): 2}
-    assert bag(staging.quarantine.read(), "reason", "body") == Counter([("invalid_json", "<html>"), ("wrong_shape", "[7]")])
+    set_aside = bag(staging.quarantine.read(), "reason", "body")
+    assert set_aside == Counter([("invalid_json", "<html>"), ("wrong_shape", "[7]")])
 
 
 def test_the_job_can_stage_one_run_and_only_once(spark, land, staging):
