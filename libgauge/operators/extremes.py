@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from libgauge.operators.skew import attach
+from libgauge.operators.skew import look_up
 
 
 def max_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -16,11 +16,11 @@ def max_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 def rows_at_max(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Every row that holds its key's greatest `column`. Ties all stay; null keys and null values never do.
 
-    The maxima are combined before the shuffle, and the join is on key and value together, so the history of a
-    hot key is spread over many tasks, where a window would send it to one.
+    The maxima are found from these columns alone and combined before the shuffle. The whole rows are then only
+    filtered by them, where a window would sort all of them and send the history of a hot key to one task.
     """
     known = without_nulls(rows, *keys, column)
-    return attach(known, max_per_key(known, keys, column), [*keys, column], "left_semi")
+    return look_up(known, max_per_key(known, keys, column), [*keys, column], "left_semi")
 
 
 def greatest_of(columns: Sequence[str], where: Column | None = None) -> Column:

@@ -11,10 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from libgauge.operators.skew import attach
-from libgauge.session import materialize, materialize_measuring
-
-HOT_KEY_ROWS = 10_000
+from libgauge.operators.skew import attach, hot_keys
+from libgauge.session import materialize
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -136,12 +134,11 @@ def _by_size_of_key(
     """Do the same `work` on the ordinary and on the hot keys, each with its own way of adding window columns."""
     if not keys:
         return work(rows, _in_slices)
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_KEY_ROWS)
-    hot_keys, counted = materialize_measuring(large.drop("_rows"), hot_keys=F.count("*"))
-    if not counted["hot_keys"]:
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return work(rows, _in_one_task)
-    ordinary, hot = attach(rows, hot_keys, keys, "left_anti"), attach(rows, hot_keys, keys, "left_semi")
-    return work(ordinary, _in_one_task).unionByName(work(hot, _in_slices))
+    of_ordinary, of_hot = attach(rows, hot, keys, "left_anti"), attach(rows, hot, keys, "left_semi")
+    return work(of_ordinary, _in_one_task).unionByName(work(of_hot, _in_slices))
 
 
 def _in_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: WindowFunction) -> DataFrame:

@@ -5,11 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from libgauge.schemas import TEXT, columns_of_type
+from libgauge.session import materialize_measuring
+
+HOT_KEY_ROWS = 10_000
 COPIES_PER_BLOCK = 10_000
 
+# What `look_up` may send to every executor: a table of this measured size, or else the rows of this many keys.
+MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_KEYS = 1_000
+BYTES_PER_FIELD = 16
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that have too many rows to leave to one task, with that `size`; None if there is no such key."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    hot, counted = materialize_measuring(sizes.where(F.col("size") > HOT_KEY_ROWS), found=F.count("*"))
+    return hot if counted["found"] else None
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join one row per key onto many rows, so that a hot key is split over tasks. Null equals null.
+    """Join one row per key onto many distinct rows, so that a hot key is split over tasks. Null equals null.
 
     Spark broadcasts `per_key` if its measured size is small. Otherwise adaptive execution splits the oversized
     partitions of `rows`, but only if both sides come straight from a shuffle and no later step counts on the
@@ -20,6 +36,33 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `attach`, for the raw rows of a large table, which are costly to shuffle and may be copies of each other.
+
+    `per_key` is measured first. If it is small it is broadcast, and the rows are not shuffled at all. Otherwise
+    only its rows for the hottest keys are broadcast, and the other keys are shuffled. Adaptive execution cannot
+    be left to do that: it goes by compressed bytes, and copies compress to almost nothing.
+    """
+    per_key, measured = materialize_measuring(per_key, size=F.sum(_row_bytes(per_key)))
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
+        return attach(rows, F.broadcast(per_key), keys, how)
+
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return attach(rows, per_key, keys, how)
+    hottest = F.broadcast(hot.orderBy(F.desc("size"), *keys).limit(MAX_BROADCAST_KEYS).select(*keys))
+    per_hot_key = F.broadcast(attach(per_key, hottest, keys, "left_semi"))
+    of_hottest = attach(attach(rows, hottest, keys, "left_semi"), per_hot_key, keys, how)
+    return attach(attach(rows, hottest, keys, "left_anti"), per_key, keys, how).unionByName(of_hottest)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row of plain columns takes in a hash table."""
+    texts = F.concat_ws("", *columns_of_type(rows.schema, TEXT))
+    return F.octet_length(texts) + BYTES_PER_FIELD * len(rows.columns)
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, like a window would, without gathering a group in one task."""
     per_key = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))

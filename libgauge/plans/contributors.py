@@ -86,17 +86,13 @@ def influence_rank(members: DataFrame, iterations: int) -> DataFrame:
     libraries, counted = materialize_measuring(
         members.select("name", "people").distinct(), total=F.count("*"), deserted=F.count_if(F.col("people") == 0)
     )
-    links = materialize(
-        with_group_values(without_nulls(members, "person"), ["person"], all_commits=F.sum("commits")).select(
-            "name", "person", "people", (F.col("commits") / F.col("all_commits")).alias("devotion")
-        )
-    )
+    links = materialize(_influence_links(members))
 
     total = max(counted["total"], 1)
     floor = 1 / total
     received = libraries.select("name", F.lit(0.0).alias("received"))
     for iteration in range(1, iterations + 1):
-        handed_out = F.sum((floor + DAMPING * F.col("received")) / F.col("people")).alias("held")
+        handed_out = F.sum((floor + DAMPING * F.col("received")) * F.col("portion")).alias("held")
         held = attach(links, received, ["name"]).groupBy("person").agg(handed_out)
         passed_on = F.sum(F.col("held") * F.col("devotion")).alias("received")
         received = attach(links, held, ["person"]).groupBy("name").agg(passed_on)
@@ -105,3 +101,21 @@ def influence_rank(members: DataFrame, iterations: int) -> DataFrame:
             received = materialize(received)
     score = floor + DAMPING * F.coalesce("received", F.lit(0.0))
     return libraries.join(received, "name", "left").select("name", "people", score.alias("score"))
+
+
+def _influence_links(members: DataFrame) -> DataFrame:
+    """The `portion` of a library's score that a person gets, and their `devotion`: the share that they hand back.
+
+    Most people work on one library and return to it all that they get, so one of them stands in for the others.
+    """
+    people = with_group_values(without_nulls(members, "person"), ["person"], all_commits=F.sum("commits"))
+    shared_person = F.when(F.col("commits") < F.col("all_commits"), F.col("person"))
+    return (
+        people.groupBy("name", shared_person.alias("shared_person"))
+        .agg(
+            F.min("person").alias("person"),
+            F.sum(1 / F.col("people")).alias("portion"),
+            F.max(F.col("commits") / F.col("all_commits")).alias("devotion"),
+        )
+        .drop("shared_person")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.functions import dates
+from libgauge.operators.skew import look_up
 from libgauge.plans.registry import name_of_package, of_registered, packages
 
 MAX_PUSHED_PACKAGES = 200
@@ -58,6 +59,12 @@ def narrowed_to_registry(downloads: DataFrame, registry: DataFrame) -> DataFrame
     return downloads if len(listed) > MAX_PUSHED_PACKAGES else downloads.where(F.col("file.project").isin(listed))
 
 
+def registered_downloads(downloads: DataFrame, registry: DataFrame) -> DataFrame:
+    """The package and time of every single download of a registered package."""
+    events = narrowed_to_registry(downloads, registry).select(package(), "timestamp")
+    return look_up(events, packages(registry).distinct(), ["pypi_name"], "left_semi")
+
+
 def named(counts: DataFrame, registry: DataFrame, *leading: Column | str) -> DataFrame:
     """Counts per package as snapshot rows, with the display name. Unregistered packages drop out."""
     return counts.join(name_of_package(registry), "pypi_name").select(*leading, *schemas.DOWNLOAD_SNAPSHOTS.names)

@@ -101,7 +101,8 @@ def version_adoption(downloads: DataFrame, registry: DataFrame, as_of: date) ->
     """For each release: when it appeared, how long it took to win a day's majority, and its present share."""
     release = ["pypi_name", "version"]
     usable = without_nulls(downloads, "file.project", "file.version", "timestamp")
-    daily = of_registered(usable.groupBy(package(), "file.version", download_day()).agg(_downloads()), registry)
+    counted = usable.groupBy(package(), "file.version", download_day()).agg(_downloads())
+    daily = of_registered(counted, registry, split_hot=True)
 
     majorities = (
         daily.groupBy(*DAY_KEY)
@@ -143,8 +144,8 @@ def breakdown(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFra
     )
     # Interpreter versions are shortened after counting, which runs the pattern once per value, not per download.
     value = F.col("dimension_value")
-    counts = (
-        of_registered(as_reported, registry)
+    counts = materialize(
+        of_registered(as_reported, registry, split_hot=True)
         .withColumn("dimension_value", F.when(F.col("dimension") == "python", minor_version(value)).otherwise(value))
         .groupBy(*key)
         .agg(F.sum("downloads").alias("downloads"))

@@ -9,7 +9,7 @@ from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.operators.extremes import greatest_of, rows_at_max, top_per_key, without_nulls
 from libgauge.operators.ordered import last_known, previous_row, stretches, with_windows
-from libgauge.operators.skew import attach
+from libgauge.operators.skew import attach, look_up
 from libgauge.plans.download_counts import daily_counts, trailing_series
 from libgauge.plans.registry import of_registered, package_of_name
 
@@ -123,7 +123,7 @@ def forward_filled(repo_snapshots: DataFrame) -> DataFrame:
     known = with_windows(instants, ["name"], ["collected_at"], **earlier)
     fillings = known.where("has_gap").select(*SNAPSHOT_KEY, *earlier)
     filled = [F.isnull(column) & F.isnotnull(f"{column}_before") for column in STATISTICS]
-    return attach(rows, fillings, SNAPSHOT_KEY, "left").select(
+    return look_up(rows, fillings, SNAPSHOT_KEY, "left").select(
         *SNAPSHOT_KEY,
         *(F.coalesce(column, f"{column}_before").alias(column) for column in STATISTICS),
         F.greatest(*filled).alias("was_filled"),

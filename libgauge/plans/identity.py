@@ -7,7 +7,7 @@ from libgauge.functions import json
 from libgauge.operators.extremes import greatest_of, without_nulls
 from libgauge.operators.graph import connected_components, follow_to_roots
 from libgauge.operators.keys import with_new_ids
-from libgauge.operators.skew import attach, with_group_values
+from libgauge.operators.skew import attach, look_up, with_group_values
 from libgauge.plans import payloads
 from libgauge.session import materialize
 
@@ -20,7 +20,7 @@ def new_library_ids(names: DataFrame, known_ids: DataFrame, last_id: int) -> Dat
 
 def with_library_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows with the `library_id` of their name in front; null for a null name."""
-    return attach(rows, ids.select("name", "library_id"), ["name"], "left").select("library_id", *rows.columns)
+    return look_up(rows, ids.select("name", "library_id"), ["name"], "left").select("library_id", *rows.columns)
 
 
 def id_usage(ids: DataFrame, first_ids: DataFrame, repo_rows: DataFrame, download_rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.operators.extremes import greatest_row, max_per_key, rows_at_max, without_nulls
-from libgauge.operators.skew import attach, count_copies, sorted_copies
+from libgauge.operators.skew import count_copies, look_up, sorted_copies
 
 
 def newest_repo_rows(repo_snapshots: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def mart_rows(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataF
 
 def with_names_replaced(mart: DataFrame, new_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
     """The mart after rebuilding only the names in `new_snapshots`, which must be newer than all it was built from."""
-    kept = attach(mart, new_snapshots.select("name").distinct(), ["name"], "left_anti")
+    kept = look_up(mart, new_snapshots.select("name").distinct(), ["name"], "left_anti")
     return kept.unionByName(mart_rows(new_snapshots, download_snapshots))
 
 
@@ -52,7 +52,7 @@ def with_change_type(mart: DataFrame, mart_before: DataFrame, new_snapshots: Dat
     )
     was_present, is_touched = F.max("was_present"), F.max("is_touched")
     change_type = F.when(was_present.isNull(), "inserted").when(is_touched, "updated").otherwise("kept")
-    return attach(mart, sightings.groupBy("name").agg(change_type.alias("change_type")), ["name"])
+    return look_up(mart, sightings.groupBy("name").agg(change_type.alias("change_type")), ["name"])
 
 
 def _recency() -> Column:

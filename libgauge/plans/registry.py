@@ -7,7 +7,7 @@ from libgauge.functions import json
 from libgauge.functions.text import is_blank
 from libgauge.operators.extremes import greatest_of, greatest_row, without_nulls
 from libgauge.operators.ordered import position, with_windows
-from libgauge.operators.skew import with_group_values
+from libgauge.operators.skew import attach, with_group_values
 from libgauge.schemas import REQUIRED_REGISTRY_FIELDS
 
 ENTRY_FIELDS = (*REQUIRED_REGISTRY_FIELDS, "notes")
@@ -76,12 +76,15 @@ def packages(registry: DataFrame) -> DataFrame:
     return without_nulls(registry, "pypi_package").select(F.col("pypi_package").alias("pypi_name"))
 
 
-def of_registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
+def of_registered(rows: DataFrame, registry: DataFrame, split_hot: bool = False) -> DataFrame:
     """The rows whose `pypi_name` is a registered package.
 
     Apply this after aggregating. Spark moves it down to the scan if the registry is small enough to broadcast,
-    and otherwise joins the aggregated rows, so raw downloads are never shuffled by package.
+    and otherwise joins the aggregated rows, so raw downloads are never shuffled by package. That join leaves each
+    package in one partition, which later steps reuse; ask to `split_hot` packages if nothing bounds their rows.
     """
+    if split_hot:
+        return attach(rows, packages(registry), ["pypi_name"], "left_semi")
     return rows.join(packages(registry), "pypi_name", "left_semi")
 
 

@@ -56,8 +56,7 @@ def snapshots_lacking_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def counted_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The download events that the snapshots count: those of registered packages."""
     data = Dataset(spark, folder)
-    events = download_counts.narrowed_to_registry(data.downloads, data.registry)
-    return registry.of_registered(events.select(download_counts.package(), "timestamp"), data.registry)
+    return download_counts.registered_downloads(data.downloads, data.registry)
 
 
 def package_download_counts(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from libgauge.operators import ordered
+from libgauge.operators import skew
 from libgauge.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import SOURCE_SCHEMAS, session_settings, write_dataset
@@ -55,7 +55,7 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Run small tables as huge ones would run: nothing is broadcast, no partitions merge, and keys are hot."""
-    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 8)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield

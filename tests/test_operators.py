@@ -37,7 +37,7 @@ def rows(spark, series):
 
 @pytest.fixture(params=[10_000, 35, 0], ids=["no key is hot", "some keys are hot", "all keys are hot"])
 def any_split(request, as_if_huge, monkeypatch):
-    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", request.param)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", request.param)
 
 
 def test_neighbours(rows, series, any_split):
@@ -98,6 +98,22 @@ def test_rows_at_max_keeps_ties_but_no_nulls(spark):
     assert bag(extremes.greatest_row(rows, ["key"], "rank")) == Counter([("a", 2, "z"), ("c", 1, "w")])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"MAX_BROADCAST_BYTES": 0}, {"MAX_BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 20, "MAX_BROADCAST_KEYS": 2}],
+    ids=["all broadcast", "all shuffled", "hottest broadcast"],
+)
+def test_a_lookup_gives_the_same_rows_whichever_way_it_joins(spark, rows, series, monkeypatch, limits, how):
+    for name, limit in limits.items():
+        monkeypatch.setattr(skew, name, limit)
+    labels = {"hot": 1, None: 2, "single": 3, "unused": 4}
+    found = skew.look_up(rows.select("key"), frame(spark, "key string, label int", list(labels.items())), ["key"], how)
+    kept = [key for key in series if how == "left" or (key in labels) != (how == "left_anti")]
+    width = 2 if how in ("inner", "left") else 1
+    assert bag(found) == {(key, labels.get(key))[:width]: len(series[key]) for key in kept}
+
+
 def test_group_values_treat_null_as_a_key(rows, series):
     sizes = skew.with_group_values(rows, ["key"], size=F.count("*"))
     assert bag(sizes, "key", "size") == {(key, len(of_key)): len(of_key) for key, of_key in series.items()}
