@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 # A table of daily counts remembers the last `loaded_at` that it has taken in, as microseconds since 1970.
 LOADED_THROUGH = "loaded through"
+NEVER = -(2**62)
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -61,24 +62,24 @@ def read_daily_counts(spark: SparkSession, rollup: str, first: date, last: date)
 
 
 def rebuild_rollup(spark: SparkSession, downloads: str, rollup: str) -> Written:
-    """Replace a table of daily counts with those of all downloads."""
-    written = rollup_table(spark, rollup).replace(plans.daily_counts(read_downloads(spark, downloads)))
+    """Replace a table of daily counts with those of all downloads. Later updates go on from their last load."""
+    table, events = rollup_table(spark, rollup), read_downloads(spark, downloads)
+    marks = {LOADED_THROUGH: _last_load(events), "rebuilt in version": table.commit().version + 1}
+    written = table.replace(plans.daily_counts(events), marks=marks)
     log.info("Wrote %d daily counts", written.rows)
     return written
 
 
 def _newly_loaded(downloads: DataFrame, table: Table, through: date | None) -> tuple[DataFrame, Marks]:
     """The downloads loaded since the table's last intake, through a day or all, and the mark of taking them in."""
-    commit = table.commit()
-    if commit.folders and LOADED_THROUGH not in commit.marks:
-        raise ValueError(f"{table.location} was rebuilt as a whole, so it is unknown which loads it lacks")
-    loaded_at = F.col("loaded_at")
-    if LOADED_THROUGH in commit.marks:
-        downloads = downloads.where(loaded_at > F.timestamp_micros(F.lit(commit.marks[LOADED_THROUGH])))
-    end = _last_microsecond(through) if through else downloads.select(F.unix_micros(F.max(loaded_at))).first()[0]
-    if end is None:
-        return downloads.limit(0), {}
-    return downloads.where(loaded_at <= F.timestamp_micros(F.lit(end))), {LOADED_THROUGH: end}
+    start = table.commit().marks.get(LOADED_THROUGH, NEVER)
+    newer = downloads if start == NEVER else downloads.where(F.col("loaded_at") > F.timestamp_micros(F.lit(start)))
+    end = _last_microsecond(through) if through else _last_load(newer)
+    return newer.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(end))), {LOADED_THROUGH: end}
+
+
+def _last_load(downloads: DataFrame) -> int:
+    return downloads.select(F.coalesce(F.unix_micros(F.max("loaded_at")), F.lit(NEVER))).first()[0]
 
 
 def _last_microsecond(day: date) -> int:

@@ -13,7 +13,7 @@ from libgauge.jobs.staging import Staging
 from libgauge.plans import identity
 from libgauge.plans import registry as plans
 from libgauge.session import cached
-from libgauge.sources.inputs import read_documents, read_input
+from libgauge.sources.inputs import is_plain_path, read_documents, read_input
 from libgauge.sources.table import Table, Written
 
 log = logging.getLogger(__name__)
@@ -25,9 +25,12 @@ class InvalidRegistry(ValueError):
 
 def read_registry(spark: SparkSession, location: str) -> DataFrame:
     """The registry from a table of entries, or from one `.json` document, in which any fault is an error."""
-    if not location.endswith(".json"):
+    if not (is_plain_path(location) and location.endswith(".json")):
         return read_input(spark, location, schemas.REGISTRY)
-    parsed = plans.parse_documents(read_documents(spark, f"documents::{location}"))
+    document = read_documents(spark, f"documents::{location}")
+    if document.isEmpty():
+        raise InvalidRegistry(f"{location}: empty")
+    parsed = plans.parse_documents(document)
     if fault := plans.rejected_parts(parsed).first():
         place = "" if fault.entry_pos is None else f" in entry {fault.entry_pos}"
         raise InvalidRegistry(f"{location}: {fault.reason}{place}")

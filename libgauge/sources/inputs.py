@@ -33,6 +33,11 @@ def split_location(location: str) -> tuple[str, str]:
     return (source_format, where) if separator and source_format.isidentifier() else ("parquet", location)
 
 
+def is_plain_path(location: str) -> bool:
+    """Whether a location names no format."""
+    return split_location(location)[1] == location
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     """Fail early and clearly if a path does not exist."""
     if not Files(spark).exists(path):
@@ -54,7 +59,7 @@ def format_options(spark: SparkSession, source_format: str, where: str) -> dict[
 
 def is_committed_table(spark: SparkSession, location: str) -> bool:
     """Whether a location is the folder of a `Table` that has been written to."""
-    return split_location(location)[1] == location and Files(spark).exists(f"{location}/{COMMITS}")
+    return is_plain_path(location) and Files(spark).exists(f"{location}/{COMMITS}")
 
 
 def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -82,6 +82,15 @@ def test_late_rows_are_merged_once_into_only_their_months(spark, load, tmp_path)
     assert bag(jobs.rollup_table(spark, rollup).read()) == bag(everything)
 
 
+def test_an_update_goes_on_from_a_rebuild(spark, load, tmp_path):
+    rollup = str(tmp_path / "rollup")
+    jobs.rebuild_rollup(spark, load([]), rollup)
+    jobs.update_rollup(spark, load([download("p", "2025-01-05", "2025-03-01")]), rollup)
+    jobs.rebuild_rollup(spark, load([download("p", "2025-01-05", "2025-03-02")]), rollup)
+    jobs.update_rollup(spark, load([download("p", "2025-01-05", "2025-03-03")]), rollup)
+    assert bag(jobs.rollup_table(spark, rollup).read()) == {("p", date(2025, 1, 5), 3): 1}
+
+
 def test_a_failed_merge_leaves_the_rollup_as_it_was(spark, load, tmp_path):
     rollup, feed = str(tmp_path / "rollup"), load([download("p", "2025-01-05", "2025-03-01")])
     jobs.update_rollup(spark, feed, rollup)
@@ -105,6 +114,19 @@ def test_incremental_runs_count_every_load_once(spark, registry, load, tmp_path)
         jobs.snapshot_incrementally(spark, registry, feed, ledger, snapshots, date(2025, 6, 12))
 
 
+def test_a_later_run_needs_neither_old_events_nor_old_months(spark, registry, load, tmp_path):
+    ledger, snapshots = tmp_path / "ledger", str(tmp_path / "snapshots")
+    old = load([download("p", at, "2024-01-20") for at in ("2020-01-01", "2024-01-10", None)])
+    jobs.snapshot_incrementally(spark, registry, old, str(ledger), snapshots, date(2024, 1, 31))
+    [month] = ledger.glob("data/*/part=2*/*.parquet")
+    month.write_text("deliberately not Parquet")
+
+    new = write_parquet(tmp_path / "new.parquet", schemas.FILE_DOWNLOADS, [download("p", "2025-06-29", "2025-06-30")])
+    written = jobs.snapshot_incrementally(spark, registry, new, str(ledger), snapshots, date(2025, 6, 30))
+    added = jobs.dated_snapshot_table(spark, snapshots).read_written(written)
+    assert bag(added) == {(date(2025, 6, 30), "Last", "p", 4, 1, 1): 1}
+
+
 def test_a_backfill_replaces_only_its_own_dates(spark, registry, load, tmp_path):
     snapshots = str(tmp_path / "snapshots")
     january, march = date(2025, 1, 1), date(2025, 3, 1)

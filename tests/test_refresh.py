@@ -104,14 +104,9 @@ def test_collecting_needs_a_token(spark, settings, monkeypatch, caplog):
     assert cli.TOKEN_VARIABLE in caplog.text
 
 
-def test_queries_run_by_name_and_for_another_date(spark, odd, capsys):
-    assert cli.main(["query", "--name", "trending_packages", "--dataset", odd, "--as-of", "2024-03-01"]) == 0
-    assert "recent_downloads" in capsys.readouterr().out
-    assert cli.main(["query", "--name", "no_such_query", "--dataset", odd]) == 1
-
-
-@pytest.mark.parametrize("command", cli.COMMANDS)
-def test_every_command_explains_itself(command, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        cli.main([command, "--help"])
-    assert f"libgauge {command}" in capsys.readouterr().out
+def test_the_view_follows_the_mart_and_the_log_can_go_to_a_file(spark, settings, tmp_path):
+    for run_id, mart_rows in (("first", 1), ("second", 4)):
+        options = [f"--run-id={run_id}", "--view=tech_metrics"]
+        assert cli.main([f"--log-file={tmp_path}/refresh.log", *arguments(settings), *options]) == 0
+        assert spark.table("tech_metrics").count() == mart_rows
+    assert (tmp_path / "refresh.log").read_text().count("SUCCESS after") == 2

@@ -59,6 +59,14 @@ def test_one_document_can_be_the_registry_but_must_be_flawless(spark, tmp_path):
     assert bag(name_of_package(jobs.read_registry(spark, str(tmp_path / "good.json")))) == {("p", "last"): 1}
     with pytest.raises(jobs.InvalidRegistry, match="missing_github_owner in entry 1"):
         jobs.read_registry(spark, str(tmp_path / "bad.json"))
+    (tmp_path / "truncated.json").touch()
+    with pytest.raises(jobs.InvalidRegistry, match="empty"):
+        jobs.read_registry(spark, str(tmp_path / "truncated.json"))
+
+
+def test_a_registry_in_json_lines_is_not_taken_for_a_document(spark, tmp_path):
+    (tmp_path / "lines.json").write_text(json.dumps(entry(1, "lib", "p")))
+    assert bag(name_of_package(jobs.read_registry(spark, f"json::{tmp_path}/lines.json"))) == {("p", "lib"): 1}
 
 
 def test_merged_entries_come_last_and_merging_again_changes_no_field(spark, tmp_path):
