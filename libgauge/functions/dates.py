@@ -1,6 +1,8 @@
 """The UTC calendar. Nothing here depends on the time zone of the session or the machine."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +55,11 @@ def month_end(day: date, shift: int = 0) -> date:
     return days_before(month_start(day, shift + 1), 1)
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The dates from `first` through `last`."""
+    return [days_after(first, days) for days in range((last - first).days + 1)]
+
+
 def month_ends(first: date, last: date) -> list[date]:
     """The last days of the months from that of `first` to that of `last`."""
     months = (last.year - first.year) * 12 + last.month - first.month + 1
@@ -86,6 +93,16 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def period_start(day: Column, starts: Iterable[date]) -> Column:
+    """The latest of `starts` that is not after a date. All earlier dates fall on the day before the first start."""
+    numbers = {epoch_day(start) for start in starts}
+    first, last = min(numbers) - 1, max(numbers)
+    start_of_day = accumulate(range(first, last + 1), lambda start, number: number if number in numbers else start)
+    offset = F.least(F.greatest(F.unix_date(day), F.lit(first)), F.lit(last)) - first
+    lookup = F.from_json(F.lit(str(list(start_of_day))), "array<int>")
+    return F.when(day.isNotNull(), F.date_from_unix_date(F.get(lookup, offset)))
+
+
 def midnight(day: date) -> Column:
     """The instant at which a UTC date begins."""
     return F.timestamp_seconds(F.lit(epoch_day(day) * SECONDS_PER_DAY))

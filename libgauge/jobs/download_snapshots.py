@@ -12,7 +12,7 @@ from libgauge.jobs.registry import read_registry
 from libgauge.jobs.staging import Staging, run_marks
 from libgauge.plans import download_counts as plans
 from libgauge.sources.inputs import read_input
-from libgauge.sources.table import UNDATED, Marks, Table, Written, by_day, by_month, months_between, only
+from libgauge.sources.table import Marks, Table, Written, by_day, by_month, months_between, only, undated_or_before
 
 log = logging.getLogger(__name__)
 
@@ -114,9 +114,9 @@ def snapshot_incrementally(
 ) -> Written:
     """Append the dated snapshot of what is known on `as_of`, reading only the newly loaded downloads.
 
-    The `ledger` keeps daily counts by month, to which each run only appends, and one all-time total per project.
-    A snapshot needs the totals and thirteen months, so its cost does not grow with the history. The ledger covers
-    all projects, so a package that is registered later has its counts at once.
+    Their daily counts are added to the `ledger`. Months that the year window has left are folded into one row per
+    project, so the cost of a run does not grow with the history. The ledger covers all projects, so a package that
+    is registered later has its counts at once.
     """
     counts, output = ledger_table(spark, ledger), dated_snapshot_table(spark, snapshots)
     if output.commit().has_reached(run_marks(str(as_of))):
@@ -125,11 +125,11 @@ def snapshot_incrementally(
         raise ValueError(f"{ledger} already holds loads from after {as_of}")
 
     new_rows, marks = _newly_loaded(read_downloads(spark, downloads), counts, as_of)
-    totals = only(UNDATED)
-    counts.replace(plans.ledger_entries(new_rows, counts.read(totals), as_of), totals, marks)
+    dated_from = dates.month_start(dates.year_before(as_of))
+    folded = undated_or_before(dated_from)
+    counts.replace(plans.ledger_entries(counts.read(folded), new_rows, dated_from), folded, marks)
 
-    last_year = counts.read(months_between(dates.year_before(as_of), as_of))
-    by_package = plans.package_counts_from_ledger(counts.read(totals).unionByName(last_year), as_of)
+    by_package = plans.package_counts_from_daily(counts.read(), as_of)
     dated = plans.named(by_package, read_registry(spark, registry), F.lit(as_of).alias("as_of"))
     written = output.append(dated, run_marks(str(as_of)))
     log.info("Wrote %d download snapshots as of %s", written.rows, as_of)

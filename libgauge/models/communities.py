@@ -22,22 +22,25 @@ FULL_VOTE = 1_000_000
 def find_communities(members: DataFrame) -> DataFrame:
     """Every library's `community`, named after its least name, and how many of its `shared_people` are at home in it.
 
-    A person is at home in the community that holds most of their libraries. A library that shares nobody is
-    a community of its own.
+    A person is at home in the community that holds most of their libraries. A library that shares nobody, or
+    only one person who is all over the place, is a community of its own.
     """
     members = materialize(members.select("name", "person"))
     people = with_group_values(without_nulls(members, "person"), ["person"], libraries=F.count("*"))
     vote = F.ceil(FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_LIBRARIES / F.col("libraries")))
     links = materialize(people.where("libraries > 1").select("name", "person", vote.alias("vote")))
 
-    labels = links.groupBy("name").agg(F.sum("vote").alias("volume")).withColumn("label", F.col("name"))
+    sharing = links.groupBy("name").agg(F.sum("vote").alias("volume"), F.count("*").alias("shared_people"))
+    is_tied = (F.col("shared_people") > 1) | (F.col("volume") >= FULL_VOTE)
+    labels = sharing.where(is_tied).withColumn("label", F.col("name"))
     for _ in range(MAX_ITERATIONS):
         labels, counted = materialize_measuring(_propagate(links, labels), all=F.count("*"), moved=F.count_if("moved"))
         if counted["moved"] <= SETTLED_SHARE * counted["all"]:
             break
 
     named = with_group_values(labels, ["label"], community=F.min("name"), community_size=F.count("*"))
-    return members.select("name").distinct().join(named, "name", "left").select(
+    libraries = members.select("name").distinct().join(sharing, "name", "left")
+    return libraries.join(named, "name", "left").select(
         "name",
         F.coalesce("community", "name").alias("community"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
@@ -65,11 +68,10 @@ def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("name", "held", "home")
         .agg(F.sum("vote").alias("votes"), F.count("*").alias("people"))
         .groupBy("name", "held")
-        .agg(winner.alias("winner"), F.sum("votes").alias("volume"), F.sum("people").alias("shared_people"))
+        .agg(winner.alias("winner"), F.sum("votes").alias("volume"))
         .select(
             "name",
             "volume",
-            "shared_people",
             F.col("winner.home.label").alias("label"),
             F.col("winner.people").alias("people_at_home"),
             (F.col("winner.home.label") != F.col("held.label")).alias("moved"),

@@ -81,22 +81,35 @@ def position() -> WindowFunction:
     )
 
 
-def with_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: WindowFunction) -> DataFrame:
-    """Add one column per function, computed within each key along `order`, which must be unique within a key.
+@dataclass(frozen=True)
+class Ordering:
+    """An `order` within each key. It must be unique there; null is a key like any other.
 
-    Null is a key like any other. The rows are read more than once, so materialize them if they are costly.
+    The hot keys are found in `sized_by` if that is given. For rows that come out of an aggregation, pass its input:
+    that is much cheaper to count, and which keys are taken for hot never changes a result.
     """
-    return _by_size_of_key(rows, keys, lambda part, add_columns: add_columns(part, keys, order, **functions))
 
+    keys: Sequence[str]
+    order: Sequence[str]
+    sized_by: DataFrame | None = None
 
-def stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, describe: Sequence[str] = ()
-) -> DataFrame:
+
+def with_windows(rows: DataFrame, ordering: Ordering, **functions: WindowFunction) -> DataFrame:
+    """Add one column per function. The rows are read more than once, so materialize them if they are costly."""
+
+    def add_all(part: DataFrame, add_columns: Callable[..., DataFrame]) -> DataFrame:
+        return add_columns(part, ordering.keys, ordering.order, **functions)
+
+    return _by_size_of_key(rows, ordering, add_all)
+
+
+def stretches(rows: DataFrame, ordering: Ordering, state: str, describe: Sequence[str] = ()) -> DataFrame:
     """Condense each longest run of consecutive rows with the same `state` (null equals null) into one row.
 
     The result has the keys, the stretch's `number` within its key and its `length`. Its `first` and `last` row,
     and the `next` row after it, are structs of the order, state and `describe` columns.
     """
+    keys, order = ordering.keys, ordering.order
     columns = [*order, state, *describe]
     row, previous, at = F.struct(*columns), F.col("_previous"), F.col("_position")
 
@@ -115,7 +128,7 @@ def stretches(
         return add_columns(borders, keys, ["at"], number=position(), end=next_row("at", "before", "after"))
 
     return (
-        _by_size_of_key(rows, keys, condense)
+        _by_size_of_key(rows, ordering, condense)
         .where(F.isnotnull("end"))
         .select(
             *keys,
@@ -129,12 +142,13 @@ def stretches(
 
 
 def _by_size_of_key(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame]
+    rows: DataFrame, ordering: Ordering, work: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame]
 ) -> DataFrame:
     """Do the same `work` on the ordinary and on the hot keys, each with its own way of adding window columns."""
+    keys = ordering.keys
     if not keys:
         return work(rows, _in_slices)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if ordering.sized_by is None else ordering.sized_by, keys)
     if hot is None:
         return work(rows, _in_one_task)
     of_ordinary, of_hot = attach(rows, hot, keys, "left_anti"), attach(rows, hot, keys, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libgauge.schemas import TEXT, columns_of_type
-from libgauge.session import materialize_measuring
+from libgauge.session import cached, materialize, materialize_measuring
 
 HOT_KEY_ROWS = 10_000
 COPIES_PER_BLOCK = 10_000
@@ -20,8 +20,8 @@ BYTES_PER_FIELD = 16
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that have too many rows to leave to one task, with that `size`; None if there is no such key."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-    hot, counted = materialize_measuring(sizes.where(F.col("size") > HOT_KEY_ROWS), found=F.count("*"))
-    return hot if counted["found"] else None
+    with cached(sizes.where(F.col("size") > HOT_KEY_ROWS)) as hot:
+        return materialize(hot) if hot.count() else None
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,14 +77,16 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
 def sorted_copies(rows: DataFrame, order: Sequence[str], name: str = "copies") -> DataFrame:
     """Undo `count_copies`, and sort the result.
 
-    The copies of a row are cut into blocks before the sort and written out after it, so the sort moves few
-    rows and a row with very many copies is still spread over many tasks.
+    The copies of a row are cut into blocks, which are spread over the tasks before they are written out. The
+    block is part of the sort key, so a row with very many copies stays spread out in the result too.
     """
     block_start = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(name) - 1, F.lit(COPIES_PER_BLOCK)))
-    block_size = F.least(F.col(name) - F.col("_block"), F.lit(COPIES_PER_BLOCK)).cast("int")
+    block_size = F.least(F.col(name) - F.col("_start"), F.lit(COPIES_PER_BLOCK)).cast("int")
     return (
-        rows.withColumn("_block", block_start)
-        .orderBy(*order, "_block", F.xxhash64(*rows.columns))
+        rows.withColumn("_start", block_start)
+        .withColumn("_block", F.xxhash64("_start", *rows.columns))
+        .repartition("_block")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_size)))
-        .drop(name, "_block", "_copy")
+        .orderBy(*order, "_block")
+        .drop(name, "_start", "_block", "_copy")
     )

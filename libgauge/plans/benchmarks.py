@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from libgauge.operators.ordered import sum_before, sum_overall, with_windows
+from libgauge.operators.ordered import Ordering, sum_before, sum_overall, with_windows
 from libgauge.operators.skew import attach
 from libgauge.session import literal_rows, materialize
 
@@ -22,6 +22,7 @@ PERCENTILES = {
     "downloads_pct": "downloads_last_year",
 }
 CORRELATED = ("commits_last_year", "downloads_last_year", "forks", "open_issues", "stars", "total_contributors")
+BY_VALUE = Ordering(["metric"], ["value"])
 
 GROUP_LEVELS = {
     "language_owner": ("language", "github_owner"),
@@ -53,8 +54,9 @@ def language_owner_rollup(libraries: DataFrame) -> DataFrame:
         return F.max(F.when(holds_it, F.col("star_value").cast("double")))
 
     middle = (F.col("overall") + 1) / 2
+    by_value = Ordering(group, ["star_value"])
     return (
-        with_windows(by_stars, group, ["star_value"], below=sum_before("starred"), overall=sum_overall("starred"))
+        with_windows(by_stars, by_value, below=sum_before("starred"), overall=sum_overall("starred"))
         .groupBy(*group)
         .agg(
             *(F.sum(column).alias(column) for column in ("libraries", *SUMMED)),
@@ -79,7 +81,7 @@ def scorecard(libraries: DataFrame) -> DataFrame:
     metrics = materialize(libraries.select("name", *(F.col(metric).alias(pct) for pct, metric in PERCENTILES.items())))
     values = metrics.unpivot("name", list(PERCENTILES), "metric", "value")
     counts = values.where("value IS NOT NULL").groupBy("metric", "value").agg(F.count("*").alias("equal"))
-    placed = with_windows(counts, ["metric"], ["value"], below=sum_before("equal"), overall=sum_overall("equal"))
+    placed = with_windows(counts, BY_VALUE, below=sum_before("equal"), overall=sum_overall("equal"))
     percentiles = placed.select("metric", "value", ((F.col("below") + F.col("equal")) / F.col("overall")).alias("pct"))
     scored = _one_column_per_metric(attach(values, percentiles, ["metric", "value"], "left"), PERCENTILES, "pct")
     known = F.array_compact(F.array(*PERCENTILES))
@@ -122,7 +124,7 @@ def _ranks_among_partners(libraries: DataFrame) -> DataFrame:
     counts = values.groupBy("metric", "value").agg(*(F.count_if(flag).alias(metric) for metric, flag in has.items()))
     below = {f"{metric}_below": sum_before(metric) for metric in CORRELATED}
     mean_ranks = [(F.col(f"{metric}_below") + (F.col(metric) + 1) / 2).alias(metric) for metric in CORRELATED]
-    ranks = with_windows(counts, ["metric"], ["value"], **below).select(
+    ranks = with_windows(counts, BY_VALUE, **below).select(
         "metric", "value", F.struct("value", *mean_ranks).alias("ranks")
     )
     return _one_column_per_metric(attach(values, ranks, ["metric", "value"]), CORRELATED, "ranks")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from libgauge import schemas
 from libgauge.functions import json
 from libgauge.operators.extremes import greatest_of, without_nulls
-from libgauge.operators.ordered import stretches
+from libgauge.operators.ordered import Ordering, stretches
 from libgauge.operators.skew import attach
 from libgauge.plans import payloads
 from libgauge.session import materialize
@@ -94,7 +94,7 @@ def failure_streaks(calls: DataFrame) -> DataFrame:
     """Every stretch of consecutive failed `attempts` that deserves an alert, with the success that ended it."""
     outcomes = calls.distinct().withColumn("failed", ~F.col("status_code").eqNullSafe(200))
     return (
-        stretches(outcomes, CALL_KEY, ATTEMPT_ORDER, "failed", describe=["status_code"])
+        stretches(outcomes, Ordering(CALL_KEY, ATTEMPT_ORDER, sized_by=calls), "failed", describe=["status_code"])
         .where(F.col("first.failed") & (F.col("length") >= FAILURES_TO_ALERT))
         .select(
             *CALL_KEY,

@@ -4,7 +4,7 @@ Every plan reads the events once and combines them before the first shuffle, so
 downloads costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,10 +91,14 @@ def counts_by_traffic(downloads: DataFrame, registry: DataFrame, as_of: date) ->
     return of_registered(downloads.groupBy(package(), traffic.alias("traffic")).agg(*three_counts(as_of)), registry)
 
 
-def daily_counts(downloads: DataFrame) -> DataFrame:
-    """The `downloads` per project and UTC day. Downloads without a time form a null day."""
+def daily_counts(downloads: DataFrame, period_starts: Collection[date] = ()) -> DataFrame:
+    """The `downloads` per project and UTC day. Downloads without a time form a null day.
+
+    Given `period_starts`, each period is counted as its first day, which leaves far fewer rows to shuffle.
+    """
+    day = dates.period_start(dates.utc_day("timestamp"), period_starts) if period_starts else dates.utc_day("timestamp")
     of_projects = downloads.where("file.project IS NOT NULL")
-    return of_projects.groupBy(package(), download_day()).agg(F.count("*").alias("downloads"))
+    return of_projects.groupBy(package(), day.alias("download_day")).agg(F.count("*").alias("downloads"))
 
 
 def add_daily_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
@@ -122,26 +126,36 @@ def downloads_on_days(first: date, last: date) -> Column:
     return F.sum(F.when(F.col("download_day").between(first, last), F.col("downloads")).otherwise(0))
 
 
-def ledger_entries(downloads: DataFrame, totals_before: DataFrame, as_of: date) -> DataFrame:
-    """What new downloads add to a ledger: their daily counts, and every project's new total as its null day.
+def ledger_entries(stored: DataFrame, downloads: DataFrame, dated_from: date) -> DataFrame:
+    """Stored daily counts plus new downloads, with the days before `dated_from` folded into the null day.
 
-    Days that the year window of `as_of` has already left behind go into the total only.
+    No window reaches those days any more, so like downloads without a time they count only all-time.
     """
-    within_reach = F.when(dates.from_day("timestamp", dates.year_before(as_of)), F.col("timestamp"))
-    daily = daily_counts(downloads.withColumn("timestamp", within_reach))
-    day_and_total = F.explode(F.array_distinct(F.array("download_day", F.lit(None))))
-    return add_daily_counts(totals_before, daily.withColumn("download_day", day_and_total))
+    events = downloads.where("file.project IS NOT NULL").select(package(), download_day(), F.lit(1).alias("downloads"))
+    recent_day = F.when(F.col("download_day") >= dated_from, F.col("download_day"))
+    return add_daily_counts(*(rows.withColumn("download_day", recent_day) for rows in (stored, events)))
 
 
-def package_counts_from_ledger(ledger: DataFrame, as_of: date) -> DataFrame:
-    """The same as `package_counts`, from `ledger_entries`."""
-    return ledger.groupBy("pypi_name").agg(
-        F.sum(F.when(F.isnull("download_day"), F.col("downloads"))).alias("total_downloads_alltime"),
+def package_counts_from_daily(daily: DataFrame, as_of: date) -> DataFrame:
+    """The same as `package_counts`, from daily counts."""
+    return daily.groupBy("pypi_name").agg(
+        F.sum("downloads").alias("total_downloads_alltime"),
         downloads_on_days(dates.month_before(as_of), as_of).alias("downloads_last_month"),
         downloads_on_days(dates.year_before(as_of), as_of).alias("downloads_last_year"),
     )
 
 
+def _window_edges(as_of: date) -> dict[str, date]:
+    """The first day of each trailing window that ends with `as_of`, and the first day after them all."""
+    return {
+        "downloads": as_of,
+        "downloads_last_week": dates.days_before(as_of, 6),
+        "downloads_last_month": dates.month_before(as_of),
+        "downloads_last_year": dates.year_before(as_of),
+        "after": dates.days_after(as_of, 1),
+    }
+
+
 def _first_days_outside(day: Column) -> dict[str, Column]:
     """For each trailing window, the first as-of date for which it no longer reaches back to `day`."""
     next_day = F.date_add(day, 1)
@@ -155,12 +169,19 @@ def _first_days_outside(day: Column) -> dict[str, Column]:
     }
 
 
-def trailing_series(daily: DataFrame, counts: Sequence[str], first: date, last: date, monthly: bool) -> DataFrame:
-    """The named trailing counts of every package `as_of` each day, or each month end, from `first` to `last`.
+def trailing_series(
+    downloads: DataFrame, registry: DataFrame, counts: Sequence[str], first: date, last: date, monthly: bool
+) -> DataFrame:
+    """The named trailing counts of every registered package `as_of` each day, or month end, from `first` to `last`.
 
-    A day's downloads enter all windows on that day and leave each window on a known later day. Summing these
-    changes in order gives every window at once, at a cost that does not depend on the windows' lengths.
+    Days that no window tells apart are counted as one. A day's downloads enter all windows on that day and leave
+    each window on a known later day. Summing these changes in order gives every window at once, at a cost that
+    does not depend on the windows' lengths.
     """
+    as_of_dates = dates.month_ends(first, last) if monthly else dates.days_between(first, last)
+    edges = {at for as_of in as_of_dates for name, at in _window_edges(as_of).items() if name in (*counts, "after")}
+    daily = of_registered(daily_counts(downloads, edges), registry)
+
     start, day = F.lit(first), F.col("download_day")
     leaves = {name: at for name, at in _first_days_outside(day).items() if name in counts}
     events = {"start": start, "enter": day, **leaves}
@@ -195,13 +216,12 @@ def trailing_series(daily: DataFrame, counts: Sequence[str], first: date, last:
 
 def rolling_windows(downloads: DataFrame, registry: DataFrame, first: date, last: date) -> DataFrame:
     """A gap-free daily series of each registered package's day, week, month and year counts."""
-    daily = of_registered(daily_counts(downloads.where("timestamp IS NOT NULL")), registry)
     counts = ["downloads", "downloads_last_week", "downloads_last_month", "downloads_last_year"]
-    return trailing_series(daily, counts, first, last, monthly=False).withColumnRenamed("as_of", "download_day")
+    series = trailing_series(downloads.where("timestamp IS NOT NULL"), registry, counts, first, last, monthly=False)
+    return series.withColumnRenamed("as_of", "download_day")
 
 
 def month_end_snapshots(downloads: DataFrame, registry: DataFrame, first: date, last: date) -> DataFrame:
     """The download snapshots that runs at the month ends from `first` to `last` should have found."""
-    daily = of_registered(daily_counts(downloads), registry)
-    series = trailing_series(daily, schemas.DOWNLOAD_COUNTS, first, last, monthly=True)
+    series = trailing_series(downloads, registry, schemas.DOWNLOAD_COUNTS, first, last, monthly=True)
     return named(series.where("total_downloads_alltime > 0"), registry, "as_of")

@@ -1,7 +1,7 @@
 """What the downloads say about packages: rankings, growth, releases, audiences and spikes.
 
-The events are counted before anything else happens. Windows run only over counts that the calendar bounds; a
-package's releases and clients can be any number, so their totals are aggregated and joined back instead.
+The events are counted before anything else happens, so a window runs at most over the days or months of one package,
+or over its releases of one day.
 """
 
 from datetime import date
@@ -99,30 +99,28 @@ def top_unregistered(downloads: DataFrame, registry: DataFrame, as_of: date, siz
 
 def version_adoption(downloads: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
     """For each release: when it appeared, how long it took to win a day's majority, and its present share."""
-    release = ["pypi_name", "version"]
     usable = without_nulls(downloads, "file.project", "file.version", "timestamp")
     counted = usable.groupBy(package(), "file.version", download_day()).agg(_downloads())
     daily = of_registered(counted, registry, split_hot=True)
+    last_month = downloads_on_days(dates.month_before(as_of), as_of)
 
-    majorities = (
-        daily.groupBy(*DAY_KEY)
-        .agg(F.when(2 * F.max("downloads") > F.sum("downloads"), F.max_by("version", "downloads")).alias("version"))
-        .groupBy(*release)
-        .agg(F.min("download_day").alias("majority_day"))
-    )
-    releases = daily.groupBy(*release).agg(
-        F.min("download_day").alias("first_day"),
-        F.sum("downloads").alias("downloads"),
-        downloads_on_days(dates.month_before(as_of), as_of).alias("downloads_last_month"),
+    has_majority = 2 * F.col("downloads") > F.sum("downloads").over(Window.partitionBy(*DAY_KEY))
+    releases = (
+        daily.withColumn("majority_day", F.when(has_majority, F.col("download_day")))
+        .groupBy("pypi_name", "version")
+        .agg(
+            F.min("download_day").alias("first_day"),
+            F.sum("downloads").alias("downloads"),
+            last_month.alias("downloads_last_month"),
+            F.min("majority_day").alias("majority_day"),
+        )
     )
+    all_releases = daily.groupBy("pypi_name").agg(last_month.alias("all_releases"))
     return (
-        with_group_values(releases, ["pypi_name"], all_releases=F.sum("downloads_last_month"))
-        .join(majorities, release, "left")
-        .select(
-            *releases.columns,
-            F.try_divide("downloads_last_month", "all_releases").alias("share_last_month"),
-            F.datediff("majority_day", "first_day").alias("days_to_majority"),
-        )
+        attach(releases, all_releases, ["pypi_name"])
+        .withColumn("share_last_month", F.try_divide("downloads_last_month", "all_releases"))
+        .withColumn("days_to_majority", F.datediff("majority_day", "first_day"))
+        .drop("all_releases", "majority_day")
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.operators.extremes import greatest_of, rows_at_max, top_per_key, without_nulls
-from libgauge.operators.ordered import last_known, previous_row, stretches, with_windows
+from libgauge.operators.ordered import Ordering, last_known, previous_row, stretches, with_windows
 from libgauge.operators.skew import attach, look_up
-from libgauge.plans.download_counts import daily_counts, trailing_series
-from libgauge.plans.registry import of_registered, package_of_name
+from libgauge.plans.download_counts import trailing_series
+from libgauge.plans.registry import package_of_name
 
 ATTRIBUTES = ("github_owner", "github_repository_name", "language")
 STATISTICS = ("total_contributors", "total_commits", "commits_last_year", "commits_last_month")
@@ -32,6 +32,10 @@ def dated(repo_snapshots: DataFrame) -> DataFrame:
     return without_nulls(repo_snapshots, *SNAPSHOT_KEY)
 
 
+def _in_time(repo_snapshots: DataFrame) -> Ordering:
+    return Ordering(["name"], ["collected_at"], sized_by=dated(repo_snapshots))
+
+
 def latest_snapshot(where: Column | None = None) -> Column:
     """An aggregate: the newest snapshot as a struct. Ties go to the greatest values in column order."""
     values = [name for name in schemas.REPO_SNAPSHOTS.names if name not in SNAPSHOT_KEY]
@@ -84,8 +88,8 @@ def month_end_history(
         )
     )
 
-    daily = daily_counts(downloads.where(dates.on_days("timestamp", dates.month_before(first), last)))
-    counts = trailing_series(of_registered(daily, registry), ["downloads_last_month"], first, last, monthly=True)
+    in_range = downloads.where(dates.on_days("timestamp", dates.month_before(first), last))
+    counts = trailing_series(in_range, registry, ["downloads_last_month"], first, last, monthly=True)
     known_count = F.when(F.col("pypi_name").isNotNull(), F.coalesce("downloads_last_month", F.lit(0)))
     with_counts = attach(states, counts.withColumnRenamed("as_of", "month_end"), ["pypi_name", "month_end"], "left")
     return with_counts.withColumn("downloads_last_month", known_count)
@@ -94,7 +98,7 @@ def month_end_history(
 def attribute_history(repo_snapshots: DataFrame) -> DataFrame:
     """The intervals during which a library kept one owner, repository and language."""
     observed = dated(repo_snapshots).groupBy(*SNAPSHOT_KEY).agg(greatest_of(ATTRIBUTES).alias("attributes"))
-    return stretches(observed, ["name"], ["collected_at"], "attributes").select(
+    return stretches(observed, _in_time(repo_snapshots), "attributes").select(
         "name",
         F.col("number").cast("int").alias("version_no"),
         "first.attributes.*",
@@ -120,7 +124,7 @@ def forward_filled(repo_snapshots: DataFrame) -> DataFrame:
         F.max(has_gap).alias("has_gap"), *(F.max(column).alias(column) for column in STATISTICS)
     )
     earlier = {f"{column}_before": last_known(column) for column in STATISTICS}
-    known = with_windows(instants, ["name"], ["collected_at"], **earlier)
+    known = with_windows(instants, _in_time(repo_snapshots), **earlier)
     fillings = known.where("has_gap").select(*SNAPSHOT_KEY, *earlier)
     filled = [F.isnull(column) & F.isnotnull(f"{column}_before") for column in STATISTICS]
     return look_up(rows, fillings, SNAPSHOT_KEY, "left").select(
@@ -135,7 +139,7 @@ def deltas(repo_snapshots: DataFrame) -> DataFrame:
     metrics = list(DELTAS.values())
     instants = dated(repo_snapshots).groupBy(*SNAPSHOT_KEY).agg(*(F.max(metric).alias(metric) for metric in metrics))
     previous = previous_row("collected_at", *metrics)
-    changes = with_windows(instants, ["name"], ["collected_at"], previous=previous).select(
+    changes = with_windows(instants, _in_time(repo_snapshots), previous=previous).select(
         *SNAPSHOT_KEY,
         F.col("previous.collected_at").alias("previous_at"),
         *((F.col(metric) - F.col(f"previous.{metric}")).alias(change) for change, metric in DELTAS.items()),

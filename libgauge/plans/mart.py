@@ -30,8 +30,8 @@ def joined(repo_rows: DataFrame, download_rows: DataFrame, *extra: Column) -> Da
 def mart_rows(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
     """The mart under the standard rule, in name order.
 
-    Repeated runs leave many equal rows. They are joined and sorted as one row with a count, and only then
-    written out, so that a name with a thousand copies on each side does not make one task sort a million rows.
+    Repeated runs leave many equal rows. They are joined as one row with a count, and only then written out,
+    so that a name with a thousand copies on each side does not leave a million rows to one task.
     """
     newest = count_copies(newest_repo_rows(repo_snapshots), "repo_copies")
     highest = count_copies(highest_download_rows(download_snapshots), "download_copies")

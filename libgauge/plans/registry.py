@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from libgauge.functions import json
 from libgauge.functions.text import is_blank
 from libgauge.operators.extremes import greatest_of, greatest_row, without_nulls
-from libgauge.operators.ordered import position, with_windows
+from libgauge.operators.ordered import Ordering, position, with_windows
 from libgauge.operators.skew import attach, with_group_values
 from libgauge.schemas import REQUIRED_REGISTRY_FIELDS
 
@@ -128,7 +128,7 @@ def merge_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
     fields = [name for name in ENTRY_FIELDS if name != "name"]
     arrival = ["submitted_at", "file_id", "entry_pos"]
     winners = entries.groupBy("name").agg(greatest_of([*arrival, *fields]).alias("won")).select("name", "won.*")
-    updates = with_windows(winners, [], arrival, turn=position())
+    updates = with_windows(winners, Ordering([], arrival), turn=position())
     new = updates.select("name", "file_id", "turn", F.struct(*fields).alias("new"))
     known = greatest_row(registry.select("entry_no", *ENTRY_FIELDS), ["name"], "entry_no")
     old = known.select("name", "entry_no", F.struct(*fields).alias("old"))

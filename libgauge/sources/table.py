@@ -51,6 +51,11 @@ def months_between(first: date, last: date) -> PartitionFilter:
     return lambda month: f"{first:%Y-%m}" <= month <= f"{last:%Y-%m}"
 
 
+def undated_or_before(day: date) -> PartitionFilter:
+    """Chooses the partition of rows without a date, and the monthly partitions before that of `day`."""
+    return lambda month: month == UNDATED or month < f"{day:%Y-%m}"
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed to the table while this write was running."""
 
@@ -172,7 +177,7 @@ class Table:
         marks: Marks | None = None,
         tally: Tally | None = None,
     ) -> Written:
-        """Replace the whole table, or the chosen partitions, with rows."""
+        """Replace the whole table, or the chosen partitions, with rows. Rows of other partitions are appended."""
         return self._write(self.commit(), rows, partitions, marks, tally)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> Written:

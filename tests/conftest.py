@@ -11,7 +11,7 @@ from tests.support import SOURCE_SCHEMAS, session_settings, write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on its time zone shows."""
+    """A session far from UTC, so that any dependence on its time zone shows. A failed task is tried once more."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4, 2]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session

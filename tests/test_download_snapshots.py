@@ -45,6 +45,21 @@ def test_a_year_before_29_february_is_the_28th(spark):
     assert counts(spark, [download("p", at) for at in times], date(2024, 2, 29)) == {("Last", "p", 4, 1, 2): 1}
 
 
+@pytest.mark.parametrize("monthly", [False, True])
+@pytest.mark.parametrize("year", [2024, 2025])
+def test_trailing_series_equal_a_recount_around_leap_days(spark, year, monthly):
+    days = dates.days_between(date(2023, 1, 20), date(2025, 4, 5))
+    first, last = date(year, 1, 31), date(year, 3, 31)
+    expected = Counter()
+    for as_of in dates.month_ends(first, last) if monthly else dates.days_between(first, last):
+        starts = date.min, dates.month_before(as_of), dates.year_before(as_of)
+        expected["p", as_of, *(sum(start <= day <= as_of for day in days) for start in starts)] += 1
+    events = frame(spark, schemas.FILE_DOWNLOADS, [download("p", str(day)) for day in days])
+    entries = frame(spark, schemas.REGISTRY, REGISTRY)
+    series = download_counts.trailing_series(events, entries, schemas.DOWNLOAD_COUNTS, first, last, monthly)
+    assert bag(series) == expected
+
+
 @pytest.mark.parametrize("pushed_packages", [0, 200])
 def test_packages_match_exactly_whatever_the_size_of_the_registry(spark, monkeypatch, pushed_packages):
     monkeypatch.setattr(download_counts, "MAX_PUSHED_PACKAGES", pushed_packages)
@@ -84,6 +99,7 @@ def test_late_rows_are_merged_once_into_only_their_months(spark, load, tmp_path)
 
 def test_an_update_goes_on_from_a_rebuild(spark, load, tmp_path):
     rollup = str(tmp_path / "rollup")
+    jobs.update_rollup(spark, load([]), rollup)
     jobs.rebuild_rollup(spark, load([]), rollup)
     jobs.update_rollup(spark, load([download("p", "2025-01-05", "2025-03-01")]), rollup)
     jobs.rebuild_rollup(spark, load([download("p", "2025-01-05", "2025-03-02")]), rollup)
@@ -114,17 +130,17 @@ def test_incremental_runs_count_every_load_once(spark, registry, load, tmp_path)
         jobs.snapshot_incrementally(spark, registry, feed, ledger, snapshots, date(2025, 6, 12))
 
 
-def test_a_later_run_needs_neither_old_events_nor_old_months(spark, registry, load, tmp_path):
-    ledger, snapshots = tmp_path / "ledger", str(tmp_path / "snapshots")
-    old = load([download("p", at, "2024-01-20") for at in ("2020-01-01", "2024-01-10", None)])
-    jobs.snapshot_incrementally(spark, registry, old, str(ledger), snapshots, date(2024, 1, 31))
-    [month] = ledger.glob("data/*/part=2*/*.parquet")
-    month.write_text("deliberately not Parquet")
+def test_a_later_run_needs_no_old_events_and_keeps_no_old_months(spark, registry, load, tmp_path):
+    ledger, snapshots = str(tmp_path / "ledger"), str(tmp_path / "snapshots")
+    old = load([download("p", at, "2024-01-20") for at in ("2020-01-01", "2024-01-10", "2025-06-10", None)])
+    jobs.snapshot_incrementally(spark, registry, old, ledger, snapshots, date(2024, 1, 31))
+    assert sorted(jobs.ledger_table(spark, ledger).commit().folders) == ["2024-01", "2025-06", "undated"]
 
     new = write_parquet(tmp_path / "new.parquet", schemas.FILE_DOWNLOADS, [download("p", "2025-06-29", "2025-06-30")])
-    written = jobs.snapshot_incrementally(spark, registry, new, str(ledger), snapshots, date(2025, 6, 30))
+    written = jobs.snapshot_incrementally(spark, registry, new, ledger, snapshots, date(2025, 6, 30))
+    assert sorted(jobs.ledger_table(spark, ledger).commit().folders) == ["2025-06", "undated"]
     added = jobs.dated_snapshot_table(spark, snapshots).read_written(written)
-    assert bag(added) == {(date(2025, 6, 30), "Last", "p", 4, 1, 1): 1}
+    assert bag(added) == {(date(2025, 6, 30), "Last", "p", 5, 2, 2): 1}
 
 
 def test_a_backfill_replaces_only_its_own_dates(spark, registry, load, tmp_path):

@@ -111,7 +111,7 @@ def test_planted_communities_are_found_despite_bridges_and_someone_who_is_everyw
     chance, planted = random.Random(2), {f"{group}/{number}": group for group in range(8) for number in range(15)}
     members = {(name, 100 * group + person) for name, group in planted.items() for person in chance.sample(range(9), 5)}
     members |= {(name, 100 * chance.randrange(8)) for name in chance.sample(sorted(planted), 20)}
-    members |= {(name, -1) for name in planted} | {("loner", 9_999), ("deserted", None)}
+    members |= {(name, -1) for name in planted} | {("loner", 9_999), ("loner", -1), ("deserted", None)}
     found = records(find_communities(frame(spark, "name string, person bigint", sorted(members, key=str))))
 
     communities = defaultdict(set)

@@ -13,6 +13,7 @@ from libgauge.operators.keys import with_new_ids
 from tests.support import bag, frame, records, utc
 
 SERIES = "key string, at timestamp, state string, amount bigint"
+IN_TIME = ordered.Ordering(["key"], ["at"])
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_neighbours(rows, series, any_split):
         times = [row[1] for row in of_key]
         expected.update(zip([key] * len(times), times, [None, *times], [*times[1:], None]))
     neighbours = {"previous": ordered.previous_row("at"), "next": ordered.next_row("at")}
-    result = ordered.with_windows(rows, ["key"], ["at"], **neighbours)
+    result = ordered.with_windows(rows, IN_TIME, **neighbours)
     assert bag(result, "key", "at", "previous.at", "next.at") == expected
 
 
@@ -64,12 +65,12 @@ def test_running_sums_positions_and_last_known_values(rows, series, any_split):
         "overall": ordered.sum_overall("amount"),
         "known": ordered.last_known("amount"),
     }
-    assert bag(ordered.with_windows(rows, ["key"], ["at"], **functions), "key", "at", *functions) == expected
+    assert bag(ordered.with_windows(rows, IN_TIME, **functions), "key", "at", *functions) == expected
 
 
 def test_a_value_is_carried_through_slices_that_have_none(spark, any_split):
     rows = frame(spark, "key string, n int, value int", [("a", n, 7 if n == 3 else None) for n in range(200)])
-    result = ordered.with_windows(rows, ["key"], ["n"], known=ordered.last_known("value"))
+    result = ordered.with_windows(rows, ordered.Ordering(["key"], ["n"]), known=ordered.last_known("value"))
     assert bag(result, "n", "known") == Counter((n, 7 if n > 3 else None) for n in range(200))
 
 
@@ -80,14 +81,14 @@ def test_stretches(rows, series, any_split):
         for number, (state, times) in enumerate(runs, 1):
             next_time = runs[number][1][0] if number < len(runs) else None
             expected[key, number, state, len(times), times[0], times[-1], next_time] += 1
-    result = ordered.stretches(rows, ["key"], ["at"], "state")
+    result = ordered.stretches(rows, IN_TIME, "state")
     assert bag(result, "key", "number", "first.state", "length", "first.at", "last.at", "next.at") == expected
 
 
 def test_all_rows_are_ordered_without_a_key(spark, as_if_huge):
     values = [None, -(2**63), -1_001, -1_000, -1, 0, 1, 1_000, 1_001, 2**63 - 2, 2**63 - 1]
     rows = frame(spark, "value bigint", [(value,) for value in values])
-    numbered = ordered.with_windows(rows, [], ["value"], place=ordered.position())
+    numbered = ordered.with_windows(rows, ordered.Ordering([], ["value"]), place=ordered.position())
     assert bag(numbered) == Counter((value, place) for place, value in enumerate(values, 1))
 
 

@@ -148,8 +148,13 @@ def test_a_large_group_of_copies_stays_spread_out(skewed, small_cluster):
     assert largest_share(rows_at_max(copies, ["key"], "value")) < 0.1
 
 
+def test_counted_copies_are_written_out_by_many_tasks(skewed, small_cluster, monkeypatch):
+    monkeypatch.setattr(skew, "COPIES_PER_BLOCK", 1_000)
+    assert largest_share(skew.sorted_copies(skew.count_copies(skewed.select("key")), ["key"])) < 0.1
+
+
 def test_a_window_along_a_hot_key_is_spread_out(skewed, small_cluster):
-    numbered = ordered.with_windows(skewed, ["key"], ["value"], place=ordered.position())
+    numbered = ordered.with_windows(skewed, ordered.Ordering(["key"], ["value"]), place=ordered.position())
     assert largest_share(numbered) < 0.1
     assert numbered.where("key = 0").select(F.count_distinct("place"), F.max("place")).first() == (ROWS / 3, ROWS / 3)
 

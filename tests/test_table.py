@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows, write):
     assert bag(table.read()) == Counter(ROWS)
 
 
+def test_a_task_that_dies_half_way_and_runs_again_writes_and_counts_its_rows_once(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up loss of an executor")
+
+    table, numbers = Table(spark, str(tmp_path)), spark.range(100_000, numPartitions=4)
+    written = table.append(numbers.mapInArrow(die_on_first_attempt, numbers.schema))
+    assert (written.rows, table.read().count(), table.read().distinct().count()) == (100_000,) * 3
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, rows):
     table.replace(rows)
     before = table.read()
