@@ -29,6 +29,7 @@ TOKEN_VARIABLE = "GITHUB_TOKEN"
 
 # A parameter means the same in every job that has it.
 OPTION_HELP = {
+    "api_tasks": "how many Spark tasks call the repository API at a time",
     "api_url": "base address of the repository API",
     "append": "add to an existing target instead of refusing it",
     "as_of": "last day of the download windows",
@@ -70,10 +71,10 @@ OPTION_HELP = {
 }
 
 
-def _api(base_url: str) -> RepositoryApi:
+def _api(base_url: str, tasks: int) -> RepositoryApi:
     if not os.environ.get(TOKEN_VARIABLE):
         raise refresh.InvalidSettings(f"Set {TOKEN_VARIABLE} to call the repository API")
-    return RepositoryApi(os.environ[TOKEN_VARIABLE], base_url)
+    return RepositoryApi(os.environ[TOKEN_VARIABLE], base_url, tasks)
 
 
 def run_refresh(
@@ -88,6 +89,7 @@ def run_refresh(
     run_id: str | None = None,
     collect: bool = False,
     api_url: str = PUBLIC_API,
+    api_tasks: int = RepositoryApi.tasks,
     view: str | None = None,
 ) -> None:
     """Stage both sources and rebuild the mart, by default as of today. A failed phase stops no later one."""
@@ -100,17 +102,24 @@ def run_refresh(
         as_of=as_of or dates.today(),
         run_date=run_date,
         run_id=run_id,
-        api=_api(api_url) if collect else None,
+        api=_api(api_url, api_tasks) if collect else None,
         view=view,
     )
     refresh.run_refresh(spark, settings)
 
 
 def collect(
-    spark: SparkSession, registry: str, landing: str, run_date: date | None = None, api_url: str = PUBLIC_API
+    spark: SparkSession,
+    registry: str,
+    landing: str,
+    run_date: date | None = None,
+    worklist: str | None = None,
+    api_url: str = PUBLIC_API,
+    api_tasks: int = RepositoryApi.tasks,
 ) -> None:
-    """Call the repository API for every registry entry and land the responses."""
-    collection.collect_responses(spark, registry, landing, _api(api_url), run_date or dates.today())
+    """Call the repository API for every registry entry, or for those on a worklist, and land the responses."""
+    api = _api(api_url, api_tasks)
+    collection.collect_responses(spark, registry, landing, api, run_date or dates.today(), worklist)
 
 
 def stage_strictly(spark: SparkSession, responses: str, staging: str) -> None:

@@ -23,13 +23,20 @@ def landing_table(spark: SparkSession, location: str) -> Table:
     return Table(spark, location, schemas.API_RESPONSES, by_day(F.col("run_date"), "endpoint"))
 
 
-def collect_responses(spark: SparkSession, registry: str, landing: str, api: RepositoryApi, run_date: date) -> Written:
-    """Call the endpoints for every registry entry and land the answers. A run that has landed is not repeated."""
+def collect_responses(
+    spark: SparkSession, registry: str, landing: str, api: RepositoryApi, run_date: date, worklist: str | None = None
+) -> Written:
+    """Call the endpoints for every registry entry and land the answers. A run that has landed is not repeated.
+
+    Given a `worklist`, the run calls only the repositories that are due on it, which spares the API's quota.
+    """
     table, marks = landing_table(spark, landing), run_marks(str(run_date))
     if table.commit().has_reached(marks):
         log.info("The run of %s has already landed", run_date)
         return Written()
     requests = collection.planned_requests(read_registry(spark, registry), run_date)
+    if worklist:
+        requests = collection.due_requests(requests, Table(spark, worklist).read())
     # The answers are saved first, so that losing an executor later does not spend the quota a second time.
     answers = materialize(api.call(requests.select("owner", "repo").distinct()))
     failed = ~F.col("status_code").eqNullSafe(200)

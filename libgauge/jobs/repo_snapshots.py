@@ -33,6 +33,10 @@ def run_dates(responses: DataFrame) -> list[date]:
     return sorted(run for (run,) in responses.select("run_date").distinct().collect())
 
 
+def _of_runs(rows: DataFrame, runs: Sequence[date]) -> DataFrame:
+    return rows.where(F.col("run_date").isin([F.lit(str(run)).cast("date") for run in runs]))
+
+
 def _marks_of_runs(runs: Sequence[date]) -> Marks:
     return {name: value for run in runs for name, value in run_marks(str(run)).items()}
 
@@ -91,7 +95,7 @@ def stage_runs_strictly(spark: SparkSession, responses: str, staging: str) -> li
         verdicts = sorted(payloads.run_verdicts(parsed, live).collect())
         to_stage = _not_yet_in(table, [run.run_date for run in verdicts if not run.malformed_responses])
         if to_stage:
-            table.append(payloads.snapshots(live.where(F.col("run_date").isin(to_stage))), _marks_of_runs(to_stage))
+            table.append(payloads.snapshots(_of_runs(live, to_stage)), _marks_of_runs(to_stage))
 
     outcomes = []
     for run_date, live_requests, malformed, offender in verdicts:
@@ -126,7 +130,7 @@ def merge_commit_weeks(spark: SparkSession, responses: str, series: str) -> Writ
     new_runs = _not_yet_in(table, run_dates(landed))
     if not new_runs:
         return Written()
-    weeks = commits.combine_weeks(commits.reported_weeks(landed.where(F.col("run_date").isin(new_runs))))
+    weeks = commits.combine_weeks(commits.reported_weeks(_of_runs(landed, new_runs)))
     written = table.merge(weeks, commits.add_weeks, _marks_of_runs(new_runs))
     log.info("Merged %d runs into the weekly commits", len(new_runs))
     return written

@@ -48,13 +48,13 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     if may_broadcast and (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
         return attach(rows, F.broadcast(per_key), keys, how)
 
-    hot = hot_keys(rows, keys)
+    hot, shuffled = hot_keys(rows, keys), per_key.hint("merge")
     if hot is None:
-        return attach(rows, per_key, keys, how)
+        return attach(rows, shuffled, keys, how)
     hottest = F.broadcast(hot.orderBy(F.desc("size"), *keys).limit(MAX_BROADCAST_KEYS).select(*keys))
     per_hot_key = F.broadcast(attach(per_key, hottest, keys, "left_semi"))
     of_hottest = attach(attach(rows, hottest, keys, "left_semi"), per_hot_key, keys, how)
-    return attach(attach(rows, hottest, keys, "left_anti"), per_key, keys, how).unionByName(of_hottest)
+    return attach(attach(rows, hottest, keys, "left_anti"), shuffled, keys, how).unionByName(of_hottest)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

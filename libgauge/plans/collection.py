@@ -30,6 +30,13 @@ def planned_requests(registry: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def due_requests(requests: DataFrame, worklist: DataFrame) -> DataFrame:
+    """The requests for the repositories on a `refetch_worklist`, but for those that have moved or are gone."""
+    repositories = worklist.groupBy(F.col("github_owner").alias("owner"), F.col("github_repo").alias("repo"))
+    due = repositories.agg(F.every(F.col("next_action") != "check_registry").alias("is_due")).where("is_due")
+    return attach(requests, due, ["owner", "repo"], "left_semi")
+
+
 def landed_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Give every request the answers for its repository, which was called once for all entries that name it."""
     return requests.join(answers, ["owner", "repo"]).select(*schemas.API_RESPONSES.names)

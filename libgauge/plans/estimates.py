@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from libgauge.functions import dates
 from libgauge.operators.extremes import without_nulls
 from libgauge.plans.contributors import people_lists
-from libgauge.plans.download_counts import package_counts
+from libgauge.plans.download_counts import package, package_counts
 from libgauge.plans.history import dated
 from libgauge.plans.registry import packages
 from libgauge.session import materialize
@@ -25,6 +25,7 @@ ESTIMATES = {
 HEAVY_SHARE = 0.0075
 HEAVY_CANDIDATES = 200
 HEAVY_ITEMS_TRACKED = 5_000
+MERGE_LANES = 256
 
 # 2^14 registers give a standard error of 0.8%, and small groups are counted almost exactly.
 DISTINCT_PRECISION_BITS = 14
@@ -42,13 +43,21 @@ def sampled_download_counts(downloads: DataFrame, registry: DataFrame, as_of: da
 
 
 def heavy_packages(downloads: DataFrame) -> DataFrame:
-    """The projects with more than about 1% of a month's downloads, from a frequent-items sketch per month."""
-    sizes = F.lit(HEAVY_CANDIDATES), F.lit(HEAVY_ITEMS_TRACKED)
-    frequent = F.call_function("approx_top_k", F.col("file.project"), *sizes)
+    """The projects with more than about 1% of a month's downloads, from a frequent-items sketch per month.
+
+    The tasks' sketches are merged in two steps, so that no single task has to take in all those of a month.
+    """
+    lane, tracked = F.spark_partition_id() % MERGE_LANES, F.lit(HEAVY_ITEMS_TRACKED)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("pypi_name"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(HEAVY_CANDIDATES))
     return (
         without_nulls(downloads, "timestamp", "file.project")
-        .groupBy(dates.utc_month("timestamp").alias("month_start"))
-        .agg(F.count("*").alias("month_downloads"), frequent.alias("frequent"))
+        .select(dates.utc_month("timestamp").alias("month_start"), package(), lane.alias("lane"))
+        .groupBy("month_start", "lane")
+        .agg(F.count("*").alias("downloads"), sketch.alias("sketch"))
+        .groupBy("month_start")
+        .agg(F.sum("downloads").alias("month_downloads"), frequent.alias("frequent"))
         .select("month_start", "month_downloads", F.inline("frequent").alias("pypi_name", "downloads_estimate"))
         .where(F.col("downloads_estimate") >= HEAVY_SHARE * F.col("month_downloads"))
         .select("month_start", "pypi_name", "month_downloads", "downloads_estimate")

@@ -10,7 +10,7 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from libgauge import schemas
-from libgauge.jobs.collection import collect_responses, landing_table
+from libgauge.jobs.collection import collect_responses, landing_table, write_refetch_worklist
 from libgauge.jobs.mart import mart_table
 from libgauge.jobs.refresh import RefreshSettings, run_refresh
 from libgauge.sources import api
@@ -108,6 +108,16 @@ def test_every_entry_gets_its_responses_and_a_run_lands_once(spark, registry, tm
     }
 
 
+def test_a_run_from_the_worklist_calls_only_what_is_due(spark, registry, tmp_path):
+    landing, worklist = landing_table(spark, str(tmp_path / "landing")), str(tmp_path / "worklist")
+    collect_responses(spark, registry, landing.location, small_api(), RUN)
+    entries = [entry(1, "lib", "p"), entry(3, "gone", "r"), entry(5, "new", "t")]
+    grown = write_parquet(tmp_path / "grown.parquet", schemas.REGISTRY, entries)
+    write_refetch_worklist(spark, grown, landing.location, worklist)
+    written = collect_responses(spark, grown, landing.location, small_api(), date(2025, 7, 1), worklist)
+    assert bag(landing.read_written(written), "library_name", "status_code") == {("new", 200): 3}
+
+
 def test_a_refresh_can_collect_its_own_responses(spark, registry, tmp_path):
     downloads = write_parquet(tmp_path / "downloads.parquet", schemas.FILE_DOWNLOADS, [download("p", "2025-06-30")])
     landing, staging, mart = (str(tmp_path / name) for name in ("landing", "staging", "mart"))
