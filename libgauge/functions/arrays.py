@@ -1,15 +1,28 @@
-"""Arithmetic inside one array of counts. It needs no shuffle, unlike exploding and regrouping."""
+"""Arithmetic inside one array. It needs no shuffle, unlike exploding and regrouping."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A list as one literal. `F.lit` would build an expression for every element, which is slow for long lists."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")
+
+
 def array_sum(counts: Column) -> Column:
     """The sum of an array of integers. Null elements count 0; a null array or an overflow gives null."""
     zero = F.lit(0).cast("bigint")
     return F.aggregate(counts, zero, lambda total, count: F.try_add(total, F.coalesce(count, zero)))
 
 
+def fraction_sum(numbers: Column) -> Column:
+    """The sum of an array of floating-point numbers without nulls."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def last_elements(values: Column, length: int) -> Column:
     """The last `length` elements by position, or all of them if there are fewer."""
     return F.slice(values, F.greatest(F.array_size(values) - length + 1, F.lit(1)), length)

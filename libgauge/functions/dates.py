@@ -1,12 +1,14 @@
 """The UTC calendar. Nothing here depends on the time zone of the session or the machine."""
 
-from collections.abc import Iterable
+from bisect import bisect_right
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from libgauge.functions.arrays import constant_array
+
 EPOCH = date(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -93,14 +95,12 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def period_start(day: Column, starts: Iterable[date]) -> Column:
-    """The latest of `starts` that is not after a date. All earlier dates fall on the day before the first start."""
-    numbers = {epoch_day(start) for start in starts}
-    first, last = min(numbers) - 1, max(numbers)
-    start_of_day = accumulate(range(first, last + 1), lambda start, number: number if number in numbers else start)
-    offset = F.least(F.greatest(F.unix_date(day), F.lit(first)), F.lit(last)) - first
-    lookup = F.from_json(F.lit(str(list(start_of_day))), "array<int>")
-    return F.when(day.isNotNull(), F.date_from_unix_date(F.get(lookup, offset)))
+def dates_reached(day: Column, ascending: Sequence[date]) -> Column:
+    """How many dates of a list are not after `day`; 0 if that is null. It costs one lookup, however long the list."""
+    span = days_between(days_before(ascending[0], 1), ascending[-1])
+    reached = constant_array([bisect_right(ascending, candidate) for candidate in span], "int")
+    within_span = F.least(F.greatest(day, F.lit(span[0])), F.lit(span[-1]))
+    return F.get(reached, F.datediff(within_span, F.lit(span[0])))
 
 
 def midnight(day: date) -> Column:

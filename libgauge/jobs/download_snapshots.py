@@ -141,9 +141,7 @@ def backfill_snapshots(
 ) -> Written:
     """Write dated snapshots for the ends of the months from `first` to `last`, replacing only those dates."""
     month_ends = dates.month_ends(first, last)
-    rows = plans.month_end_snapshots(
-        read_downloads(spark, downloads), read_registry(spark, registry), month_ends[0], month_ends[-1]
-    )
+    rows = plans.past_snapshots(read_downloads(spark, downloads), read_registry(spark, registry), month_ends)
     written = dated_snapshot_table(spark, snapshots).replace(rows, only(*month_ends))
     log.info("Backfilled %d download snapshots", written.rows)
     return written

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libgauge.functions import dates
+from libgauge.functions.arrays import constant_array, fraction_sum
 from libgauge.models.features import indicator, log_size
 from libgauge.plans.history import dated, latest_snapshot
 from libgauge.session import materialize
@@ -30,9 +31,8 @@ def estimate_yearly_commits(repo_snapshots: DataFrame) -> DataFrame:
             F.array(*features).alias("features"),
         )
     )
-    models = F.from_json(F.lit(str(_fit_without_each_fold(libraries, len(features)).tolist())), "array<array<double>>")
-    terms = F.zip_with("features", F.get(models, F.col("fold")), lambda feature, weight: feature * weight)
-    log_commits = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    models = constant_array(_fit_without_each_fold(libraries, len(features)).tolist(), "array<double>")
+    log_commits = fraction_sum(F.zip_with("features", F.get(models, "fold"), lambda feature, weight: feature * weight))
     estimate = F.expm1(F.least(F.greatest(log_commits, F.lit(0.0)), F.lit(MAX_LOG_COMMITS)))
     return libraries.select("name", "commits_last_year", estimate.alias("commits_estimate"))
 

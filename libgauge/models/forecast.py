@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libgauge.functions import dates
+from libgauge.functions.arrays import fraction_sum
 from libgauge.plans.download_counts import package
 from libgauge.plans.registry import of_registered
 
@@ -23,6 +24,7 @@ def forecast_downloads(downloads: DataFrame, registry: DataFrame, first_week: da
     `actual` is what happened and `baseline` the last known week, so that the forecast can be scored.
     """
     days_ahead = F.datediff(dates.utc_day("timestamp"), F.lit(first_week))
+    # All weeks before the history count as one, so a package has a few dozen rows at most to gather.
     week = F.greatest(F.floor(days_ahead / 7), F.lit(-HISTORY_WEEKS - 1)).cast("int")
     weekly = (
         downloads.where(dates.before_day("timestamp", dates.days_after(first_week, 7 * weeks)))
@@ -61,15 +63,11 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     usual, decay = F.col("usual"), F.col("decay")
     lowest, highest = map(F.lit, SMOOTHING_RANGE)
     weighted = F.transform("capped", lambda count, age: count * F.pow(decay, age))
-    mean = _total(weighted) * (1 - decay) / (1 - F.pow(decay, HISTORY_WEEKS))
-    smoothing = SMOOTHING_AT_ONE * F.pow(_total(F.slice("capped", 1, USUAL_WEEKS)) / USUAL_WEEKS, 0.25)
+    mean = fraction_sum(weighted) * (1 - decay) / (1 - F.pow(decay, HISTORY_WEEKS))
+    smoothing = SMOOTHING_AT_ONE * F.pow(fraction_sum(F.slice("capped", 1, USUAL_WEEKS)) / USUAL_WEEKS, 0.25)
     return (
         series.withColumn("usual", F.get(F.sort_array(F.slice("history", 1, USUAL_WEEKS)), USUAL_WEEKS // 2))
         .withColumn("capped", F.transform("history", lambda count: F.least(count, 2 * usual + 4 * F.sqrt(usual) + 4)))
         .withColumn("decay", 1 - F.least(F.greatest(smoothing, lowest), highest))
         .withColumn("forecast", F.floor(mean + 1 / 3).cast("double"))
     )
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

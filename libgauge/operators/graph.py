@@ -82,7 +82,9 @@ def sets_sharing_two(members: DataFrame) -> DataFrame:
     The result is exact, but a widespread member does not pair up all its sets (prefix filtering, Chaudhuri et
     al., 2006). With members ordered from rare to widespread, two sets that share two members share one that is
     the last of neither, so the last member of every set stays out of the join. The only shared member that the
-    join can miss is the lesser of the two last ones, and one lookup per pair settles it.
+    join can miss is the lesser of the two last ones, and one lookup per pair settles it. Sets that meet in the
+    join through a widespread member all have a still more widespread one, so many of them are true pairs; they
+    are joined in blocks, which spreads them over the tasks.
     """
     shareable = with_group_values(members, ["member"], sets=F.count("*")).where("sets > 1")
     ranked = shareable.select("set", F.struct("sets", "member").alias("rank"))

@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from libgauge.functions.arrays import fraction_sum
 from libgauge.operators.ordered import Ordering, sum_before, sum_overall, with_windows
 from libgauge.operators.skew import attach
 from libgauge.session import literal_rows, materialize
@@ -85,7 +86,7 @@ def scorecard(libraries: DataFrame) -> DataFrame:
     percentiles = placed.select("metric", "value", ((F.col("below") + F.col("equal")) / F.col("overall")).alias("pct"))
     scored = _one_column_per_metric(attach(values, percentiles, ["metric", "value"], "left"), PERCENTILES, "pct")
     known = F.array_compact(F.array(*PERCENTILES))
-    return scored.withColumn("score", F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.size(known)))
+    return scored.withColumn("score", F.try_divide(fraction_sum(known), F.size(known)))
 
 
 def correlations(libraries: DataFrame) -> DataFrame:

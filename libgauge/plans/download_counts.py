@@ -4,7 +4,7 @@ Every plan reads the events once and combines them before the first shuffle, so
 downloads costs no more than any other.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.functions import dates
+from libgauge.functions.arrays import constant_array
 from libgauge.operators.skew import look_up
 from libgauge.plans.registry import name_of_package, of_registered, packages
 
 MAX_PUSHED_PACKAGES = 200
 DAY_KEY = ("pypi_name", "download_day")
 
+# The first day of each trailing window, given its last. The all-time count has none.
+WINDOW_STARTS = {
+    "downloads": lambda as_of: as_of,
+    "downloads_last_week": lambda as_of: dates.days_before(as_of, 6),
+    "downloads_last_month": dates.month_before,
+    "downloads_last_year": dates.year_before,
+}
+
 
 def package() -> Column:
     """The project of a download, as `pypi_name`."""
@@ -91,14 +100,10 @@ def counts_by_traffic(downloads: DataFrame, registry: DataFrame, as_of: date) ->
     return of_registered(downloads.groupBy(package(), traffic.alias("traffic")).agg(*three_counts(as_of)), registry)
 
 
-def daily_counts(downloads: DataFrame, period_starts: Collection[date] = ()) -> DataFrame:
-    """The `downloads` per project and UTC day. Downloads without a time form a null day.
-
-    Given `period_starts`, each period is counted as its first day, which leaves far fewer rows to shuffle.
-    """
-    day = dates.period_start(dates.utc_day("timestamp"), period_starts) if period_starts else dates.utc_day("timestamp")
+def daily_counts(downloads: DataFrame) -> DataFrame:
+    """The `downloads` per project and UTC day. Downloads without a time form a null day."""
     of_projects = downloads.where("file.project IS NOT NULL")
-    return of_projects.groupBy(package(), day.alias("download_day")).agg(F.count("*").alias("downloads"))
+    return of_projects.groupBy(package(), download_day()).agg(F.count("*").alias("downloads"))
 
 
 def add_daily_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
@@ -145,83 +150,60 @@ def package_counts_from_daily(daily: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _window_edges(as_of: date) -> dict[str, date]:
-    """The first day of each trailing window that ends with `as_of`, and the first day after them all."""
-    return {
-        "downloads": as_of,
-        "downloads_last_week": dates.days_before(as_of, 6),
-        "downloads_last_month": dates.month_before(as_of),
-        "downloads_last_year": dates.year_before(as_of),
-        "after": dates.days_after(as_of, 1),
-    }
-
-
-def _first_days_outside(day: Column) -> dict[str, Column]:
-    """For each trailing window, the first as-of date for which it no longer reaches back to `day`."""
-    next_day = F.date_add(day, 1)
-    # Counting days from the start of the month lets 29 February run over into March.
-    a_year_on = F.date_add(F.add_months(F.trunc(next_day, "month"), 12), F.dayofmonth(next_day) - 1)
-    return {
-        "downloads": next_day,
-        "downloads_last_week": F.date_add(day, 7),
-        "downloads_last_month": F.date_add(day, dates.MONTH_LOOKBACK_DAYS + 1),
-        "downloads_last_year": a_year_on,
-    }
-
-
 def trailing_series(
-    downloads: DataFrame, registry: DataFrame, counts: Sequence[str], first: date, last: date, monthly: bool
+    downloads: DataFrame, registry: DataFrame, counts: Sequence[str], as_of_dates: Sequence[date]
 ) -> DataFrame:
-    """The named trailing counts of every registered package `as_of` each day, or month end, from `first` to `last`.
+    """The named trailing counts of every registered package with any download, `as_of` each of the ascending dates.
 
-    Days that no window tells apart are counted as one. A day's downloads enter all windows on that day and leave
-    each window on a known later day. Summing these changes in order gives every window at once, at a cost that
-    does not depend on the windows' lengths.
+    Stepping through the dates, a download enters all windows at one step and leaves each window at a later one.
+    Summing these changes in order gives every window at once, at a cost that does not depend on their lengths.
     """
-    as_of_dates = dates.month_ends(first, last) if monthly else dates.days_between(first, last)
-    edges = {at for as_of in as_of_dates for name, at in _window_edges(as_of).items() if name in (*counts, "after")}
-    daily = of_registered(daily_counts(downloads, edges), registry)
+    in_order = Window.partitionBy("pypi_name").orderBy("step")
+    return (
+        _window_changes(downloads, registry, counts, as_of_dates)
+        .withColumns({count: F.sum(count).over(in_order) for count in counts})
+        .withColumn("next_step", F.lead("step", default=len(as_of_dates)).over(in_order))
+        .withColumn("step", F.explode(F.sequence("step", F.col("next_step") - 1)))
+        .select("pypi_name", F.get(constant_array(as_of_dates, "date"), "step").alias("as_of"), *counts)
+    )
+
 
-    start, day = F.lit(first), F.col("download_day")
-    leaves = {name: at for name, at in _first_days_outside(day).items() if name in counts}
-    events = {"start": start, "enter": day, **leaves}
+def _window_changes(
+    downloads: DataFrame, registry: DataFrame, counts: Sequence[str], as_of_dates: Sequence[date]
+) -> DataFrame:
+    """How each count changes at a package's first `step`, and at the later ones where anything happens.
 
-    def step_of(at: Column) -> Column:
-        return dates.month_number(at) - dates.month_number(start) if monthly else F.datediff(at, start)
+    Whatever is due earlier happens at the first step. So a download without a time enters and leaves at once.
+    """
+    day = dates.utc_day("timestamp")
+    steps = {"enter": dates.dates_reached(day, [dates.days_after(as_of, 1) for as_of in as_of_dates])}
+    for count, start_of in WINDOW_STARTS.items():
+        if count in counts:
+            steps[count] = dates.dates_reached(day, [start_of(as_of) for as_of in as_of_dates])
 
     def change_of(count: str) -> Column:
         event, amount = F.col("event"), F.col("amount")
         return F.sum(F.when(event == "enter", amount).when(event == count, -amount).otherwise(0)).alias(count)
 
-    # Everything before the first step happens in it; so do undated downloads, which enter and leave at once.
-    last_step = step_of(F.lit(last))
-    changes = (
-        daily.withColumnRenamed("downloads", "amount")
-        .withColumns(events)
-        .unpivot(["pypi_name", "amount"], list(events), "event", "at")
-        .withColumn("step", F.greatest(step_of(F.col("at")), F.lit(0)))
-        .where(F.col("step") <= last_step)
+    alike = downloads.groupBy(package(), *(step.alias(event) for event, step in steps.items()))
+    return (
+        of_registered(alike.agg(F.count("*").alias("amount")), registry)
+        .withColumn("first", F.lit(0))
+        .unpivot(["pypi_name", "amount"], ["first", *steps], "event", "step")
+        .where(F.col("step") < len(as_of_dates))
         .groupBy("pypi_name", "step")
         .agg(*map(change_of, counts))
     )
 
-    in_order = Window.partitionBy("pypi_name").orderBy("step")
-    levels = changes.withColumns({name: F.sum(name).over(in_order) for name in counts})
-    levels = levels.withColumn("holds_until", F.coalesce(F.lead("step").over(in_order) - 1, last_step))
-    as_of = F.last_day(F.add_months(start, F.col("step"))) if monthly else F.date_add(start, F.col("step"))
-    return levels.withColumn("step", F.explode(F.sequence("step", "holds_until"))).select(
-        "pypi_name", as_of.alias("as_of"), *counts
-    )
-
 
 def rolling_windows(downloads: DataFrame, registry: DataFrame, first: date, last: date) -> DataFrame:
     """A gap-free daily series of each registered package's day, week, month and year counts."""
-    counts = ["downloads", "downloads_last_week", "downloads_last_month", "downloads_last_year"]
-    series = trailing_series(downloads.where("timestamp IS NOT NULL"), registry, counts, first, last, monthly=False)
+    dated = downloads.where("timestamp IS NOT NULL")
+    series = trailing_series(dated, registry, list(WINDOW_STARTS), dates.days_between(first, last))
     return series.withColumnRenamed("as_of", "download_day")
 
 
-def month_end_snapshots(downloads: DataFrame, registry: DataFrame, first: date, last: date) -> DataFrame:
-    """The download snapshots that runs at the month ends from `first` to `last` should have found."""
-    series = trailing_series(downloads, registry, schemas.DOWNLOAD_COUNTS, first, last, monthly=True)
+def past_snapshots(downloads: DataFrame, registry: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
+    """The download snapshots that runs on these ascending dates should have found."""
+    series = trailing_series(downloads, registry, schemas.DOWNLOAD_COUNTS, as_of_dates)
     return named(series.where("total_downloads_alltime > 0"), registry, "as_of")

@@ -89,7 +89,7 @@ def month_end_history(
     )
 
     in_range = downloads.where(dates.on_days("timestamp", dates.month_before(first), last))
-    counts = trailing_series(in_range, registry, ["downloads_last_month"], first, last, monthly=True)
+    counts = trailing_series(in_range, registry, ["downloads_last_month"], dates.month_ends(first, last))
     known_count = F.when(F.col("pypi_name").isNotNull(), F.coalesce("downloads_last_month", F.lit(0)))
     with_counts = attach(states, counts.withColumnRenamed("as_of", "month_end"), ["pypi_name", "month_end"], "left")
     return with_counts.withColumn("downloads_last_month", known_count)

@@ -45,18 +45,18 @@ def test_a_year_before_29_february_is_the_28th(spark):
     assert counts(spark, [download("p", at) for at in times], date(2024, 2, 29)) == {("Last", "p", 4, 1, 2): 1}
 
 
-@pytest.mark.parametrize("monthly", [False, True])
+@pytest.mark.parametrize("calendar", [dates.days_between, dates.month_ends])
 @pytest.mark.parametrize("year", [2024, 2025])
-def test_trailing_series_equal_a_recount_around_leap_days(spark, year, monthly):
+def test_trailing_series_equal_a_recount_around_leap_days(spark, year, calendar):
     days = dates.days_between(date(2023, 1, 20), date(2025, 4, 5))
-    first, last = date(year, 1, 31), date(year, 3, 31)
+    as_of_dates = calendar(date(year, 1, 31), date(year, 3, 31))
     expected = Counter()
-    for as_of in dates.month_ends(first, last) if monthly else dates.days_between(first, last):
+    for as_of in as_of_dates:
         starts = date.min, dates.month_before(as_of), dates.year_before(as_of)
         expected["p", as_of, *(sum(start <= day <= as_of for day in days) for start in starts)] += 1
     events = frame(spark, schemas.FILE_DOWNLOADS, [download("p", str(day)) for day in days])
     entries = frame(spark, schemas.REGISTRY, REGISTRY)
-    series = download_counts.trailing_series(events, entries, schemas.DOWNLOAD_COUNTS, first, last, monthly)
+    series = download_counts.trailing_series(events, entries, schemas.DOWNLOAD_COUNTS, as_of_dates)
     assert bag(series) == expected
 
 
