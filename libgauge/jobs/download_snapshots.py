@@ -64,6 +64,7 @@ def read_daily_counts(spark: SparkSession, rollup: str, first: date, last: date)
 def rebuild_rollup(spark: SparkSession, downloads: str, rollup: str) -> Written:
     """Replace a table of daily counts with those of all downloads. Later updates go on from their last load."""
     table, events = rollup_table(spark, rollup), read_downloads(spark, downloads)
+    # The second mark is always new, so that a rebuild is not skipped when nothing has been loaded since the last.
     marks = {LOADED_THROUGH: _last_load(events), "rebuilt in version": table.commit().version + 1}
     written = table.replace(plans.daily_counts(events), marks=marks)
     log.info("Wrote %d daily counts", written.rows)

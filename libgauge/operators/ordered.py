@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from libgauge.operators.skew import attach, hot_keys
+from libgauge.operators.skew import attach, hot_keys, look_up
 from libgauge.session import materialize
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# One of the two ways to compute window functions: `_in_one_task` or `_in_slices`.
+AddColumns = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class WindowFunction:
@@ -97,7 +100,7 @@ class Ordering:
 def with_windows(rows: DataFrame, ordering: Ordering, **functions: WindowFunction) -> DataFrame:
     """Add one column per function. The rows are read more than once, so materialize them if they are costly."""
 
-    def add_all(part: DataFrame, add_columns: Callable[..., DataFrame]) -> DataFrame:
+    def add_all(part: DataFrame, add_columns: AddColumns) -> DataFrame:
         return add_columns(part, ordering.keys, ordering.order, **functions)
 
     return _by_size_of_key(rows, ordering, add_all)
@@ -118,7 +121,7 @@ def stretches(rows: DataFrame, ordering: Ordering, state: str, describe: Sequenc
     opening = F.when(is_opening, F.struct(at.alias("at"), previous.alias("before"), row.alias("after")))
     closing = F.when(F.isnull("_next"), F.struct((at + 1).alias("at"), row.alias("before"), F.lit(None).alias("after")))
 
-    def condense(part: DataFrame, add_columns: Callable[..., DataFrame]) -> DataFrame:
+    def condense(part: DataFrame, add_columns: AddColumns) -> DataFrame:
         neighbours = {"_previous": previous_row(*columns), "_next": next_row(*order), "_position": position()}
         borders = (
             add_columns(part, keys, order, **neighbours)
@@ -142,7 +145,7 @@ def stretches(rows: DataFrame, ordering: Ordering, state: str, describe: Sequenc
 
 
 def _by_size_of_key(
-    rows: DataFrame, ordering: Ordering, work: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame]
+    rows: DataFrame, ordering: Ordering, work: Callable[[DataFrame, AddColumns], DataFrame]
 ) -> DataFrame:
     """Do the same `work` on the ordinary and on the hot keys, each with its own way of adding window columns."""
     keys = ordering.keys
@@ -171,5 +174,5 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **fun
     carried = F.struct(*(function.over(F.col(name), across).alias(name) for name, function in functions.items()))
     inside = _in_one_task(sliced, slice_key, order, **functions)
     combined = {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in functions.items()}
-    with_carries = attach(inside, summaries.select(*slice_key, carried.alias("_carried")), slice_key)
+    with_carries = look_up(inside, summaries.select(*slice_key, carried.alias("_carried")), slice_key)
     return with_carries.withColumns(combined).drop("_slice", "_carried")

@@ -77,16 +77,16 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
 def sorted_copies(rows: DataFrame, order: Sequence[str], name: str = "copies") -> DataFrame:
     """Undo `count_copies`, and sort the result.
 
-    The copies of a row are cut into blocks, which are spread over the tasks before they are written out. The
-    block is part of the sort key, so a row with very many copies stays spread out in the result too.
+    The copies of a row are cut into blocks, which are spread over the tasks before they are written out. Each copy
+    then gets a hash of its own as the last sort key, so that they stay spread out in the result too.
     """
-    block_start = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(name) - 1, F.lit(COPIES_PER_BLOCK)))
-    block_size = F.least(F.col(name) - F.col("_start"), F.lit(COPIES_PER_BLOCK)).cast("int")
+    copies, start = F.col(name), F.col("_start")
     return (
-        rows.withColumn("_start", block_start)
-        .withColumn("_block", F.xxhash64("_start", *rows.columns))
+        rows.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(COPIES_PER_BLOCK))))
+        .withColumn("_block", F.xxhash64(start, *rows.columns))
         .repartition("_block")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_size)))
-        .orderBy(*order, "_block")
+        .withColumn("_copy", F.explode(F.sequence(start, F.least(start + COPIES_PER_BLOCK, copies) - 1)))
+        .withColumn("_copy", F.xxhash64("_block", "_copy"))
+        .orderBy(*order, "_copy")
         .drop(name, "_start", "_block", "_copy")
     )
