@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from libgauge import schemas
 from libgauge.functions import json
 from libgauge.operators.extremes import greatest_of, without_nulls
-from libgauge.operators.ordered import Ordering, stretches
 from libgauge.operators.skew import attach
 from libgauge.plans import payloads
 from libgauge.session import materialize
@@ -16,7 +15,6 @@ from libgauge.session import materialize
 CALL_KEY = ("owner", "repo", "endpoint")
 ATTEMPT_ORDER = ("collected_at", "request_id")
 MOVED_OR_GONE = (301, 404)
-FAILURES_TO_ALERT = 2
 
 
 def planned_requests(registry: DataFrame, run_date: date) -> DataFrame:
@@ -97,24 +95,6 @@ def refetch_worklist(registry: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(calls: DataFrame) -> DataFrame:
-    """Every stretch of consecutive failed `attempts` that deserves an alert, with the success that ended it."""
-    outcomes = calls.distinct().withColumn("failed", ~F.col("status_code").eqNullSafe(200))
-    return (
-        stretches(outcomes, Ordering(CALL_KEY, ATTEMPT_ORDER, sized_by=calls), "failed", describe=["status_code"])
-        .where(F.col("first.failed") & (F.col("length") >= FAILURES_TO_ALERT))
-        .select(
-            *CALL_KEY,
-            F.col("first.request_id").alias("first_request_id"),
-            F.col("first.collected_at").alias("started_at"),
-            F.col("last.collected_at").alias("last_failed_at"),
-            F.col("last.status_code").alias("last_status"),
-            F.col("length").alias("failures"),
-            F.col("next.collected_at").alias("recovered_at"),
-        )
-    )
-
-
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Per run, how many repository payloads had each top-level key with each JSON type, and whether that is new."""
     shape = F.map_entries(F.transform_values(json.entries("document"), lambda _, value: json.type_name(value)))

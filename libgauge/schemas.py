@@ -136,6 +136,10 @@ FAILURE_ALERTS = record(
     failures=COUNT,
     recovered_at=INSTANT,
 )
+FAILURE_STREAKS = record(**types_of(FAILURE_ALERTS), recovery_request_id=TEXT)
+CALL_ATTEMPTS = record(
+    **types_of(API_RESPONSES, "owner", "repo", "endpoint", "collected_at", "request_id", "status_code")
+)
 WEEKLY_COMMITS = record(
     name=TEXT,
     week_start=DAY,

@@ -56,6 +56,11 @@ def undated_or_before(day: date) -> PartitionFilter:
     return lambda month: month == UNDATED or month < f"{day:%Y-%m}"
 
 
+def undated_or_from(day: date) -> PartitionFilter:
+    """Chooses the partition of rows without a date, and the daily partitions from `day` on."""
+    return lambda name: name == UNDATED or name >= str(day)
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed to the table while this write was running."""
 

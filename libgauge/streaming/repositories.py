@@ -3,17 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.jobs.staging import quarantine_table
-from libgauge.operators.skew import attach
-from libgauge.plans import collection, live_mart, payloads
+from libgauge.plans import assembly, collection, failures, live_mart, payloads
 from libgauge.plans.history import dated
 from libgauge.session import cached
 from libgauge.sources.inputs import read_input
-from libgauge.sources.table import Marks, Table, by_day
+from libgauge.sources.table import Marks, Table, by_day, undated_or_from
 from libgauge.streaming.runner import CATCH_UP, Feed, Pace
 
 
@@ -21,7 +21,7 @@ from libgauge.streaming.runner import CATCH_UP, Feed, Pace
 class RepoSnapshotStream:
     """Assembles snapshots from responses whose three parts arrive apart, late or twice.
 
-    The parsed parts are logged, and every request that a batch touches is put together again from its log.
+    Between batches it keeps only the parts of the requests that are still waiting for a response.
     """
 
     spark: SparkSession
@@ -50,20 +50,21 @@ class RepoSnapshotStream:
     def _apply_batch(self, parsed: DataFrame, marks: Marks) -> None:
         with cached(parsed):
             self.quarantine.upsert(payloads.quarantined(parsed), payloads.RESPONSE_KEY, marks)
-            arrived = payloads.usable_parts(parsed)
-            parts = Table(self.spark, f"{self.folder}/parts", arrived.schema.toNullable())
-            earlier = parts.read().join(arrived.select("request_id").distinct(), "request_id", "left_semi")
-            assembled = payloads.snapshots(payloads.requests(earlier.unionByName(arrived)))
-            self.snapshots.upsert(assembled, ["request_id"], marks)
-            parts.append(arrived, marks)
+            arrived = assembly.arrivals(parsed)
+            waiting = Table(self.spark, f"{self.folder}/waiting", arrived.schema.toNullable())
+            requests = assembly.add_arrivals(waiting.read(), arrived)
+            self.snapshots.merge(payloads.snapshots(requests.where("is_touched")), assembly.add_snapshots, marks)
+            waiting.replace(assembly.still_waiting(requests), marks=marks)
 
 
 @dataclass(frozen=True)
 class FailureAlertStream:
     """Raises and closes alerts for endpoints of repositories whose calls keep failing.
 
-    A late response can lengthen, split or cancel any streak, so the attempts are logged without their bodies, and
-    the alerts of every repository and endpoint that a batch touches are derived again from its log.
+    A late response can lengthen, split or cancel any streak, so all attempts are logged without their bodies, and
+    the streaks of every repository and endpoint that a batch touches are derived again. Most of the log stays
+    unread: of the successes before the batch's first day, only those that ended a streak matter, and the stored
+    streaks name them.
     """
 
     spark: SparkSession
@@ -80,16 +81,17 @@ class FailureAlertStream:
         return feed.start(self._apply_batch, f"{self.folder}/checkpoint", pace)
 
     def _apply_batch(self, arrived: DataFrame, marks: Marks) -> None:
-        attempts = Table(self.spark, f"{self.folder}/attempts", arrived.schema.toNullable())
-        touched = arrived.select(*collection.CALL_KEY).distinct()
-        known = attach(attempts.read(), touched, collection.CALL_KEY, "left_semi").unionByName(arrived)
-
-        def renewed(alerts: DataFrame) -> DataFrame:
-            others = attach(alerts, touched, collection.CALL_KEY, "left_anti")
-            return others.unionByName(collection.failure_streaks(known))
-
-        self.alerts.rewrite(renewed, marks)
+        success_day = F.when(F.col("status_code") == 200, dates.utc_day("collected_at"))
+        attempts = Table(self.spark, f"{self.folder}/attempts", schemas.CALL_ATTEMPTS, by_day(success_day))
+        streaks = Table(self.spark, f"{self.folder}/streaks", schemas.FAILURE_STREAKS)
+
+        (first_day,) = arrived.select(dates.utc_day(F.min("collected_at"))).first()
+        if first_day is None:
+            return
+        logged = attempts.read(undated_or_from(first_day))
+        streaks.rewrite(lambda stored: failures.renewed_streaks(stored, logged, arrived), marks)
         attempts.append(arrived, marks)
+        self.alerts.replace(failures.alerts(streaks.read()), marks=marks)
 
 
 @dataclass(frozen=True)

@@ -1,24 +1,27 @@
 """Arrival order, batch boundaries, crashes and restarts make no difference to what the streams store."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from libgauge.functions.dates import before_day
 from libgauge.jobs.collection import landing_table
 from libgauge.jobs.staging import Staging
 from libgauge.queries import quality_sql, streams_sql
 from libgauge.queries.common import AS_OF
 from libgauge.queries.common_sql import REGISTERED_DOWNLOADS
 from libgauge.queries.streams import LIVE_MART_COLUMNS
+from libgauge.schemas import API_RESPONSES, ENDPOINTS
 from libgauge.sources.inputs import Dataset
 from libgauge.sources.table import Table
 from libgauge.streaming.downloads import BurstStream, DownloadCountStream, FourWeekStream
 from libgauge.streaming.repositories import FailureAlertStream, MartStream, RepoSnapshotStream
 from libgauge.streaming.runner import Pace
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag, response, write_parquet
 
 FILES = 3
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -75,16 +78,41 @@ def test_bursts(spark, odd, feed, tmp_path):
     assert_matches_sql(stream.bursts.read(), odd, streams_sql.STREAM_DOWNLOAD_BURSTS)
 
 
-def test_repo_snapshots_and_their_quarantine(spark, odd, feed, tmp_path):
-    stream = RepoSnapshotStream(spark, str(tmp_path))
-    feed("api_responses", lambda source: stream.start(source, ONE_FILE_AT_A_TIME), stream.snapshots)
+@pytest.mark.parametrize("crash_after", ["quarantine", "snapshots", "waiting"])
+def test_repo_snapshots_and_their_quarantine(spark, odd, feed, tmp_path, crash_after):
+    stream, last_written = RepoSnapshotStream(spark, str(tmp_path)), Table(spark, str(tmp_path / crash_after))
+    feed("api_responses", lambda source: stream.start(source, ONE_FILE_AT_A_TIME), last_written)
     assert_matches_sql(stream.snapshots.read(), odd, streams_sql.STREAM_REPO_SNAPSHOTS)
     assert_matches_sql(stream.quarantine.read().drop("run_date"), odd, quality_sql.RESPONSE_QUARANTINE)
 
 
-def test_failure_alerts(spark, odd, feed, tmp_path):
-    stream = FailureAlertStream(spark, str(tmp_path))
-    feed("api_responses", lambda source: stream.start(source, ONE_FILE_AT_A_TIME), stream.alerts)
+def test_only_unfinished_requests_wait_and_a_late_repeat_takes_nothing_away(spark, tmp_path):
+    stream, whole = RepoSnapshotStream(spark, str(tmp_path)), [response("whole", part, {}) for part in ENDPOINTS]
+    others = [response("gone", "repo", {}, 404), response("half", "repo", {}), response("early", "contributors", [])]
+    write_parquet(tmp_path / "landing" / "first.parquet", API_RESPONSES, whole + others)
+    stream.start(str(tmp_path / "landing")).awaitTermination()
+    assert bag(Table(spark, str(tmp_path / "waiting")).read(), "request_id") == {("half",): 1, ("early",): 1}
+
+    write_parquet(tmp_path / "landing" / "second.parquet", API_RESPONSES, whole[:1])
+    stream.start(str(tmp_path / "landing")).awaitTermination()
+    assert bag(stream.snapshots.read(), "request_id", "total_commits") == {("whole", 0): 1, ("half", None): 1}
+
+
+@pytest.mark.parametrize("crash_after", ["streaks", "attempts", "alerts"])
+def test_failure_alerts(spark, odd, feed, tmp_path, crash_after):
+    stream, last_written = FailureAlertStream(spark, str(tmp_path)), Table(spark, str(tmp_path / crash_after))
+    feed("api_responses", lambda source: stream.start(source, ONE_FILE_AT_A_TIME), last_written)
+    assert_matches_sql(stream.alerts.read(), odd, streams_sql.STREAM_FAILURE_STREAKS)
+
+
+def test_failure_alerts_do_not_read_the_successes_of_earlier_days(spark, odd, tmp_path):
+    stream, responses = FailureAlertStream(spark, str(tmp_path)), Dataset(spark, odd).responses
+    is_earlier = before_day("collected_at", date(2025, 6, 20))
+    for part in (is_earlier, ~is_earlier):
+        for successes in tmp_path.glob("attempts/data/*/part=2*/*.parquet"):
+            successes.write_text("deliberately not Parquet")
+        responses.where(part).write.parquet(str(tmp_path / "landing"), mode="append")
+        stream.start(str(tmp_path / "landing")).awaitTermination()
     assert_matches_sql(stream.alerts.read(), odd, streams_sql.STREAM_FAILURE_STREAKS)
 
 
