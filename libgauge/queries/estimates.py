@@ -1,4 +1,4 @@
-"""Approximations and models. Their results are not fixed, so they have error bounds in place of SQL."""
+"""Approximations and models. Their results are not fixed; they are held to error bounds instead."""
 
 from datetime import date
 

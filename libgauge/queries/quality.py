@@ -166,7 +166,7 @@ def commit_window_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The libraries whose commits of the last month or year do not cover the weeks that those names suggest.
 
     Snapshots take the last four elements of an activity payload as the month, and all of them as the year. That
-    misleads if the payload is ordered newest first or holds more than 52 weeks. Each library is judged by its
+    misleads if the payload is ordered newest first or holds more than 52 weeks. Each library is checked by its
     latest payload in which every element has a week and a total.
     """
     return payload_details.commit_window_audit(Dataset(spark, folder).responses)

@@ -82,3 +82,16 @@ FULL_REFRESH_RESUME = f"""
     )
     GROUP BY name
 """
+
+# The result of `full_refresh_source_down`, with only whether there is an error in place of its wording.
+OUTAGE_SUMMARY = f"""
+    WITH new_downloads AS ({DOWNLOAD_SNAPSHOT_JOB}),
+    downloads AS (FROM pypi_download_stats UNION ALL FROM new_downloads),
+    mart AS ({common.mart_of("github_repo_metrics", "downloads")})
+    SELECT *, 'PARTIAL/FAILED' AS overall_status, status = 'FAILED' AS error
+    FROM (VALUES
+        ('GITHUB', 'FAILED', 0, (SELECT count(*) FROM github_repo_metrics)),
+        ('PYPI', 'SUCCESS', (SELECT count(*) FROM new_downloads), (SELECT count(*) FROM downloads)),
+        ('COMBINE', 'SUCCESS', (SELECT count(*) FROM mart), (SELECT count(*) FROM mart))
+    ) AS phases(phase, status, rows_written, table_rows)
+"""

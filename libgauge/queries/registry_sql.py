@@ -36,6 +36,19 @@ REGISTRY_CONFLICTS = """
     WHERE (name <> '' AND github_owner <> '' AND github_repo <> '' AND pypi_package <> '') IS NOT TRUE
 """
 
+# The result of `library_id_assignment` without the ids, whose values are not fixed.
+NAMES_BY_LOAD = """
+    SELECT
+        name, CASE WHEN min(source) < 3 THEN 1 ELSE 2 END AS load_no,
+        count(*) FILTER (source = 1) AS repo_rows, count(*) FILTER (source = 2) AS download_rows
+    FROM (
+        SELECT name, 1 AS source FROM github_repo_metrics
+        UNION ALL SELECT name, 2 FROM pypi_download_stats
+        UNION ALL SELECT name, 3 FROM library_registry
+    )
+    WHERE name IS NOT NULL GROUP BY name
+"""
+
 LIBRARY_IDENTITY_GROUPS = """
     WITH RECURSIVE claims AS (
         SELECT name, 'repo' AS kind, github_owner AS a, github_repo AS b FROM library_registry

@@ -1,4 +1,4 @@
-"""Thousands of randomly damaged payloads, all made up for the test, are judged as plain Python would judge them."""
+"""Thousands of randomly damaged payloads, all made up for the test, are read as plain Python would read them."""
 
 import json
 import random

@@ -5,7 +5,7 @@ from math import sqrt
 
 import pytest
 
-from libgauge.queries import common_sql, estimates
+from libgauge.queries import common_sql, estimates, estimates_sql
 from tests.support import SOURCE_SCHEMAS, bag, download, sql_rows, write_dataset
 
 
@@ -28,14 +28,7 @@ def test_sampled_counts(spark, folder):
 
 
 def assert_heavy_packages_found(spark, folder):
-    rows = sql_rows(
-        folder,
-        f"""
-        SELECT date_trunc('month', day)::DATE AS month, pypi_name, count(*), sum(count(*)) OVER (PARTITION BY month)
-        FROM ({common_sql.DOWNLOADS}) WHERE day IS NOT NULL AND pypi_name IS NOT NULL GROUP BY month, pypi_name
-        """,
-    )
-    exact = {row[:2]: row[2:] for row in rows}
+    exact = {row[:2]: row[2:] for row in sql_rows(folder, estimates_sql.MONTHLY_PROJECT_DOWNLOADS)}
     reported = {row[:2]: row[2:] for row in bag(estimates.approx_heavy_packages(spark, folder))}
     assert {key for key, (count, total) in exact.items() if count > 0.01 * total} <= set(reported)
     for key, (month_downloads, estimate) in reported.items():
@@ -54,40 +47,14 @@ def test_heavy_packages_among_more_projects_than_the_sketch_holds(spark, tmp_pat
 
 
 def test_distinct_contributors(spark, folder):
-    rows = sql_rows(
-        folder,
-        f"""
-        SELECT ['owner', 'all'][grouping(owner) + 1], owner, count(*), count(DISTINCT person)
-        FROM (
-            SELECT owner, {common_sql.integer("item", "$.author.id")} AS person
-            FROM (
-                SELECT owner, unnest(doc -> '$[*]') AS item FROM ({common_sql.ANSWERED}) WHERE endpoint = 'contributors'
-            )
-            WHERE {common_sql.text("item", "$.author.type")} IS DISTINCT FROM 'Bot'
-        )
-        WHERE person IS NOT NULL GROUP BY ROLLUP (owner)
-        """,
-    )
-    exact = {row[:3]: row[3] for row in rows}
+    exact = {row[:3]: row[3] for row in sql_rows(folder, estimates_sql.DISTINCT_CONTRIBUTORS)}
     estimated = {row[:3]: row[3] for row in bag(estimates.approx_distinct_contributors(spark, folder))}
     assert set(estimated) == set(exact)
     assert all(abs(estimated[group] - people) <= max(0.05 * people, 2) for group, people in exact.items())
 
 
 def test_metric_quantiles(spark, folder):
-    rows = sql_rows(
-        folder,
-        f"""
-        SELECT month, language, metric, list(peak ORDER BY peak) FROM (
-            UNPIVOT (
-                SELECT date_trunc('month', {common_sql.utc_day("collected_at")})::DATE AS month, language, name,
-                    max(COLUMNS(['stars', 'forks', 'open_issues', 'commits_last_year']))
-                FROM ({common_sql.DATED_SNAPSHOTS}) GROUP BY ALL
-            ) ON stars, forks, open_issues, commits_last_year INTO NAME metric VALUE peak
-        ) GROUP BY ALL
-        """,
-    )
-    exact = {row[:3]: row[3] for row in rows}
+    exact = {row[:3]: row[3] for row in sql_rows(folder, estimates_sql.SORTED_MONTHLY_PEAKS)}
     estimated = {row[:3]: row[3:] for row in bag(estimates.approx_metric_quantiles(spark, folder))}
     assert set(estimated) == set(exact)
     for group, (size, *quantiles) in estimated.items():

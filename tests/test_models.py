@@ -15,7 +15,7 @@ from libgauge.models.communities import find_communities
 from libgauge.models.dormancy import predict_dormancy
 from libgauge.models.forecast import forecast_downloads
 from libgauge.models.segments import METRICS, segment_libraries
-from libgauge.queries import common_sql, estimates
+from libgauge.queries import estimates, estimates_sql
 from libgauge.sources.inputs import Dataset
 from tests.support import assert_matches_sql, bag, frame, records, snapshot
 
@@ -28,15 +28,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, dataset, all
 
 def test_the_forecast_is_scored_against_true_counts_and_blind_to_them(spark, odd):
     forecast, data = estimates.download_forecast(spark, odd), Dataset(spark, odd)
-    true_counts = f"""
-        SELECT pypi_name, week_start, count(*) FILTER (day BETWEEN week_start AND week_start + 6) AS actual,
-            count(*) FILTER (day BETWEEN '2025-05-26' AND '2025-06-01') AS baseline
-        FROM (
-            SELECT *, DATE '2025-06-02' + unnest([0, 7, 14, 21]) AS week_start FROM ({common_sql.REGISTERED_DOWNLOADS})
-        )
-        GROUP BY ALL HAVING min(day) <= '2025-06-01'
-    """
-    assert_matches_sql(forecast.drop("forecast"), odd, true_counts)
+    assert_matches_sql(forecast.drop("forecast"), odd, estimates_sql.DOWNLOADS_OF_FORECAST_WEEKS)
     first_week, shown = date(2025, 6, 2), ("pypi_name", "week_start", "forecast")
     known = data.downloads.where(dates.before_day("timestamp", first_week))
     blind = forecast_downloads(known, data.registry, first_week, 4)
@@ -55,12 +47,7 @@ def test_dormancy_is_predicted_well(spark, request, dataset):
 
 def test_dormancy_is_scored_against_true_outcomes_and_blind_to_them(spark, odd):
     predicted, cutoff = estimates.dormancy_prediction(spark, odd), date(2025, 3, 1)
-    outcomes = f"""
-        SELECT name, bool_and(commits_last_month = 0) FILTER (day BETWEEN '2025-05-01' AND '2025-05-31') AS went_idle
-        FROM (SELECT *, {common_sql.utc_day("collected_at")} AS day FROM ({common_sql.DATED_SNAPSHOTS}))
-        GROUP BY name HAVING min(day) < '2025-03-01'
-    """
-    assert_matches_sql(predicted.drop("probability"), odd, outcomes)
+    assert_matches_sql(predicted.drop("probability"), odd, estimates_sql.DORMANCY_OUTCOMES)
     blind = predict_dormancy(Dataset(spark, odd).repo_snapshots.where(dates.before_day("collected_at", cutoff)), cutoff)
     probabilities = dict(list(bag(predicted, "name", "probability")))
     assert dict(list(bag(blind, "name", "probability"))) == pytest.approx(probabilities, abs=1e-9)
@@ -74,6 +61,12 @@ def test_estimated_commits_beat_the_median(spark, request, dataset):
     assert (estimated - known).abs().mean() <= 0.5 * (known - known.median()).abs().mean()
 
 
+def test_estimates_and_segments_cover_the_right_libraries(spark, odd):
+    estimated, segmented = estimates.missing_commits_estimate(spark, odd), estimates.library_segments(spark, odd)
+    assert_matches_sql(estimated.drop("commits_estimate"), odd, estimates_sql.KNOWN_YEARLY_COMMITS)
+    assert_matches_sql(segmented.drop("segment"), odd, estimates_sql.SEGMENTED_LIBRARIES)
+
+
 def test_a_library_never_sees_its_own_commits(spark, odd):
     snapshots = Dataset(spark, odd).repo_snapshots
     is_own = F.col("name") == "alpha"

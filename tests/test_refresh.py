@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 
 from libgauge import cli, schemas
+from libgauge.functions.text import is_blank
 from libgauge.jobs import refresh
 from libgauge.jobs.mart import mart_table
 from libgauge.jobs.staging import Staging
-from libgauge.queries import common_sql
+from libgauge.queries import refresh_sql
 from libgauge.queries.refresh import full_refresh_source_down
 from libgauge.sources.table import Table
-from tests.support import bag, download, entry, records, response, sql_rows, write_parquet
+from tests.support import assert_matches_sql, bag, download, entry, response, write_parquet
 
 
 @pytest.fixture
@@ -77,18 +78,8 @@ def test_a_process_that_dies_just_before_a_commit_loses_and_doubles_nothing(spar
 
 
 def test_the_summary_of_an_outage(spark, odd):
-    downloads = f"(FROM pypi_download_stats UNION ALL {common_sql.DOWNLOAD_SNAPSHOTS})"
-    tables = ["github_repo_metrics", f"({common_sql.DOWNLOAD_SNAPSHOTS})", downloads]
-    tables.append(f"({common_sql.mart_of('github_repo_metrics', downloads)})")
-    sizes = [sql_rows(odd, f"SELECT count(*) FROM {table}")[0][0] for table in tables]
-    repo_rows, added, download_rows, mart_rows = sizes
-    rows = [(*row.values(),) for row in records(full_refresh_source_down(spark, odd))]
-    assert [row[:5] for row in rows] == [
-        ("GITHUB", "FAILED", 0, repo_rows, "PARTIAL/FAILED"),
-        ("PYPI", "SUCCESS", added, download_rows, "PARTIAL/FAILED"),
-        ("COMBINE", "SUCCESS", mart_rows, mart_rows, "PARTIAL/FAILED"),
-    ]
-    assert [bool(row[5]) for row in rows] == [True, False, False]
+    summary = full_refresh_source_down(spark, odd)
+    assert_matches_sql(summary.withColumn("error", ~is_blank("error")), odd, refresh_sql.OUTAGE_SUMMARY)
 
 
 def test_the_exit_code_tells_whether_every_phase_succeeded(spark, settings, tmp_path):

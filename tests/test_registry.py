@@ -11,8 +11,9 @@ from libgauge.plans.registry import ENTRY_FIELDS, name_of_package
 from libgauge.queries import registry as queries
 from libgauge.queries.common import staging_copy
 from libgauge.queries.common_sql import ACCEPTED_ENTRIES
+from libgauge.queries.registry_sql import NAMES_BY_LOAD
 from libgauge.sources.table import Table
-from tests.support import assert_matches_sql, bag, entry, frame, records, sql_rows, utc, write_parquet
+from tests.support import assert_matches_sql, bag, entry, frame, records, utc, write_parquet
 
 
 def library(name: str, package: str = "p", **more) -> dict:
@@ -89,20 +90,7 @@ def test_merged_entries_come_last_and_merging_again_changes_no_field(spark, tmp_
 
 def test_ids_cover_every_name_and_key_its_staged_rows(spark, odd):
     rows = queries.library_id_assignment(spark, odd)
-    expected = sql_rows(
-        odd,
-        """
-        SELECT
-            name, CASE WHEN min(source) < 3 THEN 1 ELSE 2 END,
-            count(*) FILTER (source = 1), count(*) FILTER (source = 2)
-        FROM (
-            SELECT name, 1 AS source FROM github_repo_metrics
-            UNION ALL SELECT name, 2 FROM pypi_download_stats UNION ALL SELECT name, 3 FROM library_registry
-        )
-        WHERE name IS NOT NULL GROUP BY name
-        """,
-    )
-    assert bag(rows, "name", "load_no", "repo_rows", "download_rows") == Counter(expected)
+    assert_matches_sql(rows.drop("library_id", "first_load_id"), odd, NAMES_BY_LOAD)
     found = records(rows)
     assert len({row["library_id"] for row in found} - {None}) == len(found)
     assert all(row["first_load_id"] == (row["library_id"] if row["load_no"] == 1 else None) for row in found)
