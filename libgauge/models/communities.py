@@ -28,7 +28,7 @@ def find_communities(members: DataFrame) -> DataFrame:
     members = materialize(members.select("name", "person"))
     people = with_group_values(without_nulls(members, "person"), ["person"], libraries=F.count("*"))
     vote = F.ceil(FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_LIBRARIES / F.col("libraries")))
-    links = materialize(people.where("libraries > 1").select("name", "person", vote.alias("vote")))
+    links = materialize(people.where("libraries > 1").select("name", "person", vote.alias("vote")).repartition("name"))
 
     sharing = links.groupBy("name").agg(F.sum("vote").alias("volume"), F.count("*").alias("shared_people"))
     is_tied = (F.col("shared_people") > 1) | (F.col("volume") >= FULL_VOTE)

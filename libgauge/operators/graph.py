@@ -73,7 +73,8 @@ def _double_paths(paths: DataFrame) -> DataFrame:
         (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
         F.coalesce("onward.done", F.lit(True)).alias("done"),
     )
-    return paths.where("done").unionByName(extended)
+    # Paths that met at one node are scattered again, because the next join can only be split between its inputs.
+    return paths.where("done").unionByName(extended).repartition("node")
 
 
 def sets_sharing_two(members: DataFrame) -> DataFrame:

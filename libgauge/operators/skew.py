@@ -11,7 +11,7 @@ from libgauge.session import cached, materialize, materialize_measuring
 HOT_KEY_ROWS = 10_000
 COPIES_PER_BLOCK = 10_000
 
-# What `look_up` may send to every executor: a table of this measured size, or else the rows of this many keys.
+# What may be sent to every executor: a table of this measured size, or else the rows of this many keys.
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_BROADCAST_KEYS = 1_000
 BYTES_PER_FIELD = 16
@@ -43,9 +43,8 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     only its rows for the hottest keys are broadcast, and the other keys are shuffled. Adaptive execution cannot
     be left to do that: it goes by compressed bytes, and copies compress to almost nothing.
     """
-    per_key, measured = materialize_measuring(per_key, size=F.sum(_row_bytes(per_key)))
-    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
+    per_key, is_small = _measured(per_key)
+    if is_small:
         return attach(rows, F.broadcast(per_key), keys, how)
 
     hot, shuffled = hot_keys(rows, keys), per_key.hint("merge")
@@ -57,10 +56,26 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return attach(attach(rows, hottest, keys, "left_anti"), shuffled, keys, how).unionByName(of_hottest)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """About how much memory a row of plain columns takes in a hash table."""
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may have many distinct rows on either side. Null equals null.
+
+    Adaptive execution never splits the right side of a left join. So unless that side is small enough to broadcast,
+    the matches come from an inner join, and the left rows without a match are added to them.
+    """
+    right, is_small = _measured(right)
+    if is_small:
+        return attach(left, F.broadcast(right), keys, "left")
+    unmatched = attach(left, right.select(*keys).distinct(), keys, "left_anti")
+    return attach(left, right.hint("merge"), keys).unionByName(unmatched, allowMissingColumns=True)
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows written down, and whether their size in memory allows a broadcast. The session can forbid that."""
     texts = F.concat_ws("", *columns_of_type(rows.schema, TEXT))
-    return F.octet_length(texts) + BYTES_PER_FIELD * len(rows.columns)
+    row_bytes = F.octet_length(texts) + BYTES_PER_FIELD * len(rows.columns)
+    stored, measured = materialize_measuring(rows, size=F.sum(row_bytes))
+    is_forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored, (measured["size"] or 0) <= MAX_BROADCAST_BYTES and not is_forbidden
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

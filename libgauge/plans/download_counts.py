@@ -64,14 +64,16 @@ def package_counts(downloads: DataFrame, as_of: date) -> DataFrame:
 
 def narrowed_to_registry(downloads: DataFrame, registry: DataFrame) -> DataFrame:
     """Hand a short registry to the scan as a list, so that it skips data of other projects unread."""
-    listed = [name for (name,) in packages(registry).take(MAX_PUSHED_PACKAGES + 1)]
-    return downloads if len(listed) > MAX_PUSHED_PACKAGES else downloads.where(F.col("file.project").isin(listed))
+    entries = registry.select("pypi_package").take(MAX_PUSHED_PACKAGES + 1)
+    if len(entries) > MAX_PUSHED_PACKAGES:
+        return downloads
+    return downloads.where(F.col("file.project").isin([name for (name,) in entries if name is not None]))
 
 
 def registered_downloads(downloads: DataFrame, registry: DataFrame) -> DataFrame:
     """The package and time of every single download of a registered package."""
     events = narrowed_to_registry(downloads, registry).select(package(), "timestamp")
-    return look_up(events, packages(registry).distinct(), ["pypi_name"], "left_semi")
+    return look_up(events, packages(registry), ["pypi_name"], "left_semi")
 
 
 def named(counts: DataFrame, registry: DataFrame, *leading: Column | str) -> DataFrame:

@@ -62,7 +62,7 @@ def spelling_losses(downloads: DataFrame, registry: DataFrame) -> DataFrame:
     canonical = exact.groupBy(canonical_name).agg(
         F.sum("exact_downloads").alias("canonical_downloads"), F.count("*").alias("spellings")
     )
-    registered = packages(registry).distinct().join(exact, "pypi_name", "left").fillna(0, ["exact_downloads"])
+    registered = packages(registry).join(exact, "pypi_name", "left").fillna(0, ["exact_downloads"])
     return (
         attach(registered.select("*", canonical_name), canonical, ["canonical_name"])
         .select(

@@ -39,7 +39,7 @@ def sampled_download_counts(downloads: DataFrame, registry: DataFrame, as_of: da
     """The three counts of every registered package, scaled up from one download in ten."""
     counts = package_counts(downloads.sample(1 / SAMPLE_ONE_IN, SAMPLE_SEED), as_of)
     scaled = [(SAMPLE_ONE_IN * F.coalesce(count, F.lit(0))).alias(estimate) for estimate, count in ESTIMATES.items()]
-    return packages(registry).distinct().join(counts, "pypi_name", "left").select("pypi_name", *scaled)
+    return packages(registry).join(counts, "pypi_name", "left").select("pypi_name", *scaled)
 
 
 def heavy_packages(downloads: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.operators.extremes import greatest_row, max_per_key, rows_at_max, without_nulls
-from libgauge.operators.skew import count_copies, look_up, sorted_copies
+from libgauge.operators.skew import count_copies, left_join_many, look_up, sorted_copies
 
 
 def newest_repo_rows(repo_snapshots: DataFrame) -> DataFrame:
@@ -22,11 +22,6 @@ def highest_download_rows(download_snapshots: DataFrame) -> DataFrame:
     return rows_at_max(download_snapshots, ["name"], "downloads_last_year")
 
 
-def joined(repo_rows: DataFrame, download_rows: DataFrame, *extra: Column) -> DataFrame:
-    """The mart's columns. Repository rows drive; download rows are optional."""
-    return repo_rows.join(download_rows, "name", "left").select(*schemas.MART.names, *extra)
-
-
 def mart_rows(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
     """The mart under the standard rule, in name order.
 
@@ -36,7 +31,8 @@ def mart_rows(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataF
     newest = count_copies(newest_repo_rows(repo_snapshots), "repo_copies")
     highest = count_copies(highest_download_rows(download_snapshots), "download_copies")
     copies = F.col("repo_copies") * F.coalesce("download_copies", F.lit(1))
-    return sorted_copies(joined(newest, highest, copies.alias("copies")), ["name"])
+    pairs = left_join_many(newest, highest, ["name"]).select(*schemas.MART.names, copies.alias("copies"))
+    return sorted_copies(pairs, ["name"])
 
 
 def with_names_replaced(mart: DataFrame, new_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
@@ -71,7 +67,8 @@ def _newest_download_row() -> Column:
 def one_row_per_library(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
     """A mart with one row per name, from its newest snapshot of each source, in name order."""
     newest_downloads = download_snapshots.groupBy("name").agg(_newest_download_row()).select("name", "newest.*")
-    return joined(greatest_row(repo_snapshots, ["name"], "collected_at"), newest_downloads).orderBy("name")
+    newest_repos = greatest_row(repo_snapshots, ["name"], "collected_at")
+    return newest_repos.join(newest_downloads, "name", "left").select(*schemas.MART.names).orderBy("name")
 
 
 def current_libraries(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:

@@ -72,8 +72,8 @@ def rejected_parts(parsed: DataFrame) -> DataFrame:
 
 
 def packages(registry: DataFrame) -> DataFrame:
-    """The registered packages as `pypi_name`, with repeats."""
-    return without_nulls(registry, "pypi_package").select(F.col("pypi_package").alias("pypi_name"))
+    """The registered packages as `pypi_name`, each once."""
+    return without_nulls(registry, "pypi_package").select(F.col("pypi_package").alias("pypi_name")).distinct()
 
 
 def of_registered(rows: DataFrame, registry: DataFrame, split_hot: bool = False) -> DataFrame:

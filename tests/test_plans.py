@@ -54,6 +54,7 @@ def small_cluster(spark):
     """Thresholds scaled down so far that the test's rows are planned like a table of terabytes."""
     settings = {
         "spark.sql.shuffle.partitions": str(PARTITIONS),
+        "spark.sql.files.minPartitionNum": str(PARTITIONS),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -143,6 +144,11 @@ def test_a_plain_join_leaves_a_hot_key_to_one_task_but_attaching_does_not(skewed
     assert largest_share(skew.attach(skewed, sizes, ["key"])) < 0.1
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_spread_out(spark, skewed, small_cluster):
+    joined = skew.left_join_many(spark.range(-5, ROWS // 6 + 1).toDF("key"), skewed, ["key"])
+    assert largest_share(joined) < 0.1 and joined.count() == ROWS + 5
+
+
 def test_a_large_group_of_copies_stays_spread_out(skewed, small_cluster):
     copies = skewed.withColumn("value", F.xxhash64("key"))
     assert largest_share(rows_at_max(copies, ["key"], "value")) < 0.1
