@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves have no row. This is the alternating large-star and small-star algorithm of
     Kiveris et al. (2014): it never adds edges, and a chain needs a logarithmic number of iterations.
     """
-    edges, moved = materialize(edges), True
+    edges, moved = materialize(edges.distinct()), True
     while moved:
         edges, measured = materialize_measuring(_small_stars(_large_stars(edges)), moved=F.count_if("moved"))
         moved = measured["moved"]
