@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from libgauge.operators.skew import attach, hot_keys, look_up
-from libgauge.session import materialize
+from libgauge.session import materialize_measuring
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -165,14 +165,16 @@ def _in_one_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **f
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: WindowFunction) -> DataFrame:
     # The bounds of the ranges come from a sample, so the slices are written down once for both of their readers.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, counted = materialize_measuring(in_ranges, slices=F.max("_slice") + 1)
     slice_key = [*keys, "_slice"]
     summaries = sliced.groupBy(*slice_key).agg(
         *(function.summarize(function.value, F.struct(*order)).alias(name) for name, function in functions.items())
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = F.struct(*(function.over(F.col(name), across).alias(name) for name, function in functions.items()))
-    inside = _in_one_task(sliced, slice_key, order, **functions)
+    with_carries = look_up(sliced, summaries.select(*slice_key, carried.alias("_carried")), slice_key)
+    one_slice_per_task = with_carries.repartitionById(counted["slices"] or 1, "_slice")
+    inside = _in_one_task(one_slice_per_task, slice_key, order, **functions)
     combined = {name: function.combine(F.col(name), F.col("_carried")[name]) for name, function in functions.items()}
-    with_carries = look_up(inside, summaries.select(*slice_key, carried.alias("_carried")), slice_key)
-    return with_carries.withColumns(combined).drop("_slice", "_carried")
+    return inside.withColumns(combined).drop("_slice", "_carried")

@@ -161,7 +161,7 @@ def test_counted_copies_are_written_out_by_many_tasks(skewed, small_cluster, mon
 
 def test_a_window_along_a_hot_key_is_spread_out(skewed, small_cluster):
     numbered = ordered.with_windows(skewed, ordered.Ordering(["key"], ["value"]), place=ordered.position())
-    assert largest_share(numbered) < 0.1
+    assert largest_share(numbered) < 1 / PARTITIONS
     assert numbered.where("key = 0").select(F.count_distinct("place"), F.max("place")).first() == (ROWS / 3, ROWS / 3)
 
 
