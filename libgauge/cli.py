@@ -18,7 +18,7 @@ from libgauge.queries.catalog import all_queries
 from libgauge.session import build_session
 from libgauge.sources import outputs
 from libgauge.sources.api import PUBLIC_API, RepositoryApi
-from libgauge.sources.table import Table
+from libgauge.sources.table import CommitConflict, Table
 from libgauge.streaming.downloads import BurstStream, DownloadCountStream, FourWeekStream
 from libgauge.streaming.repositories import FailureAlertStream, MartStream, RepoSnapshotStream
 from libgauge.streaming.runner import Pace
@@ -298,7 +298,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     with _logging(options.pop("log_file")):
         try:
             job(**options)
-        except (ValueError, FileNotFoundError, refresh.RefreshFailed) as error:
+        except (ValueError, FileNotFoundError, CommitConflict, refresh.RefreshFailed) as error:
             log.error("%s", error)
             return 1
     return 0

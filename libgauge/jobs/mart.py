@@ -10,7 +10,7 @@ from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.jobs.download_snapshots import read_downloads
 from libgauge.jobs.registry import read_registry
-from libgauge.jobs.staging import Staging
+from libgauge.jobs.staging import open_staging
 from libgauge.plans import history
 from libgauge.plans import mart as plans
 from libgauge.sources.table import Table, Written, by_day, only
@@ -35,10 +35,8 @@ def rebuild_mart(
 
     A `run_id` that has already published a mart from the present state of staging is skipped.
     """
-    tables = Staging(spark, staging)
+    tables = open_staging(spark, staging)
     repo_commit, download_commit = tables.repo_snapshots.commit(), tables.download_snapshots.commit()
-    if not repo_commit.version and not download_commit.version:
-        raise FileNotFoundError(f"Nothing has been staged in {staging}; the mart stays as it is")
     repo_rows = tables.repo_snapshots.read(commit=repo_commit)
     if before:
         repo_rows = repo_rows.where(dates.before_day("collected_at", before))
@@ -52,14 +50,16 @@ def rebuild_mart(
 
 def snapshots_since(spark: SparkSession, staging: str, since: date) -> DataFrame:
     """The staged repository snapshots that were collected on or after a UTC date."""
-    return Staging(spark, staging).repo_snapshots.read().where(dates.from_day("collected_at", since))
+    return open_staging(spark, staging).repo_snapshots.read().where(dates.from_day("collected_at", since))
 
 
 def merge_into_mart(spark: SparkSession, staging: str, mart: str, since: date) -> Written:
     """Rebuild only the mart rows of the libraries that have repository snapshots from `since` on."""
     new_snapshots = snapshots_since(spark, staging, since)
-    download_rows = Staging(spark, staging).download_snapshots.read()
+    download_rows = open_staging(spark, staging).download_snapshots.read()
     table = mart_table(spark, mart)
+    if not table.commit().version:
+        raise FileNotFoundError(f"There is no mart at {mart} to merge into")
     written = table.rewrite(lambda rows: plans.with_names_replaced(rows, new_snapshots, download_rows))
     log.info("The mart now has %d rows", written.rows)
     return written
@@ -76,7 +76,7 @@ def write_month_end_history(
     """Write each library's state at the ends of the months from `first` to `last`, replacing only those months."""
     month_ends = dates.month_ends(first, last)
     rows = history.month_end_history(
-        Staging(spark, staging).repo_snapshots.read(),
+        open_staging(spark, staging).repo_snapshots.read(),
         read_registry(spark, registry),
         read_downloads(spark, downloads),
         month_ends[0],
@@ -87,4 +87,4 @@ def write_month_end_history(
 
 def write_attribute_history(spark: SparkSession, staging: str, output: str) -> Written:
     """Replace the table of the intervals in which each library kept its owner, repository and language."""
-    return Table(spark, output).replace(history.attribute_history(Staging(spark, staging).repo_snapshots.read()))
+    return Table(spark, output).replace(history.attribute_history(open_staging(spark, staging).repo_snapshots.read()))

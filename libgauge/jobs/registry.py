@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libgauge import schemas
-from libgauge.jobs.staging import Staging
+from libgauge.jobs.staging import open_staging
 from libgauge.plans import identity
 from libgauge.plans import registry as plans
 from libgauge.session import cached
@@ -74,7 +74,9 @@ def _assign_ids(table: Table, names: DataFrame) -> None:
     known, load_no = table.read(commit=base), base.marks.get("load", 0) + 1
     last_id = known.select(F.max("library_id")).first()[0] if base.folders else 0
     new_ids = identity.new_library_ids(names, known, last_id).withColumn("load_no", F.lit(load_no))
-    written = table.append(new_ids, marks={"load": load_no})
+    marks = {"load": load_no}
+    written = table.append(new_ids, marks)
+    table.mark(marks)
     log.info("Load %d gave ids to %d libraries", load_no, written.rows)
 
 
@@ -92,7 +94,7 @@ def key_staging_by_id(spark: SparkSession, registry: str, staging: str, output:
 
     Each call makes two loads of ids: for the staged names, then for those that are only registered so far.
     """
-    tables = Staging(spark, staging)
+    tables = open_staging(spark, staging)
     repo_rows, download_rows = tables.repo_snapshots.read(), tables.download_snapshots.read()
     keyed = KeyedStaging(
         Table(spark, f"{output}/library_ids", schemas.LIBRARY_IDS),

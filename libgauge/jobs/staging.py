@@ -47,6 +47,14 @@ class Staging:
         return quarantine_table(self.spark, f"{self.folder}/quarantined_responses")
 
 
+def open_staging(spark: SparkSession, staging: str) -> Staging:
+    """A staging area to read from. A wrong location is an error, so that it cannot empty what is built from it."""
+    tables = Staging(spark, staging)
+    if not (tables.repo_snapshots.commit().version or tables.download_snapshots.commit().version):
+        raise FileNotFoundError(f"Nothing has been staged in {staging}")
+    return tables
+
+
 def adopt_staging(spark: SparkSession, repo_snapshots: str, download_snapshots: str, staging: str) -> Staging:
     """Start a staging area from existing Parquet snapshots. They are neither copied nor ever changed."""
     tables = Staging(spark, staging)
@@ -65,7 +73,7 @@ class Thinned:
 
 def thin_repo_snapshots(spark: SparkSession, staging: str, keep_from: date) -> Thinned:
     """Rewrite repository staging without repeats, and with one snapshot a month before `keep_from`."""
-    table = Staging(spark, staging).repo_snapshots
+    table = open_staging(spark, staging).repo_snapshots
     before = table.read().count()
     kept = table.rewrite(lambda rows: history.retained(rows, keep_from)).rows
     log.info("Kept %d repository snapshots and removed %d", kept, before - kept)
@@ -74,7 +82,7 @@ def thin_repo_snapshots(spark: SparkSession, staging: str, keep_from: date) -> T
 
 def validate_repo_snapshots(spark: SparkSession, staging: str, clean: str, quarantine: str) -> dict[str, int]:
     """Split repository staging into a clean and a quarantined table. Returns the rows that break each rule."""
-    checked = staging_quality.validated(Staging(spark, staging).repo_snapshots.read())
+    checked = staging_quality.validated(open_staging(spark, staging).repo_snapshots.read())
     rules = staging_quality.snapshot_rules()
     rejected = Table(spark, quarantine).replace(checked.where("reasons IS NOT NULL"), tally=rules)
     accepted = Table(spark, clean).replace(checked.where("reasons IS NULL").drop("reasons"))

@@ -172,7 +172,7 @@ class Table:
         self._publish(Commit(1, self.schema.jsonValue(), {UNPARTITIONED: [self._files.qualified(location)]}))
 
     def append(self, rows: DataFrame, marks: Marks | None = None, tally: Tally | None = None) -> Written:
-        """Add rows. Without rows and marks nothing is committed."""
+        """Add rows. Without any, not even the marks are committed, so the write can be tried again later."""
         return self._write(self.commit(), rows, no_partition, marks, tally)
 
     def replace(
@@ -217,6 +217,12 @@ class Table:
 
         return self.merge(rows, overlay, marks)
 
+    def mark(self, marks: Marks) -> None:
+        """Commit progress that came without rows."""
+        base = self.commit()
+        if not base.has_reached(marks):
+            self._publish(Commit(base.version + 1, base.schema, base.folders, {**base.marks, **marks}))
+
     def compact(self) -> None:
         """Give every partition that several appends have fed one folder of large files. The rows stay the same."""
         for name in [name for name, folders in self.commit().folders.items() if len(folders) > 1]:
@@ -245,6 +251,10 @@ class Table:
         The library never deletes them. Expire them while no job is writing to the table.
         """
         newest = self.commit().version
+        if not newest:
+            raise FileNotFoundError(f"No table has been committed at {self.location}")
+        if keep_versions < 1:
+            raise ValueError("At least the newest version must be kept")
         kept = [self.commit(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1)]
         used = {folder for commit in kept for folder in commit.folders_of()}
         writes = [f"data/{write_id}" for write_id in self._files.names(f"{self.location}/data/*")]
@@ -261,7 +271,7 @@ class Table:
         folders = {name: paths for name, paths in base.folders.items() if not replaced(name)}
         for name, folder in written.folders.items():
             folders[name] = [*folders.get(name, []), folder]
-        if written.rows or marks or replaced is not no_partition:
+        if written.rows or replaced is not no_partition:
             self._publish(Commit(base.version + 1, schema.jsonValue(), folders, {**base.marks, **(marks or {})}))
         return written
 

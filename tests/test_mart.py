@@ -63,6 +63,13 @@ def test_a_mistyped_staging_location_does_not_empty_the_mart(spark, staging, mar
     assert mart.read().count() == 3
 
 
+def test_other_jobs_refuse_a_mistyped_location_too(spark, staging, mart, tmp_path):
+    with pytest.raises(FileNotFoundError, match="Nothing has been staged"):
+        jobs.write_attribute_history(spark, staging.folder + "-typo", str(tmp_path / "history"))
+    with pytest.raises(FileNotFoundError, match="no mart"):
+        jobs.merge_into_mart(spark, staging.folder, mart.location, date(2025, 2, 1))
+
+
 def test_merging_equals_rebuilding_and_can_be_repeated(spark, odd, mart):
     staging, since = staging_copy(spark, odd), date(2025, 3, 1)
     rebuilt = bag(plans.mart_rows(staging.repo_snapshots.read(), staging.download_snapshots.read()))

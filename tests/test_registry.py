@@ -13,7 +13,17 @@ from libgauge.queries.common import staging_copy
 from libgauge.queries.common_sql import ACCEPTED_ENTRIES
 from libgauge.queries.registry_sql import NAMES_BY_LOAD
 from libgauge.sources.table import Table
-from tests.support import assert_matches_sql, bag, entry, frame, records, utc, write_parquet
+from tests.support import (
+    SOURCE_SCHEMAS,
+    assert_matches_sql,
+    bag,
+    entry,
+    frame,
+    records,
+    utc,
+    write_dataset,
+    write_parquet,
+)
 
 
 def library(name: str, package: str = "p", **more) -> dict:
@@ -96,6 +106,11 @@ def test_ids_cover_every_name_and_key_its_staged_rows(spark, odd):
     assert all(row["first_load_id"] == (row["library_id"] if row["load_no"] == 1 else None) for row in found)
 
 
+def test_the_first_load_counts_even_if_nothing_is_staged(spark, tmp_path):
+    dataset = write_dataset(tmp_path, dict.fromkeys(SOURCE_SCHEMAS, []) | {"library_registry": [entry(1, "lib", "p")]})
+    assert bag(queries.library_id_assignment(spark, dataset), "load_no", "first_load_id") == {(2, None): 1}
+
+
 def test_later_loads_neither_change_nor_reuse_an_id(spark, odd, tmp_path):
     staging, registry = staging_copy(spark, odd), f"{odd}/library_registry.parquet"
     before = bag(jobs.key_staging_by_id(spark, registry, staging.folder, str(tmp_path)).ids.read())

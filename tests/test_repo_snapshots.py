@@ -101,6 +101,13 @@ def test_without_snapshots_nothing_is_committed(spark, land, staging):
     assert staging.repo_snapshots.commit().version == 0
 
 
+def test_a_run_that_came_before_its_responses_can_be_made_up_for(spark, land, staging):
+    run = {"run_date": date(2025, 6, 16), "run_id": "second"}
+    assert jobs.stage_repo_snapshots(spark, land([response("old", "repo", {})]), staging.folder, **run).rows == 0
+    landed = land([response("new", "repo", {}, run="2025-06-16")])
+    assert jobs.stage_repo_snapshots(spark, landed, staging.folder, **run).rows == 1
+
+
 @pytest.mark.parametrize("other", [{"body": "[]"}, {"status_code": 502}, {"library_name": None}])
 def test_differing_responses_to_one_call_fail_the_job(spark, land, staging, other):
     first = response("twice", "contributors", {})

@@ -108,6 +108,15 @@ def test_unused_folders_are_listed_but_never_removed(table, rows):
     assert all(Path(folder).exists() for folder in unused)
 
 
+def test_live_data_and_foreign_folders_are_never_listed_as_unused(table, rows):
+    Path(table.location, "data", "foreign").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        table.unused_folders()
+    table.append(rows)
+    with pytest.raises(ValueError, match="newest version"):
+        table.unused_folders(keep_versions=0)
+
+
 def test_adopted_files_are_shared_but_never_changed(table, rows, schema, tmp_path):
     given = Path(write_parquet(tmp_path / "given" / "rows.parquet", schema, ROWS))
     content = given.read_bytes()
