@@ -37,13 +37,17 @@ def rebuild_mart(
     """
     tables = open_staging(spark, staging)
     repo_commit, download_commit = tables.repo_snapshots.commit(), tables.download_snapshots.commit()
+    table = mart_table(spark, mart)
+    marks = {f"run {run_id}": repo_commit.version + download_commit.version} if run_id else None
+    if table.commit().has_reached(marks):
+        log.info("The mart of run %s is already published", run_id)
+        return Written()
+
     repo_rows = tables.repo_snapshots.read(commit=repo_commit)
     if before:
         repo_rows = repo_rows.where(dates.before_day("collected_at", before))
     rule = plans.one_row_per_library if one_row_per_library else plans.mart_rows
-    rows = rule(repo_rows, tables.download_snapshots.read(commit=download_commit))
-    marks = {f"run {run_id}": repo_commit.version + download_commit.version} if run_id else None
-    written = mart_table(spark, mart).replace(rows, marks=marks)
+    written = table.replace(rule(repo_rows, tables.download_snapshots.read(commit=download_commit)), marks=marks)
     log.info("Wrote %d mart rows", written.rows)
     return written
 

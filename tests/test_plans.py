@@ -122,6 +122,11 @@ def test_a_short_registry_and_a_range_of_days_reach_the_scan(spark, regular):
     assert "GreaterThanOrEqual(timestamp" in trends and "LessThan(timestamp" in trends
 
 
+def test_a_ranking_is_cut_in_each_task_before_the_shuffle(spark, regular):
+    assert re.search(r"WindowGroupLimit .* Partial", executed_plan(QUERIES["star_growth_leaders"](spark, regular)))
+    assert "TakeOrderedAndProject" in executed_plan(QUERIES["trending_packages"](spark, regular))
+
+
 def test_a_body_is_parsed_in_one_place_and_never_shuffled(spark, regular):
     parsed = payloads.parse_responses(Dataset(spark, regular).responses)
     plan = executed_plan(payloads.snapshots(payloads.requests(payloads.usable_parts(parsed))))
