@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -84,3 +85,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     shared = spark.conf.get(session.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = session.materialize(rows).inputFiles()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
+        session.scratch_folder(cluster, "step")
+    cluster.conf[session.SHARED_FOLDER_SETTING] = "hdfs:///scratch/"
+    assert session.scratch_folder(cluster, "step").startswith("hdfs:///scratch/step-")

@@ -1,5 +1,6 @@
 """The whole refresh: its order, its failures, its restarts and its command line."""
 
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -43,6 +44,13 @@ def test_a_run_is_staged_once_and_another_run_again(spark, settings):
     assert outcome(refresh.run_refresh(spark, replace(settings, run_id="again")))[-1] == ("SUCCESS", 4)
 
 
+def test_one_document_is_enough_of_a_registry(spark, settings, tmp_path):
+    library = {"name": "lib", "github_owner": "acme", "github_repo": "lib", "pypi_package": "p"}
+    (tmp_path / "libraries.json").write_text(json.dumps({"libraries": [library]}, indent=2))
+    refresh.run_refresh(spark, replace(settings, registry=str(tmp_path / "libraries.json")))
+    assert bag(mart_table(spark, settings.mart).read(), "name", "downloads_last_month") == {("lib", 1): 1}
+
+
 @pytest.mark.parametrize("change", [{"mart": ""}, {"downloads": None}, {"mart": "same", "staging": "same/"}])
 def test_bad_settings_are_refused_before_anything_is_written(spark, settings, tmp_path, change):
     with pytest.raises(refresh.InvalidSettings):
