@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,14 +44,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer the true size of the
-    rows, so that it broadcasts them only when they really are small.
+    rows, so that it broadcasts them only when they really are small. Nothing can need the shuffle files behind
+    the rows any more, so Spark is told to release them at once.
     """
     location = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(location)
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
