@@ -86,7 +86,8 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     return (
         attach(rows, losses, row_key, "left")
         .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-        .select(F.inline(F.array(shortened)))
+        .select(shortened.alias("row"))
+        .select("row.*")
     )
 
 
