@@ -11,6 +11,7 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,13 +59,11 @@ MAGIC = re.compile(
     "(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)"
     "|(?P<zstd>\\(\xb5/\xfd)"
 )
-# For each of them, a function of the data and the most bytes to return.
 DECOMPRESSORS = {
-    "gzip": lambda data, most: zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data, most),
-    "zlib": lambda data, most: zlib.decompressobj().decompress(data, most),
-    "bzip2": lambda data, most: bz2.BZ2Decompressor().decompress(data, most),
-    "xz": lambda data, most: lzma.LZMADecompressor().decompress(data, most),
-    "zstd": lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most),
+    "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
 }
 WORTH_READING = re.compile(f"[\t-\r -~]{{12}}|(?:[\xe2\xef][\x80-\xbf]{{2}}[ -~]*){{2}}|{MAGIC.pattern}")
 
@@ -220,8 +219,20 @@ def _decompressed_layers(layer: str, most: int) -> Iterator[tuple[str, str, Span
     data = memoryview(layer.encode("latin-1", "replace"))
     for magic in MAGIC.finditer(layer):
         try:
-            inner = DECOMPRESSORS[magic.lastgroup](data[magic.start() :], most)
+            inner, unused = _decompress(magic.lastgroup, data[magic.start() :], most)
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             continue
         if inner:
-            yield magic.lastgroup, inner.decode("latin-1"), lambda *_, start=magic.start(): (start, len(layer))
+            span = magic.start(), len(layer) - len(unused)
+            yield magic.lastgroup, inner.decode("latin-1"), lambda *_, span=span: span
+
+
+def _decompress(name: str, data: memoryview, most: int) -> tuple[bytes, bytes]:
+    """At most so many bytes of the first stream in the data, and the data after that stream."""
+    if name in DECOMPRESSORS:
+        stream = DECOMPRESSORS[name]()
+        return stream.decompress(data, most), stream.unused_data
+    # Zstandard's reader can limit its output, but only its other decompressor tells where a stream ends.
+    inner = zstandard.ZstdDecompressor().stream_reader(data).read(most)
+    stream = zstandard.ZstdDecompressor().decompressobj()
+    return (stream.decompress(data), stream.unused_data) if len(inner) < most else (inner, b"")
