@@ -38,7 +38,9 @@ RENDERED = {
     ),
     "n_tokens": pa.int64(),
 }
-PIECE = pa.struct({"conv_id": pa.int64(), "section": pa.int64(), "piece": pa.int64(), "is_whole": pa.bool_(), **RENDERED})
+PIECE = pa.struct(
+    {"conv_id": pa.int64(), "section": pa.int64(), "piece": pa.int64(), "is_whole": pa.bool_(), **RENDERED}
+)
 DIGEST = pa.struct(
     {
         "n_turns": pa.int64(),

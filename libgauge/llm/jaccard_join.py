@@ -43,7 +43,9 @@ SEVERAL_OWNERS = 0
 SET_KEY = ["set_id", "checksum", "n_shingles"]
 LONGS = pa.list_(pa.int64())
 LINK = pa.struct({"low": pa.int64(), "high": pa.int64(), "similarity": pa.float64()})
-GROUP = pa.struct({"doc_ids": LONGS, "classes": LONGS, "sizes": LONGS, "tokens": LONGS, "members": pa.list_(pa.int32())})
+GROUP = pa.struct(
+    {"doc_ids": LONGS, "classes": LONGS, "sizes": LONGS, "tokens": LONGS, "members": pa.list_(pa.int32())}
+)
 # The groups of a family hold only documents that are connected with each other.
 GROUP_ROW = pa.struct({"group_id": pa.int64(), "family": pa.int64(), "group": GROUP, "links": pa.list_(LINK)})
 CELL_COLUMNS = ["token", "smallest", "largest_partner", "group_id", "family"]
@@ -205,7 +207,7 @@ def _likely_sets(rule: Similarity, likely: Broadcast, batches: Iterator[pa.Recor
 
 
 def _groups(sets: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
-    """Partition the sets. Each follows the most typical set with which it shares an anchor, in blocks of bounded size."""
+    """Each set follows the most typical one with which it shares an anchor, in blocks of bounded size."""
     atypical = F.struct(F.col("own") / F.col("n_shingles"), -F.col("copies"), "doc_id", "set_id")
     anchored = sets.select("set_id", "n_shingles", atypical.alias("atypical"), F.explode("anchors").alias("anchor"))
     followers = materialize(
@@ -231,7 +233,8 @@ def _groups(sets: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
 
 
 def _build_groups(rule: Similarity, every_link: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for seats in batch["seats"] for row in _split_block(seats.values, rule, every_link))
+    blocks = (seats.values for batch in batches for seats in batch["seats"])
+    rows = (row for seats in blocks for row in _split_block(seats, rule, every_link))
     return record_batches(rows, GROUP_ROW, GROUPS_PER_BATCH)
 
 

@@ -16,7 +16,7 @@ probability by their own exact counts, which are sharded like the tries. No n-gr
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from functools import cached_property, partial
 
 import numpy as np
@@ -173,7 +173,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     # With a multiple of the model's shards, several tasks share the work on one file.
     shards = model.shards * max(1, round(shard_count(spark, size // BYTES_PER_WORD) / model.shards))
     sum_shards = shard_count(spark, rows * SUMS_PER_TEXT)
-    shared = spark.sparkContext.broadcast(replace(model))
+    shared = spark.sparkContext.broadcast(model)
 
     questions = texts.mapInArrow(partial(_ask, shared, shards), PACKETS)
     answers = for_each_shard(questions, shards, partial(_answer, shared, sum_shards), PACKETS, whole=False)
@@ -219,7 +219,8 @@ def _greatest_rare_count(word_counts: DataFrame, frequent_words: int) -> int:
 
     Among `n` tokens there are fewer than `sqrt(2 n)` different counts.
     """
-    histogram = word_counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    histogram = word_counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    histogram = histogram.sort_by([("count", "descending")])
     beyond = np.cumsum(histogram["words"].to_numpy()) > frequent_words
     return int(histogram["count"].to_numpy()[beyond].max(initial=1))
 

@@ -48,8 +48,8 @@ class Codebooks:
         return self.first.shape[1] + self.second.shape[1]
 
     def distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        half = self.first.shape[1]
-        return _relative_distances(vectors[..., :half], self.first), _relative_distances(vectors[..., half:], self.second)
+        first, second = np.split(vectors, [self.first.shape[1]], axis=-1)
+        return _relative_distances(first, self.first), _relative_distances(second, self.second)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         first, second = self.distances(vectors)
@@ -203,7 +203,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
 def _usable(vectors: DataFrame) -> DataFrame:
     # NaN counts as greater than infinity.
     least, greatest = F.array_min("embedding"), F.array_max("embedding")
-    is_finite = (least > -math.inf) & (greatest < math.inf) & (F.size(F.array_compact("embedding")) == F.size("embedding"))
+    has_no_null = F.size(F.array_compact("embedding")) == F.size("embedding")
+    is_finite = has_no_null & (least > -math.inf) & (greatest < math.inf)
     return vectors.where(F.isnotnull("vec_id") & is_finite & ((least != 0) | (greatest != 0))).select(
         F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector")
     )
@@ -260,7 +261,8 @@ def _rerank(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _nearest_in_shard(
     entries: pa.RecordBatch, probes: Iterator[pa.RecordBatch], dimension: int, k: int
 ) -> Iterator[tuple]:
-    ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"], dimension)
+    ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+    vectors = _matrix(entries["vector"], dimension)
     for batch in probes:
         queries = zip(batch["vec_id"].to_pylist(), _matrix(batch["query"], dimension), batch["cells"])
         for query_id, query, wanted in queries:

@@ -96,11 +96,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix of the same total size takes from each document, with no source repeated over three times."""
+    """The words that a mix of the same total size takes from each document, at most three times over."""
     sizes = materialize(read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")))
     plan = plan_mixture(with_weights_in_turn(source_sizes(sizes, F.col("size")), SOURCE_WEIGHTS))
-    taken = F.col("size") * F.col("copies")
-    return with_copy_counts(sizes, plan).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return with_copy_counts(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,10 +92,11 @@ def judge_urls(
 
     by_precedence = sorted(rules, key=lambda rule: -len(str(rule)))
     fitting = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in by_precedence]
+    no_rule = F.lit(None).cast("string")
     predicted = F.when(F.col("block_chance") > threshold, BLOCK).otherwise(ALLOW)
     return (
         pages.withColumns({"host": host_of("url"), "path": path_of("url")})
-        .withColumn("rule", F.coalesce(*(F.when(fits, str(rule)) for fits, rule in fitting), F.lit(None).cast("string")))
+        .withColumn("rule", F.coalesce(*(F.when(fits, str(rule)) for fits, rule in fitting), no_rule))
         .withColumn("block_chance", block_chance("host", "path"))
         .withColumn("verdict", F.coalesce(*(F.when(fits, rule.verdict) for fits, rule in fitting), predicted))
     )
