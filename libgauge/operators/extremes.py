@@ -32,10 +32,10 @@ def greatest_of(columns: Sequence[str], where: Column | None = None) -> Column:
 def greatest_row(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """One row per key: that with the greatest `column`, then with the greatest values in column order.
 
-    Null keys and null values are skipped. Every task passes on at most one row per key.
+    Null keys and null values are skipped. Only the rows that tie for a key's maximum are compared whole.
     """
     others = [name for name in rows.columns if name not in (*keys, column)]
-    winners = without_nulls(rows, *keys, column).groupBy(*keys).agg(greatest_of([column, *others]).alias("_row"))
+    winners = rows_at_max(rows, keys, column).groupBy(*keys).agg(greatest_of([column, *others]).alias("_row"))
     return winners.select(*keys, "_row.*").select(*rows.columns)
 
 

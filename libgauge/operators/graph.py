@@ -3,46 +3,49 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from libgauge.operators.skew import attach, with_group_values
+from libgauge.operators import skew
+from libgauge.operators.skew import attach, attach_splitting, with_group_values
 from libgauge.session import materialize, materialize_measuring
 
 PARTNERS_PER_BLOCK = 1_000
+# A member of more sets than this is widespread: pairing up its sets may cost far more than the pairs are worth.
+WIDESPREAD_SETS = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `(high, low)` with `low < high`: each `node` and the least node of its `component`.
 
     The least nodes themselves have no row. This is the alternating large-star and small-star algorithm of
-    Kiveris et al. (2014): it never adds edges, and a chain needs a logarithmic number of iterations.
+    Kiveris et al. (2014): it never adds edges, and a chain needs a logarithmic number of iterations. The degrees
+    that show whether the stars are finished also name the hubs, whose edges are never brought together.
     """
-    edges, moved = materialize(edges.distinct()), True
-    while moved:
-        edges, measured = materialize_measuring(_small_stars(_large_stars(edges)), moved=F.count_if("moved"))
-        moved = measured["moved"]
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    edges = materialize(edges.select("high", "low").distinct())
+    while True:
+        ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+        degrees = ends.groupBy("node").agg(F.count("*").alias("size"), F.max("is_high").alias("has_lower"))
+        is_unsettled, is_hub = F.expr("has_lower = 1 AND size > 1"), F.col("size") > skew.HOT_KEY_ROWS
+        unsettled, hub_count = degrees.agg(F.count_if(is_unsettled), F.count_if(is_hub)).first()
+        if not unsettled:
+            return edges.toDF("node", "component")
+        hubs = materialize(degrees.where(is_hub).select("node", "size")) if hub_count else None
+        edges = materialize(_small_stars(_large_stars(edges, hubs), hubs))
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
 
 
-def _large_stars(edges: DataFrame) -> DataFrame:
+def _large_stars(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
-    below = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
-    return attach(edges.select("high", "low"), below, ["low"], "left").select(
-        "high", F.coalesce("lower", "low").alias("low"), F.col("lower").isNotNull().alias("moved")
-    )
+    joined = attach_splitting(edges.toDF("high", "node"), _least_neighbours(edges), ["node"], hubs, "left")
+    return joined.select("high", F.coalesce("least", "node").alias("low"))
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Leave each node only its least neighbour, and hand its other lesser neighbours over to that one."""
-    is_least = F.col("low") == F.col("least")
-    return (
-        with_group_values(edges, ["high"], least=F.min("low"))
-        .select(
-            F.when(is_least, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("least").alias("low"),
-            (F.col("moved") | ~is_least).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
-    )
+    joined = attach_splitting(edges.toDF("node", "low"), _least_neighbours(edges), ["node"], hubs)
+    high = F.when(F.col("low") == F.col("least"), F.col("node")).otherwise(F.col("low"))
+    return joined.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -80,31 +83,54 @@ def _double_paths(paths: DataFrame) -> DataFrame:
 def sets_sharing_two(members: DataFrame) -> DataFrame:
     """For distinct rows `(set, member)`: the pairs `set_a < set_b` with at least two members `shared`.
 
-    The result is exact, but a widespread member does not pair up all its sets (prefix filtering, Chaudhuri et
-    al., 2006). With members ordered from rare to widespread, two sets that share two members share one that is
-    the last of neither, so the last member of every set stays out of the join. The only shared member that the
-    join can miss is the lesser of the two last ones, and one lookup per pair settles it. Sets that meet in the
-    join through a widespread member all have a still more widespread one, so many of them are true pairs; they
-    are joined in blocks, which spreads them over the tasks.
+    The result is exact. One set must fit into a row, but a member may be in any number of sets.
     """
+    lists = member_lists(members)
+    pairs = candidate_pairs(lists).distinct()
+    for side in "ab":
+        pairs = attach(pairs, lists.select("set", "ranked.member").toDF(f"set_{side}", side), [f"set_{side}"])
+    return pairs.select("set_a", "set_b", F.size(F.array_intersect("a", "b")).cast("bigint").alias("shared")).where(
+        "shared >= 2"
+    )
+
+
+def member_lists(members: DataFrame) -> DataFrame:
+    """Each `set` with the members that other sets have too, `ranked` from rare to widespread as `(sets, member)`."""
     shareable = with_group_values(members, ["member"], sets=F.count("*")).where("sets > 1")
-    ranked = shareable.select("set", F.struct("sets", "member").alias("rank"))
-    ranked = materialize(with_group_values(ranked, ["set"], last=F.max("rank")))
-
-    prefixes = ranked.where(F.col("rank") != F.col("last"))
-    blocks = F.ceil(F.col("rank.sets") / PARTNERS_PER_BLOCK)
-    in_one_block = prefixes.withColumn("block", F.pmod(F.xxhash64("set"), blocks))
-    in_all_blocks = prefixes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    candidates = (
-        in_one_block.withColumnsRenamed({"set": "set_a", "last": "last_a"})
-        .join(in_all_blocks.withColumnsRenamed({"set": "set_b", "last": "last_b"}), ["rank", "block"])
+    ranked = F.sort_array(F.collect_list(F.struct("sets", "member")))
+    return materialize(shareable.groupBy("set").agg(ranked.alias("ranked")).where("size(ranked) > 1"))
+
+
+def candidate_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs of `member_lists`, some repeatedly, among which are all that share two members.
+
+    The first member that two such sets share is the last of neither, so sets meet on all their members but the last
+    (prefix filtering, Chaudhuri et al., 2006). On a widespread member they meet only together with a later one, so
+    that every candidate is a result; unless they share so many that this would repeat more pairs than it spares.
+    The sets that meet are joined in blocks, which spreads them over the tasks.
+    """
+    firsts = lists.select("*", F.posexplode("ranked").alias("place", "first")).where("place < size(ranked) - 1")
+    with_later = firsts.where(F.col("first.sets") > WIDESPREAD_SETS).select(
+        "set", "first", F.explode(F.slice("ranked.member", F.col("place") + 2, F.size("ranked"))).alias("second")
+    )
+    sizes = materialize(with_later.groupBy("first", "second").agg(F.count("*").alias("size")).where("size > 1"))
+    costs = sizes.groupBy("first").agg(F.sum(F.pow("size", 2)).alias("cost"))
+    cheaper_alone = materialize(costs.where(F.col("cost") > F.pow("first.sets", 2)))
+
+    alone = attach(firsts.select("set", "first"), cheaper_alone, ["first"], "left")
+    alone = alone.where(F.isnotnull("cost") | (F.col("first.sets") <= WIDESPREAD_SETS))
+    in_twos = attach(with_later, attach(sizes, cheaper_alone, ["first"], "left_anti"), ["first", "second"])
+    meetings = materialize(
+        in_twos.select("set", "first.member", "second", "size").union(
+            alone.select("set", "first.member", "first.member", "first.sets")
+        )
+    )
+    blocks = F.ceil(F.col("size") / PARTNERS_PER_BLOCK)
+    in_one_block = meetings.withColumn("block", F.pmod(F.xxhash64("set"), blocks))
+    in_all_blocks = meetings.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (
+        in_one_block.withColumnRenamed("set", "set_a")
+        .join(in_all_blocks.withColumnRenamed("set", "set_b"), ["member", "second", "block"])
         .where("set_a < set_b")
-        .groupBy("set_a", "set_b", "last_a", "last_b")
-        .agg(F.count("*").alias("shared"))
+        .select("set_a", "set_b")
     )
-
-    other_set = F.when(F.col("last_a") < F.col("last_b"), F.col("set_b")).otherwise(F.col("set_a"))
-    lookups = candidates.withColumns({"set": other_set, "member": F.least("last_a", "last_b")["member"]})
-    found = attach(lookups, ranked.select("set", "rank.member", F.lit(1).alias("found")), ["set", "member"], "left")
-    shared = F.col("shared") + F.coalesce("found", F.lit(0))
-    return found.select("set_a", "set_b", shared.alias("shared")).where("shared >= 2")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from libgauge.schemas import TEXT, columns_of_type
 from libgauge.session import cached, materialize, materialize_measuring
@@ -15,6 +16,7 @@ COPIES_PER_BLOCK = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_BROADCAST_KEYS = 1_000
 BYTES_PER_FIELD = 16
+NESTED_TYPES = (ArrayType, MapType, StructType)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -36,24 +38,33 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def attach_splitting(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Like `attach`, but the rows of the `hot` keys, as `hot_keys` gives them, are not shuffled at all.
+
+    Only the few rows of `per_key` for the hottest keys are broadcast. Adaptive execution cannot be left to split
+    them: it goes by compressed bytes, and equal keys compress to almost nothing.
+    """
+    if hot is None:
+        return attach(rows, per_key, keys, how)
+    hottest = F.broadcast(hot.orderBy(F.desc("size"), *keys).limit(MAX_BROADCAST_KEYS).select(*keys))
+    per_hot_key = F.broadcast(attach(per_key, hottest, keys, "left_semi"))
+    of_hottest = attach(attach(rows, hottest, keys, "left_semi"), per_hot_key, keys, how)
+    return attach(attach(rows, hottest, keys, "left_anti"), per_key.hint("merge"), keys, how).unionByName(of_hottest)
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `attach`, for the raw rows of a large table, which are costly to shuffle and may be copies of each other.
 
-    `per_key` is measured first. If it is small it is broadcast, and the rows are not shuffled at all. Otherwise
-    only its rows for the hottest keys are broadcast, and the other keys are shuffled. Adaptive execution cannot
-    be left to do that: it goes by compressed bytes, and copies compress to almost nothing.
+    If `per_key` proves small it is broadcast, and the rows are not shuffled at all. Otherwise those of the hot keys
+    stay where they are, and the others are shuffled.
     """
     per_key, is_small = _measured(per_key)
     if is_small:
         return attach(rows, F.broadcast(per_key), keys, how)
-
-    hot, shuffled = hot_keys(rows, keys), per_key.hint("merge")
-    if hot is None:
-        return attach(rows, shuffled, keys, how)
-    hottest = F.broadcast(hot.orderBy(F.desc("size"), *keys).limit(MAX_BROADCAST_KEYS).select(*keys))
-    per_hot_key = F.broadcast(attach(per_key, hottest, keys, "left_semi"))
-    of_hottest = attach(attach(rows, hottest, keys, "left_semi"), per_hot_key, keys, how)
-    return attach(attach(rows, hottest, keys, "left_anti"), shuffled, keys, how).unionByName(of_hottest)
+    hot = hot_keys(rows, keys)
+    return attach_splitting(rows, per_key.hint("merge") if hot is None else per_key, keys, hot, how)
 
 
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,12 +81,19 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows written down, and whether their size in memory allows a broadcast. The session can forbid that."""
-    texts = F.concat_ws("", *columns_of_type(rows.schema, TEXT))
+    """The rows, and whether they may be broadcast. The session can forbid that.
+
+    Rows whose sources are within the session's own limit for broadcasts need no further proof. Others are written
+    down, and their size in memory is measured on the way.
+    """
+    session_limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= session_limit:
+        return rows, True
+    nested = [F.to_json(field.name) for field in rows.schema if isinstance(field.dataType, NESTED_TYPES)]
+    texts = F.concat_ws("", *columns_of_type(rows.schema, TEXT), *nested)
     row_bytes = F.octet_length(texts) + BYTES_PER_FIELD * len(rows.columns)
     stored, measured = materialize_measuring(rows, size=F.sum(row_bytes))
-    is_forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored, (measured["size"] or 0) <= MAX_BROADCAST_BYTES and not is_forbidden
+    return stored, (measured["size"] or 0) <= MAX_BROADCAST_BYTES and session_limit >= 0
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

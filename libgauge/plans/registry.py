@@ -7,7 +7,7 @@ from libgauge.functions import json
 from libgauge.functions.text import is_blank
 from libgauge.operators.extremes import greatest_of, greatest_row, without_nulls
 from libgauge.operators.ordered import Ordering, position, with_windows
-from libgauge.operators.skew import attach, with_group_values
+from libgauge.operators.skew import attach, look_up
 from libgauge.schemas import REQUIRED_REGISTRY_FIELDS
 
 ENTRY_FIELDS = (*REQUIRED_REGISTRY_FIELDS, "notes")
@@ -106,10 +106,11 @@ def conflicts(registry: DataFrame) -> DataFrame:
         for problem, fields in SHARED_VALUES.items()
     ]
     claims = registry.select("entry_no", F.inline(F.array(*claimed))).where(_all_filled(F.col("value")))
-    shared = with_group_values(claims, ["problem", "value"], group_size=F.count("*"), last_entry_no=F.max("entry_no"))
+    groups = claims.groupBy("problem", "value")
+    sizes = groups.agg(F.count("*").alias("group_size"), F.max("entry_no").alias("last_entry_no"))
     incomplete = registry.where(~_all_filled(F.array(*REQUIRED_REGISTRY_FIELDS)))
     return (
-        shared.where("group_size > 1")
+        look_up(claims, sizes.where("group_size > 1"), ["problem", "value"])
         .drop("value")
         .unionByName(incomplete.select("entry_no", F.lit("missing_field").alias("problem")), allowMissingColumns=True)
     )

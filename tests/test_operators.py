@@ -151,7 +151,9 @@ def test_roots_of_long_chains_and_no_roots_for_cycles(spark):
     assert bag(graph.follow_to_roots(frame(spark, "node int, parent int", list(parents.items())))) == Counter(expected)
 
 
-def test_sets_sharing_two_members_with_widespread_members(spark, monkeypatch):
+@pytest.mark.parametrize("widespread_sets", [3, 32])
+def test_sets_sharing_two_members_with_widespread_members(spark, monkeypatch, widespread_sets):
+    monkeypatch.setattr(graph, "WIDESPREAD_SETS", widespread_sets)
     monkeypatch.setattr(graph, "PARTNERS_PER_BLOCK", 7)
     chance = random.Random(8)
     sets = defaultdict(set, {0: set(range(60)), 1: {0}})
