@@ -1,9 +1,11 @@
 """Ecosystems of libraries that share their people, by label propagation.
 
 Labels travel from libraries to people and back, so the work grows with the memberships and never with the
-pairs of libraries that one busy person connects.
+pairs of libraries that one busy person connects. Nothing but its own connected part decides a library's label.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,48 +13,51 @@ from libgauge.operators.extremes import without_nulls
 from libgauge.operators.skew import attach, with_group_values
 from libgauge.session import materialize, materialize_measuring
 
-MAX_ITERATIONS = 15
-SETTLED_SHARE = 0.02
+# In so many first iterations a library also follows a tie, which lets fragments of one ecosystem grow together.
+# Afterwards it moves only for more votes. Every move then raises the votes that agree with their library's label,
+# so the labels cannot oscillate and reach a fixed point.
+GROWING_ITERATIONS = 4
 
-# Someone in more libraries than this says less about each, and gets a smaller vote instead of none.
-FULL_VOTE_LIBRARIES = 50
-FULL_VOTE = 1_000_000
+# Someone in many libraries says less about each: their vote has fallen to a half at this many.
+HALF_VOTE_LIBRARIES = 100
+FULL_VOTE = 10
 
 
 def find_communities(members: DataFrame) -> DataFrame:
     """Every library's `community`, named after its least name, and how many of its `shared_people` are at home in it.
 
-    A person is at home in the community that holds most of their libraries. A library that shares nobody, or
-    only one person who is all over the place, is a community of its own.
+    A person is at home in the community that holds most of their libraries. A library is a community of its own if
+    it shares nobody, or only one person of whose libraries no community holds even half.
     """
     members = materialize(members.select("name", "person"))
     people = with_group_values(without_nulls(members, "person"), ["person"], libraries=F.count("*"))
-    vote = F.ceil(FULL_VOTE * F.least(F.lit(1.0), FULL_VOTE_LIBRARIES / F.col("libraries")))
-    links = materialize(people.where("libraries > 1").select("name", "person", vote.alias("vote")).repartition("name"))
+    vote = F.ceil(FULL_VOTE / (1 + F.pow(F.col("libraries") / HALF_VOTE_LIBRARIES, 2)))
+    links = materialize(people.where("libraries > 1").withColumn("vote", vote).repartition("name"))
 
-    sharing = links.groupBy("name").agg(F.sum("vote").alias("volume"), F.count("*").alias("shared_people"))
-    is_tied = (F.col("shared_people") > 1) | (F.col("volume") >= FULL_VOTE)
-    labels = sharing.where(is_tied).withColumn("label", F.col("name"))
-    for _ in range(MAX_ITERATIONS):
-        labels, counted = materialize_measuring(_propagate(links, labels), all=F.count("*"), moved=F.count_if("moved"))
-        if counted["moved"] <= SETTLED_SHARE * counted["all"]:
+    labels = links.groupBy("name").agg(F.sum("vote").alias("volume")).withColumn("label", F.col("name"))
+    for iteration in count():
+        propagated = _propagate(links, labels, follow_ties=iteration < GROWING_ITERATIONS)
+        labels, counted = materialize_measuring(propagated, moved=F.count_if("moved"))
+        if not counted["moved"]:
             break
 
-    named = with_group_values(labels, ["label"], community=F.min("name"), community_size=F.count("*"))
-    libraries = members.select("name").distinct().join(sharing, "name", "left")
-    return libraries.join(named, "name", "left").select(
+    alone = F.when((F.col("shared_people") == 1) & ~F.col("is_anchored"), F.col("name"))
+    named = with_group_values(
+        labels.withColumn("alone", alone), ["label", "alone"], community=F.min("name"), community_size=F.count("*")
+    )
+    return members.select("name").distinct().join(named, "name", "left").select(
         "name",
         F.coalesce("community", "name").alias("community"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
         F.coalesce("shared_people", F.lit(0)).alias("shared_people"),
-        F.coalesce("people_at_home", F.lit(0)).alias("people_at_home"),
+        F.coalesce(F.when(F.isnull("alone"), F.col("people_at_home")), F.lit(0)).alias("people_at_home"),
     )
 
 
-def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """People take the label of most of their libraries, then libraries that of most of their people.
+def _propagate(links: DataFrame, labels: DataFrame, follow_ties: bool) -> DataFrame:
+    """People take the label of most of their libraries, then libraries that with the most votes of their people.
 
-    Ties go to the label with the greater volume of votes, which lets fragments of one ecosystem grow together.
+    Ties go to the label with the greater volume of votes.
     """
     weighed = with_group_values(labels.select("name", "label", "volume"), ["label"], weight=F.sum("volume"))
     labelled = attach(links, weighed.select("name", F.struct("weight", "label").alias("held")), ["name"])
@@ -60,18 +65,25 @@ def _propagate(links: DataFrame, labels: DataFrame) -> DataFrame:
         labelled.groupBy("person", "held")
         .agg(F.count("*").alias("votes"))
         .groupBy("person")
-        .agg(F.max(F.struct("votes", "held"))["held"].alias("home"))
+        .agg(F.max(F.struct("votes", "held"))["held"].alias("home"), F.max("votes").alias("at_home"))
     )
-    winner = F.max(F.struct("votes", "home", "people"))
+    stays = (F.col("home") == F.col("held")) & F.lit(not follow_ties)
+    winner = F.max(F.struct("votes", stays, "home", "people", "is_anchored"))
     return (
         attach(labelled, homes, ["person"])
         .groupBy("name", "held", "home")
-        .agg(F.sum("vote").alias("votes"), F.count("*").alias("people"))
+        .agg(
+            F.sum("vote").alias("votes"),
+            F.count("*").alias("people"),
+            F.max(2 * F.col("at_home") >= F.col("libraries")).alias("is_anchored"),
+        )
         .groupBy("name", "held")
-        .agg(winner.alias("winner"), F.sum("votes").alias("volume"))
+        .agg(winner.alias("winner"), F.sum("votes").alias("volume"), F.sum("people").alias("shared_people"))
         .select(
             "name",
             "volume",
+            "shared_people",
+            "winner.is_anchored",
             F.col("winner.home.label").alias("label"),
             F.col("winner.people").alias("people_at_home"),
             (F.col("winner.home.label") != F.col("held.label")).alias("moved"),

@@ -15,7 +15,6 @@ from libgauge.session import materialize_measuring
 
 # The outcome is that of the third month after a cut-off, so the newest cut-off with a known one is three back.
 MONTHS_AHEAD = 2
-TRAINING_MONTHS_BACK = (3, 4, 5)
 RECENT_DAYS = 61
 REGULARIZATION = 0.005
 TOLERANCE = 1e-4
@@ -24,13 +23,15 @@ TOLERANCE = 1e-4
 def predict_dormancy(repo_snapshots: DataFrame, cutoff: date) -> DataFrame:
     """The `probability` that each library has no commits in the third month from `cutoff`, a first of a month.
 
-    The model learns from earlier cut-offs whose outcome was known by then, so nothing later can leak into it.
+    The model learns from all earlier cut-offs whose outcome was known by then, so nothing later can leak into it.
     `went_idle` is what really happened, where the snapshots already tell.
     """
-    earlier = [dates.month_start(cutoff, -months) for months in TRAINING_MONTHS_BACK]
+    known = dated(repo_snapshots).where(dates.before_day("collected_at", cutoff))
+    with_outcome = F.add_months(dates.utc_month("collected_at"), -MONTHS_AHEAD)
+    earlier = sorted(day for (day,) in known.select(F.unix_date(with_outcome)).distinct().collect())
     is_example = (F.col("cutoff") < cutoff) & F.col("went_idle").isNotNull()
     cases, counted = materialize_measuring(
-        _cases(repo_snapshots, [cutoff, *earlier]),
+        _cases(repo_snapshots, [dates.epoch_day(cutoff), *earlier]),
         idle=F.count_if(is_example & F.col("went_idle")),
         active=F.count_if(is_example & ~F.col("went_idle")),
     )
@@ -53,8 +54,8 @@ def _fit_log_odds(examples: DataFrame) -> Column:
     return sum(terms, F.lit(model.intercept))
 
 
-def _cases(repo_snapshots: DataFrame, cutoffs: list[date]) -> DataFrame:
-    """One row per library and cut-off: what was known before it, and the outcome."""
+def _cases(repo_snapshots: DataFrame, cutoffs: list[int]) -> DataFrame:
+    """One row per library and cut-off, given in days since 1970: what was known before it, and the outcome."""
     day, cutoff = dates.utc_day("collected_at"), F.col("cutoff")
     is_known = day < cutoff
     is_recent = is_known & (day >= F.date_sub(cutoff, RECENT_DAYS))
@@ -66,7 +67,7 @@ def _cases(repo_snapshots: DataFrame, cutoffs: list[date]) -> DataFrame:
 
     return (
         dated(repo_snapshots)
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .withColumn("cutoff", F.explode(F.transform(F.lit(cutoffs), F.date_from_unix_date)))
         .where(is_known | is_outcome)
         .groupBy("name", "cutoff")
         .agg(

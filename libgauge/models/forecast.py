@@ -2,72 +2,67 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from libgauge.functions import dates
-from libgauge.functions.arrays import fraction_sum
 from libgauge.plans.download_counts import package
 from libgauge.plans.registry import of_registered
 
-HISTORY_WEEKS = 26
-USUAL_WEEKS = 13
-
 # The weight of the newest week: about 0.1 at one download a week, growing with the fourth root of the volume.
 SMOOTHING_AT_ONE = 0.1
 SMOOTHING_RANGE = (0.05, 0.5)
+VOLUME_WEEKS = 13
 
 
 def forecast_downloads(downloads: DataFrame, registry: DataFrame, first_week: date, weeks: int) -> DataFrame:
     """A `forecast` for each of the `weeks` from `first_week` on, from the days before it only.
 
-    `actual` is what happened and `baseline` the last known week, so that the forecast can be scored.
+    It smooths all weeks since a package's first download, and gives the median of a Poisson count with that mean,
+    because the median has the least absolute error. `actual` is what happened and `baseline` the last known week,
+    so that the forecast can be scored.
     """
-    days_ahead = F.datediff(dates.utc_day("timestamp"), F.lit(first_week))
-    # All weeks before the history count as one, so a package has a few dozen rows at most to gather.
-    week = F.greatest(F.floor(days_ahead / 7), F.lit(-HISTORY_WEEKS - 1)).cast("int")
+    week, count, decay = F.col("week"), F.col("downloads"), F.col("decay")
     weekly = (
         downloads.where(dates.before_day("timestamp", dates.days_after(first_week, 7 * weeks)))
-        .groupBy(package(), week.alias("week"))
+        .groupBy(package(), F.floor(F.datediff(dates.utc_day("timestamp"), F.lit(first_week)) / 7).alias("week"))
         .agg(F.count("*").alias("downloads"))
     )
-    by_week = F.map_from_entries(F.collect_list(F.struct("week", "downloads")))
-    series = (
-        of_registered(weekly, registry).groupBy("pypi_name").agg(by_week.alias("by_week"), F.min("week").alias("since"))
-    )
-
-    def count_in(week: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_week", week), F.lit(0))
-
-    history = F.transform(F.sequence(F.lit(-1), F.lit(-HISTORY_WEEKS)), count_in)
+    # Weeks without a download have no row. They add nothing to the sum, but count in the total weight.
+    mean = F.sum(F.col("steady") * F.pow(decay, -1 - week)) * (1 - decay) / (1 - F.pow(decay, "age"))
+    counts = [F.sum(F.when(week == number, count).otherwise(0)) for number in range(-1, weeks)]
     return (
-        _with_forecast(series.where("since < 0").withColumn("history", history))
-        .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        _with_smoothing(of_registered(weekly, registry))
+        .groupBy("pypi_name", "age", "decay")
+        .agg(mean.alias("mean"), counts[0].alias("baseline"), F.array(*counts[1:]).alias("ahead"))
+        .select("*", F.posexplode("ahead").alias("week", "actual"))
         .select(
             "pypi_name",
-            F.date_add(F.lit(first_week), 7 * F.col("week")).alias("week_start"),
-            count_in(F.col("week")).alias("actual"),
-            F.get("history", 0).alias("baseline"),
-            "forecast",
+            F.date_add(F.lit(first_week), 7 * week).alias("week_start"),
+            "actual",
+            "baseline",
+            F.floor(F.col("mean") + 1 / 3).cast("double").alias("forecast"),
         )
     )
 
 
-def _with_forecast(series: DataFrame) -> DataFrame:
-    """Smooth a `history` of weekly counts, newest first.
+def _with_smoothing(weekly: DataFrame) -> DataFrame:
+    """Add the package's `age` in weeks and its `decay` per week, and the `steady` count of each known week.
 
-    Weeks far above the usual are looping builds and are capped. Small packages are mostly noise and get a long
-    memory, while large ones show real movement and get a short one. The result is the median of a Poisson
-    count with the smoothed mean, because the median has the least absolute error.
+    A lone week far above both its neighbours is a looping build and is damped; a level that lasts two weeks is not.
+    Small packages are mostly noise and get a long memory, while large ones show real movement and get a short one.
     """
-    usual, decay = F.col("usual"), F.col("decay")
+    of_package, week, age = Window.partitionBy("pypi_name"), F.col("week"), F.col("age")
+    known = F.when(week < 0, F.col("downloads"))
+    neighbours = (F.max(known).over(of_package.orderBy(week).rangeBetween(step, step)) for step in (-1, 1))
+    beside = F.greatest(*neighbours, F.lit(0))
+    plausible = F.when(age > 1, 2 * beside + 4 * F.sqrt(beside) + 4)
+    recent = F.sum(F.when(week >= -VOLUME_WEEKS, F.col("steady")).otherwise(0)).over(of_package)
     lowest, highest = map(F.lit, SMOOTHING_RANGE)
-    weighted = F.transform("capped", lambda count, age: count * F.pow(decay, age))
-    mean = fraction_sum(weighted) * (1 - decay) / (1 - F.pow(decay, HISTORY_WEEKS))
-    smoothing = SMOOTHING_AT_ONE * F.pow(fraction_sum(F.slice("capped", 1, USUAL_WEEKS)) / USUAL_WEEKS, 0.25)
+    smoothing = SMOOTHING_AT_ONE * F.pow(recent / F.least(age, F.lit(VOLUME_WEEKS)), 0.25)
     return (
-        series.withColumn("usual", F.get(F.sort_array(F.slice("history", 1, USUAL_WEEKS)), USUAL_WEEKS // 2))
-        .withColumn("capped", F.transform("history", lambda count: F.least(count, 2 * usual + 4 * F.sqrt(usual) + 4)))
+        weekly.withColumn("age", -F.min(week).over(of_package))
+        .where(age > 0)
+        .withColumn("steady", F.when(week < 0, F.least("downloads", plausible)))
         .withColumn("decay", 1 - F.least(F.greatest(smoothing, lowest), highest))
-        .withColumn("forecast", F.floor(mean + 1 / 3).cast("double"))
     )

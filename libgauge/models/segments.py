@@ -1,5 +1,7 @@
 """Segments of libraries with similar popularity and activity, by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from libgauge.operators.extremes import greatest_row
 from libgauge.session import materialize_measuring
 
+log = logging.getLogger(__name__)
+
 METRICS = ("stars", "forks", "total_contributors", "commits_last_year")
 SEED = 7
 MAX_ITERATIONS = 50
@@ -32,4 +36,7 @@ def segment_libraries(repo_snapshots: DataFrame, segments: int) -> DataFrame:
     coordinates = [(F.log1p(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"] for name in varying]
     points = libraries.withColumn("features", array_to_vector(F.array(*coordinates)))
     k_means = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    model = k_means.fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The segments had not settled after %d iterations", MAX_ITERATIONS)
+    return model.transform(points).drop("features")

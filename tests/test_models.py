@@ -15,9 +15,10 @@ from libgauge.models.communities import find_communities
 from libgauge.models.dormancy import predict_dormancy
 from libgauge.models.forecast import forecast_downloads
 from libgauge.models.segments import METRICS, segment_libraries
+from libgauge.plans.contributors import memberships
 from libgauge.queries import estimates, estimates_sql
 from libgauge.sources.inputs import Dataset
-from tests.support import assert_matches_sql, bag, frame, records, snapshot
+from tests.support import assert_matches_sql, bag, download, entry, frame, records, snapshot
 
 
 @pytest.mark.parametrize("dataset, allowed", [("regular", 1.0), ("large", 0.9)])
@@ -36,6 +37,28 @@ def test_the_forecast_is_scored_against_true_counts_and_blind_to_them(spark, odd
     assert all(0 <= value < float("inf") for (value,) in bag(forecast, "forecast"))
 
 
+def test_a_new_or_sustained_level_is_forecast_and_a_lone_spike_is_not(spark):
+    histories = {
+        "new": [7_000] * 6,
+        "first week": [700],
+        "risen": [700] * 6 + [5] * 20,
+        "spike": [5, 700] + [5] * 20,
+        "once large": [0] * 27 + [300] * 3,
+    }
+    first_week = date(2025, 6, 2)
+    events = [
+        download(name, str(dates.days_before(first_week, 7 * age)))
+        for name, newest_first in histories.items()
+        for age, count in enumerate(newest_first, start=1)
+        for _ in range(count)
+    ]
+    registry = frame(spark, schemas.REGISTRY, [entry(1, name, name) for name in histories])
+    forecast = forecast_downloads(frame(spark, schemas.FILE_DOWNLOADS, events), registry, first_week, 1)
+    found = dict(list(bag(forecast, "pypi_name", "forecast")))
+    assert (found["new"], found["first week"]) == (7_000, 700)
+    assert 650 < found["risen"] <= 700 and 5 <= found["spike"] <= 8 and found["once large"] > 0
+
+
 @pytest.mark.parametrize("dataset", ["regular", "large"])
 def test_dormancy_is_predicted_well(spark, request, dataset):
     rows = estimates.dormancy_prediction(spark, request.getfixturevalue(dataset)).toPandas().dropna()
@@ -115,6 +138,19 @@ def test_planted_communities_are_found_despite_bridges_and_someone_who_is_everyw
     assert all(row["community_size"] == len(communities[row["community"]]) for row in found)
 
 
+def test_libraries_that_share_one_person_are_one_community_however_many(spark):
+    members = [(f"{size}/{number}", size) for size in (2, 50, 51, 1_000) for number in range(size)]
+    found = find_communities(frame(spark, "name string, person bigint", members))
+    assert bag(found, "community_size") == {(size,): size for size in (2, 50, 51, 1_000)}
+
+
+def test_unconnected_libraries_change_no_community(spark, regular):
+    members = memberships(Dataset(spark, regular).responses).select("name", "person")
+    strangers = spark.range(20_000).selectExpr("'stranger ' || id", "-1 - id DIV 2")
+    together = find_communities(members.union(strangers)).where("name NOT LIKE 'stranger %'")
+    assert bag(together) == bag(find_communities(members))
+
+
 def test_most_shared_people_stay_within_a_community(spark, large):
     rows = estimates.library_communities(spark, large).toPandas()
     assert rows.people_at_home.sum() >= 0.8 * rows.shared_people.sum()
