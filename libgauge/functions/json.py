@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
-# An ISO 8601 date and time with `Z` or an offset; text without either names no instant.
-INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-WITHOUT_SECONDS_PATTERN = r"(T\d\d:\d\d)(?=[Z+-])"
+# An ISO 8601 date and time, with or without separators, and with `Z` or an offset; without either it is no instant.
+INSTANT_PATTERN = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
 # Spark's names for the types inside a variant; every other name is some kind of fractional or huge number.
 JSON_TYPES = {
@@ -114,7 +113,8 @@ def as_text(value: Column) -> Column:
 def as_instant(value: Column) -> Column:
     """A JSON string that holds an ISO 8601 instant, as a timestamp; null for anything else."""
     text = value.try_cast("string")
-    with_seconds = F.regexp_replace(text, WITHOUT_SECONDS_PATTERN, "$1:00")
+    with_separators = F.regexp_replace(text, INSTANT_PATTERN, "$1-$2-$3T$4:$5:$6.$7$8")
+    with_seconds = F.replace(with_separators, F.lit(":."), F.lit(":00."))
     return F.when(text.rlike(INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
 
 
@@ -130,6 +130,8 @@ def _converted(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         fields = [_converted(member(value, field.name), field.dataType).alias(field.name) for field in data_type]
         return F.when(entries(value).isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.transform(elements(value), lambda item: _converted(item, data_type.elementType))
     return as_integer(value) if data_type == LongType() else value.try_cast(data_type)
 
 

@@ -42,17 +42,23 @@ def feed_health(downloads: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def arrival_curve(downloads: DataFrame) -> DataFrame:
-    """For each month, the share of its downloads that had been loaded so many days after they happened."""
+def arrival_curve(downloads: DataFrame, settling_days: int = 62) -> DataFrame:
+    """For each month, the share of its downloads that had been loaded so many days after they happened.
+
+    A month `is_filling`, so that its shares are too high, until the feed has run `settling_days` beyond its end.
+    """
     days_late = F.greatest(F.datediff(dates.utc_day("loaded_at"), dates.utc_day("timestamp")), F.lit(0))
     delays = (
         without_nulls(downloads, "timestamp")
         .groupBy(dates.utc_month("timestamp").alias("month_start"), days_late.alias("days_late"))
-        .agg(F.count("*").alias("downloads"))
+        .agg(F.count("*").alias("downloads"), F.max("loaded_at").alias("loaded_at"))
     )
+    last_load = dates.utc_day(F.max("loaded_at").over(Window.partitionBy()))
+    is_filling = F.datediff(last_load, F.last_day("month_start")) < settling_days
     month = Window.partitionBy("month_start")
     arrived = F.sum("downloads").over(month.orderBy("days_late"))
-    return delays.withColumn("share_arrived", arrived / F.sum("downloads").over(month))
+    share = arrived / F.sum("downloads").over(month)
+    return delays.withColumns({"share_arrived": share, "is_filling": is_filling}).drop("loaded_at")
 
 
 def spelling_losses(downloads: DataFrame, registry: DataFrame) -> DataFrame:

@@ -135,14 +135,17 @@ def forward_filled(repo_snapshots: DataFrame) -> DataFrame:
 
 
 def deltas(repo_snapshots: DataFrame) -> DataFrame:
-    """The change in stars, forks, issues and commits from each collection of a library to its next."""
+    """The change in stars, forks, issues and commits from each collection of a library to its next.
+
+    A change that does not fit 64 bits is null.
+    """
     metrics = list(DELTAS.values())
     instants = dated(repo_snapshots).groupBy(*SNAPSHOT_KEY).agg(*(F.max(metric).alias(metric) for metric in metrics))
     previous = previous_row("collected_at", *metrics)
     changes = with_windows(instants, _in_time(repo_snapshots), previous=previous).select(
         *SNAPSHOT_KEY,
         F.col("previous.collected_at").alias("previous_at"),
-        *((F.col(metric) - F.col(f"previous.{metric}")).alias(change) for change, metric in DELTAS.items()),
+        *(F.try_subtract(metric, f"previous.{metric}").alias(change) for change, metric in DELTAS.items()),
     )
     days = dates.micros_between("previous_at", "collected_at") / dates.MICROS_PER_DAY
     return changes.withColumn("stars_per_day", F.col("stars_change") / days)
@@ -175,7 +178,7 @@ def star_growth_leaders(repo_snapshots: DataFrame, since: date, size: int) -> Da
         .agg(latest_snapshot(is_earlier).alias("start"), latest_snapshot(~is_earlier).alias("end"))
         .withColumns({"stars_before": F.col("start.stars"), "stars_after": F.col("end.stars")})
         .select("end.language", "name", "stars_before", "stars_after")
-        .withColumn("stars_gained", F.col("stars_after") - F.col("stars_before"))
+        .withColumn("stars_gained", F.try_subtract("stars_after", "stars_before"))
         .where("stars_gained IS NOT NULL")
     )
     leaders = top_per_key(gains, ["language"], [F.desc("stars_gained"), F.asc("name")], size)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from libgauge import schemas
@@ -11,7 +11,7 @@ from libgauge.functions import dates
 from libgauge.functions.text import is_blank
 from libgauge.operators.skew import count_copies
 from libgauge.plans.history import SNAPSHOT_KEY, dated
-from libgauge.session import literal_rows
+from libgauge.session import literal_rows, materialize
 
 # Stray repeats stay near one row in a hundred, so five times that is a load that ran again.
 DOUBLE_LOAD_SHARE = 0.05
@@ -44,10 +44,11 @@ def validated(repo_snapshots: DataFrame) -> DataFrame:
 def run_audit(repo_snapshots: DataFrame) -> DataFrame:
     """Per UTC week from Monday: the snapshots, their repeats and libraries, and a `verdict` on the week's run.
 
-    A week without any snapshot has a row if the week before it had some and a later week has some again.
+    Every week from the first snapshot to the last has a row. It is held against `libraries_expected`, those of the
+    last week whose run was not missing. Only one row per week is brought together for that.
     """
     monday = F.trunc(dates.utc_day("collected_at"), "week")
-    weeks = (
+    weeks = materialize(
         count_copies(dated(repo_snapshots).select(*SNAPSHOT_KEY))
         .groupBy(monday.alias("week_start"))
         .agg(
@@ -56,20 +57,39 @@ def run_audit(repo_snapshots: DataFrame) -> DataFrame:
             F.count_distinct("name").alias("libraries"),
         )
     )
-    week_before = weeks.select(F.date_add("week_start", 7), "libraries").toDF("week_start", "libraries_week_before")
+    calendar = F.explode(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS")))
+    earlier = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
     verdict = (
-        F.when(2 * F.col("libraries") < F.col("libraries_week_before"), "missing")
+        F.when(_is_missing(F.col("libraries"), F.col("libraries_expected")), "missing")
         .when(F.col("repeats") > DOUBLE_LOAD_SHARE * F.col("snapshots"), "loaded_twice")
         .otherwise("ok")
     )
     return (
-        weeks.join(week_before, "week_start", "full")
-        .where(F.col("week_start") <= dated(repo_snapshots).select(F.max(monday)).scalar())
+        weeks.select(calendar.alias("week_start"))
+        .join(weeks, "week_start", "left")
+        .join(_weeks_with_a_run(weeks), "week_start", "left")
+        .withColumn("libraries_expected", F.last("libraries_expected", ignorenulls=True).over(earlier))
         .fillna(0)
         .withColumn("verdict", verdict)
     )
 
 
+def _is_missing(libraries: Column, expected: Column) -> Column:
+    return 2 * libraries < expected
+
+
+def _weeks_with_a_run(weeks: DataFrame) -> DataFrame:
+    """Whether a week had a run depends on the last one that had, so the weeks are gone through in order."""
+
+    def step(with_run: Column, week: Column) -> Column:
+        expected = F.try_element_at(with_run, F.lit(-1))["libraries"]
+        return F.when(_is_missing(week["libraries"], expected), with_run).otherwise(F.array_append(with_run, week))
+
+    in_order = F.sort_array(F.collect_list(F.struct("week_start", "libraries")))
+    none_yet = F.array().cast("array<struct<week_start: date, libraries: bigint>>")
+    return weeks.select(F.inline(F.aggregate(in_order, none_yet, step))).toDF("week_start", "libraries_expected")
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values, range and greatest length of every column of the named tables."""
     cells = _union([part for name, rows in tables.items() for part in _cells(name, rows)])

@@ -149,6 +149,7 @@ def download_arrival_curve(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each month's downloads were, by the days that had passed since they happened.
 
     Tells how long to wait before a day's count is final enough to report, and whether the feed is getting slower.
+    Months that can still get late rows are flagged, because their shares are too high.
     """
     return download_quality.arrival_curve(Dataset(spark, folder).downloads)
 
@@ -156,8 +157,8 @@ def download_arrival_curve(spark: SparkSession, folder: str) -> DataFrame:
 def staging_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The weeks of repository staging, and whether a week's run is missing or was loaded twice.
 
-    A run is missing if its week has fewer than half the libraries of the week before. It was loaded twice if over
-    5% of the week's rows repeat a name and time. Rows without either belong to no run.
+    A run is missing if its week has fewer than half the libraries of the last week with a run. It was loaded twice
+    if over 5% of the week's rows repeat a name and time. Rows without either belong to no run.
     """
     return staging_quality.run_audit(Dataset(spark, folder).repo_snapshots)
 

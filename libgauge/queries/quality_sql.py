@@ -220,7 +220,11 @@ DOWNLOAD_FEED_HEALTH = f"""
 """
 
 DOWNLOAD_ARRIVAL_CURVE = f"""
-    SELECT *, sum(downloads) OVER (month ORDER BY days_late) / sum(downloads) OVER month AS share_arrived
+    SELECT
+        *, sum(downloads) OVER (month ORDER BY days_late) / sum(downloads) OVER month AS share_arrived,
+        last_day(month_start) + 62 > (
+            SELECT {common.utc_day("max(loaded_at)")} FROM file_downloads WHERE timestamp IS NOT NULL
+        ) AS is_filling
     FROM (
         SELECT
             date_trunc('month', day)::DATE AS month_start,
@@ -231,26 +235,25 @@ DOWNLOAD_ARRIVAL_CURVE = f"""
 """
 
 STAGING_RUN_AUDIT = f"""
-    WITH counted AS (
+    WITH RECURSIVE counted AS (
         SELECT
             date_trunc('week', {common.utc_day("collected_at")})::DATE AS week_start, count(*) AS all_rows,
             count(DISTINCT (name, collected_at)) AS distinct_rows, count(DISTINCT name) AS names
         FROM ({common.DATED_SNAPSHOTS}) GROUP BY ALL
     ), calendar AS (
-        SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
-        FROM counted
+        SELECT min(week_start) AS week_start, 0::BIGINT AS libraries_expected FROM counted HAVING count(*) > 0
+        UNION ALL
+        SELECT week_start + 7, CASE WHEN names >= libraries_expected / 2 THEN names ELSE libraries_expected END
+        FROM calendar LEFT JOIN counted USING (week_start) WHERE week_start < (SELECT max(week_start) FROM counted)
     )
-    SELECT *, CASE
-        WHEN libraries < libraries_week_before / 2 THEN 'missing' WHEN 20 * repeats > snapshots THEN 'loaded_twice'
-        ELSE 'ok'
-    END AS verdict
-    FROM (
-        SELECT
-            week_start, coalesce(all_rows, 0) AS snapshots, coalesce(all_rows - distinct_rows, 0) AS repeats,
-            coalesce(names, 0) AS libraries, coalesce(lag(names) OVER (ORDER BY week_start), 0) AS libraries_week_before
-        FROM calendar LEFT JOIN counted USING (week_start)
-    )
-    WHERE libraries + libraries_week_before > 0
+    SELECT
+        week_start, coalesce(all_rows, 0) AS snapshots, coalesce(all_rows - distinct_rows, 0) AS repeats,
+        coalesce(names, 0) AS libraries, libraries_expected,
+        CASE
+            WHEN libraries < libraries_expected / 2 THEN 'missing' WHEN 20 * repeats > snapshots THEN 'loaded_twice'
+            ELSE 'ok'
+        END AS verdict
+    FROM calendar LEFT JOIN counted USING (week_start)
 """
 
 COMMIT_WINDOW_AUDIT = f"""
