@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libgauge import schemas
@@ -12,6 +12,7 @@ from libgauge.jobs.registry import read_registry
 from libgauge.jobs.staging import Staging, run_marks
 from libgauge.plans import download_counts as plans
 from libgauge.sources.inputs import read_input
+from libgauge.sources.receipts import Receipts
 from libgauge.sources.table import Marks, Table, Written, by_day, by_month, months_between, only, undated_or_before
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 # A table of daily counts remembers the last `loaded_at` that it has taken in, as microseconds since 1970.
 LOADED_THROUGH = "loaded through"
 NEVER = -(2**62)
+COUNTED_FOR = "counted for day"
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -64,38 +66,54 @@ def read_daily_counts(spark: SparkSession, rollup: str, first: date, last: date)
 def rebuild_rollup(spark: SparkSession, downloads: str, rollup: str) -> Written:
     """Replace a table of daily counts with those of all downloads. Later updates go on from their last load."""
     table, events = rollup_table(spark, rollup), read_downloads(spark, downloads)
-    # The second mark is always new, so that a rebuild is not skipped when nothing has been loaded since the last.
-    marks = {LOADED_THROUGH: _last_load(events), "rebuilt in version": table.commit().version + 1}
+    marks = _note_last_load(events, _last_load(events), _last_load_receipts(table))
     written = table.replace(plans.daily_counts(events), marks=marks)
     log.info("Wrote %d daily counts", written.rows)
     return written
 
 
-def _newly_loaded(downloads: DataFrame, table: Table, through: date | None) -> tuple[DataFrame, Marks]:
-    """The downloads loaded since the table's last intake, through a day or all, and the mark of taking them in."""
-    start = table.commit().marks.get(LOADED_THROUGH, NEVER)
-    newer = downloads if start == NEVER else downloads.where(F.col("loaded_at") > F.timestamp_micros(F.lit(start)))
-    end = _last_microsecond(through) if through else _last_load(newer)
-    return newer.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(end))), {LOADED_THROUGH: end}
+def _at(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def _last_load(downloads: DataFrame) -> int:
     return downloads.select(F.coalesce(F.unix_micros(F.max("loaded_at")), F.lit(NEVER))).first()[0]
 
 
-def _last_microsecond(day: date) -> int:
-    return (dates.epoch_day(day) + 1) * dates.MICROS_PER_DAY - 1
+def _last_load_receipts(table: Table) -> Receipts:
+    return Receipts(table, "last_load", schemas.DAILY_DOWNLOADS)
+
+
+def _note_last_load(downloads: DataFrame, end: int, receipts: Receipts) -> Marks:
+    """Note the counts of the last load, of which more files may land. The next intake adds what it has grown by."""
+    receipts.prepare(plans.daily_counts(downloads.where(F.col("loaded_at") == _at(end))))
+    return {**receipts.marks, LOADED_THROUGH: end}
+
+
+def _new_counts(downloads: DataFrame, table: Table, through: date | None) -> tuple[DataFrame, Marks]:
+    """The daily counts of what the table lacks of the loads through a day, or of all, and the marks of adding them."""
+    start = table.commit().marks.get(LOADED_THROUGH, NEVER)
+    unsettled = downloads if start == NEVER else downloads.where(F.col("loaded_at") >= _at(start))
+    unsettled = unsettled.where(dates.through_day("loaded_at", through)) if through else unsettled
+    receipts = _last_load_receipts(table)
+    newer = plans.daily_counts(unsettled.where(F.col("loaded_at") > _at(start)))
+    if receipts.issued:
+        recounted = plans.daily_counts(unsettled.where(F.col("loaded_at") == _at(start)))
+        grown = plans.daily_count_changes(receipts.latest(), recounted)
+        newer = plans.add_daily_counts(newer, grown.select(*plans.DAY_KEY, F.col("downloads_added").alias("downloads")))
+    end = _last_load(unsettled)
+    return newer, _note_last_load(unsettled, end, receipts) if end != NEVER else {}
 
 
 def update_rollup(spark: SparkSession, downloads: str, rollup: str, loaded_through: date | None = None) -> Written:
     """Add the downloads that were loaded since the last update, however old they are, to the daily counts.
 
-    Only the months that they fall into are rewritten, and repeating an update adds nothing. The loads through
-    the given day, or else all that are there, must be complete.
+    Only the months that they fall into are rewritten, and repeating an update adds nothing. It may run at any time,
+    also while a load is still landing; a load must only be complete before a later one begins to land.
     """
     table = rollup_table(spark, rollup)
-    new_rows, marks = _newly_loaded(read_downloads(spark, downloads), table, loaded_through)
-    written = table.merge(plans.daily_counts(new_rows), plans.add_daily_counts, marks)
+    new_counts, marks = _new_counts(read_downloads(spark, downloads), table, loaded_through)
+    written = table.merge(new_counts, plans.add_daily_counts, marks)
     log.info("Rewrote %d months of daily counts", len(written.folders))
     return written
 
@@ -122,13 +140,14 @@ def snapshot_incrementally(
     counts, output = ledger_table(spark, ledger), dated_snapshot_table(spark, snapshots)
     if output.commit().has_reached(run_marks(str(as_of))):
         return Written()
-    if counts.commit().has_reached({LOADED_THROUGH: _last_microsecond(as_of) + 1}):
-        raise ValueError(f"{ledger} already holds loads from after {as_of}")
+    if counts.commit().has_reached({COUNTED_FOR: dates.epoch_day(as_of) + 1}):
+        raise ValueError(f"{ledger} already holds loads for a day after {as_of}")
 
-    new_rows, marks = _newly_loaded(read_downloads(spark, downloads), counts, as_of)
+    new_counts, marks = _new_counts(read_downloads(spark, downloads), counts, as_of)
     dated_from = dates.month_start(dates.year_before(as_of))
     folded = undated_or_before(dated_from)
-    counts.replace(plans.ledger_entries(counts.read(folded), new_rows, dated_from), folded, marks)
+    entries = plans.ledger_entries(counts.read(folded), new_counts, dated_from)
+    counts.replace(entries, folded, {**marks, COUNTED_FOR: dates.epoch_day(as_of)})
 
     by_package = plans.package_counts_from_daily(counts.read(), as_of)
     dated = plans.named(by_package, read_registry(spark, registry), F.lit(as_of).alias("as_of"))

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +12,45 @@ from libgauge.functions import dates
 from libgauge.jobs.download_snapshots import read_downloads
 from libgauge.jobs.registry import read_registry
 from libgauge.jobs.staging import open_staging
+from libgauge.operators.extremes import without_nulls
 from libgauge.plans import history
 from libgauge.plans import mart as plans
-from libgauge.sources.table import Table, Written, by_day, only
+from libgauge.session import materialize
+from libgauge.sources.catalog import CatalogTable
+from libgauge.sources.inputs import read_input
+from libgauge.sources.table import UNPARTITIONED, Commit, Table, Written, by_day, by_hash, every_partition, only
 
 log = logging.getLogger(__name__)
 
+# A mart remembers what it was built from and by which rule, so that a merge knows what is new.
+STAGING_VERSIONS = ("repository staging version", "download staging version")
+ONE_ROW_PER_LIBRARY = "one row per library"
+LEFT_OUT_FROM = "left out from day"
+NO_DAY = 0
+
 
 def mart_table(spark: SparkSession, location: str) -> Table:
     """The wide table that analysts read."""
     return Table(spark, location, schemas.MART)
 
 
+def _rule(one_row_per_library: bool) -> plans.MartRule:
+    return plans.one_row_per_library if one_row_per_library else plans.mart_rows
+
+
+def _built_from(mart: Commit, staged: list[Commit], before: date | None = None) -> dict[str, int]:
+    """The marks of the mart's next version. The last one is always new, so that the write is never skipped."""
+    return {
+        **{name: commit.version for name, commit in zip(STAGING_VERSIONS, staged)},
+        LEFT_OUT_FROM: before.toordinal() if before else NO_DAY,
+        "built as version": mart.version + 1,
+    }
+
+
+def _collected_before(repo_snapshots: DataFrame, before: date | None) -> DataFrame:
+    return repo_snapshots.where(dates.before_day("collected_at", before)) if before else repo_snapshots
+
+
 def rebuild_mart(
     spark: SparkSession,
     staging: str,
@@ -35,19 +63,17 @@ def rebuild_mart(
 
     A `run_id` that has already published a mart from the present state of staging is skipped.
     """
-    tables = open_staging(spark, staging)
-    repo_commit, download_commit = tables.repo_snapshots.commit(), tables.download_snapshots.commit()
-    table = mart_table(spark, mart)
-    marks = {f"run {run_id}": repo_commit.version + download_commit.version} if run_id else None
-    if table.commit().has_reached(marks):
+    sources, table = open_staging(spark, staging).snapshot_tables, mart_table(spark, mart)
+    staged, published = [source.commit() for source in sources], table.commit()
+    of_run = {f"run {run_id}": sum(commit.version for commit in staged)} if run_id else {}
+    if published.has_reached(of_run):
         log.info("The mart of run %s is already published", run_id)
         return Written()
 
-    repo_rows = tables.repo_snapshots.read(commit=repo_commit)
-    if before:
-        repo_rows = repo_rows.where(dates.before_day("collected_at", before))
-    rule = plans.one_row_per_library if one_row_per_library else plans.mart_rows
-    written = table.replace(rule(repo_rows, tables.download_snapshots.read(commit=download_commit)), marks=marks)
+    repo_rows, download_rows = (source.read(commit=commit) for source, commit in zip(sources, staged))
+    marks = {**of_run, **_built_from(published, staged, before), ONE_ROW_PER_LIBRARY: int(one_row_per_library)}
+    rows = _rule(one_row_per_library)(_collected_before(repo_rows, before), download_rows)
+    written = table.replace(rows, marks=marks)
     log.info("Wrote %d mart rows", written.rows)
     return written
 
@@ -57,15 +83,53 @@ def snapshots_since(spark: SparkSession, staging: str, since: date) -> DataFrame
     return open_staging(spark, staging).repo_snapshots.read().where(dates.from_day("collected_at", since))
 
 
-def merge_into_mart(spark: SparkSession, staging: str, mart: str, since: date) -> Written:
-    """Rebuild only the mart rows of the libraries that have repository snapshots from `since` on."""
-    new_snapshots = snapshots_since(spark, staging, since)
-    download_rows = open_staging(spark, staging).download_snapshots.read()
-    table = mart_table(spark, mart)
-    if not table.commit().version:
+def merge_into_mart(spark: SparkSession, staging: str, mart: str, since: date | None = None) -> Written:
+    """Rebuild only the mart rows of the libraries with snapshots that the mart has not taken in, however old.
+
+    Those with repository snapshots from `since` on are rebuilt as well. The first merge splits the mart by a hash of
+    the name, and later ones rewrite only the parts that they touch.
+    """
+    sources, table = open_staging(spark, staging).snapshot_tables, Table(spark, mart, schemas.MART, by_hash("name"))
+    staged, published = [source.commit() for source in sources], table.commit()
+    if not published.version:
         raise FileNotFoundError(f"There is no mart at {mart} to merge into")
-    written = table.rewrite(lambda rows: plans.with_names_replaced(rows, new_snapshots, download_rows))
-    log.info("The mart now has %d rows", written.rows)
+
+    changed = [
+        _changed_rows(source, published.marks.get(name, 0), commit, table)
+        for source, name, commit in zip(sources, STAGING_VERSIONS, staged)
+    ]
+    left_out = published.marks.get(LEFT_OUT_FROM, NO_DAY)
+    changed += [snapshots_since(spark, staging, day) for day in (since, left_out and date.fromordinal(left_out)) if day]
+    names = reduce(DataFrame.union, (without_nulls(rows, "name").select("name") for rows in changed))
+    names = materialize(names.distinct())
+
+    touched = every_partition if UNPARTITIONED in published.folders else table.layout.partitions_of(names)
+    snapshots = (source.read(commit=commit) for source, commit in zip(sources, staged))
+    rule = _rule(bool(published.marks.get(ONE_ROW_PER_LIBRARY)))
+    rows = plans.with_names_rebuilt(table.read(touched, published), names, *snapshots, rule)
+    written = table.replace(rows, touched, _built_from(published, staged))
+    log.info("Rewrote %d mart rows in %d partitions", written.rows, len(written.folders))
+    return written
+
+
+def _changed_rows(source: Table, taken_in: int, newest: Commit, mart: Table) -> DataFrame:
+    """Rows whose names cover all that has changed in a staging table since the version that the mart has taken in.
+
+    A rewrite, such as a thinning, can have changed or removed any name.
+    """
+    if set(source.commit(taken_in).folders_of()) <= set(newest.folders_of()):
+        return source.read_added(source.commit(taken_in), newest)
+    return source.read(commit=newest).select("name").union(mart.read().select("name"))
+
+
+def republish_mart(
+    spark: SparkSession, repo_snapshots: str, download_snapshots: str, mart_table: str, before: date | None = None
+) -> Written:
+    """Replace the rows of an existing catalog table with the mart. If that fails, the table keeps its old rows."""
+    repo_rows = _collected_before(read_input(spark, repo_snapshots, schemas.REPO_SNAPSHOTS), before)
+    rows = plans.mart_rows(repo_rows, read_input(spark, download_snapshots, schemas.DOWNLOAD_SNAPSHOTS))
+    written = CatalogTable(spark, mart_table, schemas.MART).replace(rows)
+    log.info("%s now has %d rows", mart_table, written.rows)
     return written
 
 

@@ -2,29 +2,36 @@
 
 A source that is down must not keep the other source's numbers from analysts, so a failed phase is recorded
 and the later ones still run. Progress lives in the tables' own commits: starting the same run again does
-exactly what is still missing.
+exactly what is still missing, also after midnight.
 """
 
 import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.jobs.collection import collect_responses
-from libgauge.jobs.download_snapshots import stage_download_snapshots
+from libgauge.jobs.download_snapshots import read_downloads, stage_download_snapshots
 from libgauge.jobs.mart import mart_table, rebuild_mart
-from libgauge.jobs.repo_snapshots import stage_repo_snapshots
+from libgauge.jobs.registry import read_registry
+from libgauge.jobs.repo_snapshots import checked_requests, read_responses, stage_repo_snapshots
+from libgauge.plans import download_counts, payloads
+from libgauge.plans.mart import mart_rows
 from libgauge.sources.api import RepositoryApi
+from libgauge.sources.catalog import CatalogTable
 from libgauge.sources.outputs import publish_view
-from libgauge.sources.table import Written
+from libgauge.sources.table import Table, Written
 
 log = logging.getLogger(__name__)
 
-REPOSITORIES, DOWNLOADS, MART = "GITHUB", "PYPI", "COMBINE"
+PHASES = REPOSITORIES, DOWNLOADS, MART = "GITHUB", "PYPI", "COMBINE"
+NEWEST_RUN, FINISHED_RUN = "newest run", "finished run"
 
 
 class InvalidSettings(ValueError):
@@ -37,7 +44,9 @@ class RefreshSettings:
 
     With an `api`, the run first lands its own responses in `responses` and stages those. Without one it stages
     what is there: the run of `run_date`, or everything. Runs are told apart by `run_id`, by default the date.
-    A `view` in Spark's catalog, if one is named, is pointed at every new mart.
+    A start without a `run_id` resumes a run that was stopped or failed at most `resume_days` earlier, with that run's
+    date; keep this below the days between scheduled runs. A `view` in Spark's catalog, if one is named, is pointed at
+    every new mart.
     """
 
     registry: str
@@ -50,6 +59,7 @@ class RefreshSettings:
     run_id: str | None = None
     api: RepositoryApi | None = None
     view: str | None = None
+    resume_days: int = 6
 
     def check(self) -> None:
         """Raise `InvalidSettings` for anything that would make the run fail or damage a table."""
@@ -86,6 +96,12 @@ class Summary:
     """The results of all phases. As text it is a small table for the log."""
 
     phases: list[PhaseResult]
+    started_at: datetime
+    ended_at: datetime
+
+    @property
+    def seconds(self) -> float:
+        return (self.ended_at - self.started_at).total_seconds()
 
     @property
     def succeeded(self) -> bool:
@@ -96,7 +112,8 @@ class Summary:
         return "SUCCESS" if self.succeeded else "PARTIAL/FAILED"
 
     def __str__(self) -> str:
-        overall = f"{self.status} after {sum(phase.seconds for phase in self.phases):.1f} s"
+        start, end = (instant.isoformat(timespec="seconds") for instant in (self.started_at, self.ended_at))
+        overall = f"{self.status} after {self.seconds:.1f} s, from {start} to {end}"
         return "\n".join([*map(str, self.phases), overall])
 
 
@@ -110,7 +127,12 @@ class RefreshFailed(RuntimeError):
 
 def run_refresh(spark: SparkSession, settings: RefreshSettings) -> Summary:
     """Run all phases. Raises `RefreshFailed` at the end unless every one of them succeeded."""
-    summary = Summary(list(run_phases(spark, settings)))
+    return _summarize(run_phases(spark, settings))
+
+
+def _summarize(phases: Iterator[PhaseResult]) -> Summary:
+    started_at = datetime.now(timezone.utc)
+    summary = Summary(list(phases), started_at, datetime.now(timezone.utc))
     if not summary.succeeded:
         raise RefreshFailed(summary)
     log.info("Refresh finished\n%s", summary)
@@ -120,18 +142,20 @@ def run_refresh(spark: SparkSession, settings: RefreshSettings) -> Summary:
 def run_phases(spark: SparkSession, settings: RefreshSettings) -> Iterator[PhaseResult]:
     """Run the phases in order, handing over each result before the next phase starts."""
     settings.check()
-    run_id = settings.run_id or str(settings.as_of)
+    journal = Table(spark, f"{settings.staging}/refresh_runs")
+    as_of = settings.as_of if settings.run_id else _date_of_run(journal, settings.as_of, settings.resume_days)
+    run_id = settings.run_id or str(as_of)
 
     def repositories() -> Written:
         run_date = settings.run_date
         if settings.api:
-            run_date = run_date or settings.as_of
+            run_date = run_date or as_of
             collect_responses(spark, settings.registry, settings.responses, settings.api, run_date)
         return stage_repo_snapshots(spark, settings.responses, settings.staging, run_date, run_id)
 
     def downloads() -> Written:
         inputs = (settings.registry, settings.downloads)
-        return stage_download_snapshots(spark, *inputs, settings.staging, settings.as_of, run_id)
+        return stage_download_snapshots(spark, *inputs, settings.staging, as_of, run_id)
 
     def mart() -> Written:
         written = rebuild_mart(spark, settings.staging, settings.mart, run_id=run_id)
@@ -139,9 +163,62 @@ def run_phases(spark: SparkSession, settings: RefreshSettings) -> Iterator[Phase
             publish_view(mart_table(spark, settings.mart), settings.view)
         return written
 
-    yield _attempt(REPOSITORIES, repositories)
-    yield _attempt(DOWNLOADS, downloads)
-    yield _attempt(MART, mart)
+    succeeded = True
+    for result in map(_attempt, PHASES, (repositories, downloads, mart)):
+        succeeded &= not result.error
+        yield result
+    if succeeded and not settings.run_id:
+        journal.mark({FINISHED_RUN: as_of.toordinal()})
+
+
+def _date_of_run(journal: Table, day: date, resume_days: int) -> date:
+    """The date of the run that a start on this day belongs to. It is noted, so that all starts of a day agree."""
+    marks, start = journal.commit().marks, f"start on {day}"
+    if start not in marks:
+        newest = marks.get(NEWEST_RUN, 0)
+        is_open = newest > marks.get(FINISHED_RUN, 0) and 0 < day.toordinal() - newest <= resume_days
+        marks = {start: newest if is_open else day.toordinal()}
+        journal.mark({**marks, NEWEST_RUN: max(newest, marks[start])})
+    if (run := date.fromordinal(marks[start])) != day:
+        log.warning("Going on with the run of %s; name a run id to start another", run)
+    return run
+
+
+def refresh_catalog_tables(
+    spark: SparkSession,
+    registry: str,
+    responses: str,
+    downloads: str,
+    repo_table: str,
+    download_table: str,
+    mart_table: str,
+    as_of: date | None = None,
+    first_run: date = date.min,
+    last_run: date = date.max,
+) -> Summary:
+    """Run the refresh on staging and mart tables that exist in the catalog, by default as of today.
+
+    It stages the responses of the collection runs from `first_run` through `last_run`. The mart is built from all
+    that the staging tables hold, whoever wrote it. Such tables cannot remember a run, so every call appends again.
+    Raises `RefreshFailed` at the end unless every phase succeeded.
+    """
+    repo_staging = CatalogTable(spark, repo_table, schemas.REPO_SNAPSHOTS)
+    download_staging = CatalogTable(spark, download_table, schemas.DOWNLOAD_SNAPSHOTS)
+
+    def repositories() -> Written:
+        of_runs = read_responses(spark, responses).where(F.col("run_date").between(str(first_run), str(last_run)))
+        with checked_requests(payloads.parse_responses(of_runs)) as requests:
+            return repo_staging.append(payloads.snapshots(requests))
+
+    def counts() -> Written:
+        inputs = read_downloads(spark, downloads), read_registry(spark, registry)
+        return download_staging.append(download_counts.download_snapshots(*inputs, as_of or dates.today()))
+
+    def mart() -> Written:
+        rows = mart_rows(repo_staging.read(), download_staging.read())
+        return CatalogTable(spark, mart_table, schemas.MART).replace(rows)
+
+    return _summarize(map(_attempt, PHASES, (repositories, counts, mart)))
 
 
 def _attempt(phase: str, work: Callable[[], Written]) -> PhaseResult:

@@ -1,19 +1,21 @@
 """Staging landed API responses: as repository snapshots, and as weekly commit series."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.jobs.staging import Staging, quarantine_table, run_marks
 from libgauge.plans import commits, payloads
-from libgauge.session import cached
+from libgauge.session import cached, materialize
 from libgauge.sources.inputs import read_input
-from libgauge.sources.table import Marks, Table, Written, by_month
+from libgauge.sources.receipts import Receipts
+from libgauge.sources.table import Commit, Marks, Table, Written, by_month
 
 log = logging.getLogger(__name__)
 
@@ -28,27 +30,27 @@ def read_responses(spark: SparkSession, location: str, run_date: date | None = N
     return responses.where(F.col("run_date") == run_date) if run_date else responses
 
 
-def run_dates(responses: DataFrame) -> list[date]:
-    """The runs that the responses belong to, oldest first."""
-    return sorted(run for (run,) in responses.select("run_date").distinct().collect())
-
-
 def _of_runs(rows: DataFrame, runs: Sequence[date]) -> DataFrame:
     return rows.where(F.col("run_date").isin([F.lit(str(run)).cast("date") for run in runs]))
 
 
 def _marks_of_runs(runs: Sequence[date]) -> Marks:
-    return {name: value for run in runs for name, value in run_marks(str(run)).items()}
+    """A run that the strict job has staged is skipped by the lenient one, and stays open for the strict one."""
+    return {name: 1 for run in runs for name in (*run_marks(str(run)), f"strict run {run}")}
 
 
-def _not_yet_in(table: Table, runs: Sequence[date]) -> list[date]:
-    commit = table.commit()
-    return [run for run in runs if not commit.has_reached(_marks_of_runs([run]))]
+def _staged_leniently(commit: Commit, run: date) -> bool:
+    return commit.has_reached(run_marks(str(run))) and not commit.has_reached(_marks_of_runs([run]))
 
 
-def _require_no_conflicts(parsed: DataFrame) -> None:
-    if conflict := payloads.conflicting_responses(parsed).first():
-        raise ConflictingResponses(f"Request {conflict.request_id} has differing '{conflict.endpoint}' responses")
+@contextmanager
+def checked_requests(parsed: DataFrame) -> Iterator[DataFrame]:
+    """The parsed responses by request, kept for several actions. Raises `ConflictingResponses` first if need be."""
+    with cached(payloads.checked_requests(parsed)) as requests:
+        (first,) = requests.where("conflict IS NOT NULL").select(F.min(F.struct("request_id", "conflict"))).first()
+        if first:
+            raise ConflictingResponses(f"Request {first.request_id} has differing '{first.conflict}' responses")
+        yield requests
 
 
 def stage_repo_snapshots(
@@ -62,11 +64,10 @@ def stage_repo_snapshots(
     if tables.repo_snapshots.commit().has_reached(marks):
         log.info("Repository snapshots of run %s are already staged", run_id)
         return Written()
-    with cached(payloads.parse_responses(read_responses(spark, responses, run_date))) as parsed:
-        _require_no_conflicts(parsed)
+    parsed = payloads.parse_responses(read_responses(spark, responses, run_date))
+    with cached(parsed), checked_requests(parsed) as requests:
         tables.quarantine.upsert(payloads.quarantined(parsed), payloads.RESPONSE_KEY)
-        snapshots = payloads.snapshots(payloads.requests(payloads.usable_parts(parsed)))
-        written = tables.repo_snapshots.append(snapshots, marks)
+        written = tables.repo_snapshots.append(payloads.snapshots(requests), marks)
     log.info("Staged %d repository snapshots", written.rows)
     return written
 
@@ -86,27 +87,61 @@ class RunOutcome:
 def stage_runs_strictly(spark: SparkSession, responses: str, staging: str) -> list[RunOutcome]:
     """Stage each collection run all or nothing: one malformed payload keeps the whole run out.
 
-    The other runs are staged regardless, in one commit. Runs that are already staged are left alone.
+    The other runs are staged regardless. A run may land in parts, and staging ends up as if it had landed whole:
+    late requests are added, a snapshot that late statistics complete is staged anew, and a late malformed payload
+    withdraws its run. A run that the lenient job has staged is left alone.
     """
-    table = Staging(spark, staging).repo_snapshots
-    with cached(payloads.parse_responses(read_responses(spark, responses))) as parsed:
-        _require_no_conflicts(parsed)
-        live = payloads.live_requests(parsed)
-        verdicts = sorted(payloads.run_verdicts(parsed, live).collect())
-        to_stage = _not_yet_in(table, [run.run_date for run in verdicts if not run.malformed_responses])
-        if to_stage:
-            table.append(payloads.snapshots(_of_runs(live, to_stage)), _marks_of_runs(to_stage))
+    table, landed = Staging(spark, staging).repo_snapshots, read_responses(spark, responses)
+    with checked_requests(payloads.parse_responses(landed)) as requests:
+        verdicts, commit = sorted(payloads.run_verdicts(landed, requests).collect()), table.commit()
+        failed = [run.run_date for run in verdicts if run.malformed_responses]
+        good = [run for run, *_ in verdicts if run not in failed and not _staged_leniently(commit, run)]
+        wanted = payloads.snapshots(_of_runs(requests, good), "run_date")
+        _withdraw_outdated(table, wanted, failed)
+        appended = _append_unstaged(table, wanted, good) if good else {}
 
     outcomes = []
     for run_date, live_requests, malformed, offender in verdicts:
         if malformed:
             log.error("Run %s failed: %d malformed responses, such as %s", run_date, malformed, offender)
-        appended = live_requests if run_date in to_stage else 0
-        status = "FAILED" if malformed else "SUCCESS"
-        outcomes.append(RunOutcome(run_date, live_requests, malformed, status, appended, offender))
+        status, rows = "FAILED" if malformed else "SUCCESS", appended.get(str(run_date), 0)
+        outcomes.append(RunOutcome(run_date, live_requests, malformed, status, rows, offender))
     return outcomes
 
 
+def _staged_strictly(table: Table) -> tuple[Receipts, DataFrame]:
+    """The receipts for the strict job's next change, and the snapshots that it has staged and not withdrawn."""
+    receipts = Receipts(table, "staged_requests", schemas.STAGED_REQUESTS)
+    balance = receipts.all().groupBy("run_date", *schemas.REQUEST_SNAPSHOTS.names).agg(F.sum("change").alias("change"))
+    return receipts, balance.where("change > 0").drop("change")
+
+
+def _withdraw_outdated(table: Table, wanted: DataFrame, failed: Sequence[date]) -> None:
+    """This rewrites staging, but only if a response has landed after the snapshot that it bears on was staged."""
+    receipts, staged = _staged_strictly(table)
+    if not receipts.issued:
+        return
+    superseded = staged.join(wanted, "request_id", "left_semi").select(*wanted.columns).subtract(wanted)
+    outdated = superseded.unionByName(_of_runs(staged, failed))
+    outdated, count = receipts.prepare(outdated.withColumn("change", F.lit(-1)))
+    if count:
+        table.rewrite(lambda rows: rows.exceptAll(outdated.select(*rows.columns)), receipts.marks)
+        log.warning("Withdrew %d snapshots that later responses have overtaken", count)
+
+
+def _append_unstaged(table: Table, wanted: DataFrame, runs: Sequence[date]) -> Mapping[str, int]:
+    """Returns the rows that were written for each run."""
+    receipts, staged = _staged_strictly(table)
+    unstaged = wanted.join(staged, "request_id", "left_anti") if receipts.issued else wanted
+    unstaged, count = receipts.prepare(unstaged.withColumn("change", F.lit(1)))
+    if not count:
+        return {}
+    per_run = Observation()
+    counts = [F.count_if(F.col("run_date") == str(run)).alias(str(run)) for run in runs]
+    table.append(unstaged.observe(per_run, *counts), {**receipts.marks, **_marks_of_runs(runs)})
+    return per_run.get
+
+
 def quarantine_responses(spark: SparkSession, responses: str, quarantine: str) -> dict[str, int]:
     """Rebuild a quarantine table from all landed responses. Returns the number of responses per reason."""
     malformed = payloads.quarantined(payloads.parse_responses(read_responses(spark, responses)))
@@ -122,15 +157,17 @@ def weekly_commits_table(spark: SparkSession, location: str) -> Table:
 
 
 def merge_commit_weeks(spark: SparkSession, responses: str, series: str) -> Written:
-    """Merge the landed runs that it lacks into the weekly commit table.
+    """Merge the landed activity responses that it lacks into the weekly commit table.
 
-    Each run is taken in once, so start this when no run is still landing.
+    The table remembers the requests that it has taken in, so runs may land late, in parts or more than once.
     """
-    table, landed = weekly_commits_table(spark, series), read_responses(spark, responses)
-    new_runs = _not_yet_in(table, run_dates(landed))
-    if not new_runs:
+    table = weekly_commits_table(spark, series)
+    receipts = Receipts(table, "merged_requests", schemas.MERGED_REQUESTS)
+    reports = commits.activity_reports(read_responses(spark, responses))
+    new_reports = materialize(reports.join(receipts.all(), "request_id", "left_anti"))
+    _, count = receipts.prepare(new_reports)
+    if not count:
         return Written()
-    weeks = commits.combine_weeks(commits.reported_weeks(_of_runs(landed, new_runs)))
-    written = table.merge(weeks, commits.add_weeks, _marks_of_runs(new_runs))
-    log.info("Merged %d runs into the weekly commits", len(new_runs))
+    written = table.merge(commits.combine_weeks(commits.reported_weeks(new_reports)), commits.add_weeks, receipts.marks)
+    log.info("Merged %d responses into the weekly commits", count)
     return written

@@ -41,6 +41,11 @@ class Staging:
         """One row per package and run, only ever appended to. The rows carry no time."""
         return Table(self.spark, f"{self.folder}/pypi_download_stats", schemas.DOWNLOAD_SNAPSHOTS)
 
+    @property
+    def snapshot_tables(self) -> tuple[Table, Table]:
+        """The repository and the download snapshots, in that order."""
+        return self.repo_snapshots, self.download_snapshots
+
     @property
     def quarantine(self) -> Table:
         """The responses that were set aside while staging."""

@@ -16,8 +16,8 @@ WEEK_KEY = ("name", "week_start")
 WEEK_ITEM = record(week=COUNT, total=COUNT)
 
 
-def reported_weeks(responses: DataFrame) -> DataFrame:
-    """Every usable week of every activity response, in the form that `combine_weeks` adds up."""
+def activity_reports(responses: DataFrame) -> DataFrame:
+    """Every answered activity call once, with its usable `weeks` in order."""
 
     def dated(item: Column) -> Column:
         return F.struct(dates.day_of_epoch_seconds(item["week"]).alias("week_start"), item["total"].alias("commits"))
@@ -25,11 +25,15 @@ def reported_weeks(responses: DataFrame) -> DataFrame:
     weeks = F.transform("items", dated)
     usable = F.filter(weeks, lambda week: week["week_start"].isNotNull() & week["commits"].isNotNull())
     # Repeated deliveries are dropped while a response is still one row, not fifty-two.
-    reports = (
+    return (
         payloads.statistics_arrays(without_nulls(responses, "library_name"), "commit_activity", WEEK_ITEM)
         .groupBy("request_id", "library_name", "collected_at")
         .agg(F.any_value(F.sort_array(usable)).alias("weeks"))
     )
+
+
+def reported_weeks(reports: DataFrame) -> DataFrame:
+    """Every week of the `activity_reports`, in the form that `combine_weeks` adds up."""
     opens_week = ~F.col("week.week_start").eqNullSafe(F.get("weeks", F.col("position") - 1)["week_start"])
     return reports.select("*", F.posexplode("weeks").alias("position", "week")).select(
         F.col("library_name").alias("name"),
@@ -56,7 +60,7 @@ def combine_weeks(weeks: DataFrame) -> DataFrame:
 
 
 def add_weeks(stored: DataFrame, more: DataFrame) -> DataFrame:
-    """Combine the weeks of two different sets of runs."""
+    """Combine the weeks of two different sets of requests."""
     return combine_weeks(stored.unionByName(more))
 
 

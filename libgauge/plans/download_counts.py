@@ -133,14 +133,13 @@ def downloads_on_days(first: date, last: date) -> Column:
     return F.sum(F.when(F.col("download_day").between(first, last), F.col("downloads")).otherwise(0))
 
 
-def ledger_entries(stored: DataFrame, downloads: DataFrame, dated_from: date) -> DataFrame:
-    """Stored daily counts plus new downloads, with the days before `dated_from` folded into the null day.
+def ledger_entries(stored: DataFrame, more: DataFrame, dated_from: date) -> DataFrame:
+    """Stored plus new daily counts, with the days before `dated_from` folded into the null day.
 
     No window reaches those days any more, so like downloads without a time they count only all-time.
     """
-    events = downloads.where("file.project IS NOT NULL").select(package(), download_day(), F.lit(1).alias("downloads"))
     recent_day = F.when(F.col("download_day") >= dated_from, F.col("download_day"))
-    return add_daily_counts(*(rows.withColumn("download_day", recent_day) for rows in (stored, events)))
+    return add_daily_counts(*(rows.withColumn("download_day", recent_day) for rows in (stored, more)))
 
 
 def package_counts_from_daily(daily: DataFrame, as_of: date) -> DataFrame:

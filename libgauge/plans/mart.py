@@ -4,6 +4,8 @@ The standard rule takes each name's newest repository snapshots and its download
 yearly count. Ties stay on both sides and multiply. `one_row_per_library` is the alternative without ties.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from libgauge import schemas
 from libgauge.operators.extremes import greatest_row, max_per_key, rows_at_max, without_nulls
 from libgauge.operators.skew import count_copies, left_join_many, look_up, sorted_copies
 
+# From repository and download snapshots to mart rows.
+MartRule = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def newest_repo_rows(repo_snapshots: DataFrame) -> DataFrame:
     """Each name's repository snapshots with its latest collection time, ties included."""
@@ -35,10 +40,12 @@ def mart_rows(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataF
     return sorted_copies(pairs, ["name"])
 
 
-def with_names_replaced(mart: DataFrame, new_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
-    """The mart after rebuilding only the names in `new_snapshots`, which must be newer than all it was built from."""
-    kept = look_up(mart, new_snapshots.select("name").distinct(), ["name"], "left_anti")
-    return kept.unionByName(mart_rows(new_snapshots, download_snapshots))
+def with_names_rebuilt(
+    mart: DataFrame, names: DataFrame, repo_snapshots: DataFrame, download_snapshots: DataFrame, rule: MartRule
+) -> DataFrame:
+    """The mart rows after building those of the distinct `names` anew, from all their snapshots and no others."""
+    own = (look_up(rows, names, ["name"], "left_semi") for rows in (repo_snapshots, download_snapshots))
+    return look_up(mart, names, ["name"], "left_anti").unionByName(rule(*own))
 
 
 def with_change_type(mart: DataFrame, mart_before: DataFrame, new_snapshots: DataFrame) -> DataFrame:
@@ -64,13 +71,30 @@ def _newest_download_row() -> Column:
     return F.min_by(F.struct("pypi_name", *schemas.DOWNLOAD_COUNTS), _recency()).alias("newest")
 
 
+def _newest_of_each(repo_snapshots: DataFrame, download_snapshots: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    newest_downloads = download_snapshots.groupBy(key).agg(_newest_download_row()).select(key, "newest.*")
+    return greatest_row(repo_snapshots, [key], "collected_at"), newest_downloads
+
+
 def one_row_per_library(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
     """A mart with one row per name, from its newest snapshot of each source, in name order."""
-    newest_downloads = download_snapshots.groupBy("name").agg(_newest_download_row()).select("name", "newest.*")
-    newest_repos = greatest_row(repo_snapshots, ["name"], "collected_at")
+    newest_repos, newest_downloads = _newest_of_each(repo_snapshots, download_snapshots, "name")
     return newest_repos.join(newest_downloads, "name", "left").select(*schemas.MART.names).orderBy("name")
 
 
+def one_row_per_id(
+    libraries: DataFrame, ids: DataFrame, repo_snapshots: DataFrame, download_snapshots: DataFrame
+) -> DataFrame:
+    """A mart with one row per `library_id`, from the newest snapshot of each source under any of its names.
+
+    Each name's newest snapshots are picked first, so that only they need to be given their id.
+    """
+    by_name = _newest_of_each(repo_snapshots, download_snapshots, "name")
+    newest_repos, newest_downloads = _newest_of_each(*(rows.join(ids, "name") for rows in by_name), "library_id")
+    paired = newest_repos.join(newest_downloads, "library_id", "left")
+    return libraries.join(paired, "library_id").select(*schemas.LIBRARY_MART.names)
+
+
 def current_libraries(repo_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
     """Each name's newest repository snapshot, with the yearly downloads that the mart shows for it."""
     yearly = max_per_key(download_snapshots, ["name"], "downloads_last_year")
@@ -112,6 +136,6 @@ def stale_download_audit(download_snapshots: DataFrame) -> DataFrame:
             F.col("newest.downloads_last_year").alias("newest_last_year"),
             F.col("newest.total_downloads_alltime").alias("newest_alltime"),
         )
-        .withColumn("overstated_by", F.col("shown_last_year") - F.col("newest_last_year"))
-        .where("overstated_by > 0")
+        .where("shown_last_year > newest_last_year")
+        .withColumn("overstated_by", F.try_subtract("shown_last_year", "newest_last_year"))
     )

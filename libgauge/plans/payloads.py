@@ -158,12 +158,6 @@ def _fingerprint(columns: list[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
-def conflicting_responses(parsed: DataFrame) -> DataFrame:
-    """The keys under which differing responses were delivered, although each endpoint is called only once."""
-    differ = F.min("fingerprint") != F.max("fingerprint")
-    return parsed.groupBy(*RESPONSE_KEY).agg(differ.alias("differ")).where("differ").drop("differ")
-
-
 def quarantined(parsed: DataFrame) -> DataFrame:
     """The malformed responses, each once, with its reason and its original body."""
     columns = [*RESPONSE_KEY, "library_name", "collected_at", "reason", "body", "run_date"]
@@ -181,22 +175,35 @@ def requests(parts: DataFrame, *aggregates: Column) -> DataFrame:
     return parts.groupBy("request_id").agg(*(F.max(part).alias(part) for part in ENDPOINTS), *aggregates)
 
 
-def snapshots(by_request: DataFrame) -> DataFrame:
+def snapshots(by_request: DataFrame, *leading: str) -> DataFrame:
     """The snapshot of every request that has a usable repository part; missing statistics stay null."""
-    flat = by_request.where("repo IS NOT NULL").select("request_id", *(f"{part}.*" for part in ENDPOINTS))
-    return flat.select("request_id", *schemas.REPO_SNAPSHOTS.names)
+    flat = by_request.where("repo IS NOT NULL").select(*leading, "request_id", *(f"{part}.*" for part in ENDPOINTS))
+    return flat.select(*leading, *schemas.REQUEST_SNAPSHOTS.names)
 
 
-def live_requests(parsed: DataFrame) -> DataFrame:
-    """The requests whose repository call was answered, with that call's run and their `fatal` endpoints."""
-    run_date = F.max(F.when(F.col("endpoint") == "repo", F.col("run_date")))
-    fatal = [F.max(F.when(F.col("is_fatal") & (F.col("endpoint") == name), name)) for name in ENDPOINTS]
-    by_request = requests(parsed.where("answers"), run_date.alias("run_date"), F.array(*fatal).alias("fatal"))
-    return by_request.where("run_date IS NOT NULL").withColumn("fatal", F.array_compact("fatal"))
+def checked_requests(parsed: DataFrame) -> DataFrame:
+    """The `requests`, with all that the jobs check found in the same shuffle.
+
+    `conflict` names an endpoint with differing responses, although each is called only once. `run_date` is that of the
+    repository call if that was answered, and `fatal` lists the endpoints that the strict job does not put up with.
+    """
+
+    def of(endpoint: str, value: str) -> Column:
+        return F.when(F.col("endpoint") == endpoint, F.col(value))
+
+    conflicts = [F.when(F.min(of(name, "fingerprint")) != F.max(of(name, "fingerprint")), name) for name in ENDPOINTS]
+    fatal = [F.when(F.max(of(name, "is_fatal")), name) for name in ENDPOINTS]
+    return requests(
+        parsed,
+        F.coalesce(*conflicts).alias("conflict"),
+        F.max(F.when(F.col("answers"), of("repo", "run_date"))).alias("run_date"),
+        F.array_compact(F.array(*fatal)).alias("fatal"),
+    )
 
 
-def run_verdicts(responses: DataFrame, live: DataFrame) -> DataFrame:
+def run_verdicts(responses: DataFrame, checked_requests: DataFrame) -> DataFrame:
     """For every run: its live requests, its malformed responses and, if there are any, one `offender`."""
+    live = without_nulls(checked_requests, "run_date")
     offender = F.when(F.size("fatal") > 0, F.concat_ws(" ", "request_id", F.get("fatal", 0)))
     checked = live.groupBy("run_date").agg(
         F.count("*").alias("live_requests"),

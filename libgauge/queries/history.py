@@ -104,5 +104,5 @@ def commits_and_downloads_weekly(spark: SparkSession, folder: str) -> DataFrame:
     for a library that has no package in the registry.
     """
     data = Dataset(spark, folder)
-    weeks = commits.combine_weeks(commits.reported_weeks(data.responses))
+    weeks = commits.combine_weeks(commits.reported_weeks(commits.activity_reports(data.responses)))
     return commits.with_weekly_downloads(weeks, data.registry, data.downloads)

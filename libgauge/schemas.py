@@ -58,6 +58,10 @@ API_RESPONSES = record(
 )
 ENDPOINTS = ("repo", "contributors", "commit_activity")
 
+REPO_LOOKUPS = record(
+    lookup_id=LongType(), **types_of(API_RESPONSES, "owner", "repo", "status_code", "body", "collected_at")
+)
+
 FILE_DOWNLOADS = record(
     timestamp=INSTANT,
     country_code=TEXT,
@@ -119,6 +123,8 @@ MART = record(
 
 MERGED_REGISTRY = record(**types_of(REGISTRY), change_type=TEXT, source_file_id=LongType())
 LIBRARY_IDS = record(name=TEXT, library_id=LongType(), load_no=IntegerType())
+IDS_OF_NAMES = record(**types_of(LIBRARY_IDS, "name", "library_id"))
+LIBRARY_MART = record(library_id=LongType(), group_name=TEXT, group_size=COUNT, **types_of(MART))
 
 QUARANTINED_RESPONSES = record(
     **types_of(API_RESPONSES, "request_id", "endpoint", "library_name", "collected_at"),
@@ -127,6 +133,8 @@ QUARANTINED_RESPONSES = record(
     run_date=DAY,
 )
 REQUEST_SNAPSHOTS = record(request_id=TEXT, **types_of(REPO_SNAPSHOTS))
+STAGED_REQUESTS = record(run_date=DAY, **types_of(REQUEST_SNAPSHOTS), change=IntegerType())
+MERGED_REQUESTS = record(request_id=TEXT)
 FAILURE_ALERTS = record(
     **types_of(API_RESPONSES, "owner", "repo", "endpoint"),
     first_request_id=TEXT,
@@ -136,7 +144,6 @@ FAILURE_ALERTS = record(
     failures=COUNT,
     recovered_at=INSTANT,
 )
-FAILURE_STREAKS = record(**types_of(FAILURE_ALERTS), recovery_request_id=TEXT)
 CALL_ATTEMPTS = record(
     **types_of(API_RESPONSES, "owner", "repo", "endpoint", "collected_at", "request_id", "status_code")
 )
@@ -155,6 +162,5 @@ DATED_DOWNLOAD_SNAPSHOTS = record(as_of=DAY, **types_of(DOWNLOAD_SNAPSHOTS))
 DOWNLOAD_WINDOWS = record(pypi_name=TEXT, window_start=DAY, downloads=COUNT, late_downloads=COUNT)
 LATE_DOWNLOADS = record(pypi_name=TEXT, timestamp=INSTANT, loaded_at=INSTANT)
 BUILD_BURSTS = record(pypi_name=TEXT, country_code=TEXT, started_at=INSTANT, ended_at=INSTANT, downloads=COUNT)
-BUILD_SPELLS = record(**types_of(BUILD_BURSTS), may_be_burst=BooleanType())
 
 LIVE_MART = record(**types_of(REPO_SNAPSHOTS), downloads_last_year=COUNT, snapshots_seen=COUNT)

@@ -46,7 +46,11 @@ class Files:
             stream.close()
 
     def publish_text(self, location: str, text: str) -> None:
-        """Make a new file appear whole, by one rename. Raises FileExistsError if the name is taken."""
+        """Make a new file appear whole, by one rename. Raises FileExistsError if the name is taken.
+
+        Only HDFS refuses a taken name within the rename itself. Elsewhere, two writers in the same instant can miss
+        each other.
+        """
         system, path = self._open(location)
         draft = self._path_class(path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)

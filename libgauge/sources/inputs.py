@@ -109,7 +109,7 @@ def stream_input(spark: SparkSession, location: str, schema: StructType, files_p
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds the six source tables, each as `<table>.parquet`."""
+    """A folder that holds the source tables, each as `<table>.parquet`."""
 
     spark: SparkSession
     folder: str
@@ -150,3 +150,8 @@ class Dataset:
     def download_snapshots(self) -> DataFrame:
         """The download snapshots of earlier runs."""
         return self._read("pypi_download_stats", schemas.DOWNLOAD_SNAPSHOTS)
+
+    @property
+    def lookups(self) -> DataFrame:
+        """Raw answers to the checks of repository addresses."""
+        return self._read("repo_lookups", schemas.REPO_LOOKUPS)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from libgauge.sources.catalog import quoted, quoted_name
 from libgauge.sources.inputs import CATALOG, format_options, split_location
 from libgauge.sources.table import Table
 
@@ -26,12 +27,8 @@ def publish_view(table: Table, view: str) -> None:
     """
     commit = table.commit()
     schema = table.read(commit=commit).schema
-    typed_nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) {_quoted(field.name)}" for field in schema)
-    columns = ", ".join(map(_quoted, schema.names))
-    parts = [f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in table.paths(commit)]
+    typed_nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) {quoted(field.name)}" for field in schema)
+    columns = ", ".join(map(quoted, schema.names))
+    parts = [f"SELECT {columns} FROM parquet.{quoted(path)}" for path in table.paths(commit)]
     body = " UNION ALL ".join(parts) or f"SELECT {typed_nulls} WHERE false"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, view.split('.')))} AS {body}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted_name(view)} AS {body}")

@@ -28,6 +28,7 @@ PartitionFilter = Callable[[str], bool]
 COMMITS = "_commits"
 UNPARTITIONED = ""
 UNDATED = "undated"
+BUCKETS = 16
 
 
 def every_partition(_: str) -> bool:
@@ -40,8 +41,8 @@ def no_partition(_: str) -> bool:
     return False
 
 
-def only(*partitions: str | date) -> PartitionFilter:
-    """Chooses the partitions with these names or dates."""
+def only(*partitions: str | int | date) -> PartitionFilter:
+    """Chooses the partitions with these names, numbers or dates."""
     names = {str(partition) for partition in partitions}
     return lambda name: name in names
 
@@ -56,11 +57,6 @@ def undated_or_before(day: date) -> PartitionFilter:
     return lambda month: month == UNDATED or month < f"{day:%Y-%m}"
 
 
-def undated_or_from(day: date) -> PartitionFilter:
-    """Chooses the partition of rows without a date, and the daily partitions from `day` on."""
-    return lambda name: name == UNDATED or name >= str(day)
-
-
 class CommitConflict(RuntimeError):
     """Another writer committed to the table while this write was running."""
 
@@ -72,6 +68,15 @@ class Layout:
     partition: Column
     sort_by: Sequence[str] = ()
 
+    def partitions_of(self, rows: DataFrame) -> PartitionFilter:
+        """Chooses the partitions that these rows fall into."""
+        return only(*(name for (name,) in rows.select(self.partition).distinct().collect()))
+
+
+def by_hash(*keys: str) -> Layout:
+    """A fixed number of partitions, so that a change to a few keys rewrites only a part of the table."""
+    return Layout(F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string"), keys)
+
 
 def by_month(day: Column, *sort_by: str) -> Layout:
     """One partition per calendar month of a date, named like 2025-06."""
@@ -147,6 +152,10 @@ class Table:
         """Only the rows that one write stored."""
         return self._scan(self.commit(), list(written.folders.values()))
 
+    def read_added(self, earlier: Commit, later: Commit) -> DataFrame:
+        """The rows in the folders that one version has and an earlier one had not."""
+        return self._scan(later, sorted(set(later.folders_of()) - set(earlier.folders_of())))
+
     def read_appended(self, versions: Sequence[int]) -> DataFrame:
         """The rows that these versions appended. A version that rewrote earlier rows appended none."""
         appended = []
@@ -185,9 +194,11 @@ class Table:
         """Replace the whole table, or the chosen partitions, with rows. Rows of other partitions are appended."""
         return self._write(self.commit(), rows, partitions, marks, tally)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> Written:
-        """Replace the table with a function of its present rows."""
-        base = self.commit()
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None, base: Commit | None = None
+    ) -> Written:
+        """Replace the table with a function of its present rows. If a `base` is given, it must still be the newest."""
+        base = base or self.commit()
         if base.has_reached(marks):
             return Written()
         return self._write(base, change(self.read(commit=base)), every_partition, marks)
@@ -205,7 +216,7 @@ class Table:
         if not self.layout:
             return self._write(base, combine(self.read(commit=base), rows), every_partition, marks)
         with cached(rows):
-            touched = only(*(name for (name,) in rows.select(self.layout.partition).distinct().collect()))
+            touched = self.layout.partitions_of(rows)
             return self._write(base, combine(self.read(touched, base), rows), touched, marks)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> Written:

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -40,6 +40,7 @@ def odd_tables(seed: int = 11) -> dict[str, list[dict]]:
         "file_downloads": downloads(chance),
         "github_repo_metrics": repo_snapshots(chance),
         "pypi_download_stats": download_snapshots(chance),
+        "repo_lookups": lookups(chance),
     }
 
 
@@ -98,7 +99,9 @@ def payload(chance: random.Random, endpoint: str, number: int, clean: bool):
         kinds = ["User", "User", "User", "Bot", 5]
         people = [{"id": chance.randrange(9), "type": chance.choice(kinds)} for _ in range(5)]
         authors = [{"id": 100}, *people, chance.choice([None, "ghost", {"id": "3"}])]
-        return [{"total": count(), "author": author} for author in authors[: chance.randrange(8)]]
+        weeks = [{"w": SUNDAY + 86_400 * days, "c": (number + days) % 3} for days in (0, 3, 7, 14, 28)]
+        weeks += [] if number % 2 else [None, 5, {"w": -1, "c": 1}, {"w": SUNDAY - 1, "c": "1"}, {"w": 2**40, "c": 1}]
+        return [{"total": count(), "author": author, "weeks": weeks} for author in authors[: chance.randrange(8)]]
     weeks = [SUNDAY + 86_400 * chance.choice([-14, -7, 0, 7, 14, 3]) + chance.choice([0, 0, 60]) for _ in range(7)]
     return [{"total": count(), "week": week} for week in [*weeks, "soon", None][chance.randrange(8) :]]
 
@@ -187,3 +190,24 @@ def download_snapshots(chance: random.Random) -> list[dict]:
         for _ in range(90)
     ]
     return rows + chance.sample(rows, 30) + [{"name": "no counts", "pypi_name": "uncounted"}]
+
+
+def lookups(chance: random.Random) -> list[dict]:
+    repos = ["r0", "r1", "r2", "r3", "r4", "", None]
+
+    def body() -> str | None:
+        addresses = [f"{chance.choice(OWNERS[:2] * 4 + OWNERS)}/{chance.choice(repos)}" for _ in range(2)]
+        named = json.dumps({"full_name": addresses[0], "target": addresses[1]})
+        return chance.choice([named] * 50 + ['{"full_name":5,"target":null}', *BROKEN_BODIES])
+
+    return [
+        {
+            "lookup_id": number,
+            "owner": chance.choice(OWNERS),
+            "repo": chance.choice(repos),
+            "status_code": chance.choice([200, 200, 301, 301, 301, 301, 301, 403, 404, None]),
+            "body": body(),
+            "collected_at": utc(chance.choice(["2025-07-07", "2025-07-14"])),
+        }
+        for number in chance.sample(range(1_000), 150)
+    ]

@@ -10,12 +10,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from libgauge import schemas
+from libgauge.sources.table import Table
 
 SOURCE_SCHEMAS = {
     "library_registry": schemas.REGISTRY,
@@ -24,6 +26,7 @@ SOURCE_SCHEMAS = {
     "file_downloads": schemas.FILE_DOWNLOADS,
     "github_repo_metrics": schemas.REPO_SNAPSHOTS,
     "pypi_download_stats": schemas.DOWNLOAD_SNAPSHOTS,
+    "repo_lookups": schemas.REPO_LOOKUPS,
 }
 
 
@@ -114,6 +117,21 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.rand() > 1, "a made-up failure").isNull())
 
 
+@contextmanager
+def crashing_before_commit(table: Table) -> Iterator[None]:
+    """Expect the block to reach a commit of the table, and end it there as if the process had died."""
+    publish = Table._publish
+
+    def die_on_table(self, commit):
+        if self.location == table.location:
+            raise KeyboardInterrupt
+        publish(self, commit)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_publish", die_on_table)
+        yield
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the dataset's tables as views."""
     connection = duckdb.connect()
