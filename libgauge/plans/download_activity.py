@@ -25,7 +25,7 @@ def dated_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def automated_downloads(downloads: DataFrame) -> DataFrame:
-    """The downloads by automated builds that have a project and a time, reduced to what `spells` needs."""
+    """The downloads by automated builds that have a project and a time, reduced to what `ticks` needs."""
     builds = without_nulls(downloads, "timestamp", "file.project").where("details.ci")
     return builds.select(package(), "country_code", "timestamp")
 
@@ -54,39 +54,45 @@ def _sum_windows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pypi_name", "window_start").agg(*(F.sum(count).alias(count) for count in WINDOW_COUNTS))
 
 
-def spells(events: DataFrame) -> DataFrame:
-    """The spells of downloads without a five-minute pause, per project, country and UTC month.
+def ticks(events: DataFrame) -> DataFrame:
+    """The downloads per project, country and five minutes of the clock, as intervals.
 
-    Rows within the same five minutes of the clock always belong together, so they are combined before the
-    shuffle. That leaves a key fewer than 9,000 rows a month, however hard a build loops.
+    Rows within one tick always belong together, so they are combined before the shuffle. That leaves a key fewer
+    than 9,000 rows a month, however hard a build loops.
     """
-    tick = F.floor(F.unix_seconds("timestamp") / BURST_PAUSE_SECONDS)
-    ticks = events.groupBy(*BURST_KEY, tick.alias("tick")).agg(
-        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count("*").alias("downloads")
-    )
-    return _monthly_spells(ticks)
-
-
-def add_spells(stored: DataFrame, more: DataFrame) -> DataFrame:
-    """Combine two sets of `spells`. A new spell can lengthen a stored one, or join two."""
-    return _monthly_spells(stored.unionByName(more))
+    instant = F.col("timestamp")
+    return _by_tick(events.withColumns({"started_at": instant, "ended_at": instant, "downloads": F.lit(1)}))
 
 
-def bursts(monthly_spells: DataFrame) -> DataFrame:
-    """The spells of at least twenty downloads, joined across the ends of months."""
-    whole_spells = _join_intervals(monthly_spells.where("may_be_burst"), BURST_KEY)
-    return whole_spells.where(F.col("downloads") >= BURST_MIN_DOWNLOADS)
+def with_month(intervals: DataFrame) -> DataFrame:
+    return intervals.withColumn("month", dates.utc_month("started_at"))
 
 
-def _monthly_spells(intervals: DataFrame) -> DataFrame:
-    joined = _join_intervals(intervals.withColumn("month", dates.utc_month("started_at")), [*BURST_KEY, "month"])
+def possible_bursts(all_ticks: DataFrame) -> DataFrame:
+    """The spells without a five-minute pause, cut at the ends of UTC months, that are large or touch such an end."""
 
     def month_at(instant: str, shift: int) -> Column:
         return F.trunc(dates.day_of_epoch_seconds(F.unix_seconds(instant) + shift), "month")
 
     touches_other_month = month_at("started_at", -BURST_PAUSE_SECONDS) != month_at("ended_at", BURST_PAUSE_SECONDS)
-    is_large = F.col("downloads") >= BURST_MIN_DOWNLOADS
-    return joined.drop("month").withColumn("may_be_burst", is_large | touches_other_month)
+    spells = _join_intervals(with_month(_by_tick(all_ticks)), [*BURST_KEY, "month"]).drop("month")
+    return spells.where((F.col("downloads") >= BURST_MIN_DOWNLOADS) | touches_other_month)
+
+
+def bursts(spells: DataFrame) -> DataFrame:
+    """The `possible_bursts` that have at least twenty downloads once they are joined across the ends of months."""
+    return _join_intervals(spells, BURST_KEY).where(F.col("downloads") >= BURST_MIN_DOWNLOADS)
+
+
+def _by_tick(intervals: DataFrame) -> DataFrame:
+    tick = F.floor(F.unix_seconds("started_at") / BURST_PAUSE_SECONDS)
+    return _combined(intervals.withColumn("spell", tick), BURST_KEY)
+
+
+def _combined(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One interval for all that have the same keys and `spell`."""
+    extent = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+    return intervals.groupBy(*keys, "spell").agg(*extent, F.sum("downloads").alias("downloads")).drop("spell")
 
 
 def _join_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,14 +100,5 @@ def _join_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_pause = dates.micros_between(reached, "started_at") >= BURST_PAUSE_SECONDS * dates.MICROS_PER_SECOND
-    return (
-        intervals.withColumn("follows_pause", follows_pause)
-        .withColumn("spell", F.count_if("follows_pause").over(in_order))
-        .groupBy(*keys, "spell")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("downloads").alias("downloads"),
-        )
-        .drop("spell")
-    )
+    marked = intervals.withColumn("follows_pause", follows_pause)
+    return _combined(marked.withColumn("spell", F.count_if("follows_pause").over(in_order)), keys)

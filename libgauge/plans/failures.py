@@ -1,12 +1,12 @@
 """Streaks of failed calls to one endpoint of one repository."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from libgauge import schemas
 from libgauge.operators.ordered import Ordering, stretches
-from libgauge.operators.skew import attach
+from libgauge.operators.skew import attach, look_up
 from libgauge.plans.collection import ATTEMPT_ORDER, CALL_KEY
+from libgauge.session import materialize
 
 FAILURES_TO_ALERT = 2
 
@@ -26,27 +26,30 @@ def streaks(attempts: DataFrame) -> DataFrame:
             F.col("last.status_code").alias("last_status"),
             F.col("length").alias("failures"),
             F.col("next.collected_at").alias("recovered_at"),
-            F.col("next.request_id").alias("recovery_request_id"),
         )
     )
 
 
-def renewed_streaks(stored: DataFrame, logged: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored streaks after more attempts have arrived.
+def renewed_streaks(stored: DataFrame, logged: DataFrame, arrived: DataFrame, since: Column) -> DataFrame:
+    """The stored streaks after more attempts have arrived, none of them from before the instant `since`.
 
-    `logged` must hold all earlier failures, and the earlier successes from the time of the first new attempt on.
+    Streaks that had ended by then stay as they are. `logged` must hold the earlier attempts from then on, and the
+    failures of the streaks that were running at that time.
     """
-    recoveries = stored.where("recovered_at IS NOT NULL").select(
-        *CALL_KEY,
-        F.col("recovered_at").alias("collected_at"),
-        F.col("recovery_request_id").alias("request_id"),
-        F.lit(200).alias("status_code"),
-    )
     touched = arrived.select(*CALL_KEY).distinct()
-    earlier = attach(logged.unionByName(recoveries), touched, CALL_KEY, "left_semi")
-    return attach(stored, touched, CALL_KEY, "left_anti").unionByName(streaks(earlier.unionByName(arrived)))
+    running = stored.where(~F.coalesce(F.col("recovered_at") < since, F.lit(False)))
+    reopened = attach(running, touched, CALL_KEY, "left_semi")
+    begins = reopened.groupBy(*CALL_KEY).agg(F.min(F.struct("started_at", "first_request_id")).alias("begin"))
+    earlier = look_up(logged, attach(touched, begins, CALL_KEY, "left"), CALL_KEY).where(
+        (F.col("collected_at") >= since) | (F.struct(*ATTEMPT_ORDER) >= F.col("begin"))
+    )
+    return (
+        stored.where(F.col("recovered_at") < since)
+        .unionByName(attach(running, touched, CALL_KEY, "left_anti"))
+        .unionByName(streaks(materialize(earlier.drop("begin").unionByName(arrived))))
+    )
 
 
 def alerts(all_streaks: DataFrame) -> DataFrame:
     """The streaks that deserve an alert. A single failure is usually a passing fault."""
-    return all_streaks.where(F.col("failures") >= FAILURES_TO_ALERT).select(*schemas.FAILURE_ALERTS.names)
+    return all_streaks.where(F.col("failures") >= FAILURES_TO_ALERT)

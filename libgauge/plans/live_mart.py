@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libgauge import schemas
-from libgauge.operators.extremes import max_per_key
 from libgauge.plans.history import latest_snapshot
 
 
-def library_rows(dated_snapshots: DataFrame, download_snapshots: DataFrame) -> DataFrame:
-    """Each library's newest snapshot, with its highest yearly downloads and the number of its snapshots."""
+def library_rows(dated_snapshots: DataFrame, yearly_downloads: DataFrame) -> DataFrame:
+    """Each library's newest snapshot, with its `downloads_last_year` and the number of its snapshots."""
     return (
         dated_snapshots.groupBy("name")
         .agg(latest_snapshot().alias("latest"), F.count("*").alias("snapshots_seen"))
-        .join(max_per_key(download_snapshots, ["name"], "downloads_last_year"), "name", "left")
+        .join(yearly_downloads, "name", "left")
         .select("*", "latest.*")
         .select(*schemas.LIVE_MART.names)
     )
@@ -21,8 +20,9 @@ def library_rows(dated_snapshots: DataFrame, download_snapshots: DataFrame) -> D
 
 def add_library_rows(stored: DataFrame, more: DataFrame) -> DataFrame:
     """Combine two sets of `library_rows`. The whole snapshot is kept, so that ties break as in one large batch."""
-    return (
-        stored.unionByName(more)
+    return stored.join(more, "name", "left_anti").unionByName(
+        stored.join(more, "name", "left_semi")
+        .unionByName(more)
         .groupBy("name")
         .agg(
             latest_snapshot().alias("latest"),

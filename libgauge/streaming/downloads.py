@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.jobs.registry import read_registry
+from libgauge.operators.skew import look_up
 from libgauge.plans import download_activity as activity
 from libgauge.plans.download_counts import named, package_counts
 from libgauge.plans.registry import of_registered
+from libgauge.session import cached, materialize
 from libgauge.sources.inputs import stream_input
-from libgauge.sources.table import Marks, Table, by_month
+from libgauge.sources.table import Marks, Table, by_hash, by_month
 from libgauge.streaming.runner import CATCH_UP, Feed, Pace, start
 
 
@@ -79,23 +81,28 @@ class FourWeekStream:
 class BurstStream:
     """Keeps the bursts of automated downloads current.
 
-    A late row can make a burst out of activity that looked harmless, so all spells of activity are kept, cut at
-    the ends of months. Those that may belong to a burst are stored together, and only they are read back.
+    A late row can make a burst out of activity that looked harmless, so all activity is logged. A batch appends to
+    that log, reads back only its own projects, countries and months, and renews only their spells and bursts.
     """
 
     spark: SparkSession
     folder: str
 
+    @property
+    def ticks(self) -> Table:
+        """The automated downloads of every batch in steps of five minutes. Rows are only ever added."""
+        layout = by_month(dates.utc_day("started_at"), *activity.BURST_KEY)
+        return Table(self.spark, f"{self.folder}/ticks", schemas.BUILD_BURSTS, layout)
+
     @property
     def spells(self) -> Table:
-        """Every stretch of automated downloads without a pause, however short."""
-        layout = by_month(dates.utc_day("started_at"), "may_be_burst")
-        return Table(self.spark, f"{self.folder}/spells", schemas.BUILD_SPELLS, layout)
+        """The stretches without a pause, cut at the ends of months, that may belong to a burst."""
+        return Table(self.spark, f"{self.folder}/spells", schemas.BUILD_BURSTS, by_hash(*activity.BURST_KEY))
 
     @property
     def bursts(self) -> Table:
         """The spells that are large enough to report."""
-        return Table(self.spark, f"{self.folder}/bursts", schemas.BUILD_BURSTS)
+        return Table(self.spark, f"{self.folder}/bursts", schemas.BUILD_BURSTS, by_hash(*activity.BURST_KEY))
 
     def start(self, downloads: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start watching what arrives in `downloads`, or go on where the last start stopped."""
@@ -103,5 +110,17 @@ class BurstStream:
         return feed.start(self._apply_batch, f"{self.folder}/checkpoint", pace)
 
     def _apply_batch(self, events: DataFrame, marks: Marks) -> None:
-        self.spells.merge(activity.spells(events), activity.add_spells, marks)
-        self.bursts.replace(activity.bursts(self.spells.read()), marks=marks)
+        keys, months = list(activity.BURST_KEY), [*activity.BURST_KEY, "month"]
+        with cached(activity.ticks(events)) as arrived:
+            self.ticks.append(arrived, marks)
+            in_months, in_buckets = (table.layout.partitions_of(arrived) for table in (self.ticks, self.spells))
+            touched = materialize(activity.with_month(arrived).select(*months).distinct())
+
+        logged = look_up(activity.with_month(self.ticks.read(in_months)), touched, months, "left_semi")
+        other_spells = look_up(activity.with_month(self.spells.read(in_buckets)), touched, months, "left_anti")
+        self.spells.replace(other_spells.drop("month").unionByName(activity.possible_bursts(logged)), in_buckets, marks)
+
+        touched_keys = touched.select(*keys).distinct()
+        own_spells = look_up(self.spells.read(in_buckets), touched_keys, keys, "left_semi")
+        other_bursts = look_up(self.bursts.read(in_buckets), touched_keys, keys, "left_anti")
+        self.bursts.replace(other_bursts.unionByName(activity.bursts(own_spells)), in_buckets, marks)

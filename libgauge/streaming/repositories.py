@@ -2,20 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from libgauge import schemas
 from libgauge.functions import dates
 from libgauge.jobs.staging import quarantine_table
+from libgauge.operators.extremes import max_per_key
+from libgauge.operators.skew import attach
 from libgauge.plans import assembly, collection, failures, live_mart, payloads
 from libgauge.plans.history import dated
-from libgauge.session import cached
+from libgauge.session import cached, materialize
 from libgauge.sources.inputs import read_input
-from libgauge.sources.table import Marks, Table, by_day, undated_or_from
+from libgauge.sources.table import Layout, Marks, Table, by_day, by_hash, by_month
 from libgauge.streaming.runner import CATCH_UP, Feed, Pace
 
+FAILED = "failed_"
+
 
 @dataclass(frozen=True)
 class RepoSnapshotStream:
@@ -57,14 +61,30 @@ class RepoSnapshotStream:
             waiting.replace(assembly.still_waiting(requests), marks=marks)
 
 
+def _month(instant: str) -> Column:
+    return by_month(dates.utc_day(instant)).partition
+
+
+def _streak_layout() -> Layout:
+    """Partitions are named like 7_2025-06, or 7_undated for the open streaks, which sorts after every month."""
+    bucket = by_hash(*collection.CALL_KEY).partition
+    return Layout(F.concat_ws("_", bucket, _month("recovered_at")), collection.CALL_KEY)
+
+
+def _attempt_layout() -> Layout:
+    """Successes are kept by day, like 2025-06-30, and failures by month, like failed_2025-06."""
+    day = dates.utc_day("collected_at").cast("string")
+    partition = F.when(F.col("status_code") == 200, day).otherwise(F.concat(F.lit(FAILED), _month("collected_at")))
+    return Layout(partition, collection.CALL_KEY)
+
+
 @dataclass(frozen=True)
 class FailureAlertStream:
     """Raises and closes alerts for endpoints of repositories whose calls keep failing.
 
-    A late response can lengthen, split or cancel any streak, so all attempts are logged without their bodies, and
-    the streaks of every repository and endpoint that a batch touches are derived again. Most of the log stays
-    unread: of the successes before the batch's first day, only those that ended a streak matter, and the stored
-    streaks name them.
+    A late response can lengthen, split or cancel any streak, so all attempts are logged without their bodies. Streaks
+    are stored by a hash of their key, with the open ones apart from those that ended in each month. A batch reopens
+    only the streaks of its own keys that had not ended before its first day, and reads the log only from there on.
     """
 
     spark: SparkSession
@@ -73,7 +93,7 @@ class FailureAlertStream:
     @property
     def alerts(self) -> Table:
         """One row per streak of failures; `recovered_at` is null while it is open."""
-        return Table(self.spark, f"{self.folder}/alerts", schemas.FAILURE_ALERTS)
+        return Table(self.spark, f"{self.folder}/alerts", schemas.FAILURE_ALERTS, _streak_layout())
 
     def start(self, responses: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start watching what arrives in `responses`, or go on where the last start stopped."""
@@ -81,17 +101,28 @@ class FailureAlertStream:
         return feed.start(self._apply_batch, f"{self.folder}/checkpoint", pace)
 
     def _apply_batch(self, arrived: DataFrame, marks: Marks) -> None:
-        success_day = F.when(F.col("status_code") == 200, dates.utc_day("collected_at"))
-        attempts = Table(self.spark, f"{self.folder}/attempts", schemas.CALL_ATTEMPTS, by_day(success_day))
-        streaks = Table(self.spark, f"{self.folder}/streaks", schemas.FAILURE_STREAKS)
-
-        (first_day,) = arrived.select(dates.utc_day(F.min("collected_at"))).first()
+        attempts = Table(self.spark, f"{self.folder}/attempts", schemas.CALL_ATTEMPTS, _attempt_layout())
+        streaks = Table(self.spark, f"{self.folder}/streaks", schemas.FAILURE_ALERTS, _streak_layout())
+        first_day, buckets = arrived.select(
+            dates.utc_day(F.min("collected_at")), F.collect_set(by_hash(*collection.CALL_KEY).partition)
+        ).first()
         if first_day is None:
             return
-        logged = attempts.read(undated_or_from(first_day))
-        streaks.rewrite(lambda stored: failures.renewed_streaks(stored, logged, arrived), marks)
+        first_month = str(first_day)[:7]
+
+        def is_touched(partition: str) -> bool:
+            bucket, _, month = partition.partition("_")
+            return bucket in buckets and month >= first_month
+
+        stored = streaks.read(is_touched)
+        of_batch = attach(stored, arrived.select(*collection.CALL_KEY).distinct(), collection.CALL_KEY, "left_semi")
+        (failing_since,) = of_batch.select(F.least(F.min(_month("started_at")), F.lit(first_month))).first()
+        logged = attempts.read(lambda name: name >= (FAILED + failing_since if FAILED in name else str(first_day)))
+
+        renewed = failures.renewed_streaks(stored, logged, arrived, dates.midnight(first_day))
+        streaks.replace(renewed, is_touched, marks)
         attempts.append(arrived, marks)
-        self.alerts.replace(failures.alerts(streaks.read()), marks=marks)
+        self.alerts.replace(failures.alerts(streaks.read(is_touched)), is_touched, marks)
 
 
 @dataclass(frozen=True)
@@ -104,14 +135,18 @@ class MartStream:
     @property
     def mart(self) -> Table:
         """Every library's newest snapshot, its yearly downloads, and the number of its snapshots so far."""
-        return Table(self.spark, f"{self.folder}/mart", schemas.LIVE_MART)
+        return Table(self.spark, f"{self.folder}/mart", schemas.LIVE_MART, by_hash("name"))
 
     def start(self, repo_snapshots: str, download_snapshots: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Start merging what arrives in `repo_snapshots`, or go on where the last start stopped."""
+        """Start merging what arrives in `repo_snapshots`, or go on where the last start stopped.
+
+        The download snapshots are read once per start.
+        """
+        download_rows = read_input(self.spark, download_snapshots, schemas.DOWNLOAD_SNAPSHOTS)
+        yearly = materialize(max_per_key(download_rows, ["name"], "downloads_last_year"))
 
         def apply_batch(snapshots: DataFrame, marks: Marks) -> None:
-            download_rows = read_input(self.spark, download_snapshots, schemas.DOWNLOAD_SNAPSHOTS)
-            self.mart.merge(live_mart.library_rows(snapshots, download_rows), live_mart.add_library_rows, marks)
+            self.mart.merge(live_mart.library_rows(snapshots, yearly), live_mart.add_library_rows, marks)
 
         feed = Feed(self.spark, repo_snapshots, schemas.REPO_SNAPSHOTS, dated)
         return feed.start(apply_batch, f"{self.folder}/checkpoint", pace)

@@ -15,13 +15,13 @@ from libgauge.queries import quality_sql, streams_sql
 from libgauge.queries.common import AS_OF
 from libgauge.queries.common_sql import REGISTERED_DOWNLOADS
 from libgauge.queries.streams import LIVE_MART_COLUMNS
-from libgauge.schemas import API_RESPONSES, ENDPOINTS
+from libgauge.schemas import API_RESPONSES, ENDPOINTS, FILE_DOWNLOADS, REPO_SNAPSHOTS
 from libgauge.sources.inputs import Dataset
 from libgauge.sources.table import Table
 from libgauge.streaming.downloads import BurstStream, DownloadCountStream, FourWeekStream
 from libgauge.streaming.repositories import FailureAlertStream, MartStream, RepoSnapshotStream
 from libgauge.streaming.runner import Pace
-from tests.support import assert_matches_sql, bag, response, write_parquet
+from tests.support import assert_matches_sql, bag, download, response, snapshot, write_parquet
 
 FILES = 3
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -71,9 +71,10 @@ def test_four_week_windows_and_their_late_rows(spark, odd, feed, tmp_path):
     assert_matches_sql(stream.late_rows.read(), odd, late_rows)
 
 
-def test_bursts(spark, odd, feed, tmp_path):
+@pytest.mark.parametrize("crash_after", ["ticks", "spells"])
+def test_bursts(spark, odd, feed, tmp_path, crash_after):
     stream = BurstStream(spark, str(tmp_path))
-    feed("file_downloads", lambda source: stream.start(source, ONE_FILE_AT_A_TIME), stream.spells)
+    feed("file_downloads", lambda source: stream.start(source, ONE_FILE_AT_A_TIME), getattr(stream, crash_after))
     assert stream.bursts.read().count() >= 3
     assert_matches_sql(stream.bursts.read(), odd, streams_sql.STREAM_DOWNLOAD_BURSTS)
 
@@ -151,3 +152,43 @@ def test_the_count_stream_refuses_a_committed_table(spark, odd, tmp_path):
     events.append(Dataset(spark, odd).downloads)
     with pytest.raises(ValueError, match="committed table"):
         DownloadCountStream(spark, str(tmp_path)).start(events.location, f"{odd}/library_registry.parquet", AS_OF)
+
+
+def replaced_folders(tables: list[Table], start, landing: Path, schema, *batches: list[dict]) -> list[int]:
+    """How many of each table's folders the last batch replaces. Every table must have had several."""
+    for number, rows in enumerate(batches):
+        before = [set(table.commit().folders_of()) for table in tables]
+        write_parquet(landing / f"{number}.parquet", schema, rows)
+        start(str(landing)).awaitTermination()
+    assert all(len(folders) > 5 for folders in before)
+    return [len(folders - set(table.commit().folders_of())) for folders, table in zip(before, tables)]
+
+
+def test_a_batch_of_one_library_rewrites_one_partition_of_the_live_mart(spark, odd, tmp_path):
+    stream, everyone = MartStream(spark, str(tmp_path)), [snapshot(f"lib{n}", "2025-01-01") for n in range(30)]
+
+    def start(source: str):
+        return stream.start(source, f"{odd}/pypi_download_stats.parquet")
+
+    assert replaced_folders([stream.mart], start, tmp_path / "in", REPO_SNAPSHOTS, everyone, everyone[:1]) == [1]
+    assert bag(stream.mart.read(), "snapshots_seen") == {(1,): 29, (2,): 1}
+
+
+def test_a_recovery_rewrites_only_the_open_streaks_of_its_partition(spark, tmp_path):
+    def call(repo: int, day: str, status: int) -> dict:
+        return response(f"{repo} {day}", "repo", {}, status, f"2025-{day}", repo=str(repo))
+
+    history = {"04-01": 502, "04-02": 502, "04-03": 200, "05-01": 404, "05-02": 404}
+    earlier = [call(repo, day, status) for repo in range(30) for day, status in history.items()]
+    stream = FailureAlertStream(spark, str(tmp_path))
+    tables, batches = [stream.alerts, Table(spark, str(tmp_path / "streaks"))], (earlier, [call(0, "06-09", 200)])
+    assert replaced_folders(tables, stream.start, tmp_path / "in", API_RESPONSES, *batches) == [1, 1]
+    assert bag(stream.alerts.read().selectExpr("failures", "recovered_at IS NULL")) == {(2, True): 29, (2, False): 31}
+
+
+def test_a_late_download_rewrites_no_activity_and_one_partition_of_bursts(spark, tmp_path):
+    builds = [download(f"p{n}", f"2025-0{1 + n % 6}-10", details={"ci": True}) for n in range(30)]
+    stream = BurstStream(spark, str(tmp_path))
+    tables = [stream.ticks, stream.spells, stream.bursts]
+    assert replaced_folders(tables, stream.start, tmp_path / "in", FILE_DOWNLOADS, builds * 20, builds[:1]) == [0, 1, 1]
+    assert bag(stream.bursts.read(), "downloads") == {(20,): 29, (21,): 1}
