@@ -12,7 +12,7 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from libgauge.functions import dates
-from libgauge.jobs import collection, download_snapshots, mart, refresh, registry, repo_snapshots
+from libgauge.jobs import collection, download_snapshots, libraries, mart, refresh, registry, repo_snapshots
 from libgauge.jobs import staging as staging_jobs
 from libgauge.queries.catalog import all_queries
 from libgauge.session import build_session
@@ -36,33 +36,40 @@ OPTION_HELP = {
     "before": "use only the repository snapshots from before this day",
     "clean": "folder of the table of clean rows",
     "collect": f"call the repository API first, with the token in {TOKEN_VARIABLE}",
-    "dataset": "folder that holds the six source tables as <table>.parquet",
+    "dataset": "folder that holds the source tables as <table>.parquet",
     "documents": "documents::<folder of JSON files>, or the location of a table of submissions",
     "download_snapshots": "location of the download snapshots",
+    "download_table": "name of the catalog table of download snapshots",
     "downloads": "location of the download events",
     "entries": "folder of the table of accepted entries",
     "first": "a day in the first month",
+    "first_run": "first day of the collection runs to stage",
     "folder": "folder for the stream's tables and checkpoint",
     "interval": "keep running and look for new input this often, such as '5 minutes'",
     "keep_from": "first day whose snapshots all stay",
     "keep_versions": "how many of the newest versions must stay readable",
     "landing": "folder of the table of raw responses",
     "last": "a day in the last month",
+    "last_run": "last day of the collection runs to stage",
     "ledger": "folder of the counts that are kept between runs",
     "loaded_through": "take in only the loads through this day",
+    "lookups": "location of the answers to the address checks",
     "mart": "folder of the mart",
+    "mart_table": "name of the mart's catalog table, such as public.tech_metrics",
     "name": "name of the query, as list-queries prints it",
     "one_row_per_library": "break ties, and show the newest download snapshot instead of the highest",
     "output": "where to write the result",
     "quarantine": "folder of the table of rejected rows",
     "registry": "a .json document, or the location of a table of entries",
     "repo_snapshots": "location of the repository snapshots",
+    "repo_table": "name of the catalog table of repository snapshots",
     "responses": "location of the raw API responses",
+    "resume_days": "for how many days a start goes on with a run that has not finished",
     "rollup": "folder of the table of daily counts",
     "run_date": "day of the collection run",
     "run_id": "name of the run; what a run has written is not written again",
     "series": "folder of the table of weekly commits",
-    "since": "first day of the snapshots to merge",
+    "since": "also rebuild the libraries with snapshots from this day on",
     "snapshots": "folder of the table of dated download snapshots",
     "staging": "folder of the staging tables",
     "table": "folder of a table that a job has written",
@@ -91,6 +98,7 @@ def run_refresh(
     api_url: str = PUBLIC_API,
     api_tasks: int = RepositoryApi.tasks,
     view: str | None = None,
+    resume_days: int = refresh.RefreshSettings.resume_days,
 ) -> None:
     """Stage both sources and rebuild the mart, by default as of today. A failed phase stops no later one."""
     settings = refresh.RefreshSettings(
@@ -104,6 +112,7 @@ def run_refresh(
         run_id=run_id,
         api=_api(api_url, api_tasks) if collect else None,
         view=view,
+        resume_days=resume_days,
     )
     refresh.run_refresh(spark, settings)
 
@@ -208,16 +217,20 @@ def list_unused(spark: SparkSession, table: str, keep_versions: int = 2) -> None
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "refresh": run_refresh,
+    "refresh-catalog": refresh.refresh_catalog_tables,
     "collect": collect,
     "stage-repos": repo_snapshots.stage_repo_snapshots,
     "stage-repos-strictly": stage_strictly,
     "stage-downloads": download_snapshots.stage_download_snapshots,
     "build-mart": mart.rebuild_mart,
     "merge-mart": mart.merge_into_mart,
+    "republish-mart": mart.republish_mart,
+    "build-mart-by-id": libraries.build_mart_by_id,
     "month-end-history": mart.write_month_end_history,
     "attribute-history": mart.write_attribute_history,
     "adopt-staging": staging_jobs.adopt_staging,
     "thin-staging": staging_jobs.thin_repo_snapshots,
+    "archive-retired": libraries.archive_retired_libraries,
     "validate-staging": staging_jobs.validate_repo_snapshots,
     "quarantine-responses": repo_snapshots.quarantine_responses,
     "refetch-worklist": collection.write_refetch_worklist,
@@ -225,6 +238,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-registry": registry.load_registry_documents,
     "merge-registry": registry.merge_registry_documents,
     "assign-ids": registry.key_staging_by_id,
+    "propose-moves": registry.propose_moves,
     "rebuild-rollup": download_snapshots.rebuild_rollup,
     "update-rollup": download_snapshots.update_rollup,
     "snapshot-incrementally": download_snapshots.snapshot_incrementally,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.jobs.staging import open_staging
-from libgauge.plans import identity
+from libgauge.plans import identity, moves
 from libgauge.plans import registry as plans
 from libgauge.session import cached
 from libgauge.sources.inputs import is_plain_path, read_documents, read_input
@@ -107,3 +107,11 @@ def key_staging_by_id(spark: SparkSession, registry: str, staging: str, output:
     keyed.repo_snapshots.replace(identity.with_library_id(repo_rows, ids))
     keyed.download_snapshots.replace(identity.with_library_id(download_rows, ids))
     return keyed
+
+
+def propose_moves(spark: SparkSession, registry: str, lookups: str, output: str) -> Written:
+    """Write the registry corrections that the address checks suggest, for review. The registry is not changed."""
+    proposals = moves.proposed_moves(read_registry(spark, registry), read_input(spark, lookups, schemas.REPO_LOOKUPS))
+    written = Table(spark, output).replace(proposals, tally={"moved": F.col("outcome") == "moved"})
+    log.info("%d registry entries need review, of which %d have a new address", written.rows, written.tally["moved"])
+    return written

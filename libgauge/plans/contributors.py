@@ -2,15 +2,20 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from libgauge.functions import dates
 from libgauge.operators.extremes import without_nulls
 from libgauge.operators.graph import sets_sharing_two
 from libgauge.operators.skew import attach, with_group_values
 from libgauge.plans import payloads
-from libgauge.schemas import COUNT, TEXT, record
+from libgauge.schemas import COUNT, TEXT, record, types_of
 from libgauge.session import materialize, materialize_measuring
 
 CONTRIBUTOR_ITEM = record(total=COUNT, author=record(id=COUNT, type=TEXT))
+ACTIVE_ITEM = record(**types_of(CONTRIBUTOR_ITEM), weeks=ArrayType(record(w=COUNT, c=COUNT)))
+# The last second of the year 9999.
+LAST_SECOND = 253_402_300_799
 DAMPING = 0.85
 ITERATIONS_PER_CUT = 5
 
@@ -75,6 +80,44 @@ def overlap(members: DataFrame) -> DataFrame:
     return pairs.withColumn("overlap", F.col("shared_people") / either)
 
 
+def active_weeks(responses: DataFrame) -> DataFrame:
+    """The distinct rows `(name, person, week_start)` for which the contributor list of any run shows a commit."""
+
+    def is_active(week: Column) -> Column:
+        return (week["c"] > 0) & week["w"].between(0, LAST_SECOND)
+
+    lists = payloads.statistics_arrays(without_nulls(responses, "library_name"), "contributors", ACTIVE_ITEM)
+    return (
+        lists.select(F.col("library_name").alias("name"), F.inline(F.filter("items", is_person)))
+        .select("name", F.col("author.id").alias("person"), F.inline(F.filter("weeks", is_active)))
+        .select("name", "person", dates.day_of_epoch_seconds(F.col("w")).alias("week_start"))
+        .distinct()
+    )
+
+
+def turnover(active: DataFrame) -> DataFrame:
+    """Per library and week: its active people, split into new, continuing and returned, and those it shares.
+
+    The rows of one person in one library are bounded by the calendar, so a window over them is safe.
+    """
+    active = materialize(active)
+    own_weeks = Window.partitionBy("name", "person").orderBy(F.unix_date("week_start"))
+    busy = active.groupBy("person", "week_start").agg(F.count("*").alias("libraries")).where("libraries > 1")
+    return (
+        attach(active, busy, ["person", "week_start"], "left")
+        .withColumn("is_first", F.row_number().over(own_weeks) == 1)
+        .withColumn("continues", F.count("*").over(own_weeks.rangeBetween(-7, -7)) > 0)
+        .groupBy("name", "week_start")
+        .agg(
+            F.count("*").alias("active_people"),
+            F.count_if("is_first").alias("first_seen"),
+            F.count_if("continues").alias("continuing"),
+            F.count_if(~F.col("is_first") & ~F.col("continues")).alias("returned"),
+            F.count("libraries").alias("shared_people"),
+        )
+    )
+
+
 def influence_rank(members: DataFrame, iterations: int) -> DataFrame:
     """PageRank through people: a library splits its score among them, and they pass it on by their commits.
 

@@ -11,6 +11,8 @@ from libgauge.operators.skew import attach, look_up, with_group_values
 from libgauge.plans import payloads
 from libgauge.session import materialize
 
+CLAIM_KEY = ("owner", "target")
+
 
 def new_library_ids(names: DataFrame, known_ids: DataFrame, last_id: int) -> DataFrame:
     """A `library_id` above `last_id` for every name that has none yet."""
@@ -48,20 +50,70 @@ def identity_groups(registry: DataFrame, repo_snapshots: DataFrame, download_sna
     )
     distinct_claims = materialize(without_nulls(all_claims, "name").distinct())
 
-    # Linking every claimant to the least one connects them as well as linking all pairs would.
-    claimed = ["owner", "target"]
-    shared = with_group_values(without_nulls(distinct_claims, *claimed), claimed, low=F.min("name"))
-    groups = connected_components(shared.where("name > low").select(F.col("name").alias("high"), "low"))
-    sizes = groups.groupBy(F.col("component").alias("group_name")).agg((F.count("*") + 1).alias("group_size"))
-    grouped = (
-        distinct_claims.groupBy("name")
-        .agg(F.max("is_registered").alias("is_registered"))
-        .join(groups.withColumnRenamed("node", "name"), "name", "left")
-        .withColumn("group_name", F.coalesce("component", "name"))
+    # The graph is iterated on numbers, which are written down once so that they cannot change.
+    names = distinct_claims.groupBy("name").agg(F.max("is_registered").alias("is_registered"))
+    names = materialize(names.withColumn("node", F.monotonically_increasing_id()))
+    numbered = look_up(without_nulls(distinct_claims, *CLAIM_KEY), names.select("name", "node"), ["name"])
+    grouped = names.join(connected_components(claim_links(numbered)), "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    groups = grouped.groupBy("component").agg(F.min("name").alias("group_name"), F.count("*").alias("group_size"))
+    return look_up(grouped, groups.where("group_size > 1"), ["component"], "left").select(
+        "name",
+        F.coalesce("group_name", "name").alias("group_name"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        "is_registered",
+    )
+
+
+def claim_links(claims: DataFrame) -> DataFrame:
+    """Link every `node` that claims a target to the least one that does, which connects them as all pairs would."""
+    claimants = claims.groupBy(*CLAIM_KEY).agg(F.min("node").alias("low"), F.max("node").alias("highest"))
+    contested = claimants.where("low < highest").drop("highest")
+    return look_up(claims, contested, CLAIM_KEY).where("node > low").select(F.col("node").alias("high"), "low")
+
+
+def retired_names(groups: DataFrame) -> DataFrame:
+    """The names of those `identity_groups` that have no name in the registry."""
+    registered = groups.where("is_registered").select("group_name").distinct()
+    return look_up(groups, registered, ["group_name"], "left_anti").select("name")
+
+
+def libraries_with_ids(groups: DataFrame, known_ids: DataFrame, highest_id: int) -> DataFrame:
+    """Each of the `identity_groups` once, with the least `library_id` that its names had, or else a new one.
+
+    If the names of one id have fallen into several groups, the first of them by name keeps it.
+    """
+    wishes = (
+        groups.join(known_ids, "name", "left")
+        .groupBy("group_name", "group_size")
+        .agg(F.min("library_id").alias("library_id"))
     )
-    return attach(grouped, sizes, ["group_name"], "left").select(
-        "name", "group_name", F.coalesce("group_size", F.lit(1)).alias("group_size"), "is_registered"
+    first = F.min(F.struct("group_name", "group_size")).alias("first")
+    kept = without_nulls(wishes, "library_id").groupBy("library_id").agg(first).select("first.*", "library_id")
+    without_id = wishes.join(kept, "group_name", "left_anti")
+    return kept.unionByName(with_new_ids(without_id, "group_name", "library_id", highest_id))
+
+
+def ids_of_names(groups: DataFrame, libraries: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The `library_id` of every name. One that no table holds any more follows the other names of its library."""
+    present = look_up(groups, libraries.drop("group_size"), ["group_name"]).select("name", "library_id")
+    successors = (
+        known_ids.join(present.toDF("name", "successor"), "name")
+        .groupBy("library_id")
+        .agg(F.min("successor").alias("successor"))
+    )
+    former = attach(known_ids.join(present, "name", "left_anti"), successors, ["library_id"], "left")
+    return present.union(former.select("name", F.coalesce("successor", "library_id")))
+
+
+def with_earlier_ids(mart: DataFrame, ids: DataFrame, earlier_ids: DataFrame) -> DataFrame:
+    """A mart by id with the number of ids that each library's names had earlier, and the one of them that it kept."""
+    renumbered = ids.join(earlier_ids.toDF("name", "earlier_id"), "name").groupBy("library_id")
+    history = renumbered.agg(
+        F.max(F.when(F.col("earlier_id") == F.col("library_id"), F.col("earlier_id"))).alias("first_load_id"),
+        F.count_distinct("earlier_id").alias("earlier_ids"),
     )
+    return history.join(mart, "library_id", "right").fillna(0, "earlier_ids")
 
 
 def fork_families(responses: DataFrame) -> DataFrame:

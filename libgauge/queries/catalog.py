@@ -6,9 +6,20 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from libgauge.queries import downloads, estimates, history, libraries, quality, refresh, registry, steps, streams
-
-MODULES = (refresh, steps, registry, downloads, history, quality, libraries, streams, estimates)
+from libgauge.queries import (
+    downloads,
+    estimates,
+    history,
+    libraries,
+    quality,
+    refresh,
+    registry,
+    steps,
+    streams,
+    warehouse,
+)
+
+MODULES = (refresh, warehouse, steps, registry, downloads, history, quality, libraries, streams, estimates)
 
 Query = Callable[..., DataFrame]
 

@@ -62,6 +62,16 @@ def contributor_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return contributors.overlap(_memberships(spark, folder))
 
 
+def contributor_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people work on each library week by week, and whether they stay.
+
+    The all-time count of contributors only grows. This splits each week's active people, bots aside, into those seen
+    for the first time, those who were active the week before and those who have returned, and counts the ones who
+    also work on another library in that week.
+    """
+    return contributors.turnover(contributors.active_weeks(Dataset(spark, folder).responses))
+
+
 def library_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each library is in the network of contributors.
 

@@ -130,3 +130,30 @@ TOPIC_ROLLUP = f"""
     LEFT JOIN (SELECT name, max(downloads_last_year) AS yearly FROM pypi_download_stats GROUP BY name) USING (name)
     WHERE topic IS NOT NULL GROUP BY topic
 """
+
+CONTRIBUTOR_TURNOVER = f"""
+    WITH reported AS (
+        SELECT name, {common.integer("item", "$.author.id")} AS person, unnest(item -> '$.weeks[*]') AS week
+        FROM (
+            SELECT library_name AS name, unnest(doc -> '$[*]') AS item FROM ({common.ANSWERED})
+            WHERE endpoint = 'contributors' AND library_name IS NOT NULL
+        )
+        WHERE {common.text("item", "$.author.type")} IS DISTINCT FROM 'Bot'
+    ), active AS (
+        SELECT DISTINCT name, person, DATE '1970-01-01' + ({common.integer("week", "$.w")} // 86400)::INT AS week_start
+        FROM reported
+        WHERE person IS NOT NULL AND {common.integer("week", "$.c")} > 0
+            AND {common.integer("week", "$.w")} BETWEEN 0 AND epoch(TIMESTAMP '9999-12-31 23:59:59')
+    ), classed AS (
+        SELECT
+            *, week_start = min(week_start) OVER (PARTITION BY name, person) AS is_first,
+            (name, person, week_start - 7) IN (SELECT (name, person, week_start) FROM active) AS continues,
+            count(*) OVER (PARTITION BY person, week_start) > 1 AS is_shared
+        FROM active
+    )
+    SELECT
+        name, week_start, count(*) AS active_people, count(*) FILTER (is_first) AS first_seen,
+        count(*) FILTER (continues) AS continuing, active_people - first_seen - continuing AS returned,
+        count(*) FILTER (is_shared) AS shared_people
+    FROM classed GROUP BY name, week_start
+"""

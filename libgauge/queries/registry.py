@@ -1,12 +1,20 @@
 """The registry, and the identity of the libraries and repositories in it."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from libgauge.functions import dates
 from libgauge.jobs import registry as jobs
+from libgauge.jobs.libraries import LibraryMart, archive_retired_libraries, archived_rows
+from libgauge.jobs.mart import mart_table
 from libgauge.plans import identity, registry
-from libgauge.queries.common import staging_copy
+from libgauge.queries.common import AS_OF, staging_copy
 from libgauge.session import scratch_folder
 from libgauge.sources.inputs import Dataset
+from libgauge.sources.table import Table
 
 
 def registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +61,51 @@ def library_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity.identity_groups(data.registry, data.repo_snapshots, data.download_snapshots)
 
 
+def mart_by_library_id(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The mart by library id after two loads: of the repository snapshots from before this year, then of everything.
+
+    A renamed library is one row, with the newest values under any of its names. `earlier_ids` counts the ids that its
+    names had after the first load, and `first_load_id` is the one of them that it has kept.
+    """
+    data, mart = Dataset(spark, folder), LibraryMart(spark, scratch_folder(spark, "mart"))
+    earlier = data.repo_snapshots.where(dates.before_day("collected_at", date(as_of.year, 1, 1)))
+    mart.load(data.registry.limit(0), earlier, data.download_snapshots.limit(0))
+    first_ids = mart.ids()
+    mart.load(data.registry, data.repo_snapshots, data.download_snapshots)
+    return identity.with_earlier_ids(mart.table.read(), mart.ids(), first_ids)
+
+
+def retired_library_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged name's rows in staging, its archives and the mart, after retired libraries have been archived.
+
+    A library is retired once none of its names is in the registry. Its history is kept, but leaves the mart.
+    """
+    entries, staging = Dataset(spark, folder).location("library_registry"), staging_copy(spark, folder)
+    mart = mart_table(spark, scratch_folder(spark, "mart"))
+    archive_retired_libraries(spark, entries, staging.folder, mart.location)
+    tables = {
+        "repo_rows": staging.repo_snapshots.read(),
+        "download_rows": staging.download_snapshots.read(),
+        "archived_repo_rows": archived_rows(staging.repo_snapshots),
+        "archived_download_rows": archived_rows(staging.download_snapshots),
+        "mart_rows": mart.read(),
+    }
+    names = reduce(DataFrame.union, (rows.select("name", F.lit(name).alias("table")) for name, rows in tables.items()))
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    return names.groupBy("name").agg(F.max(F.col("table").startswith("archived")).alias("retired"), *counts)
+
+
+def moved_repositories(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry corrections that the address checks propose, as they are written for review.
+
+    Repositories are renamed and handed over, and their old address only redirects for a while. Each entry's redirects
+    are followed to their end; `already_registered` warns that the correction would make two entries one library.
+    """
+    data, output = Dataset(spark, folder), scratch_folder(spark, "moves")
+    jobs.propose_moves(spark, data.location("library_registry"), data.location("repo_lookups"), output)
+    return Table(spark, output).read()
+
+
 def fork_families(spark: SparkSession, folder: str) -> DataFrame:
     """Every repository's original, and the size and stars of its family of forks.
 

@@ -10,6 +10,11 @@ from libgauge.sources.table import COMMITS, Table
 
 PROJECT = Path(__file__).resolve().parent.parent
 
+# These commands are run in the tests of catalog tables.
+ON_CATALOG_TABLES = ("refresh-catalog", "republish-mart")
+# These tables only record progress, and need not have rows.
+BOOKKEEPING = ("refresh_runs", "staged_requests", "last_load")
+
 # One command per line, in an order in which each finds what it needs. `{work}` is a new folder.
 SESSION = """
     adopt-staging {repo_snapshots} {download_snapshots} {staging}
@@ -22,6 +27,9 @@ SESSION = """
     build-mart {staging} --mart={work}/mart --before=2025-05-01
     merge-mart {staging} --mart={work}/mart --since=2025-05-01
     refresh {registry} {responses} {downloads} {staging} --mart={work}/mart --run-date=2025-06-30
+    build-mart-by-id {registry} {staging} --mart={work}/mart_by_id
+    archive-retired {registry} {staging} --mart={work}/mart
+    propose-moves {registry} --lookups={dataset}/repo_lookups.parquet --output={work}/moves
     publish-view --table={work}/mart --view=mart
     export --table={work}/mart --output=csv::{work}/mart_as_csv
     list-unused --table={work}/mart --keep-versions=1
@@ -63,10 +71,11 @@ def test_every_command_that_needs_no_network_does_its_work(spark, odd, tmp_path)
         "download_snapshots": f"--download-snapshots={odd}/pypi_download_stats.parquet",
     }
     commands = [[word.format(**options) for word in line.split()] for line in SESSION.strip().splitlines()]
-    assert {command[0] for command in commands} == set(cli.COMMANDS) - {"collect"}
+    assert {command[0] for command in commands} == set(cli.COMMANDS) - {"collect", *ON_CATALOG_TABLES}
     for command in commands:
         assert cli.main(command) == 0, command
     tables = [Table(spark, str(commits.parent)) for commits in tmp_path.rglob(COMMITS)]
+    tables = [table for table in tables if not table.location.endswith(BOOKKEEPING)]
     assert [table.location for table in tables if not table.commit().folders] == []
 
 

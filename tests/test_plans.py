@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from libgauge.operators import ordered, skew
+from libgauge.operators import graph, ordered, skew
 from libgauge.operators.extremes import rows_at_max
 from libgauge.operators.graph import sets_sharing_two
-from libgauge.plans import payloads
+from libgauge.plans import identity, payloads, registry
 from libgauge.queries.catalog import all_queries
+from libgauge.session import materialize
 from libgauge.sources.inputs import Dataset
 from tests.support import session_settings
 
@@ -108,7 +109,8 @@ def test_events_are_read_once_pruned_and_combined_before_shuffling(spark, regula
         request.getfixturevalue("as_if_huge")
     last_plan = executed_plan(QUERIES[name](spark, regular))
     plan = "\n".join([*written_plans, last_plan])
-    [scan] = event_scans(plan)
+    # A rollup also notes its last load, by a filter with which the scan skips all other loads.
+    [scan] = [scan for scan in event_scans(plan) if "EqualTo(loaded_at" not in scan.partition("PushedFilters")[2]]
     assert re.findall(r"(\w+):(?!struct)", scan.partition("ReadSchema: ")[2]) == EVENT_FIELDS[name].split()
     before_first_shuffle = plan.partition(scan)[0].rpartition("Exchange ")[2]
     assert "partial_" in before_first_shuffle
@@ -127,9 +129,11 @@ def test_a_ranking_is_cut_in_each_task_before_the_shuffle(spark, regular):
     assert "TakeOrderedAndProject" in executed_plan(QUERIES["trending_packages"](spark, regular))
 
 
-def test_a_body_is_parsed_in_one_place_and_never_shuffled(spark, regular):
+@pytest.mark.parametrize("is_checked", [False, True])
+def test_a_body_is_parsed_in_one_place_and_never_shuffled(spark, regular, is_checked):
     parsed = payloads.parse_responses(Dataset(spark, regular).responses)
-    plan = executed_plan(payloads.snapshots(payloads.requests(payloads.usable_parts(parsed))))
+    unchecked = payloads.snapshots(payloads.requests(payloads.usable_parts(parsed)))
+    plan = executed_plan(payloads.checked_requests(parsed) if is_checked else unchecked)
     assert (plan.count("parseJson("), plan.count("from_json("), plan.count("Exchange ")) == (1, 1, 1)
     assert "body#" not in plan.partition("partial_")[0]
 
@@ -176,3 +180,48 @@ def test_a_member_of_all_sets_does_not_pair_them_up(spark):
         F.col("id").alias("set"), F.explode(F.array(F.lit(-1), F.floor(F.col("id") / 2))).alias("member")
     )
     assert sets_sharing_two(members).count() == 100_000
+
+
+def test_several_widespread_members_give_no_false_candidates(spark):
+    """600 sets have one member in common, and each has one of ten members that are in still more sets."""
+    of_set = "IF(id < 600, array(-1, id % 10), array(id % 10))"
+    members = spark.range(7_000).selectExpr("id AS set", f"explode({of_set}) AS member")
+    candidates = graph.candidate_pairs(graph.member_lists(members))
+    assert candidates.count() == sets_sharing_two(members).count() == 10 * 60 * 59 // 2
+
+
+def test_sets_that_share_many_widespread_members_are_not_joined_on_every_two(spark):
+    members = spark.range(40 * 30).selectExpr("id % 40 AS set", "id DIV 40 AS member")
+    assert graph.candidate_pairs(graph.member_lists(members)).count() < 30 * (40 * 39 // 2)
+
+
+@pytest.fixture
+def without_adaptive_splitting(spark, small_cluster):
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        yield
+
+
+def test_the_claims_to_a_hot_value_are_spread_out(skewed, without_adaptive_splitting):
+    fields = ["'n' || value name", "'o' github_owner", "'r' || value github_repo", "'p' || key pypi_package"]
+    assert largest_share(registry.conflicts(skewed.selectExpr("value entry_no", *fields))) < 0.1
+    assert largest_share(identity.claim_links(skewed.selectExpr("'' owner", "key target", "value node"))) < 0.1
+
+
+def test_the_edges_of_a_hub_are_spread_out_in_every_iteration(spark, skewed, without_adaptive_splitting, monkeypatch):
+    shares, join = [], graph.attach_splitting
+
+    def measured_join(*arguments) -> DataFrame:
+        shares.append(largest_share(join(*arguments)))
+        return join(*arguments)
+
+    monkeypatch.setattr(graph, "attach_splitting", measured_join)
+    edges = materialize(skewed.selectExpr("abs(value) high", "key low").union(spark.sql("SELECT 0L, -1L")))
+    assert graph.connected_components(edges).where("component = -1").count() == ROWS // 3 + 1
+    assert shares and max(shares) < 0.1
+
+
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark, skewed, monkeypatch):
+    nested = spark.range(1_000).selectExpr("id AS key", "struct(repeat('x', 1000)) AS carried")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 500_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "Broadcast" not in executed_plan(skew.look_up(skewed.where("key > 0"), nested, ["key"]))
