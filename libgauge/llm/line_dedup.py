@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from libgauge.llm.arrays import ranges
 from libgauge.llm.bloom import seen_filter
 from libgauge.llm.text import WHITE_SPACE, portions, readable
-from libgauge.operators.skew import attach
+from libgauge.operators.skew import attach, attach_splitting, hot_keys
 from libgauge.session import materialize, materialize_measuring
 
 PORTION_BYTES = 2**23
@@ -73,9 +73,12 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     )
     keeper = F.min("doc_id") if rule.keep == "first" else F.max("doc_id")
     holders = suspects.groupBy("key").agg(F.count_distinct("doc_id").alias("holders"), keeper.alias("keeper"))
-    repeated = holders.where(F.col("holders") >= rule.min_documents).select("key", "keeper")
+    # The verdicts go back by SHA-256, so that no line is shuffled a second time.
+    digest = F.unhex(F.sha2("key", 256)).alias("digest")
+    repeated = materialize(holders.where(F.col("holders") >= rule.min_documents).select(digest, "keeper"))
+    places = suspects.select(digest, *row_key, "number")
     losses = materialize(
-        attach(suspects, repeated, ["key"])
+        attach_splitting(places, repeated, ["digest"], hot_keys(places, ["digest"]))
         .where("doc_id != keeper")
         .groupBy(*row_key)
         .agg(F.collect_set("number").alias("lost"))

@@ -47,6 +47,11 @@ def test_nulls_repeated_rows_and_shared_ids(spark):
     )
 
 
+def test_a_line_that_most_documents_have(spark, as_if_huge):
+    result = shortened(spark, [(doc_id, f"{doc_id}\n{NOTICE}") for doc_id in range(30)])
+    assert result == Counter([(0, f"0\n{NOTICE}", 2, 0), *((doc_id, str(doc_id), 2, 1) for doc_id in range(1, 30))])
+
+
 def test_a_very_long_text(spark):
     own = [f"line number {number} of a long text" for number in range(50_000)]
     rows = [(1, NOTICE), (2, NOTICE), (3, "\n".join(f"{line}\n{NOTICE}" for line in own))]
