@@ -31,8 +31,8 @@ def with_weights_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFr
     return numbered.withColumn("weight", F.lit([float(weight) for weight in weights])[turn]).drop("is_null")
 
 
-def plan_mixture(sources: DataFrame, share: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
-    """For rows `(source, source_size, weight)`: the `target` size of each source and the `rate` that reaches it.
+def plan_mixture(sources: DataFrame, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
+    """For rows `(source, source_size, weight)`: the `target` size of each source, its `rate` and `seed`.
 
     The sources divide `share` times their total size by weight. No target exceeds `max_epochs` times its source's
     size; the excess is divided among the others by weight until none is above. A source without size, or whose
@@ -55,10 +55,28 @@ def plan_mixture(sources: DataFrame, share: float = 1.0, max_epochs: float = 3.0
 
     target = F.least(limit, weight * level)
     rate = F.least(F.coalesce(F.try_divide(target, size), F.lit(0.0)), F.lit(float(max_epochs)))
-    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    planned = sources.withColumns({"target": target, "rate": rate, "seed": F.lit(seed)})
+    return planned.select("source", "source_size", "target", "rate", "seed")
 
 
-def with_copy_counts(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def with_closest_seeds(plan: DataFrame, sizes: DataFrame, tries: int = 32) -> DataFrame:
+    """Give each source the one of so many seeds under which its rows `(doc_id, source, size)` come closest to target.
+
+    In a source with few or very unequal documents, one draw can miss by a wide margin. All seeds are tried in one pass.
+    """
+    taken = (F.sum(F.col("size") * _copies(F.col("doc_id"), F.col("seed") + step)) for step in range(tries))
+    by_source = look_up(sizes.select("doc_id", "source", "size"), plan, ["source"]).groupBy(*plan.columns)
+    misses = F.transform("taken", lambda words, step: F.struct(F.abs(words - F.col("target")), step.alias("step")))
+    closest = F.col("seed") + F.array_min(misses)["step"]
+    return materialize(by_source.agg(F.array(*taken).alias("taken")).withColumn("seed", closest).drop("taken"))
+
+
+def _copies(doc_id: Column, seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, doc_id), 64 - UNIFORM_BITS) / 2.0**UNIFORM_BITS
+    return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("bigint")
+
+
+def with_copy_counts(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add `copies`, how often the mix takes each document, and the `source_size` and `target` of its source.
 
     A document is taken `floor(rate)` times, and once more with a chance equal to the fraction. That chance is drawn
@@ -66,23 +84,21 @@ def with_copy_counts(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFra
     fare alike. A source outside the plan gets no copies. The new columns replace any of their names.
     """
     rows = look_up(docs.select("source", F.struct("*").alias("row")), plan, ["source"], "left")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 64 - UNIFORM_BITS) / 2.0**UNIFORM_BITS
-    rate = F.coalesce("rate", F.lit(0.0))
     extended = (
         F.col("row")
         .withField("source_size", F.col("source_size"))
         .withField("target", F.col("target"))
-        .withField("copies", F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint"))
+        .withField("copies", F.coalesce(_copies(F.col("row.doc_id"), F.col("seed")), F.lit(0)))
     )
     return rows.select(extended.alias("row")).select("row.*")
 
 
-def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as many times as `with_copy_counts` says, with the number `copy` from 1.
 
     Other columns pass through, except one named `copy`. The documents are shuffled only if the plan is too large to
     broadcast, and a dominant source stays spread out even then.
     """
-    counted = with_copy_counts(docs.select("doc_id", "source", F.struct("*").alias("document")), plan, seed)
+    counted = with_copy_counts(docs.select("doc_id", "source", F.struct("*").alias("document")), plan)
     copies = counted.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return copies.select(F.col("document").withField("copy", F.col("copy")).alias("row")).select("row.*")

@@ -9,7 +9,14 @@ from libgauge.llm.jaccard_join import Similarity, similarity_classes
 from libgauge.llm.language_id import train_language_classifier, with_language
 from libgauge.llm.language_model import score_texts, train_language_model
 from libgauge.llm.line_dedup import LineRule, drop_repeated_lines
-from libgauge.llm.mixing import plan_mixture, source_sizes, with_copy_counts, with_weights_in_turn, word_count
+from libgauge.llm.mixing import (
+    plan_mixture,
+    source_sizes,
+    with_closest_seeds,
+    with_copy_counts,
+    with_weights_in_turn,
+    word_count,
+)
 from libgauge.llm.neighbours import nearest_neighbours
 from libgauge.llm.secret_scan import DETECTORS, with_secrets
 from libgauge.llm.url_filter import UrlRule, judge_urls, train_url_classifier
@@ -95,12 +102,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix of the same total size takes from each document, at most three times over."""
-    sizes = materialize(read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")))
+def standard_mixture(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sizes of the documents in words, and the plan for a mix of the same total size by the standing weights."""
+    sizes = materialize(docs.select("doc_id", "source", word_count().alias("size")))
     plan = plan_mixture(with_weights_in_turn(source_sizes(sizes, F.col("size")), SOURCE_WEIGHTS))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return with_copy_counts(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "copies")
+    return sizes, with_closest_seeds(plan, sizes)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that the standard mix takes from each document, at most three times over."""
+    counted = with_copy_counts(*standard_mixture(read_table(spark, folder, "documents")))
+    taken = F.col("size") * F.col("copies")
+    return counted.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,14 +50,16 @@ def test_sources_without_size_or_weight_get_nothing(spark):
 
 def test_each_document_is_taken_the_whole_rate_and_once_more_by_chance(spark, as_if_huge):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'up', 'down') AS source")
-    plan = plan_mixture(frame(spark, SOURCES, [("up", 10_000, 3.0), ("down", 20_000, 1.0)]))
+    sources = frame(spark, SOURCES, [("up", 10_000, 3.0), ("down", 20_000, 1.0)])
+    plan = plan_mixture(sources)
     copies = bag(with_copy_counts(docs, plan), "source", "copies")
     assert set(copies) == {("up", 2), ("up", 3), ("down", 0), ("down", 1)}
     assert copies["up", 3] == pytest.approx(2_500, rel=0.06) and copies["down", 1] == pytest.approx(7_500, rel=0.04)
 
     mixed = bag(mix_sources(docs, plan))
     assert len(mixed) == mixed.total() == sum(count * times for (_, times), count in copies.items())
-    assert mixed == bag(mix_sources(docs.repartition(7), plan)) != bag(mix_sources(docs, plan, seed=1))
+    assert mixed == bag(mix_sources(docs.repartition(7), plan))
+    assert mixed != bag(mix_sources(docs, plan_mixture(sources, seed=1)))
 
 
 def test_odd_rows_empty_tables_extra_columns_and_no_shuffle(spark):
@@ -75,14 +77,16 @@ def test_odd_rows_empty_tables_extra_columns_and_no_shuffle(spark):
     assert mix_sources(nothing, empty_plan).count() == mix_sources(docs, empty_plan).count() == 0
 
 
-def test_the_stored_documents(spark, large):
-    docs = {row["doc_id"]: row for row in stored(large, "documents")}
-    report = source_mixture(spark, large).toPandas()
+@pytest.mark.parametrize("dataset", ["regular", "large"])
+def test_the_stored_documents(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    docs = {row["doc_id"]: row for row in stored(folder, "documents")}
+    report = source_mixture(spark, folder).toPandas()
     sizes = {doc_id: len(words_of(row["text"])) for doc_id, row in docs.items()}
     assert dict(zip(report.doc_id, report["size"])) == sizes
     by_source = report.groupby([docs[doc_id]["source"] for doc_id in report.doc_id])
     target, size = by_source.target.first(), by_source["size"].sum()
     assert (by_source.source_size.first() == size).all() and target.sum() == pytest.approx(size.sum())
-    assert (report.taken <= 3 * report["size"]).all() and ((by_source.taken.sum() / target - 1).abs() < 0.35).all()
+    assert (report.taken <= 3 * report["size"]).all() and ((by_source.taken.sum() / target - 1).abs() < 0.05).all()
     levels = Counter(round(target[name] / (5, 2, 1)[turn % 3], 3) for turn, name in enumerate(sorted(target.index)))
     assert levels[max(levels)] == (target < 3 * size).sum()
