@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages. Part of `libgauge.llm`.
 
-Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the dataset's folder, and works on all that the stage before
-has kept. All stages accept empty tables, nulls in any column and texts of any length, and pass extra columns through.
-Rows that share a `doc_id` count as one document; a row without one is never taken for a duplicate.
+Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the dataset's folder, and works on all that the stage
+before has kept. All stages accept empty tables, nulls in any column and texts of any length, and pass extra columns
+through. Rows that share a `doc_id` count as one document; a row without one is never taken for a duplicate.
 
     python corpus_pipeline.py DATASET_FOLDER OUTPUT_FOLDER
 """
@@ -16,8 +16,8 @@ from libgauge.llm.decontamination import decontaminate
 from libgauge.llm.jaccard_join import drop_near_duplicates
 from libgauge.llm.language_id import UNDETERMINED, train_language_classifier, with_language
 from libgauge.llm.line_dedup import drop_repeated_lines
-from libgauge.llm.mixing import mix_sources, plan_mixture, source_sizes, with_weights_in_turn, word_count
-from libgauge.llm.queries import REPEATED_LINES, SOURCE_WEIGHTS, read_table
+from libgauge.llm.mixing import mix_sources
+from libgauge.llm.queries import REPEATED_LINES, read_table, standard_mixture
 from libgauge.llm.text import WORD
 from libgauge.session import build_session, materialize
 
@@ -27,21 +27,25 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null or have no letter, and those in no language more likely than not.
 
-    The classifier learns from the documents that have a `lang`. If none has, nothing can be identified or kept.
+    The classifier learns from the documents that have a `lang`. If none has, every text with a letter stays.
     """
-    predicted = with_language(docs.select("text", F.struct("*").alias("document")), train_language_classifier(docs))
+    classifier = train_language_classifier(docs)
+    if not classifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = with_language(docs.select("text", F.struct("*").alias("document")), classifier)
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return predicted.where(is_identified).select("document.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the repeated lines out of the texts and correct `n_chars`. A document that this leaves without a word goes."""
+    """Cut out the repeated lines and correct `n_chars`. A document that this leaves without a word goes."""
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     shortened = drop_repeated_lines(docs.select("doc_id", "text", others), REPEATED_LINES)
     is_intact = F.col("n_dropped") == 0
     n_chars = F.when(is_intact, F.col("others.n_chars")).otherwise(F.length("text"))
     document = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return shortened.where(is_intact | F.col("text").rlike(WORD)).select(document.alias("document")).select("document.*")
+    kept = shortened.where(is_intact | F.col("text").rlike(WORD))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +60,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample the documents until the sources have their weights. Each row gets its number as `copy`."""
-    sources = with_weights_in_turn(source_sizes(docs, word_count()), SOURCE_WEIGHTS)
-    return mix_sources(docs, plan_mixture(sources))
+    _, plan = standard_mixture(docs)
+    return mix_sources(docs, plan)
 
 
 STAGES = [
