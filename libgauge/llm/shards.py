@@ -2,7 +2,8 @@
 
 A Spark row costs several times the few bytes of such an entry. So the entries of one batch that go to the same shard
 travel together as one compressed row, a packet. The number of shards grows with the data, which bounds what a task
-holds at a time; the number of tasks is the session's number of shuffle partitions.
+holds at a time; the number of tasks is the session's number of shuffle partitions. Where a batch would be cut into
+too many packets for them to pay, the entries go to a range of shards first and are dealt out again there.
 """
 
 import math
@@ -21,6 +22,7 @@ from libgauge.session import shuffle_partitions
 PACKETS = "kind int, shard int, oversized boolean, payload binary"
 SHARD_ENTRIES = 2**21
 CHUNK_ENTRIES = 2**19
+MAX_PACKETS_PER_BATCH = 2**12
 # A packet is oversized if it exceeds twice its even share of the batch by this many entries.
 OVERSIZE_MARGIN = 1_000
 
@@ -49,7 +51,17 @@ def gathered(parts: Iterable[Entries], size: int = 2 * CHUNK_ENTRIES) -> Iterato
 
 def to_packets(keys: np.ndarray, shards: int, entries: Entries, kind: int = 0) -> pa.RecordBatch:
     """Deal the entries to shards by a hash of their keys. They keep their order within a packet."""
-    targets = (mix(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    targets, span = (mix(keys) % np.uint64(shards)).view(np.int64), _span(shards)
+    return _packets(targets // span, shards / span, entries if span == 1 else [targets % span, *entries], kind)
+
+
+def _span(shards: int) -> int:
+    """How many consecutive shards share a packet at first."""
+    return math.ceil(shards / MAX_PACKETS_PER_BATCH)
+
+
+def _packets(targets: np.ndarray, shares: float, entries: Entries, kind: int) -> pa.RecordBatch:
+    targets = targets.astype(np.min_scalar_type(targets.max(initial=0)))
     order = np.argsort(targets, kind="stable")
     starts, sizes = runs(targets[order])
     # The same byte of all values lies together, which compresses far better than whole values do.
@@ -67,7 +79,7 @@ def to_packets(keys: np.ndarray, shards: int, entries: Entries, kind: int = 0) -
         {
             "kind": np.full(len(starts), kind, np.int32),
             "shard": targets[order[starts]].astype(np.int32),
-            "oversized": sizes > 2 * len(keys) / shards + OVERSIZE_MARGIN,
+            "oversized": sizes > 2 * len(targets) / shares + OVERSIZE_MARGIN,
             "payload": pa.array(map(payload, starts.tolist(), sizes.tolist()), pa.binary()),
         }
     )
@@ -100,7 +112,20 @@ def for_each_shard(packets: DataFrame, shards: int, work: ShardWork, schema: str
 
     Work that need not see a shard `whole` is safe from hot keys: oversized packets are then spread over all tasks.
     """
+    span, shard, anywhere = _span(shards), F.col("shard"), F.hash("payload")
+    tasks = min(shards, shuffle_partitions(packets.sparkSession))
 
+    def deal_within_range(kind: int, number: int, chunks: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
+        return (_packets(number * span + places, span, entries, kind) for places, *entries in chunks)
+
+    if span > 1:
+        within_range = F.when(F.col("oversized"), anywhere).otherwise(shard * span + F.pmod(anywhere, F.lit(span)))
+        packets = _by_shard(packets.repartitionById(tasks, within_range), deal_within_range, PACKETS)
+    task = shard if whole else F.when(F.col("oversized"), anywhere).otherwise(shard)
+    return _by_shard(packets.repartitionById(tasks, task), work, schema)
+
+
+def _by_shard(packets: DataFrame, work: ShardWork, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
@@ -110,9 +135,7 @@ def for_each_shard(packets: DataFrame, shards: int, work: ShardWork, schema: str
         for (kind, shard), of_shard in groupby(rows, key=lambda row: row[:2]):
             yield from work(kind, shard, _chunks(payload.as_py() for _, _, payload in of_shard))
 
-    task = F.col("shard") if whole else F.when(F.col("oversized"), F.hash("payload")).otherwise(F.col("shard"))
-    tasks = min(shards, shuffle_partitions(packets.sparkSession))
-    return packets.repartitionById(tasks, task).sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
+    return packets.sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
 
 
 def merged(chunks: Iterable[Entries], combine: Callable[..., Entries] = sum_by_key) -> Entries:

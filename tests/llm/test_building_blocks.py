@@ -82,15 +82,16 @@ def test_a_mapped_trie_level_finds_words_only_in_their_own_context(tmp_path):
     assert level.find(*np.array(asked).T).tolist() == [nodes.index(one) if one in nodes else -1 for one in asked]
 
 
-def test_totals_of_packets_equal_a_plain_aggregation(spark):
+@pytest.mark.parametrize("shards", [9, 10_000], ids=["in one step", "in two steps"])
+def test_totals_of_packets_equal_a_plain_aggregation(spark, shards):
     rows = spark.range(50_000, numPartitions=3).select(F.xxhash64(F.col("id") % 700).alias("key"), F.col("id") - 9_000)
 
     def deal(batches):
         for batch in batches:
             keys, values = (column.to_numpy() for column in batch.columns)
-            yield to_packets(keys, 9, [keys, values])
+            yield to_packets(keys, shards, [keys, values])
 
-    added_up = totals(rows.mapInArrow(deal, PACKETS), 9, ["key", "sum"])
+    added_up = totals(rows.mapInArrow(deal, PACKETS), shards, ["key", "sum"])
     assert bag(added_up) == bag(rows.groupBy("key").sum(rows.columns[1]))
 
 
