@@ -15,7 +15,7 @@ probability by their own exact counts, which are sharded like the tries. No n-gr
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 from functools import cached_property, partial
 
@@ -43,6 +43,7 @@ ID_MASK = 2**ID_BITS - 1
 NGRAMS, RARE_WORDS, FINISHED_SUMS = 0, 1, 2
 FILE_NAMES = {NGRAMS: "trie", RARE_WORDS: "rare-words"}
 HEAD_FILE = "frequent-words.arrow"
+WRITTEN = "kind bigint, shard bigint"
 
 # Stored logarithms are quantised to multiples of 2**-6. Sums are kept in multiples of 2**-32, so that their order
 # does not matter.
@@ -151,11 +152,9 @@ def train_language_model(
     partial_counts = texts.mapInArrow(partial(_count_trigrams, shared), PACKETS)
     trigrams = for_each_shard(partial_counts, model.shards, partial(_deal_by_pair, model.shards), PACKETS)
     rare_words = word_counts.where(is_rare).mapInArrow(partial(_deal_rare_words, model.shards), PACKETS)
-    written = for_each_shard(trigrams.union(rare_words), model.shards, partial(_write_shard, shared), "file string")
-    filled = {file for (file,) in materialize(written).collect()}
-    for kind, shard in np.ndindex(len(FILE_NAMES), model.shards):
-        if model.file(kind, shard) not in filled:
-            write_parts(model.file(kind, shard), _encode(model, kind, *np.zeros((2, 0), np.int64)))
+    written = for_each_shard(trigrams.union(rare_words), model.shards, partial(_write_shard, shared), WRITTEN)
+    every_file = spark.range(model.shards).select(F.explode(F.lit(list(FILE_NAMES))), "id")
+    materialize(every_file.subtract(materialize(written)).mapInArrow(partial(_write_empty_shards, shared), WRITTEN))
     model.save()
     return model
 
@@ -242,10 +241,17 @@ def _deal_rare_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield to_packets(words, shards, [words, counts], RARE_WORDS)
 
 
-def _write_shard(shared: Broadcast, kind: int, shard: int, chunks: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
+def _write_shard(shared: Broadcast, kind: int, shard: int, chunks: Iterable[Entries]) -> Iterator[pa.RecordBatch]:
     model = shared.value
     write_parts(model.file(kind, shard), _encode(model, kind, *merged(chunks)))
-    yield pa.record_batch({"file": [model.file(kind, shard)]})
+    yield pa.record_batch({"kind": [kind], "shard": [shard]})
+
+
+def _write_empty_shards(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shard has its files, so that a lost one is an error and not a wrong score."""
+    for batch in batches:
+        for kind, shard in zip(*batch.to_pydict().values()):
+            yield from _write_shard(shared, kind, shard, [np.zeros((2, 0), np.int64)])
 
 
 def _encode(model: NgramModel, kind: int, keys: np.ndarray, counts: np.ndarray) -> list[PackedInts]:

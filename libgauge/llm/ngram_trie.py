@@ -47,8 +47,7 @@ class TrieLevel:
         return np.where(is_equal & (positions <= np.repeat(ends, sizes)), positions - 1, -1)
 
 
-def write_parts(location: str, parts: Sequence[PackedInts]) -> int:
-    """Write an uncompressed Arrow file and return its size. It appears whole, so a task may safely run twice."""
+def write_parts(location: str, parts: Sequence[PackedInts]) -> None:
     table = pa.table(
         {
             "bits": pa.array([part.bits.tobytes() for part in parts], pa.large_binary()),
@@ -57,7 +56,6 @@ def write_parts(location: str, parts: Sequence[PackedInts]) -> int:
         }
     )
     write_table(location, table)
-    return table.nbytes
 
 
 def map_parts(location: str) -> Iterator[PackedInts]:
@@ -67,6 +65,7 @@ def map_parts(location: str) -> Iterator[PackedInts]:
 
 
 def write_table(location: str, table: pa.Table) -> None:
+    """Write an uncompressed Arrow file. It appears whole, so a task may safely run twice."""
     store, path = _resolve(location)
     store.create_dir(path.rpartition("/")[0])
     attempt = f"{path}.{uuid.uuid4().hex}"
