@@ -28,7 +28,7 @@ from libgauge.llm.shards import PACKETS, Entries, for_each_shard, gathered, merg
 from libgauge.llm.text import ids_and_texts, portions, shingle_hashes, word_hashes
 from libgauge.llm.token_groups import TokenGroup
 from libgauge.operators.graph import connected_components
-from libgauge.operators.skew import attach, with_group_values
+from libgauge.operators.skew import attach, attach_splitting, hot_keys
 from libgauge.session import materialize, materialize_measuring
 
 # A group holds about this many shingles, where each member counts for a number more than it has.
@@ -95,7 +95,7 @@ def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> Data
     """
     members, links = _join(docs, rule, every_link=False)
     components = connected_components(links.select("high", "low")).withColumnRenamed("node", "representative")
-    return attach(members, components, ["representative"], "left").select(
+    return _attach_evenly(members, components, ["representative"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id")
     )
 
@@ -129,7 +129,13 @@ def _join(docs: DataFrame, rule: Similarity, every_link: bool) -> JoinResult:
     links = groups.select(F.inline("links")).unionByName(_links_between(groups, rule, every_link))
     copied = unsettled.where("copies > 1").select(*SET_KEY, F.col("doc_id").alias("original"))
     representative = F.when(F.isnotnull("doc_id"), F.coalesce("original", "doc_id")).alias("representative")
-    return JoinResult(attach(signatures, copied, SET_KEY, "left").select("doc_id", "n_shingles", representative), links)
+    members = _attach_evenly(signatures, copied, SET_KEY, "left").select("doc_id", "n_shingles", representative)
+    return JoinResult(materialize(members), links)
+
+
+def _attach_evenly(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join in which the rows of a large group of copies or near copies stay spread out."""
+    return attach_splitting(rows, per_key, keys, hot_keys(rows, keys), how)
 
 
 def _set_ids(sets: Ragged) -> np.ndarray:
@@ -211,13 +217,13 @@ def _groups(sets: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
     atypical = F.struct(F.col("own") / F.col("n_shingles"), -F.col("copies"), "doc_id", "set_id")
     anchored = sets.select("set_id", "n_shingles", atypical.alias("atypical"), F.explode("anchors").alias("anchor"))
     followers = materialize(
-        with_group_values(anchored, ["anchor"], best=F.min("atypical"))
+        _attach_evenly(anchored, anchored.groupBy("anchor").agg(F.min("atypical").alias("best")), ["anchor"])
         .groupBy("set_id", "n_shingles")
         .agg(F.min("best")["set_id"].alias("leader"))
     )
     weight = F.sum(F.col("n_shingles") + SHINGLES_PER_MEMBER)
     leaders = followers.groupBy("leader").agg(F.ceil(weight / GROUP_SHINGLES).alias("blocks"))
-    member_seats = attach(followers, leaders, ["leader"]).select(
+    member_seats = _attach_evenly(followers, leaders, ["leader"]).select(
         "set_id", "leader", F.pmod("set_id", "blocks").alias("block"), F.lit(True).alias("is_member")
     )
     leader_seats = leaders.select(

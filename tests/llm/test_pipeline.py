@@ -57,6 +57,11 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, dataset):
     assert_clashing_columns_survive(mixed)
 
 
+def test_without_any_label_only_texts_without_a_letter_are_rejected(spark, dataset):
+    docs = frame(spark, DOCUMENTS, [(1, "é"), (2, "42"), (3, None)])
+    assert bag(corpus_pipeline.keep_identified_languages(spark, docs, dataset), "doc_id") == {(1,): 1}
+
+
 def test_an_empty_corpus(spark, dataset, tmp_path):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, dataset).count() == 0
