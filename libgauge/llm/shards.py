@@ -2,8 +2,11 @@
 
 A Spark row costs several times the few bytes of such an entry. So the entries of one batch that go to the same shard
 travel together as one compressed row, a packet. The number of shards grows with the data, which bounds what a task
-holds at a time; the number of tasks is the session's number of shuffle partitions. Where a batch would be cut into
-too many packets for them to pay, the entries go to a range of shards first and are dealt out again there.
+holds at a time. Where a batch would be cut into too many packets for them to pay, the entries go to a range of shards
+first and are dealt out again there.
+
+An entry's way depends on its key alone and never on its batch, so a task that runs again sends the same entries to the
+same places.
 """
 
 import math
@@ -19,12 +22,10 @@ from pyspark.sql import functions as F
 from libgauge.llm.arrays import mix, runs, sum_by_key
 from libgauge.session import shuffle_partitions
 
-PACKETS = "kind int, shard int, oversized boolean, payload binary"
+PACKETS = "kind int, shard int, payload binary"
 SHARD_ENTRIES = 2**21
 CHUNK_ENTRIES = 2**19
 MAX_PACKETS_PER_BATCH = 2**12
-# A packet is oversized if it exceeds twice its even share of the batch by this many entries.
-OVERSIZE_MARGIN = 1_000
 
 # Entries as columns: equally long arrays of 64-bit integers.
 Entries = Sequence[np.ndarray]
@@ -52,7 +53,7 @@ def gathered(parts: Iterable[Entries], size: int = 2 * CHUNK_ENTRIES) -> Iterato
 def to_packets(keys: np.ndarray, shards: int, entries: Entries, kind: int = 0) -> pa.RecordBatch:
     """Deal the entries to shards by a hash of their keys. They keep their order within a packet."""
     targets, span = (mix(keys) % np.uint64(shards)).view(np.int64), _span(shards)
-    return _packets(targets // span, shards / span, entries if span == 1 else [targets % span, *entries], kind)
+    return _packets(targets // span, entries if span == 1 else [targets % span, *entries], kind)
 
 
 def _span(shards: int) -> int:
@@ -60,7 +61,7 @@ def _span(shards: int) -> int:
     return math.ceil(shards / MAX_PACKETS_PER_BATCH)
 
 
-def _packets(targets: np.ndarray, shares: float, entries: Entries, kind: int) -> pa.RecordBatch:
+def _packets(targets: np.ndarray, entries: Entries, kind: int) -> pa.RecordBatch:
     targets = targets.astype(np.min_scalar_type(targets.max(initial=0)))
     order = np.argsort(targets, kind="stable")
     starts, sizes = runs(targets[order])
@@ -79,7 +80,6 @@ def _packets(targets: np.ndarray, shares: float, entries: Entries, kind: int) ->
         {
             "kind": np.full(len(starts), kind, np.int32),
             "shard": targets[order[starts]].astype(np.int32),
-            "oversized": sizes > 2 * len(targets) / shares + OVERSIZE_MARGIN,
             "payload": pa.array(map(payload, starts.tolist(), sizes.tolist()), pa.binary()),
         }
     )
@@ -110,19 +110,18 @@ def _chunks(payloads: Iterable[bytes]) -> Iterator[Entries]:
 def for_each_shard(packets: DataFrame, shards: int, work: ShardWork, schema: str, whole: bool = True) -> DataFrame:
     """Shuffle the packets and call `work(kind, shard, chunks)` for each shard, with its entries in bounded chunks.
 
-    Work that need not see a shard `whole` is safe from hot keys: oversized packets are then spread over all tasks.
+    Work that need not see a shard `whole` is safe from hot keys: Spark then cuts large shards into several tasks.
     """
-    span, shard, anywhere = _span(shards), F.col("shard"), F.hash("payload")
-    tasks = min(shards, shuffle_partitions(packets.sparkSession))
+    span = _span(shards)
 
     def deal_within_range(kind: int, number: int, chunks: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
-        return (_packets(number * span + places, span, entries, kind) for places, *entries in chunks)
+        return (_packets(number * span + places, entries, kind) for places, *entries in chunks)
 
     if span > 1:
-        within_range = F.when(F.col("oversized"), anywhere).otherwise(shard * span + F.pmod(anywhere, F.lit(span)))
-        packets = _by_shard(packets.repartitionById(tasks, within_range), deal_within_range, PACKETS)
-    task = shard if whole else F.when(F.col("oversized"), anywhere).otherwise(shard)
-    return _by_shard(packets.repartitionById(tasks, task), work, schema)
+        packets = _by_shard(packets.hint("rebalance", "shard"), deal_within_range, PACKETS)
+    tasks = min(shards, shuffle_partitions(packets.sparkSession))
+    dealt = packets.repartitionById(tasks, "shard") if whole else packets.hint("rebalance", "shard")
+    return _by_shard(dealt, work, schema)
 
 
 def _by_shard(packets: DataFrame, work: ShardWork, schema: str) -> DataFrame:

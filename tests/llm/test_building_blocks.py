@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from libgauge.llm import bloom, text
+from libgauge.llm.arrays import mix
 from libgauge.llm.elias_fano import EliasFano, PackedInts
 from libgauge.llm.ngram_trie import TrieLevel, map_parts, write_parts
 from libgauge.llm.shards import PACKETS, for_each_shard, merged, to_packets, totals
 from tests.llm.support import shingles_of, words_of
-from tests.support import bag
+from tests.support import bag, session_settings
 
 TEXTS = st.lists(st.none() | st.text("aAb É\t\n\x0b\x00\x85", max_size=40), max_size=8)
 examples = settings(deadline=None, database=None, derandomize=True)
@@ -105,13 +106,15 @@ def test_the_entries_of_a_hot_key_are_spread_over_tasks(spark):
     def deal(batches):
         for batch in batches:
             ids = batch["id"].to_numpy()
-            yield to_packets(ids * (ids % 4 == 0), 4, [ids])
+            yield to_packets(ids * (ids % 4 == 0), 4, [mix(ids)])
 
     def count(_kind, _shard, chunks):
-        yield pa.record_batch({"entries": [sum(len(ids) for (ids,) in chunks)]})
+        yield pa.record_batch({"entries": [sum(len(values) for (values,) in chunks)]})
 
-    counted = for_each_shard(spark.range(600_000).mapInArrow(deal, PACKETS), 4, count, "entries bigint", whole=False)
-    per_task = [entries for _, entries in counted.groupBy(F.spark_partition_id()).sum("entries").collect()]
+    packets = spark.range(600_000, numPartitions=6).mapInArrow(deal, PACKETS)
+    counted = for_each_shard(packets, 4, count, "entries bigint", whole=False)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"}):
+        per_task = [entries for _, entries in counted.groupBy(F.spark_partition_id()).sum("entries").collect()]
     assert sum(per_task) == 600_000 and max(per_task) < 240_000
 
 
