@@ -118,7 +118,7 @@ def _changed_rows(source: Table, taken_in: int, newest: Commit, mart: Table) ->
     A rewrite, such as a thinning, can have changed or removed any name.
     """
     if set(source.commit(taken_in).folders_of()) <= set(newest.folders_of()):
-        return source.read_added(source.commit(taken_in), newest)
+        return source.read_appended(range(taken_in + 1, newest.version + 1))
     return source.read(commit=newest).select("name").union(mart.read().select("name"))
 
 

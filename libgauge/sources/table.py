@@ -152,10 +152,6 @@ class Table:
         """Only the rows that one write stored."""
         return self._scan(self.commit(), list(written.folders.values()))
 
-    def read_added(self, earlier: Commit, later: Commit) -> DataFrame:
-        """The rows in the folders that one version has and an earlier one had not."""
-        return self._scan(later, sorted(set(later.folders_of()) - set(earlier.folders_of())))
-
     def read_appended(self, versions: Sequence[int]) -> DataFrame:
         """The rows that these versions appended. A version that rewrote earlier rows appended none."""
         appended = []

@@ -135,8 +135,8 @@ def crashing_before_commit(table: Table) -> Iterator[None]:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the dataset's tables as views."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
