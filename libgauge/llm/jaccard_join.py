@@ -103,7 +103,8 @@ def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> Data
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, that have the least id of their similarity class or no id."""
     duplicates = similarity_classes(docs, rule).where("doc_id != component_id").select("doc_id")
-    return attach(docs, materialize(duplicates), ["doc_id"], "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return attach(rows, materialize(duplicates), ["doc_id"], "left_anti").select("row.*")
 
 
 def _join(docs: DataFrame, rule: Similarity, every_link: bool) -> JoinResult:

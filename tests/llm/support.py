@@ -4,7 +4,6 @@ import random
 import re
 import string
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +57,5 @@ def stored(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def corpus_database(folder: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
-    return connection
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

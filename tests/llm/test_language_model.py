@@ -11,8 +11,8 @@ import pytest
 from libgauge.llm.language_model import QUANTUM_BITS, NgramModel, score_texts, train_language_model
 from libgauge.llm.queries import language_model_scores
 from libgauge.llm.queries_sql import UNIGRAM_SCORES
-from tests.llm.support import corpus_database, documents, stored, with_clashing_columns, words_of
-from tests.support import bag, records
+from tests.llm.support import documents, stored, with_clashing_columns, words_of
+from tests.support import bag, database, records
 
 END, RARE = "\n", " "
 ROUNDING = 2.0 ** -(QUANTUM_BITS + 1)
@@ -107,9 +107,9 @@ def test_shared_and_missing_ids_extra_columns_and_empty_tables(spark):
 
 def test_the_stored_documents(spark, regular):
     ids = [row["doc_id"] for row in stored(regular, "documents")]
-    database = corpus_database(regular)
-    database.register("folds", pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % one) % 7 == 2 for one in ids]}))
-    expected = sorted(database.sql(UNIGRAM_SCORES).fetchall())
+    tables = database(regular)
+    tables.register("folds", pa.table({"doc_id": ids, "held_out": [zlib.crc32(b"%d" % one) % 7 == 2 for one in ids]}))
+    expected = sorted(tables.sql(UNIGRAM_SCORES).fetchall())
     actual = sorted(bag(language_model_scores(spark, regular)))
     assert [row[:5] for row in actual] == [row[:5] for row in expected]
     assert [row[5] for row in actual] == pytest.approx([row[5] for row in expected], rel=1e-9)

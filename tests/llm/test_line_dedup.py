@@ -8,8 +8,8 @@ from libgauge.llm import bloom
 from libgauge.llm.line_dedup import LineRule, drop_repeated_lines
 from libgauge.llm.queries import repeated_line_removal
 from libgauge.llm.queries_sql import REPEATED_LINE_REMOVAL
-from tests.llm.support import assert_clashing_columns_survive, corpus_database, documents, with_clashing_columns
-from tests.support import bag
+from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
+from tests.support import bag, database
 
 NOTICE = "twenty code points é"
 
@@ -21,7 +21,7 @@ def shortened(spark, rows: list[tuple], rule: LineRule = LineRule()) -> Counter:
 @pytest.mark.parametrize("filter_bytes", [2**26, 8], ids=["roomy filter", "saturated filter"])
 def test_the_stored_documents(spark, regular, monkeypatch, filter_bytes):
     monkeypatch.setattr(bloom, "MAX_BROADCAST_BYTES", filter_bytes)
-    expected = Counter(corpus_database(regular).sql(REPEATED_LINE_REMOVAL).fetchall())
+    expected = Counter(database(regular).sql(REPEATED_LINE_REMOVAL).fetchall())
     assert bag(repeated_line_removal(spark, regular)) == expected
 
 

@@ -33,7 +33,7 @@ def dataset(tmp_path) -> str:
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, dataset):
-    rows = [(doc_id, text, "en", "web", text and len(text)) for doc_id, text in PLANTED.items()]
+    rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in PLANTED.items()]
     rows += [(doc_id, text, None, None, None) for doc_id, text in CLEAN.items()]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows + rows[-2:]))
     columns, removed = docs.dtypes, {}
