@@ -21,11 +21,12 @@ from libgauge.llm.queries import REPEATED_LINES, read_table, standard_mixture
 from libgauge.llm.text import WORD
 from libgauge.session import build_session, materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+# Naive Bayes is nearly certain after a few words, so a lower score means that a text holds next to no evidence.
+MIN_LANGUAGE_SCORE = 0.9
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null or have no letter, and those in no language more likely than not.
+    """Drop the texts that are null or have no letter, and those whose language stays in doubt.
 
     The classifier learns from the documents that have a `lang`. If none has, every text with a letter stays.
     """
