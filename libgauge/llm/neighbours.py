@@ -169,7 +169,9 @@ class MultiIndex:
 
     def _asked(self, queries: DataFrame) -> DataFrame:
         fitting = _usable(queries).where(F.size("vector") == self.layout.codebooks.dimension)
-        return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        # A query is small but costly, so their partitions must not be merged by size.
+        spread = fitting.repartition(min(self.layout.shards, shuffle_partitions(queries.sparkSession)), "vec_id")
+        return spread.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     def _ranked(self, queries: DataFrame, k: int, candidates: int | None) -> DataFrame:
         """Each shard's entries reach a task first; the queries that visit it then stream past them."""
