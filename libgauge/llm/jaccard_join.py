@@ -26,7 +26,7 @@ from libgauge.llm.bloom import seen_filter
 from libgauge.llm.rows import record_batches, spark_type
 from libgauge.llm.shards import PACKETS, Entries, for_each_shard, gathered, merged, shard_count, to_packets, totals
 from libgauge.llm.text import ids_and_texts, portions, shingle_hashes, word_hashes
-from libgauge.llm.token_groups import TokenGroup
+from libgauge.llm.token_groups import Prefix, TokenGroup
 from libgauge.operators.graph import connected_components
 from libgauge.operators.skew import attach, attach_splitting, hot_keys
 from libgauge.session import materialize, materialize_measuring
@@ -48,7 +48,7 @@ GROUP = pa.struct(
 )
 # The groups of a family hold only documents that are connected with each other.
 GROUP_ROW = pa.struct({"group_id": pa.int64(), "family": pa.int64(), "group": GROUP, "links": pa.list_(LINK)})
-CELL_COLUMNS = ["token", "smallest", "largest_partner", "group_id", "family"]
+CELL_COLUMNS = [*Prefix._fields, "group_id", "family"]
 
 
 @dataclass(frozen=True)
@@ -262,6 +262,34 @@ def _split_block(seats: pa.StructArray, rule: Similarity, every_link: bool) -> I
 
 def _links_between(groups: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
     """The links between groups of different families."""
+    with_group = attach(_group_pairs(groups, rule), groups.select("group_id", "group"), ["group_id"])
+    with_both = attach(with_group, groups.selectExpr("group_id AS other_id", "`group` AS other"), ["other_id"])
+    search = partial(_search_pairs, rule, every_link)
+    return with_both.select("group", "other").mapInArrow(search, spark_type(LINK))
+
+
+def _group_pairs(groups: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs of groups that the matrix cannot rule out, each once.
+
+    The other side stands for the smaller set of a link, so it needs headroom, and it is condensed to families. Hence
+    neither the many groups of a large cluster meet each other, nor those of its members that just miss the threshold.
+    """
+    cells = _matrix_cells(groups, rule)
+    of_smaller = cells.where("headroom >= 0").groupBy("token", F.col("family").alias("other_family"))
+    families = of_smaller.agg(F.min("smallest").alias("other_smallest"), F.max("largest_partner").alias("other_allows"))
+    candidates = (
+        attach(cells, families, ["token"])
+        .where("family != other_family AND smallest <= other_allows AND other_smallest <= largest_partner")
+        .select("group_id", "other_family")
+        .distinct()
+    )
+    others = groups.select(F.col("family").alias("other_family"), F.col("group_id").alias("other_id"))
+    ids = F.least("group_id", "other_id").alias("group_id"), F.greatest("group_id", "other_id").alias("other_id")
+    return materialize(attach(candidates, others, ["other_family"]).select(*ids).distinct())
+
+
+def _matrix_cells(groups: DataFrame, rule: Similarity) -> DataFrame:
+    """The cells of the token-group matrix through which a link to another family can first show, with their bounds."""
     matrix = groups.select(F.explode("group.tokens").alias("token"), "group_id", "family")
     columns = (
         matrix.groupBy("token")
@@ -270,29 +298,12 @@ def _links_between(groups: DataFrame, rule: Similarity, every_link: bool) -> Dat
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("groups", "token")))["token"]
     shared = attach(matrix, materialize(columns), ["token"]).groupBy("group_id").agg(rarest_first.alias("shared"))
-    cells = materialize(
+    return materialize(
         groups.drop("links")
         .join(shared, "group_id")
         .mapInArrow(partial(_prefix_cells, rule), ", ".join(f"{name} bigint" for name in CELL_COLUMNS))
     )
 
-    # One side is condensed to families, so that the many groups of a large cluster never meet each other.
-    families = cells.groupBy("token", F.col("family").alias("other_family")).agg(
-        F.min("smallest").alias("other_smallest"), F.max("largest_partner").alias("other_largest_partner")
-    )
-    candidates = (
-        attach(cells, families, ["token"])
-        .where("family < other_family AND smallest <= other_largest_partner AND other_smallest <= largest_partner")
-        .select("group_id", "other_family")
-        .distinct()
-    )
-    others = groups.select(F.col("family").alias("other_family"), F.col("group_id").alias("other_id"))
-    pairs = materialize(attach(candidates, others, ["other_family"]).repartition("group_id", "other_id"))
-    with_group = attach(pairs, groups.select("group_id", "group"), ["group_id"])
-    with_both = attach(with_group, groups.selectExpr("group_id AS other_id", "`group` AS other"), ["other_id"])
-    search = partial(_search_pairs, rule, every_link)
-    return with_both.select("group", "other").mapInArrow(search, spark_type(LINK))
-
 
 def _prefix_cells(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def cells(group_id: pa.Scalar, family: pa.Scalar, group: pa.Scalar, shared: pa.Scalar) -> Entries:

@@ -2,10 +2,24 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from libgauge.llm.arrays import Ragged, find_sorted, offsets_of
+from libgauge.llm.arrays import Ragged, find_sorted, offsets_of, runs
+
+
+class Prefix(NamedTuple):
+    """Tokens with bounds over the members that offer each.
+
+    These are the `smallest` member, the `largest_partner` that any allows, and the `headroom`: by how much a partner
+    can at most be larger than its member.
+    """
+
+    token: np.ndarray
+    smallest: np.ndarray
+    largest_partner: np.ndarray
+    headroom: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,12 +81,12 @@ class TokenGroup:
                     self.classes[self.classes == joined] = own
                     other.classes[other.classes == joined] = own
 
-    def prefix(self, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def prefix(self, shared: np.ndarray, percent: int) -> Prefix:
         """The tokens that can be the first one a member has in common with a similar set elsewhere.
 
         `shared` lists, in an order that all groups agree on, the tokens that occur elsewhere too. From a first common
         token on, only the member's remaining ones can be common, which limits the size of the partner (Xiao et al.,
-        2008). Each token comes with the smallest member that offers it and the largest partner that any allows.
+        2008).
         """
         rank_of = np.full(len(self.tokens), -1)
         rank_of[np.searchsorted(self.tokens, shared)] = np.arange(len(shared))
@@ -81,9 +95,14 @@ class TokenGroup:
         sizes = np.repeat(self.members.sizes, ranks.sizes)
         remaining = np.repeat(ranks.offsets[1:], ranks.sizes) - np.arange(len(sizes))
         early = 100 * remaining >= percent * sizes
-
-        smallest, largest_partner = np.full(len(shared), np.iinfo(np.int64).max), np.zeros(len(shared), np.int64)
-        np.minimum.at(smallest, ranks.values[early], sizes[early])
-        np.maximum.at(largest_partner, ranks.values[early], ((100 + percent) * remaining // percent - sizes)[early])
-        offered = largest_partner > 0
-        return shared[offered], smallest[offered], largest_partner[offered]
+        sizes, partners = sizes[early], ((100 + percent) * remaining // percent - sizes)[early]
+
+        order = np.argsort(ranks.values[early])
+        offered = ranks.values[early][order]
+        starts, _ = runs(offered)
+        return Prefix(
+            shared[offered[starts]],
+            np.minimum.reduceat(sizes[order], starts),
+            np.maximum.reduceat(partners[order], starts),
+            np.maximum.reduceat((partners - sizes)[order], starts),
+        )
