@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 LOADED_THROUGH = "loaded through"
 NEVER = -(2**62)
 COUNTED_FOR = "counted for day"
+# The loads of so many hours before the last one are counted again at the next intake.
+OPEN_HOURS = 48
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -66,7 +68,7 @@ def read_daily_counts(spark: SparkSession, rollup: str, first: date, last: date)
 def rebuild_rollup(spark: SparkSession, downloads: str, rollup: str) -> Written:
     """Replace a table of daily counts with those of all downloads. Later updates go on from their last load."""
     table, events = rollup_table(spark, rollup), read_downloads(spark, downloads)
-    marks = _note_last_load(events, _last_load(events), _last_load_receipts(table))
+    marks = _note_open_loads(events, _last_load(events), _open_loads(table))
     written = table.replace(plans.daily_counts(events), marks=marks)
     log.info("Wrote %d daily counts", written.rows)
     return written
@@ -80,36 +82,40 @@ def _last_load(downloads: DataFrame) -> int:
     return downloads.select(F.coalesce(F.unix_micros(F.max("loaded_at")), F.lit(NEVER))).first()[0]
 
 
-def _last_load_receipts(table: Table) -> Receipts:
-    return Receipts(table, "last_load", schemas.DAILY_DOWNLOADS)
+def _open_loads(table: Table) -> Receipts:
+    return Receipts(table, "open_loads", schemas.DAILY_DOWNLOADS)
 
 
-def _note_last_load(downloads: DataFrame, end: int, receipts: Receipts) -> Marks:
-    """Note the counts of the last load, of which more files may land. The next intake adds what it has grown by."""
-    receipts.prepare(plans.daily_counts(downloads.where(F.col("loaded_at") == _at(end))))
+def _is_open(last_load: int) -> Column:
+    return F.col("loaded_at") >= _at(last_load - OPEN_HOURS * dates.MICROS_PER_HOUR)
+
+
+def _note_open_loads(downloads: DataFrame, end: int, receipts: Receipts) -> Marks:
+    """Note the counts of the loads that may still get files. The next intake adds what they have grown by."""
+    receipts.prepare(plans.daily_counts(downloads.where(_is_open(end))))
     return {**receipts.marks, LOADED_THROUGH: end}
 
 
 def _new_counts(downloads: DataFrame, table: Table, through: date | None) -> tuple[DataFrame, Marks]:
     """The daily counts of what the table lacks of the loads through a day, or of all, and the marks of adding them."""
-    start = table.commit().marks.get(LOADED_THROUGH, NEVER)
-    unsettled = downloads if start == NEVER else downloads.where(F.col("loaded_at") >= _at(start))
+    start, receipts = table.commit().marks.get(LOADED_THROUGH, NEVER), _open_loads(table)
+    unsettled = downloads if start == NEVER else downloads.where(_is_open(start))
     unsettled = unsettled.where(dates.through_day("loaded_at", through)) if through else unsettled
-    receipts = _last_load_receipts(table)
-    newer = plans.daily_counts(unsettled.where(F.col("loaded_at") > _at(start)))
+    is_newer, end = F.col("loaded_at") > _at(start), _last_load(unsettled)
+    counts = plans.daily_counts(unsettled.where(is_newer))
+    if end < start:
+        return counts, {}
     if receipts.issued:
-        recounted = plans.daily_counts(unsettled.where(F.col("loaded_at") == _at(start)))
-        grown = plans.daily_count_changes(receipts.latest(), recounted)
-        newer = plans.add_daily_counts(newer, grown.select(*plans.DAY_KEY, F.col("downloads_added").alias("downloads")))
-    end = _last_load(unsettled)
-    return newer, _note_last_load(unsettled, end, receipts) if end != NEVER else {}
+        grown = plans.daily_count_changes(receipts.latest(), plans.daily_counts(unsettled.where(~is_newer)))
+        counts = plans.add_daily_counts(counts, grown.select(*plans.DAY_KEY, "downloads_added").toDF(*counts.columns))
+    return counts, _note_open_loads(unsettled, end, receipts)
 
 
 def update_rollup(spark: SparkSession, downloads: str, rollup: str, loaded_through: date | None = None) -> Written:
     """Add the downloads that were loaded since the last update, however old they are, to the daily counts.
 
     Only the months that they fall into are rewritten, and repeating an update adds nothing. It may run at any time,
-    also while a load is still landing; a load must only be complete before a later one begins to land.
+    also while loads are landing: their files may come in any order, up to `OPEN_HOURS` behind the newest load.
     """
     table = rollup_table(spark, rollup)
     new_counts, marks = _new_counts(read_downloads(spark, downloads), table, loaded_through)

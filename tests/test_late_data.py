@@ -14,12 +14,13 @@ from libgauge.plans import mart as mart_plans
 from libgauge.sources.table import Table
 from tests.support import bag, crashing_before_commit, download, entry, frame, response, snapshot, utc, write_parquet
 
-# Files of downloads in order of arrival: half a load, its other half, and later loads of the same and the next day.
+# Files of downloads in order of arrival: half a load, its other half, later loads, and a straggler.
 FILES = [
     [download("p", "2025-06-23T05:10", "2025-06-23T06:00"), download("p", None, "2025-06-23T06:00")],
     [download("p", "2025-06-23T05:10", "2025-06-23T06:00"), download("p", "2023-01-01", "2025-06-23T06:00")],
     [download("p", None, "2025-06-23T06:00"), download("p", "2025-06-23T20:00", "2025-06-23T21:00")],
     [download("p", "2025-06-23T23:59", "2025-06-24T01:00")],
+    [download("p", "2025-06-22T01:00", "2025-06-22T02:00")],
 ]
 
 
@@ -68,7 +69,7 @@ def test_a_snapshot_in_the_morning_leaves_the_rest_of_its_day_to_the_next(spark,
     for _ in range(2):
         download_snapshots.snapshot_incrementally(spark, registry, feed, *tables, date(2025, 6, 30))
     assert bag(download_snapshots.dated_snapshot_table(spark, tables[1]).read()) == Counter(
-        [(date(2025, 6, 23), "lib", "p", 2, 1, 1), (date(2025, 6, 30), "lib", "p", 7, 4, 4)]
+        [(date(2025, 6, 23), "lib", "p", 2, 1, 1), (date(2025, 6, 30), "lib", "p", 8, 5, 5)]
     )
 
 

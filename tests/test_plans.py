@@ -109,8 +109,8 @@ def test_events_are_read_once_pruned_and_combined_before_shuffling(spark, regula
         request.getfixturevalue("as_if_huge")
     last_plan = executed_plan(QUERIES[name](spark, regular))
     plan = "\n".join([*written_plans, last_plan])
-    # A rollup also notes its last load, by a filter with which the scan skips all other loads.
-    [scan] = [scan for scan in event_scans(plan) if "EqualTo(loaded_at" not in scan.partition("PushedFilters")[2]]
+    # A rollup also notes its last loads, by a filter with which the scan skips all other loads.
+    [scan] = [scan for scan in event_scans(plan) if "GreaterThanOrEqual(loaded_at" not in scan]
     assert re.findall(r"(\w+):(?!struct)", scan.partition("ReadSchema: ")[2]) == EVENT_FIELDS[name].split()
     before_first_shuffle = plan.partition(scan)[0].rpartition("Exchange ")[2]
     assert "partial_" in before_first_shuffle
