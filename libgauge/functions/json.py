@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
+from libgauge.session import computed_once
+
 # An ISO 8601 date and time, with or without separators, and with `Z` or an offset; without either it is no instant.
 INSTANT_PATTERN = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 
@@ -26,11 +28,6 @@ JSON_TYPES = {
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column behind a generator, so that the optimizer cannot copy it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Add `text` as the variant `document`; it is null unless the whole text is one valid JSON value.
 

@@ -89,9 +89,8 @@ def sets_sharing_two(members: DataFrame) -> DataFrame:
     pairs = candidate_pairs(lists).distinct()
     for side in "ab":
         pairs = attach(pairs, lists.select("set", "ranked.member").toDF(f"set_{side}", side), [f"set_{side}"])
-    return pairs.select("set_a", "set_b", F.size(F.array_intersect("a", "b")).cast("bigint").alias("shared")).where(
-        "shared >= 2"
-    )
+    shared = F.size(F.array_intersect("a", "b")).cast("bigint")
+    return pairs.select("set_a", "set_b", shared.alias("shared")).where("shared >= 2")
 
 
 def member_lists(members: DataFrame) -> DataFrame:
@@ -113,13 +112,14 @@ def candidate_pairs(lists: DataFrame) -> DataFrame:
     with_later = firsts.where(F.col("first.sets") > WIDESPREAD_SETS).select(
         "set", "first", F.explode(F.slice("ranked.member", F.col("place") + 2, F.size("ranked"))).alias("second")
     )
-    sizes = materialize(with_later.groupBy("first", "second").agg(F.count("*").alias("size")).where("size > 1"))
-    costs = sizes.groupBy("first").agg(F.sum(F.pow("size", 2)).alias("cost"))
-    cheaper_alone = materialize(costs.where(F.col("cost") > F.pow("first.sets", 2)))
+    sizes = with_later.groupBy("first", "second").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = materialize(with_group_values(sizes, ["first"], cost=F.sum(F.pow("size", 2))))
+    is_costlier = F.col("cost") > F.pow("first.sets", 2)
 
+    in_twos = attach(with_later, sizes.where(~is_costlier), ["first", "second"])
+    cheaper_alone = sizes.where(is_costlier).groupBy("first").agg(F.max("cost").alias("cost"))
     alone = attach(firsts.select("set", "first"), cheaper_alone, ["first"], "left")
     alone = alone.where(F.isnotnull("cost") | (F.col("first.sets") <= WIDESPREAD_SETS))
-    in_twos = attach(with_later, attach(sizes, cheaper_alone, ["first"], "left_anti"), ["first", "second"])
     meetings = materialize(
         in_twos.select("set", "first.member", "second", "size").union(
             alone.select("set", "first.member", "first.member", "first.sets")

@@ -13,6 +13,7 @@ from libgauge.functions.arrays import array_sum, last_elements
 from libgauge.functions.text import is_blank
 from libgauge.operators.extremes import without_nulls
 from libgauge.schemas import ENDPOINTS
+from libgauge.session import computed_once
 
 # The snapshot's columns and the keys of the repository payload that fill them.
 COUNT_KEYS = {
@@ -49,7 +50,7 @@ def statistics_arrays(responses: DataFrame, endpoint: str, element: StructType)
 
 def latest_per_library(responses: DataFrame, value: Column) -> DataFrame:
     """Per library `name`, the `latest` non-null value among its responses. Ties go to the greatest request id."""
-    values = json.computed_once(without_nulls(responses, "library_name"), "value", value).where("value IS NOT NULL")
+    values = computed_once(without_nulls(responses, "library_name"), "value", value).where("value IS NOT NULL")
     latest = F.max_by("value", F.struct("collected_at", "request_id"))
     return values.groupBy(F.col("library_name").alias("name")).agg(latest.alias("latest"))
 
@@ -71,7 +72,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         json.with_document(rows, F.when(is_inspected, body))
         .withColumns({"fields": F.when(is_repo, _repo_fields()), "items": F.when(~is_repo, _statistics_items())})
         .withColumns({"values": _repo_values(), "totals": _totals()})
-        .transform(json.computed_once, "reason", F.when(is_inspected, _reason()))
+        .transform(computed_once, "reason", F.when(is_inspected, _reason()))
     )
 
     is_malformed = F.isnotnull("reason")
