@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from libgauge.llm.arrays import Ragged, find_sorted, mix, ranges, runs
 from libgauge.llm.rows import spark_type
 from libgauge.llm.text import AT_PUNCTUATION_TOO, portions, shingle_hashes, word_hashes
-from libgauge.session import materialize
+from libgauge.session import computed_once, materialize
 
 MATCH = pa.struct(
     {"item_id": pa.int64(), "item_shingles": pa.int64(), "shared_shingles": pa.int64(), "containment": pa.float64()}
@@ -141,7 +141,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: Containm
     for number in range(slices):
         of_slice = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).distinct()
         docs = materialize(docs) if number else docs
-        docs = docs.withColumn("matches", F.sort_array(F.concat("matches", _matches(of_slice, rule))))
+        docs = computed_once(docs, "matches", F.sort_array(F.concat("matches", _matches(of_slice, rule))))
     return docs
 
 

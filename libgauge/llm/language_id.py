@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from libgauge.llm.arrays import Ragged
 from libgauge.llm.text import char_ngrams, ids_and_texts, portions, readable
+from libgauge.session import computed_once
 
 UNDETERMINED = "und"
 ORDERS = range(1, 4)
@@ -94,7 +95,7 @@ def with_language(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.predict(texts[rows].to_pylist()) for rows in portions(texts)])
 
-    predicted = docs.withColumn("lang_pred", predict(readable("text")))
+    predicted = computed_once(docs, "lang_pred", predict(readable("text")))
     return predicted.withColumns({"lang_pred": F.col("lang_pred.lang"), "lang_score": F.col("lang_pred.score")})
 
 

@@ -58,14 +58,17 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, how completely, and which."""
+    """Every document that contains benchmark items, with how many, how completely, and which."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return with_benchmark_matches(docs, read_table(spark, folder, "benchmark")).select(
-        "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
-        F.size("matches").cast("bigint").alias("n_items"),
-        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
-        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    searched = with_benchmark_matches(docs, read_table(spark, folder, "benchmark"))
+    return (
+        searched.select("doc_id", F.inline("matches"))
+        .groupBy("doc_id")
+        .agg(
+            F.count("*").alias("n_items"),
+            F.max("containment").alias("containment"),
+            F.array_join(F.sort_array(F.collect_set("item_id")).cast("array<string>"), ",").alias("items"),
+        )
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from libgauge.llm.rows import spark_type
 from libgauge.llm.text import readable
+from libgauge.session import computed_once
 
 # Each kind of secret: a pattern whose last group is the secret, and the least length of that group.
 DETECTORS = {
@@ -108,7 +109,7 @@ def with_secrets(docs: DataFrame, max_unfolded: int = 2**25) -> DataFrame:
         found = (find_secrets(text.as_py(), max_unfolded) if look else [] for text, look in zip(texts, suspected))
         return pa.array(found, SECRETS)
 
-    return docs.withColumn("secrets", scan(readable("text")))
+    return computed_once(docs, "secrets", scan(readable("text")))
 
 
 def find_secrets(text: str, max_unfolded: int = 2**25) -> list[Secret]:

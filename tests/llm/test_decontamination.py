@@ -94,5 +94,6 @@ def test_empty_tables_extra_columns_and_no_shuffle(spark):
 def test_the_stored_documents(spark, regular):
     docs = [(row["doc_id"], row["text"]) for row in stored(regular, "documents")]
     leaks = Counter(key[0] for key in by_all_pairs(docs, [tuple(row.values()) for row in stored(regular, "benchmark")]))
-    report = bag(benchmark_contamination(spark, regular), "doc_id", "contaminated", "n_items")
-    assert leaks and report == {(doc_id, doc_id in leaks, leaks[doc_id]): 1 for doc_id, _ in docs}
+    report = bag(benchmark_contamination(spark, regular), "doc_id", "n_items")
+    assert leaks and report == dict.fromkeys(leaks.items(), 1)
+    assert physical_plan(benchmark_contamination(spark, regular)).count("ArrowEvalPython") == 1
