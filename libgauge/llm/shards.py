@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from libgauge.llm.arrays import mix, runs, sum_by_key
 from libgauge.session import shuffle_partitions
@@ -32,18 +31,18 @@ Entries = Sequence[np.ndarray]
 ShardWork = Callable[[int, int, Iterator[Entries]], Iterable[pa.RecordBatch]]
 
 
-def shard_count(spark: SparkSession, entries: int, per_shard: int = SHARD_ENTRIES) -> int:
+def shard_count(spark: SparkSession, entries: int) -> int:
     """Enough shards to keep each one small and every core busy."""
-    return max(math.ceil(entries / per_shard), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(entries / SHARD_ENTRIES), spark.sparkContext.defaultParallelism)
 
 
-def gathered(parts: Iterable[Entries], size: int = 2 * CHUNK_ENTRIES) -> Iterator[Entries]:
+def gathered(parts: Iterable[Entries]) -> Iterator[Entries]:
     """Join small runs of entries into ones that are worth dealing out."""
     waiting, count = [], 0
     for part in parts:
         waiting.append(part)
         count += max(map(len, part))
-        if count >= size:
+        if count >= 2 * CHUNK_ENTRIES:
             yield list(map(np.concatenate, zip(*waiting)))
             waiting, count = [], 0
     if waiting:
