@@ -1,16 +1,19 @@
 """Bloom filters that many tasks build together, one segment each."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from libgauge.llm.arrays import GOLDEN, mix
 from libgauge.llm.shards import PACKETS, Entries, for_each_shard, shard_count, to_packets
+from libgauge.operators.skew import attach
+from libgauge.session import materialize_measuring
 
 BYTES_PER_KEY = 2
 PROBES = 3
@@ -74,3 +77,20 @@ def seen_filter(keys: DataFrame, count: int, twice: bool = False) -> Broadcast:
     for shard, bits in segments.collect():
         whole.segments[shard] = np.frombuffer(bits, np.uint8)
     return spark.sparkContext.broadcast(whole)
+
+
+def attach_to_few(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `left` or `left_anti` join that shuffles only the rows whose first key passes a Bloom filter.
+
+    The rows are read twice, which for whole documents costs less than shuffling those without a match.
+    """
+    hashed = F.xxhash64(F.col(keys[0]).cast("string"))
+    per_key, counted = materialize_measuring(per_key, keys=F.count("*"))
+    known = seen_filter(per_key.select(hashed), counted["keys"])
+
+    @F.arrow_udf("boolean")
+    def may_match(hashes: pa.Array) -> pa.Array:
+        return pa.array(known.value.may_hold(hashes.to_numpy()))
+
+    joined = attach(rows.where(may_match(hashed)), per_key, keys, how)
+    return joined.unionByName(rows.where(~may_match(hashed)), allowMissingColumns=True)

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libgauge.llm.arrays import ranges
-from libgauge.llm.bloom import seen_filter
+from libgauge.llm.bloom import attach_to_few, seen_filter
 from libgauge.llm.text import WHITE_SPACE, portions, readable
-from libgauge.operators.skew import attach, attach_splitting, hot_keys
+from libgauge.operators.skew import attach_splitting, hot_keys
 from libgauge.session import materialize, materialize_measuring
 
 PORTION_BYTES = 2**23
@@ -77,7 +77,7 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     digest = F.unhex(F.sha2("key", 256)).alias("digest")
     repeated = materialize(holders.where(F.col("holders") >= rule.min_documents).select(digest, "keeper"))
     places = suspects.select(digest, *row_key, "number")
-    losses = materialize(
+    losses = (
         attach_splitting(places, repeated, ["digest"], hot_keys(places, ["digest"]))
         .where("doc_id != keeper")
         .groupBy(*row_key)
@@ -87,7 +87,7 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     rows = docs.select("doc_id", F.xxhash64(readable("text")).alias("version"), F.struct("*").alias("row"))
     shortened = _without_lines(F.col("row"), F.col("lines"), F.col("lost"))
     return (
-        attach(rows, losses, row_key, "left")
+        attach_to_few(rows, losses, row_key, "left")
         .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         .select(shortened.alias("row"))
         .select("row.*")
