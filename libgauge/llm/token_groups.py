@@ -47,36 +47,41 @@ class TokenGroup:
     def to_row(self) -> tuple[np.ndarray, ...]:
         return self.doc_ids, self.classes, self.members.sizes, self.tokens, self.members.values
 
-    def search(self, query: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """The members whose Jaccard similarity with the query reaches the percentage, and those similarities.
+    def qualifying(self, other: "TokenGroup", percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """The members that overlap the other group's union enough to be similar to one of its sets.
 
-        No member shares more with the query than the union does, so the group is opened only if that bound qualifies.
+        No set shares more with a member than its union does. Each member comes with a row of ones for the tokens that
+        it has, of those that both unions have.
         """
-        positions, in_union = find_sorted(self.tokens, query)
-        if 100 * np.count_nonzero(in_union) < percent * len(query):
-            return np.zeros(0, np.int64), np.zeros(0)
-        in_query = np.zeros(len(self.tokens), bool)
-        in_query[positions[in_union]] = True
-        shared = np.add.reduceat(in_query.take(self.members.values), self.members.offsets[:-1], dtype=np.int64)
-        united = self.members.sizes + len(query) - shared
-        similar = np.flatnonzero(100 * shared >= percent * united)
-        return similar, shared[similar] / united[similar]
+        _, is_common = find_sorted(other.tokens, self.tokens)
+        columns = Ragged(np.where(is_common, np.cumsum(is_common), 0).take(self.members.values), self.members.offsets)
+        bounds, sizes = np.add.reduceat(columns.values > 0, columns.offsets[:-1], dtype=np.int64), columns.sizes
+        smallest_union = sizes + np.maximum(other.members.sizes.min() - bounds, 0)
+        chosen = np.flatnonzero(100 * bounds >= percent * smallest_union)
+        holds = np.zeros((len(chosen), 1 + np.count_nonzero(is_common)))
+        holds[np.repeat(np.arange(len(chosen)), sizes[chosen]), columns.take(chosen).values] = 1
+        return chosen, holds[:, 1:]
 
     def links_to(self, other: "TokenGroup", percent: int, every_link: bool) -> Iterator[tuple[int, int, float]]:
-        """Search the other group, which may be this one, for each member; yield `(low id, high id, similarity)`.
+        """The links `(low id, high id, similarity)` to the other group, which is opened only if a member qualifies.
 
-        Unless `every_link` is wanted, each link merges two `classes`, and links inside a class are not looked for.
+        The other group may be this one. Unless `every_link` is wanted, each link merges two `classes`, and links
+        inside a class are left out.
         """
-        for member, doc_id in enumerate(self.doc_ids.tolist()):
-            own = self.classes[member]
-            if (other.classes == own).all():
-                continue
-            partners, similarities = other.search(self.tokens[self.members.row(member)], percent)
-            foreign = other.classes[partners] != own
-            for partner, similarity in zip(partners[foreign].tolist(), similarities[foreign].tolist()):
-                if (joined := other.classes[partner]) == own:
+        queries, of_queries = self.qualifying(other, percent)
+        if not len(queries):
+            return
+        partners, of_partners = (queries, of_queries) if other is self else other.qualifying(self, percent)
+        shared = of_queries @ of_partners.T
+        united = self.members.sizes[queries, None] + other.members.sizes[partners] - shared
+        is_similar = 100 * shared >= percent * united
+
+        for row in np.flatnonzero(is_similar.any(axis=1)):
+            doc_id, own = self.doc_ids[queries[row]], self.classes[queries[row]]
+            for column in np.flatnonzero(is_similar[row] & (other.classes[partners] != own)):
+                if (joined := other.classes[partners[column]]) == own:
                     continue
-                yield *sorted((doc_id, int(other.doc_ids[partner]))), similarity
+                yield *sorted((doc_id, other.doc_ids[partners[column]])), shared[row, column] / united[row, column]
                 if not every_link:
                     self.classes[self.classes == joined] = own
                     other.classes[other.classes == joined] = own
