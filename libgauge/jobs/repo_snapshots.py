@@ -1,24 +1,27 @@
 """Staging landed API responses: as repository snapshots, and as weekly commit series."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from libgauge import schemas
-from libgauge.jobs.staging import Staging, quarantine_table, run_marks
+from libgauge.jobs.staging import Staging, quarantine_table
+from libgauge.operators.skew import attach
 from libgauge.plans import commits, payloads
 from libgauge.session import cached, materialize
 from libgauge.sources.inputs import read_input
 from libgauge.sources.receipts import Receipts
-from libgauge.sources.table import Commit, Marks, Table, Written, by_month
+from libgauge.sources.table import Table, Written, by_month
 
 log = logging.getLogger(__name__)
 
+STAGED_KEY = ["run_id", "request_id"]
+
 
 class ConflictingResponses(ValueError):
     """Differing responses were landed for one call, so it is unknown which of them is true."""
@@ -30,17 +33,8 @@ def read_responses(spark: SparkSession, location: str, run_date: date | None = N
     return responses.where(F.col("run_date") == run_date) if run_date else responses
 
 
-def _of_runs(rows: DataFrame, runs: Sequence[date]) -> DataFrame:
-    return rows.where(F.col("run_date").isin([F.lit(str(run)).cast("date") for run in runs]))
-
-
-def _marks_of_runs(runs: Sequence[date]) -> Marks:
-    """A run that the strict job has staged is skipped by the lenient one, and stays open for the strict one."""
-    return {name: 1 for run in runs for name in (*run_marks(str(run)), f"strict run {run}")}
-
-
-def _staged_leniently(commit: Commit, run: date) -> bool:
-    return commit.has_reached(run_marks(str(run))) and not commit.has_reached(_marks_of_runs([run]))
+def _of_runs(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("run_id").isin(list(runs)))
 
 
 @contextmanager
@@ -58,16 +52,17 @@ def stage_repo_snapshots(
 ) -> Written:
     """Append one snapshot per answered request to repository staging, and quarantine malformed responses.
 
-    `run_date` picks one run out of the landed responses. A `run_id` that was staged before is skipped.
+    `run_date` picks one run out of the landed responses. Under one `run_id` a request is staged once: repeating the
+    run adds only the requests that have landed since, and renews the snapshots that late statistics complete.
     """
-    tables, marks = Staging(spark, staging), run_marks(run_id)
-    if tables.repo_snapshots.commit().has_reached(marks):
-        log.info("Repository snapshots of run %s are already staged", run_id)
-        return Written()
-    parsed = payloads.parse_responses(read_responses(spark, responses, run_date))
+    tables, parsed = Staging(spark, staging), payloads.parse_responses(read_responses(spark, responses, run_date))
     with cached(parsed), checked_requests(parsed) as requests:
         tables.quarantine.upsert(payloads.quarantined(parsed), payloads.RESPONSE_KEY)
-        written = tables.repo_snapshots.append(payloads.snapshots(requests), marks)
+        if run_id:
+            labelled = requests.withColumns({"run_id": F.lit(run_id), "is_strict": F.lit(False)})
+            written = _stage_once(tables.repo_snapshots, labelled, [run_id])
+        else:
+            written = tables.repo_snapshots.append(payloads.snapshots(requests))
     log.info("Staged %d repository snapshots", written.rows)
     return written
 
@@ -89,59 +84,66 @@ def stage_runs_strictly(spark: SparkSession, responses: str, staging: str) -> li
 
     The other runs are staged regardless. A run may land in parts, and staging ends up as if it had landed whole:
     late requests are added, a snapshot that late statistics complete is staged anew, and a late malformed payload
-    withdraws its run. A run that the lenient job has staged is left alone.
+    withdraws its run. A run's date is its run id, and what the lenient job has staged under it stays, once.
     """
     table, landed = Staging(spark, staging).repo_snapshots, read_responses(spark, responses)
     with checked_requests(payloads.parse_responses(landed)) as requests:
-        verdicts, commit = sorted(payloads.run_verdicts(landed, requests).collect()), table.commit()
-        failed = [run.run_date for run in verdicts if run.malformed_responses]
-        good = [run for run, *_ in verdicts if run not in failed and not _staged_leniently(commit, run)]
-        wanted = payloads.snapshots(_of_runs(requests, good), "run_date")
-        _withdraw_outdated(table, wanted, failed)
-        appended = _append_unstaged(table, wanted, good) if good else {}
+        verdicts = sorted(payloads.run_verdicts(landed, requests).collect())
+        good = [str(run.run_date) for run in verdicts if not run.malformed_responses]
+        failed = [str(run.run_date) for run in verdicts if run.malformed_responses]
+        labelled = requests.withColumns({"run_id": F.col("run_date").cast("string"), "is_strict": F.lit(True)})
+        written = _stage_once(table, labelled, good, failed)
 
     outcomes = []
     for run_date, live_requests, malformed, offender in verdicts:
         if malformed:
             log.error("Run %s failed: %d malformed responses, such as %s", run_date, malformed, offender)
-        status, rows = "FAILED" if malformed else "SUCCESS", appended.get(str(run_date), 0)
+        status, rows = "FAILED" if malformed else "SUCCESS", written.tally.get(str(run_date), 0)
         outcomes.append(RunOutcome(run_date, live_requests, malformed, status, rows, offender))
     return outcomes
 
 
-def _staged_strictly(table: Table) -> tuple[Receipts, DataFrame]:
-    """The receipts for the strict job's next change, and the snapshots that it has staged and not withdrawn."""
-    receipts = Receipts(table, "staged_requests", schemas.STAGED_REQUESTS)
-    balance = receipts.all().groupBy("run_date", *schemas.REQUEST_SNAPSHOTS.names).agg(F.sum("change").alias("change"))
-    return receipts, balance.where("change > 0").drop("change")
+def _stage_once(table: Table, requests: DataFrame, runs: Sequence[str], failed: Sequence[str] = ()) -> Written:
+    """Let staging hold one current snapshot per request of the `runs`, and no strict one of those that `failed`.
 
+    The tally has the rows that were written for each run.
+    """
+    wanted = payloads.snapshots(_of_runs(requests, runs), "run_id", "is_strict")
+    if _receipts(table).issued:
+        _withdraw_outdated(table, wanted, runs, failed)
+        wanted = wanted.join(_staged(table, runs), STAGED_KEY, "left_anti")
+    receipts = _receipts(table)
+    unstaged, count = receipts.prepare(wanted.withColumn("change", F.lit(1)))
+    if not count:
+        return Written()
+    per_run = Observation()
+    counted = unstaged.observe(per_run, *(F.count_if(F.col("run_id") == run).alias(run) for run in runs))
+    return replace(table.append(counted, receipts.marks), tally=per_run.get)
 
-def _withdraw_outdated(table: Table, wanted: DataFrame, failed: Sequence[date]) -> None:
+
+def _receipts(table: Table) -> Receipts:
+    return Receipts(table, "staged_requests", schemas.STAGED_REQUESTS)
+
+
+def _staged(table: Table, runs: Sequence[str]) -> DataFrame:
+    """The snapshots that these runs have staged and not withdrawn."""
+    changes = _of_runs(_receipts(table).all(), runs)
+    by_snapshot = changes.groupBy(*changes.drop("change").columns)
+    return by_snapshot.agg(F.sum("change").alias("change")).where("change > 0").drop("change")
+
+
+def _withdraw_outdated(table: Table, wanted: DataFrame, runs: Sequence[str], failed: Sequence[str]) -> None:
     """This rewrites staging, but only if a response has landed after the snapshot that it bears on was staged."""
-    receipts, staged = _staged_strictly(table)
-    if not receipts.issued:
-        return
-    superseded = staged.join(wanted, "request_id", "left_semi").select(*wanted.columns).subtract(wanted)
-    outdated = superseded.unionByName(_of_runs(staged, failed))
-    outdated, count = receipts.prepare(outdated.withColumn("change", F.lit(-1)))
+    current = wanted.drop("is_strict")
+    landed_again = _staged(table, runs).join(current, STAGED_KEY, "left_semi")
+    superseded = attach(landed_again, current, current.columns, "left_anti")
+    receipts = _receipts(table)
+    outdated, count = receipts.prepare(superseded.unionByName(_staged(table, failed)).withColumn("change", F.lit(-1)))
     if count:
         table.rewrite(lambda rows: rows.exceptAll(outdated.select(*rows.columns)), receipts.marks)
         log.warning("Withdrew %d snapshots that later responses have overtaken", count)
 
 
-def _append_unstaged(table: Table, wanted: DataFrame, runs: Sequence[date]) -> Mapping[str, int]:
-    """Returns the rows that were written for each run."""
-    receipts, staged = _staged_strictly(table)
-    unstaged = wanted.join(staged, "request_id", "left_anti") if receipts.issued else wanted
-    unstaged, count = receipts.prepare(unstaged.withColumn("change", F.lit(1)))
-    if not count:
-        return {}
-    per_run = Observation()
-    counts = [F.count_if(F.col("run_date") == str(run)).alias(str(run)) for run in runs]
-    table.append(unstaged.observe(per_run, *counts), {**receipts.marks, **_marks_of_runs(runs)})
-    return per_run.get
-
-
 def quarantine_responses(spark: SparkSession, responses: str, quarantine: str) -> dict[str, int]:
     """Rebuild a quarantine table from all landed responses. Returns the number of responses per reason."""
     malformed = payloads.quarantined(payloads.parse_responses(read_responses(spark, responses)))

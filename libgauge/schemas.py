@@ -133,7 +133,7 @@ QUARANTINED_RESPONSES = record(
     run_date=DAY,
 )
 REQUEST_SNAPSHOTS = record(request_id=TEXT, **types_of(REPO_SNAPSHOTS))
-STAGED_REQUESTS = record(run_date=DAY, **types_of(REQUEST_SNAPSHOTS), change=IntegerType())
+STAGED_REQUESTS = record(run_id=TEXT, is_strict=BooleanType(), **types_of(REQUEST_SNAPSHOTS), change=IntegerType())
 MERGED_REQUESTS = record(request_id=TEXT)
 FAILURE_ALERTS = record(
     **types_of(API_RESPONSES, "owner", "repo", "endpoint"),

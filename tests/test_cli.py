@@ -13,7 +13,7 @@ PROJECT = Path(__file__).resolve().parent.parent
 # These commands are run in the tests of catalog tables.
 ON_CATALOG_TABLES = ("refresh-catalog", "republish-mart")
 # These tables only record progress, and need not have rows.
-BOOKKEEPING = ("refresh_runs", "staged_requests", "open_loads")
+BOOKKEEPING = ("refresh_runs", "open_loads")
 
 # One command per line, in an order in which each finds what it needs. `{work}` is a new folder.
 SESSION = """

@@ -100,6 +100,16 @@ def test_a_strict_run_that_lands_in_parts_ends_as_if_it_had_landed_whole(spark,
     assert after(response("b", "contributors", "deliberately not JSON")) == ("FAILED", 2, 0, [old])
 
 
+def test_repeating_a_lenient_run_stages_what_has_landed_since(spark, land, staging):
+    parts = [response("a", "repo", {})], [response("b", "repo", {}), response("a", "contributors", [{"total": 5}])], []
+    written = [
+        repo_snapshots.stage_repo_snapshots(spark, land(schemas.API_RESPONSES, part), staging.folder, run_id="1.0").rows
+        for part in parts
+    ]
+    assert written == [1, 2, 0]
+    assert bag(staging.repo_snapshots.read(), "name", "total_commits") == {("a", 5): 1, ("b", None): 1}
+
+
 def test_the_strict_and_the_lenient_job_never_both_stage_a_run(spark, land, staging):
     landed = land(schemas.API_RESPONSES, [response("a", "repo", {}), response("b", "repo", {}, run="2025-06-16")])
     repo_snapshots.stage_repo_snapshots(spark, landed, staging.folder, date(2025, 6, 9), "2025-06-09")
@@ -107,6 +117,10 @@ def test_the_strict_and_the_lenient_job_never_both_stage_a_run(spark, land, stag
     repo_snapshots.stage_repo_snapshots(spark, landed, staging.folder, date(2025, 6, 16), "2025-06-16")
     assert bag(staging.repo_snapshots.read(), "name") == {("a",): 1, ("b",): 1}
 
+    land(schemas.API_RESPONSES, [response("a", "contributors", "deliberately not JSON")])
+    assert repo_snapshots.stage_runs_strictly(spark, landed, staging.folder)[0].status == "FAILED"
+    assert bag(staging.repo_snapshots.read(), "name") == {("a",): 1, ("b",): 1}
+
 
 @pytest.mark.parametrize("rule", [mart_plans.mart_rows, mart_plans.one_row_per_library])
 def test_a_merge_takes_in_whatever_was_staged_and_leaves_other_partitions_in_place(spark, staging, tmp_path, rule):
