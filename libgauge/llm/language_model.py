@@ -3,12 +3,13 @@
 The model grows with the corpus, so no machine holds it. It is a folder of Elias-Fano tries, sharded by the last two
 words of an n-gram (Brants et al., 2007), and the n-grams of the texts travel to the task that maps their shard.
 
-Each order is smoothed towards the one below with a Dirichlet prior, down to add-one unigrams:
+Each order is smoothed towards the one below, down to add-one unigrams:
 
-    P(w | u v) = (c(u v w) + b P(w | v)) / (c(u v) + b)        P(w | v) = (c(v w) + a P(w)) / (c(v) + a)
+    P(w | u v) = (c(u v w) + a(u v) P(w | v)) / (c(u v) + a(u v))        P(w | v) likewise towards P(w)
 
-The factor `b / (c(u v) + b)` is charged one word early, when `u v` is looked up as the end of the previous trigram.
-All that one word needs then lies on the single path `v, w, u` of one shard.
+The prior `a` of a context grows with a power of the count that its words' frequencies suggest, as the number of
+different words after it does. The factor `a(u v) / (c(u v) + a(u v))` is charged one word early, when `u v` is looked
+up as the end of the previous trigram. All that one word needs then lies on the single path `v, w, u` of one shard.
 
 Frequent words have ids from a bounded, broadcast list. All other words share one id inside n-grams, and divide its
 probability by their own exact counts, which are sharded like the tries. No n-gram and no word is pruned.
@@ -61,8 +62,8 @@ class NgramModel:
 
     folder: str
     shards: int
-    bigram_prior: float
-    trigram_prior: float
+    prior_scale: float
+    prior_power: float
     distinct_words: int
     words: np.ndarray
     counts: np.ndarray
@@ -98,6 +99,19 @@ class NgramModel:
         masses[RARE] += self.distinct_words - len(self.words)
         return masses / self.add_one_total
 
+    def prior(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+        """The prior of contexts of one or two ids."""
+        expected = self.counts[first] * (1.0 if second is None else self.unigrams[second])
+        return self.prior_scale * (expected + 1) ** self.prior_power
+
+    def after_one(self, v: np.ndarray, w: np.ndarray, pair_counts: np.ndarray | int) -> np.ndarray:
+        prior = self.prior(v)
+        return (pair_counts + prior * self.unigrams[w]) / (self.counts[v] + prior)
+
+    def as_context(self, u: np.ndarray, v: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
+        """The factor that every word after these pairs shares."""
+        return 1 / (1 + pair_counts / self.prior(u, v))
+
     def ids(self, words: np.ndarray) -> np.ndarray:
         positions = self._positions.get_indexer(words)
         return np.where(positions < 0, RARE, positions + FIRST_WORD)
@@ -111,8 +125,8 @@ def train_language_model(
     docs: DataFrame,
     folder: str | None = None,
     frequent_words: int = 2**18,
-    bigram_prior: float = 1_000.0,
-    trigram_prior: float = 100.0,
+    prior_scale: float = 4.0,
+    prior_power: float = 0.75,
 ) -> NgramModel:
     """Learn from the whole `text` of every row, and write the model to a new folder, by default in the shared one.
 
@@ -140,8 +154,8 @@ def train_language_model(
     model = NgramModel(
         folder=folder,
         shards=shard_count(spark, overall["total"] + rows),
-        bigram_prior=bigram_prior,
-        trigram_prior=trigram_prior,
+        prior_scale=prior_scale,
+        prior_power=prior_power,
         distinct_words=overall["distinct"],
         words=head["word"].to_numpy(),
         counts=np.append([overall["total"] - counts.sum(), rows], counts),
@@ -262,9 +276,9 @@ def _encode(model: NgramModel, kind: int, keys: np.ndarray, counts: np.ndarray)
 
     starts, sizes = runs(keys >> ID_BITS)
     v, w, pair_counts = keys[starts] >> 2 * ID_BITS, keys[starts] >> ID_BITS & ID_MASK, np.add.reduceat(counts, starts)
-    after_one = (pair_counts + model.bigram_prior * model.unigrams[w]) / (model.counts[v] + model.bigram_prior)
-    as_context = np.where(w == BOUNDARY, 1.0, model.trigram_prior / (pair_counts + model.trigram_prior))
-    after_two = counts / model.trigram_prior + np.repeat(after_one, sizes)
+    after_one = model.after_one(v, w, pair_counts)
+    as_context = np.where(w == BOUNDARY, 1.0, model.as_context(v, w, pair_counts))
+    after_two = counts / model.prior(keys & ID_MASK, keys >> 2 * ID_BITS) + np.repeat(after_one, sizes)
     return [
         *TrieLevel.of(v, w, len(model.counts)).parts(),
         PackedInts.of(_log10(after_one * as_context, QUANTUM_BITS)),
@@ -286,9 +300,9 @@ class _Trie:
         """Each trigram gets the value of the deepest node on its path."""
         keys, inverse = np.unique(asked, return_inverse=True)
         starts, sizes = runs(keys >> ID_BITS)
-        v, w, model = keys[starts] >> 2 * ID_BITS, keys[starts] >> ID_BITS & ID_MASK, self.model
+        v, w = keys[starts] >> 2 * ID_BITS, keys[starts] >> ID_BITS & ID_MASK
         pairs = self.pairs.find(v, w)
-        logs = _log10(model.bigram_prior * model.unigrams[w] / (model.counts[v] + model.bigram_prior), QUANTUM_BITS)
+        logs = _log10(self.model.after_one(v, w, 0), QUANTUM_BITS)
         logs[pairs >= 0] = self.pair_logs[pairs[pairs >= 0]]
 
         pairs, logs = np.repeat(pairs, sizes), np.repeat(logs, sizes)
@@ -316,7 +330,7 @@ def _ask(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> I
     """Send out each text's trigrams and rare words, and add up at once what the frequent words' counts settle."""
     model = shared.value
     unigram_logs = _log10(model.unigrams, SUM_BITS)
-    at_start = _log10(model.trigram_prior / (model.counts[BOUNDARY] + model.trigram_prior), SUM_BITS)
+    at_start = _log10(model.as_context(BOUNDARY, BOUNDARY, model.counts[BOUNDARY]), SUM_BITS)
     for ids, words in _words(batches):
         word_ids = model.ids(words.values)
         keys, is_rare = _trigrams(Ragged(word_ids, words.offsets)), word_ids == RARE

@@ -19,10 +19,11 @@ ROUNDING = 2.0 ** -(QUANTUM_BITS + 1)
 
 
 class PlainModel:
-    """Dirichlet-smoothed trigrams, computed word by word and without quantising."""
+    """Smoothed trigrams, computed word by word and without quantising."""
 
-    def __init__(self, texts: list[str | None], frequent_words: int, priors: tuple[float, float]):
-        self.priors, self.counts = priors, Counter(token for text in texts for token in [*words_of(text), END])
+    def __init__(self, texts: list[str | None], frequent_words: int, scale: float, power: float):
+        self.scale, self.power = scale, power
+        self.counts = Counter(token for text in texts for token in [*words_of(text), END])
         by_count = sorted((count for word, count in self.counts.items() if word != END), reverse=True)
         greatest_rare = max(by_count[frequent_words:], default=1)
         self.frequent = {word for word, count in self.counts.items() if count > greatest_rare} | {END}
@@ -36,10 +37,15 @@ class PlainModel:
         tokens = [END, END, *(word if word in self.frequent else RARE for word in words_of(text)), END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
+    def unigram(self, token: str) -> float:
+        return self.rare_share if token == RARE else (self.counts[token] + 1) / self.total
+
     def probability(self, trigram: tuple, word: str) -> float:
         of_word = (self.counts[word] + 1) / self.total
-        smoothed = of_token = self.rare_share if trigram[2] == RARE else of_word
-        for start, prior in zip((1, 0), self.priors):
+        smoothed = of_token = self.unigram(trigram[2])
+        expected_counts = {1: self.contexts[trigram[1:2]], 0: self.contexts[trigram[:1]] * self.unigram(trigram[1])}
+        for start, expected in expected_counts.items():
+            prior = self.scale * (expected + 1) ** self.power
             smoothed = (self.ngrams[trigram[start:]] + prior * smoothed) / (self.contexts[trigram[start:2]] + prior)
         return smoothed * of_word / of_token
 
@@ -60,8 +66,8 @@ def chained_text(seed: int, length: int) -> str:
 def test_scores_equal_the_formulas_up_to_quantisation(spark, frequent_words):
     training = [chained_text(seed, seed % 60) for seed in range(200)] + [None, chained_text(1, 1)]
     texts = training[:30] + [chained_text(seed, seed % 9) for seed in range(200, 300)] + [None, "never seen before"]
-    model = train_language_model(documents(spark, list(enumerate(training))), None, frequent_words, 5.0, 2.0)
-    plain = PlainModel(training, frequent_words, (5.0, 2.0))
+    model = train_language_model(documents(spark, list(enumerate(training))), None, frequent_words, 2.0, 0.5)
+    plain = PlainModel(training, frequent_words, 2.0, 0.5)
     rows = records(score_texts(documents(spark, list(enumerate(texts))), model).orderBy("doc_id"))
     assert len(model.words) <= frequent_words
     for row, text in zip(rows, texts, strict=True):
@@ -73,7 +79,7 @@ def test_scores_equal_the_formulas_up_to_quantisation(spark, frequent_words):
 
 
 def test_the_formulas_give_a_distribution_in_every_context():
-    plain = PlainModel([chained_text(seed, 50) for seed in range(50)], 12, (5.0, 2.0))
+    plain = PlainModel([chained_text(seed, 50) for seed in range(50)], 12, 2.0, 0.5)
     for context in [(END, END), ("w1", "w2"), (RARE, "w1"), ("w2", RARE)]:
         words = [*plain.counts, "unknown"]
         chances = (plain.probability((*context, word if word in plain.frequent else RARE), word) for word in words)
