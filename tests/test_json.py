@@ -43,6 +43,7 @@ def test_text_is_decoded_but_never_converted(spark):
 def test_an_instant_needs_a_real_date_a_time_and_a_zone(spark):
     instants = ['"2024-02-29T23:30:00Z"', '"2024-03-01T05:00:00+05:30"']
     instants += ['"2024-02-29T23:30Z"', '"2024-02-29T18:30:00.0-0500"']
+    instants += ['"2024-02-29T23:30:00,0Z"', '"20240229T233000Z"', '"20240301T0130+02"']
     others = ['"2024-02-29T23:30:00"', '"2024-02-29"', '"2023-02-29T00:00:00Z"']
     others += ['"2024-02-29T23:30:00Z\\n"', "1709249400"]
     expected = [utc("2024-02-29T23:30")] * len(instants) + [None] * len(others)
