@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libgauge.llm.arrays import Ragged, mix, runs
-from libgauge.llm.bloom import seen_filter
+from libgauge.llm.bloom import attach_to_few, seen_filter
 from libgauge.llm.rows import record_batches, spark_type
 from libgauge.llm.shards import PACKETS, Entries, for_each_shard, gathered, merged, shard_count, to_packets, totals
 from libgauge.llm.text import ids_and_texts, portions, shingle_hashes, word_hashes
@@ -104,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     """The rows, with all their columns, that have the least id of their similarity class or no id."""
     duplicates = similarity_classes(docs, rule).where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return attach(rows, materialize(duplicates), ["doc_id"], "left_anti").select("row.*")
+    return attach_to_few(rows, duplicates, ["doc_id"], "left_anti").select("row.*")
 
 
 def _join(docs: DataFrame, rule: Similarity, every_link: bool) -> JoinResult:
