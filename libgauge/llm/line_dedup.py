@@ -17,7 +17,7 @@ from libgauge.llm.arrays import ranges
 from libgauge.llm.bloom import attach_to_few, seen_filter
 from libgauge.llm.text import WHITE_SPACE, portions, readable
 from libgauge.operators.skew import attach_splitting, hot_keys
-from libgauge.session import materialize, materialize_measuring
+from libgauge.session import computed_once, materialize, materialize_measuring
 
 PORTION_BYTES = 2**23
 
@@ -85,13 +85,10 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     )
 
     rows = docs.select("doc_id", F.xxhash64(readable("text")).alias("version"), F.struct("*").alias("row"))
-    shortened = _without_lines(F.col("row"), F.col("lines"), F.col("lost"))
-    return (
-        attach_to_few(rows, losses, row_key, "left")
-        .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-        .select(shortened.alias("row"))
-        .select("row.*")
-    )
+    lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
+    joined = attach_to_few(rows, losses, row_key, "left").withColumn("lines", lines)
+    # Copied into a caller's filter, the text would be split again for each of its lines.
+    return computed_once(joined, "row", _without_lines(F.col("row"), F.col("lines"), F.col("lost"))).select("row.*")
 
 
 def _without_lines(row: Column, lines: Column, lost: Column) -> Column:

@@ -62,6 +62,14 @@ def test_without_any_label_only_texts_without_a_letter_are_rejected(spark, datas
     assert bag(corpus_pipeline.keep_identified_languages(spark, docs, dataset), "doc_id") == {(1,): 1}
 
 
+def test_a_text_of_very_many_lines_loses_its_repeated_one_in_linear_time(spark, dataset):
+    """Splitting this text once per line would not finish."""
+    own = "\n".join(map(str, range(300_000)))
+    docs = frame(spark, DOCUMENTS, [(1, f"{PASSAGE}\n{own}"), (2, PASSAGE), (3, PASSAGE)])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, dataset)
+    assert bag(kept, "doc_id", "text") == {(1, own): 1, (3, PASSAGE): 1}
+
+
 def test_an_empty_corpus(spark, dataset, tmp_path):
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, dataset).count() == 0
