@@ -137,8 +137,8 @@ def _withdraw_outdated(table: Table, wanted: DataFrame, runs: Sequence[str], fai
     current = wanted.drop("is_strict")
     landed_again = _staged(table, runs).join(current, STAGED_KEY, "left_semi")
     superseded = attach(landed_again, current, current.columns, "left_anti")
-    receipts = _receipts(table)
-    outdated, count = receipts.prepare(superseded.unionByName(_staged(table, failed)).withColumn("change", F.lit(-1)))
+    receipts, of_failed = _receipts(table), _staged(table, failed).where("is_strict")
+    outdated, count = receipts.prepare(superseded.unionByName(of_failed).withColumn("change", F.lit(-1)))
     if count:
         table.rewrite(lambda rows: rows.exceptAll(outdated.select(*rows.columns)), receipts.marks)
         log.warning("Withdrew %d snapshots that later responses have overtaken", count)
