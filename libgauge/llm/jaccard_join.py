@@ -227,9 +227,8 @@ def _groups(sets: DataFrame, rule: Similarity, every_link: bool) -> DataFrame:
     member_seats = _attach_evenly(followers, leaders, ["leader"]).select(
         "set_id", "leader", F.pmod("set_id", "blocks").alias("block"), F.lit(True).alias("is_member")
     )
-    leader_seats = leaders.select(
-        "leader", "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.lit(False)
-    )
+    # Sets that are each larger than a block leave most blocks empty, and those must not get a copy of the leader.
+    leader_seats = member_seats.select("leader", "block").distinct().select("leader", "leader", "block", F.lit(False))
     blocks = (
         attach(member_seats.union(leader_seats), sets.select("set_id", "doc_id", "shingles"), ["set_id"])
         .groupBy("leader", "block")
