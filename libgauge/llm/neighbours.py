@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by an inverted multi-index (Babenko and Lempitsky, 2012).
 
 Each half of a vector is quantised with a codebook of its own, and a cell is a pair of centroids. A query visits the
-cells in order of summed distance until it has met enough entries, and those are ranked by their true distance.
-How many entries are enough is measured against brute force, so the recall does not depend on a lucky setting.
+cells in order of summed distance until it has met enough different vectors, whose entries are then ranked by their
+true distance. How many are enough is measured against brute force, so the recall does not depend on a lucky setting.
 """
 
 import heapq
@@ -26,7 +26,7 @@ from libgauge.session import materialize, shuffle_partitions
 log = logging.getLogger(__name__)
 
 ENTRIES_PER_CELL = 8
-# This bounds what is broadcast: two codebooks, and one count for each pair of their centroids.
+# This bounds what is broadcast: two codebooks, and two counts for each pair of their centroids.
 MAX_CENTROIDS = 1_024
 KMEANS_STEPS = 15
 SHARD_VALUES = 2**22
@@ -70,10 +70,15 @@ class Codebooks:
 
 @dataclass(frozen=True)
 class CellLayout:
-    """The entries, thought of as lined up by cell and cut into equal shards. A crowded cell spans several shards."""
+    """The entries, thought of as lined up by cell and cut into equal shards. A crowded cell spans several shards.
+
+    Per cell, `sizes` counts the entries and `distinct` their different vectors. A search is measured in the latter,
+    so that the copies of one vector neither end it early nor make all other searches as deep as they are many.
+    """
 
     codebooks: Codebooks
     sizes: np.ndarray
+    distinct: np.ndarray
     shard_entries: int
 
     @cached_property
@@ -89,13 +94,13 @@ class CellLayout:
         return ((self.offsets[cells] + places) // self.shard_entries).astype(np.int32)
 
     def visits(self, query: np.ndarray, candidates: int | None) -> Iterator[tuple[int, np.ndarray | None]]:
-        """The shards with the query's nearest cells that hold `candidates` entries. None stands for all of either."""
+        """The shards with the query's nearest cells that hold `candidates` vectors. None stands for all of either."""
         if candidates is None:
             yield from ((shard, None) for shard in range(self.shards))
             return
         cells = []
         for cell in self.codebooks.traverse(query):
-            if size := self.sizes.item(cell):
+            if size := self.distinct.item(cell):
                 cells.append(cell)
                 if (candidates := candidates - size) <= 0:
                     break
@@ -107,7 +112,7 @@ class CellLayout:
     def depths(self, query: np.ndarray, cells: list[int]) -> list[int]:
         """The number of candidates at which the query is sure to visit each of these cells."""
         distances = np.add.outer(*self.codebooks.distances(query)).ravel()
-        return [int(self.sizes[distances <= distances[cell]].sum() - self.sizes[cell]) + 1 for cell in cells]
+        return [int(self.distinct[distances <= distances[cell]].sum() - self.distinct[cell]) + 1 for cell in cells]
 
 
 @dataclass(frozen=True)
@@ -141,14 +146,15 @@ class MultiIndex:
             return pa.array(shared.value.cells(_matrix(column, dimension)))
 
         entries = materialize(usable.withColumn("cell", cell_of("vector")))
-        counted = entries.groupBy("cell").count().toArrow()
-        sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
-        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        counted = entries.groupBy("cell").agg(F.count("*"), F.count_distinct(F.xxhash64("vector"))).toArrow()
+        cells, *counts = (column.to_numpy() for column in counted.columns)
+        sizes, distinct = np.zeros((2, len(codebooks.first) * len(codebooks.second)), np.int64)
+        sizes[cells], distinct[cells] = counts
         shard_entries = min(SHARD_VALUES // dimension, count // spark.sparkContext.defaultParallelism) + 1
-        return cls(entries, CellLayout(codebooks, sizes, shard_entries))
+        return cls(entries, CellLayout(codebooks, sizes, distinct, shard_entries))
 
     def search(self, queries: DataFrame, k: int, candidates: int | None) -> DataFrame:
-        """The `k` nearest of at least `candidates` entries for each query `(vec_id, embedding)`; None is brute force.
+        """Per query `(vec_id, embedding)`: the `k` nearest of `candidates` or more different vectors, or else of all.
 
         The result is `(query_id, rank, vec_id, score)`, where the score is the Euclidean distance in double precision
         and ties go to the smaller id. No query finds its own id. Queries are screened like the rows in `build`, and
@@ -198,7 +204,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
     """Build, calibrate and search a `MultiIndex`. `sample_recall` is what the calibration measured."""
     index = MultiIndex.build(vectors)
     candidates, reached = index.calibrate(queries, k, recall)
-    log.info("Ranking %d of %d entries per query gives a recall of %.3f", candidates, index.layout.sizes.sum(), reached)
+    log.info("Ranking %d of %d vectors gives a recall of %.3f", candidates, index.layout.distinct.sum(), reached)
     return index.search(queries, k, candidates).withColumn("sample_recall", F.lit(reached))
 
 
@@ -260,11 +266,24 @@ def _rerank(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterat
                 yield from record_batches(_nearest_in_shard(entries, of_kind, dimension, k), NEIGHBOUR, ROWS_PER_BATCH)
 
 
+def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Which entries can be among the `k` nearest of any query: of equal vectors, those with the `k + 1` least ids.
+
+    Ties go to the smaller id, and one of those ids may be the query's own.
+    """
+    _, copy_of = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
+    pairs, of_entries = np.unique(np.stack([copy_of, ids], axis=1), axis=0, return_inverse=True)
+    places = np.arange(len(pairs)) - np.repeat(*runs(pairs[:, 0]))
+    return places[of_entries.ravel()] <= k
+
+
 def _nearest_in_shard(
     entries: pa.RecordBatch, probes: Iterator[pa.RecordBatch], dimension: int, k: int
 ) -> Iterator[tuple]:
     ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
     vectors = _matrix(entries["vector"], dimension)
+    contends = _contenders(ids, vectors, k)
+    ids, cells, vectors = ids[contends], cells[contends], vectors[contends]
     for batch in probes:
         queries = zip(batch["vec_id"].to_pylist(), _matrix(batch["query"], dimension), batch["cells"])
         for query_id, query, wanted in queries:

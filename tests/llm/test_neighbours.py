@@ -67,6 +67,22 @@ def test_copies_of_one_vector_span_several_shards_and_tie_by_id(spark):
     assert sorted(bag(found)) == [(2, 1, 1, 0), (2, 2, 3, 0), (2, 3, 5, 0), (2, 4, 6, 0)]
 
 
+def test_copies_of_a_vector_do_not_use_up_the_candidates_of_the_queries_around_it(spark):
+    points = np.random.default_rng(3).normal(size=(1_000, 8)).astype(np.float32).tolist()
+    vectors = dict(enumerate(points + [[0.01] * 8] * 2_000))
+    rows = frame(spark, VECTORS, list(vectors.items()))
+    index, queries = MultiIndex.build(rows), rows.where("vec_id < 60")
+    candidates, _ = index.calibrate(queries, k=10, recall=0.99)
+    assert candidates < 500
+    assert recall_of(index.search(queries, 10, candidates), vectors, list(range(60))) >= 0.99
+
+
+def test_copies_that_share_the_id_of_the_query_do_not_hide_the_others(spark):
+    rows = frame(spark, VECTORS, [(1, [1.0, 2.0])] * 200 + [(number, [1.0, 2.0]) for number in (2, 2, 3, 4, 5)])
+    found = MultiIndex.build(rows).search(rows.where("vec_id = 1"), k=3, candidates=4)
+    assert sorted(bag(found)) == [(1, 1, 2, 0), (1, 2, 2, 0), (1, 3, 3, 0)]
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_stay_entries(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0], [1.0] * 10_000]
     rows = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (None, [1.0, 1.0]), *enumerate(unusable, start=3)]
