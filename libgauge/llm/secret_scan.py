@@ -2,8 +2,10 @@
 
 import binascii
 import bz2
+import html
 import lzma
 import re
+import struct
 import sys
 import unicodedata
 import zlib
@@ -39,13 +41,17 @@ PERCENT = r"%[0-9A-Fa-f]{2}"
 # Backslash escapes, character references, full-width and invisible characters, and UTF-8 inside decoded bytes.
 UNICODE = (
     r"""\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\["'/]|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};"""
+    r"|\\u\{[0-9A-Fa-f]{1,6}\}|%u[0-9A-Fa-f]{4}|&(?:quot|apos|amp|colon|equals|plus|sol|lowbar|period|percnt);"
     "|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]|[\xe2\xef][\x80-\xbf]{2}"
 )
+# In UTF-16 of either byte order, the twelve characters of the shortest secret have a zero byte between each two.
+UTF_16 = r"(?:[ -~]\x00){11}"
 # Each kind of escaping: what shows that a line uses it, and what is then replaced.
 ESCAPES = {
     "url": (PERCENT, PERCENT),
     "form": (rf"\+{PERCENT}|{PERCENT}\+", rf"{PERCENT}|\+"),
     "unicode": (UNICODE, UNICODE),
+    "utf-16": (UTF_16, r"\x00"),
 }
 
 DIGIT_64 = "[A-Za-z0-9+/_-]"
@@ -55,18 +61,24 @@ BASE64_RUN = re.compile(rf"(?<!{DIGIT_64})(?={DIGIT_64}{{16}})(?:{DIGIT_64}{{60,
 NOT_A_WORD = f"{DIGIT_64}[A-Z0-9]{DIGIT_64}{{7}}|{DIGIT_64}{{8}}[A-Z0-9]"
 URL_SAFE_DIGITS = str.maketrans("-_", "+/")
 
-# The first bytes of each compressed format.
+# The first bytes of each compressed format; for a deflated member of a zip archive, the fixed part of its header.
 MAGIC = re.compile(
     "(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)"
-    "|(?P<zstd>\\(\xb5/\xfd)"
+    "|(?P<zstd>\\(\xb5/\xfd)|(?P<zip>PK\x03\x04.{4}\x08\x00.{20})",
+    re.DOTALL,
 )
 DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+    "zip": partial(zlib.decompressobj, -zlib.MAX_WBITS),
 }
-WORTH_READING = re.compile(f"[\t-\r -~]{{12}}|(?:[\xe2\xef][\x80-\xbf]{{2}}[ -~]*){{2}}|{MAGIC.pattern}")
+PIECE_BYTES = 256
+WORTH_READING = re.compile(
+    f"[\t-\r -~]{{12}}|(?:[\xe2\xef][\x80-\xbf]{{2}}[ -~]*){{2}}|{UTF_16}|{MAGIC.pattern}", re.DOTALL
+)
 
 # A text that does not match this has nothing to find and nothing to unwrap.
 WORTH_SCANNING = "|".join([*(pattern for pattern, _ in [*DETECTORS.values(), *ESCAPES.values()]), NOT_A_WORD])
@@ -196,13 +208,15 @@ def _unescape(escape: str) -> str:
     if escape == "+":
         return " "
     if len(escape) == 1:
-        return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
+        return "" if unicodedata.category(escape) in ("Cc", "Cf") else unicodedata.normalize("NFKC", escape)
     if not escape.isascii():
         return escape.encode("latin-1").decode()
     if len(escape) == 2:
         return escape[1]
+    if escape[0] == "&" and escape[1] != "#":
+        return html.unescape(escape)
     is_decimal = escape.startswith("&#") and escape[2].isdigit()
-    return chr(min(int(escape.strip("%\\&#;uUxX"), 10 if is_decimal else 16), sys.maxunicode))
+    return chr(min(int(escape.strip("%\\&#;uUxX{}"), 10 if is_decimal else 16), sys.maxunicode))
 
 
 def _base64_layers(layer: str, start: int, end: int) -> Iterator[tuple[str, str, SpanMap]]:
@@ -219,21 +233,29 @@ def _base64_layers(layer: str, start: int, end: int) -> Iterator[tuple[str, str,
 def _decompressed_layers(layer: str, most: int) -> Iterator[tuple[str, str, SpanMap]]:
     data = memoryview(layer.encode("latin-1", "replace"))
     for magic in MAGIC.finditer(layer):
+        start = magic.start()
+        if magic.lastgroup == "zip":
+            # The header ends with the sizes of the name and the extra field, which stand before the member's data.
+            start = magic.end() + sum(struct.unpack_from("<HH", data, magic.end() - 4))
         try:
-            inner, unused = _decompress(magic.lastgroup, data[magic.start() :], most)
+            inner, used = _decompress(magic.lastgroup, data[start:], most)
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             continue
         if inner:
-            span = magic.start(), len(layer) - len(unused)
+            span = magic.start(), start + used
             yield magic.lastgroup, inner.decode("latin-1"), lambda *_, span=span: span
 
 
-def _decompress(name: str, data: memoryview, most: int) -> tuple[bytes, bytes]:
-    """At most so many bytes of the first stream in the data, and the data after that stream."""
-    if name in DECOMPRESSORS:
-        stream = DECOMPRESSORS[name]()
-        return stream.decompress(data, most), stream.unused_data
-    # Zstandard's reader can limit its output, but only its other decompressor tells where a stream ends.
-    inner = zstandard.ZstdDecompressor().stream_reader(data).read(most)
-    stream = zstandard.ZstdDecompressor().decompressobj()
-    return (stream.decompress(data), stream.unused_data) if len(inner) < most else (inner, b"")
+def _decompress(name: str, data: memoryview, most: int) -> tuple[bytearray, int]:
+    """The first stream in the data, unfolded until it ends or has `most` bytes, and how much of the data is its own.
+
+    A decompressor copies the input that it leaves over. So it is fed in pieces, and text that merely looks like the
+    start of a stream costs the same however much follows it.
+    """
+    stream, inner, used = DECOMPRESSORS[name](), bytearray(), 0
+    while used < len(data) and len(inner) < most and not stream.eof:
+        piece = data[used : used + PIECE_BYTES]
+        # Zstandard takes no limit, but unfolds one piece to about 8 MiB at most.
+        inner += stream.decompress(piece) if name == "zstd" else stream.decompress(piece, most - len(inner))
+        used += len(piece)
+    return inner, used - len(stream.unused_data) if stream.eof else len(data)

@@ -4,10 +4,14 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import lzma
+import random
 import re
+import zipfile
 import zlib
 from itertools import product
+from unittest.mock import Mock
 from urllib.parse import quote, quote_plus
 
 import pyarrow as pa
@@ -35,6 +39,7 @@ WRAPPERS = {
     "xz": lzma.compress,
     "zstd": zstandard.compress,
 }
+COMPRESSED = ["gzip", "zlib", "bzip2", "xz", "zstd"]
 FRAGMENTS = ["token", "API_Key", "ſecret", "to\u212aen", "passwd", "=", ":", " ", '"']
 FRAGMENTS += ["AKIA", "A1" * 8, "ab12" * 3, "\n", "😀"]
 ESCAPE_FRAGMENTS = ["%", "25", "%1f%8b%08", "\\u", "d800", "&#", "x41;", "\u200b", "ï¼", "+"]
@@ -84,6 +89,10 @@ def test_every_nesting_of_three_layers_is_unwrapped(outermost):
         ('{\\"token\\": \\"', "abcde\\u0066", '\\"}', ["unicode"]),
         ("&#116;oken&#x3d;", "abcdef", "&#32;", ["unicode"]),
         ("ｔｏｋｅｎ＝\u200b", "abc\u200bdef", "\u200b", ["unicode"]),
+        ("&quot;token&quot;&colon; &quot;", "abc&sol;def", "&quot;", ["unicode"]),
+        ("token&amp;#61;", "abcdef", "", ["unicode", "unicode"]),
+        ("token%u003D", "abcde\\u{66}", "", ["unicode"]),
+        ("\0".join("token=") + "\0", "\0".join("abcdef"), "\0", ["utf-16"]),
         ("dG9rZW49", "YWJjZGVm", "ICAg", ["base64"]),
         ("glued/dG9rZW49", "YWJjZGVm", "", ["base64"]),
         ("see ", base64.b64encode(gzip.compress(ASSIGNMENT)).decode().rstrip("="), " there", ["base64", "gzip"]),
@@ -99,6 +108,36 @@ def test_wrapped_and_url_safe_base64():
         assert [secret.kind for secret in scan(encoded.decode())] == ["access"]
 
 
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_the_shortest_secret_in_encoded_utf_16(encoding):
+    found = scan(base64.b64encode("token=abcdef".encode(encoding)).decode())
+    assert [(secret.kind, secret.layers) for secret in found] == [("assign", ["base64", "utf-16"])]
+
+
+def test_each_member_of_a_zip_archive_has_its_own_span():
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as members:
+        for name, content in {"a.env": ASSIGNMENT, "b.txt": b"nothing to see", "c.cfg": ACCESS_KEY.encode()}.items():
+            members.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    first, second = scan(base64.b64encode(archive.getvalue()).decode())
+    assert (first.kind, second.kind) == ("assign", "access") and first.end < second.start
+    assert first.layers == second.layers == ["base64", "zip"]
+
+
+@pytest.mark.parametrize("name", COMPRESSED)
+def test_a_stream_of_many_pieces_is_read_to_its_end_and_no_further(name):
+    stream = WRAPPERS[name](random.Random(1).randbytes(3_000) + b" " * 3_000 + ASSIGNMENT)
+    found = scan(WRAPPERS["url"](stream + b"." * 1_000).decode())
+    assert Secret("assign", 0, 3 * len(stream), ["url", name]) in found
+
+
+def test_formulae_that_look_like_compressed_data_are_not_each_read_to_the_end_of_the_line(monkeypatch):
+    decompress = Mock(side_effect=zlib.error)
+    monkeypatch.setitem(secret_scan.DECOMPRESSORS, "zlib", lambda: Mock(eof=False, decompress=decompress))
+    assert scan("%41 " + "x^2 + y " * 500) == []
+    assert max(len(call.args[0]) for call in decompress.call_args_list) <= secret_scan.PIECE_BYTES
+
+
 def test_the_same_data_is_reported_wherever_it_stands_and_plain_secrets_once():
     encoded = base64.b64encode(ASSIGNMENT).decode()
     found = scan(f"{encoded} {ACCESS_KEY} 100%25 {encoded}")
@@ -113,11 +152,17 @@ def test_nesting_has_no_limit_of_depth():
 
 
 def test_a_cycle_ends(monkeypatch):
-    monkeypatch.setattr(secret_scan, "_decompress", lambda name, data, most: (bytes(data), b""))
+    monkeypatch.setattr(secret_scan, "_decompress", lambda name, data, most: (bytes(data), len(data)))
     found = scan(base64.b64encode(b"\x1f\x8b\x08 " + ASSIGNMENT).decode())
     assert {secret.kind for secret in found} == {"assign"}
 
 
+@pytest.mark.parametrize("name", COMPRESSED)
+def test_no_format_is_unfolded_far_beyond_the_budget(name):
+    inner, _ = secret_scan._decompress(name, memoryview(WRAPPERS[name](b" " * 2**25)), 10**5)
+    assert 10**5 <= len(inner) < 2**24
+
+
 def test_a_decompression_bomb_is_reported_and_not_unpacked():
     bomb = base64.b64encode(bz2.compress(b" " * 10**7 + ASSIGNMENT)).decode()
     assert [secret.kind for secret in scan(bomb, max_unfolded=10**5)] == ["opaque"]
