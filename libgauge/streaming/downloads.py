@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from libgauge import schemas
 from libgauge.functions import dates
@@ -15,6 +16,7 @@ from libgauge.plans import download_activity as activity
 from libgauge.plans.download_counts import named, package_counts
 from libgauge.plans.registry import of_registered
 from libgauge.session import cached, materialize
+from libgauge.sources.files import Files
 from libgauge.sources.inputs import stream_input
 from libgauge.sources.table import Marks, Table, by_hash, by_month
 from libgauge.streaming.runner import CATCH_UP, Feed, Pace, start
@@ -24,8 +26,8 @@ from libgauge.streaming.runner import CATCH_UP, Feed, Pace, start
 class DownloadCountStream:
     """Keeps the three counts of every registered package current.
 
-    The counts live in Spark's state store, one row per project. The windows are part of that state, so a stream
-    belongs to one as-of date, and another date counts anew.
+    The counts live in Spark's state store, one row per project, so a package that is registered later starts with its
+    whole history. The windows are part of that state: a stream belongs to one as-of date, and another counts anew.
     """
 
     spark: SparkSession
@@ -34,13 +36,32 @@ class DownloadCountStream:
     @property
     def counts(self) -> Table:
         """One row per registered package with a download, as in download staging."""
-        return Table(self.spark, f"{self.folder}/counts", schemas.DOWNLOAD_SNAPSHOTS)
+        return Table(self.spark, f"{self.folder}/counts", schemas.DOWNLOAD_SNAPSHOTS, by_hash("pypi_name"))
 
     def start(self, downloads: str, registry: str, as_of: date, pace: Pace = CATCH_UP) -> StreamingQuery:
-        """Start counting the files in `downloads`, or go on where the last start stopped."""
+        """Start counting the files in `downloads`, or go on where the last start stopped, with the present registry."""
         events = stream_input(self.spark, downloads, schemas.FILE_DOWNLOADS, pace.files_per_batch)
-        changed = named(package_counts(events, as_of), read_registry(self.spark, registry))
-        return start(changed, self._store, f"{self.folder}/checkpoint-{as_of}", pace, mode="update")
+        entries, checkpoint = read_registry(self.spark, registry), f"{self.folder}/checkpoint-{as_of}"
+        self._follow_registry(entries, checkpoint)
+        return start(named(package_counts(events, as_of), entries), self._store, checkpoint, pace, mode="update")
+
+    def _follow_registry(self, entries: DataFrame, checkpoint: str) -> None:
+        """Batches bring only the packages with new downloads, so added, renamed and retired ones are settled first."""
+        if Files(self.spark).exists(f"{checkpoint}/commits/[0-9]*"):
+            known = self._counts_in_state(checkpoint)
+        elif self.counts.commit().version:
+            known = self.counts.read().drop("name")
+        else:
+            return
+        wanted, stored = materialize(named(known, entries)), self.counts.read()
+        if not wanted.subtract(stored).union(stored.subtract(wanted)).isEmpty():
+            self.counts.replace(wanted)
+
+    def _counts_in_state(self, checkpoint: str) -> DataFrame:
+        """The state gives its three counts the same name, so they are told apart by a cast, which goes by position."""
+        counts = F.col("value").cast(StructType([schemas.DOWNLOAD_SNAPSHOTS[name] for name in schemas.DOWNLOAD_COUNTS]))
+        state = self.spark.read.format("statestore").load(checkpoint)
+        return state.select("key.*", counts).toDF("pypi_name", "counts").select("pypi_name", "counts.*")
 
     def _store(self, changed: DataFrame, _: Marks) -> None:
         """A batch holds whole counts, not increments, so storing it twice does no harm."""

@@ -15,13 +15,13 @@ from libgauge.queries import quality_sql, streams_sql
 from libgauge.queries.common import AS_OF
 from libgauge.queries.common_sql import REGISTERED_DOWNLOADS
 from libgauge.queries.streams import LIVE_MART_COLUMNS
-from libgauge.schemas import API_RESPONSES, ENDPOINTS, FILE_DOWNLOADS, REPO_SNAPSHOTS
+from libgauge.schemas import API_RESPONSES, ENDPOINTS, FILE_DOWNLOADS, REGISTRY, REPO_SNAPSHOTS
 from libgauge.sources.inputs import Dataset
 from libgauge.sources.table import Table
 from libgauge.streaming.downloads import BurstStream, DownloadCountStream, FourWeekStream
 from libgauge.streaming.repositories import FailureAlertStream, MartStream, RepoSnapshotStream
 from libgauge.streaming.runner import Pace
-from tests.support import assert_matches_sql, bag, download, response, snapshot, write_parquet
+from tests.support import assert_matches_sql, bag, download, entry, response, snapshot, write_parquet
 
 FILES = 3
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -174,6 +174,30 @@ def test_a_batch_of_one_library_rewrites_one_partition_of_the_live_mart(spark, o
     assert bag(stream.mart.read(), "snapshots_seen") == {(1,): 29, (2,): 1}
 
 
+def test_a_download_of_one_package_rewrites_one_partition_of_the_counts(spark, tmp_path):
+    entries = [entry(n, f"lib{n}", f"p{n}") for n in range(30)]
+    registry = write_parquet(tmp_path / "registry.parquet", REGISTRY, entries)
+    stream, events = DownloadCountStream(spark, str(tmp_path)), [download(f"p{n}", "2025-06-10") for n in range(30)]
+
+    def start(source: str):
+        return stream.start(source, registry, AS_OF)
+
+    assert replaced_folders([stream.counts], start, tmp_path / "in", FILE_DOWNLOADS, events, events[:1]) == [1]
+    assert bag(stream.counts.read(), "total_downloads_alltime") == {(1,): 29, (2,): 1}
+
+
+@pytest.mark.parametrize("next_as_of", [AS_OF, date(2025, 7, 1)])
+def test_the_counts_follow_a_changed_registry_without_waiting_for_downloads(spark, tmp_path, next_as_of):
+    stream, landing = DownloadCountStream(spark, str(tmp_path)), tmp_path / "in"
+    events = [download(package, day) for package in "abc" for day in ("2023-01-01", "2025-01-01", "2025-06-10")]
+    write_parquet(landing / "0.parquet", FILE_DOWNLOADS, events)
+    for number, names in enumerate([{"a": "old", "b": "retired"}, {"a": "renamed", "c": "added"}]):
+        entries = [entry(place, name, package) for place, (package, name) in enumerate(names.items())]
+        registry = write_parquet(tmp_path / f"registry-{number}.parquet", REGISTRY, entries)
+        stream.start(str(landing), registry, next_as_of if number else AS_OF).awaitTermination()
+    assert bag(stream.counts.read()) == {("renamed", "a", 3, 1, 2): 1, ("added", "c", 3, 1, 2): 1}
+
+
 def test_a_recovery_rewrites_only_the_open_streaks_of_its_partition(spark, tmp_path):
     def call(repo: int, day: str, status: int) -> dict:
         return response(f"{repo} {day}", "repo", {}, status, f"2025-{day}", repo=str(repo))
