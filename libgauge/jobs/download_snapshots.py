@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ NEVER = -(2**62)
 COUNTED_FOR = "counted for day"
 # The loads of so many hours before the last one are counted again at the next intake.
 OPEN_HOURS = 48
+# Of the earlier loads it remembers only the number of rows, which shows whether a file has joined them since.
+CLOSED_ROWS = "rows of closed loads"
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -68,7 +71,7 @@ def read_daily_counts(spark: SparkSession, rollup: str, first: date, last: date)
 def rebuild_rollup(spark: SparkSession, downloads: str, rollup: str) -> Written:
     """Replace a table of daily counts with those of all downloads. Later updates go on from their last load."""
     table, events = rollup_table(spark, rollup), read_downloads(spark, downloads)
-    marks = _note_open_loads(events, _last_load(events), _open_loads(table))
+    marks = _note_loads(events, events, _last_load(events), _open_loads(table))
     written = table.replace(plans.daily_counts(events), marks=marks)
     log.info("Wrote %d daily counts", written.rows)
     return written
@@ -90,35 +93,47 @@ def _is_open(last_load: int) -> Column:
     return F.col("loaded_at") >= _at(last_load - OPEN_HOURS * dates.MICROS_PER_HOUR)
 
 
-def _note_open_loads(downloads: DataFrame, end: int, receipts: Receipts) -> Marks:
+def _closed_rows(downloads: DataFrame, last_load: int) -> int:
+    """Columnar files state their number of rows, so this reads no value of a closed load."""
+    return downloads.count() - downloads.where(_is_open(last_load)).count()
+
+
+def _note_loads(downloads: DataFrame, taken_in: DataFrame, end: int, receipts: Receipts) -> Marks:
     """Note the counts of the loads that may still get files. The next intake adds what they have grown by."""
-    receipts.prepare(plans.daily_counts(downloads.where(_is_open(end))))
-    return {**receipts.marks, LOADED_THROUGH: end}
+    receipts.prepare(plans.daily_counts(taken_in.where(_is_open(end))))
+    return {**receipts.marks, LOADED_THROUGH: end, CLOSED_ROWS: _closed_rows(downloads, end)}
 
 
-def _new_counts(downloads: DataFrame, table: Table, through: date | None) -> tuple[DataFrame, Marks]:
+def _new_counts(
+    downloads: DataFrame, table: Table, through: date | None, add: plans.AddCounts
+) -> tuple[DataFrame, Marks]:
     """The daily counts of what the table lacks of the loads through a day, or of all, and the marks of adding them."""
-    start, receipts = table.commit().marks.get(LOADED_THROUGH, NEVER), _open_loads(table)
-    unsettled = downloads if start == NEVER else downloads.where(_is_open(start))
-    unsettled = unsettled.where(dates.through_day("loaded_at", through)) if through else unsettled
+    reached, receipts = table.commit().marks, _open_loads(table)
+    start = reached.get(LOADED_THROUGH, NEVER)
+    known = downloads.where(dates.through_day("loaded_at", through)) if through else downloads
+    unsettled = known if start == NEVER else known.where(_is_open(start))
     is_newer, end = F.col("loaded_at") > _at(start), _last_load(unsettled)
     counts = plans.daily_counts(unsettled.where(is_newer))
     if end < start:
         return counts, {}
-    if receipts.issued:
-        grown = plans.daily_count_changes(receipts.latest(), plans.daily_counts(unsettled.where(~is_newer)))
-        counts = plans.add_daily_counts(counts, grown.select(*plans.DAY_KEY, "downloads_added").toDF(*counts.columns))
-    return counts, _note_open_loads(unsettled, end, receipts)
+    if CLOSED_ROWS in reached and (overdue := _closed_rows(downloads, start) - reached[CLOSED_ROWS]) > 0:
+        log.warning("Recounting all downloads, because %d have landed more than %d hours behind", overdue, OPEN_HOURS)
+        counts = plans.counts_lacking(table.read(), plans.daily_counts(known), add)
+    elif receipts.issued:
+        grown = plans.counts_lacking(receipts.latest(), plans.daily_counts(unsettled.where(~is_newer)))
+        counts = plans.add_daily_counts(counts, grown)
+    return counts, _note_loads(downloads, unsettled, end, receipts)
 
 
 def update_rollup(spark: SparkSession, downloads: str, rollup: str, loaded_through: date | None = None) -> Written:
     """Add the downloads that were loaded since the last update, however old they are, to the daily counts.
 
     Only the months that they fall into are rewritten, and repeating an update adds nothing. It may run at any time,
-    also while loads are landing: their files may come in any order, up to `OPEN_HOURS` behind the newest load.
+    also while loads are landing, and their files may come in any order. One that is more than `OPEN_HOURS` behind the
+    newest load costs a recount. It shows in the feed's number of rows, so deleting old files can hide it.
     """
     table = rollup_table(spark, rollup)
-    new_counts, marks = _new_counts(read_downloads(spark, downloads), table, loaded_through)
+    new_counts, marks = _new_counts(read_downloads(spark, downloads), table, loaded_through, plans.add_daily_counts)
     written = table.merge(new_counts, plans.add_daily_counts, marks)
     log.info("Rewrote %d months of daily counts", len(written.folders))
     return written
@@ -149,11 +164,10 @@ def snapshot_incrementally(
     if counts.commit().has_reached({COUNTED_FOR: dates.epoch_day(as_of) + 1}):
         raise ValueError(f"{ledger} already holds loads for a day after {as_of}")
 
-    new_counts, marks = _new_counts(read_downloads(spark, downloads), counts, as_of)
     dated_from = dates.month_start(dates.year_before(as_of))
-    folded = undated_or_before(dated_from)
-    entries = plans.ledger_entries(counts.read(folded), new_counts, dated_from)
-    counts.replace(entries, folded, {**marks, COUNTED_FOR: dates.epoch_day(as_of)})
+    add, folded = partial(plans.ledger_entries, dated_from=dated_from), undated_or_before(dated_from)
+    new_counts, marks = _new_counts(read_downloads(spark, downloads), counts, as_of, add)
+    counts.replace(add(counts.read(folded), new_counts), folded, {**marks, COUNTED_FOR: dates.epoch_day(as_of)})
 
     by_package = plans.package_counts_from_daily(counts.read(), as_of)
     dated = plans.named(by_package, read_registry(spark, registry), F.lit(as_of).alias("as_of"))

@@ -4,7 +4,7 @@ Every plan reads the events once and combines them before the first shuffle, so
 downloads costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,8 @@ from libgauge.functions.arrays import constant_array
 from libgauge.operators.skew import look_up
 from libgauge.plans.registry import name_of_package, of_registered, packages
 
+AddCounts = Callable[[DataFrame, DataFrame], DataFrame]
+
 MAX_PUSHED_PACKAGES = 200
 DAY_KEY = ("pypi_name", "download_day")
 
@@ -113,6 +115,11 @@ def add_daily_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
     return stored.unionByName(more).groupBy(*DAY_KEY).agg(F.sum("downloads").alias("downloads"))
 
 
+def counts_lacking(stored: DataFrame, recounted: DataFrame, add: AddCounts = add_daily_counts) -> DataFrame:
+    """What must be added to stored daily counts to reach a recount. No count is ever lowered."""
+    return add(stored.withColumn("downloads", -F.col("downloads")), recounted).where("downloads > 0")
+
+
 def daily_count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The days whose count has grown from one state of the daily counts to a later one."""
     both = before.withColumnRenamed("downloads", "before").unionByName(after, allowMissingColumns=True)

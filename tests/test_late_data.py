@@ -22,6 +22,8 @@ FILES = [
     [download("p", "2025-06-23T23:59", "2025-06-24T01:00")],
     [download("p", "2025-06-22T01:00", "2025-06-22T02:00")],
 ]
+# A file of a load that is weeks older than those.
+LONG_OVERDUE = [download("p", day, "2025-06-05") for day in ("2025-06-04", "2023-01-01", None)]
 
 
 @pytest.fixture
@@ -73,6 +75,27 @@ def test_a_snapshot_in_the_morning_leaves_the_rest_of_its_day_to_the_next(spark,
     )
 
 
+@pytest.mark.parametrize("first_job", [download_snapshots.rebuild_rollup, download_snapshots.update_rollup])
+def test_a_long_overdue_file_reaches_the_rollup_by_one_recount(spark, land, tmp_path, caplog, first_job):
+    rollup = download_snapshots.rollup_table(spark, str(tmp_path / "rollup"))
+    first_job(spark, land(schemas.FILE_DOWNLOADS, FILES[0] + FILES[1] + LONG_OVERDUE), rollup.location)
+    for rows in (LONG_OVERDUE + FILES[2], FILES[3]):
+        feed = land(schemas.FILE_DOWNLOADS, rows)
+        download_snapshots.update_rollup(spark, feed, rollup.location)
+        assert bag(rollup.read()) == bag(download_counts.daily_counts(download_snapshots.read_downloads(spark, feed)))
+    assert caplog.text.count("Recounting") == 1
+
+
+def test_a_long_overdue_file_counts_from_the_next_snapshot_on(spark, land, tmp_path):
+    registry = write_parquet(tmp_path / "registry.parquet", schemas.REGISTRY, [entry(1, "lib", "p")])
+    tables = str(tmp_path / "ledger"), str(tmp_path / "snapshots")
+    for as_of, rows in {date(2025, 6, 23): FILES[0] + FILES[1], date(2025, 6, 30): LONG_OVERDUE}.items():
+        download_snapshots.snapshot_incrementally(spark, registry, land(schemas.FILE_DOWNLOADS, rows), *tables, as_of)
+    assert bag(download_snapshots.dated_snapshot_table(spark, tables[1]).read()) == Counter(
+        [(date(2025, 6, 23), "lib", "p", 4, 2, 2), (date(2025, 6, 30), "lib", "p", 7, 3, 3)]
+    )
+
+
 def test_commit_weeks_of_a_run_that_lands_in_parts(spark, land, tmp_path):
     weeks = [{"week": int(utc("2025-06-01").timestamp()), "total": 4}]
     first, second = (response(request, "commit_activity", weeks, library_name="lib") for request in "ab")
