@@ -8,6 +8,8 @@ through. Rows that share a `doc_id` count as one document; a row without one is
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,29 @@ from libgauge.session import build_session, materialize
 # Naive Bayes is nearly certain after a few words, so a lower score means that a text holds next to no evidence.
 MIN_LANGUAGE_SCORE = 0.9
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Bound the batches of texts that go to Python, unless the session has a bound of its own. No result changes.
+
+    An executor holds each batch several times outside its heap, which at Spark's default size adds up to hundreds of
+    megabytes. The bound stays set, because the stage's rows are computed only when the caller writes them.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null or have no letter, and those whose language stays in doubt.
 
@@ -38,6 +62,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return predicted.where(is_identified).select("document.*")
 
 
+@in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the repeated lines and correct `n_chars`. A document that this leaves without a word goes."""
     others = F.struct("*").withField("text", F.lit("")).alias("others")
@@ -49,11 +74,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.select(document.alias("document")).select("document.*")
 
 
+@in_small_batches
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each class of documents that link at 80 % similarity of their five-word shingles."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold 80 % of the five-word shingles of an item of the dataset's `benchmark`."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
