@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from libgauge.session import materialize
 from tests.llm.support import assert_clashing_columns_survive, edited, prose, stored, with_clashing_columns
-from tests.support import bag, frame, records, write_parquet
+from tests.support import bag, frame, records, session_settings, write_parquet
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PASSAGE, ITEM = prose(1, 60), prose(2, 30)
@@ -80,3 +80,12 @@ def test_the_stored_documents(spark, regular):
     copies = Counter(doc_id for doc_id, _ in mixed)
     assert mixed == {(doc_id, copy): 1 for doc_id, count in copies.items() for copy in range(1, count + 1)}
     assert max(copies.values()) <= 3 and mixed.total() > 0.7 * len(stored(regular, "documents"))
+
+
+def test_batches_are_bounded_unless_the_session_has_its_own_bound(spark):
+    name = corpus_pipeline.BATCH_BYTES_SETTING
+    bound_in_stage = corpus_pipeline.in_small_batches(lambda session, *_: int(session.conf.get(name)))
+    with session_settings(spark, {name: "12345"}):
+        assert bound_in_stage(spark, None, "") == 12_345
+        spark.conf.unset(name)
+        assert bound_in_stage(spark, None, "") == corpus_pipeline.BATCH_BYTES
