@@ -38,14 +38,32 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the length of every run of equal values."""
+def runs(values: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of every run of equal values. A change in one of the `others` also ends a run."""
     is_start = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    for column in others:
+        is_start[1:] |= column[1:] != column[:-1]
     starts = np.flatnonzero(is_start)
     return starts, np.diff(starts, append=len(values))
 
 
+def groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows of non-negative integers, and where in it each group of equal rows starts.
+
+    Neighbouring columns share a sort key as far as their values fit into one.
+    """
+    keys, free = [], -1
+    for column in columns:
+        width = int(column.max(initial=0)).bit_length()
+        if width <= free:
+            keys[-1], free = keys[-1] << width | column, free - width
+        else:
+            keys, free = [*keys, column], 63 - width
+    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
+    return order, runs(*(key[order] for key in keys))[0]
+
+
 def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, and the sums of each array of values for them."""
     order = np.argsort(keys)

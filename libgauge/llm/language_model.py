@@ -11,12 +11,14 @@ The prior `a` of a context grows with a power of the count that its words' frequ
 different words after it does. The factor `a(u v) / (c(u v) + a(u v))` is charged one word early, when `u v` is looked
 up as the end of the previous trigram. All that one word needs then lies on the single path `v, w, u` of one shard.
 
-Frequent words have ids from a bounded, broadcast list. All other words share one id inside n-grams, and divide its
-probability by their own exact counts, which are sharded like the tries. No n-gram and no word is pruned.
+Every word seen at least twice has an id of its own. Ids go by falling count, so a small histogram tells the count of
+each. A bounded, broadcast list has the ids of the most frequent words; a trigram with other words first visits their
+shards of the vocabulary. Words seen once share an id inside n-grams, from which the model learns how unseen words
+behave. No n-gram and no word is pruned.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
 from functools import cached_property, partial
 
@@ -24,10 +26,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from libgauge.llm.arrays import Ragged, offsets_of, runs
+from libgauge.llm.arrays import Ragged, groups, mix, offsets_of, runs
 from libgauge.llm.elias_fano import EliasFano, PackedInts
 from libgauge.llm.ngram_trie import TrieLevel, map_parts, map_table, write_parts, write_table
 from libgauge.llm.shards import PACKETS, Entries, for_each_shard, gathered, merged, shard_count, to_packets, totals
@@ -35,30 +37,35 @@ from libgauge.llm.text import ids_and_texts, word_hashes
 from libgauge.session import materialize, materialize_measuring, scratch_folder
 from libgauge.sources.files import Files
 
-# Two ids are not words: the one that all rare words share, and the one before the start and at the end of a text.
-RARE, BOUNDARY, FIRST_WORD = 0, 1, 2
-ID_BITS = 21
-ID_MASK = 2**ID_BITS - 1
+# Three ids are not words: that of all words seen once, the one before the start and at the end of a text, and that of
+# all words never seen. Inside n-grams the last is read as the first.
+RARE, BOUNDARY, UNSEEN, FIRST_WORD = 0, 1, 2, 3
 
 # What a packet holds, and which kind of file answers it.
-NGRAMS, RARE_WORDS, FINISHED_SUMS = 0, 1, 2
-FILE_NAMES = {NGRAMS: "trie", RARE_WORDS: "rare-words"}
+NGRAMS, VOCABULARY, FINISHED_SUMS = 0, 1, 2
+FILE_NAMES = {NGRAMS: "trie", VOCABULARY: "vocabulary"}
 HEAD_FILE = "frequent-words.arrow"
 WRITTEN = "kind bigint, shard bigint"
 
 # Stored logarithms are quantised to multiples of 2**-6. Sums are kept in multiples of 2**-32, so that their order
 # does not matter.
 QUANTUM_BITS, SUM_BITS = 6, 32
-SUMS = ["n_tokens", "n_known", "frequent_unigrams", "rare_unigrams", "ngrams"]
+SUMS = ["n_tokens", "n_rare", "n_unseen", "unigrams", "ngrams"]
 NO_ID = -(2**63)
 
 # Estimates that only size the shards.
 BYTES_PER_WORD, BYTES_PER_NEW_WORD, SUMS_PER_TEXT = 6, 32, 64
 
+# Makes packets of the ids of texts and their trigrams.
+Deal = Callable[[np.ndarray, np.ndarray], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The small part of a model that every task needs: the frequent `words` in order of id, and the `counts` by id."""
+    """The small part of a model that every task needs: the frequent `words` in order of id, and the counts of all ids.
+
+    The ids from `first_ids[i]` to just before `first_ids[i + 1]` were each seen `counts[i]` times.
+    """
 
     folder: str
     shards: int
@@ -67,6 +74,7 @@ class NgramModel:
     distinct_words: int
     words: np.ndarray
     counts: np.ndarray
+    first_ids: np.ndarray
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
@@ -77,44 +85,45 @@ class NgramModel:
 
     def save(self) -> None:
         settings = {field.name: getattr(self, field.name) for field in fields(self) if field.type in (int, float)}
-        table = pa.table({"words": [self.words], "counts": [self.counts]}, metadata={"settings": json.dumps(settings)})
-        write_table(f"{self.folder}/{HEAD_FILE}", table)
+        arrays = {"words": [self.words], "counts": [self.counts], "first_ids": [self.first_ids]}
+        write_table(f"{self.folder}/{HEAD_FILE}", pa.table(arrays, metadata={"settings": json.dumps(settings)}))
 
     def file(self, kind: int, shard: int) -> str:
         return f"{self.folder}/{FILE_NAMES[kind]}-{shard % self.shards:06d}.arrow"
 
     @property
     def train_tokens(self) -> int:
-        return int(self.counts.sum())
+        return int(self.counts @ np.diff(self.first_ids))
 
     @property
     def add_one_total(self) -> int:
         """All training tokens, one more for each distinct one, and one for all unknown words."""
         return self.train_tokens + self.distinct_words + bool(self.counts[BOUNDARY]) + 1
 
-    @cached_property
-    def unigrams(self) -> np.ndarray:
-        """The probability of each id; that of `RARE` covers all rare and unknown words."""
-        masses = self.counts + 1
-        masses[RARE] += self.distinct_words - len(self.words)
-        return masses / self.add_one_total
+    def count(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+
+    def unigram(self, ids: np.ndarray) -> np.ndarray:
+        """The probability of each id; that of `RARE` covers all words seen once or never."""
+        return (self.count(ids) + 1 + (ids == RARE) * self.counts[RARE]) / self.add_one_total
 
     def prior(self, first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
         """The prior of contexts of one or two ids."""
-        expected = self.counts[first] * (1.0 if second is None else self.unigrams[second])
+        expected = self.count(first) * (1.0 if second is None else self.unigram(second))
         return self.prior_scale * (expected + 1) ** self.prior_power
 
     def after_one(self, v: np.ndarray, w: np.ndarray, pair_counts: np.ndarray | int) -> np.ndarray:
         prior = self.prior(v)
-        return (pair_counts + prior * self.unigrams[w]) / (self.counts[v] + prior)
+        return (pair_counts + prior * self.unigram(w)) / (self.count(v) + prior)
 
     def as_context(self, u: np.ndarray, v: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
         """The factor that every word after these pairs shares."""
         return 1 / (1 + pair_counts / self.prior(u, v))
 
     def ids(self, words: np.ndarray) -> np.ndarray:
+        """The id of each frequent word. Any other stays as the complement of its hash, which is negative."""
         positions = self._positions.get_indexer(words)
-        return np.where(positions < 0, RARE, positions + FIRST_WORD)
+        return np.where(positions < 0, ~words, positions + FIRST_WORD)
 
     @cached_property
     def _positions(self) -> pd.Index:
@@ -131,10 +140,11 @@ def train_language_model(
     """Learn from the whole `text` of every row, and write the model to a new folder, by default in the shared one.
 
     Words are split at white space, with A-Z lower-cased, and every text ends in one more token. A null text is an
-    empty one, and repeated rows count each time. At most `frequent_words` words get an id of their own.
+    empty one, and repeated rows count each time. The ids of at most `frequent_words` words are broadcast, which
+    saves shuffling and changes no score.
     """
-    if not 0 <= frequent_words <= ID_MASK - FIRST_WORD:
-        raise ValueError(f"Word ids have {ID_BITS} bits")
+    if frequent_words < 0:
+        raise ValueError("The number of frequent words cannot be negative")
     spark, files = docs.sparkSession, Files(docs.sparkSession)
     folder = files.qualified(folder or scratch_folder(spark, "language-model"))
     if files.exists(f"{folder}/{HEAD_FILE}"):
@@ -148,9 +158,9 @@ def train_language_model(
         distinct=F.count("*"),
         total=F.coalesce(F.sum("count"), F.lit(0)),
     )
-    is_rare = F.col("count") <= _greatest_rare_count(word_counts, frequent_words)
-    head = word_counts.where(~is_rare).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    counts = head["count"].to_numpy()
+    counts, sizes = _histogram(word_counts)
+    is_frequent = F.col("count") > int(counts[np.cumsum(sizes) > frequent_words].max(initial=1))
+    head = word_counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     model = NgramModel(
         folder=folder,
         shards=shard_count(spark, overall["total"] + rows),
@@ -158,17 +168,19 @@ def train_language_model(
         prior_power=prior_power,
         distinct_words=overall["distinct"],
         words=head["word"].to_numpy(),
-        counts=np.append([overall["total"] - counts.sum(), rows], counts),
+        counts=np.append([overall["distinct"] - sizes.sum(), rows, 0], counts),
+        first_ids=offsets_of(np.append([1] * FIRST_WORD, sizes)),
     )
     shared = spark.sparkContext.broadcast(model)
+    words = _ranked(word_counts.where(~is_frequent), word_shards).mapInArrow(partial(_deal_words, shared), PACKETS)
+    _write_shards(words, shared, VOCABULARY)
 
     # Trigrams are first added up by their own hash, so that a very common pair of words burdens no single task.
-    partial_counts = texts.mapInArrow(partial(_count_trigrams, shared), PACKETS)
+    count = partial(_count_trigrams, model.shards)
+    partial_counts = texts.mapInArrow(partial(_deal_trigrams, shared, 0, count), PACKETS)
+    partial_counts = partial_counts.union(_through_vocabulary(texts, shared, model.shards, count))
     trigrams = for_each_shard(partial_counts, model.shards, partial(_deal_by_pair, model.shards), PACKETS)
-    rare_words = word_counts.where(is_rare).mapInArrow(partial(_deal_rare_words, model.shards), PACKETS)
-    written = for_each_shard(trigrams.union(rare_words), model.shards, partial(_write_shard, shared), WRITTEN)
-    every_file = spark.range(model.shards).select(F.explode(F.lit(list(FILE_NAMES))), "id")
-    materialize(every_file.subtract(materialize(written)).mapInArrow(partial(_write_empty_shards, shared), WRITTEN))
+    _write_shards(trigrams, shared, NGRAMS)
     model.save()
     return model
 
@@ -189,13 +201,20 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     questions = texts.mapInArrow(partial(_ask, shared, shards), PACKETS)
+    questions = questions.union(_through_vocabulary(texts, shared, shards, partial(_deal_questions, shards)))
     answers = for_each_shard(questions, shards, partial(_answer, shared, sum_shards), PACKETS, whole=False)
+
+    # Words seen once or never divide the probability of their common id by their add-one counts.
+    chances = np.array([2 / model.add_one_total, 1 / model.add_one_total, model.unigram(RARE)])
+    of_rare, of_unseen, of_both = _log10(chances, SUM_BITS).tolist()
+    apart = F.col("n_rare") * of_rare + F.col("n_unseen") * of_unseen
+    as_one_word = (F.col("n_rare") + F.col("n_unseen")) * of_both
     return totals(answers, sum_shards, ["doc_id", *SUMS]).select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         "n_tokens",
-        "n_known",
-        ((F.col("frequent_unigrams") + F.col("rare_unigrams")) / 2**SUM_BITS).alias("base_score"),
-        ((F.col("ngrams") + F.col("rare_unigrams")) / 2**SUM_BITS).alias("score"),
+        (F.col("n_tokens") - F.col("n_unseen")).alias("n_known"),
+        ((F.col("unigrams") + apart) / 2**SUM_BITS).alias("base_score"),
+        ((F.col("ngrams") + apart - as_one_word) / 2**SUM_BITS).alias("score"),
     )
 
 
@@ -215,10 +234,19 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Ragg
 
 
 def _trigrams(word_ids: Ragged) -> np.ndarray:
-    """For each token `w` after `u v`, the end of each text included: the key with the ids `v, w, u`."""
+    """For each token `w` after `u v`, the end of each text included: a column with the ids `v, w, u`."""
     tokens = np.insert(word_ids.values, np.append([0, 0], word_ids.offsets[1:]), BOUNDARY)
     u, v, w = tokens[:-2], tokens[1:-1], tokens[2:]
-    return (v << ID_BITS | w) << ID_BITS | np.where(v == BOUNDARY, BOUNDARY, u)
+    return np.stack([v, w, np.where(v == BOUNDARY, BOUNDARY, u)])
+
+
+def _in_ngrams(ids: np.ndarray) -> np.ndarray:
+    return np.where(ids == UNSEEN, RARE, ids)
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of two numbers. It only chooses a shard, so different pairs may share it."""
+    return mix(first).view(np.int64) ^ second
 
 
 def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,37 +255,104 @@ def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield to_packets(distinct, shards, [distinct, counts])
 
 
-def _greatest_rare_count(word_counts: DataFrame, frequent_words: int) -> int:
-    """The count that at most `frequent_words` words exceed. Words seen once are always rare, to stand for unseen ones.
+def _histogram(word_counts: DataFrame) -> Entries:
+    """The counts above one in falling order, and how many words have each.
 
     Among `n` tokens there are fewer than `sqrt(2 n)` different counts.
     """
-    histogram = word_counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    histogram = histogram.sort_by([("count", "descending")])
-    beyond = np.cumsum(histogram["words"].to_numpy()) > frequent_words
-    return int(histogram["count"].to_numpy()[beyond].max(initial=1))
+    histogram = word_counts.where(F.col("count") > 1).groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    return [column.to_numpy() for column in histogram.sort_by([("count", "descending")]).columns]
 
 
-def _count_trigrams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ranked(word_counts: DataFrame, buckets: int) -> DataFrame:
+    """Add each repeated word's rank among those of equal count. Buckets spread a common count over many tasks."""
+    repeated = word_counts.where(F.col("count") > 1).withColumn("bucket", F.col("word") % buckets)
+    sizes = repeated.groupBy("count", "bucket").agg(F.count("*").alias("size"))
+    ends = sizes.withColumn("end", F.sum("size").over(Window.partitionBy("count").orderBy("bucket")))
+    rank = F.col("end") - F.row_number().over(Window.partitionBy("count", "bucket").orderBy("word"))
+    ranked = repeated.join(ends, ["count", "bucket"]).select("word", "count", rank.alias("rank"))
+    return ranked.union(word_counts.where(F.col("count") == 1).withColumn("rank", F.lit(0)))
+
+
+def _deal_words(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = shared.value
-    for _, words in _words(batches):
-        keys, counts = np.unique(_trigrams(Ragged(model.ids(words.values), words.offsets)), return_counts=True)
-        yield to_packets(keys, model.shards, [keys, counts])
+    for words, counts, ranks in gathered([column.to_numpy() for column in batch.columns] for batch in batches):
+        first_ids = model.first_ids[FIRST_WORD + np.searchsorted(-model.counts[FIRST_WORD:], -counts)]
+        yield to_packets(words, model.shards, [words, np.where(counts > 1, first_ids + ranks, RARE)], VOCABULARY)
+
+
+def _through_vocabulary(texts: DataFrame, shared: Broadcast, shards: int, deal: Deal) -> DataFrame:
+    """Complete the trigrams for which the frequent words' ids do not suffice, and `deal` them out.
+
+    Each of three shuffles supplies one id, and a trigram joins in as late as it can. The texts are read again for
+    each, so that no trigram passes through a shuffle that it does not need.
+    """
+    by_word, packets = partial(_deal_by_word, shards), None
+    for lacking, onward in (3, by_word), (2, by_word), (1, deal):
+        joining = texts.mapInArrow(partial(_deal_trigrams, shared, lacking, by_word), PACKETS)
+        packets = joining if packets is None else packets.union(joining)
+        packets = for_each_shard(packets, shards, partial(_supply_id, shared, onward), PACKETS, whole=False)
+    return packets
+
+
+def _deal_trigrams(
+    shared: Broadcast, lacking: int, deal: Deal, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Deal out the trigrams in which exactly `lacking` words are not among the frequent ones."""
+    for ids, words in _words(batches):
+        trigrams = _trigrams(Ragged(shared.value.ids(words.values), words.offsets))
+        chosen = np.flatnonzero((trigrams < 0).sum(axis=0, dtype=np.int8) == lacking)
+        yield deal(np.repeat(ids, words.sizes + 1)[chosen], trigrams.take(chosen, axis=1))
+
+
+def _rotated(trigrams: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return np.take_along_axis(trigrams, (np.arange(3)[:, None] + steps) % 3, axis=0)
+
+
+def _deal_by_word(shards: int, ids: np.ndarray, trigrams: np.ndarray) -> pa.RecordBatch:
+    """Send each trigram to its first word without an id. Of a run that asks for the same word, the first names it."""
+    places = (trigrams < 0).argmax(axis=0)
+    words, *others = _rotated(trigrams, places)
+    named = np.where(np.diff(words, prepend=0) == 0, 0, words)
+    return to_packets(~words, shards, [ids, places, named, *others], VOCABULARY)
+
+
+def _supply_id(
+    shared: Broadcast, deal: Deal, _kind: int, shard: int, chunks: Iterator[Entries]
+) -> Iterator[pa.RecordBatch]:
+    vocabulary = _Vocabulary(shared.value, shard)
+    for ids, places, named, *others in chunks:
+        word_ids = vocabulary.ids(~named[named < 0])[np.cumsum(named < 0) - 1]
+        yield deal(ids, _rotated(np.stack([word_ids, *others]), -places))
+
+
+def _sum_by_trigram(v: np.ndarray, w: np.ndarray, u: np.ndarray, counts: np.ndarray) -> Entries:
+    order, starts = groups(v, w, u)
+    firsts = order[starts]
+    return [v[firsts], w[firsts], u[firsts], np.add.reduceat(counts[order], starts)]
+
+
+def _count_trigrams(shards: int, ids: np.ndarray, trigrams: np.ndarray) -> pa.RecordBatch:
+    v, w, u, counts = _sum_by_trigram(*trigrams, np.ones_like(ids))
+    return to_packets(_paired(_paired(v, w), u), shards, [v, w, u, counts])
 
 
 def _deal_by_pair(shards: int, _kind: int, _shard: int, chunks: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
-    keys, counts = merged(chunks)
-    yield to_packets(keys >> ID_BITS, shards, [keys, counts], NGRAMS)
+    v, w, u, counts = merged(chunks, _sum_by_trigram)
+    yield to_packets(_paired(v, w), shards, [v, w, u, counts], NGRAMS)
 
 
-def _deal_rare_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, counts in gathered([column.to_numpy() for column in batch.columns] for batch in batches):
-        yield to_packets(words, shards, [words, counts], RARE_WORDS)
+def _write_shards(packets: DataFrame, shared: Broadcast, kind: int) -> None:
+    shards = shared.value.shards
+    written = for_each_shard(packets, shards, partial(_write_shard, shared), WRITTEN)
+    every_file = packets.sparkSession.range(shards).select(F.lit(kind), "id")
+    materialize(every_file.subtract(materialize(written)).mapInArrow(partial(_write_empty_shards, shared), WRITTEN))
 
 
 def _write_shard(shared: Broadcast, kind: int, shard: int, chunks: Iterable[Entries]) -> Iterator[pa.RecordBatch]:
     model = shared.value
-    write_parts(model.file(kind, shard), _encode(model, kind, *merged(chunks)))
+    parts = _Trie.encode(model, chunks) if kind == NGRAMS else _Vocabulary.encode(chunks)
+    write_parts(model.file(kind, shard), parts)
     yield pa.record_batch({"kind": [kind], "shard": [shard]})
 
 
@@ -265,26 +360,7 @@ def _write_empty_shards(shared: Broadcast, batches: Iterator[pa.RecordBatch]) ->
     """Every shard has its files, so that a lost one is an error and not a wrong score."""
     for batch in batches:
         for kind, shard in zip(*batch.to_pydict().values()):
-            yield from _write_shard(shared, kind, shard, [np.zeros((2, 0), np.int64)])
-
-
-def _encode(model: NgramModel, kind: int, keys: np.ndarray, counts: np.ndarray) -> list[PackedInts]:
-    """The content of a shard's file, from its distinct keys in order and their counts."""
-    if kind == RARE_WORDS:
-        words = EliasFano.of(np.append(0, keys))
-        return [words.low, words.high, PackedInts.of(np.append(0, counts))]
-
-    starts, sizes = runs(keys >> ID_BITS)
-    v, w, pair_counts = keys[starts] >> 2 * ID_BITS, keys[starts] >> ID_BITS & ID_MASK, np.add.reduceat(counts, starts)
-    after_one = model.after_one(v, w, pair_counts)
-    as_context = np.where(w == BOUNDARY, 1.0, model.as_context(v, w, pair_counts))
-    after_two = counts / model.prior(keys & ID_MASK, keys >> 2 * ID_BITS) + np.repeat(after_one, sizes)
-    return [
-        *TrieLevel.of(v, w, len(model.counts)).parts(),
-        PackedInts.of(_log10(after_one * as_context, QUANTUM_BITS)),
-        *TrieLevel.of(np.repeat(np.arange(len(starts)), sizes), keys & ID_MASK, len(starts)).parts(),
-        PackedInts.of(_log10(after_two * np.repeat(as_context, sizes), QUANTUM_BITS)),
-    ]
+            yield from _write_shard(shared, kind, shard, [np.zeros((4 if kind == NGRAMS else 2, 0), np.int64)])
 
 
 class _Trie:
@@ -292,56 +368,96 @@ class _Trie:
 
     def __init__(self, model: NgramModel, shard: int):
         parts = map_parts(model.file(NGRAMS, shard))
-        self.model = model
+        self.model, self.roots = model, TrieLevel.from_parts(parts)
         self.pairs, self.pair_logs = TrieLevel.from_parts(parts), next(parts)
         self.triples, self.triple_logs = TrieLevel.from_parts(parts), next(parts)
 
+    @staticmethod
+    def encode(model: NgramModel, chunks: Iterable[Entries]) -> list[PackedInts]:
+        """The content of a shard's file, from its trigrams and their counts."""
+        v, w, u, counts = merged(chunks, _sum_by_trigram)
+        starts, sizes = runs(v, w)
+        v, w, pair_counts = v[starts], w[starts], np.add.reduceat(counts, starts)
+        after_one = model.after_one(v, w, pair_counts)
+        as_context = np.where(w == BOUNDARY, 1.0, model.as_context(v, w, pair_counts))
+        after_two = counts / model.prior(u, np.repeat(v, sizes)) + np.repeat(after_one, sizes)
+        roots, root_sizes = runs(v)
+        return [
+            *TrieLevel.of(np.zeros_like(roots), v[roots], 1).parts(),
+            *TrieLevel.of(np.repeat(np.arange(len(roots)), root_sizes), w, len(roots)).parts(),
+            PackedInts.of(_log10(after_one * as_context, QUANTUM_BITS)),
+            *TrieLevel.of(np.repeat(np.arange(len(starts)), sizes), u, len(starts)).parts(),
+            PackedInts.of(_log10(after_two * np.repeat(as_context, sizes), QUANTUM_BITS)),
+        ]
+
     def look_up(self, asked: np.ndarray) -> dict[str, np.ndarray]:
-        """Each trigram gets the value of the deepest node on its path."""
-        keys, inverse = np.unique(asked, return_inverse=True)
-        starts, sizes = runs(keys >> ID_BITS)
-        v, w = keys[starts] >> 2 * ID_BITS, keys[starts] >> ID_BITS & ID_MASK
-        pairs = self.pairs.find(v, w)
+        """What each trigram adds to the sums of its text, with the unigram of its word if that is not frequent."""
+        words = asked[1]
+        unigrams, is_infrequent = np.zeros_like(words), words >= FIRST_WORD + len(self.model.words)
+        unigrams[is_infrequent] = _log10(self.model.unigram(words[is_infrequent]), SUM_BITS)
+
+        trigrams, ngrams = _in_ngrams(asked), np.empty_like(words)
+        order, starts = groups(*trigrams)
+        logs = self._logs(*trigrams.take(order[starts], axis=1)) << (SUM_BITS - QUANTUM_BITS)
+        ngrams[order] = np.repeat(logs, np.diff(starts, append=len(order)))
+        return {"n_rare": words == RARE, "n_unseen": words == UNSEEN, "unigrams": unigrams, "ngrams": ngrams}
+
+    def _logs(self, v: np.ndarray, w: np.ndarray, u: np.ndarray) -> np.ndarray:
+        """Each of the ordered trigrams gets the value of the deepest node on its path."""
+        starts, sizes = runs(v, w)
+        v, w = v[starts], w[starts]
+        firsts, root_sizes = runs(v)
+        roots = np.repeat(self.roots.find(np.zeros_like(firsts), v[firsts]), root_sizes)
+        pairs = np.full_like(roots, -1)
+        pairs[roots >= 0] = self.pairs.find(roots[roots >= 0], w[roots >= 0])
         logs = _log10(self.model.after_one(v, w, 0), QUANTUM_BITS)
         logs[pairs >= 0] = self.pair_logs[pairs[pairs >= 0]]
 
         pairs, logs = np.repeat(pairs, sizes), np.repeat(logs, sizes)
         deeper = np.flatnonzero(pairs >= 0)
-        triples = self.triples.find(pairs[deeper], keys[deeper] & ID_MASK)
+        triples = self.triples.find(pairs[deeper], u[deeper])
         logs[deeper[triples >= 0]] = self.triple_logs[triples[triples >= 0]]
-        return {"ngrams": logs[inverse] << (SUM_BITS - QUANTUM_BITS)}
+        return logs
 
 
-class _RareWords:
-    """One mapped shard of the words without an id, and their counts."""
+class _Vocabulary:
+    """One mapped shard of the words that are not frequent, and their ids."""
 
     def __init__(self, model: NgramModel, shard: int):
-        low, high, self.counts = map_parts(model.file(RARE_WORDS, shard))
-        self.words, self.total = EliasFano(low, high), model.add_one_total
+        low, high, self.word_ids = map_parts(model.file(VOCABULARY, shard))
+        self.words = EliasFano(low, high)
 
-    def look_up(self, asked: np.ndarray) -> dict[str, np.ndarray]:
+    @staticmethod
+    def encode(chunks: Iterable[Entries]) -> list[PackedInts]:
+        """The content of a shard's file, from its distinct words and their ids."""
+        hashes, word_ids = merged(chunks)
+        words = EliasFano.of(np.append(0, hashes))
+        return [words.low, words.high, PackedInts.of(np.append(UNSEEN, word_ids))]
+
+    def ids(self, asked: np.ndarray) -> np.ndarray:
         words, inverse = np.unique(asked, return_inverse=True)
         positions, is_known = self.words.successor(words)
-        counts = self.counts[positions * is_known]
-        return {"n_known": (counts > 0)[inverse], "rare_unigrams": _log10((counts + 1) / self.total, SUM_BITS)[inverse]}
+        return self.word_ids[positions * is_known][inverse]
+
+
+def _deal_questions(shards: int, ids: np.ndarray, trigrams: np.ndarray) -> pa.RecordBatch:
+    return to_packets(_paired(*_in_ngrams(trigrams[:2])), shards, [ids, *trigrams], NGRAMS)
 
 
 def _ask(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send out each text's trigrams and rare words, and add up at once what the frequent words' counts settle."""
+    """Send out each text's trigrams of frequent words, and add up at once what the frequent words' counts settle."""
     model = shared.value
-    unigram_logs = _log10(model.unigrams, SUM_BITS)
+    unigram_logs = _log10(model.unigram(np.arange(FIRST_WORD + len(model.words))), SUM_BITS)
     at_start = _log10(model.as_context(BOUNDARY, BOUNDARY, model.counts[BOUNDARY]), SUM_BITS)
     for ids, words in _words(batches):
-        word_ids = model.ids(words.values)
-        keys, is_rare = _trigrams(Ragged(word_ids, words.offsets)), word_ids == RARE
-        rare, n_rare = words.values[is_rare], Ragged(is_rare, words.offsets).reduce(np.add, np.int64)
-        yield to_packets(keys >> ID_BITS, shards, [np.repeat(ids, words.sizes + 1), keys], NGRAMS)
-        yield to_packets(rare, shards, [np.repeat(ids, n_rare), rare], RARE_WORDS)
-
-        as_one_word = n_rare * unigram_logs[RARE]
-        of_ids = Ragged(unigram_logs[word_ids], words.offsets).reduce(np.add) + unigram_logs[BOUNDARY]
-        n_known = words.sizes - n_rare + bool(model.counts[BOUNDARY])
-        sums = [words.sizes + 1, n_known, of_ids - as_one_word, np.zeros_like(ids), at_start - as_one_word]
+        trigrams = _trigrams(Ragged(model.ids(words.values), words.offsets))
+        complete = np.flatnonzero((trigrams >= 0).all(axis=0))
+        yield _deal_questions(shards, np.repeat(ids, words.sizes + 1)[complete], trigrams.take(complete, axis=1))
+
+        of_tokens = np.where(trigrams[1] < 0, 0, unigram_logs.take(trigrams[1], mode="clip"))
+        unigrams = Ragged(of_tokens, offsets_of(words.sizes + 1)).reduce(np.add)
+        unseen_ends = np.full_like(ids, not model.counts[BOUNDARY])
+        sums = [words.sizes + 1, np.zeros_like(ids), unseen_ends, unigrams, np.full_like(ids, at_start)]
         yield to_packets(ids, shards, [ids, *sums], FINISHED_SUMS)
 
 
@@ -349,8 +465,8 @@ def _answer(
     shared: Broadcast, sum_shards: int, kind: int, shard: int, chunks: Iterator[Entries]
 ) -> Iterator[pa.RecordBatch]:
     if kind != FINISHED_SUMS:
-        table = (_Trie if kind == NGRAMS else _RareWords)(shared.value, shard)
-        chunks = (_sums_by_text(ids, table.look_up(keys)) for ids, keys in chunks)
+        trie = _Trie(shared.value, shard)
+        chunks = (_sums_by_text(ids, trie.look_up(np.stack(trigrams))) for ids, *trigrams in chunks)
     for entries in gathered(chunks):
         yield to_packets(entries[0], sum_shards, entries)
 

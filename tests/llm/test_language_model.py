@@ -5,9 +5,12 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from libgauge.llm.arrays import groups
 from libgauge.llm.language_model import QUANTUM_BITS, NgramModel, score_texts, train_language_model
 from libgauge.llm.queries import language_model_scores
 from libgauge.llm.queries_sql import UNIGRAM_SCORES
@@ -21,20 +24,18 @@ ROUNDING = 2.0 ** -(QUANTUM_BITS + 1)
 class PlainModel:
     """Smoothed trigrams, computed word by word and without quantising."""
 
-    def __init__(self, texts: list[str | None], frequent_words: int, scale: float, power: float):
+    def __init__(self, texts: list[str | None], scale: float, power: float):
         self.scale, self.power = scale, power
         self.counts = Counter(token for text in texts for token in [*words_of(text), END])
-        by_count = sorted((count for word, count in self.counts.items() if word != END), reverse=True)
-        greatest_rare = max(by_count[frequent_words:], default=1)
-        self.frequent = {word for word, count in self.counts.items() if count > greatest_rare} | {END}
+        self.repeated = {word for word, count in self.counts.items() if count > 1} | {END}
         self.total = self.counts.total() + len(self.counts) + 1
-        self.rare_share = 1 - sum(self.counts[word] + 1 for word in self.frequent) / self.total
+        self.rare_share = 1 - sum(self.counts[word] + 1 for word in self.repeated) / self.total
         trigrams = [trigram for text in texts for trigram in self.trigrams(text)]
         self.ngrams = Counter(trigram[start:] for trigram in trigrams for start in (0, 1))
         self.contexts = Counter(trigram[start:2] for trigram in trigrams for start in (0, 1))
 
     def trigrams(self, text: str | None) -> list[tuple]:
-        tokens = [END, END, *(word if word in self.frequent else RARE for word in words_of(text)), END]
+        tokens = [END, END, *(word if word in self.repeated else RARE for word in words_of(text)), END]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def unigram(self, token: str) -> float:
@@ -67,7 +68,7 @@ def test_scores_equal_the_formulas_up_to_quantisation(spark, frequent_words):
     training = [chained_text(seed, seed % 60) for seed in range(200)] + [None, chained_text(1, 1)]
     texts = training[:30] + [chained_text(seed, seed % 9) for seed in range(200, 300)] + [None, "never seen before"]
     model = train_language_model(documents(spark, list(enumerate(training))), None, frequent_words, 2.0, 0.5)
-    plain = PlainModel(training, frequent_words, 2.0, 0.5)
+    plain = PlainModel(training, 2.0, 0.5)
     rows = records(score_texts(documents(spark, list(enumerate(texts))), model).orderBy("doc_id"))
     assert len(model.words) <= frequent_words
     for row, text in zip(rows, texts, strict=True):
@@ -78,11 +79,36 @@ def test_scores_equal_the_formulas_up_to_quantisation(spark, frequent_words):
         assert row["score"] == pytest.approx(plain.score(text), abs=len(tokens) * ROUNDING + 1e-6)
 
 
+def test_the_number_of_broadcast_words_changes_no_score(spark):
+    docs = documents(spark, [(seed, chained_text(seed, 40)) for seed in range(100)])
+    few, many = (train_language_model(docs.where("doc_id < 80"), None, size) for size in (5, 1_000))
+    assert len(few.words) < len(many.words) and bag(score_texts(docs, few)) == bag(score_texts(docs, many))
+
+
+def test_word_order_counts_among_millions_of_repeated_words(spark):
+    numbers = F.sequence(F.col("id") * 1_000, F.col("id") * 1_000 + 999).cast("array<string>")
+    passages = spark.range(2_200).select(F.col("id").alias("doc_id"), F.array_join(numbers, " ").alias("text"))
+    model = train_language_model(passages.union(passages))
+    forwards = passages.where("doc_id % 100 = 0")
+    backwards = forwards.select(-1 - F.col("doc_id"), F.array_join(F.reverse(F.split("text", " ")), " "))
+    rows = records(score_texts(forwards.union(backwards), model))
+    (learned,), (garbled,) = ({row["score"] for row in rows if (row["doc_id"] < 0) == side} for side in (False, True))
+    assert learned > garbled + 1_000 and {row["n_known"] for row in rows} == {1_001}
+
+
+@pytest.mark.parametrize("bits", [2, 22, 40, 63])
+def test_trigrams_are_told_apart_however_wide_their_ids(bits):
+    chance = random.Random(bits)
+    rows = [tuple(chance.choices([0, 1, 2 ** (bits - 1), 2**bits - 1], k=3)) for _ in range(300)]
+    order, starts = groups(*np.array(rows).T)
+    assert [rows[at] for at in order] == sorted(rows) and [rows[at] for at in order[starts]] == sorted(set(rows))
+
+
 def test_the_formulas_give_a_distribution_in_every_context():
-    plain = PlainModel([chained_text(seed, 50) for seed in range(50)], 12, 2.0, 0.5)
+    plain = PlainModel([chained_text(seed, 50) for seed in range(50)], 2.0, 0.5)
     for context in [(END, END), ("w1", "w2"), (RARE, "w1"), ("w2", RARE)]:
         words = [*plain.counts, "unknown"]
-        chances = (plain.probability((*context, word if word in plain.frequent else RARE), word) for word in words)
+        chances = (plain.probability((*context, word if word in plain.repeated else RARE), word) for word in words)
         assert sum(chances) == pytest.approx(1)
 
 
