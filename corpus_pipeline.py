@@ -82,7 +82,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 @in_small_batches
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80 % of the five-word shingles of an item of the dataset's `benchmark`."""
+    """Drop the documents that hold 40 % of the five-word shingles of an item of the dataset's `benchmark`."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 

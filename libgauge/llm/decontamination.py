@@ -39,10 +39,13 @@ class Containment:
     Words are split at white space and ASCII punctuation, with A-Z lower-cased. A shorter item must occur whole, and
     one of fewer than `min_item_words` is no evidence of a leak. `miss_chance` bounds the chance that the MinHash
     step overlooks a document that just reaches the threshold.
+
+    One changed word spoils up to `shingle_words` shingles, so the default share is well below a whole item: it finds
+    an item of 13 or more words with any one word changed, and half of an item of 24 or more.
     """
 
     shingle_words: int = 5
-    percent: int = 80
+    percent: int = 40
     min_item_words: int = 4
     miss_chance: float = 1e-7
 

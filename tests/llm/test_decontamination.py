@@ -48,7 +48,9 @@ def matches(spark, docs: list[tuple], items: list[tuple], rule: Containment = Co
     return bag(rows.select("doc_id", F.inline("matches")).drop("containment"))
 
 
-@pytest.mark.parametrize("rule, index_bytes", [(Containment(), 2**26), (Containment(3, 50, 1), 20_000)])
+@pytest.mark.parametrize(
+    "rule, index_bytes", [(Containment(), 2**26), (Containment(percent=80), 2**26), (Containment(3, 50, 1), 20_000)]
+)
 def test_items_of_all_sizes_are_found_like_all_pairs_would(spark, monkeypatch, rule, index_bytes):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
     items = [(size, prose(size, size)) for size in (*range(1, 40), 64, 200, 3_000)]
@@ -71,7 +73,14 @@ def test_case_punctuation_scattering_and_the_threshold(spark):
         (5, " ".join([prose(3, 300_000), *words])),
     ]
     expected = Counter([(1, 7, 20, 20), (2, 7, 20, 16), (4, 7, 20, 16), (5, 7, 20, 20)])
-    assert matches(spark, docs, [(7, " ".join(words))]) == expected
+    assert matches(spark, docs, [(7, " ".join(words))], Containment(percent=80)) == expected
+
+
+def test_partial_and_lightly_edited_leaks_are_found_by_default(spark):
+    short, long = prose(1, 13).split(), prose(2, 24).split()
+    # Made-up leaks: one word changed in the middle, half of an item, and one word less than that.
+    docs = [(1, " ".join([*short[:6], "changed", *short[7:]])), (2, " ".join(long[:12])), (3, " ".join(long[:11]))]
+    assert matches(spark, docs, [(7, " ".join(short)), (8, " ".join(long))]) == Counter([(1, 7, 9, 4), (2, 8, 20, 8)])
 
 
 def test_nulls_empty_texts_and_repeated_rows(spark):
