@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from libgauge import schemas
 from libgauge.functions import json
-from libgauge.operators.extremes import greatest_of, without_nulls
+from libgauge.operators.extremes import greatest_of, greatest_row, without_nulls
 from libgauge.operators.skew import attach
 from libgauge.plans import payloads
 from libgauge.session import materialize
@@ -40,6 +40,20 @@ def landed_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return requests.join(answers, ["owner", "repo"]).select(*schemas.API_RESPONSES.names)
 
 
+def replayed_responses(requests: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Give every request the newest recorded answer of each endpoint of its repository, without calling the API.
+
+    As in a live run, the statistics follow only a repository answer with status 200. A call that was never recorded
+    keeps its row, with a null status, body and time.
+    """
+    answers = recorded.select(*CALL_KEY, *ATTEMPT_ORDER, "status_code", "body")
+    newest = materialize(greatest_row(answers, CALL_KEY, "collected_at").drop("request_id"))
+    found = newest.where("endpoint = 'repo' AND status_code = 200").select("owner", "repo", F.lit(True).alias("found"))
+    endpoints = F.when(F.col("found"), F.lit(list(schemas.ENDPOINTS))).otherwise(F.lit(["repo"]))
+    calls = attach(requests, found, ["owner", "repo"], "left").withColumn("endpoint", F.explode(endpoints))
+    return attach(calls, newest.hint("merge"), CALL_KEY, "left").select(*schemas.API_RESPONSES.names)
+
+
 def attempts(responses: DataFrame) -> DataFrame:
     """The calls that name a repository, without their bodies; repeated deliveries stay."""
     return without_nulls(responses, "owner", "repo").select(*CALL_KEY, *ATTEMPT_ORDER, "status_code")
