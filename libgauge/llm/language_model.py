@@ -154,7 +154,7 @@ def train_language_model(
     rows, size = _rows_and_bytes(texts)
     word_shards = shard_count(spark, size // BYTES_PER_NEW_WORD)
     word_counts, overall = materialize_measuring(
-        totals(texts.mapInArrow(partial(_count_words, word_shards), PACKETS), word_shards, ["word", "count"]),
+        count_words(docs),
         distinct=F.count("*"),
         total=F.coalesce(F.sum("count"), F.lit(0)),
     )
@@ -218,6 +218,12 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     )
 
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """The `count` of every `word`, as a hash, in the `text` of all rows. Each batch adds up its own words first."""
+    of_batches = docs.select(F.lit(0).cast("bigint"), "text").mapInArrow(_count_words, "word bigint, count bigint")
+    return of_batches.groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def _rows_and_bytes(texts: DataFrame) -> tuple[int, int]:
     return texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
 
@@ -249,10 +255,10 @@ def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first).view(np.int64) ^ second
 
 
-def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, words in _words(batches):
         distinct, counts = np.unique(words.values, return_counts=True)
-        yield to_packets(distinct, shards, [distinct, counts])
+        yield pa.record_batch({"word": distinct, "count": counts})
 
 
 def _histogram(word_counts: DataFrame) -> Entries:

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from libgauge.llm.arrays import groups
-from libgauge.llm.language_model import QUANTUM_BITS, NgramModel, score_texts, train_language_model
+from libgauge.llm.language_model import QUANTUM_BITS, NgramModel, count_words, score_texts, train_language_model
 from libgauge.llm.queries import language_model_scores
 from libgauge.llm.queries_sql import UNIGRAM_SCORES
-from tests.llm.support import documents, stored, with_clashing_columns, words_of
+from tests.llm.support import documents, physical_plan, stored, with_clashing_columns, words_of
 from tests.support import bag, database, records
 
 END, RARE = "\n", " "
@@ -104,6 +104,12 @@ def test_trigrams_are_told_apart_however_wide_their_ids(bits):
     assert [rows[at] for at in order] == sorted(rows) and [rows[at] for at in order[starts]] == sorted(set(rows))
 
 
+def test_word_counts_are_added_up_as_ordinary_rows(spark):
+    counted = count_words(documents(spark, [(1, "a b A"), (2, "a b c"), (3, None)]).repartition(3))
+    assert physical_plan(counted).count("MapInArrow") == 1 and "HashAggregate" in physical_plan(counted)
+    assert bag(counted, "count") == {(3,): 1, (2,): 1, (1,): 1}
+
+
 def test_the_formulas_give_a_distribution_in_every_context():
     plain = PlainModel([chained_text(seed, 50) for seed in range(50)], 2.0, 0.5)
     for context in [(END, END), ("w1", "w2"), (RARE, "w1"), ("w2", RARE)]:
