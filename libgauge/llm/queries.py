@@ -87,7 +87,10 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts and a digest of the secrets in plain sight, and all spans, the encoded ones included."""
+    """Per document: counts and a digest of the secrets in plain sight, and all spans, the encoded ones included.
+
+    A span is a pattern's whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
 
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
@@ -97,7 +100,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(plain, lambda secret: secret["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     plain = F.filter("secrets", lambda secret: F.size(secret["layers"]) == 0)
-    return with_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_secrets(docs, whole_matches=True).select(
         "doc_id",
         *map(count, DETECTORS),
         F.sha2(listed(plain), 256).alias("base_sha256"),

@@ -108,29 +108,32 @@ class _Origin:
     outer: "_Origin | None"
 
 
-def with_secrets(docs: DataFrame, max_unfolded: int = 2**25) -> DataFrame:
+def with_secrets(docs: DataFrame, max_unfolded: int = 2**25, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`, the result of `find_secrets` for each whole `text`. Nothing is shuffled.
 
     One vectorised search per batch picks the few texts that need a closer look. Every row is returned; a null or
     empty text gets an empty list. The new column replaces one of its name.
     """
+    find = partial(find_secrets, max_unfolded=max_unfolded, whole_matches=whole_matches)
 
     @F.arrow_udf(spark_type(SECRETS))
     def scan(texts: pa.Array) -> pa.Array:
         suspected = pc.match_substring_regex(texts, WORTH_SCANNING).to_pylist()
-        found = (find_secrets(text.as_py(), max_unfolded) if look else [] for text, look in zip(texts, suspected))
+        found = (find(text.as_py()) if look else [] for text, look in zip(texts, suspected))
         return pa.array(found, SECRETS)
 
     return computed_once(docs, "secrets", scan(readable("text")))
 
 
-def find_secrets(text: str, max_unfolded: int = 2**25) -> list[Secret]:
+def find_secrets(text: str, max_unfolded: int = 2**25, whole_matches: bool = False) -> list[Secret]:
     """The secrets in a text and in all that can be unwrapped from it, by start, kind and end.
 
     Every layer is scanned and unwrapped in turn until none yields a new one. A layer that has been seen for the same
     part of the text is skipped, which ends cycles. A secret inside compressed data is located as all of that data.
     The layers may add up to `max_unfolded` characters plus 64 times the text; what would exceed that, such as a
     decompression bomb, is reported as `opaque` and never passed as clean.
+
+    The span of an assignment is its value. With `whole_matches` it begins at the keyword, such as `password`.
     """
     found: dict[tuple, Secret] = {}
     worklist, seen, budget = deque([(text, None)]), set(), max_unfolded + 64 * len(text)
@@ -143,7 +146,7 @@ def find_secrets(text: str, max_unfolded: int = 2**25) -> list[Secret]:
         for kind, (pattern, least) in DETECTORS.items():
             for match in re.finditer(pattern, layer, re.ASCII):
                 if len(match[1]) >= least:
-                    report(_located(kind, *match.span(1), origin))
+                    report(_located(kind, *match.span(0 if whole_matches else 1), origin))
         for encoding, inner, to_outer in _unwrap(layer, budget + 1, is_decoded=origin is not None):
             inner_origin = _Origin(encoding, to_outer, origin)
             whole = _located(OPAQUE, 0, len(inner), inner_origin)

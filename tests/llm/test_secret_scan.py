@@ -45,9 +45,9 @@ FRAGMENTS += ["AKIA", "A1" * 8, "ab12" * 3, "\n", "😀"]
 ESCAPE_FRAGMENTS = ["%", "25", "%1f%8b%08", "\\u", "d800", "&#", "x41;", "\u200b", "ï¼", "+"]
 
 
-def plain_spans(text: str) -> list[tuple[str, int, int]]:
+def plain_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -65,6 +65,12 @@ def test_plain_secrets_are_those_of_the_patterns(text):
     assert [secret[:3] for secret in scan(text) if not secret.layers] == plain_spans(text)
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
+def test_whole_matches_are_those_of_the_patterns(text):
+    assert [secret[:3] for secret in scan(text, whole_matches=True) if not secret.layers] == plain_spans(text, group=0)
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS + ESCAPE_FRAGMENTS)))
 def test_damaged_encodings_give_spans_inside_the_text(fragments):
@@ -182,11 +188,25 @@ def test_odd_rows_empty_tables_and_extra_columns(spark):
     assert with_secrets(docs.limit(0)).count() == 0
 
 
+def test_the_report_locates_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        "😀 Token = 'abcdef' 100%25": ("assign:2:17", "assign:2:17"),
+        f"api_key={ACCESS_KEY}": ("assign:0:28,access:8:28", "assign:0:28,access:8:28"),
+        "passwd:abcdef\ntoken%3Dabcdef": ("assign:0:13", "assign:0:13,assign:14:28"),
+        "password = short": ("", ""),
+        None: ("", ""),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = records(secret_spans(spark, str(tmp_path)).orderBy("doc_id"))
+    for row, (plain, spans) in zip(rows, expected.values(), strict=True):
+        assert (row["base_sha256"], row["spans"]) == (hashlib.sha256(plain.encode()).hexdigest(), spans)
+
+
 def test_the_stored_documents(spark, regular):
     report = {row["doc_id"]: row for row in records(secret_spans(spark, regular))}
     assert sum(row["n_assign"] for row in report.values()) > 0
     for document in stored(regular, "documents"):
-        spans, row = plain_spans(document["text"] or ""), report[document["doc_id"]]
+        spans, row = plain_spans(document["text"] or "", group=0), report[document["doc_id"]]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
