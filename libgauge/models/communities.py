@@ -2,6 +2,7 @@
 
 Labels travel from libraries to people and back, so the work grows with the memberships and never with the
 pairs of libraries that one busy person connects. Nothing but its own connected part decides a library's label.
+Every table here grows with the input, so none is broadcast: the driver only learns how many labels have moved.
 """
 
 from itertools import count
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libgauge.operators.extremes import without_nulls
-from libgauge.operators.skew import attach, with_group_values
+from libgauge.operators.skew import attach, shuffled, with_group_values
 from libgauge.session import materialize, materialize_measuring
 
 # In so many first iterations a library also follows a tie, which lets fragments of one ecosystem grow together.
@@ -30,7 +31,7 @@ def find_communities(members: DataFrame) -> DataFrame:
     it shares nobody, or only one person of whose libraries no community holds even half.
     """
     members = materialize(members.select("name", "person"))
-    people = with_group_values(without_nulls(members, "person"), ["person"], libraries=F.count("*"))
+    people = with_group_values(shuffled(without_nulls(members, "person")), ["person"], libraries=F.count("*"))
     vote = F.ceil(FULL_VOTE / (1 + F.pow(F.col("libraries") / HALF_VOTE_LIBRARIES, 2)))
     links = materialize(people.where("libraries > 1").withColumn("vote", vote).repartition("name"))
 
@@ -42,10 +43,9 @@ def find_communities(members: DataFrame) -> DataFrame:
             break
 
     alone = F.when((F.col("shared_people") == 1) & ~F.col("is_anchored"), F.col("name"))
-    named = with_group_values(
-        labels.withColumn("alone", alone), ["label", "alone"], community=F.min("name"), community_size=F.count("*")
-    )
-    return members.select("name").distinct().join(named, "name", "left").select(
+    labels = shuffled(labels.withColumn("alone", alone))
+    named = with_group_values(labels, ["label", "alone"], community=F.min("name"), community_size=F.count("*"))
+    return members.select("name").distinct().join(shuffled(named), "name", "left").select(
         "name",
         F.coalesce("community", "name").alias("community"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
@@ -59,8 +59,8 @@ def _propagate(links: DataFrame, labels: DataFrame, follow_ties: bool) -> DataFr
 
     Ties go to the label with the greater volume of votes.
     """
-    weighed = with_group_values(labels.select("name", "label", "volume"), ["label"], weight=F.sum("volume"))
-    labelled = attach(links, weighed.select("name", F.struct("weight", "label").alias("held")), ["name"])
+    weighed = with_group_values(shuffled(labels.select("name", "label", "volume")), ["label"], weight=F.sum("volume"))
+    labelled = attach(shuffled(links), weighed.select("name", F.struct("weight", "label").alias("held")), ["name"])
     homes = (
         labelled.groupBy("person", "held")
         .agg(F.count("*").alias("votes"))
@@ -70,7 +70,7 @@ def _propagate(links: DataFrame, labels: DataFrame, follow_ties: bool) -> DataFr
     stays = (F.col("home") == F.col("held")) & F.lit(not follow_ties)
     winner = F.max(F.struct("votes", stays, "home", "people", "is_anchored"))
     return (
-        attach(labelled, homes, ["person"])
+        attach(shuffled(labelled), homes, ["person"])
         .groupBy("name", "held", "home")
         .agg(
             F.sum("vote").alias("votes"),

@@ -38,6 +38,14 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle both of its sides, however small they look.
+
+    This is for joins in a loop. Every broadcast passes through the driver, and would do so again in each iteration.
+    """
+    return rows.hint("merge")
+
+
 def attach_splitting(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:

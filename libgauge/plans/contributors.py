@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from libgauge.functions import dates
 from libgauge.operators.extremes import without_nulls
 from libgauge.operators.graph import sets_sharing_two
-from libgauge.operators.skew import attach, with_group_values
+from libgauge.operators.skew import attach, shuffled, with_group_values
 from libgauge.plans import payloads
 from libgauge.schemas import COUNT, TEXT, record, types_of
 from libgauge.session import materialize, materialize_measuring
@@ -136,14 +136,14 @@ def influence_rank(members: DataFrame, iterations: int) -> DataFrame:
     received = libraries.select("name", F.lit(0.0).alias("received"))
     for iteration in range(1, iterations + 1):
         handed_out = F.sum((floor + DAMPING * F.col("received")) * F.col("portion")).alias("held")
-        held = attach(links, received, ["name"]).groupBy("person").agg(handed_out)
+        held = attach(shuffled(links), received, ["name"]).groupBy("person").agg(handed_out)
         passed_on = F.sum(F.col("held") * F.col("devotion")).alias("received")
-        received = attach(links, held, ["person"]).groupBy("name").agg(passed_on)
+        received = attach(shuffled(links), held, ["person"]).groupBy("name").agg(passed_on)
         floor = (1 - DAMPING + DAMPING * counted["deserted"] * floor) / total
         if iteration % ITERATIONS_PER_CUT == 0:
             received = materialize(received)
     score = floor + DAMPING * F.coalesce("received", F.lit(0.0))
-    return libraries.join(received, "name", "left").select("name", "people", score.alias("score"))
+    return libraries.join(shuffled(received), "name", "left").select("name", "people", score.alias("score"))
 
 
 def _influence_links(members: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _influence_links(members: DataFrame) -> DataFrame:
 
     Most people work on one library and return to it all that they get, so one of them stands in for the others.
     """
-    people = with_group_values(without_nulls(members, "person"), ["person"], all_commits=F.sum("commits"))
+    people = with_group_values(shuffled(without_nulls(members, "person")), ["person"], all_commits=F.sum("commits"))
     shared_person = F.when(F.col("commits") < F.col("all_commits"), F.col("person"))
     return (
         people.groupBy("name", shared_person.alias("shared_person"))

@@ -225,3 +225,10 @@ def test_nested_values_count_towards_the_size_of_a_broadcast(spark, skewed, monk
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 500_000)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "Broadcast" not in executed_plan(skew.look_up(skewed.where("key > 0"), nested, ["key"]))
+
+
+@pytest.mark.parametrize("name", ["library_communities", "library_influence_rank"])
+def test_iterating_over_the_network_of_people_sends_no_table_through_the_driver(spark, odd, written_plans, name):
+    last_plan = executed_plan(QUERIES[name](spark, odd))
+    plan = "\n".join([*written_plans, last_plan])
+    assert plan.count("BroadcastExchange") == 0 < plan.count("SortMergeJoin")
