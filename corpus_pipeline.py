@@ -21,14 +21,11 @@ from libgauge.llm.line_dedup import drop_repeated_lines
 from libgauge.llm.mixing import mix_sources
 from libgauge.llm.queries import REPEATED_LINES, read_table, standard_mixture
 from libgauge.llm.text import WORD
-from libgauge.session import build_session, materialize
+from libgauge.session import BATCH_BYTES, BATCH_BYTES_SETTING, build_session, materialize
 
 # Naive Bayes is nearly certain after a few words, so a lower score means that a text holds next to no evidence.
 MIN_LANGUAGE_SCORE = 0.9
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2**21
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 

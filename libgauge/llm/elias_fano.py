@@ -10,9 +10,6 @@ from libgauge.llm.arrays import words_at_every_byte
 # A value and the up to seven bits before it must fit into one 64-bit read.
 MAX_WIDTH = 56
 
-# Entry `8 * byte + n` is the position of the n-th set bit of the byte.
-NTH_SET_BIT = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
-
 
 @dataclass(frozen=True)
 class PackedInts:
@@ -33,20 +30,21 @@ class PackedInts:
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         positions = indices * self.width
         words = words_at_every_byte(self.bits)[positions >> 3].view(np.int64)
-        return (words >> (positions & 7) & (1 << self.width) - 1) + self.least
+        positions &= 7
+        words >>= positions
+        words &= (1 << self.width) - 1
+        return words + self.least if self.least else words
 
 
 class _Selector:
-    """Finds the n-th set bit of a bit vector, through the running count of set bits per byte."""
+    """Finds the n-th set bit of a bit vector, through a table of their positions that is as narrow as it can be."""
 
     def __init__(self, bits: np.ndarray):
-        self.bits = bits
-        self.before = np.zeros(len(bits) + 1, np.int64)
-        np.cumsum(np.bitwise_count(bits), out=self.before[1:])
+        is_set = np.unpackbits(bits, bitorder="little").view(bool)
+        self.positions = np.flatnonzero(is_set).astype(np.min_scalar_type(len(is_set)))
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.before, ranks, side="right") - 1
-        return 8 * places + NTH_SET_BIT.take(8 * self.bits.take(places).astype(np.int64) + ranks - self.before[places])
+        return self.positions.take(ranks).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -77,18 +75,17 @@ class EliasFano:
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is not less than each wanted one, and whether it is equal."""
-        last_bucket = self._zeros.before[-1] - 2
+        last_bucket = len(self._zeros.positions) - 2
         buckets, low = np.minimum(wanted >> self.low.width, last_bucket), wanted & (1 << self.low.width) - 1
         first, bucket_end = self._zeros(buckets) - buckets, self._zeros(buckets + 1) - buckets - 1
 
-        end, active = bucket_end.copy(), np.flatnonzero(first < bucket_end)
+        active = np.flatnonzero(first < bucket_end)
+        sizes = (bucket_end - first)[active]
         while len(active):
-            start, stop = first[active], end[active]
-            middle = (start + stop) >> 1
-            is_less = self.low[middle] < low[active]
-            first[active] = start = np.where(is_less, middle + 1, start)
-            end[active] = stop = np.where(is_less, stop, middle)
-            active = active[start < stop]
+            start, halves = first[active], sizes >> 1
+            first[active] = start + (self.low[start + halves] < low[active]) * (sizes - halves)
+            undecided = np.flatnonzero(halves > 0)
+            active, sizes = active[undecided], halves[undecided]
         return first, (first < bucket_end) & (self.low[first] == low)
 
     @cached_property

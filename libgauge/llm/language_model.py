@@ -34,7 +34,7 @@ from libgauge.llm.elias_fano import EliasFano, PackedInts
 from libgauge.llm.ngram_trie import TrieLevel, map_parts, map_table, write_parts, write_table
 from libgauge.llm.shards import PACKETS, Entries, for_each_shard, gathered, merged, shard_count, to_packets, totals
 from libgauge.llm.text import ids_and_texts, word_hashes
-from libgauge.session import materialize, materialize_measuring, scratch_folder
+from libgauge.session import materialize, materialize_measuring, scratch_folder, small_batches
 from libgauge.sources.files import Files
 
 # Three ids are not words: that of all words seen once, the one before the start and at the end of a text, and that of
@@ -101,7 +101,10 @@ class NgramModel:
         return self.train_tokens + self.distinct_words + bool(self.counts[BOUNDARY]) + 1
 
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+        ids = np.asarray(ids)
+        counts, is_later = np.asarray(self._first_counts.take(ids, mode="clip")), ids >= len(self._first_counts)
+        counts[is_later] = self._count_by_search(ids[is_later])
+        return counts
 
     def unigram(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each id; that of `RARE` covers all words seen once or never."""
@@ -122,8 +125,19 @@ class NgramModel:
 
     def ids(self, words: np.ndarray) -> np.ndarray:
         """The id of each frequent word. Any other stays as the complement of its hash, which is negative."""
-        positions = self._positions.get_indexer(words)
-        return np.where(positions < 0, ~words, positions + FIRST_WORD)
+        ids = self._positions.get_indexer(words)
+        others = np.flatnonzero(ids < 0)
+        ids += FIRST_WORD
+        ids[others] = ~words[others]
+        return ids
+
+    def _count_by_search(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+
+    @cached_property
+    def _first_counts(self) -> np.ndarray:
+        """The count of every id up to the last frequent word's, which spares most ids the search."""
+        return self._count_by_search(np.arange(FIRST_WORD + len(self.words)))
 
     @cached_property
     def _positions(self) -> pd.Index:
@@ -153,11 +167,12 @@ def train_language_model(
     texts = docs.select(F.lit(0).cast("bigint"), "text")
     rows, size = _rows_and_bytes(texts)
     word_shards = shard_count(spark, size // BYTES_PER_NEW_WORD)
-    word_counts, overall = materialize_measuring(
-        count_words(docs),
-        distinct=F.count("*"),
-        total=F.coalesce(F.sum("count"), F.lit(0)),
-    )
+    with small_batches(spark):
+        word_counts, overall = materialize_measuring(
+            count_words(docs),
+            distinct=F.count("*"),
+            total=F.coalesce(F.sum("count"), F.lit(0)),
+        )
     counts, sizes = _histogram(word_counts)
     is_frequent = F.col("count") > int(counts[np.cumsum(sizes) > frequent_words].max(initial=1))
     head = word_counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
@@ -190,7 +205,8 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     `score` is the trigram model's and `base_score` that of its add-one unigrams. A null text is an empty one, which
     has only the end token. Rows that share an id, or lack one, are added up as the texts of one document. A model
-    that has learned nothing gives scores of 0. Other columns are ignored.
+    that has learned nothing gives scores of 0. Other columns are ignored. The scores are computed at once and kept
+    in the shared folder.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)), "text")
@@ -203,13 +219,15 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     questions = texts.mapInArrow(partial(_ask, shared, shards), PACKETS)
     questions = questions.union(_through_vocabulary(texts, shared, shards, partial(_deal_questions, shards)))
     answers = for_each_shard(questions, shards, partial(_answer, shared, sum_shards), PACKETS, whole=False)
+    with small_batches(spark):
+        sums = materialize(totals(answers, sum_shards, ["doc_id", *SUMS]))
 
     # Words seen once or never divide the probability of their common id by their add-one counts.
     chances = np.array([2 / model.add_one_total, 1 / model.add_one_total, model.unigram(RARE)])
     of_rare, of_unseen, of_both = _log10(chances, SUM_BITS).tolist()
     apart = F.col("n_rare") * of_rare + F.col("n_unseen") * of_unseen
     as_one_word = (F.col("n_rare") + F.col("n_unseen")) * of_both
-    return totals(answers, sum_shards, ["doc_id", *SUMS]).select(
+    return sums.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         "n_tokens",
         (F.col("n_tokens") - F.col("n_unseen")).alias("n_known"),
@@ -225,7 +243,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _rows_and_bytes(texts: DataFrame) -> tuple[int, int]:
-    return texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    with small_batches(texts.sparkSession):
+        return texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
 
 
 def _log10(values: np.ndarray, bits: int) -> np.ndarray:
@@ -239,11 +258,17 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Ragg
         yield ids, Ragged(hashes.view(np.int64), offsets_of(sizes))
 
 
-def _trigrams(word_ids: Ragged) -> np.ndarray:
-    """For each token `w` after `u v`, the end of each text included: a column with the ids `v, w, u`."""
+def _trigrams(word_ids: Ragged) -> Entries:
+    """For each token `w` after `u v`, the end of each text included: an entry with the ids `v, w, u`."""
     tokens = np.insert(word_ids.values, np.append([0, 0], word_ids.offsets[1:]), BOUNDARY)
     u, v, w = tokens[:-2], tokens[1:-1], tokens[2:]
-    return np.stack([v, w, np.where(v == BOUNDARY, BOUNDARY, u)])
+    return [v, w, np.where(v == BOUNDARY, BOUNDARY, u)]
+
+
+def _lacking(trigrams: Entries, lacking: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the trigrams in which exactly `lacking` words have no id yet, and those trigrams as columns."""
+    chosen = np.flatnonzero(sum((ids < 0).view(np.int8) for ids in trigrams) == lacking)
+    return chosen, np.stack([ids[chosen] for ids in trigrams])
 
 
 def _in_ngrams(ids: np.ndarray) -> np.ndarray:
@@ -306,9 +331,8 @@ def _deal_trigrams(
 ) -> Iterator[pa.RecordBatch]:
     """Deal out the trigrams in which exactly `lacking` words are not among the frequent ones."""
     for ids, words in _words(batches):
-        trigrams = _trigrams(Ragged(shared.value.ids(words.values), words.offsets))
-        chosen = np.flatnonzero((trigrams < 0).sum(axis=0, dtype=np.int8) == lacking)
-        yield deal(np.repeat(ids, words.sizes + 1)[chosen], trigrams.take(chosen, axis=1))
+        chosen, trigrams = _lacking(_trigrams(Ragged(shared.value.ids(words.values), words.offsets)), lacking)
+        yield deal(np.repeat(ids, words.sizes + 1)[chosen], trigrams)
 
 
 def _rotated(trigrams: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -350,9 +374,10 @@ def _deal_by_pair(shards: int, _kind: int, _shard: int, chunks: Iterator[Entries
 
 def _write_shards(packets: DataFrame, shared: Broadcast, kind: int) -> None:
     shards = shared.value.shards
-    written = for_each_shard(packets, shards, partial(_write_shard, shared), WRITTEN)
+    with small_batches(packets.sparkSession):
+        written = materialize(for_each_shard(packets, shards, partial(_write_shard, shared), WRITTEN))
     every_file = packets.sparkSession.range(shards).select(F.lit(kind), "id")
-    materialize(every_file.subtract(materialize(written)).mapInArrow(partial(_write_empty_shards, shared), WRITTEN))
+    materialize(every_file.subtract(written).mapInArrow(partial(_write_empty_shards, shared), WRITTEN))
 
 
 def _write_shard(shared: Broadcast, kind: int, shard: int, chunks: Iterable[Entries]) -> Iterator[pa.RecordBatch]:
@@ -457,8 +482,8 @@ def _ask(shared: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> I
     at_start = _log10(model.as_context(BOUNDARY, BOUNDARY, model.counts[BOUNDARY]), SUM_BITS)
     for ids, words in _words(batches):
         trigrams = _trigrams(Ragged(model.ids(words.values), words.offsets))
-        complete = np.flatnonzero((trigrams >= 0).all(axis=0))
-        yield _deal_questions(shards, np.repeat(ids, words.sizes + 1)[complete], trigrams.take(complete, axis=1))
+        chosen, complete = _lacking(trigrams, 0)
+        yield _deal_questions(shards, np.repeat(ids, words.sizes + 1)[chosen], complete)
 
         of_tokens = np.where(trigrams[1] < 0, 0, unigram_logs.take(trigrams[1], mode="clip"))
         unigrams = Ragged(of_tokens, offsets_of(words.sizes + 1)).reduce(np.add)

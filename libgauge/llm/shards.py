@@ -11,7 +11,7 @@ same places.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +43,17 @@ def gathered(parts: Iterable[Entries]) -> Iterator[Entries]:
         waiting.append(part)
         count += max(map(len, part))
         if count >= 2 * CHUNK_ENTRIES:
-            yield list(map(np.concatenate, zip(*waiting)))
-            waiting, count = [], 0
+            yield _drained(waiting)
+            count = 0
     if waiting:
-        yield list(map(np.concatenate, zip(*waiting)))
+        yield _drained(waiting)
+
+
+def _drained(parts: list[Entries]) -> Entries:
+    """Empty the list into one run of entries. Only one column at a time is held twice."""
+    columns = list(zip(*parts))
+    parts.clear()
+    return [np.concatenate(columns.pop(0)) for _ in range(len(columns))]
 
 
 def to_packets(keys: np.ndarray, shards: int, entries: Entries, kind: int = 0) -> pa.RecordBatch:
@@ -65,9 +72,9 @@ def _packets(targets: np.ndarray, entries: Entries, kind: int) -> pa.RecordBatch
     order = np.argsort(targets, kind="stable")
     starts, sizes = runs(targets[order])
     # The same byte of all values lies together, which compresses far better than whole values do.
-    planes = [plane for column in entries for plane in column[order].view(np.uint8).reshape(-1, 8).T.copy()]
-    used = bytes(bool(plane.any()) for plane in planes)
-    planes, compressor = [plane for plane, is_used in zip(planes, used) if is_used], zstandard.ZstdCompressor(level=1)
+    planes = (plane for column in entries for plane in column[order].view(np.uint8).reshape(-1, 8).T)
+    used = bytes(bool(byte) for column in entries for byte in np.bitwise_or.reduce(column).tobytes())
+    planes, compressor = [plane.copy() for plane in compress(planes, used)], zstandard.ZstdCompressor(level=1)
 
     def payload(start: int, size: int) -> bytes:
         stream, parts = compressor.compressobj(size * len(planes)), [size.to_bytes(4), bytes([len(used)]), used]
@@ -91,7 +98,10 @@ def _unpack(payloads: list[bytes]) -> Entries:
         used, data = np.frombuffer(payload, bool, width, 5), decompressor.decompress(payload[5 + width :])
         planes[used, start : start + size] = np.frombuffer(data, np.uint8).reshape(-1, size)
         start += size
-    return [np.stack(column, axis=1).view(np.int64).ravel() for column in planes.reshape(-1, 8, start)]
+    columns = [np.zeros(start, np.int64) for _ in range(width // 8)]
+    for number in np.flatnonzero(planes.max(axis=1)):
+        columns[number // 8].view(np.uint8)[number % 8 :: 8] = planes[number]
+    return columns
 
 
 def _chunks(payloads: Iterable[bytes]) -> Iterator[Entries]:
@@ -136,23 +146,26 @@ def _by_shard(packets: DataFrame, work: ShardWork, schema: str) -> DataFrame:
     return packets.sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
 
 
-def merged(chunks: Iterable[Entries], combine: Callable[..., Entries] = sum_by_key) -> Entries:
-    """Combine the entries of equal key in one or more chunks, in memory proportional to the distinct keys."""
-    held, size, limit = [], 0, 2 * SHARD_ENTRIES
+def merged(chunks: Iterable[Entries], combine: Callable[..., Entries] = sum_by_key, few_keys: bool = False) -> Entries:
+    """Combine the entries of equal key in one or more chunks, in memory proportional to the distinct keys.
+
+    A shard of the usual size is combined in one go. With `few_keys`, the chunks are combined as they come.
+    """
+    held, size, limit = [], 0, 0 if few_keys else 2 * SHARD_ENTRIES
     for chunk in chunks:
         held.append(chunk)
         size += len(chunk[0])
         if size > limit:
-            held = [combine(*map(np.concatenate, zip(*held)))]
+            held = [combine(*_drained(held))]
             size = len(held[0][0])
             limit = max(limit, 2 * size)
-    return combine(*map(np.concatenate, zip(*held)))
+    return combine(*_drained(held))
 
 
 def totals(packets: DataFrame, shards: int, names: Sequence[str]) -> DataFrame:
     """One row per key of entries `(key, value, ...)` that were dealt by that key, with the sums of its values."""
 
     def add_up(_kind: int, _shard: int, chunks: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(merged(chunks), names=names)
+        yield pa.record_batch(merged(chunks, few_keys=True), names=names)
 
     return for_each_shard(packets, shards, add_up, ", ".join(f"{name} bigint" for name in names))

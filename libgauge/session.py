@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**21
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,6 +57,22 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the batches that go to Python for the length of a block, unless the session has a bound of its own.
+
+    An executor holds each batch several times outside its heap.
+    """
+    has_own_bound = spark.conf.get(BATCH_BYTES_SETTING, None) is not None
+    if not has_own_bound:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if not has_own_bound:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

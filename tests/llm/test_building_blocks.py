@@ -1,5 +1,7 @@
 """The hashing, packing and compact structures under the operators, against plain Python."""
 
+import tracemalloc
+import weakref
 from bisect import bisect_left
 from collections import Counter
 
@@ -14,7 +16,7 @@ from libgauge.llm import bloom, text
 from libgauge.llm.arrays import mix
 from libgauge.llm.elias_fano import EliasFano, PackedInts
 from libgauge.llm.ngram_trie import TrieLevel, map_parts, write_parts
-from libgauge.llm.shards import PACKETS, for_each_shard, merged, to_packets, totals
+from libgauge.llm.shards import PACKETS, for_each_shard, gathered, merged, to_packets, totals
 from tests.llm.support import shingles_of, words_of
 from tests.support import bag, session_settings
 
@@ -102,6 +104,27 @@ def test_merging_condenses_on_the_way(monkeypatch):
     assert (keys.tolist(), sums.tolist()) == ([0, 1, 2, 3, 4], [4_950] * 5)
 
 
+def test_totals_of_few_keys_do_not_hold_all_their_entries(monkeypatch):
+    chunks = ([np.arange(50_000) % 100, np.ones(50_000, np.int64)] for _ in range(60))
+    monkeypatch.setattr("libgauge.llm.shards.for_each_shard", lambda _packets, _shards, work, _: work(0, 0, chunks))
+    tracemalloc.start()
+    try:
+        (added_up,) = totals(None, 1, ["key", "sum"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert added_up.to_pydict() == {"key": list(range(100)), "sum": [30_000] * 100}
+    assert peak < 8 * 2**20
+
+
+def test_gathered_entries_are_not_held_twice(monkeypatch):
+    monkeypatch.setattr("libgauge.llm.shards.CHUNK_ENTRIES", 4)
+    parts = [np.arange(4), np.arange(4, 8)]
+    first = weakref.ref(parts[0])
+    joined = gathered([parts.pop(0)] for _ in range(2))
+    assert next(joined)[0].tolist() == list(range(8)) and first() is None
+
+
 def test_the_entries_of_a_hot_key_are_spread_over_tasks(spark):
     def deal(batches):
         for batch in batches:

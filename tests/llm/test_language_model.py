@@ -14,8 +14,9 @@ from libgauge.llm.arrays import groups
 from libgauge.llm.language_model import QUANTUM_BITS, NgramModel, count_words, score_texts, train_language_model
 from libgauge.llm.queries import language_model_scores
 from libgauge.llm.queries_sql import UNIGRAM_SCORES
+from libgauge.session import BATCH_BYTES, BATCH_BYTES_SETTING, small_batches
 from tests.llm.support import documents, physical_plan, stored, with_clashing_columns, words_of
-from tests.support import bag, database, records
+from tests.support import bag, database, records, session_settings
 
 END, RARE = "\n", " "
 ROUNDING = 2.0 ** -(QUANTUM_BITS + 1)
@@ -110,6 +111,23 @@ def test_word_counts_are_added_up_as_ordinary_rows(spark):
     assert bag(counted, "count") == {(3,): 1, (2,): 1, (1,): 1}
 
 
+def test_texts_reach_python_in_small_batches_and_the_session_keeps_its_settings(spark):
+    def only_small(batches):
+        for batch in batches:
+            if batch.nbytes > 2 * BATCH_BYTES:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield batch
+
+    docs = spark.range(1_000, numPartitions=1).selectExpr("id AS doc_id", "repeat('w', 10000) AS text")
+    docs = docs.mapInArrow(only_small, docs.schema)
+    assert bag(score_texts(docs, train_language_model(docs)), "n_known") == {(2,): 1_000}
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    with session_settings(spark, {BATCH_BYTES_SETTING: "12345"}):
+        with small_batches(spark):
+            assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"
+
+
 def test_the_formulas_give_a_distribution_in_every_context():
     plain = PlainModel([chained_text(seed, 50) for seed in range(50)], 2.0, 0.5)
     for context in [(END, END), ("w1", "w2"), (RARE, "w1"), ("w2", RARE)]:
