full_refresh_resume: don't parse staged responses again on a restart

Symptom: Restarting a refresh cost more in its repository phase than the first start did, even when that phase had committed and nothing new had landed.
Evidence: On 0.12 GB each of the three starts parsed all 175,369 responses (12 to 16 task seconds each), and each restart then rewrote the quarantine and shuffled 55,559 snapshots against their receipts to write no row.
Fix: A run commits a checksum of its responses together with its snapshots. A restart only hashes the responses and stops if they are the same; late, changed or withdrawn ones still take the full path.
Effect: at 1 GB of input CPU 1383 -> 582 s, shuffle 1.51 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.28 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4109 -> 2379 s, shuffle 9.58 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 31.29 -> 19.71 GB, longest task 39 -> 41 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1270 -> 752 s, shuffle 1.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 3.28 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 
 STAGED_KEY = ["run_id", "request_id"]
 
+# With its snapshots a run commits the checksum of the responses that it read, and the number of their receipts.
+CHECKSUM_OF_RUN = "checksum of run {}"
+RECEIPTS_OF_RUN = "receipts of run {}"
+
 
 class ConflictingResponses(ValueError):
     """Differing responses were landed for one call, so it is unknown which of them is true."""
@@ -53,20 +57,39 @@ def stage_repo_snapshots(
     """Append one snapshot per answered request to repository staging, and quarantine malformed responses.
 
     `run_date` picks one run out of the landed responses. Under one `run_id` a request is staged once: repeating the
-    run adds only the requests that have landed since, and renews the snapshots that late statistics complete.
+    run adds only the requests that have landed since, and renews the snapshots that late statistics complete. If the
+    responses are still those that it staged, they are not parsed again.
     """
-    tables, parsed = Staging(spark, staging), payloads.parse_responses(read_responses(spark, responses, run_date))
+    tables, landed = Staging(spark, staging), read_responses(spark, responses, run_date)
+    if run_id and _is_up_to_date(tables.repo_snapshots, landed, run_id):
+        log.info("Repository snapshots of run %s are already staged", run_id)
+        return Written()
+    parsed = payloads.parse_responses(landed)
     with cached(parsed), checked_requests(parsed) as requests:
         tables.quarantine.upsert(payloads.quarantined(parsed), payloads.RESPONSE_KEY)
         if run_id:
             labelled = requests.withColumns({"run_id": F.lit(run_id), "is_strict": F.lit(False)})
-            written = _stage_once(tables.repo_snapshots, labelled, [run_id])
+            written = _stage_once(tables.repo_snapshots, labelled, [run_id], checksum=_checksum(parsed))
         else:
             written = tables.repo_snapshots.append(payloads.snapshots(requests))
     log.info("Staged %d repository snapshots", written.rows)
     return written
 
 
+def _is_up_to_date(table: Table, landed: DataFrame, run_id: str) -> bool:
+    """Whether the run has staged exactly these responses, and no run has staged or withdrawn snapshots since."""
+    marks = table.commit().marks
+    if marks.get(RECEIPTS_OF_RUN.format(run_id)) != _receipts(table).issued:
+        return False
+    return marks[CHECKSUM_OF_RUN.format(run_id)] == _checksum(payloads.fingerprints(landed))
+
+
+def _checksum(deliveries: DataFrame) -> int:
+    """The sum of the fingerprints, which depends neither on their order nor on the files that hold them."""
+    (total,) = deliveries.select(F.sum(F.col("fingerprint").cast("decimal(38, 0)"))).first()
+    return int(total or 0)
+
+
 @dataclass(frozen=True)
 class RunOutcome:
     """What the strict job did with one collection run."""
@@ -103,10 +126,12 @@ def stage_runs_strictly(spark: SparkSession, responses: str, staging: str) -> li
     return outcomes
 
 
-def _stage_once(table: Table, requests: DataFrame, runs: Sequence[str], failed: Sequence[str] = ()) -> Written:
+def _stage_once(
+    table: Table, requests: DataFrame, runs: Sequence[str], failed: Sequence[str] = (), checksum: int | None = None
+) -> Written:
     """Let staging hold one current snapshot per request of the `runs`, and no strict one of those that `failed`.
 
-    The tally has the rows that were written for each run.
+    The tally has the rows that were written for each run. A `checksum` of the responses is committed with those rows.
     """
     wanted = payloads.snapshots(_of_runs(requests, runs), "run_id", "is_strict")
     if _receipts(table).issued:
@@ -116,9 +141,13 @@ def _stage_once(table: Table, requests: DataFrame, runs: Sequence[str], failed:
     unstaged, count = receipts.prepare(wanted.withColumn("change", F.lit(1)))
     if not count:
         return Written()
+    marks = dict(receipts.marks)
+    if checksum is not None:
+        for run in runs:
+            marks |= {CHECKSUM_OF_RUN.format(run): checksum, RECEIPTS_OF_RUN.format(run): receipts.issued + 1}
     per_run = Observation()
     counted = unstaged.observe(per_run, *(F.count_if(F.col("run_id") == run).alias(run) for run in runs))
-    return replace(table.append(counted, receipts.marks), tally=per_run.get)
+    return replace(table.append(counted, marks), tally=per_run.get)
 
 
 def _receipts(table: Table) -> Receipts:

@@ -159,6 +159,11 @@ def _fingerprint(columns: list[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
+def fingerprints(responses: DataFrame) -> DataFrame:
+    """The `fingerprint` that `parse_responses` gives each delivery, without parsing its body."""
+    return responses.select(_fingerprint(schemas.API_RESPONSES.names).alias("fingerprint"))
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """The malformed responses, each once, with its reason and its original body."""
     columns = [*RESPONSE_KEY, "library_name", "collected_at", "reason", "body", "run_date"]

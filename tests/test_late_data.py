@@ -9,7 +9,7 @@ import pytest
 from libgauge import schemas
 from libgauge.jobs import download_snapshots, mart, refresh, repo_snapshots
 from libgauge.jobs.staging import Staging
-from libgauge.plans import download_counts
+from libgauge.plans import download_counts, payloads
 from libgauge.plans import mart as mart_plans
 from libgauge.sources.table import Table
 from tests.support import bag, crashing_before_commit, download, entry, frame, response, snapshot, utc, write_parquet
@@ -133,6 +133,51 @@ def test_repeating_a_lenient_run_stages_what_has_landed_since(spark, land, stagi
     assert bag(staging.repo_snapshots.read(), "name", "total_commits") == {("a", 5): 1, ("b", None): 1}
 
 
+def test_repeating_a_run_on_the_same_responses_parses_and_writes_nothing(spark, land, staging, monkeypatch):
+    # The damaged bodies are made up for the test.
+    damaged = [response("a", "contributors", "deliberately not JSON"), response("a", "commit_activity", None)]
+    answered = [response("a", "repo", {}), response("nameless", "repo", {}, library_name=None)]
+    landed = land(schemas.API_RESPONSES, answered * 2 + damaged)
+    assert repo_snapshots.stage_repo_snapshots(spark, landed, staging.folder, date(2025, 6, 9), "1.0").rows == 2
+    before = staging.repo_snapshots.commit(), staging.quarantine.commit()
+
+    land(schemas.API_RESPONSES, [response("b", "repo", {}, run="2025-06-16")])
+    monkeypatch.setattr(payloads, "parse_responses", lambda _: pytest.fail("The responses were parsed again"))
+    assert repo_snapshots.stage_repo_snapshots(spark, landed, staging.folder, date(2025, 6, 9), "1.0").rows == 0
+    assert (staging.repo_snapshots.commit(), staging.quarantine.commit()) == before
+
+
+def test_repeating_a_run_follows_responses_that_are_replaced_in_place(spark, staging, tmp_path):
+    def after(*responses: dict) -> tuple:
+        landed = write_parquet(tmp_path / "responses.parquet", schemas.API_RESPONSES, responses)
+        written = repo_snapshots.stage_repo_snapshots(spark, landed, staging.folder, run_id="1.0")
+        return written.rows, list(bag(staging.repo_snapshots.read(), "name", "stars").elements())
+
+    one, two = (response("a", "repo", {"stargazers_count": stars}, library_name=None) for stars in (1, 2))
+    assert after() == after() == (0, [])
+    assert after(one, one) == (1, [(None, 1)])
+    assert after(two, two) == (1, [(None, 2)])
+    assert after(one, one) == (1, [(None, 1)])
+    with pytest.raises(repo_snapshots.ConflictingResponses):
+        after(one, two)
+
+
+def test_a_run_that_dies_between_withdrawing_and_staging_is_made_up_for(spark, staging, tmp_path):
+    def stage(*responses: dict) -> int:
+        landed = write_parquet(tmp_path / "responses.parquet", schemas.API_RESPONSES, responses)
+        return repo_snapshots.stage_repo_snapshots(spark, landed, staging.folder, run_id="1.0").rows
+
+    def die(*_) -> None:
+        raise KeyboardInterrupt
+
+    stage(response("a", "repo", {}))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "append", die)
+        stage(response("a", "repo", {}), response("a", "contributors", [{"total": 5}]))
+    assert stage(response("a", "repo", {})) == 1
+    assert bag(staging.repo_snapshots.read(), "name", "total_commits") == {("a", None): 1}
+
+
 def test_the_strict_and_the_lenient_job_never_both_stage_a_run(spark, land, staging):
     landed = land(schemas.API_RESPONSES, [response("a", "repo", {}), response("b", "repo", {}, run="2025-06-16")])
     repo_snapshots.stage_repo_snapshots(spark, landed, staging.folder, date(2025, 6, 9), "2025-06-09")
