stream_download_bursts: work from a batch's own spells

Symptom: Every batch read back the activity that it had just logged, and wrote and broadcast lists of all its projects and countries, although few of them ever have a burst.
Evidence: For 6,000,000 downloads it read 10,571,291 rows: 1,282,357 fresh ticks once more, and a list of 618,428 keys and months five times, once as a broadcast of 130 MB. The fresh ticks were also grouped a second time.
Fix: Find the spells once, from the ticks in hand and those of earlier batches, and let them choose the keys and partitions to renew. A batch that is replayed after a crash takes its ticks from the log alone.
Effect: at 1 GB of input CPU 884 -> 448 s, shuffle 2.65 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.46 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3094 -> 1856 s, shuffle 17.85 -> 10.07 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 11.15 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 737 -> 494 s, shuffle 2.65 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -15,6 +15,7 @@ LATE_AFTER_HOURS = 168
 WINDOW_COUNTS = ("downloads", "late_downloads")
 
 BURST_KEY = ("pypi_name", "country_code")
+BURST_MONTH = (*BURST_KEY, "month")
 BURST_PAUSE_SECONDS = 300
 BURST_MIN_DOWNLOADS = 20
 
@@ -68,14 +69,18 @@ def with_month(intervals: DataFrame) -> DataFrame:
     return intervals.withColumn("month", dates.utc_month("started_at"))
 
 
-def possible_bursts(all_ticks: DataFrame) -> DataFrame:
-    """The spells without a five-minute pause, cut at the ends of UTC months, that are large or touch such an end."""
+def possible_bursts(logged_ticks: DataFrame, new_ticks: DataFrame) -> DataFrame:
+    """The spells without a five-minute pause, cut at the ends of UTC months, that are large or touch such an end.
+
+    Many batches may have logged the same tick, so those are combined first. The `ticks` of one batch already are.
+    """
 
     def month_at(instant: str, shift: int) -> Column:
         return F.trunc(dates.day_of_epoch_seconds(F.unix_seconds(instant) + shift), "month")
 
     touches_other_month = month_at("started_at", -BURST_PAUSE_SECONDS) != month_at("ended_at", BURST_PAUSE_SECONDS)
-    spells = _join_intervals(with_month(_by_tick(all_ticks)), [*BURST_KEY, "month"]).drop("month")
+    all_ticks = _by_tick(logged_ticks).unionByName(new_ticks)
+    spells = _join_intervals(with_month(all_ticks), BURST_MONTH).drop("month")
     return spells.where((F.col("downloads") >= BURST_MIN_DOWNLOADS) | touches_other_month)
 
 

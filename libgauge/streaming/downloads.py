@@ -18,7 +18,7 @@ from libgauge.plans.registry import of_registered
 from libgauge.session import cached, materialize
 from libgauge.sources.files import Files
 from libgauge.sources.inputs import stream_input
-from libgauge.sources.table import Marks, Table, by_hash, by_month
+from libgauge.sources.table import Marks, Table, by_hash, by_month, only
 from libgauge.streaming.runner import CATCH_UP, Feed, Pace, start
 
 
@@ -103,7 +103,8 @@ class BurstStream:
     """Keeps the bursts of automated downloads current.
 
     A late row can make a burst out of activity that looked harmless, so all activity is logged. A batch appends to
-    that log, reads back only its own projects, countries and months, and renews only their spells and bursts.
+    that log, reads back only what earlier batches logged for its own projects, countries and months, and renews only
+    their spells and bursts.
     """
 
     spark: SparkSession
@@ -131,17 +132,32 @@ class BurstStream:
         return feed.start(self._apply_batch, f"{self.folder}/checkpoint", pace)
 
     def _apply_batch(self, events: DataFrame, marks: Marks) -> None:
-        keys, months = list(activity.BURST_KEY), [*activity.BURST_KEY, "month"]
+        keys, months = list(activity.BURST_KEY), list(activity.BURST_MONTH)
         with cached(activity.ticks(events)) as arrived:
-            self.ticks.append(arrived, marks)
-            in_months, in_buckets = (table.layout.partitions_of(arrived) for table in (self.ticks, self.spells))
-            touched = materialize(activity.with_month(arrived).select(*months).distinct())
+            renewed = materialize(self._log_and_find_spells(arrived, marks))
 
-        logged = look_up(activity.with_month(self.ticks.read(in_months)), touched, months, "left_semi")
+        # Spells only ever grow, so a key that has none in a month now had none there before, and needs no change.
+        touched = activity.with_month(renewed).select(*months).distinct()
+        in_buckets = self.spells.layout.partitions_of(renewed)
         other_spells = look_up(activity.with_month(self.spells.read(in_buckets)), touched, months, "left_anti")
-        self.spells.replace(other_spells.drop("month").unionByName(activity.possible_bursts(logged)), in_buckets, marks)
+        self.spells.replace(other_spells.drop("month").unionByName(renewed), in_buckets, marks)
 
-        touched_keys = touched.select(*keys).distinct()
+        touched_keys = renewed.select(*keys).distinct()
         own_spells = look_up(self.spells.read(in_buckets), touched_keys, keys, "left_semi")
         other_bursts = look_up(self.bursts.read(in_buckets), touched_keys, keys, "left_anti")
         self.bursts.replace(other_bursts.unionByName(activity.bursts(own_spells)), in_buckets, marks)
+
+    def _log_and_find_spells(self, arrived: DataFrame, marks: Marks) -> DataFrame:
+        """Log the ticks of a batch, and return all spells of their projects, countries and months."""
+        before, months = self.ticks.commit(), list(activity.BURST_MONTH)
+        if before.has_reached(marks):
+            # A batch that is replayed after a crash is in the log already, and must not count twice.
+            new, in_months = arrived.limit(0), self.ticks.layout.partitions_of(arrived)
+        else:
+            new, in_months = arrived, only(*self.ticks.append(arrived, marks).folders)
+
+        logged = self.ticks.read(in_months, before)
+        if before.folders_of(in_months):
+            touched = activity.with_month(arrived).select(*months).distinct()
+            logged = look_up(activity.with_month(logged), touched, months, "left_semi")
+        return activity.possible_bursts(logged, new)

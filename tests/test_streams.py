@@ -21,7 +21,7 @@ from libgauge.sources.table import Table
 from libgauge.streaming.downloads import BurstStream, DownloadCountStream, FourWeekStream
 from libgauge.streaming.repositories import FailureAlertStream, MartStream, RepoSnapshotStream
 from libgauge.streaming.runner import Pace
-from tests.support import assert_matches_sql, bag, download, entry, response, snapshot, write_parquet
+from tests.support import assert_matches_sql, bag, download, entry, response, snapshot, utc, write_parquet
 
 FILES = 3
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
@@ -216,3 +216,57 @@ def test_a_late_download_rewrites_no_activity_and_one_partition_of_bursts(spark,
     tables = [stream.ticks, stream.spells, stream.bursts]
     assert replaced_folders(tables, stream.start, tmp_path / "in", FILE_DOWNLOADS, builds * 20, builds[:1]) == [0, 1, 1]
     assert bag(stream.bursts.read(), "downloads") == {(20,): 29, (21,): 1}
+
+
+def automated(project: str | None, at: str | None, copies: int = 1, country: str | None = None) -> list[dict]:
+    return [download(project, at, details={"ci": True}, country_code=country)] * copies
+
+
+def test_a_batch_reads_back_only_the_activity_of_earlier_batches(spark, tmp_path, monkeypatch):
+    stream, scanned, scan = BurstStream(spark, str(tmp_path)), [], Table._scan
+
+    def record_and_scan(table, commit, folders):
+        if table.location == str(tmp_path / "ticks"):
+            scanned.extend(folders)
+        return scan(table, commit, folders)
+
+    monkeypatch.setattr(Table, "_scan", record_and_scan)
+    for number in range(2):
+        earlier = stream.ticks.commit().folders_of()
+        write_parquet(tmp_path / "in" / f"{number}.parquet", FILE_DOWNLOADS, automated("p", "2025-06-10", 10))
+        stream.start(str(tmp_path / "in")).awaitTermination()
+        assert scanned == earlier
+    assert bag(stream.bursts.read(), "downloads") == {(20,): 1}
+
+
+def test_a_batch_without_a_spell_rewrites_no_partition(spark, tmp_path):
+    loops = [row for n in range(30) for row in automated(f"p{n}", "2025-05-10", 20)]
+    singles = [row for n in range(30) for row in automated(f"p{n}", "2025-06-10")]
+    stream = BurstStream(spark, str(tmp_path))
+    tables = [stream.spells, stream.bursts]
+    assert replaced_folders(tables, stream.start, tmp_path / "in", FILE_DOWNLOADS, loops, singles) == [0, 0]
+    assert bag(stream.bursts.read(), "downloads") == {(20,): 30}
+
+
+@pytest.mark.parametrize("size", ["small", "huge"])
+def test_bursts_grow_and_join_over_batches_with_nulls_repeats_or_no_rows(spark, tmp_path, request, size):
+    if size == "huge":
+        request.getfixturevalue("as_if_huge")
+    stream, landing = BurstStream(spark, str(tmp_path)), tmp_path / "in"
+
+    def after(rows: list[dict]) -> list[tuple]:
+        write_parquet(landing / f"{len(list(landing.glob('*')))}.parquet", FILE_DOWNLOADS, rows)
+        stream.start(str(landing)).awaitTermination()
+        return sorted(bag(stream.bursts.read()).elements())
+
+    def burst(start: str, end: str, downloads: int) -> tuple:
+        return "p", None, utc(start), utc(end), downloads
+
+    first, inside, last = (f"2025-05-31T23:5{minute}" for minute in (0, 1, 2))
+    bridge, in_june = "2025-05-31T23:56", "2025-06-01T00:00"
+    ignored = automated(None, first, 20) + automated("p", None, 20) + automated("p", first, country="")
+    assert after([]) == []
+    assert after(automated("p", first, 18) + automated("p", last) + ignored) == []
+    two = [burst(first, last, 20), burst(in_june, in_june, 20)]
+    assert after(automated("p", inside) + automated("p", in_june, 20)) == after([]) == two
+    assert after(automated("p", bridge)) == [burst(first, in_june, 41)]
