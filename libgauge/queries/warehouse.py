@@ -1,7 +1,7 @@
 """The refresh on tables of the user's catalog. Each query rehearses it on new tables in namespaces of its own."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
@@ -43,6 +43,14 @@ def _alphabetical(rows: DataFrame) -> DataFrame:
     return rows.select(*sorted(rows.columns))
 
 
+def _sizes(spark: SparkSession, tables: Sequence[str]) -> list[tuple[int, int]]:
+    """The rows and the distinct names of each table, counted in one query."""
+    names = [spark.table(table).select(F.lit(number).alias("table_no"), "name") for number, table in enumerate(tables)]
+    counts = reduce(DataFrame.union, names).groupBy("table_no").agg(F.count("*"), F.count_distinct("name"))
+    of_filled = {number: (rows, distinct_names) for number, rows, distinct_names in counts.collect()}
+    return [of_filled.get(number, (0, 0)) for number in range(len(tables))]
+
+
 def catalog_refresh_run(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What each phase of two weekly refreshes writes to catalog tables, and what those hold after each run.
 
@@ -59,8 +67,8 @@ def catalog_refresh_run(spark: SparkSession, folder: str, as_of: date = AS_OF) -
     ):
         tables = repo_table, download_table, mart_table
         for number, run in enumerate(runs, start=1):
-            for phase, table in zip(refresh_catalog_tables(spark, *inputs, *tables, **run).phases, tables):
-                sizes = spark.table(table).select(F.count("*"), F.count_distinct("name")).first()
+            summary = refresh_catalog_tables(spark, *inputs, *tables, **run)
+            for phase, sizes in zip(summary.phases, _sizes(spark, tables)):
                 report.append((number, phase.phase, phase.status, phase.rows_written, *sizes))
     columns = "run_no int, phase string, status string, rows_written bigint, table_rows bigint, table_names bigint"
     return literal_rows(spark, report, columns)

@@ -7,8 +7,9 @@ import pytest
 
 from libgauge import cli, schemas
 from libgauge.jobs import refresh
+from libgauge.queries.warehouse import catalog_refresh_run
 from libgauge.sources.catalog import CatalogTable, UnusableTable
-from tests.support import bag, download, entry, failing, frame, response, write_parquet
+from tests.support import bag, download, entry, failing, frame, response, snapshot, write_dataset, write_parquet
 
 SCHEMA = schemas.record(name=schemas.TEXT, stars=schemas.COUNT)
 
@@ -85,3 +86,27 @@ def test_the_commands_build_the_mart_from_the_rows_of_every_writer(spark, inputs
     staging = [f"--repo-snapshots=table::{tables[0]}", f"--download-snapshots=table::{tables[1]}"]
     assert cli.main(["republish-mart", *staging, f"--mart-table={tables[2]}"]) == 0
     assert bag(spark.table(tables[2]), "name") == {("lib",): 1, ("foreign",): 1}
+
+
+def test_one_query_per_run_sizes_all_tables_with_null_names_repeats_or_no_rows(spark, tmp_path, monkeypatch):
+    unfilled = dict.fromkeys(["library_registry", "file_downloads", "pypi_download_stats"], [])
+    staged = [snapshot(None, "2025-06-01"), snapshot("undated", None)] * 2
+    landed = [response("lib", "repo", {}, run="2025-06-30")] * 2
+    folder = write_dataset(tmp_path, {**unfilled, "github_repo_metrics": staged, "api_responses": landed})
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def record_and_collect(rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", record_and_collect)
+    assert sorted(bag(catalog_refresh_run(spark, folder).drop("status")).elements()) == [
+        (1, "COMBINE", 0, 0, 0),
+        (1, "GITHUB", 0, 4, 1),
+        (1, "PYPI", 0, 0, 0),
+        (2, "COMBINE", 1, 1, 1),
+        (2, "GITHUB", 1, 5, 2),
+        (2, "PYPI", 0, 0, 0),
+    ]
+    assert sum("count(distinct name" in plan for plan in plans) == 2
